@@ -35,7 +35,7 @@ class Salting:
     """
 
     on: list[str]
-    work: float
+    tasks: int
     hot: DataFrame | None
 
     @classmethod
@@ -54,10 +54,11 @@ class Salting:
         work = total.get["work"] if heaviest.num_rows else 0.0
         share = max(work / shares, MIN_TASK_ROWS)
         hot = heaviest.filter(pc.field("work") > share)
+        tasks = task_count(spark, work)
         if not hot.num_rows:
-            return cls(on, work, None)
-        pieces = F.ceil(F.col("work") / share).alias("_pieces")
-        return cls(on, work, spark.createDataFrame(hot).select(*on, "_split_left", pieces))
+            return cls(on, tasks, None)
+        pieces = F.least(F.ceil(F.col("work") / share), F.lit(tasks)).alias("_pieces")
+        return cls(on, tasks, spark.createDataFrame(hot).select(*on, "_split_left", pieces))
 
     @classmethod
     def for_counts(cls, counts: DataFrame, on: list[str], count: str = "count") -> "Salting":
@@ -77,21 +78,29 @@ class Salting:
 
     def spread(self, salted: DataFrame) -> DataFrame:
         """Partition salted rows by the work that they will cause rather than by their own size."""
-        return salted.repartition(task_count(salted.sparkSession, self.work), *self.keys)
+        if self.hot is None:
+            return salted.repartition(self.tasks, *self.on)
+        return salted.repartitionById(self.tasks, "_salt")
 
     def join(self, salted_left: DataFrame, salted_right: DataFrame, how: str = "inner") -> DataFrame:
         return salted_left.join(salted_right, self.keys, how).drop("_salt")
 
+    def shuffle_join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+        """Salt, spread and merge both sides, whose keys must have the same types. Neither is broadcast."""
+        return self.join(self.spread(self.left(left)), self.spread(self.right(right)).hint("merge"), how)
+
     def _salted(self, rows: DataFrame, is_left: bool) -> DataFrame:
+        """The salt is a task number. A key's pieces get consecutive ones, so no two of them share a task."""
         if self.hot is None:
             return rows
         pieces = F.coalesce("_pieces", F.lit(1))
         # A floating-point sum may come out differently when a task runs again; a row's piece must not.
         stable = [name for name, kind in rows.dtypes if not re.search("double|float|map", kind)]
         own_piece = F.array(F.pmod(F.xxhash64(*stable), pieces))
-        salts = F.when(F.col("_split_left") == is_left, own_piece).otherwise(F.sequence(F.lit(0), pieces - 1))
-        marked = rows.join(F.broadcast(self.hot), self.on, "left")
-        return marked.select(*rows.columns, F.explode(salts).alias("_salt"))
+        wanted = F.when(F.col("_split_left") == is_left, own_piece).otherwise(F.sequence(F.lit(0), pieces - 1))
+        copies = rows.join(F.broadcast(self.hot), self.on, "left").withColumn("_piece", F.explode(wanted))
+        salt = F.pmod(F.hash(*self.on) + F.col("_piece"), F.lit(self.tasks))
+        return copies.select(*rows.columns, salt.cast("int").alias("_salt"))
 
 
 def balanced_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
@@ -105,7 +114,7 @@ def balanced_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame
         F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right")
     )
     salting = Salting.measure(sizes, on)
-    return salting.join(salting.spread(salting.left(left)), salting.spread(salting.right(right)).hint("merge"))
+    return salting.shuffle_join(left, right)
 
 
 def fits_broadcast(table: Snapshot) -> bool:
@@ -133,4 +142,4 @@ def lookup(
         salting = Salting.for_counts(stored.rows, on, frequency)
     else:
         salting = Salting.for_counts(rows.groupBy(*on).count(), on)
-    return salting.join(salting.left(rows), salting.right(stored.rows).hint("merge"), how)
+    return salting.shuffle_join(rows, stored.rows, how)

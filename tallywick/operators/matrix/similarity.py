@@ -37,7 +37,9 @@ def _dot_products(meetings: DataFrame) -> DataFrame:
 def _add_long_rows(over_short: DataFrame, long_cells: DataFrame, threshold: float) -> DataFrame:
     """Complete the dot products of all pairs that can still reach ``threshold``, and drop the others."""
     headroom = F.expr("sqrt(long_a * long_b)")
-    hopeful = snapshot(over_short.where(F.expr("dot / sqrt(squares_a * squares_b)") + headroom >= threshold)).rows
+    # A negative part counts as 0 here: the pairs found below need theirs even if it rules them out.
+    gained = F.expr("greatest(dot, 0) / sqrt(squares_a * squares_b)")
+    hopeful = snapshot(over_short.where(gained + headroom >= threshold)).rows
 
     # Pairs that long rows alone could make similar: both columns have much of their weight there.
     by_long_alone = _meetings(long_cells.where(F.sqrt("long") >= threshold)).where(headroom >= threshold)
