@@ -7,7 +7,8 @@ times that fall into a daylight-saving gap. Nothing here depends on a zone.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallywick.functions.numbers import as_column, int_div
+from tallywick.functions.columns import as_column
+from tallywick.functions.numbers import int_div
 
 SECOND_MS = 1_000
 MINUTE_MS = 60 * SECOND_MS
@@ -19,6 +20,7 @@ _MILLISECOND = "INTERVAL '0.001' SECOND"
 
 # A moment is written yyyyMMddHHmmssSSS. The pattern checks the time of day; the calendar checks the date.
 _MOMENT_PATTERN = r"\A(?!0000)[0-9]{8}(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9][0-9]{3}"
+_MOMENT_FIELDS = [(1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 5)]
 
 
 def to_millis(ts: Column | str) -> Column:
@@ -33,11 +35,10 @@ def from_millis(millis: Column) -> Column:
 
 def parse_moment(text: Column) -> Column:
     """The timestamp in the first 17 characters of ``text``, or null if they are no real moment."""
-    year = F.substring(text, 1, 4).cast("int")
-    month, day, hour, minute = (F.substring(text, start, 2).cast("int") for start in (5, 7, 9, 11))
-    seconds = F.substring(text, 13, 5).cast("int") * F.expr("0.001BD")
-    moment = F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds)
-    return F.when(text.rlike(_MOMENT_PATTERN), moment)
+    year, month, day, hour, minute, millis = (F.substring(text, *field) for field in _MOMENT_FIELDS)
+    midnight = F.concat_ws("-", year, month, day).try_cast("date").cast("timestamp_ntz")
+    time_of_day = hour.cast("int") * HOUR_MS + minute.cast("int") * MINUTE_MS + millis.cast("int")
+    return F.when(text.rlike(_MOMENT_PATTERN), midnight + F.expr(_MILLISECOND) * time_of_day)
 
 
 def format_moment(ts: Column | str) -> Column:

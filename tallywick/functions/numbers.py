@@ -5,16 +5,13 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallywick.functions.columns import as_column
+
 # Spark's casts also accept padding, "NaN" and suffixes such as "1d"; the file formats do not.
 INTEGER_PATTERN = r"\A[+-]?[0-9]++\z"
 DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
-def as_column(column: Column | str) -> Column:
-    """Accept a column or its name."""
-    return F.col(column) if isinstance(column, str) else column
-
-
 def is_finite(value: Column | str) -> Column:
     """True for an ordinary number, false for NaN and infinities, null for null. Reaches Parquet scans."""
     return as_column(value).between(-sys.float_info.max, sys.float_info.max)

@@ -43,9 +43,7 @@ def audit_trade_lines(lines: DataFrame) -> DataFrame:
     headers = lines.groupBy("file_id").agg(F.min("line_no").alias("line_no"), F.lit(1).alias("n_headers"))
     parsed = parse_trade_lines(lookup(lines, headers, ["file_id", "line_no"], "left", frequency="n_headers"))
     reason = F.when(F.isnull("n_headers"), F.col("reason")).when(F.isnull("reason"), "skipped_trade")
-    # A filter on the reason would be pushed below the parsing and repeat it for every test of a field.
-    reported = F.explode(F.array(reason)).alias("reason")
-    return parsed.select("file_id", "line_no", reported, "line").where(F.isnotnull("reason"))
+    return parsed.select("file_id", "line_no", reason.alias("reason"), "line").where(F.isnotnull("reason"))
 
 
 def price_spikes(trades: DataFrame, tolerance: float = 0.05) -> DataFrame:

@@ -21,10 +21,10 @@ def word_index(lines: DataFrame, page_lines: int | None = None) -> DataFrame:
     """
     page = [] if page_lines is None else [int_div("line_no", page_lines).alias("page")]
     words = tokenize(lines, keep=["file_id", "line_no"])
-    # Lists are aggregated by sorting, which is quicker when a number that tells groups apart leads the key.
-    entries = words.groupBy(F.xxhash64("word", "file_id").alias("_lead"), "word", "file_id", *page)
-    line_nos = F.sort_array(F.collect_set("line_no"))
-    return entries.agg(F.count("*").alias("n"), line_nos.alias("line_nos")).drop("_lead")
+    entries = words.groupBy("file_id", "word", *page).agg(F.collect_list("line_no").alias("line_nos"))
+    line_nos = F.array_distinct(F.sort_array("line_nos")).alias("line_nos")
+    keys = entries.drop("word", "line_nos").columns
+    return entries.select("word", *keys, F.size("line_nos").cast("bigint").alias("n"), line_nos)
 
 
 def file_word_counts(lines: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywick.functions.columns import computed_once
 from tallywick.functions.numbers import parse_decimal, parse_integer
 from tallywick.operators.matrix.cells import Matrix, inside_shape, settle_repeats
 from tallywick.operators.ordering import sort_by_key, split_into_ranges
@@ -23,21 +24,20 @@ type Shape = tuple[int, int]
 def parse_matrix_lines(lines: DataFrame) -> DataFrame:
     """Add ``tag, i, j, v`` to ``(line, n_rows, n_cols)``, and ``reason``: the first fault, or null."""
     split = lines.withColumn("_fields", F.split("line", "\t", 5))
-    typed = split.withColumns(
-        {
-            "tag": F.get("_fields", 0),
-            "i": parse_integer(F.get("_fields", 1)),
-            "j": parse_integer(F.get("_fields", 2)),
-            "v": parse_decimal(F.get("_fields", 3)),
-        }
+    fields = computed_once(
+        _n_fields=F.size("_fields"),
+        tag=F.get("_fields", 0),
+        i=parse_integer(F.get("_fields", 1)),
+        j=parse_integer(F.get("_fields", 2)),
+        v=parse_decimal(F.get("_fields", 3)),
     )
     reason = (
-        F.when(F.size("_fields") < 4, "few_fields")
+        F.when(F.col("_n_fields") < 4, "few_fields")
         .when(F.isnull("i") | F.isnull("j"), "bad_index")
         .when(F.isnull("v"), "bad_value")
         .when(~inside_shape(), "outside_shape")
     )
-    return typed.withColumn("reason", reason).drop("_fields")
+    return split.select(*lines.columns, fields).withColumn("reason", reason).drop("_n_fields")
 
 
 def read_shape(spark: SparkSession, folder: str) -> Shape:

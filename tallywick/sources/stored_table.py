@@ -33,7 +33,7 @@ class StoredTable:
         self.path = path
         self._schema = StructType.fromDDL(schema)
         self._partition_name = partition_name
-        self._partition = partition.cast("string")
+        self._partition = partition
         self._data = Location(spark, f"{path}/data")
         self._records = Location(spark, f"{path}/batches")
         self._staged_rows = f"{path}/staged/rows"
@@ -83,7 +83,7 @@ class StoredTable:
             first.move_to(self._records)
 
     def _stage(self, changes: DataFrame, merge: Merge, record: dict) -> None:
-        partitions = F.collect_set(self._partition)
+        partitions = F.collect_set(self._partition).cast("array<string>")
         with snapshot(changes, partitions=partitions) as changed:
             touched = changed.measures["partitions"]
             present = set(self._data.names())

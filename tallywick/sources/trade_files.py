@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from tallywick.functions.clock import parse_moment
+from tallywick.functions.columns import computed_once
 from tallywick.functions.numbers import parse_decimal, parse_integer
 from tallywick.sources.quarantine import set_aside
 
@@ -22,22 +23,21 @@ TRADE_COLUMNS = ["symbol", "ts", "deal_id", "price"]
 def parse_trade_lines(lines: DataFrame) -> DataFrame:
     """Add the typed trade columns for each ``line``, and ``reason``: its first fault, or null if valid."""
     split = lines.withColumn("_fields", F.split("line", ",", 6))
-    typed = split.withColumns(
-        {
-            "symbol": F.get("_fields", 0),
-            "ts": parse_moment(F.get("_fields", 2)),
-            "deal_id": parse_integer(F.get("_fields", 3)),
-            "price": parse_decimal(F.get("_fields", 4)),
-        }
+    fields = computed_once(
+        _n_fields=F.size("_fields"),
+        symbol=F.get("_fields", 0),
+        ts=parse_moment(F.get("_fields", 2)),
+        deal_id=parse_integer(F.get("_fields", 3)),
+        price=parse_decimal(F.get("_fields", 4)),
     )
     reason = (
-        F.when(F.size("_fields") < 5, "few_fields")
+        F.when(F.col("_n_fields") < 5, "few_fields")
         .when(F.col("symbol") == "", "no_symbol")
         .when(F.isnull("ts"), "bad_moment")
         .when(F.isnull("deal_id"), "bad_deal_id")
         .when(F.isnull("price"), "bad_price")
     )
-    return typed.withColumn("reason", reason).drop("_fields")
+    return split.select(*lines.columns, fields).withColumn("reason", reason).drop("_n_fields")
 
 
 def _differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -3,10 +3,12 @@
 A job takes a streaming DataFrame from any source and returns its running query. With no ``interval`` it works
 through what has arrived and stops; with one, such as ``"1 minute"``, it keeps watching. The checkpoint lies
 beside the output, so starting the same job on the same path resumes it.
+
+A repeat may come at any later time, so the jobs that must count each row once keep every id they have seen in
+Spark's state store. That has to be the disk-based one, RocksDB, which ``session.build_session`` chooses.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -14,15 +16,6 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from tallywick.sources.stored_table import Merge, StoredTable
 from tallywick.sources.tables import SCHEMAS
 
-# Repeats may come at any later time, so the ids seen so far are kept on disk rather than on the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def watch(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that picks up each file in and below a folder once, oldest first."""
@@ -35,27 +28,13 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return watch(spark, files_per_batch).schema(SCHEMAS[table]).parquet(folder)
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so ours are lent for that moment only."""
-    lent = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in lent:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in lent:
-            spark.conf.unset(name)
-
-
 def start(
     stream: DataFrame, path: str, handle: Callable[[DataFrame, int], None], interval: str | None
 ) -> StreamingQuery:
     """Pass every batch and its number to ``handle``, which must be safe to repeat for the latest batch."""
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{path}/checkpoint")
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _state_defaults(stream.sparkSession):
-        return triggered.start()
+    return triggered.start()
 
 
 def maintain(
