@@ -16,7 +16,7 @@ from tallywick.operators.market.candles import (
     partial_candles,
     zoom_levels,
 )
-from tallywick.operators.market.corrections import locate_corrections, restate_candles
+from tallywick.operators.market.corrections import restate_candles, split_off_corrected
 from tallywick.operators.market.trades import bucket_trades, distinct_deals, select_trades
 from tallywick.sources.quarantine import set_aside
 from tallywick.sources.scratch import snapshot
@@ -81,15 +81,14 @@ def restate_candle_table(
     """
     table = candle_table(trades.sparkSession, path, CANDLE_SCHEMA)
     bucketed = bucket_trades(select_trades(trades), width_ms)
-    table.fill(finish_candles(partial_candles(bucketed)))
-
-    digest = F.expr("bit_xor(xxhash64(deal_id, kind, new_price))")
-    with snapshot(locate_corrections(bucketed, corrections), digest=digest) as located:
-        unmatched = lookup(corrections, located, ["deal_id"], "anti")
-        set_aside(unmatched, f"{path}/unmatched", "corrections without a used deal")
-        restated = snapshot(restate_candles(bucketed, located.rows)).rows
+    digest = F.expr("bit_xor(xxhash64(corrected_id, kind, new_price))")
+    with snapshot(split_off_corrected(bucketed, corrections), digest=digest) as pieces:
+        table.fill(finish_candles(merge_candles(pieces.rows)))
+        matched = pieces.rows.selectExpr("corrected_id AS deal_id").dropna()
+        set_aside(lookup(corrections, matched, ["deal_id"], "anti"), f"{path}/unmatched", "corrections")
+        restated = snapshot(restate_candles(pieces.rows)).rows
     # The count tells a longer history from an earlier one that happens to leave the same prices.
-    table.apply(f"corrections-{corrections.count()}-{located.measures['digest']}", restated, _replace_restated)
+    table.apply(f"corrections-{corrections.count()}-{pieces.measures['digest']}", restated, _replace_restated)
 
     statuses = restated.select("symbol", "start", "status")
     return table.read().join(statuses, ["symbol", "start"], "full").fillna({"status": "same"})

@@ -9,7 +9,7 @@ from tallywick.operators.joins import lookup
 from tallywick.operators.matrix.cells import delta_cells, drop_zeros, sum_cells
 from tallywick.operators.matrix.product import multiply
 from tallywick.sources.filesystem import Location
-from tallywick.sources.scratch import snapshot
+from tallywick.sources.scratch import scratch_scope, snapshot
 from tallywick.sources.stored_table import StoredTable, merge_by
 
 CELL_SCHEMA = "i bigint, j bigint, v double"
@@ -68,6 +68,7 @@ class StoredProduct:
             if not self._product.has_applied(f"deltas-{name}"):
                 self._apply(f"deltas-{name}", self._logged(name).drop("delta_id"))
 
+    @scratch_scope()
     def _apply(self, batch: str, amounts: DataFrame) -> None:
         self._operands.apply(batch, amounts, merge_by(sum_cells))
         left, right = self._split(self._operands.read())

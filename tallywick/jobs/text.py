@@ -9,7 +9,7 @@ from tallywick.operators.matrix.cells import LEFT_TAG
 from tallywick.operators.text.counts import added_date, with_catalogue, word_count, word_length_histogram
 from tallywick.operators.text.index import term_matrix
 from tallywick.sources.matrix_files import read_tagged_cells, write_matrix
-from tallywick.sources.scratch import scratch_path
+from tallywick.sources.scratch import scratch_path, scratch_scope
 from tallywick.sources.stored_table import StoredTable, merge_by
 from tallywick.sources.text_files import read_lines, write_counts
 
@@ -29,6 +29,7 @@ def count_word_lengths(
     write_counts(word_length_histogram(read_lines(spark, source)), output, num_partitions)
 
 
+@scratch_scope()
 def export_term_matrix(lines: DataFrame, output: str) -> None:
     """Write the file-by-word counts as the left operand ``matrix``, beside the tables ``files`` and ``words``."""
     terms = term_matrix(lines)
@@ -72,6 +73,7 @@ def _entries_of(lines: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def update_vocabulary(lines: DataFrame, files: DataFrame, path: str, n_batches: int = 1) -> None:
     """Merge the words of catalogued files from dates that the stored vocabulary has not seen yet.
 

@@ -59,7 +59,7 @@ def load_trade_files(spark: SparkSession, source: str, path: str, id_pattern: st
         quarantine_trade_lines(parsed.rows, f"{path}/quarantine/batch={batch}")
         ids = parsed.rows.select("file").distinct().withColumn("first_file_id", file_id)
         trades = lookup(valid_trades(parsed.rows), ids, ["file"]).withColumn("copies", F.lit(1))
-        table.apply(batch, _collapse_repeats(trades), merge_by(_collapse_repeats), items=new_files)
+        table.apply(batch, trades.drop("file"), merge_by(_collapse_repeats), items=new_files)
 
 
 def read_trade_table(spark: SparkSession, path: str) -> DataFrame:

@@ -42,7 +42,7 @@ def _square(transitions: Snapshot, keep: int) -> DataFrame:
 
 
 def markov_clusters(
-    edges: DataFrame, inflation: float = 2.0, keep: int = 16, max_iterations: int = 50
+    edges: DataFrame, inflation: float = 2.0, keep: int = 8, max_iterations: int = 50
 ) -> DataFrame:
     """Group the nodes among which a random walk lingers: ``(node, cluster, cluster_size)``.
 

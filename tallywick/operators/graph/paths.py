@@ -1,10 +1,17 @@
 """Cheapest routes, with edge weights as costs."""
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywick.operators.joins import lookup
 from tallywick.operators.matrix.linear_map import LinearMap
-from tallywick.sources.scratch import snapshot
+from tallywick.sources.scratch import Snapshot, snapshot
+
+# A search that is not done after this many extensions has long routes, and shortens them this many times.
+EXTENSIONS_PER_PHASE = 24
+BYPASSES_PER_PHASE = 8
 
 
 def most_linked_node(edges: DataFrame) -> DataFrame:
@@ -13,19 +20,67 @@ def most_linked_node(edges: DataFrame) -> DataFrame:
     return incoming.orderBy(F.desc("count"), "node").limit(1).select("node")
 
 
+def _extend_routes(routes: Snapshot, legs: DataFrame) -> Snapshot:
+    """Extend all routes by one leg, then those that improved, until none does or the phase is over."""
+    frontier = routes.rows
+    with LinearMap(legs) as costs:
+        for _ in range(EXTENSIONS_PER_PHASE):
+            longer = costs.meet(frontier).selectExpr("i", "distance + v", "hops + n_edges", "true")
+            known = routes.rows.selectExpr("i", "distance", "hops", "false AS improved")
+            best = known.union(longer).groupBy("i").agg(F.expr("min(struct(distance, hops, improved)) AS best"))
+            routes = routes.advance(best.select("i", "best.*"), n_improved=F.count_if("improved"))
+            if not routes.measures["n_improved"]:
+                break
+            frontier = routes.rows.where("improved")
+    return routes
+
+
+def _chain_nodes(legs: DataFrame, goals: DataFrame, seed: int) -> Snapshot:
+    """Some nodes that at most two legs enter and at most two leave. No goal is one, and no two are neighbours."""
+    ends = legs.selectExpr("stack(2, i, true, j, false) AS (node, leaves)")
+    degrees = ends.groupBy("node").agg(F.expr("greatest(count_if(leaves), count_if(NOT leaves)) AS degree"))
+    with snapshot(degrees.where("degree <= 2").select("node").join(goals, "node", "anti")) as thin:
+        between = _touching(_touching(legs, "i", thin), "j", thin)
+        outranked = between.selectExpr(f"if(xxhash64({seed}, i) < xxhash64({seed}, j), i, j) AS node").distinct()
+        return snapshot(thin.rows.join(outranked, "node", "anti"))
+
+
+def _touching(legs: DataFrame, end: str, nodes: Snapshot, how: str = "semi") -> DataFrame:
+    return lookup(legs, nodes.select(F.col("node").alias(end)), [end], how)
+
+
+def _bypass(legs: DataFrame, nodes: Snapshot) -> tuple[DataFrame, DataFrame]:
+    """Join each leg into one of the nodes to each leg out of it.
+
+    Returns the legs among the other nodes, which are no more than before, and the legs out of the bypassed
+    nodes, which they still need for their own routes.
+    """
+    leaving = snapshot(_touching(legs, "i", nodes)).rows
+    onward = leaving.selectExpr("i AS j", "j AS next", "v AS next_v", "n_edges AS next_edges")
+    joined = _touching(legs, "j", nodes).join(onward, "j")
+    shortcuts = joined.selectExpr("i", "next AS j", "v + next_v AS v", "n_edges + next_edges AS n_edges")
+    others = _touching(_touching(legs, "i", nodes, "anti"), "j", nodes, "anti")
+    parallel = others.unionByName(shortcuts.where("i != j")).groupBy("i", "j")
+    return parallel.agg(F.expr("min(struct(v, n_edges)) AS best")).select("i", "j", "best.*"), leaving
+
+
 def shortest_paths(edges: DataFrame, goals: DataFrame) -> DataFrame:
     """``(node, distance, hops)`` for each node from which a ``node`` of ``goals`` can be reached.
 
     ``hops`` is the fewest edges among the cheapest routes. This is the matrix-vector product with minimum
-    for sum and plus for times, repeated until stable. Only routes that have just improved are extended.
+    for sum and plus for times, repeated until stable. As that takes one job per edge of the longest route, a
+    slow search merges chains of edges into single legs, which cuts a third off every chain each time.
     """
-    n_improved = F.expr("count_if(improved)")
-    start = goals.selectExpr("node AS i", "0D AS distance", "0 AS hops", "true AS improved")
-    state = snapshot(start, n_improved=n_improved)
-    with LinearMap(edges) as costs:
-        while state.measures["n_improved"]:
-            extended = costs.meet(state.rows.where("improved")).selectExpr("i", "distance + v", "hops + 1", "true")
-            routes = state.rows.withColumn("improved", F.lit(False)).union(extended)
-            best = routes.groupBy("i").agg(F.expr("min(struct(distance, hops, improved)) AS best"))
-            state = state.advance(best.select("i", "best.*"), n_improved=n_improved)
-    return state.rows.selectExpr("i AS node", "distance", "hops")
+    goals = snapshot(goals.select("node")).rows
+    legs = edges.where("i != j").withColumn("n_edges", F.lit(1))
+    routes = _extend_routes(snapshot(goals.selectExpr("node AS i", "0D AS distance", "0 AS hops")), legs)
+    set_apart, seeds = legs.limit(0), itertools.count()
+    while routes.measures["n_improved"]:
+        for seed in itertools.islice(seeds, BYPASSES_PER_PHASE):
+            nodes = _chain_nodes(legs, goals, seed)
+            if not nodes.n_rows:
+                break
+            shorter, leaving = _bypass(legs, nodes)
+            legs, set_apart = snapshot(shorter).rows, set_apart.unionByName(leaving)
+        routes = _extend_routes(routes, snapshot(legs.unionByName(set_apart)).rows)
+    return routes.rows.selectExpr("i AS node", "distance", "hops")

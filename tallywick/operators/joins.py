@@ -32,9 +32,11 @@ class Salting:
 
     A hot key's rows on its larger side are dealt out among the pieces, and those on its other side are
     copied to every piece. Rows of other keys are left alone, and so is everything if no key is hot.
+    ``work`` is the number of rows that the join will yield, and ``tasks`` how many tasks will share them.
     """
 
     on: list[str]
+    work: float
     tasks: int
     hot: DataFrame | None
 
@@ -56,15 +58,24 @@ class Salting:
         hot = heaviest.filter(pc.field("work") > share)
         tasks = task_count(spark, work)
         if not hot.num_rows:
-            return cls(on, tasks, None)
+            return cls(on, work, tasks, None)
         pieces = F.least(F.ceil(F.col("work") / share), F.lit(tasks)).alias("_pieces")
-        return cls(on, tasks, spark.createDataFrame(hot).select(*on, "_split_left", pieces))
+        # As a struct, a key that holds nulls equals itself, so it can be recognized as hot too.
+        key = F.struct(*on).alias("_key")
+        return cls(on, work, tasks, spark.createDataFrame(hot).select(key, "_split_left", pieces))
 
     @classmethod
     def for_counts(cls, counts: DataFrame, on: list[str], count: str = "count") -> "Salting":
         """The salting for a left side with these row counts per key and a right side with unique keys."""
         return cls.measure(counts.selectExpr(*on, f"{count} AS n_left", "1 AS n_right"), on)
 
+    @classmethod
+    def between(cls, left: DataFrame, right: DataFrame, on: list[str]) -> "Salting":
+        """The salting for a many-to-many join, from a count of both sides' keys."""
+        sides = left.selectExpr(*on, "true AS is_left").union(right.selectExpr(*on, "false"))
+        counts = F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right")
+        return cls.measure(sides.groupBy(*on).agg(*counts), on)
+
     @property
     def keys(self) -> list[str]:
         """The columns to join or partition salted rows by."""
@@ -98,7 +109,8 @@ class Salting:
         stable = [name for name, kind in rows.dtypes if not re.search("double|float|map", kind)]
         own_piece = F.array(F.pmod(F.xxhash64(*stable), pieces))
         wanted = F.when(F.col("_split_left") == is_left, own_piece).otherwise(F.sequence(F.lit(0), pieces - 1))
-        copies = rows.join(F.broadcast(self.hot), self.on, "left").withColumn("_piece", F.explode(wanted))
+        marked = rows.join(F.broadcast(self.hot), F.struct(*self.on) == F.col("_key"), "left")
+        copies = marked.withColumn("_piece", F.explode(wanted))
         salt = F.pmod(F.hash(*self.on) + F.col("_piece"), F.lit(self.tasks))
         return copies.select(*rows.columns, salt.cast("int").alias("_salt"))
 
@@ -109,12 +121,7 @@ def balanced_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame
     Adaptive execution only sees the size of a join's input, but a key with a few thousand rows on each side
     yields millions. So the keys are counted first, which evaluates both inputs once more.
     """
-    sides = left.selectExpr(*on, "true AS is_left").union(right.selectExpr(*on, "false"))
-    sizes = sides.groupBy(*on).agg(
-        F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right")
-    )
-    salting = Salting.measure(sizes, on)
-    return salting.shuffle_join(left, right)
+    return Salting.between(left, right, on).shuffle_join(left, right)
 
 
 def fits_broadcast(table: Snapshot) -> bool:

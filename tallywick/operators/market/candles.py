@@ -38,9 +38,9 @@ def _deal() -> Column:
     return F.struct("ts", "deal_id", "price")
 
 
-def partial_candles(bucketed: DataFrame, *more: Column) -> DataFrame:
-    """Aggregate bucketed trades into partial candles, with ``more`` aggregates alongside."""
-    return bucketed.groupBy(*CANDLE_KEY).agg(
+def partial_candles(bucketed: DataFrame, *more: Column, by: Sequence[str] = ()) -> DataFrame:
+    """One partial candle per symbol, start and the columns ``by``, with ``more`` aggregates alongside."""
+    return bucketed.groupBy(*CANDLE_KEY, *by).agg(
         F.min(_deal()).alias("first"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),

@@ -1,11 +1,11 @@
 """Amendments and cancellations of deals, and what they do to candles."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.functions.numbers import is_finite
 from tallywick.operators.joins import lookup
-from tallywick.operators.market.candles import CANDLE_KEY
+from tallywick.operators.market.candles import PRICES, finish_candles, merge_candles, partial_candles
 
 
 def latest_corrections(corrections: DataFrame) -> DataFrame:
@@ -20,39 +20,32 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
     return by_deal.select("deal_id", "latest.kind", "latest.new_price")
 
 
-def locate_corrections(bucketed: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The :func:`latest_corrections` that match a bucketed trade, with that trade's symbol and start."""
-    deals = bucketed.select("deal_id", *CANDLE_KEY)
-    return lookup(deals, latest_corrections(corrections), ["deal_id"]).distinct()
+def split_off_corrected(bucketed: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Partial candles in which each corrected deal stands alone, with ``corrected_id, kind, new_price``.
 
-
-def _four_prices(price: Column) -> Column:
-    """A candle's prices as one aggregate over the deals whose ``price`` is not null."""
-    deal = F.when(price.isNotNull(), F.struct("ts", "deal_id", price.alias("price")))
-    return F.struct(
-        F.min(deal)["price"].alias("open"),
-        F.max(price).alias("high"),
-        F.min(price).alias("low"),
-        F.max(deal)["price"].alias("close"),
-    )
+    All other deals of a candle share one row. These few rows give the candles both before and after the
+    corrections, so the trades are read only once.
+    """
+    latest = latest_corrections(corrections).withColumn("corrected_id", F.col("deal_id"))
+    marked = lookup(bucketed, latest, ["deal_id"], "left")
+    return partial_candles(marked, by=["corrected_id", "kind", "new_price"])
 
 
-def restate_candles(bucketed: DataFrame, located: DataFrame) -> DataFrame:
-    """Recompute just the candles that hold a deal of ``located``, the output of :func:`locate_corrections`.
+def restate_candles(pieces: DataFrame) -> DataFrame:
+    """The candles that hold a corrected deal, from the output of :func:`split_off_corrected`.
 
     ``status`` is ``removed`` (no deal is left and the prices are null), ``changed`` or ``same``.
     """
-    key = list(CANDLE_KEY)
-    deals = bucketed.select(*key, "ts", "deal_id", "price")
-    affected = lookup(deals, located.select(*key).distinct(), key, "semi")
-    marked = lookup(affected, located.drop(*key), ["deal_id"], "left")
-    corrected = F.expr("CASE kind WHEN 'cancel' THEN NULL WHEN 'amend' THEN new_price ELSE price END")
-    both = marked.groupBy(*key).agg(
-        _four_prices(F.col("price")).alias("before"), _four_prices(corrected).alias("after")
-    )
-    status = (
-        F.when(F.isnull("after.open"), "removed")
-        .when(F.col("before") == F.col("after"), "same")
-        .otherwise("changed")
+    before = finish_candles(merge_candles(pieces, F.count("corrected_id").alias("n_corrected")))
+    affected = before.where("n_corrected > 0").select("symbol", "start", F.struct(*PRICES).alias("before"))
+    amended = pieces.where("kind IS DISTINCT FROM 'cancel'").withColumns(
+        {
+            "first": F.col("first").withField("price", F.coalesce("new_price", "first.price")),
+            "high": F.coalesce("new_price", "high"),
+            "low": F.coalesce("new_price", "low"),
+            "last": F.col("last").withField("price", F.coalesce("new_price", "last.price")),
+        }
     )
-    return both.select("symbol", "start", "after.*", status.alias("status"))
+    both = affected.join(finish_candles(merge_candles(amended)), ["symbol", "start"], "left")
+    status = F.when(F.isnull("open"), "removed").when(F.struct(*PRICES) == F.col("before"), "same")
+    return both.select("symbol", "start", *PRICES, status.otherwise("changed").alias("status"))

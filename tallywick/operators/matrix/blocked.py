@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallywick.operators.joins import lookup, task_count
 from tallywick.operators.matrix.cells import Matrix, sum_cells
-from tallywick.operators.matrix.product import multiply
+from tallywick.operators.matrix.product import measure_terms, partial_products
 from tallywick.sources.scratch import snapshot
 
 MIN_TILE_SIDE = 64
@@ -106,12 +106,10 @@ def multiply_matrices(left: Matrix, right: Matrix, groups: int = 10) -> Matrix:
     if groups < 1:
         raise ValueError(f"the number of block groups must be positive, not {groups}")
     side = min(math.ceil(max(*left.shape, right.n_cols, 1) / groups), MAX_TILE_SIDE)
-    columns = left.cells.groupBy(F.col("j").alias("k")).agg(F.count("*").alias("n_left"))
-    rows = right.cells.groupBy(F.col("i").alias("k")).agg(F.count("*").alias("n_right"))
-    joined_rows = columns.join(rows, "k").selectExpr("nvl(sum(double(n_left) * n_right), 0)").first()[0]
+    terms = measure_terms(left.cells, right.cells)
     most_tiled_rows = left.n_rows * right.n_cols * math.ceil(left.n_cols / side)
-    if joined_rows > most_tiled_rows:
+    if terms.work > most_tiled_rows:
         cells = multiply_blocked(left.cells, right.cells, side)
     else:
-        cells = multiply(left.cells, right.cells)
+        cells = sum_cells(partial_products(left.cells, right.cells, terms))
     return Matrix(cells, left.n_rows, right.n_cols)

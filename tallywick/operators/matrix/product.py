@@ -2,19 +2,24 @@
 
 from pyspark.sql import DataFrame
 
-from tallywick.operators.joins import balanced_join, lookup
+from tallywick.operators.joins import Salting, lookup
 from tallywick.operators.matrix.cells import sum_cells, transpose
 from tallywick.sources.scratch import snapshot
 
 
-def partial_products(left: DataFrame, right: DataFrame) -> DataFrame:
+def measure_terms(left: DataFrame, right: DataFrame) -> Salting:
+    """Count a product's terms by inner index, without forming them."""
+    return Salting.between(left.selectExpr("j AS k"), right.selectExpr("i AS k"), ["k"])
+
+
+def partial_products(left: DataFrame, right: DataFrame, terms: Salting | None = None) -> DataFrame:
     """One row ``(i, j, v)`` for each term ``left[i, k] * right[k, j]``.
 
     A long column of ``left`` or row of ``right`` is shared among as many tasks as its terms call for.
+    ``terms`` is the result of :func:`measure_terms`, for callers that already have it.
     """
-    pairs = balanced_join(
-        left.selectExpr("i", "j AS k", "v AS x"), right.selectExpr("i AS k", "j", "v AS y"), ["k"]
-    )
+    salting = terms or measure_terms(left, right)
+    pairs = salting.shuffle_join(left.selectExpr("i", "j AS k", "v AS x"), right.selectExpr("i AS k", "j", "v AS y"))
     return pairs.selectExpr("i", "j", "x * y AS v")
 
 

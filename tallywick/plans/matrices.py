@@ -49,8 +49,8 @@ def file_operands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cell_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells of ``tall`` rendered as the lines of a left operand, with two decimals."""
-    return format_cells(_matrix(spark, data_dir, "tall"), cells.LEFT_TAG, "%.2f").drop("v")
+    """Every matrix rendered as the lines of a left operand, with two decimals."""
+    return format_cells(stored_cells(spark, data_dir), cells.LEFT_TAG, "%.2f").drop("v")
 
 
 def matrix_add(spark: SparkSession, data_dir: str) -> DataFrame:

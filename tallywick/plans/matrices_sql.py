@@ -30,7 +30,7 @@ NET_CELL_DELTAS = _sum(_DELTAS)
 
 CHANGED_MATRICES = _sum(f"{STORED_CELLS} AND matrix IN ('a', 'b') UNION ALL {_DELTAS}")
 
-CELL_LINES = f"SELECT i, j, concat_ws(chr(9), 'A', i, j, {_decimals(2)}) AS line FROM ({cells_of('tall')})"
+CELL_LINES = f"SELECT matrix, i, j, concat_ws(chr(9), 'A', i, j, {_decimals(2)}) AS line FROM ({STORED_CELLS})"
 
 MATRIX_ADD = _sum(f"{cells_of('a')} UNION ALL {cells_of('b')}")
 

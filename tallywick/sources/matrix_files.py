@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallywick.functions.columns import computed_once
 from tallywick.functions.numbers import parse_decimal, parse_integer
 from tallywick.operators.matrix.cells import Matrix, inside_shape, settle_repeats
-from tallywick.operators.ordering import sort_by_key, split_into_ranges
+from tallywick.operators.ordering import split_into_ranges
 from tallywick.sources.filesystem import Location
 from tallywick.sources.quarantine import set_aside
 
@@ -122,13 +122,16 @@ def write_matrix(
     ordered: bool = True,
     overwrite: bool = False,
 ) -> None:
-    """Write a matrix folder, with the cells ordered by row and column across ``num_partitions`` files.
+    """Write a matrix folder. If ``ordered``, each data file is in the order of row, then column.
 
-    Without ``ordered`` the cells are written as they come, which needs no shuffle. The size file is empty
-    while the data is being written, so readers refuse what a stopped run leaves.
+    Nothing is shuffled unless ``num_partitions`` asks for a number of files, which then hold consecutive ranges.
+    The size file is empty while the data is being written, so readers refuse what a stopped run leaves.
     """
-    spark = matrix.cells.sparkSession
-    cells = sort_by_key(matrix.cells, ["i", "j"], num_partitions) if ordered else matrix.cells
+    spark, cells = matrix.cells.sparkSession, matrix.cells
+    if num_partitions is not None:
+        cells = split_into_ranges(cells, ["i", "j"], num_partitions)
+    if ordered:
+        cells = cells.sortWithinPartitions("i", "j")
     lines = format_cells(cells, tag, float_format).select("line")
     if not overwrite and Location(spark, folder).exists():
         raise FileExistsError(folder)
@@ -148,8 +151,8 @@ def write_matrices(
     spark = cells.sparkSession
     names = list(shapes)
     numbered = cells.withColumn("lot", F.array_position(F.lit(names).cast("array<string>"), F.col("matrix")))
-    lines = format_cells(split_into_ranges(numbered, ["lot", "i", "j"]), tag, float_format)
-    writer = lines.sortWithinPartitions("lot", "i", "j").select("lot", "line").write
+    lines = format_cells(numbered.sortWithinPartitions("lot", "i", "j"), tag, float_format)
+    writer = lines.select("lot", "line").write
     writer.option("partitionOverwriteMode", "static").mode("overwrite").partitionBy("lot").text(root)
     folders = {name: f"{root}/matrix-{quote(name, safe='')}" for name in names}
     for number, (name, folder) in enumerate(folders.items(), 1):

@@ -4,9 +4,11 @@ Writing a table there cuts its lineage, survives the loss of executors and tells
 application's tables lie in one new subfolder, which goes away when the application ends.
 """
 
-import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -18,6 +20,9 @@ from tallywick.sources.filesystem import OwnedFolder
 # Some intermediate rows hold long arrays; small row groups bound the memory needed to read them back.
 _ROW_GROUP_BYTES = 16 * 2**20
 
+_application_folders: dict[tuple[str, str], str] = {}
+_scope: ContextVar[list[OwnedFolder]] = ContextVar("scratch_scope")
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -31,16 +36,41 @@ def checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@functools.cache
-def _application_folder(spark: SparkSession, root: str) -> str:
-    folder = OwnedFolder(spark, f"{root}/tallywick-{uuid.uuid4().hex}")
-    folder.remove_on_exit()
-    return folder.path
+def _application_folder(spark: SparkSession) -> str:
+    root = checkpoint_root(spark)
+    key = spark.sparkContext.applicationId, root
+    if key not in _application_folders:
+        folder = OwnedFolder(spark, f"{root}/tallywick-{uuid.uuid4().hex}")
+        folder.remove_on_exit()
+        _application_folders[key] = folder.path
+    return _application_folders[key]
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space taken inside a ``with`` block, or a decorated function, when that ends.
+
+    For jobs that leave their results elsewhere: a DataFrame built inside cannot be used afterwards.
+    """
+    folders: list[OwnedFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
+def _scratch_folder(spark: SparkSession, label: str) -> OwnedFolder:
+    folder = OwnedFolder(spark, f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}")
+    _scope.get([]).append(folder)
+    return folder
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh path in the shared folder, valid until the application ends."""
-    return f"{_application_folder(spark, checkpoint_root(spark))}/{label}-{uuid.uuid4().hex}"
+    """A fresh path in the shared folder, valid until the enclosing scope or else the application ends."""
+    return _scratch_folder(spark, label).path
 
 
 def write_measured(rows: DataFrame, path: str, mode: str, **measures: Column) -> dict[str, Any]:
@@ -84,7 +114,7 @@ class Snapshot:
 def snapshot(rows: DataFrame, **measures: Column) -> Snapshot:
     """Compute ``rows`` once and keep them in scratch space. ``measures`` are aggregates over all rows."""
     spark = rows.sparkSession
-    folder = OwnedFolder(spark, scratch_path(spark, "snapshot"))
+    folder = _scratch_folder(spark, "snapshot")
     measured = write_measured(rows, folder.path, "errorifexists", n_rows=F.count("*"), **measures)
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     return Snapshot(stored, measured["n_rows"], measured, folder)

@@ -14,6 +14,9 @@ from tallywick.sources.scratch import snapshot, write_measured
 # Takes the stored rows of the touched partitions and a batch's changes; gives those partitions' new rows.
 type Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Up to this many partitions, every task writes its own file to each, which spares a shuffle.
+_FILES_PER_TASK = 12
+
 
 class StoredTable:
     """Plain Parquet under ``<path>/data``, updated by overwriting only the partitions a batch touches.
@@ -93,7 +96,7 @@ class StoredTable:
             filled = write_measured(merged, self._staged_rows, "overwrite", values=partitions)["values"]
         emptied = [folders[value] for value in folders.keys() - set(filled)]
         draft = Location(self.spark, f"{self._staged_record.path}.draft")
-        draft.write_text(json.dumps({**record, "emptied": emptied}))
+        draft.write_text(json.dumps({**record, "n_filled": len(filled), "emptied": emptied}))
         draft.move_to(self._staged_record)
 
     def _publish_staged(self) -> None:
@@ -101,17 +104,17 @@ class StoredTable:
         if not self._staged_record.exists():
             return
         record = json.loads(self._staged_record.read_text())
-        self._write(self._scan([self._staged_rows]), overwrite="dynamic")
+        self._write(self._scan([self._staged_rows]), "dynamic", regroup=record["n_filled"] > _FILES_PER_TASK)
         for name in record["emptied"]:
             self._scan([]).write.parquet(f"{self._data.path}/{name}", mode="overwrite")
         self._staged_record.move_to(self._record_of(record["batch"]))
 
-    def _write(self, rows: DataFrame, overwrite: str) -> None:
+    def _write(self, rows: DataFrame, overwrite: str, regroup: bool = True) -> None:
         name = self._partition_name
+        labelled = rows.select(*self._schema.names, self._partition.alias(name))
         # Rebalancing gives a small partition one file and shares a hot one among many tasks.
-        balanced = rows.select(*self._schema.names, self._partition.alias(name)).hint("rebalance", name)
-        writer = balanced.write.option("partitionOverwriteMode", overwrite)
-        writer.parquet(self._data.path, mode="overwrite", partitionBy=name)
+        writer = (labelled.hint("rebalance", name) if regroup else labelled).write
+        writer.option("partitionOverwriteMode", overwrite).parquet(self._data.path, "overwrite", partitionBy=name)
 
     def _scan(self, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(self._schema).parquet(*paths).select(*self._schema.names)

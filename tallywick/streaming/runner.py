@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from tallywick.sources.scratch import scratch_scope
 from tallywick.sources.stored_table import Merge, StoredTable
 from tallywick.sources.tables import SCHEMAS
 
@@ -32,7 +33,12 @@ def start(
     stream: DataFrame, path: str, handle: Callable[[DataFrame, int], None], interval: str | None
 ) -> StreamingQuery:
     """Pass every batch and its number to ``handle``, which must be safe to repeat for the latest batch."""
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{path}/checkpoint")
+
+    def handle_and_tidy(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            handle(batch, number)
+
+    writer = stream.writeStream.foreachBatch(handle_and_tidy).option("checkpointLocation", f"{path}/checkpoint")
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return triggered.start()
 
@@ -44,7 +50,10 @@ def maintain(
     merge: Merge,
     interval: str | None,
 ) -> StreamingQuery:
-    """Merge a summary of every batch into ``table`` exactly once. ``summarize`` must read its batch once."""
+    """Merge a summary of every batch into ``table`` exactly once.
+
+    If the stream has state, ``summarize`` should read its batch only once, as every reading reloads that state.
+    """
 
     def handle(batch: DataFrame, number: int) -> None:
         name = f"stream-{number}"

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallywick.jobs.text import word_table
 from tallywick.operators.text.counts import added_date, with_catalogue, word_count, word_length_histogram
-from tallywick.sources.scratch import snapshot
 from tallywick.sources.stored_table import StoredTable, merge_by
 from tallywick.streaming.runner import maintain
 
@@ -38,8 +37,7 @@ def stream_daily_word_lengths(
     """Keep a word-length histogram per date on which ``files`` were added; null for unknown files."""
 
     def summarize(batch: DataFrame) -> DataFrame:
-        by_file = snapshot(word_length_histogram(batch, by=["file_id"])).rows
-        return _add_counts(with_catalogue(by_file, files, added_date()).drop("file_id"))
+        return word_length_histogram(with_catalogue(batch, files, added_date()), by=["added_date"])
 
     table = daily_length_table(lines.sparkSession, path)
     return maintain(table, lines.select("file_id", "line"), summarize, merge_by(_add_counts), interval)

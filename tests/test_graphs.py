@@ -31,6 +31,14 @@ def test_cheapest_route_wins_and_then_the_fewest_hops(spark):
     assert rows_of(routes) == [(0, 0.0, 0), (1, 1.0, 1), (2, 2.0, 1), (3, 3.0, 2)]
 
 
+def test_long_routes_are_found_through_bypassed_chains(spark):
+    one_way = [(n + 1, n) for n in range(150)]
+    two_way = [pair for n in range(150, 300) for pair in ((n, n + 1), (n + 1, n))]
+    edges = graph(spark, one_way + two_way).union(frame(spark, CELLS, [(300, 100, 150.0)]))
+    routes = shortest_paths(edges, frame(spark, "node bigint", [(0,)]))
+    assert rows_of(routes) == [(n, *min((n, n), (550 - n, 401 - n))) for n in range(301)]
+
+
 def test_loops_alone_give_no_goal(spark):
     assert most_linked_node(graph(spark, [(1, 1)])).isEmpty()
 

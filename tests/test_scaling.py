@@ -10,7 +10,7 @@ from tallywick.operators.joins import balanced_join, lookup
 from tallywick.operators.matrix.generate import random_matrix
 from tallywick.operators.ordering import with_position
 from tallywick.plans import market, matrices, text
-from tallywick.sources.scratch import checkpoint_root, snapshot
+from tallywick.sources.scratch import checkpoint_root, scratch_scope, snapshot
 from tests.helpers import plan_of, rows_of
 
 
@@ -79,6 +79,13 @@ def test_snapshots_lie_in_the_configured_folder_and_remove_only_themselves(spark
     assert not Path(stored.folder.path).exists() and (shared_folder / "foreign").exists()
 
 
+def test_a_scope_frees_only_what_was_made_inside_it(spark):
+    outer = snapshot(spark.range(1))
+    with scratch_scope():
+        inner = snapshot(outer.rows)
+    assert outer.folder.exists() and not inner.folder.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
