@@ -39,7 +39,7 @@ def require_width(width_ms: int) -> None:
 
 
 def require_pattern(spark: SparkSession, pattern: str) -> None:
-    """Let Spark judge a regular expression, as its dialect (Java's) is not Python's. Starts no job."""
+    """Let Spark check a regular expression, as its dialect (Java's) is not Python's. Starts no job."""
     try:
         spark.sql("SELECT symbol RLIKE ? FROM VALUES '' AS t(symbol)", [pattern]).first()
     except PySparkException:

@@ -31,7 +31,7 @@ class CutoffPublisher:
     The feed must arrive in the order of ``reported_at``, which is the job's clock. A deal is late if it was
     reported ``grace_ms`` or more after its candle's end, or arrives after that candle was published.
 
-    A watermark would drop late deals unseen, judge them by where batches are cut and never release the last
+    A watermark would drop late deals unseen, depend on where batches are cut and never release the last
     candles. So each batch stores the deals it worked on, and the next takes over those that are unsettled.
     The state is thus about one batch, in two folders used in turn, and a replayed batch finds its input intact.
     """

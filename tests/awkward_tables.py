@@ -110,7 +110,8 @@ def _matrix_cells(dice):
     rows = scatter("a", spread, spread, 0.4) + scatter("b", spread, spread, 0.4)
     rows += scatter("p", spread, spread, 0.9) + scatter("q", spread, spread, 0.9)
     rows += scatter("vec", spread, [0, 1], 0.7) + scatter("../odd name/*", range(3), range(3), 1, [-0.0004, 2.0005])
-    rows += [("mesh", i, j, dice.choice([4.0, -3.0, 0.5] if i == j else _VALUES)) for i in range(14) for j in range(i - 1, i + 2)]
+    for i in range(14):
+        rows += scatter("mesh", [i], [i], 1, [4.0, -3.0, 0.5]) + scatter("mesh", [i], [i - 1, i + 1], 1)
     rows += scatter("links", spread, spread, 0.35) + [("links", n, n + 1, 0.5) for n in range(100, 112)]
     rows += [("links", 200, 200, 1.0), ("links", 300, 301, -1.0)]
     rows += scatter("tall", range(-5, 40), [-2, 0, 7], 0.9) + scatter("target", range(50), [0, 1], 0.8)
@@ -120,9 +121,9 @@ def _matrix_cells(dice):
 
 
 def _cell_deltas(dice):
-    indexes = [-1, *range(6), 70_000, 140_000]
+    indexes, sent_at = [-1, *range(6), 70_000, 140_000], datetime(2019, 11, 4)
     rows = [
-        (n, dice.choice("aabbp"), dice.choice(indexes), dice.choice(indexes), dice.choice(_VALUES), datetime(2019, 11, 4))
+        (n, dice.choice("aabbp"), *dice.choices(indexes, k=2), dice.choice(_VALUES), sent_at)
         for n in range(120)
     ]
     return rows + dice.choices(rows, k=60)

@@ -1,7 +1,6 @@
 """Trade filters, buckets and candles on hand-worked rows."""
 
 import random
-from datetime import timedelta
 
 import pytest
 

@@ -5,7 +5,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tallywick.operators.market.candles import CANDLE_SCHEMA
 from tallywick.operators.market.forecasts import forecast_directions, forecast_ranges
@@ -104,7 +103,8 @@ def test_a_forecast_does_not_see_its_own_candle(spark, model, column):
 
 @pytest.mark.parametrize("n_training", [0, 1, 3])
 def test_forecasts_survive_scarce_and_one_sided_training(spark, n_training):
-    candles = frame(spark, CANDLE_SCHEMA, [("A", at("10:00", f"2019-11-0{d}"), 1.0, 2.0, 1.0, 2.0) for d in range(1, 6)])
+    rising = [("A", at("10:00", f"2019-11-0{day}"), 1.0, 2.0, 1.0, 2.0) for day in range(1, 6)]
+    candles = frame(spark, CANDLE_SCHEMA, rising)
     split = f"2019110{n_training + 1}"
     assert all(0 < row.p_up < 1 for row in forecast_directions(candles, split).collect())
     assert all(abs(row.forecast) < 1e-9 for row in forecast_ranges(candles, split).collect())
@@ -149,7 +149,8 @@ def test_files_without_known_words_get_the_commonest_subject(spark):
     counts = frame(spark, "file_id bigint, word string, n bigint", words)
     labels = frame(spark, "file_id bigint, subject string", [(1, "law"), (2, "music"), (3, "music")])
     files = frame(spark, "file_id bigint", [(4,), (5,), (6,)])
-    assert rows_of(SubjectModel.train(counts, labels).predict(counts, files)) == [(4, "law"), (5, "music"), (6, "music")]
+    model = SubjectModel.train(counts, labels)
+    assert rows_of(model.predict(counts, files)) == [(4, "law"), (5, "music"), (6, "music")]
     untrained = SubjectModel.train(counts, labels.limit(0))
     assert rows_of(untrained.predict(counts, files)) == [(4, None), (5, None), (6, None)]
 
