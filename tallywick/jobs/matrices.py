@@ -92,10 +92,10 @@ def load_matrix_folders(spark: SparkSession, folders: dict[str, str], path: str)
     """Store matrix folders, given by name, as the Parquet table ``<path>/cells``, and read that back.
 
     Its rows are ``(matrix, operand, i, j, v, n_rows, n_cols)``, where ``operand`` is ``left`` or ``right`` by
-    the line's tag. Invalid lines go to ``<path>/quarantine``.
+    the line's tag. Invalid lines, and all lines of a folder without a size file, go to ``<path>/quarantine``.
     """
     require_apart(spark, path, *folders.values())
-    with snapshot(scan_matrix_folders(spark, folders)) as parsed:
+    with snapshot(scan_matrix_folders(spark, folders, need_shapes=False)) as parsed:
         roles = valid_cells(parsed.rows).withColumn("operand", F.when(is_left_operand(), "left").otherwise("right"))
         settled = settle_repeats(roles, "matrix", "operand", "n_rows", "n_cols")
         cells = settled.select("matrix", "operand", "i", "j", "v", "n_rows", "n_cols")

@@ -1,45 +1,79 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, 2020)."""
 
+import itertools
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.operators.graph.edges import both_ways, nodes_of, undirected
+from tallywick.operators.graph.edges import name_groups, nodes_of, undirected
 from tallywick.operators.joins import lookup
 from tallywick.sources.scratch import Snapshot, snapshot
 
+# A task looks at this many Arrow batches of links at once, which bounds its memory.
+BATCHES_AT_ONCE = 100
+
+
+def _least_connected(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the least one that the links ``ends[0], ends[1]`` connect each to."""
+    roots = np.arange(n_nodes)
+    while not np.array_equal(*(linked := roots[ends])):
+        np.minimum.at(roots, linked.max(axis=0), linked.min(axis=0))
+        while not np.array_equal(roots, further := roots[roots]):
+            roots = further
+    return roots
+
+
+def _propose_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of some links, the node of least rank that just these links connect it to."""
+    for some in itertools.batched(batches, BATCHES_AT_ONCE):
+        links = pa.Table.from_batches(some)
+        both_ends, both_ranks = np.r_[links["i"], links["j"]], np.r_[links["rank_i"], links["rank_j"]]
+        ranks, first_seen, ends, degrees = np.unique(
+            both_ranks, return_index=True, return_inverse=True, return_counts=True
+        )
+        nodes, roots = both_ends[first_seen], _least_connected(ends.reshape(2, -1), len(ranks))
+        yield pa.record_batch({"i": nodes, "leader": nodes[roots], "rank": ranks[roots], "degree": degrees})
+
 
 def _elect_leaders(links: DataFrame, step: int) -> Snapshot:
-    """For each linked node, whichever of it and its neighbours comes first in this step's random order."""
-    own_rank, neighbour_rank = F.xxhash64(F.lit(step), "i"), F.xxhash64(F.lit(step), "j")
-    leader = F.when(own_rank < F.min(neighbour_rank), F.col("i")).otherwise(F.min_by("j", neighbour_rank))
-    return snapshot(both_ways(links).groupBy("i").agg(leader.alias("leader"), F.count("*").alias("degree")))
+    """``(i, leader, degree)``: the leader is connected to i and ranks no later than i or any neighbour."""
+    ranked = links.selectExpr("i", "j", f"xxhash64({step}, i) AS rank_i", f"xxhash64({step}, j) AS rank_j")
+    proposals = ranked.mapInArrow(_propose_leaders, "i bigint, leader bigint, rank bigint, degree bigint")
+    leader = F.min_by("leader", "rank").alias("leader")
+    return snapshot(proposals.groupBy("i").agg(leader, F.sum("degree").alias("degree")))
 
 
 def _follow(rows: DataFrame, column: str, leaders: Snapshot, frequency: str | None = None) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
-    table = leaders.select(F.col("i").alias(column), F.col("leader").alias("_leader"), "degree")
+    counts = [frequency] if frequency else []
+    table = leaders.select(F.col("i").alias(column), F.col("leader").alias("_leader"), *counts)
     joined = lookup(rows, table, [column], "left", frequency)
     return joined.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component, component_size)``, where a component is named after its least node.
-
-    Each step merges every node into a leader next to it, which removes a fixed share of the nodes on
-    average. The number of steps thus grows with the logarithm of the graph's size, even on a long chain.
-    """
+def _representatives(edges: DataFrame) -> DataFrame:
+    """``(i, leader)`` for every node with a neighbour, where all nodes of a component have the same leader."""
     links, steps = snapshot(undirected(edges)), []
-    while links.n_rows:
-        leaders = _elect_leaders(links.rows, len(steps))
+    while links.n_rows or not steps:
+        steps.append(leaders := _elect_leaders(links.rows, len(steps)))
         merged = _follow(_follow(links.rows, "i", leaders, "degree"), "j", leaders, "degree")
         links = links.advance(undirected(merged))
-        steps.append(leaders)
-
     # From the last step back, so that each join is only as large as the graph was at that step.
-    final = steps.pop() if steps else _elect_leaders(links.rows, 0)
+    final = steps.pop()
     for leaders in reversed(steps):
-        resolved = _follow(leaders.rows.select("i", "leader"), "leader", final)
-        final = final.advance(resolved.withColumn("degree", F.lit(1)))
-    members = nodes_of(edges).join(final.rows, "i", "left").selectExpr("i AS node", "nvl(leader, i) AS leader")
-    groups = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
-    return lookup(members, groups, ["leader"], frequency="component_size").drop("leader")
+        final = final.advance(_follow(leaders.rows, "leader", final))
+    return final.rows.select("i", "leader")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component, component_size)``, where a component is named after its least node.
+
+    Each step ranks the nodes at random and merges every node into the best-ranked one that it is seen to be
+    connected to. That removes a fixed share of them on average, so the number of steps grows with the
+    logarithm of the graph's size, even on a long chain.
+    """
+    led = nodes_of(edges).join(_representatives(edges), "i", "left")
+    return name_groups(led.selectExpr("i AS node", "nvl(leader, i) AS label"), "component")

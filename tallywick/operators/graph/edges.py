@@ -1,8 +1,10 @@
-"""Views of a link matrix."""
+"""Views of a link matrix and of groups of its nodes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywick.operators.joins import lookup
+
 
 def edges_of(cells: DataFrame) -> DataFrame:
     """The edges among present cells: those of positive weight."""
@@ -22,3 +24,9 @@ def undirected(edges: DataFrame) -> DataFrame:
 def both_ways(links: DataFrame) -> DataFrame:
     """Each row once as it is and once with ``i`` and ``j`` swapped."""
     return links.selectExpr("stack(2, i, j, j, i) AS (i, j)", *links.drop("i", "j").columns)
+
+
+def name_groups(members: DataFrame, name: str) -> DataFrame:
+    """Turn ``(node, label)`` into ``(node, <name>, <name>_size)``, calling each group after its least node."""
+    groups = members.groupBy("label").agg(F.min("node").alias(name), F.count("*").alias(f"{name}_size"))
+    return lookup(members, groups, ["label"], frequency=f"{name}_size").drop("label")

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywick.operators.graph.edges import both_ways
+from tallywick.operators.graph.edges import both_ways, name_groups
 from tallywick.operators.joins import lookup, task_count
 from tallywick.operators.ordering import top_per_group
 from tallywick.sources.scratch import Snapshot, snapshot
@@ -42,14 +42,14 @@ def _square(transitions: Snapshot, keep: int) -> DataFrame:
 
 
 def markov_clusters(
-    edges: DataFrame, inflation: float = 2.0, keep: int = 8, max_iterations: int = 50
+    edges: DataFrame, inflation: float = 2.0, keep: int = 8, tolerance: float = 0.005, max_iterations: int = 50
 ) -> DataFrame:
     """Group the nodes among which a random walk lingers: ``(node, cluster, cluster_size)``.
 
     The walk ignores direction and may stay put. Its transition matrix is squared, raised cell by cell to
-    the power ``inflation`` (more gives smaller clusters) and pruned to ``keep`` cells a row, until all flow
-    has drained into attractors. Nodes that share their main attractor form a cluster, named after its least
-    node. Pruning bounds the work per node, hubs included.
+    the power ``inflation`` (more gives smaller clusters) and pruned to ``keep`` cells a row, until the flow
+    of all but the share ``tolerance`` of the nodes has drained into attractors. Nodes that share their main
+    attractor form a cluster, named after its least node. Pruning bounds the work per node, hubs included.
     """
     weights = both_ways(edges).groupBy("i", "j").agg(F.sum("v").alias("v"))
     loops = weights.groupBy("i").agg(F.max("v").alias("v")).selectExpr("i", "i AS j", "v")
@@ -61,10 +61,9 @@ def markov_clusters(
     for _ in range(max_iterations):
         n_cells = state.measures["n_cells"]
         state = state.advance(_transitions(_square(state, keep), inflation, keep), **measures)
-        if not state.measures["n_unsettled"] and state.measures["n_cells"] == n_cells:
+        in_motion = max(state.measures["n_unsettled"], abs(state.measures["n_cells"] - n_cells))
+        if in_motion <= tolerance * state.n_rows:
             break
     else:
         logger.warning("the flow of %d nodes has not settled", state.measures["n_unsettled"])
-    members = state.rows.selectExpr("i AS node", "targets[0].j AS attractor")
-    groups = members.groupBy("attractor").agg(F.min("node").alias("cluster"), F.count("*").alias("cluster_size"))
-    return lookup(members, groups, ["attractor"], frequency="cluster_size").drop("attractor")
+    return name_groups(state.rows.selectExpr("i AS node", "targets[0].j AS label"), "cluster")

@@ -44,11 +44,11 @@ class Salting:
     def measure(cls, sizes: DataFrame, on: list[str]) -> "Salting":
         """Find the hot keys in ``sizes``, which has ``n_left`` and ``n_right`` rows for each key.
 
-        A key is hot if it yields more than one share of all joined rows, with four shares to a core. There
-        cannot be more hot keys than shares, which bounds what is collected and broadcast.
+        A key is hot if it yields more than one share of all joined rows, with four shares to a core or
+        shuffle partition. There cannot be more hot keys than shares, which bounds what is collected and broadcast.
         """
         spark = sizes.sparkSession
-        shares = 4 * spark.sparkContext.defaultParallelism
+        shares = 4 * max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
         loads = sizes.selectExpr(*on, "double(n_left) * n_right AS work", "n_left >= n_right AS _split_left")
         total = Observation()
         observed = loads.observe(total, F.sum("work").alias("work"))
@@ -59,7 +59,7 @@ class Salting:
         tasks = task_count(spark, work)
         if not hot.num_rows:
             return cls(on, work, tasks, None)
-        pieces = F.least(F.ceil(F.col("work") / share), F.lit(tasks)).alias("_pieces")
+        pieces = F.least(F.ceil(F.col("work") / min(share, work / tasks)), F.lit(tasks)).alias("_pieces")
         # As a struct, a key that holds nulls equals itself, so it can be recognized as hot too.
         key = F.struct(*on).alias("_key")
         return cls(on, work, tasks, spark.createDataFrame(hot).select(key, "_split_left", pieces))
@@ -107,9 +107,11 @@ class Salting:
         pieces = F.coalesce("_pieces", F.lit(1))
         # A floating-point sum may come out differently when a task runs again; a row's piece must not.
         stable = [name for name, kind in rows.dtypes if not re.search("double|float|map", kind)]
-        own_piece = F.array(F.pmod(F.xxhash64(*stable), pieces))
+        # Where a row comes from counts too, so that even the copies of a single row are spread.
+        own_piece = F.array(F.pmod(F.xxhash64("_origin", *stable), pieces))
         wanted = F.when(F.col("_split_left") == is_left, own_piece).otherwise(F.sequence(F.lit(0), pieces - 1))
-        marked = rows.join(F.broadcast(self.hot), F.struct(*self.on) == F.col("_key"), "left")
+        located = rows.withColumn("_origin", F.spark_partition_id())
+        marked = located.join(F.broadcast(self.hot), F.struct(*self.on) == F.col("_key"), "left")
         copies = marked.withColumn("_piece", F.explode(wanted))
         salt = F.pmod(F.hash(*self.on) + F.col("_piece"), F.lit(self.tasks))
         return copies.select(*rows.columns, salt.cast("int").alias("_salt"))

@@ -32,7 +32,7 @@ def _correlate(moves: np.ndarray, wanted: np.ndarray, min_shared: int) -> tuple[
     with np.errstate(divide="ignore", invalid="ignore"):
         spreads = squares - sums**2 / counts
         correlations = ((centred @ centred.T - sums * sums.T / counts) / np.sqrt(spreads * spreads.T))[a, b]
-    trusted = spreads > _CANCELLATION * squares
+    trusted = spreads >= _CANCELLATION * squares
     for pair in np.flatnonzero(~(trusted & trusted.T)[a, b]):
         correlations[pair] = _pearson(moves[a[pair]], moves[b[pair]])
     return a, b, counts[a, b].astype(np.int64), np.clip(correlations, -1, 1)

@@ -20,6 +20,12 @@ type Resolution = Literal["minute", "millisecond"]
 _TICK_MS = {"minute": MINUTE_MS, "millisecond": 1}
 
 
+def _tick_ms(resolution: Resolution) -> int:
+    if resolution not in _TICK_MS:
+        raise ValueError(f"the resolution must be one of {sorted(_TICK_MS)}, not {resolution!r}")
+    return _TICK_MS[resolution]
+
+
 def is_usable() -> Column:
     """Whether a row has a symbol, a time and a finite price. Zero and negative prices are fine."""
     return F.isnotnull("symbol") & F.isnotnull("ts") & F.isnotnull("price") & is_finite("price")
@@ -52,9 +58,7 @@ def bucket_start(
     lose their seconds, so no bucket is narrower than a minute.
     """
     require_width(width_ms)
-    if resolution not in _TICK_MS:
-        raise ValueError(f"the resolution must be one of {sorted(_TICK_MS)}, not {resolution!r}")
-    tick = _TICK_MS[resolution]
+    tick = _tick_ms(resolution)
     millis = to_millis(ts)
     elapsed = millis % DAY_MS - parse_time_of_day(time_from)
     if width_ms % tick == 0:
@@ -105,4 +109,10 @@ def bucket_trades(
     trades: DataFrame, width_ms: int, time_from: str = SESSION_OPENS, resolution: Resolution = "minute"
 ) -> DataFrame:
     """Label the trades of a session with the ``start`` of their candle; see :func:`bucket_start`."""
-    return trades.withColumn("start", bucket_start("ts", width_ms, time_from, resolution))
+    if width_ms % _tick_ms(resolution) == 0 and width_ms > 0 and DAY_MS % width_ms == 0:
+        # Such buckets restart every day by themselves, and Spark's windows find them without a calendar.
+        offset_ms = parse_time_of_day(time_from) % width_ms
+        start = F.window("ts", f"{width_ms} milliseconds", startTime=f"{offset_ms} milliseconds")["start"]
+    else:
+        start = bucket_start("ts", width_ms, time_from, resolution)
+    return trades.withColumn("start", start)

@@ -22,6 +22,13 @@ MAX_TILE_SIDE = 1024
 # A task adds up this many products of tiles before it emits cells. With the side, this bounds its memory.
 TILES_PER_SUM = 8
 
+# If tiles are copied more often than this, the copying is shared among more tasks than would read them.
+_COPIES_PER_READ = 16
+
+# A tile's *edge* runs along the left operand's rows or the right one's columns; its *layer* is its stretch of
+# the inner index.
+_TILE_KEY = ["is_left", "edge_start", "layer"]
+
 
 def _pack_tiles(cells: DataFrame, side: int) -> DataFrame:
     """One row per tile that has cells, with the cells' values and their places within the tile."""
@@ -31,9 +38,8 @@ def _pack_tiles(cells: DataFrame, side: int) -> DataFrame:
         f"(k - pmod(k, {side})) div {side} AS layer",
         f"struct(int(pmod(edge, {side}) * {side} + pmod(k, {side})) AS place, v) AS cell",
     )
-    key = ["is_left", "edge_start", "layer"]
-    tiles = placed.repartition(*key).groupBy(*key).agg(F.collect_list("cell").alias("cells"))
-    return tiles.select(*key, "cells.place", "cells.v")
+    tiles = placed.repartition(*_TILE_KEY).groupBy(*_TILE_KEY).agg(F.collect_list("cell").alias("cells"))
+    return tiles.select(*_TILE_KEY, "cells.place", "cells.v")
 
 
 def _unpack_tile(tiles: pa.Table, row: int, side: int) -> np.ndarray:
@@ -74,7 +80,10 @@ def multiply_blocked(left: DataFrame, right: DataFrame, tile_side: int | None =
 
     opposite = tiles.rows.groupBy((~F.col("is_left")).alias("is_left"), "layer")
     partners = snapshot(opposite.agg(F.collect_list("edge_start").alias("partners")))
-    copies = lookup(tiles.rows, partners, ["is_left", "layer"]).withColumn("partner", F.explode("partners"))
+    copies_per_tile = tiles.n_rows / max(partners.n_rows, 1)
+    tasks = task_count(left.sparkSession, cells.n_rows * copies_per_tile)
+    originals = tiles.rows.repartition(tasks, *_TILE_KEY) if copies_per_tile > _COPIES_PER_READ else tiles.rows
+    copies = lookup(originals, partners, ["is_left", "layer"]).withColumn("partner", F.explode("partners"))
     routed = copies.selectExpr(
         "if(is_left, edge_start, partner) AS first_i",
         "if(is_left, partner, edge_start) AS first_j",
@@ -85,8 +94,7 @@ def multiply_blocked(left: DataFrame, right: DataFrame, tile_side: int | None =
         "v",
     )
     key = ["first_i", "first_j", "first_layer"]
-    copied_cells = cells.n_rows * tiles.n_rows / max(partners.n_rows, 1)
-    groups = routed.repartition(task_count(left.sparkSession, copied_cells), *key).groupBy(*key)
+    groups = routed.repartition(tasks, *key).groupBy(*key)
     sums = groups.applyInArrow(lambda group: _sum_of_products(group, side), "i bigint, j bigint, v double")
     return sum_cells(sums)
 

@@ -13,7 +13,7 @@ from tallywick.operators.joins import lookup
 from tallywick.operators.matrix.cells import transpose
 from tallywick.operators.matrix.linear_map import LinearMap
 from tallywick.operators.matrix.product import partial_products
-from tallywick.operators.matrix.solvers import conjugate_gradients
+from tallywick.operators.matrix.solvers import minimize_residual
 from tallywick.operators.matrix.tall import triangular_factor
 from tallywick.sources.scratch import snapshot
 
@@ -71,13 +71,13 @@ def covariance(cells: DataFrame) -> DataFrame:
 
 
 def _wide_least_squares(cells: DataFrame, labels: DataFrame) -> DataFrame:
-    """Conjugate gradients on the normal equations, with all columns scaled to length 1."""
+    """Conjugate residuals on the normal equations, with all columns scaled to length 1."""
     ones = cells.select("i").distinct().select("i", F.lit(INTERCEPT), F.lit(1.0))
     design = cells.selectExpr("i", "string(j) AS j", "v").union(ones)
     lengths = snapshot(design.groupBy("j").agg(F.expr("sqrt(sum(v * v)) AS length"), F.count("*").alias("n")))
     unit = lookup(design, lengths, ["j"], frequency="n").selectExpr("i", "j", "v / length AS v")
     with snapshot(unit) as stored, LinearMap(stored.rows) as there, LinearMap(transpose(stored.rows)) as back:
-        weights = conjugate_gradients(lambda vector: back.times(there.times(vector)), back.times(labels))
+        weights = minimize_residual(lambda vector: back.times(there.times(vector)), back.times(labels), 1e-9)
     return weights.toDF("j", "x").join(lengths.rows, "j").selectExpr("j AS term", "x / length AS weight")
 
 

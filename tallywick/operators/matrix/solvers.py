@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +12,57 @@ from tallywick.operators.joins import lookup
 from tallywick.operators.matrix.linear_map import LinearMap
 from tallywick.sources.scratch import snapshot
 
+# A step that leaves more than this share of the residual's length counts as stalled.
+_STALLED = 0.999
+
+_SEARCHED = ["image", "move_image", "residual"]
+
 
 class NotConvergedError(RuntimeError):
     """An iteration ran out of steps before it was accurate enough."""
 
 
+def minimize_residual(
+    times: Callable[[DataFrame], DataFrame],
+    right_side: DataFrame,
+    tolerance: float,
+    max_iterations: int = 1_000,
+    plain_steps_converge: bool = False,
+) -> DataFrame:
+    """Solve a system whose matrix is known only by ``times``, which must keep every index of its argument.
+
+    Each step moves along the residual and the previous move, in the mix that leaves the shortest residual.
+    For a symmetric, positive semi-definite matrix this is the method of conjugate residuals. On others it can
+    stall; if ``plain_steps_converge``, it then goes on by adding the residual as it is.
+
+    Stops once the residual's length is at most ``tolerance`` times the right side's.
+    """
+    dots = {f"{a}_{b}": F.expr(f"nvl(sum({a} * {b}), 0)") for a in _SEARCHED for b in _SEARCHED}
+
+    def with_image(vectors: DataFrame) -> DataFrame:
+        return vectors.join(times(vectors.selectExpr("i", "residual AS x")).toDF("i", "image"), "i")
+
+    start = right_side.selectExpr("i", "0D", "x", "0D", "0D").toDF("i", "x", "residual", "move", "move_image")
+    state, lengths, is_plain = snapshot(with_image(start), **dots), [], False
+    for _ in range(max_iterations):
+        gram = np.reshape([state.measures[name] for name in dots], (3, 3))
+        lengths.append(math.sqrt(gram[2, 2]))
+        if not np.isfinite(gram).all():
+            break
+        if lengths[-1] <= tolerance * lengths[0]:
+            return state.rows.select("i", "x")
+        is_plain |= plain_steps_converge and len(lengths) > 1 and lengths[-1] > _STALLED * lengths[-2]
+        along, onward = (1.0, 0.0) if is_plain else np.linalg.lstsq(gram[:2, :2], gram[:2, 2])[0].tolist()
+        moved = state.rows.withColumns(
+            {
+                "move": F.expr(f"{along}D * residual + {onward}D * move"),
+                "move_image": F.expr(f"{along}D * image + {onward}D * move_image"),
+            }
+        ).selectExpr("i", "x + move AS x", "residual - move_image AS residual", "move", "move_image")
+        state = state.advance(with_image(moved), **dots)
+    raise NotConvergedError(f"no solution within a tolerance of {tolerance:g} after {len(lengths)} iterations")
+
+
 class Solution(NamedTuple):
     """The solution ``(i, x)`` and the rows left out of the system, ``(i, diagonal, off_diagonal)``."""
 
@@ -26,10 +73,10 @@ class Solution(NamedTuple):
 def solve_dominant(
     cells: DataFrame, right_side: DataFrame, tolerance: float = 1e-6, max_iterations: int = 1_000
 ) -> Solution:
-    """Solve ``cells @ x = right_side`` over the strictly diagonally dominant rows, by Jacobi iteration.
+    """Solve ``cells @ x = right_side`` over the strictly diagonally dominant rows, symmetric or not.
 
-    Dominance guarantees convergence without symmetry. Other rows are left out and their unknowns are 0. The
-    residual's length is at most ``tolerance`` times the right side's, or :class:`NotConvergedError` is raised.
+    Other rows are left out and their unknowns are 0. The residual's length is at most ``tolerance`` times the
+    right side's, or :class:`NotConvergedError` is raised.
     """
     rows = cells.groupBy("i").agg(
         F.expr("sum(if(i = j, v, 0)) AS diagonal"),
@@ -37,65 +84,12 @@ def solve_dominant(
     )
     is_dominant = F.expr("abs(diagonal) > off_diagonal")
     unknowns = snapshot(rows.where(is_dominant).select("i", "diagonal"))
-    coupled = lookup(cells.where("i != j"), unknowns, ["i"], "semi")
-    scaled = lookup(coupled, unknowns.select(F.col("i").alias("j"), "diagonal"), ["j"])
-
-    # Each step moves the residual into `absorbed`, which is diagonal * x. What that spills into the other
-    # rows is the next residual, so one product gives both the new estimate and its error.
-    start = unknowns.rows.join(right_side, "i", "left").selectExpr("i", "0D AS absorbed", "nvl(x, 0) AS x")
-    length = F.expr("nvl(sqrt(sum(x * x)), 0)")
-    state = snapshot(start, residual=length)
+    system = lookup(lookup(cells, unknowns, ["i"], "semi"), unknowns.select(F.col("i").alias("j"), "diagonal"), ["j"])
+    wanted = unknowns.rows.join(right_side, "i", "left").selectExpr("i", "nvl(x, 0) AS x")
+
+    # With every column divided by its diagonal cell, a plain step is Jacobi's, which dominance makes converge.
     # Half the tolerance is kept in reserve for rounding.
-    target = tolerance / 2 * state.measures["residual"]
-    with LinearMap(scaled.selectExpr("i", "j", "-v / diagonal AS v")) as spill:
-        for _ in range(max_iterations):
-            if state.measures["residual"] <= target:
-                break
-            spilled = spill.meet(state.rows.select("i", "x")).selectExpr("i", "0D", "v * x")
-            moved = state.rows.selectExpr("i", "absorbed + x AS absorbed", "0D AS x").union(spilled)
-            summed = moved.groupBy("i").agg(F.expr("sum(absorbed) AS absorbed"), F.expr("sum(x) AS x"))
-            state = state.advance(summed, residual=length)
-    if not state.measures["residual"] <= target < math.inf:
-        raise NotConvergedError(f"the residual is {state.measures['residual']:g}, above the goal of {target:g}")
-    x = state.rows.join(unknowns.rows, "i").selectExpr("i", "absorbed / diagonal AS x")
+    with LinearMap(system.selectExpr("i", "j", "v / diagonal AS v")) as scaled:
+        solved = minimize_residual(scaled.times, wanted, tolerance / 2, max_iterations, plain_steps_converge=True)
+    x = solved.join(unknowns.rows, "i").selectExpr("i", "x / diagonal AS x")
     return Solution(x, rows.where(~is_dominant))
-
-
-def conjugate_gradients(
-    times: Callable[[DataFrame], DataFrame],
-    right_side: DataFrame,
-    tolerance: float = 1e-9,
-    max_iterations: int = 1_000,
-) -> DataFrame:
-    """Solve a symmetric, positive semi-definite system whose matrix is known only by its products.
-
-    ``times`` must return a row for every index of ``right_side``.
-    """
-    dots = {
-        "rr": F.expr("nvl(sum(residual * residual), 0)"),
-        "ri": F.expr("sum(residual * image)"),
-        "ii": F.expr("sum(image * image)"),
-        "di": F.expr("sum(direction * image)"),
-    }
-
-    def with_image(vectors: DataFrame) -> DataFrame:
-        return vectors.join(times(vectors.selectExpr("i", "direction AS x")).toDF("i", "image"), "i")
-
-    start = right_side.select("i", F.lit(0.0), "x", "x").toDF("i", "x", "residual", "direction")
-    state = snapshot(with_image(start), **dots)
-    target = tolerance**2 * state.measures["rr"]
-    for _ in range(max_iterations):
-        rr, ri, ii, di = (state.measures[name] for name in dots)
-        if rr <= target:
-            return state.rows.select("i", "x")
-        step = rr / di
-        turn = max(rr - 2 * step * ri + step**2 * ii, 0) / rr
-        residual = F.col("residual") - step * F.col("image")
-        moved = state.rows.select(
-            "i",
-            (F.col("x") + step * F.col("direction")).alias("x"),
-            residual.alias("residual"),
-            (residual + turn * F.col("direction")).alias("direction"),
-        )
-        state = state.advance(with_image(moved), **dots)
-    raise NotConvergedError(f"conjugate gradients have not converged after {max_iterations} iterations")

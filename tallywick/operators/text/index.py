@@ -21,10 +21,10 @@ def word_index(lines: DataFrame, page_lines: int | None = None) -> DataFrame:
     """
     page = [] if page_lines is None else [int_div("line_no", page_lines).alias("page")]
     words = tokenize(lines, keep=["file_id", "line_no"])
-    entries = words.groupBy("file_id", "word", *page).agg(F.collect_list("line_no").alias("line_nos"))
-    line_nos = F.array_distinct(F.sort_array("line_nos")).alias("line_nos")
-    keys = entries.drop("word", "line_nos").columns
-    return entries.select("word", *keys, F.size("line_nos").cast("bigint").alias("n"), line_nos)
+    entries = words.groupBy("file_id", "word", *page).agg(
+        F.count("*").alias("n"), F.sort_array(F.collect_set("line_no")).alias("line_nos")
+    )
+    return entries.select("word", *entries.drop("word").columns)
 
 
 def file_word_counts(lines: DataFrame) -> DataFrame:

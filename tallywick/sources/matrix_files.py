@@ -49,8 +49,11 @@ def read_shape(spark: SparkSession, folder: str) -> Shape:
     return int(match[1]), int(match[2])
 
 
-def read_matrix_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """The lines of the folders, which are given by matrix name: ``(matrix, n_rows, n_cols, file, line)``."""
+def read_matrix_lines(spark: SparkSession, folders: Mapping[str, str], need_shapes: bool = True) -> DataFrame:
+    """The lines of the folders, which are given by matrix name: ``(matrix, n_rows, n_cols, file, line)``.
+
+    Unless ``need_shapes``, a folder without a size file has no rows and columns, so no cell fits it.
+    """
 
     def labelled(paths: list[str], name: str, shape: Shape) -> DataFrame:
         sides = (F.lit(side).cast("bigint") for side in shape)
@@ -59,13 +62,14 @@ def read_matrix_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFr
 
     lines = labelled([], "", (0, 0)).limit(0)
     for name, folder in folders.items():
-        lines = lines.union(labelled([f"{folder}/data"], name, read_shape(spark, folder)))
+        shape = read_shape(spark, folder) if need_shapes or Location(spark, f"{folder}/size").exists() else (0, 0)
+        lines = lines.union(labelled([f"{folder}/data"], name, shape))
     return lines.toDF("matrix", "n_rows", "n_cols", "file", "line")
 
 
-def scan_matrix_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+def scan_matrix_folders(spark: SparkSession, folders: Mapping[str, str], need_shapes: bool = True) -> DataFrame:
     """Read and parse the folders' lines. ``line`` is kept only where ``reason`` names a fault."""
-    parsed = parse_matrix_lines(read_matrix_lines(spark, folders))
+    parsed = parse_matrix_lines(read_matrix_lines(spark, folders, need_shapes))
     return parsed.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
 
 

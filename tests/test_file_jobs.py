@@ -172,9 +172,10 @@ def test_a_folder_whose_writing_stopped_is_not_read(spark, tmp_path):
 
 def test_loaded_cells_keep_roles_and_shapes(spark, tmp_path):
     folders = {"m": matrix_folder(tmp_path / "m", "2 2", "A 0 0 1", "A 0 0 3", "a 0 0 2", "A 1 1 -1", "A 1 1 0", "?")}
-    cells = load_matrix_folders(spark, folders, str(tmp_path / "table"))
+    write_file(tmp_path / "shapeless" / "data" / "cells", "A\t0\t0\t1")
+    cells = load_matrix_folders(spark, {**folders, "shapeless": str(tmp_path / "shapeless")}, str(tmp_path / "table"))
     assert rows_of(cells) == [("m", "left", 0, 0, 3.0, 2, 2), ("m", "right", 0, 0, 2.0, 2, 2)]
-    assert spark.read.parquet(str(tmp_path / "table" / "quarantine")).count() == 1
+    assert spark.read.parquet(str(tmp_path / "table" / "quarantine")).count() == 2
 
 
 def test_export_gives_every_declared_matrix_a_folder(spark, tmp_path):

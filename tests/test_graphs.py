@@ -2,8 +2,8 @@
 
 import itertools
 
+from tallywick.operators.graph import components
 from tallywick.operators.graph.centrality import dominant_eigenvector
-from tallywick.operators.graph.components import connected_components
 from tallywick.operators.graph.markov import markov_clusters
 from tallywick.operators.graph.paths import most_linked_node, shortest_paths
 from tallywick.operators.graph.triangles import triangle_counts
@@ -14,9 +14,11 @@ def graph(spark, pairs):
     return frame(spark, CELLS, [(i, j, 1.0) for i, j in pairs])
 
 
-def test_a_long_chain_is_one_component(spark):
-    components = connected_components(graph(spark, [(n + 1, n) for n in range(200)] + [(500, 500)]))
-    assert rows_of(components) == [(n, 0, 201) for n in range(201)] + [(500, 500, 1)]
+def test_a_long_chain_is_one_component(spark, short_batches, monkeypatch):
+    monkeypatch.setattr(components, "BATCHES_AT_ONCE", 1)
+    pairs = [(n + 1, n) for n in range(200)] + [(500, 500), (600, 601)]
+    expected = [(n, 0, 201) for n in range(201)] + [(500, 500, 1), (600, 600, 2), (601, 600, 2)]
+    assert rows_of(components.connected_components(graph(spark, pairs))) == expected
 
 
 def test_the_hub_of_a_wheel_is_in_every_triangle(spark):

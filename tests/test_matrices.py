@@ -86,6 +86,13 @@ def test_solver_leaves_out_rows_without_a_dominant_diagonal(spark):
     assert np.linalg.norm(a[np.ix_(unknowns, unknowns)] @ x - [1, 2, 0]) <= 1e-6 * 5**0.5
 
 
+def test_solver_recovers_where_the_shortest_residual_stalls(spark):
+    # The first residual is at right angles to its own image, so no multiple of it helps.
+    a, right_side = np.array([[1, 0], [-2, 4.0]]), [1, 1]
+    solution = solve_dominant(cell_frame(spark, a), vector_frame(spark, right_side), max_iterations=10)
+    np.testing.assert_allclose(a @ [x for _, x in rows_of(solution.x)], right_side, rtol=1e-6)
+
+
 def test_solver_fails_rather_than_stop_short(spark):
     with pytest.raises(NotConvergedError):
         solve_dominant(cell_frame(spark, [[1, 0.9], [0.9, 1]]), vector_frame(spark, [1, 2]), max_iterations=2)

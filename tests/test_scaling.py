@@ -64,6 +64,12 @@ def test_a_salted_lookup_equals_a_plain_join(spark, as_if_huge, set_conf, how):
     assert largest_share(joined) < 3.5 / spark.sparkContext.defaultParallelism
 
 
+def test_even_the_copies_of_one_row_are_spread(spark, as_if_huge):
+    copies = spark.range(6_400, numPartitions=64).selectExpr("id div 10000 AS k")
+    joined = lookup(copies, spark.range(3).toDF("k"), ["k"])
+    assert joined.count() == 6_400 and largest_share(joined) < 2.5 / spark.sparkContext.defaultParallelism
+
+
 def test_positions_run_on_across_partitions(spark, set_conf, capsys):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     numbered = with_position(spark.range(500), [F.desc("id")], "place", first=1)
