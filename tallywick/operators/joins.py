@@ -26,13 +26,17 @@ def task_count(spark: SparkSession, work: float) -> int:
     return max(2, busy_cores, min(MAX_TASKS, math.ceil(work / MAX_TASK_ROWS)))
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @dataclass(frozen=True)
 class Salting:
     """Splits the hot keys of a join or grouping into pieces of about equal work.
 
     A hot key's rows on its larger side are dealt out among the pieces, and those on its other side are
     copied to every piece. Rows of other keys are left alone, and so is everything if no key is hot.
-    ``work`` is the number of rows that the join will yield, and ``tasks`` how many tasks will share them.
+    ``work`` is about the number of rows that the join will yield, and ``tasks`` how many tasks will share them.
     """
 
     on: list[str]
@@ -41,22 +45,22 @@ class Salting:
     hot: DataFrame | None
 
     @classmethod
-    def measure(cls, sizes: DataFrame, on: list[str]) -> "Salting":
+    def measure(cls, sizes: DataFrame, on: list[str], min_tasks: int = 1) -> "Salting":
         """Find the hot keys in ``sizes``, which has ``n_left`` and ``n_right`` rows for each key.
 
-        A key is hot if it yields more than one share of all joined rows, with four shares to a core or
-        shuffle partition. There cannot be more hot keys than shares, which bounds what is collected and broadcast.
+        A key is hot if it causes more than one share of all work, with four shares to a core or shuffle
+        partition. There cannot be more hot keys than shares, which bounds what is collected and broadcast.
         """
         spark = sizes.sparkSession
-        shares = 4 * max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        loads = sizes.selectExpr(*on, "double(n_left) * n_right AS work", "n_left >= n_right AS _split_left")
+        shares = 4 * max(spark.sparkContext.defaultParallelism, _shuffle_partitions(spark))
+        # Rows without a partner yield nothing, but they are shuffled and sorted all the same.
+        load = "greatest(double(n_left) * n_right, n_left, n_right) AS work"
         total = Observation()
-        observed = loads.observe(total, F.sum("work").alias("work"))
-        heaviest = observed.orderBy(F.desc("work")).limit(shares).toArrow()
+        loads = sizes.selectExpr(*on, load, "n_left >= n_right AS _split_left")
+        heaviest = loads.observe(total, F.sum("work").alias("work")).orderBy(F.desc("work")).limit(shares).toArrow()
         work = total.get["work"] if heaviest.num_rows else 0.0
-        share = max(work / shares, MIN_TASK_ROWS)
+        share, tasks = max(work / shares, MIN_TASK_ROWS), max(task_count(spark, work), min_tasks)
         hot = heaviest.filter(pc.field("work") > share)
-        tasks = task_count(spark, work)
         if not hot.num_rows:
             return cls(on, work, tasks, None)
         pieces = F.least(F.ceil(F.col("work") / min(share, work / tasks)), F.lit(tasks)).alias("_pieces")
@@ -65,9 +69,9 @@ class Salting:
         return cls(on, work, tasks, spark.createDataFrame(hot).select(key, "_split_left", pieces))
 
     @classmethod
-    def for_counts(cls, counts: DataFrame, on: list[str], count: str = "count") -> "Salting":
+    def for_counts(cls, counts: DataFrame, on: list[str], count: str = "count", min_tasks: int = 1) -> "Salting":
         """The salting for a left side with these row counts per key and a right side with unique keys."""
-        return cls.measure(counts.selectExpr(*on, f"{count} AS n_left", "1 AS n_right"), on)
+        return cls.measure(counts.selectExpr(*on, f"{count} AS n_left", "1 AS n_right"), on, min_tasks)
 
     @classmethod
     def between(cls, left: DataFrame, right: DataFrame, on: list[str]) -> "Salting":
@@ -82,9 +86,11 @@ class Salting:
         return self.on if self.hot is None else [*self.on, "_salt"]
 
     def left(self, rows: DataFrame) -> DataFrame:
+        """Salt the left side."""
         return self._salted(rows, is_left=True)
 
     def right(self, rows: DataFrame) -> DataFrame:
+        """Salt the right side."""
         return self._salted(rows, is_left=False)
 
     def spread(self, salted: DataFrame) -> DataFrame:
@@ -147,8 +153,7 @@ def lookup(
     stored = table if isinstance(table, Snapshot) else snapshot(table)
     if fits_broadcast(stored):
         return rows.join(F.broadcast(stored.rows), on, how)
-    if frequency:
-        salting = Salting.for_counts(stored.rows, on, frequency)
-    else:
-        salting = Salting.for_counts(rows.groupBy(*on).count(), on)
+    counts = stored.rows if frequency else rows.groupBy(*on).count()
+    # The counts miss the keys that only the other side has, so they may not make the join narrower than usual.
+    salting = Salting.for_counts(counts, on, frequency or "count", _shuffle_partitions(rows.sparkSession))
     return salting.shuffle_join(rows, stored.rows, how)

@@ -16,6 +16,8 @@ type Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 # Up to this many partitions, every task writes its own file to each, which spares a shuffle.
 _FILES_PER_TASK = 12
+# Otherwise rows are regrouped by partition, in this many lanes so that a few partitions still keep many tasks busy.
+_WRITE_LANES = 8
 
 
 class StoredTable:
@@ -112,9 +114,12 @@ class StoredTable:
     def _write(self, rows: DataFrame, overwrite: str, regroup: bool = True) -> None:
         name = self._partition_name
         labelled = rows.select(*self._schema.names, self._partition.alias(name))
-        # Rebalancing gives a small partition one file and shares a hot one among many tasks.
-        writer = (labelled.hint("rebalance", name) if regroup else labelled).write
-        writer.option("partitionOverwriteMode", overwrite).parquet(self._data.path, "overwrite", partitionBy=name)
+        if regroup:
+            # A small partition gets few files, while rebalancing shares a hot one among as many tasks as it needs.
+            laned = labelled.withColumn("_lane", F.spark_partition_id() % _WRITE_LANES)
+            labelled = laned.hint("rebalance", name, "_lane").drop("_lane")
+        writer = labelled.write.option("partitionOverwriteMode", overwrite)
+        writer.parquet(self._data.path, mode="overwrite", partitionBy=name)
 
     def _scan(self, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(self._schema).parquet(*paths).select(*self._schema.names)

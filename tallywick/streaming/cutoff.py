@@ -50,7 +50,7 @@ class CutoffPublisher:
         return start(trades.select(*_DEAL_COLUMNS, bucket.alias("start")), self._root.path, self._handle, interval)
 
     def finish(self) -> None:
-        """Publish the candles that are still open. Call it once the feed has ended for good."""
+        """Publish the candles that are still open. Call it after the feed's last batch has succeeded."""
         last = max(self._progress(0), self._progress(1))
         (self._root / "ended").write_text("")
         self._publish(self._unsettled(last).where("NOT is_late"), "final")
