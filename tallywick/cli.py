@@ -1,6 +1,6 @@
 """The command line: ``python -m tallywick <command> ...``.
 
-Every command is a function whose positional parameters after ``spark`` are its paths, and whose
+Every command is a function whose positional parameters after ``spark`` are its arguments, and whose
 keyword-only parameters name the shared options that it takes.
 """
 
@@ -29,6 +29,8 @@ COMMANDS: dict[str, Callable[..., None]] = {
     "update-vocabulary": commands.update_vocabulary,
     "export-terms": commands.export_terms,
     "export-transposes": commands.export_transposes,
+    "load-matrices": commands.load_matrices,
+    "refresh-product": commands.refresh_product,
     "watch-trades": commands.watch_trades,
     "watch-words": commands.watch_words,
     "stream-candles": commands.stream_candles,

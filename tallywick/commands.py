@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywick.jobs import candle_tables, matrices, text, trade_table
 from tallywick.jobs.candles import build_candle_report_from
+from tallywick.jobs.stored_product import StoredProduct
+from tallywick.operators.matrix.cells import present_cells
 from tallywick.plans import graphs as graph_plans
 from tallywick.plans import market as market_plans
 from tallywick.plans import matrices as matrix_plans
 from tallywick.plans import text as text_plans
-from tallywick.sources.filesystem import require_apart
+from tallywick.sources.filesystem import Location, require_absent, require_apart
 from tallywick.sources.properties import to_keywords
 from tallywick.sources.tables import read_table
 from tallywick.streaming import market as live_market
@@ -82,6 +84,19 @@ def export_transposes(spark: SparkSession, data_dir: str, output: str) -> None:
     matrices.export_transposes(read_table(spark, data_dir, "matrix_cells"), shapes, output)
 
 
+def load_matrices(spark: SparkSession, source: str, table: str) -> None:
+    """Store every matrix folder in a folder as one typed cell table."""
+    names = (name for name in Location(spark, source).names() if Location(spark, f"{source}/{name}/data").exists())
+    matrices.load_matrix_folders(spark, {name: f"{source}/{name}" for name in names}, table)
+
+
+def refresh_product(spark: SparkSession, data_dir: str, left: str, right: str, batch: str, table: str) -> None:
+    """Apply new cell deltas, as a named batch, to the stored product of two named matrices."""
+    product = StoredProduct(spark, table, left, right)
+    product.initialize(present_cells(read_table(spark, data_dir, "matrix_cells")))
+    product.refresh(batch, read_table(spark, data_dir, "cell_deltas"))
+
+
 def watch_trades(spark: SparkSession, source: str, table: str, *, interval: str | None) -> None:
     """Keep 15-minute candles current from a folder of arriving raw trade files."""
     live_market.watch_trade_files(spark, source, table, interval=interval).awaitTermination()
@@ -125,4 +140,5 @@ def report(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
     known = reports()
     if name not in known:
         raise ValueError(f"there is no report {name!r}; choose from {', '.join(sorted(known))}")
+    require_absent(spark, output)
     known[name](spark, data_dir).write.parquet(output)

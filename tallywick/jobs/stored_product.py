@@ -11,6 +11,7 @@ from tallywick.operators.matrix.product import multiply
 from tallywick.sources.filesystem import Location
 from tallywick.sources.scratch import scratch_scope, snapshot
 from tallywick.sources.stored_table import StoredTable, merge_by
+from tallywick.sources.tables import read_parquet
 
 CELL_SCHEMA = "i bigint, j bigint, v double"
 NAMED_CELL_SCHEMA = f"matrix string, {CELL_SCHEMA}"
@@ -91,5 +92,5 @@ class StoredProduct:
         return [cells.where(F.col("matrix") == name).drop("matrix") for name in self._names]
 
     def _logged(self, *batches: str) -> DataFrame:
-        reader = self._spark.read.schema(f"delta_id bigint, {NAMED_CELL_SCHEMA}")
-        return reader.parquet(*(f"{self._log.path}/{name}" for name in batches))
+        folders = (f"{self._log.path}/{name}" for name in batches)
+        return read_parquet(self._spark, f"delta_id bigint, {NAMED_CELL_SCHEMA}", *folders)

@@ -32,15 +32,31 @@ def _transitions(flows: DataFrame, inflation: float, keep: int) -> DataFrame:
     return rows.selectExpr("i", "transform(targets, t -> struct(t.j, t.v / total AS v)) AS targets", "unevenness")
 
 
-def _square(transitions: Snapshot, keep: int) -> DataFrame:
-    """The flows after two steps. Rows are fetched whole, so single products are never shuffled."""
-    first = transitions.rows.selectExpr("i", "inline(targets) AS (k, share)")
-    fetched = lookup(first, transitions.select(F.col("i").alias("k"), "targets"), ["k"])
-    by_row = fetched.repartition(task_count(first.sparkSession, transitions.measures["n_cells"] * keep), "i")
-    terms = by_row.selectExpr("i", "share", "inline(targets) AS (j, onward)")
+def _first_flows(edges: DataFrame, keep: int) -> DataFrame:
+    """The flows after two steps, up to a factor per row. Every link of every node, however many, takes part."""
+    both = both_ways(edges).groupBy("i", "j").agg(F.sum("v").alias("v"))
+    loops = both.groupBy("i").agg(F.max("v").alias("v")).selectExpr("i", "i AS j", "v")
+    weights = snapshot(both.where("i != j").union(loops)).rows
+    terms = _onward(weights.toDF("i", "k", "share"), snapshot(_transitions(weights, 1.0, keep)))
+    return _sum_flows(terms)
+
+
+def _onward(first_steps: DataFrame, transitions: Snapshot) -> DataFrame:
+    """Each step ``(i, k, share)`` with the whole row of its node k, so single products are never shuffled."""
+    return lookup(first_steps, transitions.select(F.col("i").alias("k"), "targets"), ["k"])
+
+
+def _sum_flows(two_steps: DataFrame) -> DataFrame:
+    terms = two_steps.selectExpr("i", "share", "inline(targets) AS (j, onward)")
     return terms.groupBy("i", "j").agg(F.expr("sum(share * onward) AS v"))
 
 
+def _square(transitions: Snapshot, keep: int) -> DataFrame:
+    """The flows after two steps of a pruned matrix, whose rows are short enough to be finished in one task each."""
+    steps = _onward(transitions.rows.selectExpr("i", "inline(targets) AS (k, share)"), transitions)
+    return _sum_flows(steps.repartition(task_count(steps.sparkSession, transitions.measures["n_cells"] * keep), "i"))
+
+
 def markov_clusters(
     edges: DataFrame, inflation: float = 2.0, keep: int = 8, tolerance: float = 0.005, max_iterations: int = 50
 ) -> DataFrame:
@@ -51,13 +67,11 @@ def markov_clusters(
     of all but the share ``tolerance`` of the nodes has drained into attractors. Nodes that share their main
     attractor form a cluster, named after its least node. Pruning bounds the work per node, hubs included.
     """
-    weights = both_ways(edges).groupBy("i", "j").agg(F.sum("v").alias("v"))
-    loops = weights.groupBy("i").agg(F.max("v").alias("v")).selectExpr("i", "i AS j", "v")
     measures = {
         "n_cells": F.expr("nvl(sum(size(targets)), 0)"),
         "n_unsettled": F.count_if(F.col("unevenness") > _SETTLED),
     }
-    state = snapshot(_transitions(weights.where("i != j").union(loops), 1.0, keep), **measures)
+    state = snapshot(_transitions(_first_flows(edges, keep), inflation, keep), **measures)
     for _ in range(max_iterations):
         n_cells = state.measures["n_cells"]
         state = state.advance(_transitions(_square(state, keep), inflation, keep), **measures)

@@ -14,7 +14,7 @@ from tallywick.operators.ordering import with_position
 from tallywick.sources.candle_files import format_candles
 from tallywick.sources.quarantine import set_aside
 from tallywick.sources.scratch import scratch_path
-from tallywick.sources.tables import read_table
+from tallywick.sources.tables import read_parquet, read_table
 
 # What the extracts cover.
 WATCHED_SYMBOLS = "QORV|K[HM]0$"
@@ -212,7 +212,9 @@ def trade_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of raw trade lines that the candle job would lose."""
     lost = audit.audit_trade_lines(read_table(spark, data_dir, "trade_lines"))
-    return set_aside(lost, scratch_path(spark, "lost-trade-lines"), "trade lines")
+    path = scratch_path(spark, "lost-trade-lines")
+    set_aside(lost, path, "trade lines")
+    return read_parquet(spark, lost.schema, path)
 
 
 def candle_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

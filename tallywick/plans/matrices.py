@@ -14,7 +14,7 @@ from tallywick.operators.matrix.solvers import solve_dominant
 from tallywick.sources.matrix_files import format_cells, parse_matrix_lines, read_matrix_lines
 from tallywick.sources.quarantine import set_aside
 from tallywick.sources.scratch import scratch_path, snapshot
-from tallywick.sources.tables import read_table
+from tallywick.sources.tables import read_parquet, read_table
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,9 @@ def matrix_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def matrix_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of raw matrix lines that are malformed, out of bounds, repeated or zero."""
     findings = audit.audit_matrix_lines(read_table(spark, data_dir, "matrix_lines"), _shapes(spark, data_dir))
-    return set_aside(findings, scratch_path(spark, "doubtful-matrix-lines"), "matrix lines")
+    path = scratch_path(spark, "doubtful-matrix-lines")
+    set_aside(findings, path, "matrix lines")
+    return read_parquet(spark, findings.schema, path)
 
 
 def random_matrices_by_specs(spark: SparkSession, data_dir: str) -> DataFrame:

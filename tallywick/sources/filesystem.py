@@ -84,6 +84,12 @@ class OwnedFolder(Location):
         self._files.deleteOnExit(self._path)
 
 
+def require_absent(spark: SparkSession, output: str) -> None:
+    """Refuse an existing output at once. Spark's writers would only notice after computing the result."""
+    if Location(spark, output).exists():
+        raise FileExistsError(f"the output {output} exists already")
+
+
 def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
     """Refuse an output path whose replacement would destroy one of the inputs."""
     for path in inputs:

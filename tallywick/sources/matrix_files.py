@@ -15,8 +15,9 @@ from tallywick.functions.columns import computed_once
 from tallywick.functions.numbers import parse_decimal, parse_integer
 from tallywick.operators.matrix.cells import Matrix, inside_shape, settle_repeats
 from tallywick.operators.ordering import split_into_ranges
-from tallywick.sources.filesystem import Location
+from tallywick.sources.filesystem import Location, require_absent
 from tallywick.sources.quarantine import set_aside
+from tallywick.sources.tables import empty_table
 
 type Shape = tuple[int, int]
 
@@ -54,17 +55,12 @@ def read_matrix_lines(spark: SparkSession, folders: Mapping[str, str], need_shap
 
     Unless ``need_shapes``, a folder without a size file has no rows and columns, so no cell fits it.
     """
-
-    def labelled(paths: list[str], name: str, shape: Shape) -> DataFrame:
-        sides = (F.lit(side).cast("bigint") for side in shape)
-        text = spark.read.text(paths, recursiveFileLookup=True)
-        return text.select(F.lit(name), *sides, "_metadata.file_path", "value")
-
-    lines = labelled([], "", (0, 0)).limit(0)
+    lines = empty_table(spark, "matrix string, n_rows bigint, n_cols bigint, file string, line string")
     for name, folder in folders.items():
         shape = read_shape(spark, folder) if need_shapes or Location(spark, f"{folder}/size").exists() else (0, 0)
-        lines = lines.union(labelled([f"{folder}/data"], name, shape))
-    return lines.toDF("matrix", "n_rows", "n_cols", "file", "line")
+        text = spark.read.text(f"{folder}/data", recursiveFileLookup=True)
+        lines = lines.union(text.select(F.lit(name), *map(F.lit, shape), "_metadata.file_path", "value"))
+    return lines
 
 
 def scan_matrix_folders(spark: SparkSession, folders: Mapping[str, str], need_shapes: bool = True) -> DataFrame:
@@ -137,8 +133,8 @@ def write_matrix(
     if ordered:
         cells = cells.sortWithinPartitions("i", "j")
     lines = format_cells(cells, tag, float_format).select("line")
-    if not overwrite and Location(spark, folder).exists():
-        raise FileExistsError(folder)
+    if not overwrite:
+        require_absent(spark, folder)
     Location(spark, f"{folder}/size").write_text("")
     lines.write.mode("overwrite").text(f"{folder}/data")
     write_shape(spark, folder, matrix.shape)

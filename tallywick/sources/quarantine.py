@@ -10,9 +10,8 @@ from tallywick.sources.scratch import write_measured
 logger = logging.getLogger(__name__)
 
 
-def set_aside(rows: DataFrame, path: str, what: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``rows``, warn if there are any, and return that table."""
+def set_aside(rows: DataFrame, path: str, what: str) -> None:
+    """Replace the Parquet table at ``path`` with ``rows``, and log a warning if there are any."""
     count = write_measured(rows, path, "overwrite", count=F.count("*"))["count"]
     if count:
         logger.warning("%d %s set aside in %s", count, what, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -17,8 +17,13 @@ from pyspark.sql import functions as F
 
 from tallywick.sources.filesystem import OwnedFolder
 
-# Some intermediate rows hold long arrays; small row groups bound the memory needed to read them back.
-_ROW_GROUP_BYTES = 16 * 2**20
+# Some intermediate rows hold long arrays. Small row groups, whose size is checked often, bound the memory that
+# writing and reading them takes.
+_PARQUET_OPTIONS = {
+    "parquet.block.size": 16 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 100,
+}
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[list[OwnedFolder]] = ContextVar("scratch_scope")
@@ -77,7 +82,7 @@ def write_measured(rows: DataFrame, path: str, mode: str, **measures: Column) ->
     """Write Parquet and return the named aggregates, computed during the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    observed.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, mode=mode)
+    observed.write.options(**_PARQUET_OPTIONS).parquet(path, mode=mode)
     return observation.get
 
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tallywick.sources.filesystem import Location
 from tallywick.sources.scratch import snapshot, write_measured
+from tallywick.sources.tables import read_parquet
 
 # Takes the stored rows of the touched partitions and a batch's changes; gives those partitions' new rows.
 type Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -122,7 +123,7 @@ class StoredTable:
         writer.parquet(self._data.path, mode="overwrite", partitionBy=name)
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(*paths).select(*self._schema.names)
+        return read_parquet(self.spark, self._schema, *paths).select(*self._schema.names)
 
     def _folder_name(self, value: str) -> str:
         return f"{self._partition_name}={value}"

@@ -1,6 +1,8 @@
 """The Parquet tables that the ready-made reports read, one ``<name>.parquet`` each in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "trades": (
@@ -28,6 +30,17 @@ SCHEMAS = {
 }
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows, which the optimizer removes from any union or join."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).limit(0).select(F.lit(None).cast(fields).alias("row")).select("row.*")
+
+
+def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
+    """Read Parquet with a declared schema, which spares the job that would infer one. No paths give no rows."""
+    return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, which spares the job that would infer one."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read one of the tables of ``SCHEMAS``."""
+    return read_parquet(spark, SCHEMAS[name], f"{data_dir}/{name}.parquet")

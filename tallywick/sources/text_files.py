@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.operators.ordering import sort_by_key
+from tallywick.sources.filesystem import require_absent
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -18,6 +19,8 @@ def write_counts(
 
     Keys may hold quotes and backslashes, which the CSV writer would escape, so the lines are raw text.
     """
+    if mode == "errorifexists":
+        require_absent(counts.sparkSession, path)
     key, count = counts.columns
     ordered = sort_by_key(counts, [key], num_partitions)
     ordered.select(F.concat_ws("\t", key, count)).write.mode(mode).text(path)

@@ -12,9 +12,11 @@ from tallywick.operators.market.candles import CANDLE_SCHEMA, finish_candles, pa
 from tallywick.operators.market.trades import bucket_start, in_session, is_usable
 from tallywick.sources.filesystem import Location
 from tallywick.sources.scratch import write_measured
+from tallywick.sources.tables import read_parquet
 from tallywick.streaming.runner import start
 
 _LATE_SCHEMA = "deal_id bigint, symbol string, ts timestamp_ntz, price double, reported_at timestamp_ntz"
+_STATE_SCHEMA = f"{_LATE_SCHEMA}, start timestamp_ntz, is_late boolean, is_new boolean"
 _DEAL_COLUMNS = ["deal_id", "symbol", "ts", "price", "reported_at"]
 
 
@@ -91,8 +93,8 @@ class CutoffPublisher:
         return self._deals(progress).where((self._cutoff > progress.clock) | may_repeat)
 
     def _deals(self, progress: _Progress) -> DataFrame:
-        reader = self._spark.read.schema(f"{_LATE_SCHEMA}, start timestamp_ntz, is_late boolean, is_new boolean")
-        return reader.parquet(self._state(progress.number).path) if progress.number >= 0 else reader.parquet()
+        folders = [self._state(progress.number).path] if progress.number >= 0 else []
+        return read_parquet(self._spark, _STATE_SCHEMA, *folders)
 
     def _state(self, number: int) -> Location:
         return self._root / f"state/{number % 2}"
@@ -102,5 +104,5 @@ class CutoffPublisher:
         return _Progress(**json.loads(file.read_text())) if file.exists() else _Progress()
 
     def _read(self, folder: Location, schema: str) -> DataFrame:
-        reader = self._spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(folder.path) if folder.exists() else reader.parquet()
+        folders = [folder.path] if folder.exists() else []
+        return read_parquet(self._spark, schema, *folders).drop("batch")
