@@ -1,17 +1,19 @@
 """The candle job: raw trade files in, one text report per symbol out."""
 
 from collections.abc import Mapping
-from dataclasses import asdict
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallywick.operators.market.candles import candles
+from tallywick.operators.market.candles import finish_candles, partial_candles
 from tallywick.operators.market.settings import CandleSettings
+from tallywick.operators.market.trades import bucket_start, is_covered
 from tallywick.sources.candle_files import write_candles
 from tallywick.sources.filesystem import require_apart
 from tallywick.sources.properties import PropertyNames, to_keywords
-from tallywick.sources.scratch import snapshot
-from tallywick.sources.trade_files import quarantine_trade_lines, scan_trade_files, valid_trades
+from tallywick.sources.quarantine import set_aside
+from tallywick.sources.scratch import scratch_scope, snapshot
+from tallywick.sources.trade_files import FAULT_COLUMNS, scan_trade_files
 
 # The names that settings files use for the job's parameters.
 CANDLE_PROPERTIES: PropertyNames = {
@@ -25,6 +27,24 @@ CANDLE_PROPERTIES: PropertyNames = {
 }
 
 
+def condense_trade_lines(parsed: DataFrame, settings: CandleSettings) -> tuple[DataFrame, DataFrame]:
+    """The partial candles of parsed lines, and the faulty lines as ``(file, reason, line, copies)``.
+
+    Both come from one aggregation, in which a faulty line forms a group of its own. So the text is parsed once,
+    and nothing as large as the trades is stored or shuffled.
+    """
+    is_faulty = F.isnotnull("reason")
+    keys = {
+        "start": F.when(~is_faulty, bucket_start("ts", settings.width_ms, settings.time_from)),
+        "file": F.when(is_faulty, F.col("file")),
+    }
+    wanted = parsed.where(is_faulty | is_covered("ts", settings)).withColumns(keys)
+    groups = snapshot(partial_candles(wanted, F.count("*").alias("copies"), by=FAULT_COLUMNS)).rows
+    faulty = groups.where(is_faulty).select(*FAULT_COLUMNS, "copies")
+    return groups.where(~is_faulty).drop(*faulty.columns), faulty
+
+
+@scratch_scope()
 def build_candle_report(
     spark: SparkSession,
     source: str,
@@ -40,9 +60,9 @@ def build_candle_report(
     settings = settings or CandleSettings()
     settings.validate(spark)
     require_apart(spark, output, source)
-    with snapshot(scan_trade_files(spark, source)) as parsed:
-        write_candles(candles(valid_trades(parsed.rows), **asdict(settings)), output, num_partitions, "overwrite")
-        quarantine_trade_lines(parsed.rows, f"{output}/_quarantine")
+    partials, faulty = condense_trade_lines(scan_trade_files(spark, source), settings)
+    write_candles(finish_candles(partials), output, num_partitions, mode="overwrite")
+    set_aside(faulty, f"{output}/_quarantine", "trade lines")
 
 
 def build_candle_report_from(

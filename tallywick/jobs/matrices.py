@@ -31,7 +31,7 @@ from tallywick.sources.matrix_files import (
 )
 from tallywick.sources.properties import PropertyNames
 from tallywick.sources.quarantine import set_aside
-from tallywick.sources.scratch import snapshot
+from tallywick.sources.scratch import scratch_scope, snapshot
 
 THREE_DECIMALS = "%.3f"
 
@@ -60,6 +60,7 @@ def generate_matrix(
     write_matrix(random_matrix(spark, **spec), output, tag, float_format, ordered=False, overwrite=True)
 
 
+@scratch_scope()
 def multiply_folders(
     spark: SparkSession, left: str, right: str, output: str, groups: int = 10, num_partitions: int | None = None
 ) -> None:
@@ -71,11 +72,11 @@ def multiply_folders(
     require_apart(spark, output, left, right)
     left_shape, right_shape = read_shape(spark, left), read_shape(spark, right)
     require_multipliable(left_shape, right_shape)
-    with snapshot(scan_matrix_folders(spark, {left: left, right: right})) as parsed:
-        left_cells, right_cells = split_operands(valid_cells(parsed.rows))
-        product = multiply_matrices(Matrix(left_cells, *left_shape), Matrix(right_cells, *right_shape), groups)
-        write_matrix(product, output, PRODUCT_TAG, num_partitions=num_partitions, overwrite=True)
-        quarantine_matrix_lines(parsed.rows, f"{output}/quarantine")
+    parsed = snapshot(scan_matrix_folders(spark, {"first": left, "second": right})).rows
+    left_cells, right_cells = split_operands(valid_cells(parsed))
+    product = multiply_matrices(Matrix(left_cells, *left_shape), Matrix(right_cells, *right_shape), groups)
+    write_matrix(product, output, PRODUCT_TAG, num_partitions=num_partitions, overwrite=True)
+    quarantine_matrix_lines(parsed, f"{output}/quarantine")
 
 
 def generate_and_multiply(

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.operators.joins import lookup
+from tallywick.sources.quarantine import set_aside
 from tallywick.sources.scratch import snapshot
 from tallywick.sources.stored_table import StoredTable, merge_by
 from tallywick.sources.text_files import read_lines
-from tallywick.sources.trade_files import TRADE_COLUMNS, quarantine_trade_lines, scan_trade_files, valid_trades
+from tallywick.sources.trade_files import TRADE_COLUMNS, faulty_lines, scan_trade_files, valid_trades
 
 # The first number in a file's name, as in trades-20191219.csv.
 FILE_ID_PATTERN = r"([0-9]+)[^/]*$"
@@ -56,7 +57,7 @@ def load_trade_files(spark: SparkSession, source: str, path: str, id_pattern: st
     decoded = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
     file_id = F.regexp_extract(decoded, id_pattern, 1).cast("bigint")
     with snapshot(scan_trade_files(spark, list(new_files.values()))) as parsed:
-        quarantine_trade_lines(parsed.rows, f"{path}/quarantine/batch={batch}")
+        set_aside(faulty_lines(parsed.rows), f"{path}/quarantine/batch={batch}", "trade lines")
         ids = parsed.rows.select("file").distinct().withColumn("first_file_id", file_id)
         trades = lookup(valid_trades(parsed.rows), ids, ["file"]).withColumn("copies", F.lit(1))
         table.apply(batch, trades.drop("file"), merge_by(_collapse_repeats), items=new_files)

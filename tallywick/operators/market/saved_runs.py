@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from tallywick.functions.clock import MINUTE_MS
 from tallywick.operators.market.candles import PRICES, finish_candles, merge_candles, partial_candles
 from tallywick.operators.market.settings import CandleSettings
-from tallywick.operators.market.trades import bucket_start, bucket_trades, in_dates, in_session, is_usable
+from tallywick.operators.market.trades import bucket_start, bucket_trades, is_covered, is_usable
 from tallywick.sources.scratch import snapshot
 
 logger = logging.getLogger(__name__)
 
 # Settings become expressions. More of them in one projection would outgrow what the JVM compiles.
-SETTINGS_PER_PASS = 16
+SETTINGS_PER_PASS = 4
 
 type Numbered = tuple[int, CandleSettings]
 
@@ -41,12 +41,7 @@ def _accepted(saved: DataFrame, on_refusal: Callable[[int, str], None]) -> Itera
 
 def _start_under(settings: CandleSettings) -> Column:
     """The start of the candle that a one-minute candle belongs to; null if the settings leave it out."""
-    covered = (
-        in_dates("start", settings.date_from, settings.date_to)
-        & in_session("start", settings.time_from, settings.time_to)
-        & F.col("symbol").rlike(settings.securities)
-    )
-    return F.when(covered, bucket_start("start", settings.width_ms, settings.time_from))
+    return F.when(is_covered("start", settings), bucket_start("start", settings.width_ms, settings.time_from))
 
 
 def _assign(minutes: DataFrame, group: Sequence[Numbered]) -> DataFrame:

@@ -51,13 +51,13 @@ class CandleSettings:
     """What a candle run covers. Both ranges hold their start but not their end.
 
     The defaults are those that settings files and saved settings rely on, so a run over trades from 2020
-    on has to name its own ``date_to``.
+    on has to name its own ``date_to``, or None for no bound.
     """
 
     width_ms: int = 3_600_000
     securities: str = ".*"
-    date_from: str = "19000101"
-    date_to: str = "20200101"
+    date_from: str | None = "19000101"
+    date_to: str | None = "20200101"
     time_from: str = SESSION_OPENS
     time_to: str = SESSION_CLOSES
 
@@ -65,7 +65,8 @@ class CandleSettings:
         """Raise ``ValueError`` for the first setting that cannot be used."""
         require_width(self.width_ms)
         require_pattern(spark, self.securities)
-        parse_day(self.date_from)
-        parse_day(self.date_to)
+        for day in (self.date_from, self.date_to):
+            if day is not None:
+                parse_day(day)
         parse_time_of_day(self.time_from)
         parse_time_of_day(self.time_to)

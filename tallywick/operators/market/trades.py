@@ -10,6 +10,7 @@ from tallywick.functions.numbers import is_finite
 from tallywick.operators.market.settings import (
     SESSION_CLOSES,
     SESSION_OPENS,
+    CandleSettings,
     parse_day,
     parse_time_of_day,
     require_width,
@@ -26,6 +27,10 @@ def _tick_ms(resolution: Resolution) -> int:
     return _TICK_MS[resolution]
 
 
+def _matches(securities: str | None) -> Column:
+    return F.lit(True) if securities in (None, ".*") else F.col("symbol").rlike(securities)
+
+
 def is_usable() -> Column:
     """Whether a row has a symbol, a time and a finite price. Zero and negative prices are fine."""
     return F.isnotnull("symbol") & F.isnotnull("ts") & F.isnotnull("price") & is_finite("price")
@@ -48,6 +53,12 @@ def in_session(ts: str = "ts", time_from: str = SESSION_OPENS, time_to: str = SE
     return F.pmod(to_millis(ts) - opens, F.lit(DAY_MS)) < closes - opens
 
 
+def is_covered(ts: str, settings: CandleSettings) -> Column:
+    """Whether a row's symbol and its time ``ts`` fall under the settings."""
+    in_time = in_dates(ts, settings.date_from, settings.date_to) & in_session(ts, settings.time_from, settings.time_to)
+    return in_time & _matches(settings.securities)
+
+
 def bucket_start(
     ts: str, width_ms: int, time_from: str = SESSION_OPENS, resolution: Resolution = "minute"
 ) -> Column:
@@ -69,7 +80,7 @@ def bucket_start(
 
 def filter_securities(trades: DataFrame, securities: str | None) -> DataFrame:
     """Keep symbols that contain a match of a case-sensitive regular expression."""
-    return trades if securities in (None, ".*") else trades.where(F.col("symbol").rlike(securities))
+    return trades.where(_matches(securities))
 
 
 def filter_dates(trades: DataFrame, date_from: str | None = None, date_to: str | None = None) -> DataFrame:

@@ -64,9 +64,9 @@ def read_matrix_lines(spark: SparkSession, folders: Mapping[str, str], need_shap
 
 
 def scan_matrix_folders(spark: SparkSession, folders: Mapping[str, str], need_shapes: bool = True) -> DataFrame:
-    """Read and parse the folders' lines. ``line`` is kept only where ``reason`` names a fault."""
+    """Read and parse the folders' lines. ``file`` and ``line`` are kept only where ``reason`` names a fault."""
     parsed = parse_matrix_lines(read_matrix_lines(spark, folders, need_shapes))
-    return parsed.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
+    return parsed.withColumns({name: F.when(F.isnotnull("reason"), F.col(name)) for name in ("file", "line")})
 
 
 def valid_cells(parsed: DataFrame) -> DataFrame:

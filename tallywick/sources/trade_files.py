@@ -15,9 +15,9 @@ from pyspark.sql.types import BooleanType
 from tallywick.functions.clock import parse_moment
 from tallywick.functions.columns import computed_once
 from tallywick.functions.numbers import parse_decimal, parse_integer
-from tallywick.sources.quarantine import set_aside
 
 TRADE_COLUMNS = ["symbol", "ts", "deal_id", "price"]
+FAULT_COLUMNS = ["file", "reason", "line"]
 
 
 def parse_trade_lines(lines: DataFrame) -> DataFrame:
@@ -75,9 +75,9 @@ def valid_trades(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnull("reason")).select("file", *TRADE_COLUMNS)
 
 
-def quarantine_trade_lines(parsed: DataFrame, path: str) -> None:
-    """Write the faulty ones among parsed lines as Parquet ``(file, reason, line)``, replacing ``path``."""
-    set_aside(parsed.where(F.isnotnull("reason")).select("file", "reason", "line"), path, "trade lines")
+def faulty_lines(parsed: DataFrame) -> DataFrame:
+    """The other parsed lines: ``(file, reason, line, copies)``."""
+    return parsed.where(F.isnotnull("reason")).groupBy(*FAULT_COLUMNS).agg(F.count("*").alias("copies"))
 
 
 def read_trades(spark: SparkSession, path: str) -> DataFrame:

@@ -6,17 +6,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallywick.functions.clock import DAY_MS, MINUTE_MS
 from tallywick.jobs.candle_tables import candle_table
+from tallywick.jobs.candles import condense_trade_lines
 from tallywick.operators.market.candles import (
     PARTIAL_CANDLE_SCHEMA,
     finish_candles,
     merge_candles,
     partial_candles,
 )
+from tallywick.operators.market.settings import CandleSettings
 from tallywick.operators.market.trades import bucket_trades, is_usable, select_trades
 from tallywick.operators.ordering import top_per_group
-from tallywick.sources.scratch import snapshot
+from tallywick.sources.quarantine import set_aside
 from tallywick.sources.stored_table import StoredTable, merge_by
-from tallywick.sources.trade_files import TRADE_COLUMNS, parse_trade_files, quarantine_trade_lines, valid_trades
+from tallywick.sources.trade_files import TRADE_COLUMNS, parse_trade_files
 from tallywick.streaming.runner import maintain, start, watch
 
 # Part of the layout of a stored price board: changing it means rebuilding the board.
@@ -56,12 +58,13 @@ def watch_trade_files(
 ) -> StreamingQuery:
     """Keep the session's candles current from raw trade files. Invalid lines go to ``<path>/quarantine``."""
     table = candle_table(spark, path, PARTIAL_CANDLE_SCHEMA)
+    settings = CandleSettings(width_ms, date_from=None, date_to=None)
+    settings.validate(spark)
 
     def handle(batch: DataFrame, number: int) -> None:
-        with snapshot(batch) as parsed:
-            quarantine_trade_lines(parsed.rows, f"{path}/quarantine/batch={number}")
-            partials = partial_candles(bucket_trades(select_trades(valid_trades(parsed.rows)), width_ms))
-            table.apply(f"stream-{number}", partials, merge_by(merge_candles))
+        partials, faulty = condense_trade_lines(batch, settings)
+        set_aside(faulty, f"{path}/quarantine/batch={number}", "trade lines")
+        table.apply(f"stream-{number}", partials, merge_by(merge_candles))
 
     return start(parse_trade_files(watch(spark, files_per_batch).text(folder)), path, handle, interval)
 
