@@ -1,6 +1,7 @@
 """Every ready-made report against its SQL statement, on ordinary, awkward and empty tables."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -22,36 +23,66 @@ JOINING = [
     "gram_matrix",
     "matrix_components",
     "matrix_file_audit",
+    "matrix_product_refresh",
     "matrix_profile",
+    "matrix_transpose_export",
     "matrix_vector_product",
     "price_spike_trades",
+    "random_walk_rank",
     "range_candles",
     "shortest_paths",
+    "similar_columns",
     "sparse_matrix_product",
+    "term_file_matrix",
     "top_words_by_folder",
+    "trade_file_audit",
     "triangle_counts",
+    "volume_candles",
+    "word_count_merge",
 ]
 
 
-def check(spark, name, data_dir):
-    assert_same_rows(REPORTS[name](spark, data_dir).toArrow(), run_sql(STATEMENTS[name], data_dir))
+@pytest.fixture(scope="module")
+def outcomes():
+    return {}
+
+
+@pytest.fixture
+def result_on(request, spark, outcomes, name):
+    """The named report's rows on some tables.
+
+    Small reports leave most cores idle, so the first case of a test runs the reports of all its cases side by side.
+    """
+
+    def run(report, data_dir):
+        return REPORTS[report](spark, data_dir).toArrow()
+
+    def result(data_dir):
+        if request.function not in outcomes:
+            cases = [item for item in request.session.items if item.function is request.function]
+            selected = [case.callspec.params["name"] for case in cases]
+            with ThreadPoolExecutor(4) as pool:
+                outcomes[request.function] = {report: pool.submit(run, report, data_dir) for report in selected}
+        return outcomes[request.function][name].result()
+
+    return result
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_ordinary_tables(spark, tiny_tables, name):
-    check(spark, name, tiny_tables)
+def test_ordinary_tables(result_on, tiny_tables, name):
+    assert_same_rows(result_on(tiny_tables), run_sql(STATEMENTS[name], tiny_tables))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_awkward_tables(spark, awkward_tables, short_batches, name):
-    check(spark, name, awkward_tables)
+def test_awkward_tables(result_on, awkward_tables, short_batches, name):
+    assert_same_rows(result_on(awkward_tables), run_sql(STATEMENTS[name], awkward_tables))
 
 
 @pytest.mark.parametrize("name", JOINING)
-def test_routes_for_large_data(spark, awkward_tables, as_if_huge, name):
-    check(spark, name, awkward_tables)
+def test_routes_for_large_data(result_on, awkward_tables, as_if_huge, name):
+    assert_same_rows(result_on(awkward_tables), run_sql(STATEMENTS[name], awkward_tables))
 
 
 @pytest.mark.parametrize("name", sorted(REPORTS.keys() - {"matrix_profile"}))
-def test_empty_tables_give_no_rows(spark, empty_tables, name):
-    assert REPORTS[name](spark, empty_tables).collect() == []
+def test_empty_tables_give_no_rows(result_on, empty_tables, name):
+    assert result_on(empty_tables).num_rows == 0
