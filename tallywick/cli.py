@@ -68,6 +68,7 @@ def _add_parameter(parser: argparse.ArgumentParser, name: str) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand for each entry of ``COMMANDS``."""
     parser = argparse.ArgumentParser(prog="tallywick")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():

@@ -1,5 +1,6 @@
 """Jobs on matrix folders. Each replaces its earlier output, also what a stopped run left."""
 
+import logging
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,8 @@ from tallywick.sources.properties import PropertyNames
 from tallywick.sources.quarantine import set_aside
 from tallywick.sources.scratch import scratch_scope, snapshot
 
+logger = logging.getLogger(__name__)
+
 THREE_DECIMALS = "%.3f"
 
 # The names that settings files use for the parameters of the two jobs.
@@ -72,11 +75,14 @@ def multiply_folders(
     require_apart(spark, output, left, right)
     left_shape, right_shape = read_shape(spark, left), read_shape(spark, right)
     require_multipliable(left_shape, right_shape)
-    parsed = snapshot(scan_matrix_folders(spark, {"first": left, "second": right})).rows
-    left_cells, right_cells = split_operands(valid_cells(parsed))
+    is_one_sided = F.min(is_left_operand()) == F.max(is_left_operand())
+    parsed = snapshot(scan_matrix_folders(spark, {"first": left, "second": right}), is_one_sided=is_one_sided)
+    if parsed.measures["is_one_sided"]:
+        logger.warning("the product is empty: one operand must be tagged %s and the other must not", LEFT_TAG)
+    left_cells, right_cells = split_operands(valid_cells(parsed.rows))
     product = multiply_matrices(Matrix(left_cells, *left_shape), Matrix(right_cells, *right_shape), groups)
     write_matrix(product, output, PRODUCT_TAG, num_partitions=num_partitions, overwrite=True)
-    quarantine_matrix_lines(parsed, f"{output}/quarantine")
+    quarantine_matrix_lines(parsed.rows, f"{output}/quarantine")
 
 
 def generate_and_multiply(

@@ -41,6 +41,7 @@ class StoredProduct:
         self._log = Location(spark, f"{path}/deltas")
 
     def read(self) -> DataFrame:
+        """The product's current cells."""
         return self._product.read()
 
     def initialize(self, cells: DataFrame) -> None:

@@ -2,7 +2,7 @@
 
 import math
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallywick.sources.scratch import Snapshot, snapshot
 
-# A table is broadcast only after it was written and found to be within both limits.
+# A table is broadcast only after it was measured and found to be within these limits.
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 16 * 2**20
 
@@ -36,13 +36,17 @@ class Salting:
 
     A hot key's rows on its larger side are dealt out among the pieces, and those on its other side are
     copied to every piece. Rows of other keys are left alone, and so is everything if no key is hot.
-    ``work`` is about the number of rows that the join will yield, and ``tasks`` how many tasks will share them.
+
+    ``n_left`` and ``n_right`` count the rows of the two sides, ``work`` is about the number of rows that the join
+    will yield, and ``tasks`` is how many tasks will share them.
     """
 
     on: list[str]
+    n_left: int
+    n_right: int
     work: float
     tasks: int
-    hot: DataFrame | None
+    hot: DataFrame | None = None
 
     @classmethod
     def measure(cls, sizes: DataFrame, on: list[str], min_tasks: int = 1) -> "Salting":
@@ -55,18 +59,21 @@ class Salting:
         shares = 4 * max(spark.sparkContext.defaultParallelism, _shuffle_partitions(spark))
         # Rows without a partner yield nothing, but they are shuffled and sorted all the same.
         load = "greatest(double(n_left) * n_right, n_left, n_right) AS work"
-        total = Observation()
-        loads = sizes.selectExpr(*on, load, "n_left >= n_right AS _split_left")
-        heaviest = loads.observe(total, F.sum("work").alias("work")).orderBy(F.desc("work")).limit(shares).toArrow()
-        work = total.get["work"] if heaviest.num_rows else 0.0
-        share, tasks = max(work / shares, MIN_TASK_ROWS), max(task_count(spark, work), min_tasks)
+        loads = sizes.selectExpr(*on, "n_left", "n_right", load)
+        observation, summed = Observation(), ["n_left", "n_right", "work"]
+        observed = loads.observe(observation, *(F.sum(name).alias(name) for name in summed))
+        heaviest = observed.orderBy(F.desc("work")).limit(shares).toArrow()
+        totals = observation.get if heaviest.num_rows else dict.fromkeys(summed, 0)
+        even = cls(on, **totals, tasks=max(task_count(spark, totals["work"]), min_tasks))
+
+        share = max(even.work / shares, MIN_TASK_ROWS)
         hot = heaviest.filter(pc.field("work") > share)
         if not hot.num_rows:
-            return cls(on, work, tasks, None)
-        pieces = F.least(F.ceil(F.col("work") / min(share, work / tasks)), F.lit(tasks)).alias("_pieces")
+            return even
+        pieces = F.least(F.ceil(F.col("work") / min(share, even.work / even.tasks)), F.lit(even.tasks))
         # As a struct, a key that holds nulls equals itself, so it can be recognized as hot too.
-        key = F.struct(*on).alias("_key")
-        return cls(on, work, tasks, spark.createDataFrame(hot).select(key, "_split_left", pieces))
+        splits = spark.createDataFrame(hot).select(F.struct(*on), F.expr("n_left >= n_right"), pieces)
+        return replace(even, hot=splits.toDF("_key", "_split_left", "_pieces"))
 
     @classmethod
     def for_counts(cls, counts: DataFrame, on: list[str], count: str = "count", min_tasks: int = 1) -> "Salting":
@@ -100,6 +107,7 @@ class Salting:
         return salted.repartitionById(self.tasks, "_salt")
 
     def join(self, salted_left: DataFrame, salted_right: DataFrame, how: str = "inner") -> DataFrame:
+        """Join sides that are salted already."""
         return salted_left.join(salted_right, self.keys, how).drop("_salt")
 
     def shuffle_join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:

@@ -34,6 +34,7 @@ def parse_time_of_day(text: str) -> int:
 
 
 def require_width(width_ms: int) -> None:
+    """Refuse a candle width that is not positive."""
     if width_ms <= 0:
         raise ValueError(f"the candle width must be positive, not {width_ms}")
 

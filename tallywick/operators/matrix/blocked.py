@@ -100,6 +100,7 @@ def multiply_blocked(left: DataFrame, right: DataFrame, tile_side: int | None =
 
 
 def require_multipliable(left_shape: tuple[int, int], right_shape: tuple[int, int]) -> None:
+    """Refuse shapes whose inner dimensions differ."""
     if left_shape[1] != right_shape[0]:
         raise ValueError(f"cannot multiply a matrix of shape {left_shape} by one of shape {right_shape}")
 

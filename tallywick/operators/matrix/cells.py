@@ -51,6 +51,7 @@ def select_matrix(cells: DataFrame, name: str) -> DataFrame:
 
 
 def transpose(cells: DataFrame) -> DataFrame:
+    """Swap rows and columns."""
     return cells.withColumns({"i": F.col("j"), "j": F.col("i")})
 
 

@@ -1,8 +1,9 @@
 """Sparse matrix products: a join on the inner index, then a sum. Sums of exactly 0 have no row."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallywick.operators.joins import Salting, lookup
+from tallywick.operators.joins import BROADCAST_ROWS, Salting, lookup
 from tallywick.operators.matrix.cells import sum_cells, transpose
 from tallywick.sources.scratch import snapshot
 
@@ -18,8 +19,15 @@ def partial_products(left: DataFrame, right: DataFrame, terms: Salting | None =
     A long column of ``left`` or row of ``right`` is shared among as many tasks as its terms call for.
     ``terms`` is the result of :func:`measure_terms`, for callers that already have it.
     """
-    salting = terms or measure_terms(left, right)
-    pairs = salting.shuffle_join(left.selectExpr("i", "j AS k", "v AS x"), right.selectExpr("i AS k", "j", "v AS y"))
+    terms = terms or measure_terms(left, right)
+    xs, ys = left.selectExpr("i", "j AS k", "v AS x"), right.selectExpr("i AS k", "j", "v AS y")
+    n_small, n_large = sorted([terms.n_left, terms.n_right])
+    if n_small <= BROADCAST_ROWS and terms.work <= 2 * n_large and terms.hot is None:
+        # A few cells, such as a batch of changes, do not call for shuffling the matrix that they meet.
+        small, large = (xs, ys) if terms.n_left == n_small else (ys, xs)
+        pairs = large.join(F.broadcast(small), "k")
+    else:
+        pairs = terms.shuffle_join(xs, ys)
     return pairs.selectExpr("i", "j", "x * y AS v")
 
 

@@ -53,7 +53,8 @@ def project_rows(cells: DataFrame, dimensions: int = 128, seed: int = 0) -> Data
 
 def _smallest_sample(terms: Snapshot, tolerance: float) -> float:
     """The least expected sample size whose estimate is within ``tolerance`` on the product's small image."""
-    sizes = np.sqrt(2) ** np.arange(2, 2 * math.log2(terms.n_rows + 1))
+    # From a term or two up to nine tenths of them all, each size a third above the one before.
+    sizes = 0.9 * terms.n_rows * 0.75 ** np.arange(math.floor(math.log(terms.n_rows + 1, 4 / 3)))[::-1]
     total = terms.measures["total"]
 
     def try_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,21 +17,46 @@ EXTRA_DIRECTIONS = 9
 _NOISE = 1e-12
 
 
-def _ritz_pairs(known: np.ndarray, projections: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The eigenvalues, falling, and eigenvectors of the Gram matrix as seen from within the basis.
+class _Estimate:
+    """The small, dense part of one iteration.
 
-    The basis is earlier estimates with the eigenvalues ``known``, then the newest directions, whose images
-    have the coordinates ``projections``.
+    The distributed state has three groups of columns: eigenvector estimates for the eigenvalues ``known``, the
+    newest search directions, and those directions' images under the Gram matrix. The first two groups are the
+    *basis*. From the state's triangular factor, this works out which mixes of the columns come next.
     """
-    within = np.diag(np.r_[known, np.zeros(len(projections) - len(known))])
-    if len(projections):
-        within[:, len(known) :] = projections
-    values, vectors = np.linalg.eigh(within, UPLO="U")
-    return values[::-1], vectors[:, ::-1]
 
+    def __init__(self, triangle: np.ndarray, known: np.ndarray, n_basis: int):
+        self._n_known = len(known)
+        self._basis, self._outside = triangle[:n_basis, :n_basis], triangle[n_basis:, n_basis:]
+        self._inside = np.linalg.solve(self._basis, triangle[:n_basis, n_basis:])
+        gram_in_basis = np.diag(np.r_[known, np.zeros(n_basis - len(known))])
+        if n_basis:
+            gram_in_basis[:, len(known) :] = self._inside
+        values, vectors = np.linalg.eigh(gram_in_basis, UPLO="U")
+        self.eigenvalues, self._vectors = values[values > 0][::-1], vectors[:, values > 0][:, ::-1]
 
-def _combine(block: DataFrame, weights: np.ndarray) -> DataFrame:
-    return map_rows(block, lambda rows: rows[:, : len(weights)] @ weights)
+    def is_accurate(self, count: int, tolerance: float) -> bool:
+        """Whether the Gram matrix takes the best ``count`` estimates hardly at all out of the basis."""
+        if not len(self.eigenvalues):
+            return False
+        residuals = np.linalg.norm(self._outside @ self._vectors[self._n_known :, :count], axis=0)
+        return bool(np.all(residuals <= tolerance * self.eigenvalues[:count]))
+
+    def best(self, count: int) -> np.ndarray:
+        """The mixes that give the best ``count`` estimates, made orthonormal again after rounding."""
+        mixes = np.linalg.solve(self._basis, np.linalg.qr(self._basis @ self._vectors[:, :count]).Q)
+        return np.vstack([mixes, np.zeros((len(self._outside), mixes.shape[1]))])
+
+    def new_directions(self) -> np.ndarray:
+        """The mixes that give orthonormal directions for whatever of the images lies outside the basis."""
+        _, strengths, directions = np.linalg.svd(self._outside)
+        is_real = strengths > _NOISE * self.eigenvalues.max(initial=strengths[0])
+        mixes = directions[is_real].T / strengths[is_real]
+        return np.vstack([-self._inside @ mixes, mixes])
+
+
+def _mix(block: DataFrame, mixes: np.ndarray) -> DataFrame:
+    return map_rows(block, lambda rows: rows @ mixes)
 
 
 def _components(directions: DataFrame, eigenvalues: np.ndarray) -> DataFrame:
@@ -51,30 +76,18 @@ def truncated_svd(
     """
     width = rank + EXTRA_DIRECTIONS
     with snapshot(cells) as stored, LinearMap(stored.rows) as there, LinearMap(transpose(stored.rows)) as back:
-        # Each row of the state holds the basis, then the images of its newest directions.
+        # The search starts with no basis, and with random mixes of the matrix's rows as images.
         state = snapshot(back.times_block(random_block(stored.rows, width, seed), width))
         known, n_basis, n_images = np.zeros(0), 0, width
         for _ in range(max_iterations):
-            triangle = triangular_factor(state.rows, state.n_rows, n_basis + n_images)
-            basis, outside = triangle[:n_basis, :n_basis], triangle[n_basis:, n_basis:]
-            projections = np.linalg.solve(basis, triangle[:n_basis, n_basis:])
-            values, vectors = _ritz_pairs(known, projections)
-
-            _, strengths, directions = np.linalg.svd(outside)
-            is_new = strengths > _NOISE * values.max(initial=strengths[0])
-            n_wanted = min(rank, np.count_nonzero(values > 0))
-            best = vectors[:, :n_wanted]
-            residuals = np.linalg.norm(outside @ best[len(known) :], axis=0) if n_basis else None
-            if not is_new.any() or (n_basis and np.all(residuals <= tolerance * values[:n_wanted])):
-                orthonormal = np.linalg.solve(basis, np.linalg.qr(basis @ best).Q)
-                return _components(_combine(state.rows, orthonormal), values[:n_wanted])
-
-            known, n_images = values[:width], int(is_new.sum())
+            estimate = _Estimate(triangular_factor(state.rows, state.n_rows, n_basis + n_images), known, n_basis)
+            directions = estimate.new_directions()
+            if not directions.size or estimate.is_accurate(rank, tolerance):
+                return _components(_mix(state.rows, estimate.best(rank)), estimate.eigenvalues[:rank])
+
+            known, n_images = estimate.eigenvalues[:width], directions.shape[1]
             n_basis = len(known) + n_images
-            fresh = directions[is_new].T / strengths[is_new]
-            kept = np.vstack([vectors[:, :width], np.zeros((len(fresh), len(known)))])
-            added = np.vstack([-projections @ fresh, fresh])
-            images = back.times_block(there.times_block(_combine(state.rows, added), n_images), n_images)
-            joined = _combine(state.rows, np.hstack([kept, added])).join(images.toDF("i", "image"), "i")
-            state = state.advance(joined.select("i", F.concat("x", "image").alias("x")))
+            basis = _mix(state.rows, np.hstack([estimate.best(width), directions]))
+            images = back.times_block(there.times_block(_mix(state.rows, directions), n_images), n_images)
+            state = state.advance(basis.join(images.toDF("i", "image"), "i").selectExpr("i", "concat(x, image) AS x"))
     raise NotConvergedError(f"the singular values have not settled after {max_iterations} iterations")

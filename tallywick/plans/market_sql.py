@@ -9,6 +9,7 @@ _HISTORY = "PARTITION BY symbol ORDER BY start"
 
 
 def candles_of(width: str, more: str = "", deals: str = SESSION_DEALS) -> str:
+    """The candles of ``deals`` for clock intervals of ``width``, with ``more`` aggregates."""
     return f"""
         SELECT symbol, time_bucket(INTERVAL '{width}', ts) AS start, {_PRICES}, {more}
         FROM ({deals}) GROUP BY 1, 2"""

@@ -9,6 +9,7 @@ _INSIDE = "coalesce(i >= 0 AND j >= 0 AND i < n_rows AND j < n_cols, false)"
 
 
 def cells_of(name: str, cells: str = STORED_CELLS) -> str:
+    """The cells of the named matrix."""
     return f"SELECT i, j, v FROM ({cells}) WHERE matrix = '{name}'"
 
 
@@ -17,6 +18,7 @@ def _sum(cells: str) -> str:
 
 
 def product_of(left: str, *others: str) -> str:
+    """The product of the matrices that the given statements select."""
     if not others:
         return left
     return _sum(f"SELECT x.i, y.j, x.v * y.v AS v FROM ({left}) x JOIN ({product_of(*others)}) y ON x.j = y.i")

@@ -48,6 +48,7 @@ class Location:
         return self.read_bytes().decode()
 
     def write_text(self, text: str) -> None:
+        """Make or replace a file, and any missing folders above it."""
         stream = self._files.create(self._path, True)
         try:
             stream.write(text.encode())

@@ -47,6 +47,7 @@ class CutoffPublisher:
         self._cutoff = to_millis("start") + (width_ms + grace_ms)
 
     def start(self, trades: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start or resume publishing from a stream of trades."""
         # Rows that are in no candle stay, without a start, because they move the clock too.
         bucket = F.when(is_usable() & in_session(), bucket_start("ts", self._width_ms))
         return start(trades.select(*_DEAL_COLUMNS, bucket.alias("start")), self._root.path, self._handle, interval)

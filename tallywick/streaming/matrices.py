@@ -31,10 +31,11 @@ def stream_matrix_product(
 
     A product is linear in its left operand, so each batch adds only the product of its own new cells.
     """
+    stored = snapshot(right).rows
     return maintain(
         cell_table(left.sparkSession, path),
         present_cells(left.select("i", "j", "v")),
-        lambda batch: multiply(snapshot(batch).rows, right),
+        lambda batch: multiply(snapshot(batch).rows, stored),
         merge_by(sum_cells),
         interval,
     )

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallywick.jobs.text import word_table
-from tallywick.operators.text.counts import added_date, with_catalogue, word_count, word_length_histogram
+from tallywick.operators.joins import lookup
+from tallywick.operators.text.counts import added_date, word_count, word_length_histogram
+from tallywick.sources.scratch import snapshot
 from tallywick.sources.stored_table import StoredTable, merge_by
 from tallywick.streaming.runner import maintain
 
@@ -34,10 +36,14 @@ def daily_length_table(spark: SparkSession, path: str) -> StoredTable:
 def stream_daily_word_lengths(
     lines: DataFrame, files: DataFrame, path: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep a word-length histogram per date on which ``files`` were added; null for unknown files."""
+    """Keep a word-length histogram per date on which ``files`` were added; null for unknown files.
+
+    The catalogue is read once, when the stream starts.
+    """
+    dates = snapshot(files.select("file_id", added_date()))
 
     def summarize(batch: DataFrame) -> DataFrame:
-        return word_length_histogram(with_catalogue(batch, files, added_date()), by=["added_date"])
+        return word_length_histogram(lookup(batch, dates, ["file_id"], "left"), by=["added_date"])
 
     table = daily_length_table(lines.sparkSession, path)
     return maintain(table, lines.select("file_id", "line"), summarize, merge_by(_add_counts), interval)

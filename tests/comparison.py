@@ -26,7 +26,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         if pa.types.is_floating(field.type):
             assert ours.is_null().equals(theirs.is_null()), f"nulls differ in {field.name}"
             np.testing.assert_allclose(ours, theirs, rtol=1e-9, atol=1e-9, err_msg=field.name)
-        else:
+        elif not ours.equals(theirs):
             pairs = zip(ours.to_pylist(), theirs.to_pylist(), strict=True)
             differences = [pair for pair in pairs if pair[0] != pair[1]]
             assert not differences, (field.name, differences[:3])

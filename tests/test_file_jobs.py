@@ -139,6 +139,12 @@ def test_product_of_rectangular_folders_omits_what_cancels(spark, run, tmp_path,
     assert rows_of(spark.read.parquet(str(tmp_path / "c" / "quarantine")).select("reason")) == [("outside_shape",)]
 
 
+def test_operands_with_the_same_tag_give_a_warning(run, tmp_path, caplog):
+    folder = matrix_folder(tmp_path / "a", "1 1", "A 0 0 1")
+    assert run("multiply", folder, folder, tmp_path / "c") == 0
+    assert lines_in(tmp_path / "c") == [] and "the product is empty" in caplog.text
+
+
 def test_unequal_inner_dimensions_are_refused_before_writing(run, tmp_path):
     left, right = matrix_folder(tmp_path / "a", "2 3"), matrix_folder(tmp_path / "b", "2 2")
     assert run("multiply", left, right, tmp_path / "c") == 1

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallywick.operators.joins import balanced_join, lookup
 from tallywick.operators.matrix.generate import random_matrix
+from tallywick.operators.matrix.product import multiply
 from tallywick.operators.ordering import with_position
 from tallywick.plans import market, matrices, text
 from tallywick.sources.scratch import checkpoint_root, scratch_scope, snapshot
@@ -70,6 +71,13 @@ def test_even_the_copies_of_one_row_are_spread(spark, as_if_huge):
     assert joined.count() == 6_400 and largest_share(joined) < 2.5 / spark.sparkContext.defaultParallelism
 
 
+def test_a_few_cells_meet_a_large_matrix_without_shuffling_it(spark, capsys):
+    large = spark.range(1_000).selectExpr("id AS i", "id + 1 AS j", "2D AS v")
+    few = spark.range(1).selectExpr("7L AS i", "5L AS j", "3D AS v")
+    for product, cell in [(multiply(few, large), (7, 6, 6.0)), (multiply(large, few), (6, 5, 6.0))]:
+        assert "SortMergeJoin" not in plan_of(product, capsys) and rows_of(product) == [cell]
+
+
 def test_positions_run_on_across_partitions(spark, set_conf, capsys):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     numbered = with_position(spark.range(500), [F.desc("id")], "place", first=1)
