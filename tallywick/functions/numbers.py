@@ -1,5 +1,6 @@
-"""Strict number parsing, integer division and reproducible random numbers."""
+"""Strict parsing and fast formatting of numbers, integer division and reproducible random numbers."""
 
+import re
 import sys
 
 from pyspark.sql import Column
@@ -33,6 +34,26 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(number) <= sys.float_info.max), number + 0.0)
 
 
+def format_double(value: Column | str, java_format: str) -> Column:
+    """The text of ``format_string(java_format, value)``, several times faster for formats such as ``%.3f``.
+
+    Integer arithmetic writes the values that clearly round one way. Java's formatter, which rounds the shortest
+    decimal form, is left with those that are next to a tie, huge, zero or not finite.
+    """
+    value = as_column(value)
+    formatted = F.format_string(java_format, value)
+    fixed = re.fullmatch(r"%\.([1-9])f", java_format)
+    if not fixed:
+        return formatted
+    decimals = int(fixed[1])
+    scaled = F.abs(value) * 10**decimals
+    is_clear = (value != 0) & (scaled < 1e11) & (F.abs(scaled - F.rint(scaled)) < 0.499)
+    units = F.rint(scaled).cast("bigint")
+    whole, fraction = int_div(units, 10**decimals), F.lpad((units % 10**decimals).cast("string"), decimals, "0")
+    sign = F.when(value < 0, "-").otherwise("")
+    return F.when(is_clear, F.concat(sign, whole.cast("string"), F.lit("."), fraction)).otherwise(formatted)
+
+
 def hashed_uniform(*keys: Column | str) -> Column:
     """A number uniform on the open interval (0, 1) that depends on ``keys`` alone.
 

@@ -40,13 +40,15 @@ def _deal() -> Column:
 
 def partial_candles(bucketed: DataFrame, *more: Column, by: Sequence[str] = ()) -> DataFrame:
     """One partial candle per symbol, start and the columns ``by``, with ``more`` aggregates alongside."""
-    return bucketed.groupBy(*CANDLE_KEY, *by).agg(
+    # Leading with a hash of the whole key lets the sort tell trades of different candles apart without reading them.
+    partials = bucketed.groupBy(F.xxhash64(*CANDLE_KEY).alias("_hash"), *CANDLE_KEY, *by).agg(
         F.min(_deal()).alias("first"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
         F.max(_deal()).alias("last"),
         *more,
     )
+    return partials.drop("_hash")
 
 
 def merge_candles(partials: DataFrame, *more: Column, by: Sequence[str] = ()) -> DataFrame:

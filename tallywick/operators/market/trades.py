@@ -31,6 +31,14 @@ def _matches(securities: str | None) -> Column:
     return F.lit(True) if securities in (None, ".*") else F.col("symbol").rlike(securities)
 
 
+def _latest_tick(period_ms: int, time_of_day_ms: int) -> Column:
+    """The last time up to ``ts`` in a series that repeats each ``period_ms``, which must divide a day.
+
+    Spark's windows find it by integer arithmetic, without a calendar. A projection can hold only one of them.
+    """
+    return F.window("ts", f"{period_ms} milliseconds", startTime=f"{time_of_day_ms % period_ms} milliseconds")["start"]
+
+
 def is_usable() -> Column:
     """Whether a row has a symbol, a time and a finite price. Zero and negative prices are fine."""
     return F.isnotnull("symbol") & F.isnotnull("ts") & F.isnotnull("price") & is_finite("price")
@@ -92,7 +100,13 @@ def filter_session(
     trades: DataFrame, time_from: str = SESSION_OPENS, time_to: str = SESSION_CLOSES
 ) -> DataFrame:
     """Keep each day's trades from one ``HHmm`` time to before another."""
-    return trades.where(in_session("ts", time_from, time_to))
+    opens, closes = parse_time_of_day(time_from), parse_time_of_day(time_to)
+    if not 0 < closes - opens < DAY_MS:
+        return trades.where(in_session("ts", time_from, time_to))
+    # The same test as in_session, in a form that is cheaper for every row but takes two projections.
+    opened = trades.withColumn("_opened", _latest_tick(DAY_MS, opens))
+    closed = opened.withColumn("_closed", _latest_tick(DAY_MS, closes))
+    return closed.where("_opened > _closed").drop("_opened", "_closed")
 
 
 def select_trades(
@@ -121,9 +135,8 @@ def bucket_trades(
 ) -> DataFrame:
     """Label the trades of a session with the ``start`` of their candle; see :func:`bucket_start`."""
     if width_ms % _tick_ms(resolution) == 0 and width_ms > 0 and DAY_MS % width_ms == 0:
-        # Such buckets restart every day by themselves, and Spark's windows find them without a calendar.
-        offset_ms = parse_time_of_day(time_from) % width_ms
-        start = F.window("ts", f"{width_ms} milliseconds", startTime=f"{offset_ms} milliseconds")["start"]
+        # Such buckets restart every day by themselves.
+        start = _latest_tick(width_ms, parse_time_of_day(time_from))
     else:
         start = bucket_start("ts", width_ms, time_from, resolution)
     return trades.withColumn("start", start)

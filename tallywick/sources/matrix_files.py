@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.functions.columns import computed_once
-from tallywick.functions.numbers import parse_decimal, parse_integer
+from tallywick.functions.numbers import format_double, parse_decimal, parse_integer
 from tallywick.operators.matrix.cells import Matrix, inside_shape, settle_repeats
 from tallywick.operators.ordering import split_into_ranges
 from tallywick.sources.filesystem import Location, require_absent
@@ -92,7 +92,7 @@ def read_matrix(spark: SparkSession, folder: str) -> Matrix:
 
 
 def _cell_line(tag: str, float_format: str | None) -> Column:
-    value = F.format_string(float_format, "v") if float_format else F.col("v").cast("string")
+    value = format_double("v", float_format) if float_format else F.col("v").cast("string")
     return F.concat_ws("\t", F.lit(tag), "i", "j", value)
 
 
