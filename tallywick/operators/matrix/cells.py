@@ -40,9 +40,14 @@ def drop_zeros(cells: DataFrame) -> DataFrame:
     return cells.where("v != 0")
 
 
+def usable_cells(cells: DataFrame) -> DataFrame:
+    """The rows whose value is not null, non-finite or zero. Repeats are still there."""
+    return drop_zeros(cells.where(is_finite("v")))
+
+
 def present_cells(cells: DataFrame) -> DataFrame:
     """Each cell once, without null, non-finite and zero values. Repeats of a coordinate must be copies."""
-    return drop_zeros(cells.where(is_finite("v"))).distinct()
+    return usable_cells(cells).distinct()
 
 
 def select_matrix(cells: DataFrame, name: str) -> DataFrame:
@@ -82,7 +87,12 @@ def split_operands(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return settle_repeats(tagged.where(is_left_operand())), settle_repeats(tagged.where(~is_left_operand()))
 
 
-def delta_cells(deltas: DataFrame, *matrices: str) -> DataFrame:
-    """The finite amounts for the named matrices, each delta once, as ``(delta_id, matrix, i, j, v)``."""
+def usable_deltas(deltas: DataFrame, *matrices: str) -> DataFrame:
+    """The finite amounts for the named matrices as ``(delta_id, matrix, i, j, v)``. Repeats are still there."""
     usable = deltas.where(F.col("matrix").isin(*matrices) & is_finite("dv"))
-    return usable.selectExpr("delta_id", "matrix", "i", "j", "dv AS v").distinct()
+    return usable.selectExpr("delta_id", "matrix", "i", "j", "dv AS v")
+
+
+def delta_cells(deltas: DataFrame, *matrices: str) -> DataFrame:
+    """Each of the :func:`usable_deltas` once."""
+    return usable_deltas(deltas, *matrices).distinct()

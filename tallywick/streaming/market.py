@@ -19,6 +19,7 @@ from tallywick.operators.ordering import top_per_group
 from tallywick.sources.quarantine import set_aside
 from tallywick.sources.stored_table import StoredTable, merge_by
 from tallywick.sources.trade_files import TRADE_COLUMNS, parse_trade_files
+from tallywick.streaming.repeats import first_arrivals
 from tallywick.streaming.runner import maintain, start, watch
 
 # Part of the layout of a stored price board: changing it means rebuilding the board.
@@ -33,7 +34,7 @@ def stream_candles(
     trades: DataFrame, path: str, width_ms: int = MINUTE_MS, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the session's candles and their deal counts current. The stream's state is the deal ids seen."""
-    deals = select_trades(trades).select(*TRADE_COLUMNS).dropDuplicates(["deal_id"])
+    deals = first_arrivals(select_trades(trades).select(*TRADE_COLUMNS), ["deal_id"])
     return maintain(
         _live_table(trades.sparkSession, path),
         bucket_trades(deals, width_ms),

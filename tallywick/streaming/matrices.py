@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallywick.jobs.stored_product import NAMED_CELL_SCHEMA, cell_table
-from tallywick.operators.matrix.cells import delta_cells, present_cells, sum_cells
+from tallywick.operators.matrix.cells import present_cells, sum_cells, usable_cells, usable_deltas
 from tallywick.operators.matrix.product import multiply
 from tallywick.sources.scratch import snapshot
 from tallywick.sources.stored_table import merge_by
+from tallywick.streaming.repeats import first_arrivals
 from tallywick.streaming.runner import maintain
 
 
@@ -20,7 +21,7 @@ def stream_cell_sums(
     """Add arriving amounts, each once, to the named matrices, which start out as they are in ``cells``."""
     table = cell_table(deltas.sparkSession, path, NAMED_CELL_SCHEMA)
     table.fill(present_cells(cells.where(F.col("matrix").isin(*matrices))))
-    amounts = delta_cells(deltas, *matrices).drop("delta_id")
+    amounts = first_arrivals(usable_deltas(deltas, *matrices), ["delta_id"]).drop("delta_id")
     return maintain(table, amounts, sum_cells, merge_by(sum_cells), interval)
 
 
@@ -34,7 +35,7 @@ def stream_matrix_product(
     stored = snapshot(right).rows
     return maintain(
         cell_table(left.sparkSession, path),
-        present_cells(left.select("i", "j", "v")),
+        first_arrivals(usable_cells(left.select("i", "j", "v")), ["i", "j"]),
         lambda batch: multiply(snapshot(batch).rows, stored),
         merge_by(sum_cells),
         interval,

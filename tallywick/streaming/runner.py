@@ -3,9 +3,6 @@
 A job takes a streaming DataFrame from any source and returns its running query. With no ``interval`` it works
 through what has arrived and stops; with one, such as ``"1 minute"``, it keeps watching. The checkpoint lies
 beside the output, so starting the same job on the same path resumes it.
-
-A repeat may come at any later time, so the jobs that must count each row once keep every id they have seen in
-Spark's state store. That has to be the disk-based one, RocksDB, which ``session.build_session`` chooses.
 """
 
 from collections.abc import Callable

@@ -48,6 +48,16 @@ def test_live_candles_absorb_late_trades_and_ignore_repeats(spark, deliver, outp
     assert rows_of(market.read_live_candles(spark, output)) == [("AAA", at("10:00"), 9.0, 9.0, 5.0, 5.0, 2)]
 
 
+def test_copies_of_a_deal_are_dropped_before_they_reach_the_state(spark, tmp_path, output):
+    feed = str(tmp_path / "feed")
+    rows = [trade(1, at("10:00"), 5.0)] * 3_000 + [trade(2, at("10:00:01"), 6.0)]
+    frame(spark, SCHEMAS["trades"], rows).repartition(3).write.parquet(feed)
+    query = market.stream_candles(read_feed(spark, feed, "trades"), output)
+    query.awaitTermination()
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] <= 2
+    assert rows_of(market.read_live_candles(spark, output)) == [("AAA", at("10:00"), 5.0, 6.0, 5.0, 6.0, 2)]
+
+
 def test_candles_are_published_once_after_their_cutoff(spark, deliver, output):
     publisher = CutoffPublisher(spark, output)
     on_time = trade(2, at("10:04"), 6.0, reported_at=at("10:14:59.999"))
