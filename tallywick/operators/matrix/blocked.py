@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallywick.operators.joins import lookup, task_count
 from tallywick.operators.matrix.cells import Matrix, sum_cells
 from tallywick.operators.matrix.product import measure_terms, partial_products
-from tallywick.sources.scratch import snapshot
+from tallywick.sources.scratch import Snapshot, snapshot
 
 MIN_TILE_SIDE = 64
 MAX_TILE_SIDE = 1024
@@ -24,6 +24,8 @@ TILES_PER_SUM = 8
 
 # If tiles are copied more often than this, the copying is shared among more tasks than would read them.
 _COPIES_PER_READ = 16
+# One task copies a tile for about this many of its partners at most.
+PARTNERS_PER_LOT = 256
 
 # A tile's *edge* runs along the left operand's rows or the right one's columns; its *layer* is its stretch of
 # the inner index.
@@ -63,6 +65,33 @@ def _sum_of_products(tiles: pa.Table, side: int) -> pa.Table:
     return pa.table({"i": i + first_i, "j": j + first_j, "v": total[i, j]})
 
 
+def _copy_to_partners(tiles: Snapshot, n_cells: int) -> tuple[DataFrame, int]:
+    """A copy of each tile per ``partner``, a tile of the other operand in its layer; and how many tasks they need.
+
+    Against a very tall operand a single tile has millions of partners. So these are hashed into lots, the tile
+    is sent once to each lot, and each lot makes its own copies.
+    """
+    layer = ["is_left", "layer"]
+    partners = tiles.rows.selectExpr("NOT is_left AS is_left", "layer", "edge_start AS partner")
+    counts = tiles.rows.groupBy("layer").agg(
+        F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right")
+    )
+    layers = snapshot(
+        counts.where("n_left > 0 AND n_right > 0"),
+        n_copies=F.expr("nvl(sum(2D * n_left * n_right), 0)"),
+        most_partners=F.expr("nvl(max(greatest(n_left, n_right)), 0)"),
+    )
+    tasks = task_count(partners.sparkSession, layers.measures["n_copies"] * n_cells / max(tiles.n_rows, 1))
+
+    n_lots = F.ceil(F.expr("if(is_left, n_right, n_left)") / PARTNERS_PER_LOT)
+    allotted = lookup(partners, layers, ["layer"]).withColumn("lot", F.pmod(F.xxhash64("partner"), n_lots))
+    lots = allotted.groupBy(*layer, "lot").agg(F.collect_list("partner").alias("partners"))
+    sent = lookup(tiles.rows, layers, ["layer"]).withColumn("lot", F.explode(F.sequence(F.lit(0), n_lots - 1)))
+    if layers.measures["most_partners"] > _COPIES_PER_READ:
+        sent = sent.repartition(tasks, *_TILE_KEY, "lot")
+    return lookup(sent, lots, [*layer, "lot"]).withColumn("partner", F.explode("partners")), tasks
+
+
 def multiply_blocked(left: DataFrame, right: DataFrame, tile_side: int | None = None) -> DataFrame:
     """The product of two matrices with dense regions. The tiling never changes which cells come out.
 
@@ -78,12 +107,7 @@ def multiply_blocked(left: DataFrame, right: DataFrame, tile_side: int | None =
         side = tile_side or min(max(math.isqrt(cells.n_rows) // 6, MIN_TILE_SIDE), MAX_TILE_SIDE)
         tiles = snapshot(_pack_tiles(cells.rows, side))
 
-    opposite = tiles.rows.groupBy((~F.col("is_left")).alias("is_left"), "layer")
-    partners = snapshot(opposite.agg(F.collect_list("edge_start").alias("partners")))
-    copies_per_tile = tiles.n_rows / max(partners.n_rows, 1)
-    tasks = task_count(left.sparkSession, cells.n_rows * copies_per_tile)
-    originals = tiles.rows.repartition(tasks, *_TILE_KEY) if copies_per_tile > _COPIES_PER_READ else tiles.rows
-    copies = lookup(originals, partners, ["is_left", "layer"]).withColumn("partner", F.explode("partners"))
+    copies, tasks = _copy_to_partners(tiles, cells.n_rows)
     routed = copies.selectExpr(
         "if(is_left, edge_start, partner) AS first_i",
         "if(is_left, partner, edge_start) AS first_j",
