@@ -22,6 +22,7 @@ COMMANDS: dict[str, Callable[..., None]] = {
     "word-lengths": commands.word_lengths,
     "generate": commands.generate,
     "multiply": commands.multiply,
+    "check-product": commands.check_product,
     "candles": commands.candles,
     "load-trades": commands.load_trades,
     "update-candles": commands.update_candles,

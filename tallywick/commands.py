@@ -45,6 +45,11 @@ def multiply(spark: SparkSession, left: str, right: str, output: str, *, propert
     matrices.multiply_folders(spark, left, right, output, **keywords)
 
 
+def check_product(spark: SparkSession, left: str, right: str, product: str) -> None:
+    """Check that a matrix folder holds the product of two others, without multiplying them."""
+    matrices.check_product_folder(spark, left, right, product)
+
+
 def candles(spark: SparkSession, source: str, output: str, *, properties: Properties) -> None:
     """Turn raw trade files into a candle report per symbol."""
     build_candle_report_from(spark, source, output, properties)

@@ -21,10 +21,12 @@ from tallywick.operators.matrix.cells import (
     transpose,
 )
 from tallywick.operators.matrix.generate import random_matrix
+from tallywick.operators.matrix.verification import wrong_rows
 from tallywick.sources.filesystem import require_apart
 from tallywick.sources.matrix_files import (
     quarantine_matrix_lines,
     read_shape,
+    read_tagged_cells,
     scan_matrix_folders,
     valid_cells,
     write_matrices,
@@ -85,6 +87,18 @@ def multiply_folders(
     quarantine_matrix_lines(parsed.rows, f"{output}/quarantine")
 
 
+@scratch_scope()
+def check_product_folder(spark: SparkSession, left: str, right: str, product: str) -> None:
+    """Raise ``ValueError`` unless the folder ``product`` holds what :func:`multiply_folders` would write."""
+    expected, declared = (read_shape(spark, left)[0], read_shape(spark, right)[1]), read_shape(spark, product)
+    if declared != expected:
+        raise ValueError(f"{product} has the shape {declared} instead of {expected}")
+    wrong = wrong_rows(*split_operands(read_tagged_cells(spark, left, right)), read_tagged_cells(spark, product))
+    count, first = wrong.agg(F.count("*"), F.min("i")).first()
+    if count:
+        raise ValueError(f"{product} is wrong in {count} of its rows, first in row {first}")
+
+
 def generate_and_multiply(
     spark: SparkSession, output: str, left_spec: dict[str, Any], right_spec: dict[str, Any], groups: int = 10
 ) -> None:

@@ -1,11 +1,13 @@
 """Quality reports on trade feeds and raw trade files."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywick.functions.clock import MINUTE_MS
+from tallywick.functions.clock import MINUTE_MS, to_millis
 from tallywick.operators.joins import lookup
-from tallywick.operators.market.candles import finish_candles, partial_candles
+from tallywick.operators.market.candles import CANDLE_KEY, finish_candles, partial_candles
 from tallywick.operators.market.trades import bucket_trades, distinct_deals, in_session, is_usable
 from tallywick.sources.trade_files import parse_trade_lines
 
@@ -35,6 +37,35 @@ def audit_feed(trades: DataFrame, late_minutes: int = 10) -> DataFrame:
     )
 
 
+def audit_settling(trades: DataFrame, width_ms: int, graces_minutes: Sequence[int]) -> DataFrame:
+    """How long to wait before publishing candles: ``(trade_date, grace_minutes, n_candles, n_unsettled)``.
+
+    A candle of the selected trades has settled once its first deal, its last deal, a deal at its high and one
+    at its low have all been reported. ``n_unsettled`` counts the candles for which that took ``grace_minutes``
+    or more after their end, and which a publisher with that grace period might therefore get wrong.
+    """
+
+    def reported(pick: Callable[[Column], Column], *order: Column | str) -> Column:
+        return pick(F.struct(*order, "reported_at"))["reported_at"]
+
+    settled = F.greatest(
+        reported(F.min, "ts", "deal_id"),
+        reported(F.max, "ts", "deal_id"),
+        reported(F.min, -F.col("price")),
+        reported(F.min, "price"),
+    )
+    candles = bucket_trades(trades, width_ms).groupBy(*CANDLE_KEY).agg(settled.alias("settled"))
+    waits = candles.select(
+        F.to_date("start").alias("trade_date"),
+        (to_millis("settled") - to_millis("start") - width_ms).alias("wait_ms"),
+        F.explode(F.lit(sorted(set(graces_minutes)))).alias("grace_minutes"),
+    )
+    is_unsettled = F.col("wait_ms") >= F.col("grace_minutes").cast("bigint") * MINUTE_MS
+    return waits.groupBy("trade_date", "grace_minutes").agg(
+        F.count("*").alias("n_candles"), F.count_if(is_unsettled).alias("n_unsettled")
+    )
+
+
 def audit_trade_lines(lines: DataFrame) -> DataFrame:
     """The lines of ``(file_id, line_no, line)`` that loading the files would lose, with the ``reason``.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.operators.joins import BROADCAST_ROWS, Salting, lookup
+from tallywick.operators.joins import BROADCAST_ROWS, Salting, balanced_join, lookup
 from tallywick.operators.matrix.cells import sum_cells, transpose
 from tallywick.sources.scratch import snapshot
 
@@ -44,6 +44,23 @@ def multiply_chain(first: DataFrame, second: DataFrame, *more: DataFrame) -> Dat
     return product
 
 
+def multiply_masked(left: DataFrame, right: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Only those cells of a product whose coordinates ``(i, j)`` are in ``wanted``, which holds each once.
+
+    A cell is the dot product of a row and a column. The shorter of the two is walked and looked up in the
+    other, so a wanted cell costs little even in a very long column, and the rest of the product costs nothing.
+    """
+    xs, ys = snapshot(left.selectExpr("i", "j AS k", "v AS x")), snapshot(right.selectExpr("i AS k", "j", "v AS y"))
+    row_lengths = xs.rows.groupBy("i").agg(F.count("*").alias("row_length"))
+    column_lengths = ys.rows.groupBy("j").agg(F.count("*").alias("column_length"))
+    measured = lookup(lookup(wanted.select("i", "j"), row_lengths, ["i"]), column_lengths, ["j"])
+    walks = snapshot(measured.selectExpr("i", "j", "row_length <= column_length AS along_row")).rows
+
+    along_rows = lookup(balanced_join(walks.where("along_row"), xs.rows, ["i"]), ys, ["k", "j"])
+    along_columns = lookup(balanced_join(walks.where("NOT along_row"), ys.rows, ["j"]), xs, ["i", "k"])
+    return sum_cells(along_rows.unionByName(along_columns).selectExpr("i", "j", "x * y AS v"))
+
+
 def multiply_vector(cells: DataFrame, vector: DataFrame) -> DataFrame:
     """The product ``(i, v)`` of a matrix and a vector ``(i, x)`` of any length."""
     terms = lookup(cells, vector.selectExpr("i AS j", "x"), ["j"])

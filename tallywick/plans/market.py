@@ -10,11 +10,12 @@ from tallywick.operators.market import volume_candles as by_volume
 from tallywick.operators.market.correlation import return_correlations
 from tallywick.operators.market.gaps import gap_filled_candles
 from tallywick.operators.market.shapes import cluster_shapes
+from tallywick.operators.market.time_weighted import time_weighted_prices
 from tallywick.operators.ordering import with_position
 from tallywick.sources.candle_files import format_candles
 from tallywick.sources.quarantine import set_aside
 from tallywick.sources.scratch import scratch_path
-from tallywick.sources.tables import read_parquet, read_table
+from tallywick.sources.tables import read_line_table, read_parquet, read_table
 
 # What the extracts cover.
 WATCHED_SYMBOLS = "QORV|K[HM]0$"
@@ -108,6 +109,11 @@ def candles_with_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles.candles_with_volume(_session(spark, data_dir), 5 * MINUTE_MS)
 
 
+def time_weighted_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The average price of each 5-minute candle, with every price weighted by how long it held."""
+    return time_weighted_prices(_session(spark, data_dir), 5 * MINUTE_MS)
+
+
 def candles_multi_width(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candles for every zoom level of a chart, from one minute to the whole session."""
     return candle_tables.write_zoom_levels(_feed(spark, data_dir), scratch_path(spark, "zoom-levels"))
@@ -209,9 +215,14 @@ def trade_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_feed(_feed(spark, data_dir))
 
 
+def candle_settling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For grace periods from none to a day, how many 5-minute candles still lack a deal that sets a price."""
+    return audit.audit_settling(_session(spark, data_dir), 5 * MINUTE_MS, graces_minutes=(0, 1, 10, 60, 1440))
+
+
 def trade_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of raw trade lines that the candle job would lose."""
-    lost = audit.audit_trade_lines(read_table(spark, data_dir, "trade_lines"))
+    lost = audit.audit_trade_lines(read_line_table(spark, data_dir, "trade_lines"))
     path = scratch_path(spark, "lost-trade-lines")
     set_aside(lost, path, "trade lines")
     return read_parquet(spark, lost.schema, path)

@@ -281,3 +281,21 @@ CANDLE_RESTATEMENT = f"""
             ELSE 'changed' END AS status
     FROM ({HOURLY_CANDLES}) b
     LEFT JOIN ({candles_of("1 hour", deals="FROM corrected")}) a USING (symbol, start)"""
+
+TIME_WEIGHTED_CANDLES = f"""
+    SELECT symbol, start, sum(price * held) / sum(held) AS twap, sum(held)::BIGINT AS priced_ms
+    FROM (
+        SELECT *, epoch_ms(coalesce(lead(ts) OVER deals, start + INTERVAL '5 minutes')) - epoch_ms(ts) AS held
+        FROM (SELECT *, time_bucket(INTERVAL '5 minutes', ts) AS start FROM ({SESSION_DEALS}))
+        WINDOW deals AS (PARTITION BY symbol, start ORDER BY ts, deal_id))
+    GROUP BY 1, 2"""
+
+_SETTLED = """greatest(
+    first(reported_at ORDER BY ts, deal_id), last(reported_at ORDER BY ts, deal_id),
+    first(reported_at ORDER BY price DESC, reported_at), first(reported_at ORDER BY price, reported_at)) AS settled"""
+
+CANDLE_SETTLING_AUDIT = f"""
+    SELECT start::DATE AS trade_date, grace_minutes, count(*) AS n_candles,
+        count(*) FILTER (settled >= start + to_minutes(5 + grace_minutes)) AS n_unsettled
+    FROM (SELECT *, unnest([0, 1, 10, 60, 1440]) AS grace_minutes FROM ({candles_of('5 minutes', _SETTLED)}))
+    GROUP BY 1, 2"""

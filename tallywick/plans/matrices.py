@@ -14,7 +14,7 @@ from tallywick.operators.matrix.solvers import solve_dominant
 from tallywick.sources.matrix_files import format_cells, parse_matrix_lines, read_matrix_lines
 from tallywick.sources.quarantine import set_aside
 from tallywick.sources.scratch import scratch_path, snapshot
-from tallywick.sources.tables import read_parquet, read_table
+from tallywick.sources.tables import read_line_table, read_parquet, read_table
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def net_cell_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_operands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The left and right operand that the product job makes of the raw matrix lines."""
-    lines = lookup(read_table(spark, data_dir, "matrix_lines"), _shapes(spark, data_dir), ["matrix"])
+    lines = lookup(read_line_table(spark, data_dir, "matrix_lines"), _shapes(spark, data_dir), ["matrix"])
     parsed = snapshot(parse_matrix_lines(lines).select("tag", "i", "j", "v", "reason")).rows
     left, right = cells.split_operands(parsed.where(F.isnull("reason")))
     return left.selectExpr("'left' AS operand", "*").union(right.selectExpr("'right'", "*"))
@@ -74,6 +74,12 @@ def approx_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approximate_product(left, right, tolerance=0.2)
 
 
+def masked_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``a @ b`` only where ``a`` itself has cells, so that the result is never denser than ``a``."""
+    left = _matrix(spark, data_dir, "a")
+    return product.multiply_masked(left, _matrix(spark, data_dir, "b"), wanted=left)
+
+
 def matrix_vector_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """``a @ vec``."""
     vector = cells.row_sums(_matrix(spark, data_dir, "vec"))
@@ -125,7 +131,7 @@ def matrix_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of raw matrix lines that are malformed, out of bounds, repeated or zero."""
-    findings = audit.audit_matrix_lines(read_table(spark, data_dir, "matrix_lines"), _shapes(spark, data_dir))
+    findings = audit.audit_matrix_lines(read_line_table(spark, data_dir, "matrix_lines"), _shapes(spark, data_dir))
     path = scratch_path(spark, "doubtful-matrix-lines")
     set_aside(findings, path, "matrix lines")
     return read_parquet(spark, findings.schema, path)

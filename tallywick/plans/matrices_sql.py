@@ -40,6 +40,8 @@ SPARSE_MATRIX_PRODUCT = product_of(cells_of("a"), cells_of("b"))
 
 DENSE_MATRIX_PRODUCT = product_of(cells_of("p"), cells_of("q"))
 
+MASKED_MATRIX_PRODUCT = f"SELECT * FROM ({SPARSE_MATRIX_PRODUCT}) SEMI JOIN ({cells_of('a')}) USING (i, j)"
+
 MATRIX_VECTOR_PRODUCT = _sum(f"SELECT i, v FROM ({product_of(cells_of('a'), cells_of('vec'))})")
 
 MATRIX_CHAIN_PRODUCT = product_of(

@@ -9,11 +9,11 @@ from tallywick.operators.text import counts, index, sketches
 from tallywick.operators.text.classifier import SubjectModel
 from tallywick.operators.text.topics import topics
 from tallywick.sources.scratch import scratch_path
-from tallywick.sources.tables import read_table
+from tallywick.sources.tables import read_line_table, read_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_lines")
+    return read_line_table(spark, data_dir, "text_lines")
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:

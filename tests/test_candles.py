@@ -6,10 +6,12 @@ import pytest
 
 from tallywick.functions.clock import format_moment
 from tallywick.operators.market import saved_runs
+from tallywick.operators.market.audit import audit_settling
 from tallywick.operators.market.candles import candles, sort_candles
 from tallywick.operators.market.correlation import return_correlations
 from tallywick.operators.market.range_candles import range_candles
 from tallywick.operators.market.settings import CandleSettings
+from tallywick.operators.market.time_weighted import time_weighted_prices
 from tallywick.operators.market.trades import bucket_trades, filter_dates, filter_securities, filter_session
 from tallywick.operators.market.volume_candles import volume_candles
 from tallywick.plans import market, market_sql
@@ -156,3 +158,28 @@ def test_volume_candles_carry_the_running_total_across_tasks(spark, short_batche
     expected = [(*key, group[0], max(group), min(group), group[-1], 3 * len(group)) for key, group in groups.items()]
     result = volume_candles(trade_frame(spark, rows + rows[::5]))
     assert rows_of(result.drop("trade_date", "first_ts", "last_ts")) == sorted(expected)
+
+
+@pytest.mark.parametrize(("time_from", "time_to"), [("0230", "1800"), ("0000", "0230"), ("1800", "2400")])
+def test_sessions_hold_in_any_year_and_in_a_daylight_saving_gap(spark, time_from, time_to):
+    times = ["00:00", "02:29:59.999999", "02:30", "17:59:59.999999", "18:00", "23:59:59.999999"]
+    moments = [at(time, day) for day in ("1899-12-31", "1969-12-31", "2019-03-10") for time in times]
+    trades = trade_frame(spark, [trade(n, moment, 1.0) for n, moment in enumerate(moments)])
+    expected = [n for n, moment in enumerate(moments) if time_from <= f"{moment:%H%M}" < time_to]
+    assert ids(filter_session(trades, time_from, time_to)) == expected
+
+
+def test_a_price_weighs_as_long_as_it_holds(spark):
+    replaced_at_once, last = trade(2, at("10:00:45"), 99.0), trade(3, at("10:00:45"), 4.0)
+    trades = trade_frame(spark, [last, last, replaced_at_once, trade(1, at("10:00:15"), 1.0)])
+    assert rows_of(time_weighted_prices(trades, 60_000)) == [("AAA", at("10:00"), 2.0, 45_000)]
+
+
+def test_only_late_deals_that_set_a_price_unsettle_a_candle(spark):
+    def minute(symbol, first_id, late_price):
+        late = trade(first_id + 2, at("10:00:30"), late_price, symbol, reported_at=at("10:11"))
+        return [trade(first_id, at("10:00"), 1.0, symbol), trade(first_id + 1, at("10:00:59"), 3.0, symbol), late]
+
+    trades = trade_frame(spark, minute("INSIDE", 0, 2.0) + minute("TIED", 10, 3.0) + minute("HIGHER", 20, 4.0))
+    report = audit_settling(trades, 60_000, graces_minutes=(0, 10, 11))
+    assert rows_of(report.drop("trade_date")) == [(0, 3, 1), (10, 3, 1), (11, 3, 0)]

@@ -60,3 +60,17 @@ def test_watched_words_add_up(spark, tmp_path):
         assert main(["watch-words", str(tmp_path / "in"), str(tmp_path / "out")]) == 0
     counts = spark.read.parquet(str(tmp_path / "out" / "data")).select("word", "n")
     assert rows_of(counts) == [("a", 2), ("monday", 1), ("tuesday", 1)]
+
+
+def test_a_product_folder_is_checked_against_its_operands(spark, tmp_path, capsys):
+    def folder(name, size, *lines):
+        write_file(tmp_path / name / "size", size)
+        write_file(tmp_path / name / "data" / "cells", *lines)
+        return str(tmp_path / name)
+
+    operands = folder("a", "2\t1", "A\t0\t0\t2", "A\t1\t0\t3"), folder("b", "1\t1", "B\t0\t0\t5")
+    assert main(["check-product", *operands, folder("whole", "2\t1", "C\t0\t0\t10", "C\t1\t0\t15")]) == 0
+    assert main(["check-product", *operands, folder("cut-short", "2\t1", "C\t0\t0\t10")]) == 1
+    assert "first in row 1" in capsys.readouterr().err
+    assert main(["check-product", *operands, folder("misshapen", "2\t2")]) == 1
+    assert "shape" in capsys.readouterr().err

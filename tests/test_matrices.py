@@ -5,13 +5,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallywick.operators.matrix import regression, similarity, tall
+from tallywick.operators.matrix import blocked, regression, similarity, tall
 from tallywick.operators.matrix.blocked import multiply_blocked
 from tallywick.operators.matrix.cells import drop_zeros, row_sums, select_matrix
-from tallywick.operators.matrix.product import multiply
+from tallywick.operators.matrix.product import multiply, multiply_masked
 from tallywick.operators.matrix.sketches import approximate_product, project_rows, sample_inner_indexes
 from tallywick.operators.matrix.solvers import NotConvergedError, solve_dominant
 from tallywick.operators.matrix.svd import truncated_svd
+from tallywick.operators.matrix.verification import wrong_rows
 from tallywick.plans import matrices, matrices_sql
 from tallywick.sources.tables import read_table
 from tests.comparison import assert_same_rows, run_sql
@@ -156,3 +157,31 @@ def test_approximate_product_of_the_stored_matrices(spark, small_tables):
     p, q = (to_dense(select_matrix(read_table(spark, small_tables, "matrix_cells"), name)) for name in "pq")
     estimate = to_dense(matrices.approx_matrix_product(spark, small_tables))
     assert np.linalg.norm(estimate - p @ q) <= 0.2 * np.linalg.norm(p @ q)
+
+
+def test_a_tile_with_many_partners_meets_each_once(spark, monkeypatch):
+    monkeypatch.setattr(blocked, "PARTNERS_PER_LOT", 3)
+    left, right = sparse_integers((81, 5), 0.7), sparse_integers((5, 9), 0.9, seed=1)
+    product = multiply_blocked(cell_frame(spark, left), cell_frame(spark, right), tile_side=2)
+    np.testing.assert_array_equal(to_dense(product, (81, 9)), left @ right)
+
+
+def test_a_masked_product_has_just_the_wanted_cells(spark):
+    left, right, mask = (sparse_integers((20, 20), 0.3, seed) for seed in range(3))
+    left[3, :], right[:, 4] = 1, 2
+    product = multiply_masked(*(cell_frame(spark, dense) for dense in (left, right, mask)))
+    np.testing.assert_array_equal(to_dense(product, (20, 20)), (left @ right) * (mask != 0))
+
+
+def test_the_product_check_finds_errors_but_not_rounding(spark):
+    random = np.random.default_rng(0)
+    left, right = random.standard_normal((12, 30)), random.standard_normal((30, 8))
+    left[9] = 0
+    product = left @ right
+    product[1, 2] += 1e-6
+    product[3, 0] = 0
+    product[5, [0, 1]] = product[5, [1, 0]]
+    product[7, 7] = np.nan
+    product[9, 4] = 1e-30
+    found = wrong_rows(*(cell_frame(spark, dense) for dense in (left, right, product)))
+    assert rows_of(found) == [(1,), (3,), (5,), (7,), (9,)]

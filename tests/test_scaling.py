@@ -11,6 +11,7 @@ from tallywick.operators.matrix.generate import random_matrix
 from tallywick.operators.matrix.product import multiply
 from tallywick.operators.ordering import with_position
 from tallywick.plans import market, matrices, text
+from tallywick.sources import tables
 from tallywick.sources.scratch import checkpoint_root, scratch_scope, snapshot
 from tests.helpers import plan_of, rows_of
 
@@ -78,6 +79,16 @@ def test_a_few_cells_meet_a_large_matrix_without_shuffling_it(spark, capsys):
         assert "SortMergeJoin" not in plan_of(product, capsys) and rows_of(product) == [cell]
 
 
+def test_lines_are_dealt_out_only_if_their_scan_leaves_cores_idle(spark, tmp_path, monkeypatch, capsys):
+    one_file = spark.range(200_000, numPartitions=1).selectExpr("1L AS file_id", "id AS line_no", "'a b' AS line")
+    one_file.write.parquet(str(tmp_path / "text_lines.parquet"))
+    monkeypatch.setattr(tables, "MIN_DEALT_BYTES", 0)
+    dealt = tables.read_line_table(spark, str(tmp_path), "text_lines")
+    assert dealt.count() == 200_000 and largest_share(dealt) < 2.5 / spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(tables, "MAX_DEALT_BYTES_PER_CORE", 0)
+    assert "Exchange" not in plan_of(tables.read_line_table(spark, str(tmp_path), "text_lines"), capsys)
+
+
 def test_positions_run_on_across_partitions(spark, set_conf, capsys):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     numbered = with_position(spark.range(500), [F.desc("id")], "place", first=1)
