@@ -27,16 +27,23 @@ COMMANDS: dict[str, Callable[..., None]] = {
     "load-trades": commands.load_trades,
     "update-candles": commands.update_candles,
     "restate-candles": commands.restate_candles,
+    "zoom-candles": commands.zoom_candles,
     "update-vocabulary": commands.update_vocabulary,
     "export-terms": commands.export_terms,
     "export-transposes": commands.export_transposes,
     "load-matrices": commands.load_matrices,
     "refresh-product": commands.refresh_product,
+    "generate-batch": commands.generate_batch,
+    "solve": commands.solve,
+    "power": commands.power,
     "watch-trades": commands.watch_trades,
     "watch-words": commands.watch_words,
     "stream-candles": commands.stream_candles,
     "publish-candles": commands.publish_candles,
     "price-board": commands.price_board,
+    "stream-word-lengths": commands.stream_word_lengths,
+    "stream-cells": commands.stream_cells,
+    "stream-product": commands.stream_product,
     "report": commands.report,
 }
 
@@ -68,6 +75,10 @@ def _add_parameter(parser: argparse.ArgumentParser, name: str) -> None:
         parser.add_argument(name)
 
 
+def _report_list() -> str:
+    return "reports:\n" + "\n".join(f"  {name:<26}{report.__doc__}" for name, report in commands.reports().items())
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand for each entry of ``COMMANDS``."""
     parser = argparse.ArgumentParser(prog="tallywick")
@@ -76,6 +87,8 @@ def build_parser() -> argparse.ArgumentParser:
         subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         for parameter in list(inspect.signature(command).parameters)[1:]:
             _add_parameter(subparser, parameter)
+    report = subparsers.choices["report"]
+    report.epilog, report.formatter_class = _report_list(), argparse.RawDescriptionHelpFormatter
     return parser
 
 

@@ -7,19 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywick.jobs import candle_tables, matrices, text, trade_table
 from tallywick.jobs.candles import build_candle_report_from
+from tallywick.jobs.matrix_power import matrix_power
 from tallywick.jobs.stored_product import StoredProduct
-from tallywick.operators.matrix.cells import present_cells
+from tallywick.operators.matrix.cells import present_cells, row_sums, select_matrix
+from tallywick.operators.matrix.generate import random_matrices, refused_specs
+from tallywick.operators.matrix.solvers import solve_dominant
 from tallywick.plans import graphs as graph_plans
 from tallywick.plans import market as market_plans
 from tallywick.plans import matrices as matrix_plans
 from tallywick.plans import text as text_plans
 from tallywick.sources.filesystem import Location, require_absent, require_apart
 from tallywick.sources.properties import to_keywords
+from tallywick.sources.quarantine import set_aside
 from tallywick.sources.tables import read_table
 from tallywick.streaming import market as live_market
+from tallywick.streaming import matrices as live_matrices
 from tallywick.streaming.cutoff import CutoffPublisher
 from tallywick.streaming.runner import read_feed, watch
-from tallywick.streaming.text import stream_word_count
+from tallywick.streaming.text import stream_daily_word_lengths, stream_word_count
 
 type Properties = Mapping[str, str]
 
@@ -71,6 +76,11 @@ def restate_candles(spark: SparkSession, data_dir: str, table: str) -> None:
     candle_tables.restate_candle_table(read_table(spark, data_dir, "trades"), corrections, table)
 
 
+def zoom_candles(spark: SparkSession, data_dir: str, table: str) -> None:
+    """Write the candles for every zoom level of a chart as one table, split by width."""
+    candle_tables.write_zoom_levels(read_table(spark, data_dir, "trades"), table)
+
+
 def update_vocabulary(spark: SparkSession, data_dir: str, table: str) -> None:
     """Merge the words of newly added files into a stored vocabulary."""
     files = read_table(spark, data_dir, "text_files")
@@ -102,6 +112,29 @@ def refresh_product(spark: SparkSession, data_dir: str, left: str, right: str, b
     product.refresh(batch, read_table(spark, data_dir, "cell_deltas"))
 
 
+def generate_batch(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Write every requested random matrix to the table cells, and the refused requests to the table refused."""
+    require_absent(spark, output)
+    specs = read_table(spark, data_dir, "matrix_specs")
+    random_matrices(specs).write.parquet(f"{output}/cells")
+    set_aside(refused_specs(specs), f"{output}/refused", "matrix specs")
+
+
+def solve(spark: SparkSession, data_dir: str, matrix: str, vector: str, output: str) -> None:
+    """Solve a linear system into the table x. Rows without a dominant diagonal go to the table left_out."""
+    require_absent(spark, output)
+    cells = read_table(spark, data_dir, "matrix_cells")
+    solution = solve_dominant(select_matrix(cells, matrix), row_sums(select_matrix(cells, vector)))
+    solution.x.write.parquet(f"{output}/x")
+    set_aside(solution.left_out, f"{output}/left_out", "rows without a dominant diagonal")
+
+
+def power(spark: SparkSession, data_dir: str, matrix: str, exponent: str, output: str) -> None:
+    """Write a power of a named matrix to the table cells. A stopped run goes on from its last finished step."""
+    cells = select_matrix(read_table(spark, data_dir, "matrix_cells"), matrix)
+    matrix_power(cells, int(exponent), f"{output}/steps").write.parquet(f"{output}/cells", mode="overwrite")
+
+
 def watch_trades(spark: SparkSession, source: str, table: str, *, interval: str | None) -> None:
     """Keep 15-minute candles current from a folder of arriving raw trade files."""
     live_market.watch_trade_files(spark, source, table, interval=interval).awaitTermination()
@@ -130,6 +163,30 @@ def price_board(spark: SparkSession, feed: str, table: str, *, interval: str | N
     live_market.stream_price_board(read_feed(spark, feed, "trades"), table, interval).awaitTermination()
 
 
+def stream_word_lengths(spark: SparkSession, feed: str, data_dir: str, table: str, *, interval: str | None) -> None:
+    """Keep a word-length histogram for each day's new files current from a Parquet feed of their lines."""
+    files = read_table(spark, data_dir, "text_files")
+    stream_daily_word_lengths(read_feed(spark, feed, "text_lines"), files, table, interval).awaitTermination()
+
+
+def stream_cells(
+    spark: SparkSession, feed: str, data_dir: str, names: str, table: str, *, interval: str | None
+) -> None:
+    """Keep the matrices with these comma-separated names current from a Parquet feed of cell deltas."""
+    deltas, cells = read_feed(spark, feed, "cell_deltas"), read_table(spark, data_dir, "matrix_cells")
+    live_matrices.stream_cell_sums(deltas, cells, names.split(","), table, interval).awaitTermination()
+
+
+def stream_product(
+    spark: SparkSession, feed: str, data_dir: str, left: str, right: str, table: str, *, interval: str | None
+) -> None:
+    """Keep the product of a matrix whose cells arrive in a Parquet feed and a stored matrix current."""
+    arriving = read_feed(spark, feed, "matrix_cells")
+    stored = select_matrix(read_table(spark, data_dir, "matrix_cells"), right)
+    query = live_matrices.stream_matrix_product(arriving.where(arriving.matrix == left), stored, table, interval)
+    query.awaitTermination()
+
+
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The ready-made reports by name: the public functions of the plan modules."""
     return {
@@ -141,7 +198,7 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def report(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
-    """Write a ready-made report as Parquet. An unknown name lists the known ones."""
+    """Write a ready-made report as Parquet."""
     known = reports()
     if name not in known:
         raise ValueError(f"there is no report {name!r}; choose from {', '.join(sorted(known))}")

@@ -17,10 +17,12 @@ from tallywick.operators.market.candles import (
     zoom_levels,
 )
 from tallywick.operators.market.corrections import restate_candles, split_off_corrected
+from tallywick.operators.market.settings import require_width
 from tallywick.operators.market.trades import bucket_trades, distinct_deals, select_trades
+from tallywick.sources.filesystem import require_replaceable
 from tallywick.sources.quarantine import set_aside
 from tallywick.sources.scratch import snapshot
-from tallywick.sources.stored_table import StoredTable, merge_by
+from tallywick.sources.stored_table import StoredTable, merge_by, pin_settings
 
 
 def candle_table(spark: SparkSession, path: str, schema: str) -> StoredTable:
@@ -28,6 +30,12 @@ def candle_table(spark: SparkSession, path: str, schema: str) -> StoredTable:
     return StoredTable(spark, path, schema, "trade_date", F.to_date("start"))
 
 
+def pin_width(spark: SparkSession, path: str, job: str, width_ms: int) -> None:
+    """Refuse to write to a candle table that another job began, or that holds another width."""
+    require_width(width_ms)
+    pin_settings(spark, path, job=job, width_ms=width_ms)
+
+
 def _delivered_table(spark: SparkSession, path: str) -> StoredTable:
     fields = "n_trades bigint, first_reported date, last_reported date"
     return candle_table(spark, path, f"{PARTIAL_CANDLE_SCHEMA}, {fields}")
@@ -56,6 +64,7 @@ def update_candle_table(trades: DataFrame, path: str, width_ms: int = HOUR_MS, n
             F.to_date(F.max("reported_at")).alias("last_reported"),
         )
 
+    pin_width(trades.sparkSession, path, "deliveries", width_ms)
     table = _delivered_table(trades.sparkSession, path)
     dates = pending_dates(table, trades, "reported_at")
     apply_by_date(table, trades, "reported_at", dates, summarize, merge_by(_merge_deliveries), n_batches)
@@ -79,6 +88,7 @@ def restate_candle_table(
     Returns every candle, removed ones included, with its ``status`` against the uncorrected trades.
     Corrections that match no used deal go to ``<path>/unmatched``.
     """
+    pin_width(trades.sparkSession, path, "restatement", width_ms)
     table = candle_table(trades.sparkSession, path, CANDLE_SCHEMA)
     bucketed = bucket_trades(select_trades(trades), width_ms)
     digest = F.expr("bit_xor(xxhash64(corrected_id, kind, new_price))")
@@ -98,6 +108,7 @@ def write_zoom_levels(
     trades: DataFrame, path: str, widths_minutes: Sequence[int] = (1, 5, 15, 60, 480)
 ) -> DataFrame:
     """Replace ``path`` with the session's candles for every width, split by width, and read them back."""
+    require_replaceable(trades.sparkSession, path, "width_minutes=[0-9]+")
     levels = zoom_levels(select_trades(trades), widths_minutes)
     writer = levels.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy="width_minutes")

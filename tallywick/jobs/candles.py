@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallywick.operators.market.candles import finish_candles, partial_candles
 from tallywick.operators.market.settings import CandleSettings
 from tallywick.operators.market.trades import bucket_start, is_covered
-from tallywick.sources.candle_files import write_candles
-from tallywick.sources.filesystem import require_apart
+from tallywick.sources.candle_files import QUARANTINE, REPORT_NAMES, write_candles
+from tallywick.sources.filesystem import require_apart, require_replaceable
 from tallywick.sources.properties import PropertyNames, to_keywords
 from tallywick.sources.quarantine import set_aside
 from tallywick.sources.scratch import scratch_scope, snapshot
@@ -60,9 +60,10 @@ def build_candle_report(
     settings = settings or CandleSettings()
     settings.validate(spark)
     require_apart(spark, output, source)
+    require_replaceable(spark, output, REPORT_NAMES)
     partials, faulty = condense_trade_lines(scan_trade_files(spark, source), settings)
     write_candles(finish_candles(partials), output, num_partitions, mode="overwrite")
-    set_aside(faulty, f"{output}/_quarantine", "trade lines")
+    set_aside(faulty, f"{output}/{QUARANTINE}", "trade lines")
 
 
 def build_candle_report_from(

@@ -10,7 +10,7 @@ from tallywick.operators.matrix.cells import delta_cells, drop_zeros, sum_cells
 from tallywick.operators.matrix.product import multiply
 from tallywick.sources.filesystem import Location
 from tallywick.sources.scratch import scratch_scope, snapshot
-from tallywick.sources.stored_table import StoredTable, merge_by
+from tallywick.sources.stored_table import StoredTable, merge_by, pin_settings
 from tallywick.sources.tables import read_parquet
 
 CELL_SCHEMA = "i bigint, j bigint, v double"
@@ -35,6 +35,7 @@ class StoredProduct:
 
     def __init__(self, spark: SparkSession, path: str, left: str, right: str):
         self._spark = spark
+        self._path = path
         self._names = left, right
         self._operands = cell_table(spark, f"{path}/operands", NAMED_CELL_SCHEMA)
         self._product = cell_table(spark, f"{path}/product")
@@ -46,6 +47,7 @@ class StoredProduct:
 
     def initialize(self, cells: DataFrame) -> None:
         """Store the operands, from present cells ``(matrix, i, j, v)``, and their product, unless done."""
+        self._pin_settings()
         self._operands.fill(cells.where(F.col("matrix").isin(*self._names)))
         if not self._product.exists():
             self._product.fill(multiply(*self._split(self._operands.read())))
@@ -60,6 +62,7 @@ class StoredProduct:
             raise ValueError(f"{batch!r} cannot name a batch, as it has to name a folder")
         if not self._product.exists():
             raise ValueError("the product has to be initialized before it is refreshed")
+        self._pin_settings()
         logged = [name for name in self._log.names() if (self._log / name / "_FINISHED").exists()]
         if batch not in logged:
             unseen = delta_cells(deltas, *self._names).join(self._logged(*logged), "delta_id", "anti")
@@ -89,6 +92,9 @@ class StoredProduct:
 
         self._product.apply(batch, changes, replace_reached)
 
+    def _pin_settings(self) -> None:
+        pin_settings(self._spark, self._path, job="product", operands=list(self._names))
+
     def _split(self, cells: DataFrame) -> list[DataFrame]:
         return [cells.where(F.col("matrix") == name).drop("matrix") for name in self._names]
 

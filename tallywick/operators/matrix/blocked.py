@@ -44,6 +44,14 @@ def _pack_tiles(cells: DataFrame, side: int) -> DataFrame:
     return tiles.select(*_TILE_KEY, "cells.place", "cells.v")
 
 
+def _store_tiles(cells: DataFrame, side: int | None) -> tuple[Snapshot, int]:
+    """The packed tiles and their side. Choosing a side takes one more pass, to count the cells."""
+    if side is not None:
+        return snapshot(_pack_tiles(cells, side), mean_cells=F.expr("nvl(avg(size(v)), 0)")), side
+    with snapshot(cells) as counted:
+        return _store_tiles(counted.rows, min(max(math.isqrt(counted.n_rows) // 6, MIN_TILE_SIDE), MAX_TILE_SIDE))
+
+
 def _unpack_tile(tiles: pa.Table, row: int, side: int) -> np.ndarray:
     """A tile as a dense array with the inner index across, cut off after its last cell."""
     edge, k = np.divmod(tiles["place"][row].values.to_numpy(), side)
@@ -65,7 +73,7 @@ def _sum_of_products(tiles: pa.Table, side: int) -> pa.Table:
     return pa.table({"i": i + first_i, "j": j + first_j, "v": total[i, j]})
 
 
-def _copy_to_partners(tiles: Snapshot, n_cells: int) -> tuple[DataFrame, int]:
+def _copy_to_partners(tiles: Snapshot) -> tuple[DataFrame, int]:
     """A copy of each tile per ``partner``, a tile of the other operand in its layer; and how many tasks they need.
 
     Against a very tall operand a single tile has millions of partners. So these are hashed into lots, the tile
@@ -81,7 +89,7 @@ def _copy_to_partners(tiles: Snapshot, n_cells: int) -> tuple[DataFrame, int]:
         n_copies=F.expr("nvl(sum(2D * n_left * n_right), 0)"),
         most_partners=F.expr("nvl(max(greatest(n_left, n_right)), 0)"),
     )
-    tasks = task_count(partners.sparkSession, layers.measures["n_copies"] * n_cells / max(tiles.n_rows, 1))
+    tasks = task_count(partners.sparkSession, layers.measures["n_copies"] * tiles.measures["mean_cells"])
 
     n_lots = F.ceil(F.expr("if(is_left, n_right, n_left)") / PARTNERS_PER_LOT)
     allotted = lookup(partners, layers, ["layer"]).withColumn("lot", F.pmod(F.xxhash64("partner"), n_lots))
@@ -103,11 +111,8 @@ def multiply_blocked(left: DataFrame, right: DataFrame, tile_side: int | None =
     both = left.selectExpr("true AS is_left", "i AS edge", "j AS k", "v").union(
         right.selectExpr("false", "j", "i", "v")
     )
-    with snapshot(both) as cells:
-        side = tile_side or min(max(math.isqrt(cells.n_rows) // 6, MIN_TILE_SIDE), MAX_TILE_SIDE)
-        tiles = snapshot(_pack_tiles(cells.rows, side))
-
-    copies, tasks = _copy_to_partners(tiles, cells.n_rows)
+    tiles, side = _store_tiles(both, tile_side)
+    copies, tasks = _copy_to_partners(tiles)
     routed = copies.selectExpr(
         "if(is_left, edge_start, partner) AS first_i",
         "if(is_left, partner, edge_start) AS first_j",

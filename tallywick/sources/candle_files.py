@@ -6,11 +6,16 @@ from pyspark.sql import functions as F
 from tallywick.functions.clock import format_moment
 from tallywick.operators.market.candles import PRICES
 from tallywick.operators.ordering import split_into_ranges
+from tallywick.sources.filesystem import require_replaceable
 from tallywick.sources.text_files import read_lines
 
 # Prices show one decimal, rounded half away from zero from their shortest decimal form.
 CANDLE_LINE_FORMAT = "%s,%s,%.1f,%.1f,%.1f,%.1f"
 
+# The Parquet table of unusable lines inside a report, and the names of everything that a report holds.
+QUARANTINE = "_quarantine"
+REPORT_NAMES = f"symbol=.*|{QUARANTINE}"
+
 # Symbols that, once Spark has escaped them, make a folder name that any file system accepts.
 _NAMEABLE_SYMBOL = r"\A[ -~]{1,80}\z"
 
@@ -30,6 +35,8 @@ def write_candles(
     overlap, so a long history is shared among tasks. A very long or non-ASCII symbol gets a folder named
     after its SHA-256 digest; the lines always spell it out.
     """
+    if mode == "overwrite":
+        require_replaceable(candles.sparkSession, path, REPORT_NAMES)
     lines = format_candles(split_into_ranges(candles, ["symbol", "start"], num_partitions))
     symbol = F.col("symbol")
     folder = F.when(symbol.rlike(_NAMEABLE_SYMBOL), symbol).otherwise(F.sha2(symbol, 256))

@@ -4,8 +4,13 @@ DataFrame writers only make folders of part files. Size files, settings files an
 small files, so they go through the Hadoop file system API instead.
 """
 
+import re
+
 from pyspark.sql import SparkSession
 
+# What Spark's writers put beside their output, or leave behind when they are stopped.
+_WRITER_NAMES = r"_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc"
+
 
 class Location:
     """A path on a local disk, HDFS or an object store. ``location / "name"`` is a child path."""
@@ -55,6 +60,12 @@ class Location:
         finally:
             stream.close()
 
+    def write_atomically(self, text: str) -> None:
+        """Make a new file that is either whole or missing after a stop."""
+        draft = Location(self.spark, f"{self.path}.draft")
+        draft.write_text(text)
+        draft.move_to(self)
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -91,6 +102,16 @@ def require_absent(spark: SparkSession, output: str) -> None:
         raise FileExistsError(f"the output {output} exists already")
 
 
+def require_replaceable(spark: SparkSession, output: str, own_names: str) -> None:
+    """Refuse to replace a folder that holds anything but earlier output, whose names match ``own_names``.
+
+    Spark's overwrite mode empties the whole folder, so a mistyped path would otherwise cost unrelated data.
+    """
+    for name in Location(spark, output).names():
+        if not re.fullmatch(f"{own_names}|{_WRITER_NAMES}", name):
+            raise FileExistsError(f"{output} is not replaced, as it holds {name!r}, which this job did not write")
+
+
 def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
     """Refuse an output path whose replacement would destroy one of the inputs."""
     for path in inputs:

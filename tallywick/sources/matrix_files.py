@@ -15,7 +15,7 @@ from tallywick.functions.columns import computed_once
 from tallywick.functions.numbers import format_double, parse_decimal, parse_integer
 from tallywick.operators.matrix.cells import Matrix, inside_shape, settle_repeats
 from tallywick.operators.ordering import split_into_ranges
-from tallywick.sources.filesystem import Location, require_absent
+from tallywick.sources.filesystem import Location, require_absent, require_replaceable
 from tallywick.sources.quarantine import set_aside
 from tallywick.sources.tables import empty_table
 
@@ -149,6 +149,7 @@ def write_matrices(
     Returns the folders by matrix name.
     """
     spark = cells.sparkSession
+    require_replaceable(spark, root, "matrix-.*|lot=[0-9]+|quarantine")
     names = list(shapes)
     numbered = cells.withColumn("lot", F.array_position(F.lit(names).cast("array<string>"), F.col("matrix")))
     lines = format_cells(numbered.sortWithinPartitions("lot", "i", "j"), tag, float_format)

@@ -98,9 +98,7 @@ class StoredTable:
             merged = merge(stored, changed.rows).select(*self._schema.names)
             filled = write_measured(merged, self._staged_rows, "overwrite", values=partitions)["values"]
         emptied = [folders[value] for value in folders.keys() - set(filled)]
-        draft = Location(self.spark, f"{self._staged_record.path}.draft")
-        draft.write_text(json.dumps({**record, "n_filled": len(filled), "emptied": emptied}))
-        draft.move_to(self._staged_record)
+        self._staged_record.write_atomically(json.dumps({**record, "n_filled": len(filled), "emptied": emptied}))
 
     def _publish_staged(self) -> None:
         """Copy a fully staged batch into the table. Safe to repeat after a stop at any point."""
@@ -139,3 +137,15 @@ class StoredTable:
 def merge_by(combine: Callable[[DataFrame], DataFrame]) -> Merge:
     """A merge that aggregates stored and new rows together, for tables of partial aggregates."""
     return lambda stored, changes: combine(stored.unionByName(changes))
+
+
+def pin_settings(spark: SparkSession, path: str, **settings: int | str | list[str]) -> None:
+    """Record the settings that shape what is kept under ``path``, and refuse other ones on later runs.
+
+    Candles of two widths, for instance, would merge without any error into rows that mean nothing.
+    """
+    file = Location(spark, f"{path}/settings.json")
+    if not file.exists():
+        file.write_atomically(json.dumps(settings))
+    elif (pinned := json.loads(file.read_text())) != settings:
+        raise ValueError(f"{path} was built with {pinned} and cannot go on with {settings}")

@@ -12,6 +12,7 @@ from tallywick.operators.market.candles import CANDLE_SCHEMA, finish_candles, pa
 from tallywick.operators.market.trades import bucket_start, in_session, is_usable
 from tallywick.sources.filesystem import Location
 from tallywick.sources.scratch import write_measured
+from tallywick.sources.stored_table import pin_settings
 from tallywick.sources.tables import read_parquet
 from tallywick.streaming.runner import start
 
@@ -44,16 +45,19 @@ class CutoffPublisher:
         self._spark = spark
         self._root = Location(spark, path)
         self._width_ms = width_ms
+        self._grace_ms = grace_ms
         self._cutoff = to_millis("start") + (width_ms + grace_ms)
 
     def start(self, trades: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume publishing from a stream of trades."""
+        self._pin_settings()
         # Rows that are in no candle stay, without a start, because they move the clock too.
         bucket = F.when(is_usable() & in_session(), bucket_start("ts", self._width_ms))
         return start(trades.select(*_DEAL_COLUMNS, bucket.alias("start")), self._root.path, self._handle, interval)
 
     def finish(self) -> None:
         """Publish the candles that are still open. Call it after the feed's last batch has succeeded."""
+        self._pin_settings()
         last = max(self._progress(0), self._progress(1))
         (self._root / "ended").write_text("")
         self._publish(self._unsettled(last).where("NOT is_late"), "final")
@@ -66,6 +70,9 @@ class CutoffPublisher:
         """The deals that missed their candle, each once."""
         return self._read(self._root / "late", _LATE_SCHEMA)
 
+    def _pin_settings(self) -> None:
+        pin_settings(self._spark, self._root.path, job="cutoff", width_ms=self._width_ms, grace_ms=self._grace_ms)
+
     def _handle(self, batch: DataFrame, number: int) -> None:
         if (self._root / "ended").exists():
             raise RuntimeError("the last candles are published, so the feed cannot go on")

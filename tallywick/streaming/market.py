@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallywick.functions.clock import DAY_MS, MINUTE_MS
-from tallywick.jobs.candle_tables import candle_table
+from tallywick.jobs.candle_tables import candle_table, pin_width
 from tallywick.jobs.candles import condense_trade_lines
 from tallywick.operators.market.candles import (
     PARTIAL_CANDLE_SCHEMA,
@@ -34,6 +34,7 @@ def stream_candles(
     trades: DataFrame, path: str, width_ms: int = MINUTE_MS, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the session's candles and their deal counts current. The stream's state is the deal ids seen."""
+    pin_width(trades.sparkSession, path, "live candles", width_ms)
     deals = first_arrivals(select_trades(trades).select(*TRADE_COLUMNS), ["deal_id"])
     return maintain(
         _live_table(trades.sparkSession, path),
@@ -61,6 +62,7 @@ def watch_trade_files(
     table = candle_table(spark, path, PARTIAL_CANDLE_SCHEMA)
     settings = CandleSettings(width_ms, date_from=None, date_to=None)
     settings.validate(spark)
+    pin_width(spark, path, "watched files", width_ms)
 
     def handle(batch: DataFrame, number: int) -> None:
         partials, faulty = condense_trade_lines(batch, settings)

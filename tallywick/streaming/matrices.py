@@ -10,7 +10,7 @@ from tallywick.jobs.stored_product import NAMED_CELL_SCHEMA, cell_table
 from tallywick.operators.matrix.cells import present_cells, sum_cells, usable_cells, usable_deltas
 from tallywick.operators.matrix.product import multiply
 from tallywick.sources.scratch import snapshot
-from tallywick.sources.stored_table import merge_by
+from tallywick.sources.stored_table import merge_by, pin_settings
 from tallywick.streaming.repeats import first_arrivals
 from tallywick.streaming.runner import maintain
 
@@ -19,6 +19,7 @@ def stream_cell_sums(
     deltas: DataFrame, cells: DataFrame, matrices: Sequence[str], path: str, interval: str | None = None
 ) -> StreamingQuery:
     """Add arriving amounts, each once, to the named matrices, which start out as they are in ``cells``."""
+    pin_settings(deltas.sparkSession, path, job="cell sums", matrices=sorted(matrices))
     table = cell_table(deltas.sparkSession, path, NAMED_CELL_SCHEMA)
     table.fill(present_cells(cells.where(F.col("matrix").isin(*matrices))))
     amounts = first_arrivals(usable_deltas(deltas, *matrices), ["delta_id"]).drop("delta_id")

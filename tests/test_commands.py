@@ -5,6 +5,7 @@ import shutil
 import pytest
 
 from tallywick.cli import main
+from tallywick.commands import reports
 from tallywick.plans import market_sql, matrices_sql, text_sql
 from tests.comparison import run_sql
 from tests.helpers import rows_of, write_file
@@ -15,6 +16,8 @@ from tests.helpers import rows_of, write_file
     [
         (["update-candles"], "data", market_sql.HOURLY_CANDLES),
         (["restate-candles"], "data", f"FROM ({market_sql.CANDLE_RESTATEMENT}) WHERE status != 'removed'"),
+        (["zoom-candles"], "", market_sql.CANDLES_MULTI_WIDTH),
+        (["power", "mesh", "5"], "cells", matrices_sql.MATRIX_POWER),
         (["update-vocabulary"], "data", text_sql.WORD_COUNT_MERGE),
         (["export-terms"], "words", text_sql.WORD_COUNT),
         (["refresh-product", "a", "b", "monday"], "product/data", matrices_sql.MATRIX_PRODUCT_REFRESH),
@@ -74,3 +77,48 @@ def test_a_product_folder_is_checked_against_its_operands(spark, tmp_path, capsy
     assert "first in row 1" in capsys.readouterr().err
     assert main(["check-product", *operands, folder("misshapen", "2\t2")]) == 1
     assert "shape" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    ("command", "feed", "names", "column", "statement"),
+    [
+        ("stream-word-lengths", "text_lines", [], "n", text_sql.WORD_LENGTH_HISTOGRAM),
+        ("stream-cells", "cell_deltas", ["a,b"], "v", matrices_sql.CHANGED_MATRICES),
+        ("stream-product", "matrix_cells", ["a", "b"], "v", matrices_sql.SPARSE_MATRIX_PRODUCT),
+    ],
+    ids=["word-lengths", "cells", "product"],
+)
+def test_streams_beside_stored_tables(spark, tiny_tables, tmp_path, command, feed, names, column, statement):
+    (tmp_path / "feed").mkdir()
+    shutil.copy(f"{tiny_tables}/{feed}.parquet", tmp_path / "feed")
+    assert main([command, str(tmp_path / "feed"), tiny_tables, *names, str(tmp_path / "table")]) == 0
+    kept = spark.read.parquet(str(tmp_path / "table" / "data")).toArrow()
+    assert sum(kept[column].to_pylist()) == pytest.approx(sum(run_sql(statement, tiny_tables)[column].to_pylist()))
+
+
+@pytest.mark.parametrize(
+    ("command", "result", "rest", "key"),
+    [(["generate-batch"], "cells", "refused", "spec_id"), (["solve", "mesh", "vec"], "x", "left_out", "i")],
+    ids=["generate-batch", "solve"],
+)
+def test_what_was_left_out_is_kept_beside_the_result(spark, awkward_tables, tmp_path, command, result, rest, key):
+    arguments = [command[0], awkward_tables, *command[1:], str(tmp_path / "output")]
+    assert main(arguments) == 0
+    done, left_out = (spark.read.parquet(str(tmp_path / "output" / name)).select(key) for name in (result, rest))
+    assert done.count() and left_out.count() and done.intersect(left_out).isEmpty()
+    assert main(arguments) == 1
+
+
+@pytest.mark.parametrize("command", ["candles", "export-transposes", "zoom-candles"])
+def test_a_folder_of_unrelated_files_is_never_replaced(spark, tiny_tables, tmp_path, capsys, command):
+    write_file(tmp_path / "notes.txt", "keep")
+    assert main([command, tiny_tables, str(tmp_path)]) == 1
+    assert "notes.txt" in capsys.readouterr().err
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
+
+
+def test_the_help_says_what_each_report_does(capsys):
+    with pytest.raises(SystemExit):
+        main(["report", "--help"])
+    shown = capsys.readouterr().out
+    assert all(name in shown and report.__doc__ in shown for name, report in reports().items())

@@ -146,3 +146,13 @@ def test_streamed_product_covers_the_cells_seen_so_far(spark, deliver, output):
     assert rows_of(cell_table(spark, output).read()) == [(0, 0, 3.0), (0, 1, 6.0)]
     deliver("matrix_cells", job, [("a", 0, 0, 3.0), ("a", 0, 1, 3.0)], replay=True)
     assert rows_of(cell_table(spark, output).read()) == [(0, 1, 6.0)]
+
+
+def test_a_table_cannot_go_on_with_another_width_or_job(spark, deliver, output):
+    with pytest.raises(ValueError, match="positive"):
+        deliver("trades", lambda feed: market.stream_candles(feed, output, width_ms=0), [trade(1, at("10:00"), 5.0)])
+    deliver("trades", lambda feed: market.stream_candles(feed, output), [])
+    for job in (lambda feed: market.stream_candles(feed, output, 300_000), CutoffPublisher(spark, output).start):
+        with pytest.raises(ValueError, match="was built with"):
+            deliver("trades", job, [trade(2, at("10:01"), 6.0)])
+    assert rows_of(market.read_live_candles(spark, output)) == [("AAA", at("10:00"), 5.0, 5.0, 5.0, 5.0, 1)]
