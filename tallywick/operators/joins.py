@@ -62,8 +62,9 @@ class Salting:
         loads = sizes.selectExpr(*on, "n_left", "n_right", load)
         observation, summed = Observation(), ["n_left", "n_right", "work"]
         observed = loads.observe(observation, *(F.sum(name).alias(name) for name in summed))
-        heaviest = observed.orderBy(F.desc("work")).limit(shares).toArrow()
-        totals = observation.get if heaviest.num_rows else dict.fromkeys(summed, 0)
+        # Light keys are dropped first, or every task would send its heaviest ones to the task that ranks them.
+        heaviest = observed.where(F.col("work") > MIN_TASK_ROWS).orderBy(F.desc("work")).limit(shares).toArrow()
+        totals = {name: total or 0 for name, total in observation.get.items()}
         even = cls(on, **totals, tasks=max(task_count(spark, totals["work"]), min_tasks))
 
         share = max(even.work / shares, MIN_TASK_ROWS)
@@ -110,6 +111,14 @@ class Salting:
         """Join sides that are salted already."""
         return salted_left.join(salted_right, self.keys, how).drop("_salt")
 
+    def join_in_place(self, spread_left: DataFrame, right: DataFrame) -> DataFrame:
+        """Join to a left side that is salted and spread already, moving only ``right``.
+
+        Left to itself, Spark may pick a new partitioning for both sides. That is harmless only if the left is small.
+        """
+        salted = self.right(right)
+        return self.join(spread_left, salted if self.n_left <= BROADCAST_ROWS else self.spread(salted))
+
     def shuffle_join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
         """Salt, spread and merge both sides, whose keys must have the same types. Neither is broadcast."""
         return self.join(self.spread(self.left(left)), self.spread(self.right(right)).hint("merge"), how)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.operators.joins import lookup, task_count
+from tallywick.operators.joins import Salting, lookup, task_count
 from tallywick.operators.matrix.cells import Matrix, sum_cells
 from tallywick.operators.matrix.product import measure_terms, partial_products
 from tallywick.sources.scratch import Snapshot, snapshot
@@ -26,6 +26,8 @@ TILES_PER_SUM = 8
 _COPIES_PER_READ = 16
 # One task copies a tile for about this many of its partners at most.
 PARTNERS_PER_LOT = 256
+# With no more multiplications per cell than this, a join is cheap enough not to look for dense regions.
+_SPARSE_TERMS_PER_CELL = 16
 
 # A tile's *edge* runs along the left operand's rows or the right one's columns; its *layer* is its stretch of
 # the inner index.
@@ -134,6 +136,21 @@ def require_multipliable(left_shape: tuple[int, int], right_shape: tuple[int, in
         raise ValueError(f"cannot multiply a matrix of shape {left_shape} by one of shape {right_shape}")
 
 
+def _tiles_pay(left: Matrix, right: Matrix, terms: Salting, side: int) -> bool:
+    """Whether the products of tiles would hold fewer cells than a join would make terms.
+
+    The shapes can prove that for operands that are dense all over. Dense regions in a larger shape show only
+    in a count of the tiles that have cells.
+    """
+    if terms.work > left.n_rows * right.n_cols * math.ceil(left.n_cols / side):
+        return True
+    if terms.work <= _SPARSE_TERMS_PER_CELL * (terms.n_left + terms.n_right):
+        return False
+    tile = f"i div {side} AS i", f"j div {side} AS j"
+    meetings = measure_terms(left.cells.selectExpr(*tile).distinct(), right.cells.selectExpr(*tile).distinct())
+    return terms.work > meetings.work * min(side, left.n_rows) * min(side, right.n_cols)
+
+
 def multiply_matrices(left: Matrix, right: Matrix, groups: int = 10) -> Matrix:
     """Multiply by tiles if the operands are dense enough for that to pay, and by a join otherwise.
 
@@ -145,8 +162,7 @@ def multiply_matrices(left: Matrix, right: Matrix, groups: int = 10) -> Matrix:
         raise ValueError(f"the number of block groups must be positive, not {groups}")
     side = min(math.ceil(max(*left.shape, right.n_cols, 1) / groups), MAX_TILE_SIDE)
     terms = measure_terms(left.cells, right.cells)
-    most_tiled_rows = left.n_rows * right.n_cols * math.ceil(left.n_cols / side)
-    if terms.work > most_tiled_rows:
+    if _tiles_pay(left, right, terms, side):
         cells = multiply_blocked(left.cells, right.cells, side)
     else:
         cells = sum_cells(partial_products(left.cells, right.cells, terms))

@@ -29,7 +29,7 @@ class LinearMap:
 
     def meet(self, vector: DataFrame) -> DataFrame:
         """Each cell beside the row of ``vector`` whose index is the cell's column."""
-        return self._salting.join(self._cells, self._salting.right(vector.withColumnRenamed("i", "j")))
+        return self._salting.join_in_place(self._cells, vector.withColumnRenamed("i", "j"))
 
     def times(self, vector: DataFrame) -> DataFrame:
         """The product with a vector. Unlike in a cell table, sums of 0 keep their rows."""

@@ -84,7 +84,7 @@ def term_file_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored vocabulary after the catalogued files were merged into it in three batches."""
     path = scratch_path(spark, "vocabulary")
-    jobs.update_vocabulary(_lines(spark, data_dir), _files(spark, data_dir), path, n_batches=3)
+    jobs.update_vocabulary(read_table(spark, data_dir, "text_lines"), _files(spark, data_dir), path, n_batches=3)
     return jobs.vocabulary_table(spark, path).read()
 
 

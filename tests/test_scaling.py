@@ -7,7 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywick.operators.joins import balanced_join, lookup
+from tallywick.operators.matrix.blocked import multiply_matrices
+from tallywick.operators.matrix.cells import Matrix
 from tallywick.operators.matrix.generate import random_matrix
+from tallywick.operators.matrix.linear_map import LinearMap
 from tallywick.operators.matrix.product import multiply
 from tallywick.operators.ordering import with_position
 from tallywick.plans import market, matrices, text
@@ -79,6 +82,29 @@ def test_a_few_cells_meet_a_large_matrix_without_shuffling_it(spark, capsys):
         assert "SortMergeJoin" not in plan_of(product, capsys) and rows_of(product) == [cell]
 
 
+@pytest.mark.parametrize("column", ["id", "if(id % 3 = 0, 0, id)"], ids=["even", "one-long-column"])
+def test_iterations_shuffle_the_vector_but_not_the_matrix(spark, as_if_huge, set_conf, capsys, column):
+    set_conf("spark.sql.shuffle.partitions", "200")
+    cells = spark.range(3_000).selectExpr("id AS i", f"{column} AS j", "2D AS v")
+    vector = spark.range(9_000).groupBy(F.expr("id % 3000 AS i")).agg(F.expr("sum(1D) AS x"))
+    with LinearMap(cells) as matrix:
+        assert rows_of(matrix.times(vector)) == [(i, 6.0) for i in range(3_000)]
+        terms = matrix.meet(vector)
+        above_the_matrix, _ = operators_in(plan_of(terms, capsys)).split("InMemoryTableScan", 1)
+        assert "SortMergeJoin" in above_the_matrix and "Exchange" not in above_the_matrix
+        assert largest_share(terms) < 2.5 / spark.sparkContext.defaultParallelism
+
+
+def test_dense_blocks_in_a_large_empty_shape_are_multiplied_as_tiles(spark, capsys):
+    block = Matrix(spark.range(120**2).selectExpr("id div 120 AS i", "id % 120 AS j", "1D AS v"), 10**9, 10**9)
+    product = multiply_matrices(block, block).cells
+    assert "FlatMapGroupsInArrow" in plan_of(product, capsys)
+    assert rows_of(product) == [(i, j, 120.0) for i in range(120) for j in range(120)]
+
+    scattered = Matrix(block.cells.selectExpr("i * 5000 AS i", "j * 5000 AS j", "v"), *block.shape)
+    assert "FlatMapGroupsInArrow" not in plan_of(multiply_matrices(scattered, scattered).cells, capsys)
+
+
 def test_lines_are_dealt_out_only_if_their_scan_leaves_cores_idle(spark, tmp_path, monkeypatch, capsys):
     one_file = spark.range(200_000, numPartitions=1).selectExpr("1L AS file_id", "id AS line_no", "'a b' AS line")
     one_file.write.parquet(str(tmp_path / "text_lines.parquet"))
