@@ -63,8 +63,10 @@ class Salting:
         observation, summed = Observation(), ["n_left", "n_right", "work"]
         observed = loads.observe(observation, *(F.sum(name).alias(name) for name in summed))
         # Light keys are dropped first, or every task would send its heaviest ones to the task that ranks them.
-        heaviest = observed.where(F.col("work") > MIN_TASK_ROWS).orderBy(F.desc("work")).limit(shares).toArrow()
-        totals = {name: total or 0 for name, total in observation.get.items()}
+        # Each task's first key stays, because Spark may discard what it observed along with an empty result.
+        is_candidate = (F.col("work") > MIN_TASK_ROWS) | (F.monotonically_increasing_id() % 2**33 == 0)
+        heaviest = observed.where(is_candidate).orderBy(F.desc("work")).limit(shares).toArrow()
+        totals = observation.get if heaviest.num_rows else dict.fromkeys(summed, 0)
         even = cls(on, **totals, tasks=max(task_count(spark, totals["work"]), min_tasks))
 
         share = max(even.work / shares, MIN_TASK_ROWS)
