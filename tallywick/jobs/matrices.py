@@ -81,7 +81,7 @@ def multiply_folders(
     parsed = snapshot(scan_matrix_folders(spark, {"first": left, "second": right}), is_one_sided=is_one_sided)
     if parsed.measures["is_one_sided"]:
         logger.warning("the product is empty: one operand must be tagged %s and the other must not", LEFT_TAG)
-    left_cells, right_cells = split_operands(valid_cells(parsed.rows))
+    left_cells, right_cells = (snapshot(cells).rows for cells in split_operands(valid_cells(parsed.rows)))
     product = multiply_matrices(Matrix(left_cells, *left_shape), Matrix(right_cells, *right_shape), groups)
     write_matrix(product, output, PRODUCT_TAG, num_partitions=num_partitions, overwrite=True)
     quarantine_matrix_lines(parsed.rows, f"{output}/quarantine")

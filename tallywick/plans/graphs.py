@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywick.operators.graph import centrality, components, markov, paths, triangles
 from tallywick.operators.graph.edges import edges_of
 from tallywick.operators.matrix.cells import select_matrix
+from tallywick.sources.scratch import snapshot
 from tallywick.sources.tables import read_table
 
 
@@ -12,24 +13,29 @@ def _links(spark: SparkSession, data_dir: str) -> DataFrame:
     return edges_of(select_matrix(read_table(spark, data_dir, "matrix_cells"), "links"))
 
 
+def _stored_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edges for an operator that reads them several times: their repeats are dropped only once."""
+    return snapshot(_links(spark, data_dir)).rows
+
+
 def dominant_eigenvector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's eigenvector centrality and the largest eigenvalue, after 20 iterations."""
-    return centrality.dominant_eigenvector(_links(spark, data_dir), iterations=20)
+    return centrality.dominant_eigenvector(_stored_links(spark, data_dir), iterations=20)
 
 
 def random_walk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of its time that a damped random walk spends at each node, after 20 iterations."""
-    return centrality.random_walk_rank(_links(spark, data_dir), iterations=20, damping=0.85)
+    return centrality.random_walk_rank(_stored_links(spark, data_dir), iterations=20, damping=0.85)
 
 
 def matrix_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected groups of nodes, which are the matrix's independent blocks."""
-    return components.connected_components(_links(spark, data_dir))
+    return components.connected_components(_stored_links(spark, data_dir))
 
 
 def shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's cheapest route to the node with the most incoming edges."""
-    links = _links(spark, data_dir)
+    links = _stored_links(spark, data_dir)
     return paths.shortest_paths(links, paths.most_linked_node(links))
 
 

@@ -29,6 +29,11 @@ def _matrix(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return cells.select_matrix(_cells(spark, data_dir), name)
 
 
+def _operand(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A matrix for an operator that reads it several times: its repeats are dropped only once."""
+    return snapshot(_matrix(spark, data_dir, name)).rows
+
+
 def stored_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """All matrices without their repeats, zeros and unusable values."""
     return cells.present_cells(_cells(spark, data_dir))
@@ -60,7 +65,7 @@ def matrix_add(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sparse_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """``a @ b``, both sparse with very uneven rows and columns."""
-    return product.multiply(_matrix(spark, data_dir, "a"), _matrix(spark, data_dir, "b"))
+    return product.multiply(_operand(spark, data_dir, "a"), _operand(spark, data_dir, "b"))
 
 
 def dense_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +75,7 @@ def dense_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of ``p @ q`` that is within 20% overall."""
-    left, right = _matrix(spark, data_dir, "p"), _matrix(spark, data_dir, "q")
+    left, right = _operand(spark, data_dir, "p"), _operand(spark, data_dir, "q")
     return sketches.approximate_product(left, right, tolerance=0.2)
 
 
@@ -88,13 +93,13 @@ def matrix_vector_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_chain_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """``mesh`` in the basis ``b``: ``b.T @ mesh @ b``."""
-    basis = _matrix(spark, data_dir, "b")
-    return product.multiply_chain(cells.transpose(basis), _matrix(spark, data_dir, "mesh"), basis)
+    basis = _operand(spark, data_dir, "b")
+    return product.multiply_chain(cells.transpose(basis), _operand(spark, data_dir, "mesh"), basis)
 
 
 def gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upper half of ``a.T @ a``."""
-    return product.gram(_matrix(spark, data_dir, "a"))
+    return product.gram(_operand(spark, data_dir, "a"))
 
 
 def matrix_power(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +156,7 @@ def random_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of columns of ``a`` with a cosine of at least one half."""
-    return similarity.similar_columns(_matrix(spark, data_dir, "a"), threshold=0.5)
+    return similarity.similar_columns(_operand(spark, data_dir, "a"), threshold=0.5)
 
 
 def column_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +173,7 @@ def least_squares_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_system_solve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The solution of ``mesh @ x = vec``. Rows without a dominant diagonal are set aside."""
     right_side = cells.row_sums(_matrix(spark, data_dir, "vec"))
-    solution = solve_dominant(_matrix(spark, data_dir, "mesh"), right_side, tolerance=1e-6)
+    solution = solve_dominant(_operand(spark, data_dir, "mesh"), right_side, tolerance=1e-6)
     set_aside(solution.left_out, scratch_path(spark, "left-out-rows"), "rows without a dominant diagonal")
     return solution.x
 

@@ -35,9 +35,14 @@ def test_candles_take_one_shuffle_and_four_columns(spark, tiny_tables, capsys):
     assert "Python" not in plan and "Arrow" not in plan
 
 
-def test_filters_reach_the_scan(spark, tiny_tables, capsys):
+def test_filters_reach_the_scan(spark, tiny_tables, capsys, monkeypatch):
     assert "GreaterThanOrEqual(ts,2019-10-21T00:00)" in plan_of(market.trade_extract(spark, tiny_tables), capsys)
-    assert "EqualTo(matrix,a)" in plan_of(matrices.sparse_matrix_product(spark, tiny_tables), capsys)
+
+    operands = []
+    monkeypatch.setattr(matrices, "snapshot", lambda rows: operands.append(rows) or snapshot(rows))
+    matrices.sparse_matrix_product(spark, tiny_tables)
+    for name, operand in zip("ab", operands, strict=True):
+        assert f"EqualTo(matrix,{name})" in plan_of(operand, capsys)
 
 
 def test_top_words_are_cut_before_the_shuffle(spark, tiny_tables, capsys):
