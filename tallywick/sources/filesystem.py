@@ -24,6 +24,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The absolute URI, by which other libraries and other machines find this path."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -52,14 +56,17 @@ class Location:
     def read_text(self) -> str:
         return self.read_bytes().decode()
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Make or replace a file, and any missing folders above it."""
         stream = self._files.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
     def write_atomically(self, text: str) -> None:
         """Make a new file that is either whole or missing after a stop."""
         draft = Location(self.spark, f"{self.path}.draft")
