@@ -47,9 +47,9 @@ def _log_coded(count: Column, total: Column, kinds: Column, after_escape: Column
 def _trie_level(grams: DataFrame, order: int) -> DataFrame:
     """One level of the context trie, from the ``(key, count)`` of its edges.
 
-    An edge gains its context's ``total`` count and ``kinds`` of bytes, and the log probability of its byte
-    ``after_escape``. That comes from the next shorter context with this context's bytes excluded. A context has at
-    most 256 edges and an edge at most 256 longer ones, so no window or join key here can be large.
+    An edge gains its context's ``total`` count and ``kinds`` of bytes, and if its own count is 0 the log probability
+    of its byte ``after_escape``. That comes from the next shorter context with this context's bytes excluded.
+    A context has at most 256 edges and an edge at most 256 longer ones, so no window or join key here can be large.
     """
     context = Window.partitionBy(F.col("key").bitwiseAND(_ALPHABET**order - 1))
     is_seen = F.col("count") > 0
@@ -68,7 +68,7 @@ def _trie_level(grams: DataFrame, order: int) -> DataFrame:
         F.col("shorter.kinds") - F.col("kinds"),
         F.col("shorter.after_escape"),
     )
-    return level.select(*grams.columns, "total", "kinds", after_escape.alias("after_escape"))
+    return level.select(*grams.columns, "total", "kinds", F.when(~is_seen, after_escape).alias("after_escape"))
 
 
 def _marked_texts(docs: DataFrame, is_training: Column) -> DataFrame:
