@@ -1,8 +1,8 @@
 """A generative model of noisy, correlated voters, which turns their votes into the probability of a label.
 
-Given the label, each voter fires with a probability that depends on one other voter. Which one is the tree of greatest
-conditional mutual information (Chow and Liu, 1968), so voters that repeat each other are not counted twice. Both the
-tree and the probabilities are fitted by expectation maximization on the counts of distinct vote patterns.
+Given the label, each voter fires with a probability that may depend on one other voter. These links form the forest
+of greatest conditional mutual information (Chow and Liu, 1968), so voters that repeat each other are not counted twice.
+Both the forest and the probabilities are fitted by expectation maximization on the counts of distinct vote patterns.
 """
 
 from dataclasses import dataclass
@@ -10,6 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _PSEUDO_COUNT = 0.1
+_MIN_LINK_NATS = 1e-3
 _SETTLED = 1e-6
 _MAX_ROUNDS = 500
 
@@ -18,13 +19,13 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def _spanning_tree(affinity: np.ndarray) -> np.ndarray:
-    """Each node's parent in the tree of greatest total affinity. Node 0 is the root and its own parent."""
+def _spanning_forest(affinity: np.ndarray) -> np.ndarray:
+    """Each node's parent in the forest of greatest total affinity. A root is its own parent."""
     parents, inside = np.zeros(len(affinity), np.int64), np.arange(len(affinity)) == 0
     while not inside.all():
         crossing = np.where(inside[:, None] & ~inside, affinity, -np.inf)
         parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[child], inside[child] = parent, True
+        parents[child], inside[child] = parent if crossing.max() > 0 else child, True
     return parents
 
 
@@ -62,10 +63,12 @@ class LabelModel:
         pairs = np.stack([states.T * own @ states for own in counts.T]).reshape(2, n, 2, n, 2) + _PSEUDO_COUNT
         joint = pairs / pairs.sum(axis=(2, 4), keepdims=True)
         own, other = joint.sum(axis=4, keepdims=True), joint.sum(axis=2, keepdims=True)
-        parents = _spanning_tree((pairs * np.log(joint / (own * other))).sum(axis=(0, 2, 4)))
-        likelihoods = (joint / other)[:, np.arange(n), :, parents, :].swapaxes(0, 1)
-        likelihoods[:, 0] = own[:, 0, :, 0]
         totals = counts.sum(axis=0) + _PSEUDO_COUNT
+        # A link has to pass the Bayesian information criterion, and to matter.
+        gains = (pairs * np.log(joint / (own * other))).sum(axis=(0, 2, 4))
+        parents = _spanning_forest(gains - max(np.log1p(totals.sum()), _MIN_LINK_NATS * totals.sum()))
+        given = np.where(np.eye(n, dtype=bool)[:, None, :, None], own, joint / other)
+        likelihoods = given[:, np.arange(n), :, parents, :].swapaxes(0, 1)
         return cls(totals / totals.sum(), parents, likelihoods)
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
