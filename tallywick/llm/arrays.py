@@ -89,10 +89,10 @@ def stretches(offsets: np.ndarray, size: int) -> Iterator[slice]:
     return itertools.starmap(slice, itertools.pairwise(run_offsets(weights // size).tolist()))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that each part has about ``size`` bytes in its ``text`` column."""
+def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that each part has about ``SLICE_BYTES`` in its ``text`` column."""
     for batch in batches:
-        yield from (batch[rows] for rows in stretches(unpack(batch["text"])[1], size))
+        yield from (batch[rows] for rows in stretches(unpack(batch["text"])[1], SLICE_BYTES))
 
 
 def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:

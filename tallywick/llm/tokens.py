@@ -4,6 +4,7 @@ import itertools
 import json
 import os
 from dataclasses import dataclass
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -11,12 +12,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallywick.llm.arrays import byte_class, in_class, pack, unpack
+from tallywick.llm.arrays import byte_class, hash_spans, in_class, offsets_of, pack, unpack
 
-# How much text to give an encoder at a time, and the most bytes of pieces whose ids it remembers.
-ENCODED_BYTES = 4 * 2**20
-REMEMBERED_BYTES = 7 * 2**20
-_PIECES_PER_CALL = 4_096
+# An encoder starts afresh when the pieces whose ids it remembers have this many bytes.
+REMEMBERED_BYTES = 12 * 2**20
+_SLOTS = 2**22
+_PIECES_PER_CALL = 2_048
 
 _SPACE = byte_class(rb"[ \n]")
 _VISIBLE = byte_class(rb"[!-~]")
@@ -69,13 +70,16 @@ def _cuts_words(definition: dict) -> bool:
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """Where the byte-level word pattern ends a match whatever surrounds the place.
 
-    That is before white space that follows something visible, and before punctuation that follows a letter or digit.
+    That is before white space that follows something visible, before punctuation that follows a letter or digit, and
+    on both sides of a line feed that something visible follows.
     """
     visible, alphanumeric = in_class(data, _VISIBLE), in_class(data, _ALPHANUMERIC)
-    ends_visible = visible.copy()
-    ends_visible[1:] |= in_class(data[:-1], _TWO_BYTE_LEAD)
+    ends_visible, leads = visible.copy(), in_class(data, _TWO_BYTE_LEAD)
+    ends_visible[1:] |= leads[:-1]
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = ends_visible[:-1] & in_class(data[1:], _SPACE) | alphanumeric[:-1] & (visible & ~alphanumeric)[1:]
+    feeds = np.flatnonzero((data[:-1] == ord("\n")) & (visible | leads)[1:])
+    cuts[feeds] = cuts[feeds + 1] = True
     return cuts
 
 
@@ -100,35 +104,38 @@ class Encoder:
         is_cut = _safe_cuts(data) if self._vocabulary.cuts_words else np.zeros(len(data) + 1, bool)
         is_cut[borders] = True
         cuts = np.flatnonzero(is_cut)
-        ids, piece_offsets = unpack(self._ids_of(pack(data, cuts, pa.string())), self._vocabulary.dtype)
+        ids, piece_offsets = unpack(self._ids_between(data, cuts), self._vocabulary.dtype)
         offsets = piece_offsets[np.searchsorted(cuts, borders)]
         return np.insert(ids, offsets[1:], self._vocabulary.end_id), offsets + np.arange(len(offsets))
 
     def _forget(self) -> None:
-        self._pieces, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._pieces, self._ids, self._entry_in_slot = pa.array([""]), pa.array([b""]), np.zeros(_SLOTS, np.int32)
 
-    def _ids_of(self, pieces: pa.StringArray) -> pa.BinaryArray:
+    def _ids_between(self, data: np.ndarray, cuts: np.ndarray) -> pa.BinaryArray:
+        """The ids of each piece. Its hash proposes a remembered piece, which counts only if the bytes are equal."""
         if self._pieces.nbytes > REMEMBERED_BYTES:
             self._forget()
-        # Known pieces come first and are distinct, so they keep their numbers.
-        n_known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        self._pieces = numbered.dictionary
-        calls = range(n_known, len(self._pieces), _PIECES_PER_CALL)
-        fresh = (self._tokenize(self._pieces.slice(first, _PIECES_PER_CALL)) for first in calls)
-        self._ids = pa.concat_arrays([self._ids, *fresh])
-        return self._ids.take(numbered.indices[n_known:])
+        pieces, slots = pack(data, cuts, pa.string()), hash_spans(data, cuts[:-1], cuts[1:]) & (_SLOTS - 1)
+        entries = self._entry_in_slot[slots.view(np.int64)]
+        missed = np.flatnonzero(pc.not_equal(self._pieces.take(entries), pieces))
+        fresh = pieces.take(missed).dictionary_encode()
+        entries[missed] = self._entry_in_slot[slots[missed]] = len(self._pieces) + fresh.indices.to_numpy()
+        calls = range(0, len(fresh.dictionary), _PIECES_PER_CALL)
+        fresh_ids = (self._tokenize(fresh.dictionary.slice(first, _PIECES_PER_CALL)) for first in calls)
+        self._pieces = pa.concat_arrays([self._pieces, fresh.dictionary])
+        self._ids = pa.concat_arrays([self._ids, *fresh_ids])
+        return self._ids.take(entries)
 
     def _tokenize(self, pieces: pa.StringArray) -> pa.BinaryArray:
-        """A plain word goes straight to the tokenizer's model, which takes a third of the time of its whole chain."""
-        data, borders = unpack(pieces)
-        spelled, merge = _BYTE_LETTERS[data].tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
-        is_word = pc.and_(pc.match_substring_regex(pieces, _PLAIN_WORD), self._vocabulary.cuts_words).to_pylist()
-        ids, offsets = [], [0]
-        for place, (start, end) in enumerate(itertools.pairwise(borders.tolist())):
-            if is_word[place]:
-                ids += [token.id for token in merge(spelled[start:end])]
-            else:
-                ids += self._tokenizer.encode(pieces[place].as_py(), add_special_tokens=False).ids
-            offsets.append(len(ids))
-        return pack(np.array(ids, self._vocabulary.dtype), np.array(offsets))
+        """Plain words go straight to the tokenizer's model, which takes a fraction of the time of its whole chain."""
+        is_word = pc.and_(pc.match_substring_regex(pieces, _PLAIN_WORD), self._vocabulary.cuts_words)
+        ended, _ = unpack(pc.binary_join_element_wise(pieces.filter(is_word), "", "."))
+        spelled = _BYTE_LETTERS[ended].tobytes().decode("utf-16-le").split(".")[:-1]
+        of_words = list(map(self._tokenizer.model.tokenize, spelled))
+        others = pieces.filter(pc.invert(is_word)).to_pylist()
+        of_others = [self._tokenizer.encode(piece, add_special_tokens=False).ids for piece in others]
+
+        ids = itertools.chain(map(attrgetter("id"), itertools.chain(*of_words)), *of_others)
+        lengths = np.fromiter(map(len, of_words + of_others), np.int64)
+        words_first = pack(np.fromiter(ids, self._vocabulary.dtype), offsets_of(lengths))
+        return words_first.take(pc.sort_indices(pc.sort_indices(pc.invert(is_word))))
