@@ -1,25 +1,37 @@
 """Small files and folders on any file system that Spark can reach.
 
 DataFrame writers only make folders of part files. Size files, settings files and batch records are single
-small files, so they go through the Hadoop file system API instead.
+small files, so they go through the file system clients of Spark's JVM instead, with the same settings and credentials.
 """
 
+import functools
 import re
 
+from py4j.java_gateway import JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 # What Spark's writers put beside their output, or leave behind when they are stopped.
 _WRITER_NAMES = r"_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc"
 
 
+@functools.lru_cache(maxsize=1)
+def _file_access(context: SparkContext) -> tuple[JavaObject, JavaObject]:
+    """Spark's parser of paths, and the file system settings that it hands to its tasks."""
+    paths = getattr(context._jvm, "org.apache.spark.paths.SparkPath")
+    settings = getattr(context._jvm, "org.apache.spark.util.SerializableConfiguration").broadcast(context._jsc.sc())
+    return paths.fromPathString, settings.value().value()
+
+
 class Location:
     """A path on a local disk, HDFS or an object store. ``location / "name"`` is a child path."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        parse, settings = _file_access(spark.sparkContext)
+        self._path = parse(self.path).toPath()
+        self._files = self._path.getFileSystem(settings)
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
