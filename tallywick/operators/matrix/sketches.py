@@ -1,4 +1,4 @@
-"""Randomized shortcuts: shorter rows, and products from a sample of the inner index."""
+"""Random projections, which shorten the rows of a matrix."""
 
 import math
 from collections.abc import Iterator
@@ -8,15 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.functions.arrays import dot, from_numpy_rows, to_numpy_rows
-from tallywick.functions.numbers import hashed_uniform
-from tallywick.operators.joins import Salting, lookup
-from tallywick.operators.matrix.blocked import multiply_blocked
-from tallywick.operators.matrix.cells import transpose
-from tallywick.sources.scratch import Snapshot, snapshot
-
-# The side of the small random image of a product on which sample sizes are tried out.
-_TRIAL_SIDE = 64
+from tallywick.functions.arrays import from_numpy_rows, to_numpy_rows
+from tallywick.operators.joins import Salting
 
 
 def project_rows(cells: DataFrame, dimensions: int = 128, seed: int = 0) -> DataFrame:
@@ -49,60 +42,3 @@ def project_rows(cells: DataFrame, dimensions: int = 128, seed: int = 0) -> Data
     zeros = F.array_repeat(F.lit(0.0), dimensions)
     total = F.aggregate(F.collect_list("projected"), zeros, lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
     return pieces.groupBy("i").agg(total.alias("projected"))
-
-
-def _smallest_sample(terms: Snapshot, tolerance: float) -> float:
-    """The least expected sample size whose estimate is within ``tolerance`` on the product's small image."""
-    # From a term or two up to nine tenths of them all, each size a third above the one before.
-    sizes = 0.9 * terms.n_rows * 0.75 ** np.arange(math.floor(math.log(terms.n_rows + 1, 4 / 3)))[::-1]
-    total = terms.measures["total"]
-
-    def try_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The exact image comes first, then the error of each size's estimate.
-        images = np.zeros((1 + len(sizes), _TRIAL_SIDE, _TRIAL_SIDE))
-        for batch in batches:
-            left, right = (to_numpy_rows(batch[name]) for name in ("left", "right"))
-            exact = left.T @ right
-            images[0] += exact
-            for image, size in zip(images[1:], sizes, strict=True):
-                chance = np.minimum(size * batch["weight"].to_numpy() / total, 1)
-                taken = batch["luck"].to_numpy() < chance
-                image += (left[taken].T / chance[taken]) @ right[taken] - exact
-        yield pa.record_batch({"trial": np.arange(len(images)), "x": from_numpy_rows(images.reshape(len(images), -1))})
-
-    entries = terms.rows.mapInArrow(try_out, "trial bigint, x array<double>").select("trial", F.posexplode("x"))
-    summed = entries.groupBy("trial", "pos").agg(F.sum("col").alias("v"))
-    norms = dict(summed.groupBy("trial").agg(F.expr("sqrt(sum(v * v))")).collect())
-    good = (size for trial, size in enumerate(sizes.tolist(), 1) if norms[trial] <= tolerance * norms[0])
-    return next(good, math.inf)
-
-
-def sample_inner_indexes(left: DataFrame, right: DataFrame, tolerance: float, seed: int) -> DataFrame:
-    """The inner indexes ``k`` that :func:`approximate_product` keeps, with the ``scale`` of their terms."""
-    columns = project_rows(transpose(left), _TRIAL_SIDE, seed).toDF("k", "left")
-    rows = project_rows(right, _TRIAL_SIDE, seed + 1).toDF("k", "right")
-    weight = F.sqrt(dot("left", "left")) * F.sqrt(dot("right", "right"))
-    weighted = columns.join(rows, "k").withColumns({"weight": weight, "luck": hashed_uniform(F.lit(seed), "k")})
-    terms = snapshot(weighted, total=F.sum("weight"))
-    # The image shows the error only roughly, so it has to look half as large as is allowed.
-    size = _smallest_sample(terms, tolerance / 2)
-    chance = F.least(size * F.col("weight") / terms.measures["total"], F.lit(1.0))
-    return terms.rows.where(F.col("luck") < chance).select("k", (1 / chance).alias("scale"))
-
-
-def approximate_product(left: DataFrame, right: DataFrame, tolerance: float = 0.2, seed: int = 0) -> DataFrame:
-    """Estimate a dense product to a relative error of ``tolerance`` in the Frobenius norm.
-
-    A product is the sum over k of column k times row k. These terms are sampled in proportion to their size
-    and scaled to be unbiased (Drineas, Kannan and Mahoney, 2006). How many are needed depends on how much
-    they cancel, so sizes are tried out on a small random image of the product first. If no sample is good
-    enough, every term is taken and the result is exact.
-    """
-    kept = sample_inner_indexes(left, right, tolerance, seed).orderBy("k")
-    # Closing the gaps between the kept indexes keeps the tiles dense.
-    sample = snapshot(kept.withColumn("slot", F.monotonically_increasing_id()))
-    thin_left = lookup(left.withColumnRenamed("j", "k"), sample, ["k"])
-    thin_right = lookup(right.withColumnRenamed("i", "k"), sample, ["k"])
-    return multiply_blocked(
-        thin_left.selectExpr("i", "slot AS j", "v * scale AS v"), thin_right.selectExpr("slot AS i", "j", "v")
-    )

@@ -10,11 +10,12 @@ from tallywick.operators.joins import lookup
 from tallywick.operators.matrix import audit, cells, generate, product, regression, similarity, sketches, svd
 from tallywick.operators.matrix.blocked import multiply_blocked
 from tallywick.operators.matrix.factorization import LowRankModel
+from tallywick.operators.matrix.sampled_product import approximate_product
 from tallywick.operators.matrix.solvers import solve_dominant
 from tallywick.sources.matrix_files import format_cells, parse_matrix_lines, read_matrix_lines
 from tallywick.sources.quarantine import set_aside
 from tallywick.sources.scratch import scratch_path, snapshot
-from tallywick.sources.tables import read_line_table, read_parquet, read_table
+from tallywick.sources.tables import read_parquet, read_table
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def net_cell_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_operands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The left and right operand that the product job makes of the raw matrix lines."""
-    lines = lookup(read_line_table(spark, data_dir, "matrix_lines"), _shapes(spark, data_dir), ["matrix"])
+    lines = lookup(read_table(spark, data_dir, "matrix_lines"), _shapes(spark, data_dir), ["matrix"])
     parsed = snapshot(parse_matrix_lines(lines).select("tag", "i", "j", "v", "reason")).rows
     left, right = cells.split_operands(parsed.where(F.isnull("reason")))
     return left.selectExpr("'left' AS operand", "*").union(right.selectExpr("'right'", "*"))
@@ -76,7 +77,7 @@ def dense_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of ``p @ q`` that is within 20% overall."""
     left, right = _operand(spark, data_dir, "p"), _operand(spark, data_dir, "q")
-    return sketches.approximate_product(left, right, tolerance=0.2)
+    return approximate_product(left, right, tolerance=0.2)
 
 
 def masked_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +137,7 @@ def matrix_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of raw matrix lines that are malformed, out of bounds, repeated or zero."""
-    findings = audit.audit_matrix_lines(read_line_table(spark, data_dir, "matrix_lines"), _shapes(spark, data_dir))
+    findings = audit.audit_matrix_lines(read_table(spark, data_dir, "matrix_lines"), _shapes(spark, data_dir))
     path = scratch_path(spark, "doubtful-matrix-lines")
     set_aside(findings, path, "matrix lines")
     return read_parquet(spark, findings.schema, path)

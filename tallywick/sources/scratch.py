@@ -4,7 +4,7 @@ Writing a table there cuts its lineage, survives the loss of executors and tells
 application's tables lie in one new subfolder, which goes away when the application ends.
 """
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -30,15 +30,18 @@ _scope: ContextVar[list[OwnedFolder]] = ContextVar("scratch_scope")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may do without one. It uses the folder that the environment variable ``TALLYWICK_SCRATCH_DIR``
+    names, or else its warehouse.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallywick-"))
-    return context.getCheckpointDir()
+    return os.environ.get("TALLYWICK_SCRATCH_DIR") or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def _application_folder(spark: SparkSession) -> str:

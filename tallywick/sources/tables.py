@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallywick.sources.filesystem import Location
-
 SCHEMAS = {
     "trades": (
         "deal_id bigint, symbol string, trading_system string, side string, "
@@ -31,12 +29,6 @@ SCHEMAS = {
     ),
 }
 
-# A table of lines is dealt out to all cores if it has at least the first size, and at most the second per core.
-# Spark gives a scan task no less than 4 MB, so such a table would leave half the cores or more idle.
-MIN_DEALT_BYTES = 2**20
-MAX_DEALT_BYTES_PER_CORE = 2 * 2**20
-_LINES_PER_STRETCH = 1_024
-
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, which the optimizer removes from any union or join."""
@@ -52,16 +44,3 @@ def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) ->
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the tables of ``SCHEMAS``."""
     return read_parquet(spark, SCHEMAS[name], f"{data_dir}/{name}.parquet")
-
-
-def read_line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of ``file_id, line_no, line`` whose lines are to be tokenized or parsed.
-
-    That costs far more than moving them, so a table whose scan is too small to occupy the cores is dealt out
-    first, in stretches of consecutive lines that share a long file among tasks. A large table is not shuffled.
-    """
-    lines, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    size = Location(spark, f"{data_dir}/{name}.parquet").size_in_bytes()
-    if MIN_DEALT_BYTES <= size <= cores * MAX_DEALT_BYTES_PER_CORE:
-        return lines.repartition(cores, "file_id", F.expr(f"line_no div {_LINES_PER_STRETCH}"))
-    return lines

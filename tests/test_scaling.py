@@ -1,5 +1,6 @@
 """The properties of plans and partitions that the operators rely on for large data."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,7 +15,6 @@ from tallywick.operators.matrix.linear_map import LinearMap
 from tallywick.operators.matrix.product import multiply
 from tallywick.operators.ordering import with_position
 from tallywick.plans import market, matrices, text
-from tallywick.sources import tables
 from tallywick.sources.scratch import checkpoint_root, scratch_scope, snapshot
 from tests.helpers import plan_of, rows_of
 
@@ -110,14 +110,9 @@ def test_dense_blocks_in_a_large_empty_shape_are_multiplied_as_tiles(spark, caps
     assert "FlatMapGroupsInArrow" not in plan_of(multiply_matrices(scattered, scattered).cells, capsys)
 
 
-def test_lines_are_dealt_out_only_if_their_scan_leaves_cores_idle(spark, tmp_path, monkeypatch, capsys):
-    one_file = spark.range(200_000, numPartitions=1).selectExpr("1L AS file_id", "id AS line_no", "'a b' AS line")
-    one_file.write.parquet(str(tmp_path / "text_lines.parquet"))
-    monkeypatch.setattr(tables, "MIN_DEALT_BYTES", 0)
-    dealt = tables.read_line_table(spark, str(tmp_path), "text_lines")
-    assert dealt.count() == 200_000 and largest_share(dealt) < 2.5 / spark.sparkContext.defaultParallelism
-    monkeypatch.setattr(tables, "MAX_DEALT_BYTES_PER_CORE", 0)
-    assert "Exchange" not in plan_of(tables.read_line_table(spark, str(tmp_path), "text_lines"), capsys)
+def test_a_word_count_shuffles_only_partial_counts_at_any_size(spark, capsys):
+    plan = plan_of(text.word_count(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")), capsys)
+    assert operators_in(plan).count("Exchange") == 1 and "partial_count" in plan
 
 
 def test_positions_run_on_across_partitions(spark, set_conf, capsys):
@@ -142,7 +137,17 @@ def test_a_scope_frees_only_what_was_made_inside_it(spark):
     assert outer.folder.exists() and not inner.folder.exists()
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_local_session_uses_the_folder_that_it_is_given_or_its_warehouse(monkeypatch):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "warehouse"})
+    monkeypatch.setenv("TALLYWICK_SCRATCH_DIR", "given")
+    assert checkpoint_root(session) == "given"
+    monkeypatch.delenv("TALLYWICK_SCRATCH_DIR")
+    assert checkpoint_root(session) == "warehouse"
