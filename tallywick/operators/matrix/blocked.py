@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.operators.joins import Salting, lookup, task_count
+from tallywick.operators.matrix.cancellation import OperandSurvey, sum_carefully
 from tallywick.operators.matrix.cells import Matrix, sum_cells
 from tallywick.operators.matrix.product import measure_terms, partial_products
 from tallywick.sources.scratch import Snapshot, snapshot
@@ -46,14 +47,6 @@ def _pack_tiles(cells: DataFrame, side: int) -> DataFrame:
     return tiles.select(*_TILE_KEY, "cells.place", "cells.v")
 
 
-def _store_tiles(cells: DataFrame, side: int | None) -> tuple[Snapshot, int]:
-    """The packed tiles and their side. Choosing a side takes one more pass, to count the cells."""
-    if side is not None:
-        return snapshot(_pack_tiles(cells, side), mean_cells=F.expr("nvl(avg(size(v)), 0)")), side
-    with snapshot(cells) as counted:
-        return _store_tiles(counted.rows, min(max(math.isqrt(counted.n_rows) // 6, MIN_TILE_SIDE), MAX_TILE_SIDE))
-
-
 def _unpack_tile(tiles: pa.Table, row: int, side: int) -> np.ndarray:
     """A tile as a dense array with the inner index across, cut off after its last cell."""
     edge, k = np.divmod(tiles["place"][row].values.to_numpy(), side)
@@ -62,17 +55,22 @@ def _unpack_tile(tiles: pa.Table, row: int, side: int) -> np.ndarray:
     return dense
 
 
-def _sum_of_products(tiles: pa.Table, side: int) -> pa.Table:
-    """The cells that a few layers, each with one left and one right tile, add to one tile of the result."""
-    total = np.zeros((side, side))
+def _sum_of_products(tiles: pa.Table, side: int, rounds: bool) -> pa.Table:
+    """The cells that a few layers, each with one left and one right tile, add to one tile of the result.
+
+    If anything ``rounds``, every cell with a term comes out, with the sum of its terms' absolute values.
+    """
+    views = {"v": np.asarray, "magnitude": np.abs} if rounds else {"v": np.asarray}
+    totals = np.zeros((len(views), side, side))
     pairs = np.lexsort((tiles["is_left"].to_numpy(), tiles["layer"].to_numpy())).reshape(-1, 2)
     for pair in pairs:
         right, left = (_unpack_tile(tiles, row, side) for row in pair)
         depth = min(left.shape[1], right.shape[1])
-        total[: len(left), : len(right)] += left[:, :depth] @ right[:, :depth].T
-    i, j = np.nonzero(total)
+        for total, view in zip(totals, views.values(), strict=True):
+            total[: len(left), : len(right)] += view(left[:, :depth]) @ view(right[:, :depth]).T
+    i, j = np.nonzero(totals[-1])
     first_i, first_j = tiles["first_i"][0].as_py(), tiles["first_j"][0].as_py()
-    return pa.table({"i": i + first_i, "j": j + first_j, "v": total[i, j]})
+    return pa.table([i + first_i, j + first_j, *(total[i, j] for total in totals)], ["i", "j", *views])
 
 
 def _copy_to_partners(tiles: Snapshot) -> tuple[DataFrame, int]:
@@ -106,14 +104,16 @@ def multiply_blocked(left: DataFrame, right: DataFrame, tile_side: int | None =
     """The product of two matrices with dense regions. The tiling never changes which cells come out.
 
     A tile is sent only to the tiles of the other operand that exist, so empty regions cost nothing. By
-    default tiles grow with the operands, as larger tiles are copied less often.
+    default tiles grow with the operands, as larger tiles are copied less often. Both are read more than once.
     """
     if tile_side is not None and not 1 <= tile_side <= MAX_TILE_SIDE:
         raise ValueError(f"a tile's side must be from 1 to {MAX_TILE_SIDE}, not {tile_side}")
     both = left.selectExpr("true AS is_left", "i AS edge", "j AS k", "v").union(
         right.selectExpr("false", "j", "i", "v")
     )
-    tiles, side = _store_tiles(both, tile_side)
+    n_cells, rounds = OperandSurvey.of(left, right)
+    side = tile_side or min(max(math.isqrt(n_cells) // 6, MIN_TILE_SIDE), MAX_TILE_SIDE)
+    tiles = snapshot(_pack_tiles(both, side), mean_cells=F.expr("nvl(avg(size(v)), 0)"))
     copies, tasks = _copy_to_partners(tiles)
     routed = copies.selectExpr(
         "if(is_left, edge_start, partner) AS first_i",
@@ -126,8 +126,9 @@ def multiply_blocked(left: DataFrame, right: DataFrame, tile_side: int | None =
     )
     key = ["first_i", "first_j", "first_layer"]
     groups = routed.repartition(tasks, *key).groupBy(*key)
-    sums = groups.applyInArrow(lambda group: _sum_of_products(group, side), "i bigint, j bigint, v double")
-    return sum_cells(sums)
+    schema = "i bigint, j bigint, v double" + (", magnitude double" if rounds else "")
+    sums = groups.applyInArrow(lambda group: _sum_of_products(group, side, rounds), schema)
+    return sum_carefully(sums, TILES_PER_SUM * side, left, right) if rounds else sum_cells(sums)
 
 
 def require_multipliable(left_shape: tuple[int, int], right_shape: tuple[int, int]) -> None:
@@ -155,7 +156,7 @@ def multiply_matrices(left: Matrix, right: Matrix, groups: int = 10) -> Matrix:
     """Multiply by tiles if the operands are dense enough for that to pay, and by a join otherwise.
 
     ``groups`` is the number of tiles along the longest side; there are more where a tile would not fit in
-    memory. Both operands are read more than once.
+    memory. Neither it nor the route changes which cells come out. Both operands are read more than once.
     """
     require_multipliable(left.shape, right.shape)
     if groups < 1:
@@ -164,6 +165,9 @@ def multiply_matrices(left: Matrix, right: Matrix, groups: int = 10) -> Matrix:
     terms = measure_terms(left.cells, right.cells)
     if _tiles_pay(left, right, terms, side):
         cells = multiply_blocked(left.cells, right.cells, side)
+    elif OperandSurvey.of(left.cells, right.cells).rounds:
+        products = partial_products(left.cells, right.cells, terms).withColumn("magnitude", F.abs("v"))
+        cells = sum_carefully(products, 1, left.cells, right.cells)
     else:
         cells = sum_cells(partial_products(left.cells, right.cells, terms))
     return Matrix(cells, left.n_rows, right.n_cols)

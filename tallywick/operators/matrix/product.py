@@ -44,8 +44,8 @@ def multiply_chain(first: DataFrame, second: DataFrame, *more: DataFrame) -> Dat
     return product
 
 
-def multiply_masked(left: DataFrame, right: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Only those cells of a product whose coordinates ``(i, j)`` are in ``wanted``, which holds each once.
+def masked_products(left: DataFrame, right: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The terms of those cells of a product whose coordinates ``(i, j)`` are in ``wanted``, which holds each once.
 
     A cell is the dot product of a row and a column. The shorter of the two is walked and looked up in the
     other, so a wanted cell costs little even in a very long column, and the rest of the product costs nothing.
@@ -58,7 +58,12 @@ def multiply_masked(left: DataFrame, right: DataFrame, wanted: DataFrame) -> Dat
 
     along_rows = lookup(balanced_join(walks.where("along_row"), xs.rows, ["i"]), ys, ["k", "j"])
     along_columns = lookup(balanced_join(walks.where("NOT along_row"), ys.rows, ["j"]), xs, ["i", "k"])
-    return sum_cells(along_rows.unionByName(along_columns).selectExpr("i", "j", "x * y AS v"))
+    return along_rows.unionByName(along_columns).selectExpr("i", "j", "x * y AS v")
+
+
+def multiply_masked(left: DataFrame, right: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Only the ``wanted`` cells of a product; see :func:`masked_products`."""
+    return sum_cells(masked_products(left, right, wanted))
 
 
 def multiply_vector(cells: DataFrame, vector: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tallywick.operators.joins import lookup
 from tallywick.operators.matrix.cells import transpose
 from tallywick.operators.matrix.linear_map import LinearMap
 from tallywick.operators.matrix.product import partial_products
-from tallywick.operators.matrix.solvers import minimize_residual
+from tallywick.operators.matrix.solvers import minimize_squares
 from tallywick.operators.matrix.tall import triangular_factor
 from tallywick.sources.scratch import snapshot
 
@@ -71,20 +71,31 @@ def covariance(cells: DataFrame) -> DataFrame:
 
 
 def _wide_least_squares(cells: DataFrame, labels: DataFrame) -> DataFrame:
-    """Conjugate residuals on the normal equations, with all columns scaled to length 1."""
-    ones = cells.select("i").distinct().select("i", F.lit(INTERCEPT), F.lit(1.0))
-    design = cells.selectExpr("i", "string(j) AS j", "v").union(ones)
-    lengths = snapshot(design.groupBy("j").agg(F.expr("sqrt(sum(v * v)) AS length"), F.count("*").alias("n")))
-    unit = lookup(design, lengths, ["j"], frequency="n").selectExpr("i", "j", "v / length AS v")
-    with snapshot(unit) as stored, LinearMap(stored.rows) as there, LinearMap(transpose(stored.rows)) as back:
-        weights = minimize_residual(lambda vector: back.times(there.times(vector)), back.times(labels), 1e-9)
-    return weights.toDF("j", "x").join(lengths.rows, "j").selectExpr("j AS term", "x / length AS weight")
+    """An iterative fit on columns of length 1.
+
+    A full column may be all but constant, and so all but equal to the intercept's. Taking one of its own values off
+    it leaves what varies, without rounding. Any other column has zeros, and so a wide spread.
+    """
+    targets = snapshot(labels.join(cells.select("i").distinct(), "i"))
+    shift = F.expr(f"if(count(*) = {targets.n_rows}, min(v), 0) AS shift")
+    shifts = snapshot(cells.groupBy("j").agg(F.count("*").alias("n"), shift))
+    shifted = lookup(cells, shifts, ["j"], frequency="n").selectExpr("i", "string(j) AS j", "v - shift AS v")
+    design = shifted.union(targets.rows.select("i", F.lit(INTERCEPT), F.lit(1.0)))
+    length = F.expr("nvl(nullif(sqrt(sum(v * v)), 0), 1) AS length")
+    lengths = snapshot(design.groupBy("j").agg(length, F.count("*").alias("n")))
+    with snapshot(lookup(design, lengths, ["j"], frequency="n").selectExpr("i", "j", "v / length AS v")) as unit:
+        solved = minimize_squares(unit.rows, targets.rows)
+    weights = solved.toDF("j", "x").join(lengths.rows, "j").selectExpr("j AS term", "x / length AS weight")
+    taken_off = weights.join(shifts.rows.selectExpr("string(j) AS term", "shift"), "term")
+    made_up = taken_off.select(F.lit(INTERCEPT), -F.col("weight") * F.col("shift"))
+    return weights.union(made_up).groupBy("term").agg(F.sum("weight").alias("weight"))
 
 
 def least_squares(cells: DataFrame, labels: DataFrame) -> DataFrame:
     """Fit ``labels (i, x)`` to the rows that have both cells and a label: ``(term, weight)``.
 
-    The terms are the column numbers and ``intercept``. Dependent columns share their weight.
+    The terms are the column numbers and ``intercept``. Dependent columns share their weight. A wide fit that does
+    not reach the least squared error raises ``NotConvergedError``.
     """
     training = snapshot(lookup(cells, labels.select("i"), ["i"], "semi"))
     if not training.n_rows:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.operators.joins import lookup
+from tallywick.operators.matrix.cells import transpose
 from tallywick.operators.matrix.linear_map import LinearMap
 from tallywick.sources.scratch import snapshot
 
@@ -63,6 +64,38 @@ def minimize_residual(
     raise NotConvergedError(f"no solution within a tolerance of {tolerance:g} after {len(lengths)} iterations")
 
 
+def minimize_squares(
+    cells: DataFrame, labels: DataFrame, tolerance: float = 1e-12, max_iterations: int = 1_000
+) -> DataFrame:
+    """The weights ``(i, x)`` of the columns that bring ``cells`` nearest to ``labels``, which has all their rows.
+
+    This is CGLS: conjugate gradients that keep the residual of the rows themselves. It stops when the residual is at
+    right angles to the columns within ``tolerance``. The squared error then exceeds the least possible by a share of
+    at most ``(tolerance / s)**2``, where s is the least non-zero singular value. It also stops at an exact fit, and
+    otherwise raises :class:`NotConvergedError`.
+    """
+    squares = {name: F.expr(f"sum({name} * {name})") for name in ("residual", "image")}
+    steepness = F.expr("sum(slope * slope)")
+    with LinearMap(cells) as there, LinearMap(transpose(cells)) as back:
+        rows = snapshot(labels.selectExpr("i", "x AS residual", "0D AS image"), **squares)
+        start = back.times(labels).selectExpr("i", "0D AS x", "x AS slope", "0D AS direction")
+        columns = snapshot(start, slope=steepness)
+        exact_fit, step, turn = 1e-28 * rows.measures["residual"], 0.0, 0.0
+        for _ in range(max_iterations):
+            turned = columns.rows.selectExpr("i", "x", f"slope + {turn}D * direction AS direction")
+            image = there.times(turned.selectExpr("i", "direction AS x")).toDF("i", "image")
+            residual = rows.rows.selectExpr("i", f"residual - {step}D * image AS residual")
+            rows, slope = rows.advance(residual.join(image, "i"), **squares), columns.measures["slope"]
+            if slope <= tolerance**2 * rows.measures["residual"] or rows.measures["residual"] <= exact_fit:
+                return columns.rows.select("i", "x")
+            step = slope / rows.measures["image"]
+            slopes = back.times(rows.rows.selectExpr("i", f"residual - {step}D * image AS x")).toDF("i", "slope")
+            moved = turned.selectExpr("i", f"x + {step}D * direction AS x", "direction")
+            columns = columns.advance(moved.join(slopes, "i"), slope=steepness)
+            turn = columns.measures["slope"] / slope
+    raise NotConvergedError(f"the squared error is not at its least after {max_iterations} iterations")
+
+
 class Solution(NamedTuple):
     """The solution ``(i, x)`` and the rows left out of the system, ``(i, diagonal, off_diagonal)``."""
 

@@ -1,16 +1,21 @@
 """Matrix algebra against NumPy."""
 
+import math
+import os
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallywick.operators.matrix import blocked, regression, similarity, tall
-from tallywick.operators.matrix.blocked import multiply_blocked
-from tallywick.operators.matrix.cells import drop_zeros, row_sums, select_matrix
+from tallywick.operators.matrix.blocked import multiply_blocked, multiply_matrices
+from tallywick.operators.matrix.cells import Matrix, drop_zeros, row_sums, select_matrix
+from tallywick.operators.matrix.exact_sums import sum_exactly
 from tallywick.operators.matrix.product import multiply, multiply_masked
-from tallywick.operators.matrix.sketches import approximate_product, project_rows, sample_inner_indexes
-from tallywick.operators.matrix.solvers import NotConvergedError, solve_dominant
+from tallywick.operators.matrix.sampled_product import approximate_product, sample_inner_indexes
+from tallywick.operators.matrix.sketches import project_rows
+from tallywick.operators.matrix.solvers import NotConvergedError, minimize_squares, solve_dominant
 from tallywick.operators.matrix.svd import truncated_svd
 from tallywick.operators.matrix.verification import wrong_rows
 from tallywick.plans import matrices, matrices_sql
@@ -39,6 +44,25 @@ def test_both_products_equal_numpy(spark, n_rows, n_inner, n_cols, tile_side, sh
     assert rows_of(multiply_blocked(left, right, tile_side)) == expected
 
 
+@pytest.mark.parametrize("groups", [1, 7, 22])
+def test_neither_tiles_nor_route_change_which_cells_cancel(spark, groups):
+    a = np.vstack([np.tile([0.1, 0.1, 0, 0], (20, 1)), [0.1, 0.1, 0, 1e-30], [1e20, 1e20, 1, 0]])
+    b = np.outer([0.3, -0.3, 0.7, 1], np.ones(20))
+    product = multiply_matrices(Matrix(cell_frame(spark, a), 22, 4), Matrix(cell_frame(spark, b), 4, 20), groups)
+    assert rows_of(product.cells) == [(i, j, v) for i, v in [(20, 1e-30), (21, 0.7)] for j in range(20)]
+
+
+def test_exact_sums_are_those_of_unrounded_arithmetic(spark):
+    random = np.random.default_rng(0)
+    lone = [[sign * 2.0**power * near] for power in range(-1074, 1024, 2) for sign, near in [(1, 1), (-1, 1 - 2**-53)]]
+    mixed = (random.normal(size=(200, 9)) * 10.0 ** random.integers(-20, 20, (200, 9))).tolist()
+    groups = [*lone, *mixed, *([*terms, *(-v for v in terms[1:])] for terms in mixed), [0.1, 0.2, -0.2, -0.1]]
+    cells = frame(spark, "i bigint, v double", [(i, v) for i, terms in enumerate(groups) for v in terms])
+    sums = dict(sum_exactly(cells).collect())
+    assert sums == pytest.approx({i: math.fsum(terms) for i, terms in enumerate(groups[:-1])}, rel=5e-16, abs=0)
+    assert [[sums[i]] for i in range(len(lone))] == lone
+
+
 @pytest.mark.parametrize("long_row_cells", [0, 4, 12])
 def test_no_similar_pair_is_missed_among_long_rows(spark, monkeypatch, long_row_cells):
     monkeypatch.setattr(similarity, "LONG_ROW_CELLS", long_row_cells)
@@ -71,6 +95,23 @@ def test_least_squares_is_optimal_with_dependent_and_constant_columns(spark, mon
     assert errors @ errors == pytest.approx(least, rel=1e-8)
 
 
+@pytest.mark.parametrize("n_columns", [512, 513])
+def test_least_squares_is_optimal_with_a_nearly_constant_column(spark, n_columns):
+    random = np.random.default_rng(0)
+    varying = random.normal(size=600)
+    design = np.column_stack([1.5e9 + varying, np.eye(600, n_columns - 1)])
+    labels = 5 * varying + 100 + 0.01 * random.normal(size=600)
+    weights = dict(regression.least_squares(cell_frame(spark, design), vector_frame(spark, labels)).collect())
+    errors = design @ [weights[str(j)] for j in range(n_columns)] + weights["intercept"] - labels
+    least = np.linalg.lstsq(np.column_stack([design - design.min(axis=0), np.ones(600)]), labels)[1][0]
+    assert errors @ errors <= 1.0001 * least
+
+
+def test_a_wide_fit_fails_rather_than_stop_short(spark):
+    with pytest.raises(NotConvergedError):
+        minimize_squares(cell_frame(spark, [[1, 2], [1, 3], [1, 5]]), vector_frame(spark, [1, 2, 7]), max_iterations=1)
+
+
 def test_triangular_factors_merge_in_a_tree(spark, as_if_huge, short_batches, monkeypatch):
     monkeypatch.setattr(tall, "FAN_IN", 2)
     a = sparse_integers((90, 4), 0.9)
@@ -143,14 +184,25 @@ def test_approximate_product_uses_few_terms_when_they_agree(spark):
     random = np.random.default_rng(0)
     a, b = random.uniform(1, 2, (12, 600)), random.uniform(1, 2, (600, 10))
     left, right = cell_frame(spark, a), cell_frame(spark, b)
-    assert sample_inner_indexes(left, right, tolerance=0.2, seed=0).count() < 150
+    assert sample_inner_indexes(left, right, tolerance=0.2, seed=0).kept.n_rows < 150
     assert np.linalg.norm(to_dense(approximate_product(left, right)) - a @ b) <= 0.2 * np.linalg.norm(a @ b)
 
 
-def test_approximate_product_keeps_its_bound_when_terms_cancel(spark):
+def test_approximate_product_keeps_its_bound_when_terms_cancel(spark, caplog):
     a, b = sparse_integers((15, 60), 1), sparse_integers((60, 15), 1, seed=1)
     estimate = to_dense(approximate_product(cell_frame(spark, a), cell_frame(spark, b)), (15, 15))
     assert np.linalg.norm(estimate - a @ b) <= 0.2 * np.linalg.norm(a @ b)
+    assert "saves nothing" in caplog.text
+
+
+def test_approximate_product_saves_work_with_its_sketches_counted(spark):
+    cells = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), "matrix_cells")
+    left, right = (select_matrix(cells, name) for name in "pq")
+    sample, p, q = sample_inner_indexes(left, right, tolerance=0.2, seed=0), to_dense(left), to_dense(right)
+    assert sample.exact_multiplications == np.count_nonzero(p, axis=0) @ np.count_nonzero(q, axis=1)
+    assert sample.multiplications < 0.8 * sample.exact_multiplications
+    kept = sample.kept.rows.toPandas()
+    assert np.linalg.norm(p[:, kept.k] * kept.scale.to_numpy() @ q[kept.k] - p @ q) <= 0.2 * np.linalg.norm(p @ q)
 
 
 def test_approximate_product_of_the_stored_matrices(spark, small_tables):
