@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.functions.clock import HOUR_MS
-from tallywick.jobs.daily_batches import apply_by_date, pending_dates
+from tallywick.jobs.daily_batches import batches_by_date, pending_dates
 from tallywick.operators.joins import lookup
 from tallywick.operators.market.candles import (
     CANDLE_SCHEMA,
@@ -53,7 +53,8 @@ def _merge_deliveries(partials: DataFrame) -> DataFrame:
 def update_candle_table(trades: DataFrame, path: str, width_ms: int = HOUR_MS, n_batches: int = 1) -> None:
     """Merge the trades reported on dates that the table has not seen yet. Late trades revise old candles.
 
-    Copies of a deal share its ``reported_at``, so they never fall into different batches.
+    Copies of a deal share its ``reported_at``, so they never fall into different batches. A reporting date must be
+    complete when it is first seen; one whose rows have changed since then is refused.
     """
 
     def summarize(delivery: DataFrame) -> DataFrame:
@@ -66,8 +67,9 @@ def update_candle_table(trades: DataFrame, path: str, width_ms: int = HOUR_MS, n
 
     pin_width(trades.sparkSession, path, "deliveries", width_ms)
     table = _delivered_table(trades.sparkSession, path)
-    dates = pending_dates(table, trades, "reported_at")
-    apply_by_date(table, trades, "reported_at", dates, summarize, merge_by(_merge_deliveries), n_batches)
+    pending = pending_dates(table.applied_items(), trades, "reported_at", "deal_id")
+    for batch in batches_by_date(trades, "reported_at", pending, n_batches):
+        table.apply(batch.name, summarize(batch.rows), merge_by(_merge_deliveries), batch.items)
 
 
 def read_candle_table(spark: SparkSession, path: str) -> DataFrame:

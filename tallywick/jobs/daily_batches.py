@@ -1,48 +1,51 @@
 """Catching a stored table up with data that is delivered date by date."""
 
-from collections.abc import Callable
+from collections.abc import Iterator, Mapping
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.sources.stored_table import Merge, StoredTable
+# For each ISO date, oldest first, the number of its rows and a checksum of their ids.
+type Deliveries = Mapping[str, list[int]]
 
 
-def on_dates(rows: DataFrame, column: str, dates: list[date]) -> Column:
-    """Whether a date or timestamp column falls on one of the sorted dates, with bounds for the scan."""
-    if not dates:
-        return F.lit(False)
-    kind = rows.schema[column].dataType
-    first, end = (F.lit(day.isoformat()).cast(kind) for day in (dates[0], dates[-1] + timedelta(days=1)))
-    listed = ", ".join(f"DATE '{day}'" for day in dates)
-    return (F.col(column) >= first) & (F.col(column) < end) & F.expr(f"date({column}) IN ({listed})")
+class DailyBatch(NamedTuple):
+    name: str
+    rows: DataFrame
+    items: Deliveries
 
 
-def pending_dates(table: StoredTable, rows: DataFrame, column: str) -> list[date]:
-    """The dates of a column that no batch of the table has covered, oldest first."""
-    applied = table.applied_items()
-    dates = rows.select(F.to_date(column)).dropna().distinct().collect()
-    return sorted(day for (day,) in dates if day.isoformat() not in applied)
+def on_dates(rows: DataFrame, column: str, dates: list[str]) -> Column:
+    """Whether a date or timestamp column falls on one of the sorted ISO dates, with bounds for the scan."""
+    kind, day_after = rows.schema[column].dataType, date.fromisoformat(dates[-1]) + timedelta(days=1)
+    first, end = F.lit(dates[0]).cast(kind), F.lit(day_after.isoformat()).cast(kind)
+    listed = ", ".join(f"DATE '{day}'" for day in dates)
+    return (F.col(column) >= first) & (F.col(column) < end) & F.expr(f"date({column}) IN ({listed})")
 
 
-def apply_by_date(
-    table: StoredTable,
-    rows: DataFrame,
-    column: str,
-    dates: list[date],
-    summarize: Callable[[DataFrame], DataFrame],
-    merge: Merge,
-    n_batches: int,
-) -> None:
-    """Merge the rows of ``dates`` into the table, oldest first, in up to ``n_batches`` of whole dates.
+def pending_dates(applied: Deliveries, rows: DataFrame, column: str, key: str) -> Deliveries:
+    """The dates of a column that are not among the ``applied`` ones.
 
-    A date is taken only once, so it must be complete when it is first seen.
+    A date is taken only once. If its rows, known by ``key``, are no longer those that were taken, its new ones could
+    not be told from the old, so this raises ``ValueError`` rather than lose them. A date may be left out altogether.
     """
+    dated = rows.where(F.isnotnull(column)).groupBy(F.to_date(column)).agg(F.count("*"), F.sum(F.hash(key)))
+    found = {day.isoformat(): list(digest) for day, *digest in sorted(dated.collect())}
+    for day, digest in found.items():
+        if applied.get(day, digest) != digest:
+            raise ValueError(
+                f"the rows of {day} have changed since that date was applied: {applied[day][0]} then, {digest[0]} now"
+            )
+    return {day: digest for day, digest in found.items() if day not in applied}
+
+
+def batches_by_date(rows: DataFrame, column: str, pending: Deliveries, n_batches: int) -> Iterator[DailyBatch]:
+    """The rows of the ``pending`` dates, oldest first, in up to ``n_batches`` of whole dates."""
     if n_batches < 1:
         raise ValueError(f"the number of batches must be positive, not {n_batches}")
     for number in range(n_batches):
-        batch = dates[len(dates) * number // n_batches : len(dates) * (number + 1) // n_batches]
-        if batch:
-            changes = summarize(rows.where(on_dates(rows, column, batch)))
-            table.apply(f"{batch[0]}_{batch[-1]}", changes, merge, items=map(date.isoformat, batch))
+        if dates := list(pending)[len(pending) * number // n_batches : len(pending) * (number + 1) // n_batches]:
+            own = rows.where(on_dates(rows, column, dates))
+            yield DailyBatch(f"{dates[0]}_{dates[-1]}", own, {day: pending[day] for day in dates})

@@ -13,6 +13,7 @@ from tallywick.operators.matrix.cells import (
     PRODUCT_TAG,
     RIGHT_TAG,
     Matrix,
+    drop_zeros,
     inside_shape,
     is_left_operand,
     present_cells,
@@ -27,6 +28,7 @@ from tallywick.sources.matrix_files import (
     quarantine_matrix_lines,
     read_shape,
     read_tagged_cells,
+    require_matrix_folder,
     scan_matrix_folders,
     valid_cells,
     write_matrices,
@@ -34,7 +36,7 @@ from tallywick.sources.matrix_files import (
 )
 from tallywick.sources.properties import PropertyNames
 from tallywick.sources.quarantine import set_aside
-from tallywick.sources.scratch import scratch_scope, snapshot
+from tallywick.sources.scratch import Snapshot, scratch_scope, snapshot
 
 logger = logging.getLogger(__name__)
 
@@ -65,6 +67,21 @@ def generate_matrix(
     write_matrix(random_matrix(spark, **spec), output, tag, float_format, ordered=False, overwrite=True)
 
 
+def _settle_lines(parsed: DataFrame) -> Snapshot:
+    """Both operands and the faulty lines from one aggregation, in which a faulty line forms a group of its own."""
+    groups = parsed.groupBy(
+        "i",
+        "j",
+        is_left_operand().alias("is_left"),
+        F.when(F.isnotnull("reason"), F.col("matrix")).alias("matrix"),
+        "file",
+        "reason",
+        "line",
+    )
+    settled = groups.agg(F.max("v").alias("v"), F.count("*").alias("copies"))
+    return snapshot(settled, is_one_sided=F.min("is_left") == F.max("is_left"))
+
+
 @scratch_scope()
 def multiply_folders(
     spark: SparkSession, left: str, right: str, output: str, groups: int = 10, num_partitions: int | None = None
@@ -77,14 +94,15 @@ def multiply_folders(
     require_apart(spark, output, left, right)
     left_shape, right_shape = read_shape(spark, left), read_shape(spark, right)
     require_multipliable(left_shape, right_shape)
-    is_one_sided = F.min(is_left_operand()) == F.max(is_left_operand())
-    parsed = snapshot(scan_matrix_folders(spark, {"first": left, "second": right}), is_one_sided=is_one_sided)
-    if parsed.measures["is_one_sided"]:
+    require_matrix_folder(spark, output)
+    settled = _settle_lines(scan_matrix_folders(spark, {"first": left, "second": right}))
+    if settled.measures["is_one_sided"]:
         logger.warning("the product is empty: one operand must be tagged %s and the other must not", LEFT_TAG)
-    left_cells, right_cells = (snapshot(cells).rows for cells in split_operands(valid_cells(parsed.rows)))
+    cells = drop_zeros(settled.rows.where("reason IS NULL"))
+    left_cells, right_cells = (cells.where(role).select("i", "j", "v") for role in ("is_left", "NOT is_left"))
     product = multiply_matrices(Matrix(left_cells, *left_shape), Matrix(right_cells, *right_shape), groups)
     write_matrix(product, output, PRODUCT_TAG, num_partitions=num_partitions, overwrite=True)
-    quarantine_matrix_lines(parsed.rows, f"{output}/quarantine")
+    quarantine_matrix_lines(settled.rows.selectExpr("*", "explode(sequence(1, copies))"), f"{output}/quarantine")
 
 
 @scratch_scope()

@@ -3,19 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywick.jobs.daily_batches import apply_by_date, on_dates, pending_dates
+from tallywick.jobs.daily_batches import batches_by_date, on_dates, pending_dates
 from tallywick.operators.joins import lookup
 from tallywick.operators.matrix.cells import LEFT_TAG
 from tallywick.operators.text.counts import added_date, with_catalogue, word_count, word_length_histogram
 from tallywick.operators.text.index import term_matrix
 from tallywick.sources.matrix_files import read_tagged_cells, write_matrix
+from tallywick.sources.running_totals import RunningTotals
 from tallywick.sources.scratch import scratch_path, scratch_scope
-from tallywick.sources.stored_table import StoredTable, merge_by
 from tallywick.sources.text_files import read_lines, write_counts
 
-# Part of the layout of stored word tables: changing it means rebuilding them.
-WORD_BUCKETS = 8
-
 
 def count_words(spark: SparkSession, source: str, output: str, num_partitions: int | None = None) -> None:
     """Write ``word<TAB>count`` for every token of the text files, by word. ``output`` must not exist."""
@@ -46,15 +43,10 @@ def read_term_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return with_words.select("i", "j", "v", "file_id", "word")
 
 
-def word_table(spark: SparkSession, path: str, fields: str) -> StoredTable:
-    """A stored table with one row per ``word`` and the given further fields."""
-    bucket = F.pmod(F.xxhash64("word"), F.lit(WORD_BUCKETS))
-    return StoredTable(spark, path, f"word string, {fields}", "bucket", bucket)
-
-
-def vocabulary_table(spark: SparkSession, path: str) -> StoredTable:
+def vocabulary_table(spark: SparkSession, path: str) -> RunningTotals:
     """The table that :func:`update_vocabulary` keeps."""
-    return word_table(spark, path, "n bigint, n_files bigint, first_added date, last_added date")
+    schema = "word string, n bigint, n_files bigint, first_added date, last_added date"
+    return RunningTotals(spark, path, schema, _combine_entries)
 
 
 def _combine_entries(entries: DataFrame) -> DataFrame:
@@ -77,17 +69,19 @@ def _entries_of(lines: DataFrame) -> DataFrame:
 def update_vocabulary(lines: DataFrame, files: DataFrame, path: str, n_batches: int = 1) -> None:
     """Merge the words of catalogued files from dates that the stored vocabulary has not seen yet.
 
-    The new files' lines are first sorted out by date, so no batch reads the text of another.
+    The new files' lines are first sorted out by date, so no batch reads the text of another. A date must be complete
+    when it is first seen; one whose files in the catalogue have changed since then is refused.
     """
     spark = lines.sparkSession
     table = vocabulary_table(spark, path)
-    dates = pending_dates(table, files, "added_at")
-    if not dates:
+    pending = pending_dates(table.applied_items(), files, "added_at", "file_id")
+    if not pending:
         return
     new_lines = with_catalogue(
-        lines.select("file_id", "line"), files.where(on_dates(files, "added_at", dates)), added_date(), "inner"
+        lines.select("file_id", "line"), files.where(on_dates(files, "added_at", list(pending))), added_date(), "inner"
     )
     folder = scratch_path(spark, "new-lines")
     new_lines.write.parquet(folder, partitionBy="added_date")
     by_date = spark.read.schema(new_lines.schema).parquet(folder)
-    apply_by_date(table, by_date, "added_date", dates, _entries_of, merge_by(_combine_entries), n_batches)
+    for batch in batches_by_date(by_date, "added_date", pending, n_batches):
+        table.apply(batch.name, _entries_of(batch.rows), batch.items)

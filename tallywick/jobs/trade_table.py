@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.operators.joins import lookup
+from tallywick.sources.filesystem import Location
 from tallywick.sources.quarantine import set_aside
 from tallywick.sources.scratch import snapshot
 from tallywick.sources.stored_table import StoredTable, merge_by
 from tallywick.sources.text_files import read_lines
 from tallywick.sources.trade_files import TRADE_COLUMNS, faulty_lines, scan_trade_files, valid_trades
 
-# The first number in a file's name, as in trades-20191219.csv.
-FILE_ID_PATTERN = r"([0-9]+)[^/]*$"
+# The first number in a file's name, which may be written in groups, as in trades-2019-12-19.csv.
+FILE_ID_PATTERN = r"([0-9]+(?:[-_.][0-9]+)*)[^/]*$"
+_GROUP_SEPARATOR = r"(?<=[0-9])[^0-9]+"
 
 _SCHEMA = "symbol string, ts timestamp_ntz, deal_id bigint, price double, copies bigint, first_file_id bigint"
 
@@ -29,34 +31,39 @@ def _collapse_repeats(trades: DataFrame) -> DataFrame:
     )
 
 
-def _files_by_id(spark: SparkSession, source: str, id_pattern: str) -> dict[int, str]:
-    """The files in and below ``source``, as paths in which Spark sees no wildcards."""
+def _new_files(spark: SparkSession, source: str, id_pattern: str, loaded: dict[str, dict]) -> dict[str, dict]:
+    """The ``path``, ``name`` and ``bytes`` of the files in and below ``source`` that are not loaded, by their id."""
     files = {}
     for path in map(unquote, read_lines(spark, source).inputFiles()):
         match = re.search(id_pattern, path)
-        if not match or int(match[1]) in files:
+        file_id = match and str(int(re.sub(_GROUP_SEPARATOR, "", match[1])))
+        if not file_id or file_id in files:
             raise ValueError(f"{path} has no file id of its own under the pattern {id_pattern}")
-        files[int(match[1])] = re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
-    return files
+        file = {"path": path, "name": path.rpartition("/")[2], "bytes": Location(spark, path).size_in_bytes()}
+        earlier, files[file_id] = loaded.get(file_id, file), file
+        if (file["name"], file["bytes"]) != (earlier["name"], earlier["bytes"]):
+            raise ValueError(f"{path} has the id {file_id} but is not the file that was loaded under it: {earlier}")
+    return {file_id: file for file_id, file in files.items() if file_id not in loaded}
 
 
 def load_trade_files(spark: SparkSession, source: str, path: str, id_pattern: str = FILE_ID_PATTERN) -> None:
     """Merge the files of ``source`` that were not loaded before into the trade table at ``path``.
 
     A file is known by the number that the first group of ``id_pattern`` finds in its path, so one that is
-    delivered again, even to another folder, is skipped. Invalid lines go to ``<path>/quarantine``.
+    delivered again, even to another folder, is skipped. If a known number comes with another name or length,
+    nothing is loaded and ``ValueError`` is raised. Invalid lines go to ``<path>/quarantine``.
     """
     table = _table(spark, path)
     loaded = table.applied_items()
-    found = _files_by_id(spark, source, id_pattern)
-    new_files = {str(file_id): file for file_id, file in found.items() if str(file_id) not in loaded}
+    new_files = _new_files(spark, source, id_pattern, loaded)
     if not new_files:
         return
     # A run that follows a stopped one gets the same name, and so replaces what that left in quarantine.
     batch = f"after-{len(loaded)}-files"
     decoded = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
-    file_id = F.regexp_extract(decoded, id_pattern, 1).cast("bigint")
-    with snapshot(scan_trade_files(spark, list(new_files.values()))) as parsed:
+    file_id = F.regexp_replace(F.regexp_extract(decoded, id_pattern, 1), _GROUP_SEPARATOR, "").cast("bigint")
+    without_wildcards = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file["path"]) for file in new_files.values()]
+    with snapshot(scan_trade_files(spark, without_wildcards)) as parsed:
         set_aside(faulty_lines(parsed.rows), f"{path}/quarantine/batch={batch}", "trade lines")
         ids = parsed.rows.select("file").distinct().withColumn("first_file_id", file_id)
         trades = lookup(valid_trades(parsed.rows), ids, ["file"]).withColumn("copies", F.lit(1))

@@ -21,6 +21,8 @@ from tallywick.sources.tables import empty_table
 
 type Shape = tuple[int, int]
 
+_QUARANTINE_SCHEMA = "matrix string, file string, reason string, line string"
+
 
 def parse_matrix_lines(lines: DataFrame) -> DataFrame:
     """Add ``tag, i, j, v`` to ``(line, n_rows, n_cols)``, and ``reason``: the first fault, or null."""
@@ -113,6 +115,13 @@ def write_shape(spark: SparkSession, folder: str, shape: Shape) -> None:
     Location(spark, f"{folder}/size").write_text("{}\t{}".format(*shape))
 
 
+def require_matrix_folder(spark: SparkSession, folder: str) -> None:
+    """Refuse to replace a folder that holds anything but what :func:`write_matrix` and the jobs put there."""
+    require_replaceable(spark, folder, "size|data|quarantine")
+    require_replaceable(spark, f"{folder}/data", r"part-.*\.txt")
+    require_replaceable(spark, f"{folder}/quarantine", r"part-.*\.parquet")
+
+
 def write_matrix(
     matrix: Matrix,
     folder: str,
@@ -126,6 +135,7 @@ def write_matrix(
 
     Nothing is shuffled unless ``num_partitions`` asks for a number of files, which then hold consecutive ranges.
     The size file is empty while the data is being written, so readers refuse what a stopped run leaves.
+    ``overwrite`` replaces only an earlier matrix folder, and empties its quarantine.
     """
     spark, cells = matrix.cells.sparkSession, matrix.cells
     if num_partitions is not None:
@@ -133,9 +143,13 @@ def write_matrix(
     if ordered:
         cells = cells.sortWithinPartitions("i", "j")
     lines = format_cells(cells, tag, float_format).select("line")
-    if not overwrite:
+    if overwrite:
+        require_matrix_folder(spark, folder)
+    else:
         require_absent(spark, folder)
     Location(spark, f"{folder}/size").write_text("")
+    if Location(spark, f"{folder}/quarantine").exists():
+        empty_table(spark, _QUARANTINE_SCHEMA).write.parquet(f"{folder}/quarantine", mode="overwrite")
     lines.write.mode("overwrite").text(f"{folder}/data")
     write_shape(spark, folder, matrix.shape)
 

@@ -1,15 +1,18 @@
 """A partitioned Parquet table that is kept current batch by batch."""
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallywick.sources.batch_log import BatchLog
 from tallywick.sources.filesystem import Location
-from tallywick.sources.scratch import snapshot, write_measured
+from tallywick.sources.scratch import snapshot
 from tallywick.sources.tables import read_parquet
 
 # Takes the stored rows of the touched partitions and a batch's changes; gives those partitions' new rows.
@@ -19,16 +22,17 @@ type Merge = Callable[[DataFrame, DataFrame], DataFrame]
 _FILES_PER_TASK = 12
 # Otherwise rows are regrouped by partition, in this many lanes so that a few partitions still keep many tasks busy.
 _WRITE_LANES = 8
+_PUBLISHING_THREADS = 8
 
 
 class StoredTable:
     """Plain Parquet under ``<path>/data``, updated by overwriting only the partitions a batch touches.
 
-    Spark's dynamic partition overwrite is not atomic, so a batch's merged rows are staged first and copied
-    in afterwards. If a run stops in between, the next one finishes the copy. Every finished batch leaves a
-    record under ``<path>/batches``, and a batch with a record is not applied again.
+    Spark's dynamic partition overwrite is not atomic, so a batch's merged partitions are staged first and their
+    files are moved in afterwards. If a run stops in between, the next one finishes the move. Every finished batch
+    leaves a record under ``<path>/batches``, and a batch with a record is not applied again.
 
-    One writer may use a table at a time. A reader that runs during the copy may see part of a batch.
+    One writer may use a table at a time. A reader that runs during the move may see part of a batch.
 
     ``partition`` computes the value of the partition column ``partition_name`` from a row's key. It must
     give dates or integers, never null.
@@ -41,13 +45,12 @@ class StoredTable:
         self._partition_name = partition_name
         self._partition = partition
         self._data = Location(spark, f"{path}/data")
-        self._records = Location(spark, f"{path}/batches")
-        self._staged_rows = f"{path}/staged/rows"
-        self._staged_record = Location(spark, f"{path}/staged/rows/_batch.json")
+        self._log = BatchLog(Location(spark, f"{path}/batches"))
+        self._staged = Location(spark, f"{path}/staged/rows")
 
     def exists(self) -> bool:
         """Whether any batch has been applied."""
-        return self._records.exists()
+        return self._log.folder.exists()
 
     def read(self) -> DataFrame:
         """The table's current rows; none before the first batch."""
@@ -61,15 +64,14 @@ class StoredTable:
     def has_applied(self, batch: str) -> bool:
         """Whether the batch of this name is in the table. For the writer only."""
         self._publish_staged()
-        return self._record_of(batch).exists()
+        return self._log.record_of(batch).exists()
 
-    def applied_items(self) -> set[str]:
+    def applied_items(self) -> dict[str, Any]:
         """All the ``items`` of the batches in the table. For the writer only."""
         self._publish_staged()
-        records = (json.loads((self._records / name).read_text()) for name in self._records.names())
-        return {item for record in records for item in record["items"]}
+        return self._log.items()
 
-    def apply(self, batch: str, changes: DataFrame, merge: Merge, items: Iterable[str] = ()) -> None:
+    def apply(self, batch: str, changes: DataFrame, merge: Merge, items: Mapping[str, Any] | None = None) -> None:
         """Merge ``changes`` into the table, unless a batch of this name is already in it.
 
         ``items`` name what the batch covers, such as dates or files, for jobs that must not take them
@@ -77,62 +79,59 @@ class StoredTable:
         """
         if self.has_applied(batch):
             return
-        record = {"batch": batch, "items": list(items)}
+        record = {"batch": batch, "items": dict(items or {})}
         if self.exists():
             self._stage(changes, merge, record)
             self._publish_staged()
         else:
             # With no earlier rows to lose, the first batch is written straight to its place.
-            self._write(merge(self._scan([]), changes), overwrite="static")
-            first = Location(self.spark, f"{self.path}/staged/first-{quote(batch, safe='')}")
-            (first / self._record_name(batch)).write_text(json.dumps(record))
-            first.move_to(self._records)
+            self._write(merge(self._scan([]), changes), self._data)
+            first = BatchLog(Location(self.spark, f"{self.path}/staged/first-{quote(batch, safe='')}"))
+            first.record_of(batch).write_text(json.dumps(record))
+            first.folder.move_to(self._log.folder)
 
     def _stage(self, changes: DataFrame, merge: Merge, record: dict) -> None:
-        partitions = F.collect_set(self._partition).cast("array<string>")
-        with snapshot(changes, partitions=partitions) as changed:
-            touched = changed.measures["partitions"]
-            present = set(self._data.names())
-            folders = {value: name for value in touched if (name := self._folder_name(value)) in present}
-            stored = self._scan([f"{self._data.path}/{name}" for name in folders.values()])
-            merged = merge(stored, changed.rows).select(*self._schema.names)
-            filled = write_measured(merged, self._staged_rows, "overwrite", values=partitions)["values"]
-        emptied = [folders[value] for value in folders.keys() - set(filled)]
-        self._staged_record.write_atomically(json.dumps({**record, "n_filled": len(filled), "emptied": emptied}))
+        with snapshot(changes, partitions=F.collect_set(self._partition).cast("array<string>")) as changed:
+            touched = {f"{self._partition_name}={value}" for value in changed.measures["partitions"]}
+            replaced = sorted(touched.intersection(self._data.names()))
+            stored = self._scan([f"{self._data.path}/{name}" for name in replaced])
+            self._write(merge(stored, changed.rows), self._staged, regroup=len(touched) > _FILES_PER_TASK)
+        (self._staged / "_batch.json").write_atomically(json.dumps({**record, "replaced": replaced}))
 
     def _publish_staged(self) -> None:
-        """Copy a fully staged batch into the table. Safe to repeat after a stop at any point."""
-        if not self._staged_record.exists():
+        """Empty the replaced partitions, then move the staged files in. Safe to repeat after a stop at any point."""
+        staged_record, emptied = self._staged / "_batch.json", self._staged / "_emptied"
+        if not staged_record.exists():
             return
-        record = json.loads(self._staged_record.read_text())
-        self._write(self._scan([self._staged_rows]), "dynamic", regroup=record["n_filled"] > _FILES_PER_TASK)
-        for name in record["emptied"]:
-            self._scan([]).write.parquet(f"{self._data.path}/{name}", mode="overwrite")
-        self._staged_record.move_to(self._record_of(record["batch"]))
-
-    def _write(self, rows: DataFrame, overwrite: str, regroup: bool = True) -> None:
+        record = json.loads(staged_record.read_text())
+        partitions = [name for name in self._staged.names() if name.startswith(f"{self._partition_name}=")]
+        with ThreadPoolExecutor(_PUBLISHING_THREADS) as pool:
+            if not emptied.exists():
+                list(pool.map(self._empty_partition, record["replaced"]))
+                emptied.write_text("")
+            list(pool.map(self._move_in, partitions))
+        staged_record.move_to(self._log.record_of(record["batch"]))
+
+    def _empty_partition(self, partition: str) -> None:
+        self._scan([]).write.parquet(f"{self._data.path}/{partition}", mode="overwrite")
+
+    def _move_in(self, partition: str) -> None:
+        for name in (self._staged / partition).names():
+            (self._staged / f"{partition}/{name}").move_to(self._data / f"{partition}/{name}")
+
+    def _write(self, rows: DataFrame, folder: Location, regroup: bool = True) -> None:
         name = self._partition_name
         labelled = rows.select(*self._schema.names, self._partition.alias(name))
         if regroup:
             # A small partition gets few files, while rebalancing shares a hot one among as many tasks as it needs.
             laned = labelled.withColumn("_lane", F.spark_partition_id() % _WRITE_LANES)
             labelled = laned.hint("rebalance", name, "_lane").drop("_lane")
-        writer = labelled.write.option("partitionOverwriteMode", overwrite)
-        writer.parquet(self._data.path, mode="overwrite", partitionBy=name)
+        writer = labelled.write.option("partitionOverwriteMode", "static")
+        writer.parquet(folder.path, mode="overwrite", partitionBy=name)
 
     def _scan(self, paths: list[str]) -> DataFrame:
         return read_parquet(self.spark, self._schema, *paths).select(*self._schema.names)
 
-    def _folder_name(self, value: str) -> str:
-        return f"{self._partition_name}={value}"
-
-    def _record_of(self, batch: str) -> Location:
-        return self._records / self._record_name(batch)
-
-    @staticmethod
-    def _record_name(batch: str) -> str:
-        return f"{quote(batch, safe='')}.json"
-
 
 def merge_by(combine: Callable[[DataFrame], DataFrame]) -> Merge:
     """A merge that aggregates stored and new rows together, for tables of partial aggregates."""

@@ -1,18 +1,27 @@
-"""Stored matrices that follow a stream. A cell whose sum becomes exactly 0 is deleted and may come back."""
+"""Stored matrices that follow a stream. A cell whose sum becomes exactly 0 has no row, and may come back.
+
+Sums are stored without rounding, so neither the split into batches nor their order can change a result.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallywick.jobs.stored_product import NAMED_CELL_SCHEMA, cell_table
-from tallywick.operators.matrix.cells import present_cells, sum_cells, usable_cells, usable_deltas
-from tallywick.operators.matrix.product import multiply
+from tallywick.operators.matrix.cells import present_cells, usable_cells, usable_deltas
+from tallywick.operators.matrix.exact_sums import DIGIT_FIELDS, add_digits, from_digits, to_digits
+from tallywick.operators.matrix.product import partial_products
+from tallywick.sources.running_totals import RunningTotals
 from tallywick.sources.scratch import snapshot
-from tallywick.sources.stored_table import merge_by, pin_settings
+from tallywick.sources.stored_table import pin_settings
 from tallywick.streaming.repeats import first_arrivals
-from tallywick.streaming.runner import maintain
+from tallywick.streaming.runner import accumulate
+
+
+def cell_sum_table(spark: SparkSession, path: str) -> RunningTotals:
+    """The table ``(matrix, i, j, v)`` that :func:`stream_cell_sums` keeps."""
+    return RunningTotals(spark, path, f"matrix string, i bigint, j bigint, {DIGIT_FIELDS}", add_digits, from_digits)
 
 
 def stream_cell_sums(
@@ -20,10 +29,15 @@ def stream_cell_sums(
 ) -> StreamingQuery:
     """Add arriving amounts, each once, to the named matrices, which start out as they are in ``cells``."""
     pin_settings(deltas.sparkSession, path, job="cell sums", matrices=sorted(matrices))
-    table = cell_table(deltas.sparkSession, path, NAMED_CELL_SCHEMA)
-    table.fill(present_cells(cells.where(F.col("matrix").isin(*matrices))))
+    table = cell_sum_table(deltas.sparkSession, path)
+    table.apply("initial", to_digits(present_cells(cells.where(F.col("matrix").isin(*matrices)))))
     amounts = first_arrivals(usable_deltas(deltas, *matrices), ["delta_id"]).drop("delta_id")
-    return maintain(table, amounts, sum_cells, merge_by(sum_cells), interval)
+    return accumulate(table, amounts, lambda batch: add_digits(to_digits(batch)), interval)
+
+
+def product_table(spark: SparkSession, path: str) -> RunningTotals:
+    """The table ``(i, j, v)`` that :func:`stream_matrix_product` keeps."""
+    return RunningTotals(spark, path, f"i bigint, j bigint, {DIGIT_FIELDS}", add_digits, from_digits)
 
 
 def stream_matrix_product(
@@ -34,10 +48,9 @@ def stream_matrix_product(
     A product is linear in its left operand, so each batch adds only the product of its own new cells.
     """
     stored = snapshot(right).rows
-    return maintain(
-        cell_table(left.sparkSession, path),
+    return accumulate(
+        product_table(left.sparkSession, path),
         first_arrivals(usable_cells(left.select("i", "j", "v")), ["i", "j"]),
-        lambda batch: multiply(snapshot(batch).rows, stored),
-        merge_by(sum_cells),
+        lambda batch: add_digits(to_digits(partial_products(snapshot(batch).rows, stored))),
         interval,
     )

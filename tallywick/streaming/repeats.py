@@ -1,7 +1,7 @@
 """Counting each row of a stream once, however often it is delivered.
 
 A repeat may come at any later time, so every key that was seen stays in Spark's state store. That has to be the
-disk-based one, RocksDB, which ``session.build_session`` chooses.
+disk-based one, RocksDB, which ``runner.start`` chooses.
 """
 
 from collections.abc import Iterator

@@ -5,11 +5,14 @@ through what has arrived and stops; with one, such as ``"1 minute"``, it keeps w
 beside the output, so starting the same job on the same path resumes it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from tallywick.session import STATE_SETTINGS, STATE_STORE
+from tallywick.sources.running_totals import RunningTotals
 from tallywick.sources.scratch import scratch_scope
 from tallywick.sources.stored_table import Merge, StoredTable
 from tallywick.sources.tables import SCHEMAS
@@ -26,6 +29,20 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return watch(spark, files_per_batch).schema(SCHEMAS[table]).parquet(folder)
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start inside keep their state in RocksDB, unless the caller has chosen a store."""
+    unset = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    changes = unset if STATE_STORE in unset else {}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in changes:
+            spark.conf.unset(name)
+
+
 def start(
     stream: DataFrame, path: str, handle: Callable[[DataFrame, int], None], interval: str | None
 ) -> StreamingQuery:
@@ -37,7 +54,22 @@ def start(
 
     writer = stream.writeStream.foreachBatch(handle_and_tidy).option("checkpointLocation", f"{path}/checkpoint")
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return triggered.start()
+    with _state_on_disk(stream.sparkSession):
+        return triggered.start()
+
+
+def _apply_once(
+    table: StoredTable | RunningTotals, stream: DataFrame, apply: Callable[[str, DataFrame], None], interval: str | None
+) -> StreamingQuery:
+    def handle(batch: DataFrame, number: int) -> None:
+        name = f"stream-{number}"
+        if table.has_applied(name):
+            # A replayed batch still has to be read, or the stream's own state would miss it.
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            apply(name, batch)
+
+    return start(stream, table.path, handle, interval)
 
 
 def maintain(
@@ -51,13 +83,11 @@ def maintain(
 
     If the stream has state, ``summarize`` should read its batch only once, as every reading reloads that state.
     """
+    return _apply_once(table, stream, lambda name, batch: table.apply(name, summarize(batch), merge), interval)
 
-    def handle(batch: DataFrame, number: int) -> None:
-        name = f"stream-{number}"
-        if table.has_applied(name):
-            # A replayed batch still has to be read, or the stream's own state would miss it.
-            batch.write.format("noop").mode("overwrite").save()
-        else:
-            table.apply(name, summarize(batch), merge)
 
-    return start(stream, table.path, handle, interval)
+def accumulate(
+    totals: RunningTotals, stream: DataFrame, summarize: Callable[[DataFrame], DataFrame], interval: str | None
+) -> StreamingQuery:
+    """As :func:`maintain`, for a table that adds up the partial aggregates of its batches."""
+    return _apply_once(totals, stream, lambda name, batch: totals.apply(name, summarize(batch)), interval)

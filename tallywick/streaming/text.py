@@ -4,27 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallywick.jobs.text import word_table
 from tallywick.operators.joins import lookup
 from tallywick.operators.text.counts import added_date, word_count, word_length_histogram
+from tallywick.sources.running_totals import RunningTotals
 from tallywick.sources.scratch import snapshot
 from tallywick.sources.stored_table import StoredTable, merge_by
-from tallywick.streaming.runner import maintain
+from tallywick.streaming.runner import accumulate, maintain
 
 
 def _add_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*counts.drop("n").columns).agg(F.sum("n").alias("n"))
 
 
-def word_count_table(spark: SparkSession, path: str) -> StoredTable:
+def word_count_table(spark: SparkSession, path: str) -> RunningTotals:
     """The table ``(word, n)`` that :func:`stream_word_count` keeps."""
-    return word_table(spark, path, "n bigint")
+    return RunningTotals(spark, path, "word string, n bigint", _add_counts)
 
 
 def stream_word_count(lines: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
     """Keep the count of every token that has ever arrived."""
-    table = word_count_table(lines.sparkSession, path)
-    return maintain(table, lines.select("line"), word_count, merge_by(_add_counts), interval)
+    return accumulate(word_count_table(lines.sparkSession, path), lines.select("line"), word_count, interval)
 
 
 def daily_length_table(spark: SparkSession, path: str) -> StoredTable:

@@ -198,3 +198,22 @@ def test_reports_run_by_name(spark, run, tiny_tables, tmp_path):
     assert run("report", "no_such_report", tiny_tables, tmp_path / "out") == 1
     assert run("report", "word_length_histogram", tiny_tables, tmp_path / "out") == 0
     assert spark.read.parquet(str(tmp_path / "out")).columns == ["word_length", "n"]
+
+
+@pytest.mark.parametrize("foreign", ["notes.txt", "data/mine.csv", "quarantine/mine.csv"])
+def test_matrix_jobs_refuse_a_folder_with_foreign_files(spark, tmp_path, foreign):
+    output, operand = str(tmp_path / "output"), str(tmp_path / "operand")
+    kept = Path(write_file(tmp_path / "output" / foreign, "mine"))
+    assert main(["generate", operand]) == 0
+    assert main(["generate", output]) == main(["multiply", operand, operand, output]) == 1
+    assert [file for file in Path(output).rglob("*") if file.is_file()] == [kept]
+
+
+def test_generating_over_a_product_leaves_nothing_of_it(spark, tmp_path):
+    write_file(tmp_path / "operand" / "size", "1\t1")
+    write_file(tmp_path / "operand" / "data" / "cells", "A\t0\t0\t2", "B\t0\t0\t3", "broken", "broken")
+    output, operand = str(tmp_path / "output"), str(tmp_path / "operand")
+    assert main(["multiply", operand, operand, output]) == 0
+    assert spark.read.parquet(f"{output}/quarantine").count() == 2
+    assert main(["generate", "-D", "mgen.tag=N", output]) == 0
+    assert [line[0] for line in lines_in(output)] == ["N"] * 4 and spark.read.parquet(f"{output}/quarantine").isEmpty()

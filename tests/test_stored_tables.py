@@ -12,7 +12,9 @@ from tallywick.jobs.stored_product import NAMED_CELL_SCHEMA, StoredProduct
 from tallywick.jobs.text import update_vocabulary, vocabulary_table
 from tallywick.jobs.trade_table import load_trade_files, read_trade_table
 from tallywick.operators.matrix.cells import sum_cells
+from tallywick.sources import running_totals
 from tallywick.sources.filesystem import Location
+from tallywick.sources.running_totals import RunningTotals
 from tallywick.sources.stored_table import StoredTable, merge_by
 from tallywick.sources.tables import SCHEMAS
 from tests.helpers import CELLS, at, cell_frame, frame, rows_of, to_dense, trade, trade_frame, write_file
@@ -60,7 +62,7 @@ def test_a_batch_rewrites_only_what_it_touches_and_counts_once(spark, add, tmp_p
     assert rows_of(spark.read.parquet(str(tmp_path / "data")).drop("row")) == expected
 
 
-@pytest.mark.parametrize("moves_before_the_stop", [1, 2, 3])
+@pytest.mark.parametrize("moves_before_the_stop", [1, 2, 3, 4])
 def test_a_stop_at_any_commit_step_neither_loses_nor_repeats_a_batch(add, monkeypatch, moves_before_the_stop):
     def both_batches():
         add("first", (0, 0, 1.0), (0, 1, 5.0))
@@ -72,6 +74,70 @@ def test_a_stop_at_any_commit_step_neither_loses_nor_repeats_a_batch(add, monkey
     assert both_batches() == [(0, 0, 2.0), (0, 1, 5.0)]
 
 
+def test_staged_files_are_moved_in_rather_than_written_again(add, tmp_path, monkeypatch):
+    add("first", (0, 0, 1.0))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_at_call(patch, StoredTable, "_move_in", 1)
+        add("second", (0, 0, 1.0))
+    staged = {file.name for file in files_in(tmp_path / "staged")}
+    assert add("second", (0, 0, 1.0)) == [(0, 0, 2.0)]
+    assert staged and staged <= {file.name for file in files_in(tmp_path / "data")}
+
+
+def test_a_small_batch_writes_as_much_into_large_totals_as_into_small_ones(spark, tmp_path):
+    written = []
+    for size in (10, 200_000):
+        totals = RunningTotals(spark, str(tmp_path / str(size)), CELLS, sum_cells)
+        totals.apply("first", spark.range(size).selectExpr("id AS i", "0L AS j", "1D AS v"))
+        before = set(files_in(tmp_path))
+        totals.apply("second", frame(spark, CELLS, [(3, 0, 1.0), (4, 0, -1.0)]))
+        written.append(sum(file.stat().st_size for file in set(files_in(tmp_path)) - before))
+        assert tuple(totals.read().selectExpr("count(*)", "max(v)").first()) == (size - 1, 2.0)
+    assert written[0] == written[1]
+
+
+def test_totals_merge_their_new_segments_and_survive_stops(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(running_totals, "MAX_SEGMENTS", 3)
+    totals = RunningTotals(spark, str(tmp_path), CELLS, sum_cells)
+    totals.apply("first", spark.range(100).selectExpr("id AS i", "0L AS j", "1D AS v"))
+    large_segment = files_in(tmp_path)
+    for number in range(6):
+        batch = str(number), frame(spark, CELLS, [(0, 0, 1.0)]), {f"item {number}": number}
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            stop_at_call(patch, Location, "move_to", 1)
+            totals.apply(*batch)
+        assert totals.read().where("i = 0").first().v == number + 1
+        for _ in range(1 + number % 2):
+            totals.apply(*batch)
+    assert totals.read().where("i = 0").first().v == 7 and len(totals.applied_items()) == 6
+    assert len(list((tmp_path / "segments").iterdir())) <= 4 and files_in(tmp_path / "segments" / "0") == large_segment
+
+
+def test_a_date_that_has_grown_is_refused(spark, tmp_path):
+    trades = [trade(1, at("10:00"), 5.0), trade(2, at("15:00"), 6.0)]
+    update_candle_table(trade_frame(spark, trades[:1]), str(tmp_path / "candles"))
+    for delivery in (trades, trades[1:]):
+        with pytest.raises(ValueError, match="2019-10-21 have changed"):
+            update_candle_table(trade_frame(spark, delivery), str(tmp_path / "candles"))
+
+    files = [(1, "a", None, at("10:00"), None), (2, "b", None, at("15:00"), None)]
+    lines = frame(spark, SCHEMAS["text_lines"], [(1, 1, "x"), (2, 1, "y")])
+    update_vocabulary(lines, frame(spark, SCHEMAS["text_files"], files[:1]), str(tmp_path / "words"))
+    with pytest.raises(ValueError, match="2019-10-21 have changed"):
+        update_vocabulary(lines, frame(spark, SCHEMAS["text_files"], files), str(tmp_path / "words"))
+
+
+def test_dated_trade_files_all_load_and_a_changed_one_is_refused(spark, tmp_path):
+    # The deals are made up for the test.
+    deals, table = [f"AAA,F,20191219100000000,{deal_id},2.5" for deal_id in range(3)], str(tmp_path / "table")
+    load_trade_files(spark, write_file(tmp_path / "mon" / "trades-2019-12-19.csv", "header", deals[0]), table)
+    load_trade_files(spark, write_file(tmp_path / "tue" / "trades-2019-12-20.csv", "header", deals[1]), table)
+    for name, lines in [("trades-2019-12-20.csv", deals[1:]), ("late-2019-12-20.csv", deals[2:])]:
+        with pytest.raises(ValueError, match="not the file that was loaded"):
+            load_trade_files(spark, write_file(tmp_path / "wed" / name, "header", *lines), table)
+    assert rows_of(read_trade_table(spark, table).select("deal_id", "first_file_id")) == [(0, 20191219), (1, 20191220)]
+
+
 def test_late_trades_revise_old_candles_once(spark, tmp_path):
     tuesday, thursday = at("10:00", "2019-10-22"), at("09:00", "2019-10-24")
     early = [trade(2, at("10:30"), 5.0), trade(3, tuesday, 7.0)]

@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallywick.cli import main
-from tallywick.jobs.stored_product import NAMED_CELL_SCHEMA, cell_table
+from tallywick.jobs.stored_product import NAMED_CELL_SCHEMA
+from tallywick.session import STATE_STORE
 from tallywick.sources.tables import SCHEMAS
 from tallywick.streaming import market, matrices, text
 from tallywick.streaming.cutoff import CutoffPublisher
@@ -55,6 +56,8 @@ def test_copies_of_a_deal_are_dropped_before_they_reach_the_state(spark, tmp_pat
     query = market.stream_candles(read_feed(spark, feed, "trades"), output)
     query.awaitTermination()
     assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] <= 2
+    assert "rocksdbGetCount" in query.recentProgress[0].stateOperators[0].customMetrics
+    assert spark.conf.get(STATE_STORE, None) is None
     assert rows_of(market.read_live_candles(spark, output)) == [("AAA", at("10:00"), 5.0, 6.0, 5.0, 6.0, 2)]
 
 
@@ -126,7 +129,7 @@ def test_lines_of_unknown_files_have_no_date(spark, deliver, output):
 
 def test_a_cancelled_cell_is_deleted_and_may_come_back(spark, deliver, output):
     cells = frame(spark, NAMED_CELL_SCHEMA, [("a", 0, 0, 1.0), ("other", 0, 0, 1.0)])
-    table = cell_table(spark, output, NAMED_CELL_SCHEMA)
+    table = matrices.cell_sum_table(spark, output)
 
     def job(feed):
         return matrices.stream_cell_sums(feed, cells, ["a"], output)
@@ -143,9 +146,32 @@ def test_streamed_product_covers_the_cells_seen_so_far(spark, deliver, output):
         return matrices.stream_matrix_product(feed, cell_frame(spark, [[1, 2], [-1, 0]]), output)
 
     deliver("matrix_cells", job, [("a", 0, 0, 3.0)])
-    assert rows_of(cell_table(spark, output).read()) == [(0, 0, 3.0), (0, 1, 6.0)]
+    assert rows_of(matrices.product_table(spark, output).read()) == [(0, 0, 3.0), (0, 1, 6.0)]
     deliver("matrix_cells", job, [("a", 0, 0, 3.0), ("a", 0, 1, 3.0)], replay=True)
-    assert rows_of(cell_table(spark, output).read()) == [(0, 1, 6.0)]
+    assert rows_of(matrices.product_table(spark, output).read()) == [(0, 1, 6.0)]
+
+
+SPLITS = pytest.mark.parametrize("batches", [[(0, 1, 2)], [(2,), (1, 0)], [(0,), (1,), (2,)]], ids=["1", "2", "3"])
+
+
+@SPLITS
+def test_cell_sums_do_not_depend_on_the_batches(spark, deliver, output, batches):
+    cells = frame(spark, NAMED_CELL_SCHEMA, [("a", 0, 0, 0.1), ("a", 0, 1, 0.1)])
+    amounts = [(0.2, 1e17), (-0.2, 0.7), (-0.1, -1e17)]
+    for batch in batches:
+        rows = [(2 * step + j, "a", 0, j, amounts[step][j], at("10:00")) for step in batch for j in range(2)]
+        deliver("cell_deltas", lambda feed: matrices.stream_cell_sums(feed, cells, ["a"], output), rows)
+    assert rows_of(matrices.cell_sum_table(spark, output).read()) == [("a", 0, 1, 0.1 + 0.7)]
+
+
+@SPLITS
+def test_a_streamed_product_does_not_depend_on_the_batches(spark, deliver, output, batches):
+    right = cell_frame(spark, [[1, 1e18], [1, 3], [-1, 0], [-1, -1e18]])
+    arriving = [[(0, 0.1), (1, 0.2)], [(2, 0.2)], [(3, 0.1)]]
+    for batch in batches:
+        rows = [("a", 0, k, v) for step in batch for k, v in arriving[step]]
+        deliver("matrix_cells", lambda feed: matrices.stream_matrix_product(feed, right, output), rows)
+    assert rows_of(matrices.product_table(spark, output).read()) == [(0, 1, 0.2 * 3)]
 
 
 def test_a_table_cannot_go_on_with_another_width_or_job(spark, deliver, output):
