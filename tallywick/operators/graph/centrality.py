@@ -1,7 +1,6 @@
-"""How central each node is, by repeated matrix-vector products.
+"""How central each node is, by repeated matrix-vector products, several of them in each Spark job."""
 
-Each iteration is one Spark job: the total that the next one needs is measured while the vector is stored.
-"""
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,46 +9,78 @@ from tallywick.operators.graph.edges import nodes_of
 from tallywick.operators.joins import lookup
 from tallywick.operators.matrix.cells import transpose
 from tallywick.operators.matrix.linear_map import LinearMap
-from tallywick.sources.scratch import snapshot
+from tallywick.sources.scratch import Snapshot, snapshot
 
+# The vector is stored after this many products, which is the most that a lost executor can undo.
+PRODUCTS_PER_JOB = 5
+# The entries of a vector may drift by this many powers of ten before their squares come near the range of doubles.
+_SAFE_DECADES = 140
 
-def _along(edges: DataFrame, nodes: DataFrame) -> LinearMap:
-    """The map that sends values along the edges. Loops of weight 0 keep nodes that receive nothing."""
-    return LinearMap(transpose(edges).unionByName(nodes.selectExpr("i", "i AS j", "0D AS v")))
+
+def _job_sizes(iterations: int, most: int) -> list[int]:
+    return [min(most, iterations - done) for done in range(0, iterations, most)]
+
+
+def _times_power(matrix: LinearMap, vector: DataFrame, power: int) -> DataFrame:
+    for _ in range(power):
+        vector = matrix.times(vector)
+    return vector
 
 
 def dominant_eigenvector(edges: DataFrame, iterations: int = 20) -> DataFrame:
     """Eigenvector centrality by power iteration from all ones: ``(node, x, eigenvalue)``.
 
-    ``x`` has length 1, unless the products die out and it is all 0.
+    ``x`` has length 1, unless the products die out and it is all 0. It is scaled whenever it is stored, which is
+    more often if the weights are extreme.
     """
     nodes = snapshot(nodes_of(edges)).rows
+    decades = edges.selectExpr("nvl(max(abs(log10(v))) + log10(count(*)), 0) + 1").first()[0]
+    per_job = min(max(math.floor(_SAFE_DECADES / decades), 1), PRODUCTS_PER_JOB)
     length = F.expr("nvl(sqrt(sum(x * x)), 0)")
     state = snapshot(nodes.selectExpr("i", "1D AS x"), length=length)
     vector = state.rows
-    with _along(edges, nodes) as links:
-        for _ in range(iterations):
-            state = state.advance(links.times(vector), length=length)
+    # Loops of weight 0 keep the nodes that receive nothing.
+    with LinearMap(transpose(edges).unionByName(nodes.selectExpr("i", "i AS j", "0D AS v"))) as links:
+        # The last product stands alone, as its length is the eigenvalue.
+        for power in _job_sizes(iterations - 1, per_job) + [1] * (iterations > 0):
+            state = state.advance(_times_power(links, vector, power), length=length)
             vector = state.rows.withColumn("x", F.col("x") / (state.measures["length"] or 1.0))
     return vector.toDF("node", "x").withColumn("eigenvalue", F.lit(state.measures["length"]))
 
 
+def _spare_index(nodes: Snapshot) -> int:
+    """An index that no node has."""
+    if (least := nodes.measures["least"] or 0) > -(2**63):
+        return least - 1
+    return nodes.rows.sparkSession.range(nodes.n_rows).toDF("i").join(nodes.rows, "i", "anti").first()[0]
+
+
 def random_walk_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Where a walk spends its time that follows edges by weight or jumps at random: ``(node, score)``.
 
     It jumps with probability ``1 - damping``, and always from a dead end. The scores sum to 1.
+
+    What each node gains from the jumps of the next round is a linear function of the scores. So it travels in the
+    vector as one more entry, with its own row and column in the matrix, and no round waits for a total.
     """
-    nodes = snapshot(nodes_of(edges))
-    even_share = 1 / max(nodes.n_rows, 1)
-    outgoing = edges.groupBy("i").agg(F.sum("v").alias("total"), F.count("*").alias("degree"))
-    chances = lookup(edges, outgoing, ["i"], frequency="degree").select(
-        "i", "j", (damping * F.col("v") / F.col("total")).alias("v")
+    ends = edges.selectExpr("stack(2, i, v, j, NULL) AS (i, v)").groupBy("i")
+    measured = ends.agg(F.sum("v").alias("total"), F.count("v").alias("n_out"), F.expr("count_if(v IS NULL) AS n_in"))
+    jumping = measured.withColumn("jumps", F.when(F.col("n_out") > 0, 1 - damping).otherwise(1.0))
+    nodes = snapshot(jumping, least=F.min("i"), mean_jumps=F.expr("nvl(avg(jumps), 0)"))
+    even_share, extra, mean_jumps = 1 / max(nodes.n_rows, 1), f"{_spare_index(nodes)}L", nodes.measures["mean_jumps"]
+
+    leaving = lookup(edges, nodes, ["i"], frequency="n_out")
+    walks = leaving.selectExpr("j AS i", "i AS j", f"{damping}D * v / total AS v")
+    then_jumps = lookup(walks, nodes, ["i"], frequency="n_in").groupBy("j").agg(F.expr("sum(v * jumps) AS v"))
+    one_row = edges.sparkSession.range(1, numPartitions=1)
+    cells = (
+        walks.union(nodes.rows.selectExpr("i", extra, "1D"))
+        .union(then_jumps.selectExpr(extra, "j", f"v * {even_share}D"))
+        .union(one_row.selectExpr(extra, extra, f"{mean_jumps}D"))
     )
-    state = snapshot(nodes.rows.withColumn("x", F.lit(even_share)))
-    scores = state.rows
-    with _along(chances, nodes.rows) as walk:
-        for _ in range(iterations):
-            state = state.advance(walk.times(scores), walked=F.expr("nvl(sum(x), 0)"))
-            # Whatever did not travel along an edge has jumped, and lands evenly on all nodes.
-            scores = state.rows.withColumn("x", F.col("x") + (1 - state.measures["walked"]) * even_share)
-    return scores.toDF("node", "score")
+    start = nodes.rows.selectExpr("i", "1D AS x").union(one_row.selectExpr(extra, f"{mean_jumps}D"))
+    state = snapshot(start.withColumn("x", F.col("x") * even_share))
+    with snapshot(cells) as stored, LinearMap(stored.rows) as walk:
+        for power in _job_sizes(iterations, PRODUCTS_PER_JOB):
+            state = state.advance(_times_power(walk, state.rows, power))
+    return state.rows.where(f"i != {extra}").toDF("node", "score")

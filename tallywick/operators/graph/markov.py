@@ -1,83 +1,97 @@
 """Markov clustering (van Dongen, "Graph Clustering by Flow Simulation", 2000)."""
 
-import logging
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywick.operators.graph.edges import both_ways, name_groups
-from tallywick.operators.joins import lookup, task_count
+from tallywick.operators.joins import balanced_join, lookup, task_count
+from tallywick.operators.matrix.solvers import NotConvergedError
 from tallywick.operators.ordering import top_per_group
 from tallywick.sources.scratch import Snapshot, snapshot
 
-logger = logging.getLogger(__name__)
-
-# Transitions weaker than this share of their row's strongest are pruned.
-_NEGLIGIBLE = 1e-3
 # A row has settled when its transitions are this close to being equally strong.
-_SETTLED = 1e-2
+_SETTLED = 1e-3
+# The links of a node are banded by strength, each band this many times weaker than the one before.
+_BAND_RATIO = 4
+
 
+def _transitions(flows: DataFrame, inflation: float, min_share: float) -> DataFrame:
+    """Sharpen, prune and normalize cells into one row ``(i, targets)`` per node, least target first.
 
-def _transitions(flows: DataFrame, inflation: float, keep: int) -> DataFrame:
-    """Prune, sharpen and normalize cells into one row ``(i, targets)`` per node, strongest target first."""
+    No more than ``1 / min_share`` flows can each have that share of a row, so only that many strongest are gathered.
+    Shares are taken of their mass, which leaves some flows even to a row that is spread evenly over more.
+    """
     # Rounding lets equal flows tie whatever order they were summed in; the hash then favours no region.
-    strongest = top_per_group(flows, ["i"], [F.col("v").cast("float").desc(), F.xxhash64("j")], keep)
-    relative = F.col("v") / F.max("v").over(Window.partitionBy("i"))
-    sharpened = strongest.withColumn("v", F.pow(relative, inflation)).where(F.col("v") >= _NEGLIGIBLE)
-    rows = sharpened.groupBy("i").agg(
-        F.expr("sort_array(collect_list(struct(place, j, v))) AS targets"),
+    order = [F.col("v").cast("float").desc(), F.xxhash64("j")]
+    strongest, row = top_per_group(flows, ["i"], order, math.floor(1 / min_share)), Window.partitionBy("i")
+    sharpened = strongest.withColumn("v", F.pow(F.col("v") / F.max("v").over(row), inflation))
+    kept = sharpened.withColumn("mass", F.sum("v").over(row)).where(f"v * (1 + 1e-6) >= {min_share}D * mass")
+    rows = kept.groupBy("i").agg(
+        F.expr("sort_array(collect_list(struct(j, v))) AS targets"),
         F.sum("v").alias("total"),
-        F.expr("sum(v) / sum(v * v) - 1 AS unevenness"),
+        F.expr("1 - min(v) AS unevenness"),
     )
     return rows.selectExpr("i", "transform(targets, t -> struct(t.j, t.v / total AS v)) AS targets", "unevenness")
 
 
-def _first_flows(edges: DataFrame, keep: int) -> DataFrame:
-    """The flows after two steps, up to a factor per row. Every link of every node, however many, takes part."""
+def _first_flows(edges: DataFrame, faint: float) -> DataFrame:
+    """The flows after two steps along all links, with the paths through a hub shared among tasks.
+
+    A hub makes quadratically many paths, nearly all of them very weak. A path is not formed if it carries less than
+    ``faint`` times the flow that stays at its start twice.
+    """
     both = both_ways(edges).groupBy("i", "j").agg(F.sum("v").alias("v"))
     loops = both.groupBy("i").agg(F.max("v").alias("v")).selectExpr("i", "i AS j", "v")
     weights = snapshot(both.where("i != j").union(loops)).rows
-    terms = _onward(weights.toDF("i", "k", "share"), snapshot(_transitions(weights, 1.0, keep)))
-    return _sum_flows(terms)
+    nodes = weights.groupBy("i").agg(F.sum("v").alias("total"), F.max("v").alias("loop"), F.count("*").alias("degree"))
+    shares = lookup(weights, nodes, ["i"], frequency="degree")
+    least_onward = f"{faint}D * (loop / total) * (loop / v) AS least_onward"
+    steps = snapshot(shares.selectExpr("i", "j", "v / total AS v", least_onward)).rows
 
+    bands = f"explode(sequence(0, floor(-log({_BAND_RATIO}, least_onward)))) AS band"
+    first = steps.where("least_onward <= 1").selectExpr("i", "j AS k", "v AS share", "least_onward", bands)
+    second = steps.selectExpr("i AS k", f"floor(-log({_BAND_RATIO}, v)) AS band", "j", "v AS onward")
+    return _sum_flows(balanced_join(first, second, ["k", "band"]).where("onward >= least_onward"))
 
-def _onward(first_steps: DataFrame, transitions: Snapshot) -> DataFrame:
-    """Each step ``(i, k, share)`` with the whole row of its node k, so single products are never shuffled."""
-    return lookup(first_steps, transitions.select(F.col("i").alias("k"), "targets"), ["k"])
 
+def _sum_flows(paths: DataFrame) -> DataFrame:
+    return paths.groupBy("i", "j").agg(F.expr("sum(share * onward) AS v"))
 
-def _sum_flows(two_steps: DataFrame) -> DataFrame:
-    terms = two_steps.selectExpr("i", "share", "inline(targets) AS (j, onward)")
-    return terms.groupBy("i", "j").agg(F.expr("sum(share * onward) AS v"))
 
+def _square(transitions: Snapshot) -> DataFrame:
+    """The flows after two steps of a pruned matrix, whose rows are short enough to be finished in one task each.
 
-def _square(transitions: Snapshot, keep: int) -> DataFrame:
-    """The flows after two steps of a pruned matrix, whose rows are short enough to be finished in one task each."""
-    steps = _onward(transitions.rows.selectExpr("i", "inline(targets) AS (k, share)"), transitions)
-    return _sum_flows(steps.repartition(task_count(steps.sparkSession, transitions.measures["n_cells"] * keep), "i"))
+    Each step is joined with the whole row of the node that it leads to, so single products are never shuffled.
+    """
+    steps = transitions.rows.selectExpr("i", "inline(targets) AS (k, share)")
+    onward = lookup(steps, transitions.select(F.col("i").alias("k"), "targets"), ["k"])
+    spread = onward.repartition(task_count(steps.sparkSession, transitions.measures["n_paths"]), "i")
+    return _sum_flows(spread.selectExpr("i", "share", "inline(targets) AS (j, onward)"))
 
 
 def markov_clusters(
-    edges: DataFrame, inflation: float = 2.0, keep: int = 8, tolerance: float = 0.005, max_iterations: int = 50
+    edges: DataFrame, inflation: float = 2.0, min_share: float = 0.002, max_iterations: int = 200
 ) -> DataFrame:
     """Group the nodes among which a random walk lingers: ``(node, cluster, cluster_size)``.
 
-    The walk ignores direction and may stay put. Its transition matrix is squared, raised cell by cell to
-    the power ``inflation`` (more gives smaller clusters) and pruned to ``keep`` cells a row, until the flow
-    of all but the share ``tolerance`` of the nodes has drained into attractors. Nodes that share their main
-    attractor form a cluster, named after its least node. Pruning bounds the work per node, hubs included.
+    The walk ignores direction and may stay put. Its transition matrix is squared and raised cell by cell to the power
+    ``inflation`` (more gives smaller clusters), and computed flows with less than ``min_share`` of their row's mass are
+    pruned. No link of the input is. This goes on until the flow of every node has drained into attractors, or else
+    raises ``NotConvergedError``. Nodes that share their least attractor form a cluster, named after its least node.
     """
+    if inflation <= 1 or not 0 < min_share < 1:
+        raise ValueError("the inflation must be above 1, and the least share between 0 and 1")
     measures = {
-        "n_cells": F.expr("nvl(sum(size(targets)), 0)"),
+        "n_paths": F.expr("nvl(sum(pow(size(targets), 2)), 0)"),
         "n_unsettled": F.count_if(F.col("unevenness") > _SETTLED),
+        "pattern": F.expr("bit_xor(xxhash64(i, targets.j))"),
     }
-    state = snapshot(_transitions(_first_flows(edges, keep), inflation, keep), **measures)
+    state = snapshot(_transitions(_first_flows(edges, min_share), inflation, min_share), **measures)
     for _ in range(max_iterations):
-        n_cells = state.measures["n_cells"]
-        state = state.advance(_transitions(_square(state, keep), inflation, keep), **measures)
-        in_motion = max(state.measures["n_unsettled"], abs(state.measures["n_cells"] - n_cells))
-        if in_motion <= tolerance * state.n_rows:
-            break
-    else:
-        logger.warning("the flow of %d nodes has not settled", state.measures["n_unsettled"])
-    return name_groups(state.rows.selectExpr("i AS node", "targets[0].j AS label"), "cluster")
+        pattern = state.measures["pattern"]
+        state = state.advance(_transitions(_square(state), inflation, min_share), **measures)
+        if state.measures["pattern"] == pattern and not state.measures["n_unsettled"]:
+            return name_groups(state.rows.selectExpr("i AS node", "targets[0].j AS label"), "cluster")
+    raise NotConvergedError(f"the flow has not settled after {max_iterations} iterations")

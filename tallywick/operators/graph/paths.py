@@ -5,12 +5,14 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywick.operators.graph.edges import nodes_of
 from tallywick.operators.joins import lookup
 from tallywick.operators.matrix.linear_map import LinearMap
 from tallywick.sources.scratch import Snapshot, snapshot
 
-# A search that is not done after this many extensions has long routes, and shortens them this many times.
-EXTENSIONS_PER_PHASE = 24
+LEGS_PER_JOB = 4
+# A search that is not done after this many jobs has long routes, and shortens them this many times.
+JOBS_PER_PHASE = 6
 BYPASSES_PER_PHASE = 8
 
 
@@ -20,19 +22,35 @@ def most_linked_node(edges: DataFrame) -> DataFrame:
     return incoming.orderBy(F.desc("count"), "node").limit(1).select("node")
 
 
-def _extend_routes(routes: Snapshot, legs: DataFrame) -> Snapshot:
-    """Extend all routes by one leg, then those that improved, until none does or the phase is over."""
-    frontier = routes.rows
-    with LinearMap(legs) as costs:
-        for _ in range(EXTENSIONS_PER_PHASE):
-            longer = costs.meet(frontier).selectExpr("i", "distance + v", "hops + n_edges", "true")
-            known = routes.rows.selectExpr("i", "distance", "hops", "false AS improved")
-            best = known.union(longer).groupBy("i").agg(F.expr("min(struct(distance, hops, improved)) AS best"))
-            routes = routes.advance(best.select("i", "best.*"), n_improved=F.count_if("improved"))
-            if not routes.measures["n_improved"]:
-                break
-            frontier = routes.rows.where("improved")
-    return routes
+def _best(routes: DataFrame) -> DataFrame:
+    """For each node ``i``, the least of its rows."""
+    return routes.groupBy("i").agg(F.min(F.struct(*routes.columns[1:])).alias("best")).select("i", "best.*")
+
+
+def _extend_routes(routes: DataFrame, legs: DataFrame) -> tuple[DataFrame, bool]:
+    """Extend all routes, then those that improved, for one phase. Also tells whether none can improve any more.
+
+    A route is *open* until it has been extended. Each job stores only the routes that it improved, and compares them
+    only with the earlier ones of the nodes that it reached.
+    """
+    # A free leg from each node to itself carries its route along through the extensions of a job.
+    stays = nodes_of(legs).selectExpr("i", "i AS j", "0D AS v", "0 AS n_edges")
+    frontier = routes
+    with LinearMap(legs.unionByName(stays)) as costs:
+        for _ in range(JOBS_PER_PHASE):
+            reached = frontier.withColumn("is_open", F.lit(True))
+            for _ in range(LEGS_PER_JOB):
+                longer = costs.meet(reached).where("is_open OR n_edges = 0")
+                sums = "distance + v AS distance", "hops + n_edges AS hops", "n_edges > 0 AS is_open"
+                reached = _best(longer.selectExpr("i", *sums))
+            with snapshot(reached.selectExpr("i", "distance", "hops", "true AS is_new", "is_open")) as found:
+                rivals = lookup(routes, found.select("i"), ["i"], "semi").selectExpr("*", "false", "false")
+                improved = snapshot(_best(found.rows.union(rivals)).where("is_new"), n_open=F.count_if("is_open"))
+            routes = routes.union(improved.rows.select(*routes.columns))
+            if not improved.measures["n_open"]:
+                return _best(routes), True
+            frontier = improved.rows.where("is_open").select(*routes.columns)
+    return snapshot(_best(routes)).rows, False
 
 
 def _chain_nodes(legs: DataFrame, goals: DataFrame, seed: int) -> Snapshot:
@@ -68,19 +86,19 @@ def shortest_paths(edges: DataFrame, goals: DataFrame) -> DataFrame:
     """``(node, distance, hops)`` for each node from which a ``node`` of ``goals`` can be reached.
 
     ``hops`` is the fewest edges among the cheapest routes. This is the matrix-vector product with minimum
-    for sum and plus for times, repeated until stable. As that takes one job per edge of the longest route, a
+    for sum and plus for times, repeated until stable. As that takes one shuffle per edge of the longest route, a
     slow search merges chains of edges into single legs, which cuts a third off every chain each time.
     """
     goals = snapshot(goals.select("node")).rows
     legs = edges.where("i != j").withColumn("n_edges", F.lit(1))
-    routes = _extend_routes(snapshot(goals.selectExpr("node AS i", "0D AS distance", "0 AS hops")), legs)
+    routes, is_done = _extend_routes(goals.selectExpr("node AS i", "0D AS distance", "0 AS hops"), legs)
     set_apart, seeds = legs.limit(0), itertools.count()
-    while routes.measures["n_improved"]:
+    while not is_done:
         for seed in itertools.islice(seeds, BYPASSES_PER_PHASE):
             nodes = _chain_nodes(legs, goals, seed)
             if not nodes.n_rows:
                 break
             shorter, leaving = _bypass(legs, nodes)
             legs, set_apart = snapshot(shorter).rows, set_apart.unionByName(leaving)
-        routes = _extend_routes(routes, snapshot(legs.unionByName(set_apart)).rows)
-    return routes.rows.selectExpr("i AS node", "distance", "hops")
+        routes, is_done = _extend_routes(routes, snapshot(legs.unionByName(set_apart)).rows)
+    return routes.selectExpr("i AS node", "distance", "hops")

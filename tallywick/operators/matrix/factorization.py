@@ -2,9 +2,13 @@
 
 All that a row needs from its cells is sums, which every task forms before the shuffle. A popular column is
 therefore never gathered in one place, as it would be by MLlib's ALS, and indexes are not limited to 32 bits.
+
+The *loss* is the squared error as a share of the cells' own squares. Sweeps go on until the later half of them has
+changed it by no more than a ``tolerance``; if ``max_sweeps`` come first, ``NotConvergedError`` is raised.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,41 +18,58 @@ from tallywick.functions.arrays import dot
 from tallywick.operators.joins import lookup
 from tallywick.operators.matrix.cells import transpose
 from tallywick.operators.matrix.linear_map import LinearMap
-from tallywick.operators.matrix.tall import map_rows, random_block, triangular_factor
+from tallywick.operators.matrix.solvers import NotConvergedError
+from tallywick.operators.matrix.tall import map_rows, random_block
 from tallywick.sources.scratch import Snapshot, snapshot
 
 _DESCENT_SWEEPS = 20
 
 
+def _has_settled(losses: list[float], tolerance: float, max_sweeps: int) -> bool:
+    if len(losses) > 1 and abs(losses[len(losses) // 2 - 1] - losses[-1]) <= tolerance:
+        return True
+    if len(losses) >= max_sweeps:
+        raise NotConvergedError(f"the loss has not settled within {tolerance:g} after {max_sweeps} sweeps")
+    return False
+
+
 def _ridge_fit(observed: LinearMap, other: DataFrame, rank: int, penalty: float) -> DataFrame:
-    """Each row's best factors and bias, given those of the columns in which it is observed."""
-    inputs = [*(f"x[{place}]" for place in range(rank)), "1D"]
-    a, b = np.triu_indices(rank + 1)
+    """Each row's best factors and bias given those of its columns, followed by the squared error that is left."""
+    inputs = [*(f"x[{place}]" for place in range(rank)), "1D", f"(v - x[{rank}])"]
+    a, b = np.triu_indices(len(inputs))
     products = [f"sum({inputs[first]} * {inputs[second]})" for first, second in zip(a, b, strict=True)]
-    moments = [f"sum({value} * (v - x[{rank}]))" for value in inputs]
-    sums = observed.meet(other).groupBy("i").agg(F.expr(f"array({', '.join(products + moments)}) AS x"))
+    sums = observed.meet(other).groupBy("i").agg(F.expr(f"array({', '.join(products)}) AS x"))
 
     def solve(rows: np.ndarray) -> np.ndarray:
-        normal = np.zeros((len(rows), rank + 1, rank + 1))
-        normal[:, a, b] = normal[:, b, a] = rows[:, : len(a)]
-        return np.linalg.solve(normal + penalty * np.eye(rank + 1), rows[:, len(a) :, None])[:, :, 0]
+        gram = np.zeros((len(rows), len(inputs), len(inputs)))
+        gram[:, a, b] = gram[:, b, a] = rows
+        factors = np.linalg.solve(gram[:, :-1, :-1] + penalty * np.eye(rank + 1), gram[:, :-1, -1:])[:, :, 0]
+        against_target = np.column_stack([factors, -np.ones(len(rows))])
+        return np.column_stack([factors, np.einsum("ra,rab,rb->r", against_target, gram, against_target)])
 
     return map_rows(sums, solve)
 
 
 @dataclass(frozen=True)
 class LowRankModel:
-    """Factors of a partly observed matrix, in standard units. The last entry of each ``x`` is a bias."""
+    """Factors of a partly observed matrix, in standard units. In each ``x`` a bias follows the factors."""
 
     rows: Snapshot
     columns: Snapshot
     rank: int
     mean: float
     scale: float
+    losses: list[float]
 
     @classmethod
     def fit(
-        cls, observed: DataFrame, rank: int = 5, penalty: float = 1.0, iterations: int = 6, seed: int = 0
+        cls,
+        observed: DataFrame,
+        rank: int = 5,
+        penalty: float = 1.0,
+        tolerance: float = 0.002,
+        max_sweeps: int = 200,
+        seed: int = 0,
     ) -> "LowRankModel":
         """Learn from the ``observed`` cells alone: here an absent cell is unknown, not 0."""
         with snapshot(observed, mean=F.avg("v"), scale=F.stddev_pop("v")) as stored:
@@ -57,10 +78,13 @@ class LowRankModel:
             with LinearMap(standard) as by_row, LinearMap(transpose(standard)) as by_column:
                 start = random_block(transpose(standard), rank, seed)
                 columns = snapshot(start.withColumn("x", F.array_append("x", 0.0)))
-                for _ in range(iterations):
+                losses, error = [], F.expr(f"nvl(sum(x[{rank + 1}]), 0)")
+                while not _has_settled(losses, tolerance, max_sweeps):
                     rows = _ridge_fit(by_row, columns.rows, rank, penalty)
-                    columns = columns.advance(_ridge_fit(by_column, rows, rank, penalty))
-                return cls(snapshot(_ridge_fit(by_row, columns.rows, rank, penalty)), columns, rank, mean, scale)
+                    columns = columns.advance(_ridge_fit(by_column, rows, rank, penalty), error=error)
+                    losses.append(columns.measures["error"] / max(stored.n_rows, 1))
+                last_rows = snapshot(_ridge_fit(by_row, columns.rows, rank, penalty))
+                return cls(last_rows, columns, rank, mean, scale, losses)
 
     def predict(self, coordinates: DataFrame) -> DataFrame:
         """Add ``predicted`` to rows with ``i, j``. An index that was never observed counts as average."""
@@ -73,10 +97,17 @@ class LowRankModel:
         return lookup(with_row, columns, ["j"], "left").select(*coordinates.columns, predicted.alias("predicted"))
 
 
-def _non_negative_fit(matrix: LinearMap, other: Snapshot, rank: int) -> DataFrame:
-    """Each row's best non-negative factors, given those of the columns, by coordinate descent."""
-    triangle = triangular_factor(other.rows, other.n_rows, rank)
-    gram = triangle.T @ triangle
+def _store_with_gram(block: DataFrame, rank: int) -> tuple[Snapshot, np.ndarray]:
+    """A block, stored, and the dot products of its columns, measured in the same pass."""
+    a, b = np.triu_indices(rank)
+    sums = ", ".join(f"nvl(sum(x[{first}] * x[{second}]), 0)" for first, second in zip(a, b, strict=True))
+    stored, gram = snapshot(block, dots=F.expr(f"array({sums})")), np.zeros((rank, rank))
+    gram[a, b] = gram[b, a] = stored.measures["dots"]
+    return stored, gram
+
+
+def _non_negative_fit(matrix: LinearMap, other: DataFrame, gram: np.ndarray) -> tuple[Snapshot, np.ndarray]:
+    """Each row's best non-negative factors, given those of the columns and their Gram matrix, by coordinate descent."""
 
     def solve(moments: np.ndarray) -> np.ndarray:
         factors = np.maximum(moments @ np.linalg.pinv(gram, rcond=1e-10), 0)
@@ -86,17 +117,33 @@ def _non_negative_fit(matrix: LinearMap, other: Snapshot, rank: int) -> DataFram
                 factors[:, place] = np.maximum(factors[:, place] + step, 0)
         return factors
 
-    return map_rows(matrix.times_block(other.rows, rank), solve)
+    return _store_with_gram(map_rows(matrix.times_block(other, len(gram)), solve), len(gram))
+
+
+class NonNegativeFactors(NamedTuple):
+    """Blocks for the rows and for the columns, and the loss after each sweep."""
+
+    rows: DataFrame
+    columns: DataFrame
+    losses: list[float]
 
 
 def factor_non_negative(
-    cells: DataFrame, rank: int, iterations: int = 6, seed: int = 0
-) -> tuple[DataFrame, DataFrame]:
-    """Non-negative blocks for the rows and for the columns whose dot products come close to the cells."""
-    with snapshot(cells) as stored, LinearMap(stored.rows) as by_row, LinearMap(transpose(stored.rows)) as by_column:
-        rows = snapshot(random_block(stored.rows, rank, seed, low=0.0))
-        columns = rows.advance(_non_negative_fit(by_column, rows, rank))
-        for _ in range(iterations - 1):
-            rows = columns.advance(_non_negative_fit(by_row, columns, rank))
-            columns = rows.advance(_non_negative_fit(by_column, rows, rank))
-        return snapshot(_non_negative_fit(by_row, columns, rank)).rows, columns.rows
+    cells: DataFrame, rank: int, tolerance: float = 0.001, max_sweeps: int = 200, seed: int = 0
+) -> NonNegativeFactors:
+    """Non-negative factors whose dot products come close to the cells."""
+    with (
+        snapshot(cells, squares=F.expr("sum(v * v)")) as stored,
+        LinearMap(stored.rows) as by_row,
+        LinearMap(transpose(stored.rows)) as by_column,
+    ):
+        (rows, row_gram), losses = _store_with_gram(random_block(stored.rows, rank, seed, low=0.0), rank), []
+        while True:
+            with rows:
+                columns, column_gram = _non_negative_fit(by_column, rows.rows, row_gram)
+            rows, row_gram = _non_negative_fit(by_row, columns.rows, column_gram)
+            # The best fit is at right angles to its error, so the error is what the fit lacks of the cells' squares.
+            losses.append(1 - np.vdot(row_gram, column_gram) / (stored.measures["squares"] or 1.0))
+            if _has_settled(losses, tolerance, max_sweeps):
+                return NonNegativeFactors(rows.rows, columns.rows, losses)
+            columns.discard()

@@ -29,7 +29,7 @@ def topics(lines: DataFrame, n_topics: int = 12, n_words: int = 15, seed: int =
     Rows of kind ``file`` give the mix of topics in each file that has tokens; a file's weights sum to 1.
     A file that no topic explains is spread evenly.
     """
-    files, words = factor_non_negative(_weighted_cells(lines), n_topics, seed=seed)
+    files, words, _ = factor_non_negative(_weighted_cells(lines), n_topics, seed=seed)
     masses = words.select(*(F.expr(f"nvl(sum(x[{topic}]), 0)") for topic in range(n_topics))).first()
     mass = F.lit(list(masses))
 

@@ -1,12 +1,17 @@
 """Graph operators on graphs whose answer is known by construction."""
 
 import itertools
+import random
+
+import pytest
 
 from tallywick.operators.graph import components
-from tallywick.operators.graph.centrality import dominant_eigenvector
+from tallywick.operators.graph.centrality import dominant_eigenvector, random_walk_rank
 from tallywick.operators.graph.markov import markov_clusters
 from tallywick.operators.graph.paths import most_linked_node, shortest_paths
 from tallywick.operators.graph.triangles import triangle_counts
+from tallywick.operators.matrix.solvers import NotConvergedError
+from tallywick.sources import scratch
 from tests.helpers import CELLS, frame, rows_of
 
 
@@ -56,3 +61,50 @@ def test_markov_clusters_recover_loosely_joined_cliques(spark):
     clusters = markov_clusters(graph(spark, [*pairs, (5, 10), (14, 20), (40, 41), (50, 50)]))
     groups = [*cliques, [40, 41], [50]]
     assert rows_of(clusters) == [(node, group[0], len(group)) for group in groups for node in group]
+
+
+def test_markov_clusters_recover_large_communities_that_share_a_hub(spark):
+    dice, communities = random.Random(0), [range(0, 30), range(100, 145), range(200, 260)]
+    pairs = [pair for members in communities for pair in itertools.combinations(members, 2) if dice.random() < 0.5]
+    edges = graph(spark, pairs + [(999, node) for node in itertools.chain(*communities)][::3])
+    clusters = markov_clusters(edges).where("node != 999").select("node", "cluster")
+    assert rows_of(clusters) == [(node, members[0]) for members in communities for node in members]
+    with pytest.raises(NotConvergedError):
+        markov_clusters(edges, max_iterations=1)
+
+
+@pytest.fixture
+def rows_written(monkeypatch):
+    """The size of every table that is written to scratch space."""
+    write, sizes = scratch.write_measured, []
+
+    def counting(*arguments, **measures):
+        measured = write(*arguments, **measures)
+        sizes.append(measured["n_rows"])
+        return measured
+
+    monkeypatch.setattr(scratch, "write_measured", counting)
+    return sizes
+
+
+def test_a_grid_is_searched_without_storing_every_route_at_every_hop(spark, rows_written):
+    places = list(itertools.product(range(12), repeat=2))
+    pairs = [(100 * x + y, 100 * a + b) for x, y in places for a, b in places if abs(x - a) + abs(y - b) == 1]
+    routes = shortest_paths(graph(spark, pairs), frame(spark, "node bigint", [(0,)]))
+    assert rows_of(routes) == [(100 * x + y, x + y, x + y) for x, y in places]
+    assert len(rows_written) < 16 and sum(rows_written) < 4 * len(places)
+
+
+def test_a_walk_takes_all_its_rounds_but_stores_few(spark, rows_written):
+    scores = [0.5, 0.5]
+    for _ in range(22):
+        jumped = (0.15 * scores[0] + scores[1]) / 2
+        scores = [jumped, jumped + 0.85 * scores[0]]
+    ranks = dict(random_walk_rank(graph(spark, [(-(2**63), 0)]), iterations=22).collect())
+    assert ranks == pytest.approx({-(2**63): scores[0], 0: scores[1]}, rel=1e-13) and len(rows_written) < 10
+
+
+@pytest.mark.parametrize("weight", [1e100, 1e-100])
+def test_extreme_weights_do_not_overflow_between_scalings(spark, weight):
+    vector = dominant_eigenvector(frame(spark, CELLS, [(0, 0, weight)]), iterations=6)
+    assert rows_of(vector) == [(0, 1.0, weight)]

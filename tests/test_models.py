@@ -9,7 +9,8 @@ import pytest
 from tallywick.operators.market.candles import CANDLE_SCHEMA
 from tallywick.operators.market.forecasts import forecast_directions, forecast_ranges
 from tallywick.operators.market.shapes import cluster_shapes
-from tallywick.operators.matrix.factorization import LowRankModel
+from tallywick.operators.matrix.factorization import LowRankModel, factor_non_negative
+from tallywick.operators.matrix.solvers import NotConvergedError
 from tallywick.operators.text.classifier import SubjectModel
 from tallywick.operators.text.sketches import frequent_words
 from tallywick.operators.text.topics import topics
@@ -133,10 +134,39 @@ def test_completion_beats_the_mean_on_held_out_cells(spark, small_tables):
 
 
 def test_unseen_rows_and_columns_get_the_mean(spark):
-    model = LowRankModel.fit(cell_frame(spark, [[1, 2], [3, 6]]), iterations=1)
+    model = LowRankModel.fit(cell_frame(spark, [[1, 2], [3, 6]]), tolerance=1)
     assert rows_of(model.predict(frame(spark, "i bigint, j bigint", [(7, 2**40)]))) == [(7, 2**40, 3.0)]
 
 
+@pytest.fixture
+def low_rank():
+    dice = np.random.default_rng(0)
+    return dice.random((40, 3)) ** 3 @ dice.random((3, 30)) ** 3 + 0.02 * dice.random((40, 30))
+
+
+def assert_settled(losses, true_loss, tolerance):
+    assert losses[-1] == pytest.approx(true_loss, abs=1e-5)
+    assert abs(losses[len(losses) // 2 - 1] - losses[-1]) <= tolerance < losses[0] - losses[-1]
+
+
+def test_completion_runs_until_doubling_the_sweeps_changes_little(spark, low_rank):
+    model = LowRankModel.fit(cell_frame(spark, low_rank), rank=3, tolerance=0.002)
+    errors = model.predict(cell_frame(spark, low_rank)).toPandas().eval("predicted - v")
+    assert_settled(model.losses, np.mean(errors**2) / low_rank.var(), 0.002)
+
+
+def test_non_negative_factors_run_until_doubling_the_sweeps_changes_little(spark, low_rank):
+    *blocks, losses = factor_non_negative(cell_frame(spark, low_rank), 3, tolerance=0.001)
+    rows, columns = (np.array([x for _, x in rows_of(block)]) for block in blocks)
+    assert_settled(losses, np.sum((rows @ columns.T - low_rank) ** 2) / np.sum(low_rank**2), 0.001)
+
+
+@pytest.mark.parametrize("factor", [LowRankModel.fit, factor_non_negative])
+def test_a_factorization_fails_rather_than_stop_short(spark, low_rank, factor):
+    with pytest.raises(NotConvergedError):
+        factor(cell_frame(spark, low_rank), 3, max_sweeps=2)
+
+
 def test_classifier_is_right_for_most_held_out_files(spark, small_tables):
     result = text.file_subject_classifier(spark, small_tables).toPandas()
     assert result.file_id.is_unique and result.predicted.notna().all()
