@@ -1,8 +1,10 @@
 """Finding the words and word stems that mark a class of documents.
 
-A *term* is the beginning of a lower-case word. One that ends in a space is a whole word.
+A *term* is the beginning of a lower-case word. One that ends in a space is a whole word. Some terms tell
+by occurring at all. Others turn up now and then in any text, and tell only where they are *dense*.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -20,6 +22,12 @@ MAX_CANDIDATES = 1_000
 MIN_DOCUMENTS = 2
 # A term is chosen while the documents that it adds make the class this much likelier, in nats.
 MIN_EVIDENCE = 6.0
+DENSE_SHARE = 0.005
+
+
+def is_dense(hits: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """Whether there are several hits, and they are ``DENSE_SHARE`` of the words or more."""
+    return hits >= np.maximum(2, DENSE_SHARE * n_words)
 
 
 class WordBags:
@@ -33,44 +41,49 @@ class WordBags:
         self.n_words = words.counts
 
     def counts(self, terms: Sequence[str]) -> np.ndarray:
-        """``[text, term]``: how many words begin with each of the distinct ``terms``, up to 255."""
+        """``[text, term]``: how many words begin with each of the distinct ``terms``."""
         wanted, cells = pa.array(terms, pa.string()), [np.zeros(0, np.int64)]
         for length in {len(term) for term in terms}:
             begun = pc.index_in(pc.utf8_slice_codeunits(self._words, 0, length), wanted).fill_null(-1).to_numpy()
             is_hit = np.array([len(term) == length for term in terms] + [False])[begun]
             places = np.flatnonzero(is_hit[self._codes])
             cells.append(self._doc[places] * len(terms) + begun[self._codes[places]])
-        table = np.zeros((len(self.n_words), len(terms)), np.uint8)
-        cell, count = np.unique(np.concatenate(cells), return_counts=True)
-        table.flat[cell] = np.minimum(count, 255)
-        return table
+        shape = len(self.n_words), len(terms)
+        return np.bincount(np.concatenate(cells), minlength=math.prod(shape)).astype(np.int32).reshape(shape)
 
-    def all_terms(self) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
-        """Every term that occurs, and the distinct pairs of a term's place among them and a text."""
+    def all_terms(self) -> tuple[pa.StringArray, np.ndarray, np.ndarray, np.ndarray]:
+        """Every term that occurs; and for each pair of a term's place among them and a text, the number of hits."""
         stems = [pc.utf8_slice_codeunits(self._words, 0, length) for length in STEM_LENGTHS]
         encoded = pa.concat_arrays([*stems, self._words]).dictionary_encode()
-        n_texts = len(self.n_words)
-        word, doc = np.divmod(_distinct(self._codes.astype(np.int64) * n_texts + self._doc), n_texts)
-        term = encoded.indices.to_numpy().astype(np.int64).reshape(len(stems) + 1, -1)[:, word]
-        return encoded.dictionary, *np.divmod(_distinct(term * n_texts + doc), n_texts)
-
-
-def _distinct(values: np.ndarray) -> np.ndarray:
-    ordered = np.sort(values, axis=None)
-    return ordered[run_offsets(ordered)[:-1]]
+        is_proper = np.array([*STEM_LENGTHS, 0])[:, None] < pc.utf8_length(self._words).to_numpy()
+        term = encoded.indices.to_numpy().astype(np.int64).reshape(is_proper.shape)
+        pairs = (term[:, self._codes] * len(self.n_words) + self._doc)[is_proper[:, self._codes]]
+        distinct, hits = np.unique(pairs, return_counts=True)
+        return encoded.dictionary, *np.divmod(distinct, len(self.n_words)), hits
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each term, the documents in which it occurs and those in which it is dense, with their summed targets."""
     for part in text_slices(batches):
-        terms, term, doc = WordBags(part["text"]).all_terms()
-        positives = np.bincount(term, part["target"].to_numpy()[doc], len(terms)).astype(float)
-        yield pa.record_batch({"term": terms, "documents": np.bincount(term), "positives": positives})
+        bags = WordBags(part["text"])
+        terms, term, doc, hits = bags.all_terms()
+        for dense, marked in [(False, hits > 0), (True, is_dense(hits, bags.n_words[doc]))]:
+            runs, targets = run_offsets(term[marked]), part["target"].to_numpy()[doc[marked]]
+            yield pa.record_batch(
+                {
+                    "term": terms.take(term[marked][runs[:-1]]),
+                    "dense": np.full(len(runs) - 1, dense),
+                    "documents": np.diff(runs),
+                    "positives": np.add.reduceat(targets, runs[:-1]),
+                }
+            )
 
 
 def _count(terms: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches):
         bags = WordBags(part["text"])
-        counts = pack(bags.counts(terms).ravel(), len(terms) * np.arange(len(part) + 1))
+        narrowed = np.minimum(bags.counts(terms), 2**16 - 1).astype(np.uint16)
+        counts = pack(narrowed.ravel(), len(terms) * np.arange(len(part) + 1))
         yield pa.record_batch({"key": part["key"], "target": part["target"], "n_words": bags.n_words, "counts": counts})
 
 
@@ -78,7 +91,7 @@ def term_table(sample: DataFrame, terms: list[str]) -> tuple[np.ndarray, np.ndar
     """Collect the targets, numbers of words and term counts of a bounded ``sample`` of ``(key, text, target)``."""
     schema = "key bigint, target double, n_words bigint, counts binary"
     table = sample.mapInArrow(partial(_count, terms), schema).toArrow().sort_by("key")
-    counts = unpack(table["counts"].combine_chunks())[0].reshape(len(table), len(terms))
+    counts = unpack(table["counts"].combine_chunks(), np.uint16)[0].reshape(len(table), len(terms))
     return table["target"].to_numpy(), table["n_words"].to_numpy(), counts
 
 
@@ -90,13 +103,14 @@ def _evidence(positives: np.ndarray, negatives: np.ndarray, prior: float) -> np.
 
 def _candidates(sample: DataFrame, prior: float) -> list[str]:
     """The terms with the most :func:`_evidence`, longest first."""
-    tallies = sample.mapInArrow(_tally, "term string, documents bigint, positives double")
-    totals = tallies.groupBy("term").agg(F.sum("documents").alias("n"), F.round(F.sum("positives"), 6).alias("p"))
+    tallies = sample.mapInArrow(_tally, "term string, dense boolean, documents bigint, positives double")
+    by_term = tallies.groupBy("term", "dense")
+    totals = by_term.agg(F.sum("documents").alias("n"), F.round(F.sum("positives"), 6).alias("p"))
     share = (F.col("p") + prior) / (F.col("n") + 1)
     evidence = F.col("p") * F.log(share / prior) + (F.col("n") - F.col("p")) * F.log((1 - share) / (1 - prior))
     enriched = totals.where((F.col("p") >= MIN_DOCUMENTS) & (share > prior))
     best = enriched.orderBy(evidence.desc(), "term").limit(MAX_CANDIDATES).toArrow()["term"].to_pylist()
-    return sorted(best, key=lambda term: (-len(term), term))
+    return sorted(set(best), key=lambda term: (-len(term), term))
 
 
 def mine_terms(sample: DataFrame, known: Sequence[str] = ()) -> list[str]:
@@ -110,17 +124,19 @@ def mine_terms(sample: DataFrame, known: Sequence[str] = ()) -> list[str]:
     if prior is None or not 0 < prior < 1:
         return []
     terms = list(dict.fromkeys([*known, *_candidates(sample, prior)]))
-    targets, _, counts = term_table(sample, terms)
-    doc, term = np.nonzero(counts)
-    positives, negatives = (np.bincount(term, side[doc], len(terms)) for side in (targets, 1 - targets))
-    precision = positives / (positives + negatives + 0.1)
-    unexplained, is_open, chosen = targets.copy(), np.ones(len(terms), bool), []
-    for step in range(len(terms)):
-        gains = is_open * _evidence(np.bincount(term, unexplained[doc], len(terms)), negatives, prior)
-        best = step if step < len(known) else gains.round(9).argmax()
-        if step >= len(known) and gains[best] < MIN_EVIDENCE:
+    targets, n_words, counts = term_table(sample, terms)
+    # Mark 2t is term t occurring, and mark 2t + 1 is its being dense.
+    doc, mark = np.nonzero(np.dstack([counts > 0, is_dense(counts, n_words[:, None])]).reshape(len(counts), -1))
+    positives, negatives = (np.bincount(mark, side[doc], 2 * len(terms)) for side in (targets, 1 - targets))
+    doubt = 1 - positives / (positives + negatives + 0.1)
+
+    unexplained, is_open, chosen = targets.copy(), np.arange(2 * len(terms)) >= 2 * len(known), []
+    np.multiply.at(unexplained, doc[~is_open[mark]], doubt[mark[~is_open[mark]]])
+    while is_open.any():
+        gains = is_open * _evidence(np.bincount(mark, unexplained[doc], len(is_open)), negatives, prior)
+        if gains[best := gains.round(9).argmax()] < MIN_EVIDENCE:
             break
-        chosen.append(terms[best])
-        unexplained[doc[term == best]] *= 1 - precision[best]
+        chosen.append(terms[best // 2])
+        unexplained[doc[mark == best]] *= doubt[best]
         is_open[best] = False
-    return chosen[len(known) :]
+    return list(dict.fromkeys(chosen))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallywick.llm.arrays import SLICE_BYTES, stretches, unpack
 from tallywick.llm.corpus import bounded_sample, join_by_id, texts_of, valid_text
 from tallywick.llm.label_model import LabelModel, sigmoid
-from tallywick.llm.terms import WordBags, mine_terms, term_table
+from tallywick.llm.terms import DENSE_SHARE, WordBags, is_dense, mine_terms, term_table
 from tallywick.sources.scratch import snapshot
 
 # The distinct patterns of votes are collected, and there are at most two to the power of this.
@@ -89,7 +89,7 @@ class Voters:
         """Add lexicons that share the ``mined`` terms, and three that ask for repeated or dense hits of any term."""
         dealt = (Lexicon(tuple(mined[first::_MINED_LEXICONS])) for first in range(_MINED_LEXICONS))
         every = (*self.terms, *mined)
-        pooled = Lexicon(every, min_hits=2), Lexicon(every, min_hits=3), Lexicon(every, min_share=0.005)
+        pooled = Lexicon(every, min_hits=2), Lexicon(every, min_hits=3), Lexicon(every, 2, DENSE_SHARE)
         return Voters((*self.lexicons, *dealt, *pooled), self.patterns)
 
     def vote(self, texts: pa.Array) -> np.ndarray:
@@ -104,9 +104,10 @@ class Voters:
 
 
 def _design(counts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    """The classifier's inputs: a constant, the text's length, and the hits of all terms and of each."""
+    """The classifier's inputs: a constant, the text's length, and the hits and denseness of all terms and of each."""
     hits = np.column_stack([counts.sum(axis=1), counts]).astype(float)
-    return np.column_stack([np.ones(len(hits)), np.log1p(n_words / 100), np.log1p(hits)])
+    dense = is_dense(hits, n_words[:, None])
+    return np.column_stack([np.ones(len(hits)), np.log1p(n_words / 100), np.log1p(hits), dense])
 
 
 def _logistic_regression(inputs: np.ndarray, targets: np.ndarray, ridge: float) -> np.ndarray:

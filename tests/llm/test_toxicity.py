@@ -31,7 +31,7 @@ def test_the_label_model_finds_accuracies_and_a_copied_voter_without_labels():
 
 def test_terms_are_whole_words_or_stems():
     counts = WordBags(pa.array(["Pig, pigment PIG", "", "Éclair " * 300])).counts(["pig ", "pig", "écla"])
-    assert counts.tolist() == [[2, 3, 0], [0, 0, 0], [0, 0, 255]]
+    assert counts.tolist() == [[2, 3, 0], [0, 0, 0], [0, 0, 300]]
 
 
 def made_up_corpus(seed, size, languages):
