@@ -9,13 +9,15 @@ with one *pivot* of their prefix tokens, and afterwards only the candidates that
 """
 
 import itertools
+import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.functions.columns import computed_once
-from tallywick.llm.corpus import lot, one_row_per_id, texts_of, without_documents
+from tallywick.llm.corpus import join_by_id, lot, one_row_per_id, texts_of, without_documents
 from tallywick.llm.shingles import ShingledCorpus
 from tallywick.operators.graph.components import connected_components
 from tallywick.operators.joins import balanced_join, fits_broadcast, lookup
@@ -52,14 +54,14 @@ def _prefix(order: int, length: Column) -> Column:
 
 
 def _linkable_sets(shared: DataFrame, similarity: Similarity) -> Snapshot:
-    """``(doc_id, size, shingles, prefixes)`` for the sets that share enough shingles to link with any other.
+    """``(doc_id, size, shingles, prefixes)`` from the sets that share enough shingles to link with any other.
 
     Shingles of a single set come first in every order. They take up room in its prefixes but are not listed.
     """
     least_overlap = F.expr(f"({similarity.percent} * n_shingles + 99) div 100")
     length = (F.size("shingles") - least_overlap + 1).cast("int")
     prefixes = computed_once(prefixes=F.array(*(_prefix(order, length) for order in range(similarity.orders))))
-    return snapshot(shared.where(length > 0).select("doc_id", F.col("n_shingles").alias("size"), "shingles", prefixes))
+    return snapshot(shared.select("doc_id", F.col("n_shingles").alias("size"), "shingles", prefixes))
 
 
 def _postings(sets: Snapshot) -> DataFrame:
@@ -77,17 +79,19 @@ def _tile_lane(doc_id: str) -> Column:
     return F.pmod(F.xxhash64(doc_id), F.ceil(F.col("holders") / TILE_SIDE))
 
 
-def _open_postings(postings: DataFrame, components: DataFrame | None) -> Snapshot:
+def _unconnected(postings: DataFrame) -> DataFrame:
+    return postings.withColumn("component", F.col("doc_id"))
+
+
+def _labelled(postings: DataFrame, components: Snapshot) -> DataFrame:
+    return join_by_id(postings, components, "left").withColumn("component", F.coalesce("component", "doc_id"))
+
+
+def _open_postings(labelled: DataFrame) -> Snapshot:
     """The postings of tokens whose holders are not all connected, and as a measure the ``pairs`` that this leaves.
 
-    They gain their ``component``, the token's number of ``holders``, and whether they are ``stray``: outside the
-    component with most of those.
+    They gain the token's number of ``holders``, and whether they are ``stray``: outside the component with most.
     """
-    if components is None:
-        labelled = postings.withColumn("component", F.col("doc_id"))
-    else:
-        joined = lookup(postings, components.selectExpr("node AS doc_id", "component"), ["doc_id"], "left")
-        labelled = joined.withColumn("component", F.coalesce("component", "doc_id"))
     shares = labelled.groupBy("token", "component").count()
     tokens = shares.groupBy("token").agg(
         F.sum("count").alias("holders"), F.max(F.struct("count", "component")).alias("main")
@@ -104,9 +108,9 @@ def _pivot_candidates(postings: DataFrame, similarity: Similarity, attempt: int)
     """
     merit = lot("doc_id", F.lit(attempt)) if attempt else F.col("rest") / F.col("size")
     pivots = postings.groupBy("token").agg(
-        F.max(F.struct(merit, "doc_id", "size", "rest", "component")).alias("other"), F.count("*").alias("count")
+        F.max(F.struct(merit, "doc_id", "size", "rest", "component")).alias("other"), F.count("*").alias("holders")
     )
-    met = lookup(postings, pivots, ["token"], frequency="count").where("component != other.component")
+    met = lookup(postings.drop("holders"), pivots, ["token"], frequency="holders").where("component != other.component")
     pairs = met.where(_may_link(similarity)).groupBy(F.col("doc_id").alias("i"), F.col("other.doc_id").alias("j"))
     counted = pairs.agg(F.count("*").alias("tokens"), F.max("holders").alias("holders"))
     best = counted.groupBy("i").agg(F.max(F.struct("tokens", "j", "holders")).alias("best")).select("i", "best.*")
@@ -147,21 +151,27 @@ def _verify(candidates: DataFrame, sets: Snapshot, similarity: Similarity) -> Sn
     return snapshot(links.selectExpr("i", "j", "overlap / (a + b - overlap) AS jaccard"))
 
 
-def _components(sets: Snapshot, similarity: Similarity) -> DataFrame:
-    """``(node, component)`` for every set with a link. Pivots are tried while they halve the pairs that are open."""
+def _connect(links: list[Snapshot]) -> Snapshot:
+    components = connected_components(reduce(DataFrame.union, (found.rows for found in links)))
+    return snapshot(components.selectExpr("node AS doc_id", "component"))
+
+
+def _components(sets: Snapshot, similarity: Similarity) -> Snapshot:
+    """``(doc_id, component)`` for every set with a link. Pivots are tried while they halve the many open pairs."""
     postings = _postings(sets)
-    unsettled, links = _open_postings(postings, None), None
+    unsettled, links, pairs_before = _unconnected(postings), [], math.inf
     for attempt in itertools.count():
-        found = _verify(_pivot_candidates(unsettled.rows, similarity, attempt), sets, similarity).rows
-        links = found if links is None else links.union(found)
-        components, before = connected_components(links), unsettled.measures["pairs"]
-        unsettled = _open_postings(postings, components)
-        if not unsettled.n_rows:
+        links.append(_verify(_pivot_candidates(unsettled, similarity, attempt), sets, similarity))
+        components = _connect(links)
+        still_open = _open_postings(_labelled(postings, components))
+        unsettled, pairs = still_open.rows, still_open.measures["pairs"]
+        if not pairs:
             return components
-        if not TILE_SIDE * unsettled.n_rows < unsettled.measures["pairs"] <= before / 2:
+        if not TILE_SIDE * still_open.n_rows < pairs <= pairs_before / 2:
             break
-    last = _verify(_remaining_candidates(unsettled.rows, similarity), sets, similarity)
-    return connected_components(links.union(last.rows)) if last.n_rows else components
+        pairs_before = pairs
+    last = _verify(_remaining_candidates(unsettled, similarity), sets, similarity)
+    return _connect([*links, last]) if last.n_rows else components
 
 
 def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -170,9 +180,9 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
     ``component_id`` is the least id that links lead to, and ``representative`` the least with the very same set.
     A null, empty or blank text has no shingles and links with nothing.
     """
-    corpus = ShingledCorpus.of(texts_of(docs), similarity.width)
+    corpus = ShingledCorpus.of(texts_of(docs), similarity.width, similarity.percent)
     components = _components(_linkable_sets(corpus.shared, similarity), similarity)
-    named = components.selectExpr("node AS representative", "component")
+    named = components.select(F.col("doc_id").alias("representative"), "component")
     return lookup(corpus.members, named, ["representative"], "left").selectExpr(
         "doc_id", "n_shingles", "nvl(component, representative) AS component_id", "representative"
     )
@@ -183,9 +193,9 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
 
     The links are quadratic in a group of near copies. :func:`near_duplicate_components` avoids that.
     """
-    corpus = ShingledCorpus.of(texts_of(docs), similarity.width)
+    corpus = ShingledCorpus.of(texts_of(docs), similarity.width, similarity.percent)
     sets = _linkable_sets(corpus.shared, similarity)
-    candidates = _remaining_candidates(_open_postings(_postings(sets), None).rows, similarity)
+    candidates = _remaining_candidates(_open_postings(_unconnected(_postings(sets))).rows, similarity)
     return _verify(candidates, sets, similarity).rows, corpus.members
 
 

@@ -76,46 +76,60 @@ def _summarize(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         )
 
 
+def _blocks(key: np.ndarray, n_buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each ``bucket`` that the keys hash to, with the bytes of its part of every column."""
+    bucket = (mix(key.view(np.uint64)) % n_buckets).astype(np.min_scalar_type(n_buckets))
+    order = np.argsort(bucket, kind="stable")
+    borders = run_offsets(bucket[order])
+    packed = {name: pack(values[order], borders) for name, values in columns.items()}
+    return pa.record_batch({"bucket": bucket[order[borders[:-1]]].astype(np.int32), **packed})
+
+
+def _unpacked(blocks: pa.Table) -> list[np.ndarray]:
+    """The columns of 64-bit integers that :func:`_blocks` packed."""
+    return [unpack(column.combine_chunks(), np.int64)[0] for column in blocks.columns[1:]]
+
+
 def _post(width: int, hot: pa.Table, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of (document, shingle) for each bucket. A hot shingle is dealt out by its document."""
+    """Blocks of (document, shingle), dealt by shingle. A hot shingle is dealt by its document instead."""
     hot_shingles = pd.Index(hot["shingle"].to_numpy().view(np.uint64))
     for part in text_slices(batches):
         shingles, offsets = shingle_sets(part["text"], width)
-        owner = np.repeat(part["doc_id"].to_numpy(), np.diff(offsets))
-        key = np.where(hot_shingles.get_indexer(shingles) < 0, shingles, mix(owner.view(np.uint64)))
-        bucket = (key % n_buckets).astype(np.min_scalar_type(n_buckets))
-        order = np.argsort(bucket, kind="stable")
-        blocks = run_offsets(bucket[order])
-        yield pa.record_batch(
-            {
-                "bucket": bucket[order[blocks[:-1]]].astype(np.int32),
-                "doc_ids": pack(owner[order], blocks),
-                "shingles": pack(shingles[order], blocks),
-            }
-        )
+        doc_ids = np.repeat(part["doc_id"].to_numpy(), np.diff(offsets))
+        key = np.where(hot_shingles.get_indexer(shingles) < 0, shingles, doc_ids.view(np.uint64))
+        yield _blocks(key, n_buckets, doc_ids=doc_ids, shingles=shingles)
 
 
-def _keep_shared(hot: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each document, its shingles in this bucket that several documents have, and how many do."""
+def _keep_shared(hot: pa.Table, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of (document, shingle, count), dealt by document, for the shingles that several documents have."""
     hot_shingles = pd.Index(hot["shingle"].to_numpy())
     estimates = np.append(PROBE_EVERY * hot["count"].to_numpy(), 0)
     for _, parts in groups(batches, "bucket"):
-        blocks = pa.concat_batches(list(parts))
-        doc_ids, shingles = (unpack(blocks[name], np.int64)[0] for name in ("doc_ids", "shingles"))
+        doc_ids, shingles = _unpacked(pa.Table.from_batches(parts))
         ordered = np.sort(shingles)
         repeated, repeats = np.unique(ordered[1:][ordered[1:] == ordered[:-1]], return_counts=True)
         estimate = estimates[hot_shingles.get_indexer(shingles)]
         counts = np.where(estimate, estimate, np.append(repeats + 1, 1)[pd.Index(repeated).get_indexer(shingles)])
-        shared = np.flatnonzero(counts > 1)
-        shared = shared[np.argsort(doc_ids[shared], kind="stable")]
-        offsets = run_offsets(doc_ids[shared])
-        yield pa.record_batch(
-            {
-                "doc_id": doc_ids[shared[offsets[:-1]]],
-                "shingles": list_array(shingles[shared], offsets),
-                "counts": list_array(counts[shared], offsets),
-            }
-        )
+        doc_ids, shingles, counts = (values[counts > 1] for values in (doc_ids, shingles, counts))
+        yield _blocks(doc_ids, n_buckets, doc_ids=doc_ids, shingles=shingles, counts=counts)
+
+
+def _post_sizes(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        doc_ids, sizes = (column.to_numpy() for column in batch.columns)
+        yield _blocks(doc_ids, n_buckets, doc_ids=doc_ids, sizes=sizes)
+
+
+def _gather(min_percent: int, size_blocks: pa.Table, shared_blocks: pa.Table) -> pa.Table:
+    """One row for each document of a bucket that shares at least ``min_percent`` of its shingles."""
+    (known_ids, sizes), (doc_ids, shingles, counts) = _unpacked(size_blocks), _unpacked(shared_blocks)
+    doc = pd.Index(known_ids).get_indexer(doc_ids)
+    n_shared = np.bincount(doc, minlength=len(known_ids))
+    is_kept = 100 * n_shared >= min_percent * np.maximum(sizes, 1)
+    places = np.flatnonzero(is_kept[doc])
+    places, offsets = places[np.argsort(doc[places], kind="stable")], offsets_of(n_shared[is_kept])
+    lists = {"shingles": list_array(shingles[places], offsets), "counts": list_array(counts[places], offsets)}
+    return pa.table({"doc_id": known_ids[is_kept], "n_shingles": sizes[is_kept], **lists})
 
 
 @dataclass(frozen=True)
@@ -124,14 +138,15 @@ class ShingledCorpus:
 
     ``members`` has ``(doc_id, n_shingles, representative)`` for every document. The representative is the least id
     with the same set; a document without shingles represents itself. ``shared`` has ``(doc_id, n_shingles, shingles,
-    counts)`` for representatives: those of their shingles that other representatives may have, and how many do.
+    counts)``: the shingles of a representative that others may have too, and how many do, if they are ``min_percent``
+    or more of its set.
     """
 
     members: DataFrame
     shared: DataFrame
 
     @classmethod
-    def of(cls, texts: DataFrame, width: int) -> "ShingledCorpus":
+    def of(cls, texts: DataFrame, width: int, min_percent: int) -> "ShingledCorpus":
         schema = "doc_id bigint, n_shingles bigint, digest binary, probes array<bigint>"
         summaries = snapshot(texts.mapInArrow(partial(_summarize, width), schema)).rows
         classes = summaries.where("n_shingles > 0").groupBy("digest")
@@ -150,8 +165,13 @@ class ShingledCorpus:
             partial(_post, width, hot, n_buckets), "bucket int, doc_ids binary, shingles binary"
         )
         found = blocks.repartitionById(n_buckets, "bucket").mapInArrow(
-            partial(_keep_shared, hot), "doc_id bigint, shingles array<bigint>, counts array<bigint>"
+            partial(_keep_shared, hot, n_buckets), "bucket int, doc_ids binary, shingles binary, counts binary"
+        )
+        sizes = firsts.select("doc_id", "n_shingles").mapInArrow(
+            partial(_post_sizes, n_buckets), "bucket int, doc_ids binary, sizes binary"
+        )
+        shared = sizes.groupBy("bucket").cogroup(found.groupBy("bucket")).applyInArrow(
+            lambda size_blocks, shared_blocks: _gather(min_percent, size_blocks, shared_blocks),
+            "doc_id bigint, n_shingles bigint, shingles array<bigint>, counts array<bigint>",
         )
-        gathered = found.groupBy("doc_id").agg(F.collect_list(F.struct("shingles", "counts")).alias("parts"))
-        shared = gathered.selectExpr("doc_id", "flatten(parts.shingles) AS shingles", "flatten(parts.counts) AS counts")
-        return cls(members.rows.drop("probes"), firsts.select("doc_id", "n_shingles").join(shared, "doc_id"))
+        return cls(members.rows.drop("probes"), shared)
