@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.operators.graph.edges import name_groups, nodes_of, undirected
-from tallywick.operators.joins import lookup
+from tallywick.operators.joins import lookup, sized_for
 from tallywick.sources.scratch import Snapshot, snapshot
 
 # A task looks at this many Arrow batches of links at once, which bounds its memory.
@@ -38,12 +38,14 @@ def _propose_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"i": nodes, "leader": nodes[roots], "rank": ranks[roots], "degree": degrees})
 
 
-def _elect_leaders(links: DataFrame, step: int) -> Snapshot:
+def _elect_leaders(links: Snapshot, step: int) -> Snapshot:
     """``(i, leader, degree)``: the leader is connected to i and ranks no later than i or any neighbour."""
-    ranked = links.selectExpr("i", "j", f"xxhash64({step}, i) AS rank_i", f"xxhash64({step}, j) AS rank_j")
+    # The more links a task sees together, the more nodes it can merge.
+    gathered = sized_for(links.rows, links.n_rows)
+    ranked = gathered.selectExpr("i", "j", f"xxhash64({step}, i) AS rank_i", f"xxhash64({step}, j) AS rank_j")
     proposals = ranked.mapInArrow(_propose_leaders, "i bigint, leader bigint, rank bigint, degree bigint")
     leader = F.min_by("leader", "rank").alias("leader")
-    return snapshot(proposals.groupBy("i").agg(leader, F.sum("degree").alias("degree")))
+    return snapshot(sized_for(proposals.groupBy("i").agg(leader, F.sum("degree").alias("degree")), links.n_rows))
 
 
 def _follow(rows: DataFrame, column: str, leaders: Snapshot, frequency: str | None = None) -> DataFrame:
@@ -54,18 +56,20 @@ def _follow(rows: DataFrame, column: str, leaders: Snapshot, frequency: str | No
     return joined.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
 
 
-def _representatives(edges: DataFrame) -> DataFrame:
-    """``(i, leader)`` for every node with a neighbour, where all nodes of a component have the same leader."""
-    links, steps = snapshot(undirected(edges)), []
+def component_leaders(links: Snapshot) -> Snapshot:
+    """``(i, leader)`` for each end of some links between different nodes. A component has one leader."""
+    steps = []
     while links.n_rows or not steps:
-        steps.append(leaders := _elect_leaders(links.rows, len(steps)))
+        leaders = _elect_leaders(links, len(steps))
         merged = _follow(_follow(links.rows, "i", leaders, "degree"), "j", leaders, "degree")
-        links = links.advance(undirected(merged))
+        remaining = sized_for(undirected(merged), links.n_rows)
+        links = links.advance(remaining) if steps else snapshot(remaining)
+        steps.append(leaders)
     # From the last step back, so that each join is only as large as the graph was at that step.
     final = steps.pop()
     for leaders in reversed(steps):
         final = final.advance(_follow(leaders.rows, "leader", final))
-    return final.rows.select("i", "leader")
+    return final.select("i", "leader")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -75,5 +79,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
     connected to. That removes a fixed share of them on average, so the number of steps grows with the
     logarithm of the graph's size, even on a long chain.
     """
-    led = nodes_of(edges).join(_representatives(edges), "i", "left")
+    led = nodes_of(edges).join(component_leaders(snapshot(undirected(edges))).rows, "i", "left")
     return name_groups(led.selectExpr("i AS node", "nvl(leader, i) AS label"), "component")

@@ -26,6 +26,11 @@ def task_count(spark: SparkSession, work: float) -> int:
     return max(2, busy_cores, min(MAX_TASKS, math.ceil(work / MAX_TASK_ROWS)))
 
 
+def sized_for(rows: DataFrame, work: float) -> DataFrame:
+    """Finish ``rows`` in no more tasks than ``work`` rows call for, so that a small step leaves few files."""
+    return rows.coalesce(task_count(rows.sparkSession, work))
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
