@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallywick.operators.joins import fits_broadcast
+from tallywick.operators.joins import MAX_TASKS, fits_broadcast
 from tallywick.sources.scratch import Snapshot, snapshot
 from tallywick.sources.tables import read_parquet
 
@@ -68,6 +68,11 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return join_by_id(docs, unwanted.select("doc_id"), "anti").to(docs.schema)
 
 
+def in_groups(rows: DataFrame, n_groups: int, group: str, *order: str) -> DataFrame:
+    """Bring together the rows of each ``group``, numbered from 0. Each has its own task, unless they are very many."""
+    return rows.repartitionById(min(n_groups, MAX_TASKS), group).sortWithinPartitions(group, *order)
+
+
 def lot(*keys: Column | str) -> Column:
     """A number from 0 to below 1 that looks random but depends on the keys alone."""
     return F.pmod(F.xxhash64(*keys), F.lit(_LOTS)) / _LOTS
@@ -82,15 +87,17 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.where(lot(key) < share).orderBy(lot(key), key).limit(size)
 
 
-def most_frequent(table: DataFrame, count: str, limit: int) -> pa.Table:
+def most_frequent(table: Snapshot, count: str, limit: int) -> pa.Table:
     """Collect the rows whose ``count`` reaches the lowest level that at most ``limit`` rows reach.
 
     Levels are a fourth of a doubling apart. A row that is left out has at most about 1/limit of the total count.
     """
+    if table.n_rows <= limit:
+        return table.rows.toArrow()
     level = F.floor(4 * F.log2(count))
     taken, lowest = 0, None
-    for row in sorted(table.groupBy(level.alias("level")).count().collect(), reverse=True):
+    for row in sorted(table.rows.groupBy(level.alias("level")).count().collect(), reverse=True):
         taken += row["count"]
         if taken <= limit:
             lowest = row["level"]
-    return table.where(level >= F.lit(lowest)).toArrow()
+    return table.rows.where(level >= F.lit(lowest)).toArrow()

@@ -57,7 +57,8 @@ def _trie_level(grams: DataFrame, order: int) -> DataFrame:
     if order == 0:
         return grams.withColumns(sums).withColumn("after_escape", -F.log10(_ALPHABET - F.col("kinds")))
 
-    linked = grams.withColumn("suffix", F.shiftright("key", 8))
+    # A key that cannot be null draws no filter from the join, so that the join and the sum can share one shuffle.
+    linked = grams.withColumn("suffix", F.expr("nvl(key >> 8, 0)")).repartition("suffix")
     shortened = linked.groupBy(F.col("suffix").alias("key")).agg(F.sum("count").alias("count"))
     shorter = _trie_level(shortened, order - 1).select(F.col("key").alias("suffix"), F.struct("*").alias("shorter"))
     excluded = F.sum(F.when(is_seen, F.col("shorter.count")).otherwise(0)).over(context)
@@ -89,7 +90,7 @@ def ppm_scores(docs: DataFrame, is_training: Column, order: int = 5) -> DataFram
     texts, extract = _marked_texts(docs, is_training), partial(_byte_grams, order)
     edges = _trie_level(snapshot(count_keys(texts, extract)).rows, order)
     log_probability = _log_coded(F.col("count"), F.col("total"), F.col("kinds"), F.col("after_escape"))
-    model = snapshot(edges.select("key", "uses", log_probability.alias("score"))).rows
+    model = snapshot(edges.select("key", "uses", log_probability.alias("score")))
     return sum_weights(texts, extract, model, ["score"]).selectExpr(
         "doc_id", "n_keys AS n_bytes", "score", "-score / log10(2) / n_keys AS bits_per_byte"
     )
@@ -104,9 +105,8 @@ def unigram_scores(docs: DataFrame, is_training: Column) -> DataFrame:
     texts = _marked_texts(docs, is_training)
     counts = snapshot(count_keys(texts, _word_keys), tokens=F.sum("count"), kinds=F.count_if(F.col("count") > 0))
     n_tokens, n_kinds = counts.measures["tokens"] or 0, counts.measures["kinds"]
-    model = counts.rows.withColumns(
-        {"score": F.log10((F.col("count") + 1) / (n_tokens + n_kinds + 1)), "known": F.signum("count")}
-    )
+    score = F.log10((F.col("count") + 1) / (n_tokens + n_kinds + 1))
+    model = counts.select("key", "uses", score.alias("score"), F.signum("count").alias("known"))
     return sum_weights(texts, _word_keys, model, ["score", "known"]).selectExpr(
         "doc_id", "n_keys AS n_tokens", "bigint(known) AS n_known", f"bigint({n_tokens}) AS train_tokens", "score"
     )

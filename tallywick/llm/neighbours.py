@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallywick.functions.arrays import to_numpy_rows
 from tallywick.llm.arrays import groups, mix, offsets_of, owners_of
-from tallywick.llm.corpus import bounded_sample, one_row_per_id
+from tallywick.llm.corpus import bounded_sample, in_groups, one_row_per_id
 from tallywick.llm.kd_tree import KdTree, squared_gaps
 from tallywick.operators.ordering import top_per_group
 from tallywick.sources.scratch import snapshot
@@ -198,7 +198,7 @@ class ProjectionIndex:
     def _visit(self, visits: DataFrame, k: int, reach: float) -> DataFrame:
         """``(query_id, vec_id, square)``: what each query finds in each cell that it visits."""
         points, queries = self.points.withColumn("is_query", F.lit(0)), visits.withColumn("is_query", F.lit(1))
-        rows = points.unionByName(queries, allowMissingColumns=True).repartitionById(self.layout.n_cells, "cell")
+        rows = points.unionByName(queries, allowMissingColumns=True)
+        ordered = in_groups(rows, self.layout.n_cells, "cell", "is_query", "vec_id")
         search = partial(_search_cells, self.layout, k, reach)
-        ordered = rows.sortWithinPartitions("is_query", "vec_id")
         return ordered.mapInArrow(search, "query_id bigint, vec_id bigint, square double")

@@ -8,7 +8,7 @@ therefore placed longest first, each in the cheapest sequence that has room for
 import heapq
 import itertools
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,8 +28,8 @@ from tallywick.llm.arrays import (
     text_slices,
     unpack,
 )
-from tallywick.llm.corpus import texts_of
-from tallywick.llm.tokens import Encoder, Vocabulary
+from tallywick.llm.corpus import in_groups, texts_of
+from tallywick.llm.tokens import Encoder, Vocabulary, worker_encoder
 
 SEQUENCE_SCHEMA = (
     "sequence_id bigint, n_tokens bigint, cost double, ids binary, "
@@ -93,11 +93,10 @@ class Packer:
         return sequences
 
 
-def _cut(vocabulary: Vocabulary, capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(encoder: Callable[[], Encoder], capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Tokenize each document and cut it into items: as many full sequences as it has, and the rest."""
-    encoder = Encoder(vocabulary)
     for part in text_slices(batches):
-        ids, offsets = encoder.encode(part["text"])
+        ids, offsets = encoder().encode(part["text"])
         doc_tokens = np.diff(offsets)
         n_items = -(-doc_tokens // capacity)
         doc, start = owners_of(offsets_of(n_items)), capacity * ranges(np.zeros_like(n_items), n_items)
@@ -161,15 +160,15 @@ def pack_documents(
     two. A piece begins at ``start`` in its document and at ``offset`` in its sequence. An empty or null text is the
     end id alone.
 
-    Items are dealt by hash into pools, one task each, so no source, copy or long document weighs on one of them.
+    Items are dealt by hash into pools, so no source, copy or long document weighs on one of them.
     A pool holds the rests of about ``pool_documents`` documents in memory and pads at most ``max_padding`` of its
     tokens, or else less than one sequence. Pools number their sequences in turns, so only the highest ids have
     gaps. The result does not depend on how the input is partitioned.
     """
     texts = texts_of(docs)
     n_pools = max(math.ceil(texts.count() / pool_documents), 1)
-    cut = partial(_cut, vocabulary, packer.capacity)
+    cut = partial(_cut, worker_encoder(docs.sparkSession, vocabulary), packer.capacity)
     items = texts.mapInArrow(cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")
     pooled = items.withColumn("pool", F.pmod(F.hash("doc_id", "start"), F.lit(n_pools)))
-    ordered = pooled.repartitionById(n_pools, "pool").sortWithinPartitions("doc_id", "start")
+    ordered = in_groups(pooled, n_pools, "pool", "doc_id", "start")
     return ordered.mapInArrow(partial(_fill, packer, n_pools), SEQUENCE_SCHEMA)

@@ -31,8 +31,8 @@ from tallywick.llm.arrays import (
     text_slices,
     unpack,
 )
-from tallywick.llm.corpus import most_frequent, without_documents
-from tallywick.operators.joins import lookup
+from tallywick.llm.corpus import in_groups, most_frequent, without_documents
+from tallywick.operators.joins import lookup, sized_for
 from tallywick.sources.scratch import snapshot
 
 # The shingles that one task counts.
@@ -148,23 +148,24 @@ class ShingledCorpus:
     @classmethod
     def of(cls, texts: DataFrame, width: int, min_percent: int) -> "ShingledCorpus":
         schema = "doc_id bigint, n_shingles bigint, digest binary, probes array<bigint>"
-        summaries = snapshot(texts.mapInArrow(partial(_summarize, width), schema)).rows
-        classes = summaries.where("n_shingles > 0").groupBy("digest")
+        summaries = snapshot(texts.mapInArrow(partial(_summarize, width), schema))
+        classes = summaries.rows.where("n_shingles > 0").groupBy("digest")
         copied = classes.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-        classed = lookup(summaries, copied, ["digest"], "left", "copies").selectExpr(
+        classed = lookup(summaries.rows, sized_for(copied, summaries.n_rows), ["digest"], "left", "copies").selectExpr(
             "doc_id", "n_shingles", "nvl(first, doc_id) AS representative", "probes"
         )
         is_first = F.col("doc_id") == F.col("representative")
         members = snapshot(classed, shingles=F.sum(F.when(is_first, F.col("n_shingles"))))
         firsts = members.rows.where(is_first)
 
+        n_shingles = members.measures["shingles"] or 1
         probes = firsts.select(F.explode("probes").alias("shingle")).groupBy("shingle").count()
-        hot = most_frequent(snapshot(probes.where(F.col("count") >= MIN_PROBES)).rows, "count", MAX_HOT_SHINGLES)
-        n_buckets = math.ceil((members.measures["shingles"] or 1) / BUCKET_SHINGLES)
+        frequent = snapshot(sized_for(probes.where(F.col("count") >= MIN_PROBES), n_shingles / PROBE_EVERY))
+        hot, n_buckets = most_frequent(frequent, "count", MAX_HOT_SHINGLES), math.ceil(n_shingles / BUCKET_SHINGLES)
         blocks = without_documents(texts, members.rows.where(~is_first)).mapInArrow(
             partial(_post, width, hot, n_buckets), "bucket int, doc_ids binary, shingles binary"
         )
-        found = blocks.repartitionById(n_buckets, "bucket").mapInArrow(
+        found = in_groups(blocks, n_buckets, "bucket").mapInArrow(
             partial(_keep_shared, hot, n_buckets), "bucket int, doc_ids binary, shingles binary, counts binary"
         )
         sizes = firsts.select("doc_id", "n_shingles").mapInArrow(

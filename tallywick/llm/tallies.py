@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallywick.llm.arrays import list_array, run_offsets, text_slices
 from tallywick.llm.corpus import most_frequent
-from tallywick.sources.scratch import snapshot
+from tallywick.sources.scratch import Snapshot, snapshot
 
 # Gives the keys of some texts, flat and with offsets. Keys are from 0 to below 2**62, and every text has some.
 Extractor = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -71,15 +71,15 @@ def _sum_copied(extract: Extractor, copied: pa.Table, batches: Iterator[pa.Recor
         yield pa.record_batch({"doc_id": part["doc_id"], "n_keys": np.diff(offsets), "others": others, **sums})
 
 
-def sum_weights(texts: DataFrame, extract: Extractor, table: DataFrame, weights: list[str]) -> DataFrame:
+def sum_weights(texts: DataFrame, extract: Extractor, table: Snapshot, weights: list[str]) -> DataFrame:
     """``(doc_id, n_keys, *weights)``: each weight summed over a text's keys.
 
-    ``table`` is stored and has ``key``, ``uses`` and the double ``weights`` for every key of the texts. Keys that are
+    ``table`` has ``key``, ``uses`` and the double ``weights`` for every key of the texts. Keys that are
     not among the ``COPIED_KEYS`` most used are joined, and for that very reason none of them is hot.
     """
     copied = most_frequent(table.select("key", "uses", *weights), "uses", COPIED_KEYS).drop_columns("uses")
     schema = ", ".join(["doc_id bigint, n_keys bigint, others array<bigint>", *(f"{name} double" for name in weights)])
     begun = snapshot(texts.select("doc_id", "text").mapInArrow(partial(_sum_copied, extract, copied), schema)).rows
-    others = begun.select("doc_id", F.explode("others").alias("key")).join(table, "key")
+    others = begun.select("doc_id", F.explode("others").alias("key")).join(table.rows, "key")
     parts = begun.drop("others").union(others.select("doc_id", F.lit(0), *weights))
     return parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in ["n_keys", *weights]))

@@ -21,7 +21,7 @@ import hashlib
 import json
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -33,8 +33,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.llm.arrays import groups, offsets_of, pack, stretches, text_slices, unpack
-from tallywick.llm.corpus import lot, texts_of
-from tallywick.llm.tokens import Encoder, Vocabulary
+from tallywick.llm.corpus import in_groups, lot, texts_of
+from tallywick.llm.tokens import Encoder, Vocabulary, worker_encoder
 from tallywick.sources.filesystem import Location, require_absent
 
 # ``offset`` and ``n_bytes`` locate the frame; ``start`` counts the ids before the document in its shard.
@@ -45,6 +45,8 @@ DOCUMENT_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, ids binary, sto
 
 # The dictionary is trained for documents up to this size.
 SHORT_DOCUMENT_BYTES = 4_096
+# Beyond this many shards they grow instead, which bounds the manifest.
+MAX_SHARDS = 2**16
 _DIGEST_BYTES = 32
 _READ_TOKENS = 2**20
 
@@ -62,14 +64,17 @@ def _train_dictionary(texts: DataFrame, vocabulary: Vocabulary, share: float, li
 
 
 def _compress(
-    vocabulary: Vocabulary, dictionary: bytes, level: int, borders: np.ndarray, batches: Iterator[pa.RecordBatch]
+    encoder: Callable[[], Encoder],
+    dictionary: bytes,
+    level: int,
+    borders: np.ndarray,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    encoder = Encoder(vocabulary)
     compressor = zstandard.ZstdCompressor(
         level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True, write_dict_id=False
     )
     for part in text_slices(batches):
-        ids, offsets = encoder.encode(part["text"])
+        ids, offsets = encoder().encode(part["text"])
         yield pa.record_batch(
             {
                 "shard": np.searchsorted(borders, part["doc_id"].to_numpy()).astype(np.int32),
@@ -118,7 +123,7 @@ def write_token_store(
     spark, texts = docs.sparkSession, texts_of(docs)
     require_absent(spark, path)
     n_documents = max(texts.count(), 1)
-    n_shards = math.ceil(n_documents / shard_documents)
+    n_shards = min(math.ceil(n_documents / shard_documents), MAX_SHARDS)
     shares = (np.arange(1, n_shards) / n_shards).tolist()
     borders = np.array(texts.approxQuantile("doc_id", shares, 0.1 / n_shards) if shares else [])
 
@@ -127,9 +132,9 @@ def write_token_store(
     folder, digest = Location(spark, path), hashlib.sha256(dictionary).digest()
     (folder / "dictionary.zstd").write_bytes(dictionary)
 
-    compress = partial(_compress, vocabulary, dictionary, level, borders)
+    compress = partial(_compress, worker_encoder(spark, vocabulary), dictionary, level, borders)
     frames = texts.mapInArrow(compress, "shard int, doc_id bigint, n_tokens bigint, frame binary")
-    ordered = frames.repartitionById(n_shards, "shard").sortWithinPartitions("doc_id")
+    ordered = in_groups(frames, n_shards, "shard", "doc_id")
     write = partial(_write_shards, folder.uri(), digest)
     shards = ordered.mapInArrow(write, "name string, last_id bigint, n_documents bigint, n_tokens bigint").toArrow()
     manifest = {

@@ -3,6 +3,7 @@
 import itertools
 import json
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from operator import attrgetter
 from pathlib import Path
@@ -10,6 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tallywick.llm.arrays import byte_class, hash_spans, in_class, offsets_of, pack, unpack
@@ -139,3 +141,16 @@ class Encoder:
         lengths = np.fromiter(map(len, of_words + of_others), np.int64)
         words_first = pack(np.fromiter(ids, self._vocabulary.dtype), offsets_of(lengths))
         return words_first.take(pc.sort_indices(pc.sort_indices(pc.invert(is_word))))
+
+
+def worker_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], Encoder]:
+    """A function that gives a task the encoder of its Python worker, with what it remembers from earlier tasks."""
+    # A worker unpacks a broadcast value once, and drops it when it moves on to other work.
+    held = spark.sparkContext.broadcast([])
+
+    def encoder() -> Encoder:
+        if not held.value:
+            held.value.append(Encoder(vocabulary))
+        return held.value[0]
+
+    return encoder

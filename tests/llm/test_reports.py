@@ -111,12 +111,15 @@ def test_recall_of_neighbours(spark, results, small_tables):
     assert recall(found, np.stack(table.embedding), range(0, len(table), 100)) >= 0.9
 
 
-def test_empty_tables_give_no_rows_with_the_usual_columns(spark, results, tmp_path):
+@pytest.mark.parametrize("n_rows", [0, 2], ids=["empty", "all null"])
+def test_tables_without_content_give_the_usual_columns(spark, results, tmp_path, n_rows):
     for name, schema in SCHEMAS.items():
-        frame(spark, schema, []).write.parquet(str(tmp_path / f"{name}.parquet"))
-    empty = run_side_by_side(spark, str(tmp_path), [corpus_pipeline.run, *REPORTS])
-    assert [outcome.result().num_rows for outcome in empty.values()] == [0] * len(empty)
-    assert all(empty[report].result().schema.types == results[report].result().schema.types for report in REPORTS)
+        rows = [(key, *[None] * schema.count(",")) for key in range(n_rows)]
+        frame(spark, schema, rows).write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = run_side_by_side(spark, str(tmp_path), [corpus_pipeline.run, *REPORTS])
+    for plan, outcome in found.items():
+        assert outcome.result().num_rows == n_rows * (plan not in (corpus_pipeline.run, reports.nearest_neighbours))
+    assert all(found[report].result().schema.types == results[report].result().schema.types for report in REPORTS)
 
 
 def test_each_stage_of_the_pipeline_removes_its_own_kind_of_document(spark, tmp_path):
