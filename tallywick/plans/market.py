@@ -7,8 +7,10 @@ from tallywick.jobs import candle_tables
 from tallywick.operators.market import audit, candles, forecasts, indicators, returns, saved_runs, trades
 from tallywick.operators.market import range_candles as by_range
 from tallywick.operators.market import volume_candles as by_volume
+from tallywick.operators.market.backtest import breakout_positions
 from tallywick.operators.market.correlation import return_correlations
 from tallywick.operators.market.gaps import gap_filled_candles
+from tallywick.operators.market.market_index import index_candles
 from tallywick.operators.market.shapes import cluster_shapes
 from tallywick.operators.market.time_weighted import time_weighted_prices
 from tallywick.operators.ordering import with_position
@@ -93,6 +95,16 @@ def candle_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_candles(hourly_candles(spark, data_dir))
 
 
+def candle_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every position, with its profit, of trading breakouts from the last 10, 20 and 55 five-minute candles."""
+    return breakout_positions(_candles(spark, data_dir, 5 * MINUTE_MS), lookbacks=(10, 20, 55))
+
+
+def market_index_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute candles of an equally weighted index of all symbols, which starts at 1000."""
+    return index_candles(_session(spark, data_dir))
+
+
 def second_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-second candles."""
     return candles.candles(_feed(spark, data_dir), SECOND_MS, resolution="millisecond")

@@ -299,3 +299,34 @@ CANDLE_SETTLING_AUDIT = f"""
         count(*) FILTER (settled >= start + to_minutes(5 + grace_minutes)) AS n_unsettled
     FROM (SELECT *, unnest([0, 1, 10, 60, 1440]) AS grace_minutes FROM ({candles_of('5 minutes', _SETTLED)}))
     GROUP BY 1, 2"""
+
+CANDLE_BACKTEST = f"""
+    WITH marked AS (
+        SELECT symbol, lookback, lead(start) OVER rule AS entry_start, lead(open) OVER rule AS entry_price,
+            arg_max(close, start) OVER (PARTITION BY symbol) AS last_close,
+            CASE WHEN n <= lookback THEN NULL
+                WHEN close > max(high) OVER earlier THEN 1 WHEN close < min(low) OVER earlier THEN -1 END AS side
+        FROM ({_SERIES}), (VALUES (10), (20), (55)) AS rules(lookback)
+        WINDOW rule AS (PARTITION BY symbol, lookback ORDER BY start),
+            earlier AS (PARTITION BY symbol, lookback ORDER BY start ROWS BETWEEN lookback PRECEDING AND 1 PRECEDING)
+    ), entries AS (
+        FROM marked WHERE side IS NOT NULL AND entry_start IS NOT NULL
+        QUALIFY side IS DISTINCT FROM lag(side) OVER (PARTITION BY symbol, lookback ORDER BY entry_start)
+    )
+    SELECT symbol, lookback, entry_start, side, entry_price, lead(entry_start) OVER rule AS exit_start,
+        coalesce(lead(entry_price) OVER rule, last_close) AS exit_price, side * (exit_price - entry_price) AS profit
+    FROM entries WINDOW rule AS (PARTITION BY symbol, lookback ORDER BY entry_start)"""
+
+MARKET_INDEX_CANDLES = f"""
+    WITH deals AS (
+        SELECT *, lag(price) OVER (PARTITION BY symbol ORDER BY ts, deal_id) AS previous
+        FROM ({SESSION_DEALS} AND price > 0)
+    ), counted AS (
+        SELECT *, count(*) FILTER (previous IS NULL) OVER (ORDER BY ts, deal_id) AS members FROM deals
+    ), valued AS (
+        SELECT ts, deal_id, members,
+            1000 * product(coalesce(pow(price / previous, 1 / members), 1)) OVER (ORDER BY ts, deal_id) AS price
+        FROM counted
+    )
+    SELECT time_bucket(INTERVAL '1 minute', ts) AS start, {_PRICES}, count(*) AS n_trades, max(members) AS n_members
+    FROM valued GROUP BY 1"""

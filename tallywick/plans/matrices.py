@@ -10,6 +10,7 @@ from tallywick.operators.joins import lookup
 from tallywick.operators.matrix import audit, cells, generate, product, regression, similarity, sketches, svd
 from tallywick.operators.matrix.blocked import multiply_blocked
 from tallywick.operators.matrix.factorization import LowRankModel
+from tallywick.operators.matrix.qr import qr_factors
 from tallywick.operators.matrix.sampled_product import approximate_product
 from tallywick.operators.matrix.solvers import solve_dominant
 from tallywick.sources.matrix_files import format_cells, parse_matrix_lines, read_matrix_lines
@@ -165,6 +166,11 @@ def column_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.covariance(_matrix(spark, data_dir, "tall"))
 
 
+def tall_matrix_qr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An orthonormal basis Q and an upper triangle R whose product is ``tall``."""
+    return qr_factors(_matrix(spark, data_dir, "tall"))
+
+
 def least_squares_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model, with an intercept, that best predicts ``target`` from ``tall``."""
     labels = cells.row_sums(_matrix(spark, data_dir, "target"))

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tallywick.operators import joins
+from tallywick.operators.market import market_index
 from tallywick.session import build_session
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
@@ -76,7 +77,8 @@ def short_batches(set_conf):
 
 @pytest.fixture
 def as_if_huge(set_conf, monkeypatch):
-    """Take the routes meant for large data: nothing fits a broadcast, and a few rows make a key hot."""
+    """Take the routes meant for large data: nothing fits a broadcast, and a few rows make a hot key or a block."""
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
     monkeypatch.setattr(joins, "MIN_TASK_ROWS", 2)
+    monkeypatch.setattr(market_index, "BLOCK_DEALS", 7)

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallywick.operators.matrix import blocked, regression, similarity, tall
+from tallywick.operators.matrix import blocked, qr, regression, similarity, tall
 from tallywick.operators.matrix.blocked import multiply_blocked, multiply_matrices
 from tallywick.operators.matrix.cells import Matrix, drop_zeros, row_sums, select_matrix
 from tallywick.operators.matrix.exact_sums import sum_exactly
@@ -120,6 +120,19 @@ def test_triangular_factors_merge_in_a_tree(spark, as_if_huge, short_batches, mo
     np.testing.assert_allclose(triangle.T @ triangle, a.T @ a, atol=1e-9)
 
 
+@pytest.mark.parametrize("n_rows", [3, 300])
+def test_qr_factors_are_orthonormal_and_triangular_with_dependent_columns(spark, monkeypatch, n_rows):
+    monkeypatch.setattr(qr, "GROUP_CELLS", 1)
+    x, y, z = np.random.default_rng(0).normal(size=(3, n_rows))
+    a = np.column_stack([x, 2 * x, 1e9 + y, x + 1e-13 * z, np.arange(n_rows) == 1])
+    factors = qr.qr_factors(cell_frame(spark, a).selectExpr("i", "3 * j AS j", "v"))
+    q = to_dense(factors.where("factor = 'Q'"))
+    r = to_dense(factors.where("factor = 'R'").selectExpr("i", "j div 3 AS j", "v"))
+    assert q.shape == (n_rows, min(n_rows, 5)) and factors.count() == q.size + np.triu(np.ones_like(r)).sum()
+    np.testing.assert_allclose(q.T @ q, np.eye(len(r)), atol=1e-12)
+    assert (np.linalg.norm(q @ r - a, axis=0) <= 1e-12 * np.linalg.norm(a, axis=0)).all() and min(r.diagonal()) >= 0
+
+
 def test_solver_leaves_out_rows_without_a_dominant_diagonal(spark):
     a = np.array([[40, 1, 5, 0], [-2, -50, 0, 1], [1, 1, 2, 0], [0, 3, 0, 90.0]])
     solution = solve_dominant(cell_frame(spark, a), vector_frame(spark, [1, 2, 3, 0]))

@@ -145,7 +145,7 @@ def low_rank():
 
 
 def assert_settled(losses, true_loss, tolerance):
-    assert losses[-1] == pytest.approx(true_loss, abs=1e-5)
+    assert losses[-1] == pytest.approx(true_loss, abs=tolerance)
     assert abs(losses[len(losses) // 2 - 1] - losses[-1]) <= tolerance < losses[0] - losses[-1]
 
 

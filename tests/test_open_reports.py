@@ -43,6 +43,13 @@ def test_no_weights_fit_better(report, matrix):
     assert errors @ errors == pytest.approx(least @ least, rel=1e-7)
 
 
+def test_the_qr_factors_give_the_matrix_back(report, matrix):
+    a, factors = matrix("tall"), report(matrices.tall_matrix_qr)
+    q, r = (cells.pivot(index="i", columns="j", values="v").fillna(0) for _, cells in factors.groupby("factor"))
+    np.testing.assert_allclose(q.T @ q, np.eye(min(a.shape)), atol=1e-9)
+    assert (np.linalg.norm(q @ r - a, axis=0) <= 1e-9 * np.linalg.norm(a, axis=0)).all()
+
+
 def test_singular_values_and_directions(report, matrix):
     a, result = matrix("a"), report(matrices.truncated_svd)
     loadings = result.pivot(index="j", columns="component", values="loading")

@@ -21,6 +21,7 @@ JOINING = [
     "dense_matrix_product",
     "file_keywords",
     "gram_matrix",
+    "market_index_candles",
     "masked_matrix_product",
     "matrix_components",
     "matrix_file_audit",
