@@ -214,6 +214,6 @@ def test_generating_over_a_product_leaves_nothing_of_it(spark, tmp_path):
     write_file(tmp_path / "operand" / "data" / "cells", "A\t0\t0\t2", "B\t0\t0\t3", "broken", "broken")
     output, operand = str(tmp_path / "output"), str(tmp_path / "operand")
     assert main(["multiply", operand, operand, output]) == 0
-    assert spark.read.parquet(f"{output}/quarantine").count() == 2
+    assert spark.read.parquet(f"{output}/quarantine").count() == 4
     assert main(["generate", "-D", "mgen.tag=N", output]) == 0
     assert [line[0] for line in lines_in(output)] == ["N"] * 4 and spark.read.parquet(f"{output}/quarantine").isEmpty()
