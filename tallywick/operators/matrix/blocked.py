@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.operators.joins import Salting, lookup, task_count
-from tallywick.operators.matrix.cancellation import OperandSurvey, sum_carefully
+from tallywick.operators.matrix.cancellation import OperandProfile, sum_carefully
 from tallywick.operators.matrix.cells import Matrix, sum_cells
 from tallywick.operators.matrix.product import measure_terms, partial_products
 from tallywick.sources.scratch import Snapshot, snapshot
@@ -111,7 +111,7 @@ def multiply_blocked(left: DataFrame, right: DataFrame, tile_side: int | None =
     both = left.selectExpr("true AS is_left", "i AS edge", "j AS k", "v").union(
         right.selectExpr("false", "j", "i", "v")
     )
-    n_cells, rounds = OperandSurvey.of(left, right)
+    n_cells, rounds = OperandProfile.of(left, right)
     side = tile_side or min(max(math.isqrt(n_cells) // 6, MIN_TILE_SIDE), MAX_TILE_SIDE)
     tiles = snapshot(_pack_tiles(both, side), mean_cells=F.expr("nvl(avg(size(v)), 0)"))
     copies, tasks = _copy_to_partners(tiles)
@@ -165,7 +165,7 @@ def multiply_matrices(left: Matrix, right: Matrix, groups: int = 10) -> Matrix:
     terms = measure_terms(left.cells, right.cells)
     if _tiles_pay(left, right, terms, side):
         cells = multiply_blocked(left.cells, right.cells, side)
-    elif OperandSurvey.of(left.cells, right.cells).rounds:
+    elif OperandProfile.of(left.cells, right.cells).rounds:
         products = partial_products(left.cells, right.cells, terms).withColumn("magnitude", F.abs("v"))
         cells = sum_carefully(products, 1, left.cells, right.cells)
     else:

@@ -17,14 +17,14 @@ from tallywick.sources.scratch import snapshot
 _FRACTION_BITS = (0, 4, 8, 12, 16)
 
 
-class OperandSurvey(NamedTuple):
+class OperandProfile(NamedTuple):
     """The number of cells in two operands, and whether anything in their product can be rounded."""
 
     n_cells: int
     rounds: bool
 
     @classmethod
-    def of(cls, left: DataFrame, right: DataFrame) -> "OperandSurvey":
+    def of(cls, left: DataFrame, right: DataFrame) -> "OperandProfile":
         """Counts, indicators and other small multiples of a power of two multiply and add without rounding."""
         cases = " ".join(f"WHEN v * {2**bits} = rint(v * {2**bits}) THEN {2**bits}" for bits in _FRACTION_BITS)
         scale = f"CASE {cases} ELSE double('inf') END"

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tallywick.operators.joins import lookup
 from tallywick.operators.matrix.cells import transpose
-from tallywick.operators.matrix.linear_map import LinearMap
 from tallywick.operators.matrix.product import partial_products
 from tallywick.operators.matrix.solvers import minimize_squares
 from tallywick.operators.matrix.tall import triangular_factor
