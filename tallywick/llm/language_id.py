@@ -21,7 +21,6 @@ from tallywick.llm.arrays import (
     hash_spans,
     list_array,
     mix,
-    offsets_of,
     owners_of,
     ranges,
     run_offsets,
