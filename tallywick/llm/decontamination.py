@@ -6,6 +6,7 @@ benchmark windows that chose its fingerprint, and those are compared word for wo
 """
 
 import string
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,10 @@ _SALTS = 16
 
 
 def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit(_WORD), 0)
+    # ``lower`` is much faster, but it would change letters beyond A-Z too.
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
+    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
 def _starts(length: Column, width: Column | int) -> Column:
@@ -33,13 +37,12 @@ def _starts(length: Column, width: Column | int) -> Column:
     return F.when(length >= width, F.sequence(F.lit(0), length - width)).otherwise(F.array().cast("array<int>"))
 
 
-def _marks(words: Column, k: int) -> Column:
-    """The mark of every k-gram."""
+def _mark(word_hashes: Iterable[Column | str], start: Column | int) -> Column:
+    return F.shiftleft(F.xxhash64(*word_hashes), _POSITION_BITS) + start
 
-    def mark(start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(*(F.get(words, start + step) for step in range(k))), _POSITION_BITS) + start
 
-    return F.transform(_starts(F.size(words), k), mark)
+def _least(marks: list[Column]) -> Column:
+    return F.least(*marks) if len(marks) > 1 else marks[0]
 
 
 def _fingerprint(mark: Column) -> Column:
@@ -68,34 +71,45 @@ def _benchmark_fingerprints(windows: DataFrame, grams: dict[int, int]) -> DataFr
 
     A window chooses among its first ``span`` words, for the longest span of ``grams`` that it has.
     """
+
+    def chosen(span: int, k: int) -> Column:
+        marks = [_mark((F.get("hashes", start + step) for step in range(k)), start) for start in range(span - k + 1)]
+        return F.when(F.col("length") >= span, _least(marks))
+
     hashed = windows.select("length", computed_once(hashes=_word_hashes(F.split("window", " "))))
-    choices = (
-        F.when(F.col("length") >= span, F.array_min(_marks(F.slice("hashes", 1, span), grams[span])))
-        for span in sorted(grams, reverse=True)
-    )
+    choices = (chosen(span, k) for span, k in sorted(grams.items(), reverse=True))
     marked, mark = hashed.select("length", computed_once(mark=F.coalesce(*choices))), F.col("mark")
     shape = F.struct(_position(mark).alias("lead"), "length")
     return marked.groupBy(_fingerprint(mark)).agg(F.collect_set(shape).alias("shapes"))
 
 
-def _winnow(marks: Column, width: int) -> Column:
-    """The least mark of every ``width`` consecutive ones."""
-
-    def least(start: Column) -> Column:
-        return F.least(*(F.get(marks, start + step) for step in range(width)))
-
-    return marks if width == 1 else F.transform(_starts(F.size(marks), width), least)
-
-
 def _document_fingerprints(texts: DataFrame, grams: dict[int, int]) -> DataFrame:
-    """A row for each fingerprint of a document, numbered as ``place``; or one row of nulls if it has none."""
+    """A row for each fingerprint, with the ``place`` of the first stretch that chooses it.
+
+    Place 0 has a row even without a fingerprint. Stretches are rows rather than elements of an array, because Spark
+    compiles expressions on rows into one loop but interprets those on elements.
+    """
     split = texts.select("doc_id", computed_once(words=_words("text")))
     hashed = split.select("*", computed_once(hashes=_word_hashes("words")))
-    marks = {f"marks_{k}": _marks(F.col("hashes"), k) for k in grams.values()}
-    marked = hashed.select("doc_id", "words", computed_once(**marks))
-    kept = F.array_distinct(F.concat(*(_winnow(F.col(f"marks_{k}"), span - k + 1) for span, k in grams.items())))
-    rows, mark = marked.select("doc_id", "words", F.posexplode_outer(kept).alias("place", "mark")), F.col("mark")
-    return rows.select("doc_id", "words", "place", _fingerprint(mark), _position(mark).alias("position"))
+    placed = hashed.withColumn("place", F.expr(f"explode(sequence(0, greatest(size(words) - {min(grams)}, 0)))"))
+    # Columns are numbered from the word before the stretch, at which the previous stretch begins.
+    kept, place = ["doc_id", "words", "place"], F.col("place")
+    near = placed.select(*kept, *(F.get("hashes", place + (n - 1)).alias(f"hash_{n}") for n in range(max(grams) + 1)))
+    marks = {
+        f"mark_{k}_{n}": _mark((f"hash_{n + step}" for step in range(k)), place + (n - 1))
+        for span, k in grams.items()
+        for n in range(span - k + 2)
+    }
+
+    def newly_chosen(span: int, k: int) -> Column:
+        own = [F.col(f"mark_{k}_{n}") for n in range(span - k + 2)]
+        is_new = (place == 0) | (_least(own[1:]) != _least(own[:-1]))
+        return F.when((place + span <= F.size("words")) & is_new, _least(own[1:]))
+
+    choices = F.array(*(newly_chosen(span, k) for span, k in grams.items()))
+    rows, mark = near.withColumns(marks).select(*kept, F.explode(choices).alias("mark")), F.col("mark")
+    fingerprints = rows.where("mark IS NOT NULL OR place = 0")
+    return fingerprints.select(*kept, _fingerprint(mark), _position(mark).alias("position"))
 
 
 def _join_benchmark(rows: DataFrame, table: Snapshot, key: str, how: str) -> DataFrame:
@@ -117,7 +131,7 @@ def _extended_hits(texts: DataFrame, fingerprints: Snapshot, grams: dict[int, in
     nearby = _document_fingerprints(texts, grams).withColumns(
         {"n_words": F.size("words"), "first": first, "words": F.slice("words", first + 1, 2 * reach)}
     )
-    hits = _join_benchmark(nearby, fingerprints, "fingerprint", "left").where("shapes IS NOT NULL OR nvl(place, 0) = 0")
+    hits = _join_benchmark(nearby, fingerprints, "fingerprint", "left").where("shapes IS NOT NULL OR place = 0")
     shaped = hits.select("*", F.inline_outer("shapes")).withColumn("start", F.col("position") - F.col("lead"))
     window = F.array_join(F.slice("words", F.col("start") - F.col("first") + 1, "length"), " ")
     fits = F.col("start").between(0, F.col("n_words") - F.col("length"))
