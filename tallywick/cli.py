@@ -44,6 +44,7 @@ COMMANDS: dict[str, Callable[..., None]] = {
     "stream-word-lengths": commands.stream_word_lengths,
     "stream-cells": commands.stream_cells,
     "stream-product": commands.stream_product,
+    "export-totals": commands.export_totals,
     "report": commands.report,
 }
 

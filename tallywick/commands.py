@@ -24,10 +24,18 @@ from tallywick.streaming import market as live_market
 from tallywick.streaming import matrices as live_matrices
 from tallywick.streaming.cutoff import CutoffPublisher
 from tallywick.streaming.runner import read_feed, watch
-from tallywick.streaming.text import stream_daily_word_lengths, stream_word_count
+from tallywick.streaming.text import stream_daily_word_lengths, stream_word_count, word_count_table
 
 type Properties = Mapping[str, str]
 
+# The commands that keep running totals, each with the function that opens its table.
+RUNNING_TOTALS = {
+    "update-vocabulary": text.vocabulary_table,
+    "watch-words": word_count_table,
+    "stream-cells": live_matrices.cell_sum_table,
+    "stream-product": live_matrices.product_table,
+}
+
 
 def word_count(spark: SparkSession, source: str, output: str) -> None:
     """Count every token in text files."""
@@ -187,6 +195,17 @@ def stream_product(
     query.awaitTermination()
 
 
+def export_totals(spark: SparkSession, job: str, table: str, output: str) -> None:
+    """Write as plain Parquet the totals that update-vocabulary, watch-words, stream-cells or stream-product keeps."""
+    if job not in RUNNING_TOTALS:
+        raise ValueError(f"{job!r} keeps no running totals; choose from {', '.join(RUNNING_TOTALS)}")
+    totals = RUNNING_TOTALS[job](spark, table)
+    if not totals.exists():
+        raise FileNotFoundError(f"{table} holds no running totals")
+    require_absent(spark, output)
+    totals.read().write.parquet(output)
+
+
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The ready-made reports by name: the public functions of the plan modules."""
     return {

@@ -45,6 +45,10 @@ class RunningTotals:
         self._combine = combine
         self._finish = finish
 
+    def exists(self) -> bool:
+        """Whether any batch has been applied."""
+        return self._version(1).exists()
+
     def read(self) -> DataFrame:
         """The table's current rows; none before the first batch."""
         return self._finish(self._combine(self._scan(self._latest()["segments"])))
@@ -73,7 +77,7 @@ class RunningTotals:
         )
         segments = [*kept, {"folder": folder, **size}]
         version = {"number": latest["number"] + 1, "batch": batch, "items": dict(items or {}), "segments": segments}
-        self._version(version["number"]).write_atomically(json.dumps(version))
+        self._version(version["number"]).write_atomically(json.dumps({**version, "schema": self._schema}))
 
     def _version(self, number: int) -> Location:
         return self._root / f"versions/{number}.json"
@@ -82,7 +86,12 @@ class RunningTotals:
         """The newest version, found by bisection because a stream leaves too many to list for every batch."""
         beyond = next(2**power for power in itertools.count() if not self._version(2**power).exists())
         number = bisect_left(range(1, beyond), True, key=lambda number: not self._version(number).exists())
-        return json.loads(self._version(number).read_text()) if number else {"number": 0, "segments": []}
+        if not number:
+            return {"number": 0, "segments": []}
+        version = json.loads(self._version(number).read_text())
+        if version["schema"] != self._schema:
+            raise ValueError(f"{self.path} holds totals of ({version['schema']}), not of ({self._schema})")
+        return version
 
     def _record(self, version: dict[str, Any]) -> None:
         """Enter a version's batch in the log. Every version is entered before the next is written."""

@@ -5,12 +5,19 @@ import shutil
 import pytest
 
 from tallywick.cli import main
-from tallywick.commands import reports
+from tallywick.commands import RUNNING_TOTALS, reports
 from tallywick.plans import market_sql, matrices_sql, text_sql
 from tests.comparison import run_sql
 from tests.helpers import rows_of, write_file
 
 
+def result_of(spark, command, table, part="data"):
+    """What a command keeps in a table. Running totals have to be exported first."""
+    if command in RUNNING_TOTALS:
+        assert main(["export-totals", command, str(table), str(table / part)]) == 0
+    return spark.read.parquet(str(table / part))
+
+
 @pytest.mark.parametrize(
     ("command", "part", "statement"),
     [
@@ -26,7 +33,7 @@ from tests.helpers import rows_of, write_file
 )
 def test_table_commands(spark, awkward_tables, tmp_path, command, part, statement):
     assert main([command[0], awkward_tables, *command[1:], str(tmp_path)]) == 0
-    assert spark.read.parquet(str(tmp_path / part)).count() == len(run_sql(statement, awkward_tables))
+    assert result_of(spark, command[0], tmp_path, part).count() == len(run_sql(statement, awkward_tables))
 
 
 def test_exported_transposes_load_again(spark, tiny_tables, tmp_path):
@@ -61,8 +68,10 @@ def test_watched_words_add_up(spark, tmp_path):
     for name in ("monday", "tuesday"):
         write_file(tmp_path / "in" / name, f"a {name}")
         assert main(["watch-words", str(tmp_path / "in"), str(tmp_path / "out")]) == 0
-    counts = spark.read.parquet(str(tmp_path / "out" / "data")).select("word", "n")
+    counts = result_of(spark, "watch-words", tmp_path / "out").select("word", "n")
     assert rows_of(counts) == [("a", 2), ("monday", 1), ("tuesday", 1)]
+    for job, table in [("stream-cells", "out"), ("watch-words", "in"), ("candles", "out")]:
+        assert main(["export-totals", job, str(tmp_path / table), str(tmp_path / "refused")]) == 1
 
 
 def test_a_product_folder_is_checked_against_its_operands(spark, tmp_path, capsys):
@@ -92,7 +101,7 @@ def test_streams_beside_stored_tables(spark, tiny_tables, tmp_path, command, fee
     (tmp_path / "feed").mkdir()
     shutil.copy(f"{tiny_tables}/{feed}.parquet", tmp_path / "feed")
     assert main([command, str(tmp_path / "feed"), tiny_tables, *names, str(tmp_path / "table")]) == 0
-    kept = spark.read.parquet(str(tmp_path / "table" / "data")).toArrow()
+    kept = result_of(spark, command, tmp_path / "table").toArrow()
     assert sum(kept[column].to_pylist()) == pytest.approx(sum(run_sql(statement, tiny_tables)[column].to_pylist()))
 
 
