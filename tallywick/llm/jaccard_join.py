@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from tallywick.functions.columns import computed_once
 from tallywick.llm.corpus import join_by_id, lot, one_row_per_id, texts_of, without_documents
 from tallywick.llm.shingles import ShingledCorpus
-from tallywick.operators.graph.components import connected_components
-from tallywick.operators.joins import balanced_join, fits_broadcast, lookup
+from tallywick.operators.graph.components import component_leaders
+from tallywick.operators.joins import balanced_join, fits_broadcast, lookup, sized_for
 from tallywick.sources.scratch import Snapshot, snapshot
 
 # Candidates are verified in tiles of about this many documents a side, so a set travels once for many pairs.
 TILE_SIDE = 32
+# Filtering this many pairs costs about as much as taking a posting through another attempt with pivots.
+FEW_PAIRS_PER_POSTING = 500
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,8 @@ def _linkable_sets(shared: DataFrame, similarity: Similarity) -> Snapshot:
     least_overlap = F.expr(f"({similarity.percent} * n_shingles + 99) div 100")
     length = (F.size("shingles") - least_overlap + 1).cast("int")
     prefixes = computed_once(prefixes=F.array(*(_prefix(order, length) for order in range(similarity.orders))))
-    return snapshot(shared.select("doc_id", F.col("n_shingles").alias("size"), "shingles", prefixes))
+    sets = shared.select("doc_id", F.col("n_shingles").alias("size"), "shingles", prefixes)
+    return snapshot(sets, postings=F.expr("nvl(sum(size(prefixes[0])), 0)"), mean_size=F.expr("nvl(avg(size), 0)"))
 
 
 def _postings(sets: Snapshot) -> DataFrame:
@@ -87,21 +90,22 @@ def _labelled(postings: DataFrame, components: Snapshot) -> DataFrame:
     return join_by_id(postings, components, "left").withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _open_postings(labelled: DataFrame) -> Snapshot:
+def _open_postings(labelled: DataFrame, n_postings: int) -> Snapshot:
     """The postings of tokens whose holders are not all connected, and as a measure the ``pairs`` that this leaves.
 
     They gain the token's number of ``holders``, and whether they are ``stray``: outside the component with most.
     """
-    shares = labelled.groupBy("token", "component").count()
+    shares = sized_for(labelled.groupBy("token", "component").count(), n_postings)
     tokens = shares.groupBy("token").agg(
         F.sum("count").alias("holders"), F.max(F.struct("count", "component")).alias("main")
     )
-    mixed = lookup(labelled, tokens.where("holders > main.count"), ["token"], frequency="holders")
+    divided = sized_for(tokens.where("holders > main.count"), n_postings)
+    mixed = lookup(labelled, divided, ["token"], frequency="holders")
     marked = mixed.withColumn("stray", F.col("component") != F.col("main.component")).drop("main")
-    return snapshot(marked, pairs=F.sum(F.when(F.col("stray"), F.col("holders").cast("double"))))
+    return snapshot(marked, pairs=F.expr("nvl(sum(if(stray, double(holders), 0)), 0)"))
 
 
-def _pivot_candidates(postings: DataFrame, similarity: Similarity, attempt: int) -> DataFrame:
+def _pivot_candidates(postings: DataFrame, n_postings: int, similarity: Similarity, attempt: int) -> DataFrame:
     """At most one candidate ``(tile, i, j)`` per document: the pivot of most of its tokens.
 
     At first a token's pivot is the holder that has it earliest, as the original of a group does; later any holder.
@@ -110,27 +114,32 @@ def _pivot_candidates(postings: DataFrame, similarity: Similarity, attempt: int)
     pivots = postings.groupBy("token").agg(
         F.max(F.struct(merit, "doc_id", "size", "rest", "component")).alias("other"), F.count("*").alias("holders")
     )
-    met = lookup(postings.drop("holders"), pivots, ["token"], frequency="holders").where("component != other.component")
-    pairs = met.where(_may_link(similarity)).groupBy(F.col("doc_id").alias("i"), F.col("other.doc_id").alias("j"))
-    counted = pairs.agg(F.count("*").alias("tokens"), F.max("holders").alias("holders"))
-    best = counted.groupBy("i").agg(F.max(F.struct("tokens", "j", "holders")).alias("best")).select("i", "best.*")
-    return best.select(F.xxhash64("j", "holders", _tile_lane("i")).alias("tile"), "i", "j")
+    met = lookup(postings.drop("holders"), sized_for(pivots, n_postings), ["token"], frequency="holders")
+    pairs = met.where("component != other.component").where(_may_link(similarity))
+    counted = pairs.groupBy(F.col("doc_id").alias("i"), F.col("other.doc_id").alias("j")).agg(
+        F.count("*").alias("tokens"), F.max("holders").alias("holders")
+    )
+    best = sized_for(counted, n_postings).groupBy("i").agg(F.max(F.struct("tokens", "j", "holders")).alias("best"))
+    chosen = sized_for(best, n_postings).select("i", "best.*")
+    return chosen.select(F.xxhash64("j", "holders", _tile_lane("i")).alias("tile"), "i", "j")
 
 
-def _remaining_candidates(postings: DataFrame, similarity: Similarity) -> DataFrame:
+def _remaining_candidates(postings: Snapshot, similarity: Similarity) -> DataFrame:
     """Every candidate ``(tile, i, j)`` between different components. Pairs inside a main one are never formed."""
-    others = postings.select("token", F.struct("doc_id", "size", "rest", "component", "stray").alias("other"))
-    met = balanced_join(postings.where("stray"), others, ["token"])
+    others = postings.rows.select("token", F.struct("doc_id", "size", "rest", "component", "stray").alias("other"))
+    met = balanced_join(postings.rows.where("stray"), others, ["token"])
     once = met.where("NOT other.stray OR component < other.component").where(_may_link(similarity))
     pairs = once.groupBy(F.least("doc_id", "other.doc_id").alias("i"), F.greatest("doc_id", "other.doc_id").alias("j"))
-    placed = pairs.agg(F.max(F.struct("holders", "token")).alias("home")).select("i", "j", "home.*")
+    homes = pairs.agg(F.max(F.struct("holders", "token")).alias("home"))
+    placed = sized_for(homes, postings.measures["pairs"]).select("i", "j", "home.*")
     return placed.select(F.xxhash64("token", _tile_lane("i"), _tile_lane("j")).alias("tile"), "i", "j")
 
 
-def _verify(candidates: DataFrame, sets: Snapshot, similarity: Similarity) -> Snapshot:
-    """``(i, j, jaccard)`` for the candidates that pass the filters of all orders and are links."""
+def _verify(candidates: DataFrame, at_most: float, sets: Snapshot, similarity: Similarity) -> Snapshot:
+    """``(i, j, jaccard)`` for those of ``at_most`` candidates that pass the filters of all orders and link."""
     ends = candidates.selectExpr("tile", "stack(2, i, j, j, NULL) AS (doc_id, partner)")
-    requests = snapshot(ends.groupBy("tile", "doc_id").agg(F.collect_list("partner").alias("partners")))
+    listed = ends.groupBy("tile", "doc_id").agg(F.collect_list("partner").alias("partners"))
+    requests = snapshot(sized_for(listed, at_most))
     if fits_broadcast(requests):
         fetched = sets.rows.join(F.broadcast(requests.rows), "doc_id")
     else:
@@ -148,29 +157,35 @@ def _verify(candidates: DataFrame, sets: Snapshot, similarity: Similarity) -> Sn
 
     measured = tiles.select(F.inline(F.transform("pairs", jaccard))).toDF("i", "j", "overlap", "a", "b")
     links = measured.where(similarity.is_reached(F.col("overlap"), F.col("a"), F.col("b")))
-    return snapshot(links.selectExpr("i", "j", "overlap / (a + b - overlap) AS jaccard"))
+    rated = links.selectExpr("i", "j", "overlap / (a + b - overlap) AS jaccard")
+    return snapshot(sized_for(rated, requests.n_rows * sets.measures["mean_size"]))
 
 
 def _connect(links: list[Snapshot]) -> Snapshot:
-    components = connected_components(reduce(DataFrame.union, (found.rows for found in links)))
-    return snapshot(components.selectExpr("node AS doc_id", "component"))
+    """``(doc_id, component)`` for each end of the links."""
+    together = snapshot(reduce(DataFrame.union, (found.rows for found in links))) if len(links) > 1 else links[0]
+    with component_leaders(together) as led:
+        groups = led.rows.groupBy("leader").agg(F.min("i").alias("component"), F.count("*").alias("members"))
+        named = lookup(led.rows, sized_for(groups, led.n_rows), ["leader"], frequency="members")
+        return snapshot(named.selectExpr("i AS doc_id", "component"))
 
 
 def _components(sets: Snapshot, similarity: Similarity) -> Snapshot:
     """``(doc_id, component)`` for every set with a link. Pivots are tried while they halve the many open pairs."""
-    postings = _postings(sets)
+    postings, n_postings = _postings(sets), sets.measures["postings"]
     unsettled, links, pairs_before = _unconnected(postings), [], math.inf
     for attempt in itertools.count():
-        links.append(_verify(_pivot_candidates(unsettled, similarity, attempt), sets, similarity))
+        candidates = _pivot_candidates(unsettled, n_postings, similarity, attempt)
+        links.append(_verify(candidates, sets.n_rows, sets, similarity))
         components = _connect(links)
-        still_open = _open_postings(_labelled(postings, components))
+        still_open = _open_postings(_labelled(postings, components), n_postings)
         unsettled, pairs = still_open.rows, still_open.measures["pairs"]
         if not pairs:
             return components
-        if not TILE_SIDE * still_open.n_rows < pairs <= pairs_before / 2:
+        if not FEW_PAIRS_PER_POSTING * n_postings < pairs <= pairs_before / 2:
             break
         pairs_before = pairs
-    last = _verify(_remaining_candidates(unsettled, similarity), sets, similarity)
+    last = _verify(_remaining_candidates(still_open, similarity), pairs, sets, similarity)
     return _connect([*links, last]) if last.n_rows else components
 
 
@@ -195,8 +210,9 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     """
     corpus = ShingledCorpus.of(texts_of(docs), similarity.width, similarity.percent)
     sets = _linkable_sets(corpus.shared, similarity)
-    candidates = _remaining_candidates(_open_postings(_unconnected(_postings(sets))).rows, similarity)
-    return _verify(candidates, sets, similarity).rows, corpus.members
+    postings = _open_postings(_unconnected(_postings(sets)), sets.measures["postings"])
+    links = _verify(_remaining_candidates(postings, similarity), postings.measures["pairs"], sets, similarity)
+    return links.rows, corpus.members
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -7,8 +7,10 @@ import pytest
 
 from tallywick.llm import jaccard_join, shingles
 from tallywick.llm.jaccard_join import Similarity, near_duplicate_components, similar_pairs
+from tallywick.sources import scratch
 from tests.helpers import frame, rows_of
 from tests.llm.samples import TEXTS, by_id, numbered, prose, spaced_words, untidy, words
+from tests.test_lost_executors import lose_executor_data
 
 
 def edited(dice, original, n_edits):
@@ -65,7 +67,16 @@ def assert_components(spark, texts):
     }
 
 
-def test_components_are_those_of_all_links_also_with_hot_shingles_in_many_buckets(spark, monkeypatch):
+def test_components_are_those_of_all_links_with_hot_shingles_and_lost_executors(spark, monkeypatch):
+    write = scratch.write_measured
+
+    def write_then_lose(*arguments, **measures):
+        measured = write(*arguments, **measures)
+        lose_executor_data(spark)
+        return measured
+
+    monkeypatch.setattr(scratch, "write_measured", write_then_lose)
+    monkeypatch.setattr(jaccard_join, "FEW_PAIRS_PER_POSTING", 0)
     monkeypatch.setattr(shingles, "BUCKET_SHINGLES", 20_000)
     monkeypatch.setattr(shingles, "MIN_PROBES", 1)
     monkeypatch.setattr(jaccard_join, "TILE_SIDE", 4)
