@@ -157,6 +157,8 @@ def find_contamination(
 
     Null and empty texts have no words. Items that share an id count as one, and an item without an id hits words
     but is not named.
+
+    Rows without an id are left out, a repeated id counts once, other columns are not read, and no rows give none.
     """
     if min(window_words, gram_words) < 1:
         raise ValueError("windows and k-grams need at least one word")

@@ -194,6 +194,8 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
 
     ``component_id`` is the least id that links lead to, and ``representative`` the least with the very same set.
     A null, empty or blank text has no shingles and links with nothing.
+
+    Rows without an id are left out, a repeated id counts once, other columns are not read, and no rows give none.
     """
     corpus = ShingledCorpus.of(texts_of(docs), similarity.width, similarity.percent)
     components = _components(_linkable_sets(corpus.shared, similarity), similarity)

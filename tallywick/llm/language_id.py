@@ -178,6 +178,8 @@ def fit_language_model(
 
     Training sees at most ``sample_documents`` excerpts of ``excerpt_characters``, however large the corpus is.
     A language whose excerpts have no letter is not learned.
+
+    Rows without an id are left out, a repeated id counts once, and an empty table gives a model without languages.
     """
     sample = _sample_excerpts(docs, sample_documents, excerpt_characters)
     chains = _Chains.of(sample["text"].combine_chunks())

@@ -84,6 +84,8 @@ def ppm_scores(docs: DataFrame, is_training: Column, order: int = 5) -> DataFram
     between them and an end byte, so a null or empty text is that byte alone. Without training, a byte costs 8 bits.
 
     The cost of a byte depends only on the ``order`` bytes before it, so it is worked out once per distinct gram.
+
+    Rows without an id are left out, a repeated id counts once, other columns are not read, and no rows give none.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}, not {order}")

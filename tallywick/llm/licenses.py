@@ -172,6 +172,8 @@ def scan_licenses(
       ``label``, that ``containment``, and whether it ``is_best`` of its family in this block and its neighbours.
     - ``labels``: those of the phrases and the best matches, sorted.
     - ``score``: 1 with a phrase, else the greatest containment of a match, else 0, as for a null or empty text.
+
+    Rows without an id are left out, a repeated id counts once, other columns are not read, and no rows give none.
     """
     if not 0 < percent <= 100:
         raise ValueError(f"the percentage must be from 1 to 100, not {percent}")

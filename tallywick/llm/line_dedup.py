@@ -184,6 +184,8 @@ def copied_blocks(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
 
     Lines end at line feeds, are counted from 0 and are compared without the white space at their ends. Blank lines
     are passed over. Every run of whole lines with ``passage_words`` that an earlier document has is covered.
+
+    Rows without an id are left out, a repeated id counts once, other columns are not read, and no rows give none.
     """
     outlines = snapshot(texts_of(docs).mapInArrow(partial(_outline, rules), _OUTLINE))
     pairs = snapshot(_overlapping_pairs(outlines.rows, rules)).rows

@@ -157,6 +157,8 @@ class ProjectionIndex:
 
         The top of the tree is fitted on at most ``sample_points``. Its leaves are then counted over all rows, and one
         with more than ``cell_points``, such as a mass of copies, is dealt out among several cells.
+
+        Rows without an id are left out, a repeated id counts once, and an empty index finds nothing.
         """
         usable = usable_vectors(embeddings)
         width = usable.select(F.mode(F.size("vector"), True)).first()[0] or 1

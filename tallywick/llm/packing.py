@@ -164,6 +164,8 @@ def pack_documents(
     A pool holds the rests of about ``pool_documents`` documents in memory and pads at most ``max_padding`` of its
     tokens, or else less than one sequence. Pools number their sequences in turns, so only the highest ids have
     gaps. The result does not depend on how the input is partitioned.
+
+    Rows without an id are left out, a repeated id counts once, other columns are not read, and no rows give none.
     """
     texts = texts_of(docs)
     n_pools = max(math.ceil(texts.count() / pool_documents), 1)

@@ -119,6 +119,8 @@ def write_token_store(
 
     Documents are compressed where they are read, so only frames are shuffled. Shards are ranges of about
     ``shard_documents`` ids, found from the id column alone. The dictionary sees at most ``sample_documents``.
+
+    Rows without an id are left out, a repeated id counts once, other columns are not read, and no rows give none.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
     require_absent(spark, path)

@@ -177,6 +177,8 @@ def fit_toxicity_model(
     Null labels and labels of unknown documents are ignored; a document with several is toxic if any says so. The
     votes and the label model cover every document. Mining the lexicons and training the classifier each read at
     most ``sample_documents``.
+
+    Rows without an id are left out, a repeated id counts once, and a model of no documents scores every text 0.5.
     """
     texts = texts_of(docs)
     marks = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max(F.col("toxic") != 0).alias("target"))
