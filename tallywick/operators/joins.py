@@ -8,11 +8,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallywick.functions.sizes import fixed_bytes, value_bytes
 from tallywick.sources.scratch import Snapshot, snapshot
 
-# A table is broadcast only after it was measured and found to be within these limits.
+# A table is broadcast only after it was measured to be within these limits: rows, bytes on disk and bytes in memory.
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 16 * 2**20
+BROADCAST_MEMORY_BYTES = 64 * 2**20
 
 # Rows of work below which another task is not worth starting, and above which a task runs too long.
 MIN_TASK_ROWS = 50_000
@@ -156,9 +158,20 @@ def balanced_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame
     return Salting.between(left, right, on).shuffle_join(left, right)
 
 
+def _bytes_in_memory(table: Snapshot) -> int:
+    schema = table.rows.schema
+    if size := fixed_bytes(schema):
+        return table.n_rows * size
+    return table.rows.select(F.sum(value_bytes(F.struct("*"), schema))).first()[0] or 0
+
+
 def fits_broadcast(table: Snapshot) -> bool:
-    """Whether a stored table is small enough to be copied to every executor."""
-    return table.n_rows <= BROADCAST_ROWS and table.folder.size_in_bytes() <= BROADCAST_BYTES
+    """Whether a stored table is small enough to be copied to every executor.
+
+    Strings and arrays can compress a thousandfold, so a table of them that is small on disk is read to be sure.
+    """
+    is_small_on_disk = table.n_rows <= BROADCAST_ROWS and table.folder.size_in_bytes() <= BROADCAST_BYTES
+    return is_small_on_disk and _bytes_in_memory(table) <= BROADCAST_MEMORY_BYTES
 
 
 def lookup(

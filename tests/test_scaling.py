@@ -7,7 +7,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallywick.operators.joins import balanced_join, lookup
+from tallywick.functions.sizes import value_bytes
+from tallywick.operators.joins import BROADCAST_BYTES, balanced_join, lookup
 from tallywick.operators.matrix.blocked import multiply_matrices
 from tallywick.operators.matrix.cells import Matrix
 from tallywick.operators.matrix.generate import random_matrix
@@ -64,6 +65,32 @@ def test_the_output_of_a_hot_key_is_shared_among_tasks(spark, as_if_huge, n_left
     assert largest_share(joined) < 2.5 / spark.sparkContext.defaultParallelism
 
 
+def test_sizes_in_memory_count_nested_and_null_values(spark):
+    expected = {
+        "1": 8,
+        "'é'": 10,
+        "string(NULL)": 8,
+        "array(1, 2, 3)": 32,
+        "cast(NULL AS array<string>)": 8,
+        "array(array('ab', NULL))": 34,
+        "map('abc', 1)": 27,
+        "named_struct('a', 1, 'b', x'0102')": 26,
+    }
+    values = spark.range(1).selectExpr(*(f"{value} AS c{n}" for n, value in enumerate(expected)))
+    sizes = values.select(*(value_bytes(F.col(field.name), field.dataType) for field in values.schema)).first()
+    assert list(sizes) == list(expected.values())
+
+
+@pytest.mark.parametrize("value", ["repeat('abcdefgh', {})", "array_repeat(0L, {})"])
+@pytest.mark.parametrize(("length", "is_broadcast"), [(10, True), (10_000, False)])
+def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark, capsys, value, length, is_broadcast):
+    table = snapshot(spark.range(1_000).selectExpr("id", f"{value.format(length)} AS value"))
+    assert table.folder.size_in_bytes() < BROADCAST_BYTES
+    joined = lookup(spark.range(2_000), table, ["id"])
+    assert ("BroadcastExchange" in plan_of(joined, capsys)) == is_broadcast
+    assert joined.count() == 1_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, as_if_huge, set_conf, how):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
