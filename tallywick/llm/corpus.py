@@ -60,7 +60,7 @@ def texts_of(docs: DataFrame) -> DataFrame:
 def join_by_id(docs: DataFrame, decisions: DataFrame | Snapshot, how: str) -> DataFrame:
     """Join to a table with one row per ``doc_id``. It is measured, and if it is small the documents do not move."""
     stored = decisions if isinstance(decisions, Snapshot) else snapshot(decisions)
-    return docs.join(F.broadcast(stored.rows) if fits_broadcast(stored) else stored.rows, "doc_id", how)
+    return docs.join(stored.rows.hint("broadcast" if fits_broadcast(stored) else "merge"), "doc_id", how)
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

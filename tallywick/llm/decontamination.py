@@ -118,7 +118,7 @@ def _join_benchmark(rows: DataFrame, table: Snapshot, key: str, how: str) -> Dat
         return rows.join(F.broadcast(table.rows), key, how)
     salted = rows.withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(_SALTS)))
     copies = table.rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies, [key, "salt"], how).drop("salt")
+    return salted.join(copies.hint("merge"), [key, "salt"], how).drop("salt")
 
 
 def _extended_hits(texts: DataFrame, fingerprints: Snapshot, grams: dict[int, int]) -> DataFrame:
