@@ -37,6 +37,8 @@ from tallywick.sources.scratch import snapshot
 
 # The shingles that one task counts.
 BUCKET_SHINGLES = 2_000_000
+# A task holds back up to as many as it would count, until its blocks are this long on average.
+BLOCK_SHINGLES = 64
 # Shingles of very many documents are found from one occurrence in this many, and are counted by that estimate
 # instead of meeting in one task. Any count gives a valid order, so this cannot change a result.
 PROBE_EVERY = 64
@@ -90,12 +92,24 @@ def _unpacked(blocks: pa.Table) -> list[np.ndarray]:
     return [unpack(column.combine_chunks(), np.int64)[0] for column in blocks.columns[1:]]
 
 
+def _postings(width: int, at_least: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The document and the shingle of every posting, in portions of ``at_least`` so many but for the last."""
+    held, n_held = [], 0
+    for part in text_slices(batches):
+        shingles, offsets = shingle_sets(part["text"], width)
+        held.append((np.repeat(part["doc_id"].to_numpy(), np.diff(offsets)), shingles))
+        n_held += len(shingles)
+        if n_held >= at_least:
+            yield [np.concatenate(column) for column in zip(*held, strict=True)]
+            held, n_held = [], 0
+    if n_held:
+        yield [np.concatenate(column) for column in zip(*held, strict=True)]
+
+
 def _post(width: int, hot: pa.Table, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of (document, shingle), dealt by shingle. A hot shingle is dealt by its document instead."""
     hot_shingles = pd.Index(hot["shingle"].to_numpy().view(np.uint64))
-    for part in text_slices(batches):
-        shingles, offsets = shingle_sets(part["text"], width)
-        doc_ids = np.repeat(part["doc_id"].to_numpy(), np.diff(offsets))
+    for doc_ids, shingles in _postings(width, min(BLOCK_SHINGLES * n_buckets, BUCKET_SHINGLES), batches):
         key = np.where(hot_shingles.get_indexer(shingles) < 0, shingles, doc_ids.view(np.uint64))
         yield _blocks(key, n_buckets, doc_ids=doc_ids, shingles=shingles)
 
