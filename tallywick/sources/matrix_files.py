@@ -22,6 +22,8 @@ from tallywick.sources.tables import empty_table
 type Shape = tuple[int, int]
 
 _QUARANTINE_SCHEMA = "matrix string, file string, reason string, line string"
+_DATA_FILES = r"part-.*\.txt"
+_QUARANTINE_FILES = r"part-.*\.parquet"
 
 
 def parse_matrix_lines(lines: DataFrame) -> DataFrame:
@@ -118,8 +120,8 @@ def write_shape(spark: SparkSession, folder: str, shape: Shape) -> None:
 def require_matrix_folder(spark: SparkSession, folder: str) -> None:
     """Refuse to replace a folder that holds anything but what :func:`write_matrix` and the jobs put there."""
     require_replaceable(spark, folder, "size|data|quarantine")
-    require_replaceable(spark, f"{folder}/data", r"part-.*\.txt")
-    require_replaceable(spark, f"{folder}/quarantine", r"part-.*\.parquet")
+    require_replaceable(spark, f"{folder}/data", _DATA_FILES)
+    require_replaceable(spark, f"{folder}/quarantine", _QUARANTINE_FILES)
 
 
 def write_matrix(
@@ -154,6 +156,17 @@ def write_matrix(
     write_shape(spark, folder, matrix.shape)
 
 
+def _require_matrix_root(spark: SparkSession, root: str) -> None:
+    """Refuse to replace a folder if it, or a folder in it, holds anything but what :func:`write_matrices` left."""
+    require_replaceable(spark, root, "matrix-.*|lot=[0-9]+|quarantine")
+    require_replaceable(spark, f"{root}/quarantine", _QUARANTINE_FILES)
+    for name in Location(spark, root).names():
+        if name.startswith("matrix-"):
+            require_matrix_folder(spark, f"{root}/{name}")
+        elif name.startswith("lot="):
+            require_replaceable(spark, f"{root}/{name}", _DATA_FILES)
+
+
 def write_matrices(
     cells: DataFrame, shapes: Mapping[str, Shape], root: str, tag: str = "", float_format: str | None = None
 ) -> dict[str, str]:
@@ -163,7 +176,7 @@ def write_matrices(
     Returns the folders by matrix name.
     """
     spark = cells.sparkSession
-    require_replaceable(spark, root, "matrix-.*|lot=[0-9]+|quarantine")
+    _require_matrix_root(spark, root)
     names = list(shapes)
     numbered = cells.withColumn("lot", F.array_position(F.lit(names).cast("array<string>"), F.col("matrix")))
     lines = format_cells(numbered.sortWithinPartitions("lot", "i", "j"), tag, float_format)

@@ -166,7 +166,8 @@ def test_generated_folders_multiply_as_written(spark, run, tmp_path):
 
 def test_a_folder_whose_writing_stopped_is_not_read(spark, tmp_path):
     matrix = read_matrix(spark, matrix_folder(tmp_path / "a", "1 1", "A 0 0 1"))
-    target = matrix_folder(tmp_path / "b", "1 1", "A 0 0 2")
+    target = str(tmp_path / "b")
+    write_matrix(matrix, target)
     with pytest.raises(FileExistsError):
         write_matrix(matrix, target)
     failing = type(matrix)(matrix.cells.selectExpr("i", "j", "v / (v - 1) AS v"), 1, 1)
@@ -184,6 +185,18 @@ def test_loaded_cells_keep_roles_and_shapes(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "table" / "quarantine")).count() == 2
 
 
+@pytest.mark.parametrize("foreign", ["matrix-m/notes.txt", "matrix-m/data/mine.csv", "matrix-notes.txt", "lot=1/a.csv"])
+def test_export_replaces_its_own_folders_but_refuses_foreign_files_in_them(spark, tmp_path, foreign):
+    cells = frame(spark, SCHEMAS["matrix_cells"], [("m", 0, 1, 2.0)])
+    shapes = frame(spark, SCHEMAS["matrix_shapes"], [("m", 1, 2), ("a/b", 1, 1)])
+    export_transposes(cells, shapes, str(tmp_path))
+    export_transposes(cells, shapes, str(tmp_path))
+    write_file(tmp_path / foreign, "keep me")
+    with pytest.raises(FileExistsError, match="did not write"):
+        export_transposes(cells, shapes, str(tmp_path))
+    assert (tmp_path / foreign).exists()
+
+
 def test_export_gives_every_declared_matrix_a_folder(spark, tmp_path):
     cells = frame(spark, SCHEMAS["matrix_cells"], [("m", 0, 2, -0.0001), ("m", 5, 0, 1.0), ("stray", 0, 0, 1.0)])
     shapes = frame(spark, SCHEMAS["matrix_shapes"], [("m", 2, 3), ("blank", 7, 5)])
