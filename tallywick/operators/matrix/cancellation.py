@@ -15,6 +15,8 @@ from tallywick.operators.matrix.product import masked_products
 from tallywick.sources.scratch import snapshot
 
 _FRACTION_BITS = (0, 4, 8, 12, 16)
+# Multiples of 2**-16 whose magnitudes stay below 2**37 together add up without rounding, in any order.
+_ADDS_EXACTLY = "bool_and(v * pow(2, 16) = rint(v * pow(2, 16))) AND sum(magnitude) < pow(2, 37)"
 
 
 class OperandProfile(NamedTuple):
@@ -35,8 +37,11 @@ class OperandProfile(NamedTuple):
 def sum_carefully(partials: DataFrame, terms_each: int, left: DataFrame, right: DataFrame) -> DataFrame:
     """The product from ``(i, j, v, magnitude)``: sums of up to ``terms_each`` terms, and of their absolute values."""
     slack = f"count(*) * {terms_each} * (sum(magnitude) * pow(2, -51) + pow(2, -1074))"
-    sums = partials.groupBy("i", "j").agg(F.sum("v").alias("v"), F.expr(f"{slack} AS slack"))
-    marked = sums.selectExpr("i", "j", "v", "abs(v) <= slack AND slack < double('inf') AS is_doubtful")
+    # A partial sum of several terms may have been rounded already, however it looks.
+    is_exact = F.expr(_ADDS_EXACTLY if terms_each == 1 else "false").alias("is_exact")
+    sums = partials.groupBy("i", "j").agg(F.sum("v").alias("v"), F.expr(f"{slack} AS slack"), is_exact)
+    is_doubtful = "NOT is_exact AND abs(v) <= slack AND slack < double('inf') AS is_doubtful"
+    marked = sums.where("NOT (is_exact AND v = 0)").selectExpr("i", "j", "v", is_doubtful)
     stored = snapshot(marked, n_doubtful=F.count_if("is_doubtful"))
     certain = stored.rows.where("NOT is_doubtful").drop("is_doubtful")
     if not stored.measures["n_doubtful"]:
