@@ -2,8 +2,8 @@
 
 Documents that share a rare line are aligned with patience diff, and the blocks of lines that they have in common
 are deleted from the one with the greater ``doc_id``. A stock line that many documents have pairs none of them.
-So that mass copies are not missed for having no rare line, a *passage* (the fewest consecutive lines that reach a
-number of words) pairs documents however frequent it is.
+So that mass copies are not missed for having no rare line, a *passage* (the fewest consecutive lines, from a line
+on or up to it, that are long enough to be deleted) pairs documents however frequent it is.
 
 A document is only ever paired with the first holder of one of its lines or passages, so the pairs grow with the
 number of lines and not with the square of a group of copies. Only hashes are shuffled to find and align them.
@@ -35,8 +35,11 @@ from tallywick.llm.corpus import join_by_id, one_row_per_id, spare_name, texts_o
 from tallywick.operators.joins import lookup
 from tallywick.sources.scratch import snapshot
 
-# For each line that is not blank: its hash, its number in the text, its words, and the passage that it begins.
-_OUTLINE = "doc_id bigint, hashes array<bigint>, numbers array<int>, words array<int>, passages array<bigint>"
+# For each line that is not blank: its hash, its number in the text, its words, and the passages that it begins and ends.
+_OUTLINE = (
+    "doc_id bigint, hashes array<bigint>, numbers array<int>, words array<int>, "
+    "passages array<bigint>, endings array<bigint>"
+)
 _BLOCK = pa.schema({"doc_id": pa.int64(), "source_id": pa.int64(), "first_line": pa.int32(), "last_line": pa.int32()})
 
 
@@ -44,15 +47,17 @@ _BLOCK = pa.schema({"doc_id": pa.int64(), "source_id": pa.int64(), "first_line":
 class LineRules:
     """What counts as copied.
 
-    A line is rare if at most ``rare_documents`` have it. A passage has ``passage_words``. A common block is deleted
-    if it has ``block_words``; shorter ones may be coincidence.
+    A line is rare if at most ``rare_documents`` have it. A common block is deleted if it has ``block_words``;
+    shorter ones may be coincidence. A passage has ``passage_words``, by default as many, so that no block is missed.
     """
 
     rare_documents: int = 10
-    passage_words: int = 30
+    passage_words: int | None = None
     block_words: int = 10
 
     def __post_init__(self) -> None:
+        if self.passage_words is None:
+            object.__setattr__(self, "passage_words", self.block_words)
         if not 1 <= self.block_words <= self.passage_words:
             raise ValueError(f"a block needs from 1 to passage_words words: {self}")
 
@@ -70,13 +75,17 @@ def _outline(rules: LineRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         numbers = breaks_before[first_word] - np.searchsorted(breaks, words.text_starts)[doc]
         ends = np.searchsorted(borders, first_word + rules.passage_words)
         runs = hash_runs(hashes, np.arange(len(hashes)), np.minimum(ends, len(hashes)))
+        starts = np.searchsorted(borders, borders[1:] - rules.passage_words, "right") - 1
+        endings = hash_runs(hashes, np.maximum(starts, 0), np.arange(len(hashes)) + 1)
         # A line that is a passage by itself keeps its hash, and so is posted once.
-        passages = np.where(np.diff(borders) >= rules.passage_words, hashes, runs)
+        is_passage = np.diff(borders) >= rules.passage_words
+        passages = np.where(is_passage, hashes, runs)
         columns = {
             "hashes": hashes.view(np.int64),
             "numbers": numbers.astype(np.int32),
             "words": np.diff(borders).astype(np.int32),
             "passages": pa.array(passages.view(np.int64), mask=ends > offsets[doc + 1]),
+            "endings": pa.array(endings.view(np.int64), mask=is_passage | (starts < offsets[doc])),
         }
         lists = {name: list_array(values, offsets) for name, values in columns.items()}
         yield pa.record_batch({"doc_id": part["doc_id"], **lists})
@@ -84,7 +93,8 @@ def _outline(rules: LineRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 def _overlapping_pairs(outlines: DataFrame, rules: LineRules) -> DataFrame:
     """``(doc_id, source_id)``, where the source is the first document with one of its rare lines or passages."""
-    kinds = {True: F.array_distinct(F.array_compact("passages")), False: F.array_except("hashes", "passages")}
+    passages = F.array_compact(F.array_union("passages", "endings"))
+    kinds = {True: passages, False: F.array_except("hashes", "passages")}
     rows = (F.struct(F.lit(kind).alias("is_passage"), own.alias("anchors")) for kind, own in kinds.items())
     listed = outlines.select("doc_id", F.inline(F.array(*rows)))
     anchors = listed.select("doc_id", "is_passage", F.explode("anchors").alias("anchor"))
@@ -140,18 +150,22 @@ def patience_matches(ours: Sequence[int], theirs: Sequence[int]) -> list[tuple[i
     return sorted(matches)
 
 
+def _first_matches(ours: Sequence[int | None], theirs: Sequence[int | None]) -> list[tuple[int, int]]:
+    """Each place in ``ours`` with the first place of the same hash in ``theirs``."""
+    first = {key: j for j, key in reversed(list(enumerate(theirs))) if key is not None}
+    return [(i, first[key]) for i, key in enumerate(ours) if key in first]
+
+
 def _common_blocks(ours: dict, theirs: dict, rules: LineRules) -> Iterator[tuple[int, int]]:
     """The start and end in ``ours`` of the blocks that two outlines share.
 
     An alignment keeps the order of lines, so it misses blocks that were moved or repeated. Lines that it leaves over
-    are therefore matched with the first place of their passage, or else of the line itself.
+    are therefore matched with the first place of the passages that they begin and end, or else of the line itself.
     """
     lines, others = ours["hashes"], theirs["hashes"]
-    passage_at = {passage: j for j, passage in reversed(list(enumerate(theirs["passages"]))) if passage is not None}
-    line_at = {line: j for j, line in reversed(list(enumerate(others)))}
-    moved = [(i, passage_at.get(ours["passages"][i], line_at[line])) for i, line in enumerate(lines) if line in line_at]
+    moved = (_first_matches(ours[kind], theirs[kind]) for kind in ("passages", "endings", "hashes"))
     taken = [False] * len(lines)
-    for matches in (patience_matches(lines, others), moved):
+    for matches in (patience_matches(lines, others), *moved):
         reached = {}
         for i, j in matches:
             shift = j - i
@@ -189,7 +203,7 @@ def copied_blocks(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """
     outlines = snapshot(texts_of(docs).mapInArrow(partial(_outline, rules), _OUTLINE))
     pairs = snapshot(_overlapping_pairs(outlines.rows, rules)).rows
-    theirs = F.struct("doc_id", "hashes", "passages").alias("theirs")
+    theirs = F.struct("doc_id", "hashes", "passages", "endings").alias("theirs")
     with_sources = lookup(pairs, outlines.select(F.col("doc_id").alias("source_id"), theirs), ["source_id"])
     both = with_sources.join(outlines.rows.select("doc_id", F.struct("*").alias("ours")), "doc_id")
     aligned = "doc_id bigint, source_id bigint, first_line int, last_line int"

@@ -27,7 +27,8 @@ def planted_corpus():
         [*fresh(), "short one"],
         [tuple(first)],
         fresh() * 3,
-        *([*fresh(), *stock] for _ in range(15)),
+        [*fresh(), *stock],
+        *([*fresh(), tuple(stock)] for _ in range(14)),
         [*passage, *fresh()],
         *([*fresh(), tuple(passage)] for _ in range(40)),
         long,
@@ -74,6 +75,24 @@ def test_only_emptied_documents_are_dropped_also_when_nothing_can_be_broadcast(s
     assert {doc_id: (row["text"], row["removed"]) for doc_id, row in by_id(kept).items()} == expected
 
 
+def assert_marked_lines_go(spark, planted):
+    found = by_id(dedup_lines(frame(spark, TEXTS, enumerate(map(text_of, planted)))))
+    assert [found[doc_id]["text"] for doc_id in sorted(found)] == [text_of(parts, deleted=True) for parts in planted]
+
+
+def test_a_block_goes_however_many_documents_have_it(spark):
+    planted = []
+    for block in (fresh(1, 12), fresh(1, 10), fresh(5, 2)):
+        planted += [[*fresh(), *block], *([*fresh(), tuple(block), *fresh()] for _ in range(12)), [tuple(block)]]
+    assert_marked_lines_go(spark, planted)
+
+
+def test_a_frequent_short_line_goes_with_the_block_that_it_ends(spark):
+    line = fresh()
+    copies = ([*fresh(), (*line, "the end"), *fresh()] for _ in range(12))
+    assert_marked_lines_go(spark, [line, [tuple(line), "the end"], *copies])
+
+
 def test_no_repeated_passage_survives_among_frequent_lines_and_every_block_is_real(spark):
     dice, lines = random.Random(0), fresh(4, 3)
     docs = [dice.choices(lines, k=dice.randrange(1, 25)) for _ in range(40)]
