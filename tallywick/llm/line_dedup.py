@@ -3,7 +3,8 @@
 Documents that share a rare line are aligned with patience diff, and the blocks of lines that they have in common
 are deleted from the one with the greater ``doc_id``. A stock line that many documents have pairs none of them.
 So that mass copies are not missed for having no rare line, a *passage* (the fewest consecutive lines, from a line
-on or up to it, that are long enough to be deleted) pairs documents however frequent it is.
+on or up to it, that are long enough to be deleted) pairs documents however frequent it is. A text too short to
+have a passage is paired with the first text that has the same lines.
 
 A document is only ever paired with the first holder of one of its lines or passages, so the pairs grow with the
 number of lines and not with the square of a group of copies. Only hashes are shuffled to find and align them.
@@ -27,6 +28,7 @@ from tallywick.llm.arrays import (
     hash_runs,
     hash_spans,
     list_array,
+    offsets_of,
     owners_of,
     run_offsets,
     text_slices,
@@ -35,9 +37,9 @@ from tallywick.llm.corpus import join_by_id, one_row_per_id, spare_name, texts_o
 from tallywick.operators.joins import lookup
 from tallywick.sources.scratch import snapshot
 
-# For each line that is not blank: its hash, its number in the text, its words, and the passages that it begins and ends.
+# For each line that is not blank: its hash, its number in the text, its weight, and the passages that it begins and ends.
 _OUTLINE = (
-    "doc_id bigint, hashes array<bigint>, numbers array<int>, words array<int>, "
+    "doc_id bigint, hashes array<bigint>, numbers array<int>, weights array<int>, "
     "passages array<bigint>, endings array<bigint>"
 )
 _BLOCK = pa.schema({"doc_id": pa.int64(), "source_id": pa.int64(), "first_line": pa.int32(), "last_line": pa.int32()})
@@ -49,11 +51,17 @@ class LineRules:
 
     A line is rare if at most ``rare_documents`` have it. A common block is deleted if it has ``block_words``;
     shorter ones may be coincidence. A passage has ``passage_words``, by default as many, so that no block is missed.
+
+    A shorter block is deleted too where coincidence is unlikely: if one of its lines has ``line_words`` or
+    ``line_characters``, if it is the whole of both texts, or if it is aligned, has a line that occurs just once in
+    each text, and their long blocks come to half the lines of either. One stock line relates no documents.
     """
 
     rare_documents: int = 10
     passage_words: int | None = None
     block_words: int = 10
+    line_words: int = 5
+    line_characters: int = 30
 
     def __post_init__(self) -> None:
         if self.passage_words is None:
@@ -62,6 +70,14 @@ class LineRules:
             raise ValueError(f"a block needs from 1 to passage_words words: {self}")
 
 
+def _weights(words: Words, borders: np.ndarray, rules: LineRules) -> np.ndarray:
+    """The words of each line. A line that is long enough to be deleted by itself weighs as much as a passage."""
+    starts, ends, counts = words.starts[borders[:-1]], words.ends[borders[1:] - 1], np.diff(borders)
+    continuations = np.flatnonzero(words.data & 0xC0 == 0x80)
+    characters = ends - starts - (np.searchsorted(continuations, ends) - np.searchsorted(continuations, starts))
+    return np.where((counts >= rules.line_words) | (characters >= rules.line_characters), rules.passage_words, counts)
+
+
 def _outline(rules: LineRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches):
         words = Words.split(part["text"], NOT_SPACE)
@@ -73,18 +89,21 @@ def _outline(rules: LineRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
         hashes = hash_spans(words.data, words.starts[first_word], words.ends[borders[1:] - 1])
         numbers = breaks_before[first_word] - np.searchsorted(breaks, words.text_starts)[doc]
-        ends = np.searchsorted(borders, first_word + rules.passage_words)
-        runs = hash_runs(hashes, np.arange(len(hashes)), np.minimum(ends, len(hashes)))
-        starts = np.searchsorted(borders, borders[1:] - rules.passage_words, "right") - 1
-        endings = hash_runs(hashes, np.maximum(starts, 0), np.arange(len(hashes)) + 1)
+        weights, places, text_ends = _weights(words, borders, rules), np.arange(len(hashes)), offsets[doc + 1]
+        summed = offsets_of(weights)
+        ends = np.searchsorted(summed, summed[:-1] + rules.passage_words)
+        runs = hash_runs(hashes, places, np.minimum(ends, text_ends))
+        starts = np.searchsorted(summed, summed[1:] - rules.passage_words, "right") - 1
+        endings = hash_runs(hashes, np.maximum(starts, 0), places + 1)
         # A line that is a passage by itself keeps its hash, and so is posted once.
-        is_passage = np.diff(borders) >= rules.passage_words
+        is_passage = weights >= rules.passage_words
         passages = np.where(is_passage, hashes, runs)
         columns = {
             "hashes": hashes.view(np.int64),
             "numbers": numbers.astype(np.int32),
-            "words": np.diff(borders).astype(np.int32),
-            "passages": pa.array(passages.view(np.int64), mask=ends > offsets[doc + 1]),
+            "weights": weights.astype(np.int32),
+            # A run from the first line that falls short of a passage stands for the whole text.
+            "passages": pa.array(passages.view(np.int64), mask=(ends > text_ends) & (places > offsets[doc])),
             "endings": pa.array(endings.view(np.int64), mask=is_passage | (starts < offsets[doc])),
         }
         lists = {name: list_array(values, offsets) for name, values in columns.items()}
@@ -163,9 +182,13 @@ def _common_blocks(ours: dict, theirs: dict, rules: LineRules) -> Iterator[tuple
     are therefore matched with the first place of the passages that they begin and end, or else of the line itself.
     """
     lines, others = ours["hashes"], theirs["hashes"]
+    if lines == others:
+        yield 0, len(lines)
+        return
+    aligned = patience_matches(lines, others)
     moved = (_first_matches(ours[kind], theirs[kind]) for kind in ("passages", "endings", "hashes"))
-    taken = [False] * len(lines)
-    for matches in (patience_matches(lines, others), *moved):
+    taken, short = [False] * len(lines), []
+    for matches in (aligned, *moved):
         reached = {}
         for i, j in matches:
             shift = j - i
@@ -177,9 +200,17 @@ def _common_blocks(ours: dict, theirs: dict, rules: LineRules) -> Iterator[tuple
             while end < min(len(lines), len(others) - shift) and lines[end] == others[end + shift]:
                 end += 1
             reached[shift] = end
-            if sum(ours["words"][start:end]) >= rules.block_words and not all(taken[start:end]):
+            if sum(ours["weights"][start:end]) < rules.block_words:
+                if matches is aligned:
+                    short.append((start, end))
+            elif not all(taken[start:end]):
                 taken[start:end] = [True] * (end - start)
                 yield start, end
+    if short and 2 * sum(taken) >= min(len(lines), len(others)):
+        unique = _unique_places(lines, 0, len(lines)).keys() & _unique_places(others, 0, len(others)).keys()
+        for start, end in short:
+            if not all(taken[start:end]) and not unique.isdisjoint(lines[start:end]):
+                yield start, end
 
 
 def _align(rules: LineRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -93,17 +93,40 @@ def test_a_frequent_short_line_goes_with_the_block_that_it_ends(spark):
     assert_marked_lines_go(spark, [line, [tuple(line), "the end"], *copies])
 
 
+def test_copies_of_a_short_text_go_but_not_its_lines_in_other_texts(spark):
+    planted = []
+    for text in (["Yes."], ["see you", "", "soon"]):
+        planted += [[*fresh(), *text], text, *([tuple(text)] for _ in range(12)), [*text, *fresh()]]
+    assert_marked_lines_go(spark, planted)
+
+
+def test_a_short_aligned_block_goes_only_beside_a_long_one(spark):
+    block = fresh(2)
+    original, unrelated = [*block, *fresh(), "short one"], [*fresh(), "short one"]
+    assert_marked_lines_go(spark, [original, [tuple(block), *fresh(), ("short one",), *fresh()], unrelated])
+
+
+def test_a_line_of_enough_words_or_characters_goes_by_itself(spark):
+    planted = []
+    for line in ("ka ki ko na no", "語" * 30):
+        planted += [[line, *fresh()], *([*fresh(), (line,), *fresh()] for _ in range(12))]
+    planted += [[*fresh(), line] for line in ("ka ki ko na", "語" * 29) * 2]
+    assert_marked_lines_go(spark, planted)
+
+
 def test_no_repeated_passage_survives_among_frequent_lines_and_every_block_is_real(spark):
     dice, lines = random.Random(0), fresh(4, 3)
     docs = [dice.choices(lines, k=dice.randrange(1, 25)) for _ in range(40)]
     rules = LineRules(rare_documents=2, passage_words=12, block_words=12)
     texts, deleted = list(map("\n".join, docs)), set()
     for doc_id, source, first, last in copied_blocks(frame(spark, TEXTS, enumerate(texts)), rules).collect():
-        assert source < doc_id and last - first >= 3 and "\n".join(docs[doc_id][first : last + 1]) in texts[source]
+        assert source < doc_id and "\n".join(docs[doc_id][first : last + 1]) in texts[source]
+        assert last - first >= 3 or docs[doc_id][first : last + 1] == docs[doc_id] == docs[source]
         deleted.update((doc_id, line) for line in range(first, last + 1))
     seen, expected = set(), set()
     for doc_id, own in enumerate(docs):
         runs = [tuple(own[first : first + 4]) for first in range(len(own) - 3)]
         expected.update((doc_id, first + step) for first, run in enumerate(runs) if run in seen for step in range(4))
+        expected.update((doc_id, line) for line in range(len(own)) if own in docs[:doc_id])
         seen.update(runs)
     assert deleted == expected

@@ -90,7 +90,7 @@ def test_ppm_predicts_held_out_text_better_than_its_byte_frequencies_do(results,
 def test_line_dedup_empties_later_copies_and_reports_what_it_changed(results, documents):
     found = documents.merge(results[reports.deduplicated_lines].result().to_pandas(), on="doc_id", validate="1:1")
     assert len(found) == len(documents) and ((found.text_x == found.text_y) == (found.n_lines_removed == 0)).all()
-    copies = found[found.text_x.duplicated() & (found.text_x.str.split().str.len() >= 10)]
+    copies = found[found.text_x.duplicated()]
     assert len(copies) > 20 and (copies.text_y.str.strip() == "").all()
 
 
