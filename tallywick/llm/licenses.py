@@ -4,11 +4,16 @@ A token is a pair of consecutive words, so a notice is found despite changed lin
 words, while its words scattered over a page are not. Tokens are ordered by their frequency in the whole corpus. A
 block that holds enough of a template shares one of its rarest tokens (prefix filter), has enough tokens (length
 filter) and enough of them after the shared one (positional filter). Only what passes is intersected.
+
+Sets cannot tell two notices side by side from one that fits two templates. So the matches are then located in the
+text, and one gives way to a better match of its family only where both rest on the same words.
 """
 
 import itertools
 import json
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -17,7 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.functions.columns import computed_once
@@ -39,8 +44,10 @@ MAX_TEMPLATE_WORDS = 1_000_000
 
 _SCANNED = (
     "doc_id bigint, n_words bigint, phrases array<struct<word: bigint, label: string>>, "
-    "blocks array<struct<block: bigint, tokens: array<int>>>"
+    "blocks array<struct<block: bigint, tokens: array<int>>>, places array<bigint>, sequence array<int>"
 )
+_MATCHES = "array<struct<first_word: bigint, label: string, containment: double, is_best: boolean>>"
+_MATCH = pa.struct({"first_word": pa.int64(), "label": pa.string(), "containment": pa.float64(), "is_best": pa.bool_()})
 
 
 def _words_of(text: str) -> list[str]:
@@ -54,6 +61,7 @@ class _Catalogue:
     words: pa.StringArray
     pairs: np.ndarray
     sets: list[np.ndarray]
+    wordings: list[list[int]]
     phrases: list[tuple[list[int], str]]
     stride: int
 
@@ -65,11 +73,11 @@ class _Catalogue:
         if sum(map(len, worded + short)) > MAX_TEMPLATE_WORDS:
             raise ValueError(f"templates and phrases may have {MAX_TEMPLATE_WORDS} words in all")
         code = {word: place for place, word in enumerate(sorted(set(itertools.chain(*worded, *short))))}
-        sets = [np.unique([code[a] * len(code) + code[b] for a, b in itertools.pairwise(own)]) for own in worded]
-        pairs = np.unique(np.concatenate(sets))
+        paired = [[code[a] * len(code) + code[b] for a, b in itertools.pairwise(own)] for own in worded]
+        pairs = np.unique(np.concatenate(paired))
         coded = [([code[word] for word in own], label) for own, label in zip(short, phrases.values(), strict=True)]
-        numbered = [np.searchsorted(pairs, own) for own in sets]
-        return cls(pa.array(list(code)), pairs, numbered, coded, max(map(len, worded)))
+        wordings = [np.searchsorted(pairs, own).tolist() for own in paired]
+        return cls(pa.array(list(code)), pairs, list(map(np.unique, wordings)), wordings, coded, max(map(len, worded)))
 
 
 def _phrase_places(catalogue: _Catalogue, codes: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
@@ -87,30 +95,40 @@ def _phrase_places(catalogue: _Catalogue, codes: np.ndarray, offsets: np.ndarray
     return list_array(struct_array(word=starts - offsets[doc[starts]], label=labels), np.searchsorted(starts, offsets))
 
 
-def _blocks(catalogue: _Catalogue, codes: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
-    """For each text, its blocks with their distinct tokens. Tokens of no template cannot matter and are left out."""
+def _tokens(catalogue: _Catalogue, codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The text, first word and number of each token. Tokens of no template cannot matter and are left out."""
     doc = owners_of(offsets)
     places = np.flatnonzero((codes[:-1] >= 0) & (codes[1:] >= 0) & (doc[:-1] == doc[1:]))
     token = pd.Index(catalogue.pairs).get_indexer(codes[places] * len(catalogue.words) + codes[places + 1])
-    own = np.column_stack([doc[places], (places - offsets[doc[places]]) // catalogue.stride, token])[token >= 0]
+    places = places[token >= 0]
+    return doc[places], places - offsets[doc[places]], token[token >= 0]
+
+
+def _blocks(doc: np.ndarray, half: np.ndarray, token: np.ndarray, n_texts: int) -> pa.ListArray:
+    """For each text, its blocks with their distinct tokens. Block ``k`` is made of halves ``k`` and ``k + 1``."""
+    own = np.column_stack([doc, half, token])
     rows = np.concatenate([own, own[own[:, 1] > 0] - [0, 1, 0]])
     rows = rows[np.lexsort(rows.T[::-1])]
     doc, block, token = rows[run_offsets(*rows.T)[:-1]].T
     borders = run_offsets(doc, block)
     blocks = struct_array(block=block[borders[:-1]], tokens=list_array(token.astype(np.int32), borders))
-    return list_array(blocks, np.searchsorted(doc[borders[:-1]], np.arange(len(offsets))))
+    return list_array(blocks, np.searchsorted(doc[borders[:-1]], np.arange(n_texts + 1)))
 
 
 def _scan(catalogue: _Catalogue, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches):
         words = Words.split(pc.ascii_lower(part["text"]), LETTERS_AND_DIGITS)
         codes = pc.index_in(words.strings(), catalogue.words).fill_null(-1).to_numpy().astype(np.int64)
+        doc, place, token = _tokens(catalogue, codes, words.offsets)
+        offsets = np.searchsorted(doc, np.arange(len(part) + 1))
         yield pa.record_batch(
             {
                 "doc_id": part["doc_id"],
                 "n_words": words.counts,
                 "phrases": _phrase_places(catalogue, codes, words.offsets),
-                "blocks": _blocks(catalogue, codes, words.offsets),
+                "blocks": _blocks(doc, place // catalogue.stride, token, len(part)),
+                "places": list_array(place, offsets),
+                "sequence": list_array(token.astype(np.int32), offsets),
             }
         )
 
@@ -123,13 +141,10 @@ def _ranks(blocks: DataFrame, n_tokens: int) -> np.ndarray:
     return np.argsort(np.argsort(counts, kind="stable"))
 
 
-def _template_prefixes(
-    spark: SparkSession, templates: Sequence[Template], sets: list[np.ndarray], needed: list[int]
-) -> DataFrame:
+def _template_prefixes(spark: SparkSession, sets: list[np.ndarray], needed: list[int]) -> DataFrame:
     """A row for each prefix token of each template. ``sets`` hold ranks, of which a block must have ``needed``."""
     table = {
-        "label": [template.label for template in templates],
-        "family": [template.family for template in templates],
+        "template": pa.array(range(len(sets)), pa.int32()),
         "wanted": pa.array(map(np.sort, sets), pa.list_(pa.int32())),
         "needed": pa.array(needed, pa.int32()),
     }
@@ -137,11 +152,10 @@ def _template_prefixes(
     return spark.createDataFrame(pa.table(table)).withColumn("token", F.explode(prefix))
 
 
-def _contained(blocks: DataFrame, templates: Sequence[Template], catalogue: _Catalogue, percent: int) -> DataFrame:
-    """``(doc_id, block, label, family, containment, overlap)`` for every block and template that match."""
+def _contained(blocks: DataFrame, catalogue: _Catalogue, needed: list[int]) -> DataFrame:
+    """``(doc_id, block, template, containment)`` for every block and template that match."""
     ranks = _ranks(blocks, len(catalogue.pairs))
-    needed = [-(-percent * len(own) // 100) for own in catalogue.sets]
-    prefixes = _template_prefixes(blocks.sparkSession, templates, [ranks[own] for own in catalogue.sets], needed)
+    prefixes = _template_prefixes(blocks.sparkSession, [ranks[own] for own in catalogue.sets], needed)
 
     rank_of = F.from_json(F.lit(json.dumps(ranks.tolist())), "array<int>")
     in_order = computed_once(tokens=F.sort_array(F.transform("tokens", lambda token: F.get(rank_of, token))))
@@ -152,7 +166,49 @@ def _contained(blocks: DataFrame, templates: Sequence[Template], catalogue: _Cat
     measured = candidates.select("*", computed_once(common=F.array_intersect("tokens", "wanted")))
     # A pair meets at each prefix token that it shares, and is kept at the first.
     return measured.where("token = common[0] AND size(common) >= needed").selectExpr(
-        "doc_id", "block", "label", "family", "size(common) / size(wanted) AS containment", "size(common) AS overlap"
+        "doc_id", "block", "template", "size(common) / size(wanted) AS containment"
+    )
+
+
+def _sites(hits: dict[int, int], wording: list[int]) -> Iterator[dict[int, int]]:
+    """The parts of ``hits``, which are tokens by place, that stand as in ``wording`` to within half its length."""
+    steps = defaultdict(list)
+    for step, token in enumerate(wording):
+        steps[token].append(step)
+    # Each hit tells where the notice would start if nothing before the hit were added or left out.
+    starts = sorted((place - step, place) for place, token in hits.items() for step in steps[token])
+    for start in {start for start, _ in starts}:
+        low, high = bisect_left(starts, (start,)), bisect_left(starts, (start + len(wording) // 2 + 1,))
+        yield {place: hits[place] for _, place in starts[low:high]}
+
+
+def _rate(templates: Sequence[Template], catalogue: _Catalogue, needed: list[int], text: dict) -> list[tuple]:
+    """The ``matches`` of one text. Sites take their words in order of merit, and those of equal merit share them.
+
+    A site counts if it has enough tokens on words that its family has not taken yet. A match whose tokens are
+    scattered comes after all sites, and counts only if none of its words is taken.
+    """
+    claims = []
+    for number, match in enumerate(text["found"]):
+        own, containment = match["template"], match["containment"]
+        wanted, family = set(catalogue.wordings[own]), templates[own].family
+        block = slice(*(bisect_left(text["places"], (match["block"] + step) * catalogue.stride) for step in (0, 2)))
+        placed = zip(text["places"][block], text["sequence"][block], strict=True)
+        hits = {place: token for place, token in placed if token in wanted}
+        claims.append(((0, 0, containment, len(wanted)), number, family, hits, None))
+        for site in _sites(hits, catalogue.wordings[own]):
+            if (overlap := len(set(site.values()))) >= needed[own]:
+                claims.append(((overlap / len(wanted), overlap, containment), number, family, site, needed[own]))
+
+    taken, best = defaultdict(dict), set()
+    for merit, number, family, site, enough in sorted(claims, key=lambda claim: claim[0], reverse=True):
+        free = {place: token for place, token in site.items() if taken[family].get(place, merit) == merit}
+        if free == site or (enough and len(set(free.values())) >= enough):
+            taken[family].update(dict.fromkeys(free, merit))
+            best.add(number)
+    return sorted(
+        (match["block"] * catalogue.stride, templates[match["template"]].label, match["containment"], number in best)
+        for number, match in enumerate(text["found"])
     )
 
 
@@ -169,7 +225,7 @@ def scan_licenses(
 
     - ``phrases``: the ``word`` and ``label`` of every place at which a phrase stands word for word.
     - ``matches``: every block (by its ``first_word``) that has ``percent`` or more of a template's tokens, with the
-      ``label``, that ``containment``, and whether it ``is_best`` of its family in this block and its neighbours.
+      ``label``, that ``containment``, and whether it ``is_best`` of its family on the words where it stands.
     - ``labels``: those of the phrases and the best matches, sorted.
     - ``score``: 1 with a phrase, else the greatest containment of a match, else 0, as for a null or empty text.
 
@@ -179,14 +235,17 @@ def scan_licenses(
         raise ValueError(f"the percentage must be from 1 to 100, not {percent}")
     catalogue = _Catalogue.of(templates, phrases)
     scanned = snapshot(texts_of(docs).mapInArrow(partial(_scan, catalogue), _SCANNED)).rows
-    contained = _contained(scanned.select("doc_id", F.inline("blocks")), templates, catalogue, percent)
+    needed = [-(-percent * len(own) // 100) for own in catalogue.sets]
+    contained = _contained(scanned.select("doc_id", F.inline("blocks")), catalogue, needed)
+
+    @F.arrow_udf(_MATCHES)
+    def rate(texts: pa.Array) -> pa.Array:
+        rated = [_rate(templates, catalogue, needed, text) if text else [] for text in texts.to_pylist()]
+        return pa.array(rated, pa.list_(_MATCH))
 
-    merit = F.struct("containment", "overlap")
-    best = F.max(merit).over(Window.partitionBy("doc_id", "family").orderBy("block").rangeBetween(-1, 1))
-    rated = contained.withColumns({"first_word": F.col("block") * catalogue.stride, "is_best": merit == best})
-    listed = F.sort_array(F.collect_list(F.struct("first_word", "label", "containment", "is_best")))
-    joined = scanned.drop("blocks").join(rated.groupBy("doc_id").agg(listed.alias("matches")), "doc_id", "left")
+    found = contained.groupBy("doc_id").agg(F.collect_list(F.struct("block", "template", "containment")).alias("found"))
+    matches = rate(F.when(F.col("found").isNotNull(), F.struct("found", "places", "sequence")))
+    filled = scanned.join(found, "doc_id", "left").select("doc_id", "n_words", "phrases", matches.alias("matches"))
     labels = F.concat("phrases.label", F.filter("matches", lambda match: match["is_best"])["label"])
     score = F.greatest(F.signum(F.size("phrases")), F.array_max("matches.containment"))
-    filled = joined.withColumn("matches", F.coalesce("matches", F.array()))
     return filled.withColumns({"labels": F.sort_array(F.array_distinct(labels)), "score": score})

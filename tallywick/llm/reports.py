@@ -94,6 +94,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join(F.sort_array(F.array_distinct("phrases.label")), ",").alias("base_labels"),
         F.array_join("labels", ",").alias("labels"),
         "score",
+        F.to_json("matches").alias("matches"),
     )
 
 

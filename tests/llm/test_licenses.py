@@ -71,6 +71,23 @@ def test_the_best_of_a_family_gives_the_label(found):
     assert [found[doc_id]["labels"] for doc_id in sorted(found)[: len(LABELLED)]] == list(LABELLED.values())
 
 
+def test_notices_side_by_side_give_their_own_labels_and_no_others(spark):
+    pairs = [(a, b) for a, b in itertools.product(TEMPLATES, repeat=2) if a.family == b.family]
+    texts = {seed: f"{prose(seed, seed)} {a.text} and {b.text}" for seed, (a, b) in enumerate(pairs)}
+    rows = by_id(scan_licenses(untidy(spark, texts), phrases={}))
+    assert [rows[seed]["labels"] for seed in texts] == [sorted({a.label, b.label}) for a, b in pairs]
+
+
+def test_a_reworded_notice_counts_beside_an_exact_one_but_stray_words_do_not(spark):
+    exact = "under the GNU Lesser General Public License, version 2.1"
+    texts = {
+        0: f"under the terms of the GNU General Public License, version 3, or {exact}",
+        1: f"{exact}. See the GNU General Public License. {prose(0, 20)} Under the Apache License, Version 2.0",
+    }
+    rows = by_id(scan_licenses(untidy(spark, texts)))
+    assert [rows[doc_id]["labels"] for doc_id in texts] == [["gpl-3", "lgpl-2.1"], ["apache-2", "lgpl-2.1"]]
+
+
 def test_a_template_needs_two_words(spark):
     with pytest.raises(ValueError, match="two words"):
         scan_licenses(untidy(spark, {}), [Template("mit", "mit", "MIT")])

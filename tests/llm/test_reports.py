@@ -1,5 +1,6 @@
 """The ready-made corpus reports and the pipeline, on the sample tables and on empty ones."""
 
+import json
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 
@@ -94,6 +95,14 @@ def test_line_dedup_empties_later_copies_and_reports_what_it_changed(results, do
     assert len(copies) > 20 and (copies.text_y.str.strip() == "").all()
 
 
+def test_license_labels_come_with_their_matches(results):
+    rows = results[reports.license_labels].result().to_pylist()
+    assert any(row["labels"] != row["base_labels"] for row in rows)
+    for row in rows:
+        best = {match["label"] for match in json.loads(row["matches"]) if match["is_best"]}
+        assert row["labels"] == ",".join(sorted(best.union(row["base_labels"].split(",")) - {""}))
+
+
 def test_languages_of_held_out_documents(results, documents):
     found = documents.merge(results[reports.predicted_languages].result().to_pandas()).query("held_out")
     assert len(found) > 200 and (found.lang == found.lang_pred).mean() >= 0.98
