@@ -4,6 +4,7 @@ A *term* is the beginning of a lower-case word. One that ends in a space is a wh
 by occurring at all. Others turn up now and then in any text, and tell only where they are *dense*.
 """
 
+import heapq
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from tallywick.llm.arrays import LETTERS, Words, owners_of, pack, run_offsets, text_slices, unpack
 
 STEM_LENGTHS = range(4, 11)
-# The most terms that are looked at together, and the fewest documents of the class that a term must be in.
-MAX_CANDIDATES = 1_000
+# The terms that are counted in one pass, and the fewest documents of the class that a term must be in.
+BATCH_TERMS = 1_000
 MIN_DOCUMENTS = 2
 # A term is chosen while the documents that it adds make the class this much likelier, in nats.
 MIN_EVIDENCE = 6.0
@@ -101,16 +102,25 @@ def _evidence(positives: np.ndarray, negatives: np.ndarray, prior: float) -> np.
     return positives * np.log(share / prior) + negatives * np.log((1 - share) / (1 - prior))
 
 
-def _candidates(sample: DataFrame, prior: float) -> list[str]:
-    """The terms with the most :func:`_evidence`, longest first."""
+def _candidates(sample: DataFrame, prior: float, known: Sequence[str]) -> tuple[list[str], list[float]]:
+    """All new terms whose :func:`_evidence` reaches ``MIN_EVIDENCE``, best first, and a bound on that of each."""
     tallies = sample.mapInArrow(_tally, "term string, dense boolean, documents bigint, positives double")
     by_term = tallies.groupBy("term", "dense")
     totals = by_term.agg(F.sum("documents").alias("n"), F.round(F.sum("positives"), 6).alias("p"))
     share = (F.col("p") + prior) / (F.col("n") + 1)
     evidence = F.col("p") * F.log(share / prior) + (F.col("n") - F.col("p")) * F.log((1 - share) / (1 - prior))
     enriched = totals.where((F.col("p") >= MIN_DOCUMENTS) & (share > prior))
-    best = enriched.orderBy(evidence.desc(), "term").limit(MAX_CANDIDATES).toArrow()["term"].to_pylist()
-    return sorted(set(best), key=lambda term: (-len(term), term))
+    # The margin covers the rounding of the sums.
+    bounded = enriched.where(~F.col("term").isin(*known)).groupBy("term").agg(F.max(evidence + 1e-3).alias("bound"))
+    ranked = bounded.where(F.col("bound") >= MIN_EVIDENCE).toArrow().sort_by([("bound", "descending")])
+    return ranked["term"].to_pylist(), ranked["bound"].to_pylist()
+
+
+def _marks(terms: list[str], n_words: np.ndarray, counts: np.ndarray) -> Iterator[tuple[str, bool, np.ndarray]]:
+    """``(term, dense, documents)`` for each term's occurring and for its being dense."""
+    for term, hits in zip(terms, counts.T, strict=True):
+        yield term, False, np.flatnonzero(hits).astype(np.int32)
+        yield term, True, np.flatnonzero(is_dense(hits, n_words)).astype(np.int32)
 
 
 def mine_terms(sample: DataFrame, known: Sequence[str] = ()) -> list[str]:
@@ -119,24 +129,41 @@ def mine_terms(sample: DataFrame, known: Sequence[str] = ()) -> list[str]:
     ``target`` is the probability that a text is of the class. Terms are chosen greedily, and a document counts less
     the better earlier terms explain it. So the ordinary words of a few much-copied documents are not taken, and a
     small language gets its turn. The ``known`` terms explain documents first and are not returned.
+
+    A term's evidence only falls as documents get explained. So the candidates are counted in batches, each when its
+    best could be the next choice, and the result is that of looking at all of them together.
     """
     prior = sample.select(F.avg("target")).first()[0]
     if prior is None or not 0 < prior < 1:
         return []
-    terms = list(dict.fromkeys([*known, *_candidates(sample, prior)]))
-    targets, n_words, counts = term_table(sample, terms)
-    # Mark 2t is term t occurring, and mark 2t + 1 is its being dense.
-    doc, mark = np.nonzero(np.dstack([counts > 0, is_dense(counts, n_words[:, None])]).reshape(len(counts), -1))
-    positives, negatives = (np.bincount(mark, side[doc], 2 * len(terms)) for side in (targets, 1 - targets))
-    doubt = 1 - positives / (positives + negatives + 0.1)
-
-    unexplained, is_open, chosen = targets.copy(), np.arange(2 * len(terms)) >= 2 * len(known), []
-    np.multiply.at(unexplained, doc[~is_open[mark]], doubt[mark[~is_open[mark]]])
-    while is_open.any():
-        gains = is_open * _evidence(np.bincount(mark, unexplained[doc], len(is_open)), negatives, prior)
-        if gains[best := gains.round(9).argmax()] < MIN_EVIDENCE:
-            break
-        chosen.append(terms[best // 2])
-        unexplained[doc[mark == best]] *= doubt[best]
-        is_open[best] = False
+    known = list(dict.fromkeys(known))
+    candidates, bounds = _candidates(sample, prior, known)
+    targets, n_words, counts = term_table(sample, known)
+    unexplained, queue, counted, chosen = targets.copy(), [], 0, []
+
+    def gain(docs: np.ndarray) -> float:
+        return _evidence(unexplained[docs].sum(), (1 - targets[docs]).sum(), prior).round(9)
+
+    def offer(term: str, dense: bool, docs: np.ndarray) -> None:
+        if (evidence := gain(docs)) >= MIN_EVIDENCE:
+            heapq.heappush(queue, (-evidence, -len(term), term, dense, docs))
+
+    def explain(docs: np.ndarray) -> None:
+        unexplained[docs] *= 1 - targets[docs].sum() / (len(docs) + 0.1)
+
+    for _, _, docs in _marks(known, n_words, counts):
+        explain(docs)
+    while queue or counted < len(candidates):
+        if counted < len(candidates) and (not queue or bounds[counted] >= -queue[0][0]):
+            batch = candidates[counted : counted + BATCH_TERMS]
+            counted += len(batch)
+            for mark in _marks(batch, *term_table(sample, batch)[1:]):
+                offer(*mark)
+            continue
+        rank, _, term, dense, docs = heapq.heappop(queue)
+        if gain(docs) < -rank:
+            offer(term, dense, docs)
+        else:
+            chosen.append(term)
+            explain(docs)
     return list(dict.fromkeys(chosen))

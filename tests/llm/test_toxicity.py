@@ -1,13 +1,15 @@
 """The label model on voters of known accuracy, and the classifier on texts it has not seen."""
 
+import itertools
 import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallywick.llm import terms
 from tallywick.llm.label_model import LabelModel
-from tallywick.llm.terms import WordBags
+from tallywick.llm.terms import WordBags, mine_terms
 from tallywick.llm.toxicity import fit_toxicity_model
 from tests.helpers import frame
 from tests.llm.samples import ODD_TEXTS, TEXTS, untidy, words
@@ -34,6 +36,29 @@ def test_terms_are_whole_words_or_stems():
     assert counts.tolist() == [[2, 3, 0], [0, 0, 0], [0, 0, 300]]
 
 
+def sample_of(spark, texts, targets):
+    rows = zip(itertools.count(), texts, map(float, targets))
+    return frame(spark, "key bigint, text string, target double", rows)
+
+
+@pytest.mark.parametrize("is_known", [False, True], ids=["new", "known"])
+def test_a_large_vocabulary_does_not_crowd_out_a_small_language(spark, is_known):
+    # The words of abuse are made up for the test.
+    many = ["".join(letters) + " " for letters in itertools.product("bcdfghjklmn", repeat=3)]
+    sample = sample_of(spark, ["".join(many)] * 20 + ["grozz"] * 6 + ["kind"] * 200, [1] * 26 + [0] * 200)
+    assert mine_terms(sample, many if is_known else ()) == (["grozz "] if is_known else ["bbb ", "grozz "])
+
+
+def test_mined_terms_do_not_depend_on_the_batches(spark, monkeypatch):
+    dice = random.Random(0)
+    # The words of abuse are made up for the test.
+    texts = [" ".join(f"z{letter}" for letter in dice.sample("abcdefghijkl", 2)) for _ in range(100)]
+    sample = sample_of(spark, texts + ["kind"] * 900, [1] * 100 + [0] * 900)
+    together = mine_terms(sample)
+    monkeypatch.setattr(terms, "BATCH_TERMS", 3)
+    assert len(together) > 3 and mine_terms(sample) == together
+
+
 def made_up_corpus(seed, size, languages):
     """Texts by id, of which every fifth is toxic."""
     dice, texts = random.Random(seed), {}
