@@ -21,6 +21,7 @@ from tallywick.operators.matrix.cells import (
     split_operands,
     transpose,
 )
+from tallywick.operators.matrix.exact_sums import TermSpan
 from tallywick.operators.matrix.generate import random_matrix
 from tallywick.operators.matrix.verification import wrong_rows
 from tallywick.sources.filesystem import require_apart
@@ -58,6 +59,7 @@ MULTIPLY_PROPERTIES: PropertyNames = {
     "mm.groups": ("groups", int),
     "mm.num-reducers": ("num_partitions", int),
 }
+_OPERAND_ROLES = ("is_left", "NOT is_left")
 
 
 def generate_matrix(
@@ -79,7 +81,8 @@ def _settle_lines(parsed: DataFrame) -> Snapshot:
         "line",
     )
     settled = groups.agg(F.max("v").alias("v"), F.count("*").alias("copies"))
-    return snapshot(settled, is_one_sided=F.min("is_left") == F.max("is_left"))
+    spans = (TermSpan.measure(F.expr(f"if(reason IS NULL AND {role}, v, NULL)")) for role in _OPERAND_ROLES)
+    return snapshot(settled, is_one_sided=F.min("is_left") == F.max("is_left"), spans=F.array(*spans))
 
 
 @scratch_scope()
@@ -99,8 +102,9 @@ def multiply_folders(
     if settled.measures["is_one_sided"]:
         logger.warning("the product is empty: one operand must be tagged %s and the other must not", LEFT_TAG)
     cells = drop_zeros(settled.rows.where("reason IS NULL"))
-    left_cells, right_cells = (cells.where(role).select("i", "j", "v") for role in ("is_left", "NOT is_left"))
-    product = multiply_matrices(Matrix(left_cells, *left_shape), Matrix(right_cells, *right_shape), groups)
+    left_cells, right_cells = (cells.where(role).select("i", "j", "v") for role in _OPERAND_ROLES)
+    spans = list(map(TermSpan.from_measure, settled.measures["spans"]))
+    product = multiply_matrices(Matrix(left_cells, *left_shape), Matrix(right_cells, *right_shape), groups, spans)
     write_matrix(product, output, PRODUCT_TAG, num_partitions=num_partitions, overwrite=True)
     quarantine_matrix_lines(settled.rows.selectExpr("*", "explode(sequence(1, copies))"), f"{output}/quarantine")
 

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.operators.joins import lookup
-from tallywick.operators.matrix.cells import delta_cells, drop_zeros, sum_cells
+from tallywick.operators.matrix.cells import delta_cells, drop_zeros
+from tallywick.operators.matrix.exact_sums import add_digits, gather_digits, to_digits
 from tallywick.operators.matrix.product import multiply
 from tallywick.sources.filesystem import Location
 from tallywick.sources.scratch import scratch_scope, snapshot
-from tallywick.sources.stored_table import StoredTable, merge_by, pin_settings
+from tallywick.sources.stored_table import StoredTable, pin_settings
 from tallywick.sources.tables import read_parquet
 
 CELL_SCHEMA = "i bigint, j bigint, v double"
 NAMED_CELL_SCHEMA = f"matrix string, {CELL_SCHEMA}"
+# A cell that was changed keeps the digits of its unrounded sum, so that later amounts can still cancel it.
+_OPERAND_SCHEMA = f"{NAMED_CELL_SCHEMA}, digits map<int, bigint>"
 
 # Part of the layout of stored matrices: stripes of consecutive rows, dealt out to a fixed set of partitions.
 STRIPE_ROWS = 65_536
@@ -26,6 +29,16 @@ def cell_table(spark: SparkSession, path: str, schema: str = CELL_SCHEMA) -> Sto
     return StoredTable(spark, path, schema, "stripe", F.expr(f"pmod(i div {STRIPE_ROWS}, {STRIPES})"))
 
 
+def _add_amounts(stored: DataFrame, amounts: DataFrame) -> DataFrame:
+    """The stored operand cells with the amounts added exactly. Cells without an amount are not summed again."""
+    key = ["matrix", "i", "j"]
+    changing = snapshot(amounts.select(*key).distinct())
+    before = lookup(stored, changing, key, "semi")
+    values = before.where("digits IS NULL").drop("digits").unionByName(amounts)
+    digits = to_digits(values).unionByName(before.selectExpr(*key, "explode(digits) AS (place, digit)"))
+    return lookup(stored, changing, key, "anti").unionByName(gather_digits(add_digits(digits)))
+
+
 class StoredProduct:
     """The product of the matrices named ``left`` and ``right``, kept under ``path`` with both operands.
 
@@ -37,7 +50,7 @@ class StoredProduct:
         self._spark = spark
         self._path = path
         self._names = left, right
-        self._operands = cell_table(spark, f"{path}/operands", NAMED_CELL_SCHEMA)
+        self._operands = cell_table(spark, f"{path}/operands", _OPERAND_SCHEMA)
         self._product = cell_table(spark, f"{path}/product")
         self._log = Location(spark, f"{path}/deltas")
 
@@ -48,15 +61,17 @@ class StoredProduct:
     def initialize(self, cells: DataFrame) -> None:
         """Store the operands, from present cells ``(matrix, i, j, v)``, and their product, unless done."""
         self._pin_settings()
-        self._operands.fill(cells.where(F.col("matrix").isin(*self._names)))
+        operands = cells.where(F.col("matrix").isin(*self._names))
+        self._operands.fill(operands.withColumn("digits", F.lit(None).cast("map<int, bigint>")))
         if not self._product.exists():
             self._product.fill(multiply(*self._split(self._operands.read())))
 
     def refresh(self, batch: str, deltas: DataFrame) -> None:
         """Add the amounts ``(delta_id, matrix, i, j, dv)`` to the operands and update the product.
 
-        Each delta counts once, in however many batches it comes. New deltas are logged before they are
-        applied, so a batch that was stopped halfway is finished by the next call.
+        Each delta counts once, in however many batches it comes, and the split into batches changes no bit of the
+        result. New deltas are logged before they are applied, so a batch that was stopped halfway is finished by the
+        next call.
         """
         if not re.fullmatch(r"[0-9A-Za-z][-.\w]*", batch):
             raise ValueError(f"{batch!r} cannot name a batch, as it has to name a folder")
@@ -75,7 +90,7 @@ class StoredProduct:
 
     @scratch_scope()
     def _apply(self, batch: str, amounts: DataFrame) -> None:
-        self._operands.apply(batch, amounts, merge_by(sum_cells))
+        self._operands.apply(batch, amounts, _add_amounts)
         left, right = self._split(self._operands.read())
         left_changes, right_changes = self._split(amounts)
         rows, columns = snapshot(left_changes.select("i").distinct()), snapshot(right_changes.select("j").distinct())
@@ -96,7 +111,7 @@ class StoredProduct:
         pin_settings(self._spark, self._path, job="product", operands=list(self._names))
 
     def _split(self, cells: DataFrame) -> list[DataFrame]:
-        return [cells.where(F.col("matrix") == name).drop("matrix") for name in self._names]
+        return [cells.where(F.col("matrix") == name).select("i", "j", "v") for name in self._names]
 
     def _logged(self, *batches: str) -> DataFrame:
         folders = (f"{self._log.path}/{name}" for name in batches)

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.operators.joins import Salting, lookup, task_count
-from tallywick.operators.matrix.cancellation import OperandProfile, sum_carefully
-from tallywick.operators.matrix.cells import Matrix, sum_cells
+from tallywick.operators.matrix.cancellation import sum_carefully
+from tallywick.operators.matrix.cells import Matrix
+from tallywick.operators.matrix.exact_sums import TermSpan, sum_exactly, sum_plainly
 from tallywick.operators.matrix.product import measure_terms, partial_products
 from tallywick.sources.scratch import Snapshot, snapshot
 
@@ -100,18 +101,22 @@ def _copy_to_partners(tiles: Snapshot) -> tuple[DataFrame, int]:
     return lookup(sent, lots, [*layer, "lot"]).withColumn("partner", F.explode("partners")), tasks
 
 
-def multiply_blocked(left: DataFrame, right: DataFrame, tile_side: int | None = None) -> DataFrame:
+def multiply_blocked(
+    left: DataFrame, right: DataFrame, tile_side: int | None = None, spans: list[TermSpan] | None = None
+) -> DataFrame:
     """The product of two matrices with dense regions. The tiling never changes which cells come out.
 
     A tile is sent only to the tiles of the other operand that exist, so empty regions cost nothing. By
     default tiles grow with the operands, as larger tiles are copied less often. Both are read more than once.
+    ``spans`` are those of the two operands, for callers that have measured them.
     """
     if tile_side is not None and not 1 <= tile_side <= MAX_TILE_SIDE:
         raise ValueError(f"a tile's side must be from 1 to {MAX_TILE_SIDE}, not {tile_side}")
     both = left.selectExpr("true AS is_left", "i AS edge", "j AS k", "v").union(
         right.selectExpr("false", "j", "i", "v")
     )
-    n_cells, rounds = OperandProfile.of(left, right)
+    spans = spans or TermSpan.of(left, right)
+    n_cells, rounds = sum(span.count for span in spans), TermSpan.times(*spans).rounds
     side = tile_side or min(max(math.isqrt(n_cells) // 6, MIN_TILE_SIDE), MAX_TILE_SIDE)
     tiles = snapshot(_pack_tiles(both, side), mean_cells=F.expr("nvl(avg(size(v)), 0)"))
     copies, tasks = _copy_to_partners(tiles)
@@ -128,7 +133,7 @@ def multiply_blocked(left: DataFrame, right: DataFrame, tile_side: int | None =
     groups = routed.repartition(tasks, *key).groupBy(*key)
     schema = "i bigint, j bigint, v double" + (", magnitude double" if rounds else "")
     sums = groups.applyInArrow(lambda group: _sum_of_products(group, side, rounds), schema)
-    return sum_carefully(sums, TILES_PER_SUM * side, left, right) if rounds else sum_cells(sums)
+    return sum_carefully(sums, TILES_PER_SUM * side, left, right) if rounds else sum_plainly(sums)
 
 
 def require_multipliable(left_shape: tuple[int, int], right_shape: tuple[int, int]) -> None:
@@ -152,7 +157,7 @@ def _tiles_pay(left: Matrix, right: Matrix, terms: Salting, side: int) -> bool:
     return terms.work > meetings.work * min(side, left.n_rows) * min(side, right.n_cols)
 
 
-def multiply_matrices(left: Matrix, right: Matrix, groups: int = 10) -> Matrix:
+def multiply_matrices(left: Matrix, right: Matrix, groups: int = 10, spans: list[TermSpan] | None = None) -> Matrix:
     """Multiply by tiles if the operands are dense enough for that to pay, and by a join otherwise.
 
     ``groups`` is the number of tiles along the longest side; there are more where a tile would not fit in
@@ -162,12 +167,9 @@ def multiply_matrices(left: Matrix, right: Matrix, groups: int = 10) -> Matrix:
     if groups < 1:
         raise ValueError(f"the number of block groups must be positive, not {groups}")
     side = min(math.ceil(max(*left.shape, right.n_cols, 1) / groups), MAX_TILE_SIDE)
-    terms = measure_terms(left.cells, right.cells)
+    terms, spans = measure_terms(left.cells, right.cells), spans or TermSpan.of(left.cells, right.cells)
     if _tiles_pay(left, right, terms, side):
-        cells = multiply_blocked(left.cells, right.cells, side)
-    elif OperandProfile.of(left.cells, right.cells).rounds:
-        products = partial_products(left.cells, right.cells, terms).withColumn("magnitude", F.abs("v"))
-        cells = sum_carefully(products, 1, left.cells, right.cells)
+        cells = multiply_blocked(left.cells, right.cells, side, spans)
     else:
-        cells = sum_cells(partial_products(left.cells, right.cells, terms))
+        cells = sum_exactly(partial_products(left.cells, right.cells, terms), TermSpan.times(*spans))
     return Matrix(cells, left.n_rows, right.n_cols)

@@ -1,49 +1,24 @@
-"""Deciding which cells of a product are exactly 0, in the same way however the product was computed.
+"""Deciding which cells of a tiled product are exactly 0, so that it has the same cells as the product by a join.
 
 A cell is 0 if its terms, each a product rounded to a double, cancel. The order of additions and the fused
 multiply-adds of BLAS can leave a residue where they do, or 0 where they do not. So a sum carries the magnitude of its
 terms, and the few sums that lie within rounding of 0 are worked out again exactly. No value is dropped for being small.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.operators.matrix.exact_sums import sum_exactly
-from tallywick.operators.matrix.product import masked_products
+from tallywick.operators.matrix.product import multiply_masked
 from tallywick.sources.scratch import snapshot
 
-_FRACTION_BITS = (0, 4, 8, 12, 16)
-# Multiples of 2**-16 whose magnitudes stay below 2**37 together add up without rounding, in any order.
-_ADDS_EXACTLY = "bool_and(v * pow(2, 16) = rint(v * pow(2, 16))) AND sum(magnitude) < pow(2, 37)"
-
-
-class OperandProfile(NamedTuple):
-    """The number of cells in two operands, and whether anything in their product can be rounded."""
-
-    n_cells: int
-    rounds: bool
-
-    @classmethod
-    def of(cls, left: DataFrame, right: DataFrame) -> "OperandProfile":
-        """Counts, indicators and other small multiples of a power of two multiply and add without rounding."""
-        cases = " ".join(f"WHEN v * {2**bits} = rint(v * {2**bits}) THEN {2**bits}" for bits in _FRACTION_BITS)
-        scale = f"CASE {cases} ELSE double('inf') END"
-        rounds = f"nvl(pow(max({scale}) * max(abs(v)), 2) * count(*) > pow(2, 53), false)"
-        return cls(*left.select("v").union(right.select("v")).selectExpr("count(*)", rounds).first())
-
 
 def sum_carefully(partials: DataFrame, terms_each: int, left: DataFrame, right: DataFrame) -> DataFrame:
     """The product from ``(i, j, v, magnitude)``: sums of up to ``terms_each`` terms, and of their absolute values."""
     slack = f"count(*) * {terms_each} * (sum(magnitude) * pow(2, -51) + pow(2, -1074))"
-    # A partial sum of several terms may have been rounded already, however it looks.
-    is_exact = F.expr(_ADDS_EXACTLY if terms_each == 1 else "false").alias("is_exact")
-    sums = partials.groupBy("i", "j").agg(F.sum("v").alias("v"), F.expr(f"{slack} AS slack"), is_exact)
-    is_doubtful = "NOT is_exact AND abs(v) <= slack AND slack < double('inf') AS is_doubtful"
-    marked = sums.where("NOT (is_exact AND v = 0)").selectExpr("i", "j", "v", is_doubtful)
+    sums = partials.groupBy("i", "j").agg(F.sum("v").alias("v"), F.expr(f"{slack} AS slack"))
+    marked = sums.selectExpr("i", "j", "v", "abs(v) <= slack OR isnan(v) AS is_doubtful")
     stored = snapshot(marked, n_doubtful=F.count_if("is_doubtful"))
     certain = stored.rows.where("NOT is_doubtful").drop("is_doubtful")
     if not stored.measures["n_doubtful"]:
         return certain
-    return certain.union(sum_exactly(masked_products(left, right, stored.rows.where("is_doubtful"))))
+    return certain.union(multiply_masked(left, right, stored.rows.where("is_doubtful")))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.functions.numbers import is_finite
+from tallywick.operators.matrix.exact_sums import TermSpan, sum_exactly, sum_plainly
 
 # The tags that matrix files use for the two operands of a product and for its result.
 LEFT_TAG = "A"
@@ -61,10 +62,18 @@ def transpose(cells: DataFrame) -> DataFrame:
 
 
 def sum_cells(*tables: DataFrame) -> DataFrame:
-    """Add up the values that agree in all other columns, dropping sums of exactly 0: matrix addition."""
-    cells = functools.reduce(lambda rows, more: rows.unionByName(more), tables)
-    keys = [name for name in cells.columns if name != "v"]
-    return drop_zeros(cells.groupBy(*keys).agg(F.sum("v").alias("v")))
+    """Add up any number of values that agree in all other columns. The tables are read twice.
+
+    Each sum is rounded once, so the order of the rows never matters. Values that cancel leave no row, and any
+    other sum does, however small.
+    """
+    cells = functools.reduce(DataFrame.unionByName, tables)
+    return sum_exactly(cells, *TermSpan.of(cells))
+
+
+def add_matrices(left: DataFrame, right: DataFrame) -> DataFrame:
+    """As :func:`sum_cells` in one pass, for two matrices: a single addition is rounded once anyway."""
+    return sum_plainly(left.unionByName(right))
 
 
 def row_sums(cells: DataFrame) -> DataFrame:

@@ -1,28 +1,111 @@
-"""Sums of doubles that do not depend on the order or the grouping of their terms.
+"""Sums of doubles that are rounded once, at the end, as by ``math.fsum``.
 
-Every finite double is a whole multiple of 2**-1074, and so has at most three non-zero digits in base 2**32. Digits of
-the same ``place`` add up as integers, without rounding; a sum can take 2**31 terms. It is rounded only when it is read,
-and is 0 exactly if its terms cancel.
+Such a sum does not depend on the order or the grouping of its terms, and it is 0 exactly if they cancel. Every finite
+double is a whole multiple of a power of two, so terms can be cut into integer digits that add up without rounding.
+A measured :class:`TermSpan` tells how few digits will do. All three ways give the same bits:
+
+- Terms that fit into one double together, such as counts or eighths, are simply added.
+- Usual measurements need a few digits. Each is a column of one ordinary aggregation.
+- Terms of wildly different sizes, and totals that grow from batch to batch, get a row for each of their at most three
+  digits in base 2**32, numbered by ``place``. Such a sum can take 2**31 terms.
 """
 
-from pyspark.sql import DataFrame
+import itertools
+import math
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallywick.operators.matrix.cells import drop_zeros
+from tallywick.functions.columns import as_column, computed_once
+from tallywick.functions.numbers import is_finite
 
 DIGIT_FIELDS = "place int, digit bigint"
+MAX_DIGIT_COLUMNS = 8
+
+# A double has 53 bits, is a multiple of 2**-1074 and is less than 2**1024.
+_PRECISION, _LOWEST, _HIGHEST = 53, -1074, 1024
+_ROUNDING_STATE = ("_total", "_error", "_rest")
+
+
+@dataclass(frozen=True)
+class TermSpan:
+    """Bounds on a sum: at most ``count`` terms, each a multiple of 2**grain and from 2**low to 2**high in size."""
+
+    count: int
+    grain: int
+    low: int
+    high: int
+
+    @staticmethod
+    def measure(value: Column | str = "v") -> Column:
+        """The aggregate that :meth:`from_measure` reads. Nulls and zeros do not count."""
+        size = F.when(as_column(value) != 0, F.abs(value))
+        # The unit lies safely below the last bit, however the logarithm was rounded.
+        unit = F.pow(2.0, F.greatest(F.floor(F.log2(size)) - _PRECISION - 1, F.lit(_LOWEST)))
+        bits = (size / unit).cast("bigint")
+        last_bit = F.when(is_finite(size), bits.bitwiseAND(-bits) * unit)
+        return F.struct(F.count(size), F.min(last_bit), F.min(size), F.max(size))
+
+    @classmethod
+    def from_measure(cls, measured: Row) -> "TermSpan":
+        """A value that is not finite counts as so large that no factor brings it back into range."""
+        count, sizes = measured[0], (size or 1.0 for size in measured[1:])
+        grain, low, high = (math.frexp(size)[1] if math.isfinite(size) else 3 * _HIGHEST for size in sizes)
+        return cls(count, grain - 1, low - 1, high)
+
+    @classmethod
+    def of(cls, *tables: DataFrame) -> list["TermSpan"]:
+        """The span of the column ``v`` of each table, from one job."""
+        measured = (table.select(F.lit(number), cls.measure()) for number, table in enumerate(tables))
+        return [cls.from_measure(measure) for _, measure in sorted(reduce(DataFrame.union, measured).collect())]
+
+    def times(self, other: "TermSpan") -> "TermSpan":
+        """The span of a product's cells. A cell takes each value of either operand at most once."""
+        low = self.low + other.low
+        grain = max(self.grain + other.grain, low - _PRECISION + 1)
+        return TermSpan(min(self.count, other.count), grain, low, self.high + other.high)
+
+    @property
+    def rounds(self) -> bool:
+        """Whether plain arithmetic may lose a bit, in some order of the terms."""
+        return self.grain < _LOWEST or self.high + self.count.bit_length() > min(self.grain + _PRECISION, _HIGHEST)
+
+
+def _absorb(total: Column, error: Column, rest: Column, part: Column) -> dict[str, Column]:
+    """Add the next lower of some parts whose bits do not overlap. After the first rounding they only gather."""
+    is_exact, grown = error == 0, total + part
+    state = (
+        F.when(is_exact, grown).otherwise(total),
+        F.when(is_exact, part - (grown - total)).otherwise(error),
+        F.when(is_exact, rest).otherwise(rest + part),
+    )
+    return dict(zip(_ROUNDING_STATE, state, strict=True))
+
+
+def _rounded(total: Column, error: Column, rest: Column) -> Column:
+    """The nearest double. What was gathered matters only if the first rounding was a tie (Shewchuk, 1997)."""
+    other = total + 2 * error
+    return F.when((F.signum(error) * F.signum(rest) == 1) & (other - total == 2 * error), other).otherwise(total)
+
+
+def _carried(value: Column, bits: int) -> tuple[Column, Column]:
+    """The digit that stays of a digit sum, and the carry. Both have its sign."""
+    digit = value % 2**bits
+    return digit, F.shiftright(value - digit, bits)
 
 
-def _unit(place: str) -> str:
-    return f"pow(2D, 32 * ({place}) - 1074)"
+def _unit(place: Column) -> Column:
+    return F.pow(2.0, 32 * place + _LOWEST)
 
 
 def to_digits(cells: DataFrame) -> DataFrame:
     """Replace each finite ``v`` by a row for each of its non-zero digits."""
     # Adding a half keeps the rounding of the logarithm from missing the leading place.
-    topped = drop_zeros(cells).withColumn("_top", F.expr("int(floor((log2(abs(v)) + 1074.5D) / 32))"))
-    placed = topped.withColumn("place", F.expr("explode(array(_top, _top - 1, _top - 2))"))
-    digit = F.expr(f"if(place < 0, 0, bigint(v % {_unit('place + 1')} / {_unit('place')}))")
+    topped = cells.where("v != 0").withColumn("_top", F.expr("int(floor((log2(abs(v)) + 1074.5D) / 32))"))
+    placed, place = topped.withColumn("place", F.expr("explode(array(_top, _top - 1, _top - 2))")), F.col("place")
+    digit = F.when(place >= 0, (F.col("v") % _unit(place + 1) / _unit(place)).cast("bigint"))
     return placed.withColumn("digit", digit).where("digit != 0").drop("v", "_top")
 
 
@@ -31,18 +114,72 @@ def add_digits(digits: DataFrame) -> DataFrame:
     return digits.groupBy(*digits.drop("digit").columns).agg(F.sum("digit").alias("digit")).where("digit != 0")
 
 
+def _value_of(digits: Column) -> Column:
+    """The double nearest to a map from places to digit sums: carry upwards, then add downwards."""
+
+    def carry(state: Column, place: Column) -> Column:
+        digit, carried = _carried(state["carry"] + F.coalesce(digits[place], F.lit(0)), 32)
+        parts = F.when(digit == 0, state["parts"]).otherwise(F.array_prepend(state["parts"], digit * _unit(place)))
+        return F.struct(carried.alias("carry"), parts.alias("parts"))
+
+    def packed(state: dict[str, Column]) -> Column:
+        return F.struct(*(value.alias(name) for name, value in state.items()))
+
+    places = F.sequence(F.array_min(F.map_keys(digits)), F.array_max(F.map_keys(digits)) + 1)
+    return F.aggregate(
+        F.aggregate(places, F.expr("struct(0L AS carry, cast(array() AS array<double>) AS parts)"), carry)["parts"],
+        packed(dict.fromkeys(_ROUNDING_STATE, F.lit(0.0))),
+        lambda state, part: packed(_absorb(*(state[name] for name in _ROUNDING_STATE), part)),
+        lambda state: _rounded(*(state[name] for name in _ROUNDING_STATE)),
+    )
+
+
+def gather_digits(sums: DataFrame) -> DataFrame:
+    """One row per cell from :func:`add_digits`, with its rounded ``v`` and the map of its ``digits``. None for a 0."""
+    keys = sums.drop("place", "digit").columns
+    cells = sums.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("place", "digit"))).alias("digits"))
+    return cells.select(*keys, computed_once(v=_value_of(F.col("digits"))), "digits").where("v != 0")
+
+
 def from_digits(sums: DataFrame) -> DataFrame:
     """Round the result of :func:`add_digits` to a ``v`` for each cell. Sums of exactly 0 have no row."""
-    keys = sums.drop("place", "digit").columns
-    # A digit sum may have more bits than a double, so it is added in two halves, and the highest place first.
-    low, unit = "d.digit % 4294967296", _unit("d.place")
-    total = f"""
-        aggregate(
-            sort_array(collect_list(struct(place, digit)), false), 0D,
-            (total, d) -> total + (d.digit - {low}) * {unit} + {low} * {unit})"""
-    return drop_zeros(sums.groupBy(*keys).agg(F.expr(total).alias("v")))
-
-
-def sum_exactly(cells: DataFrame) -> DataFrame:
-    """As ``cells.sum_cells``, at several times its cost, with the same result in whatever order the terms come."""
-    return from_digits(add_digits(to_digits(cells)))
+    return gather_digits(sums).drop("digits")
+
+
+def sum_plainly(terms: DataFrame) -> DataFrame:
+    """Spark's own sum by all other columns, without zeros. It is exact only if nothing rounds before the last step."""
+    return terms.groupBy(*terms.drop("v").columns).agg(F.sum("v").alias("v")).where("v != 0")
+
+
+def _sum_in_columns(terms: DataFrame, grain: int, bits: int, n_digits: int) -> DataFrame:
+    """Sum multiples of 2**grain as ``n_digits`` columns of ``bits`` each, in compiled code and with one shuffle."""
+    keys, names = terms.drop("v").columns, [f"_digit{place}" for place in range(n_digits + 1)]
+    leading = [*(F.rint(F.col("v") / 2.0 ** (grain + bits * place)) for place in range(n_digits)), F.lit(0.0)]
+    digits = ((own - above * 2.0**bits).cast("bigint") for own, above in itertools.pairwise(leading))
+    sums = terms.groupBy(*keys).agg(*map(F.sum, digits), F.lit(0).cast("bigint")).toDF(*keys, *names)
+
+    for own, above in itertools.pairwise(names):
+        digit, carried = _carried(F.col(own), bits)
+        sums = sums.withColumns({own: digit, above: F.col(above) + carried})
+    sums, state = sums.withColumns(dict.fromkeys(_ROUNDING_STATE, F.lit(0.0))), list(map(F.col, _ROUNDING_STATE))
+    for place in reversed(range(len(names))):
+        sums = sums.withColumns(_absorb(*state, F.col(names[place]) * 2.0 ** (bits * place)))
+    return sums.select(*keys, computed_once(v=_rounded(*state) * 2.0**grain)).where("v != 0")
+
+
+def sum_exactly(terms: DataFrame, span: TermSpan | None = None) -> DataFrame:
+    """Add up the ``v`` of rows that agree in all other columns. Sums of exactly 0 have no row; all others do.
+
+    Without a ``span`` the terms must be finite. With one, those that are not make their sums infinite or NaN.
+    """
+    if span is None:
+        return from_digits(add_digits(to_digits(terms)))
+    if not span.rounds:
+        return sum_plainly(terms)
+    if span.high >= _HIGHEST:
+        finite = is_finite("v")
+        return sum_plainly(sum_exactly(terms.where(finite)).unionByName(terms.where(~finite)))
+    # A digit must fit into a double, and the sum of all of them with its carry into a 64-bit integer.
+    grain, bits = max(span.grain, _LOWEST), min(_PRECISION - 1, 62 - span.count.bit_length())
+    n_digits = max(math.ceil((span.high - grain) / bits), 1)
+    return _sum_in_columns(terms, grain, bits, n_digits) if n_digits <= MAX_DIGIT_COLUMNS else sum_exactly(terms)

@@ -1,10 +1,16 @@
-"""Sparse matrix products: a join on the inner index, then a sum. Sums of exactly 0 have no row."""
+"""Sparse matrix products: a join on the inner index, then a sum.
+
+A term is the product of two cells, rounded to a double. The terms of a cell are summed exactly, so a product has the
+same bits under any partitioning, and a cell has no row if and only if its terms cancel. Operands are read more than
+once: to measure their values, to count their inner indexes, and to multiply them.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.operators.joins import BROADCAST_ROWS, Salting, balanced_join, lookup
-from tallywick.operators.matrix.cells import sum_cells, transpose
+from tallywick.operators.matrix.cells import transpose
+from tallywick.operators.matrix.exact_sums import TermSpan, sum_exactly
 from tallywick.sources.scratch import snapshot
 
 
@@ -13,6 +19,10 @@ def measure_terms(left: DataFrame, right: DataFrame) -> Salting:
     return Salting.between(left.selectExpr("j AS k"), right.selectExpr("i AS k"), ["k"])
 
 
+def _sum_terms(terms: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    return sum_exactly(terms, TermSpan.times(*TermSpan.of(left, right)))
+
+
 def partial_products(left: DataFrame, right: DataFrame, terms: Salting | None = None) -> DataFrame:
     """One row ``(i, j, v)`` for each term ``left[i, k] * right[k, j]``.
 
@@ -33,7 +43,7 @@ def partial_products(left: DataFrame, right: DataFrame, terms: Salting | None =
 
 def multiply(left: DataFrame, right: DataFrame) -> DataFrame:
     """The product of two sparse matrices. For dense ones, see ``blocked.multiply_blocked``."""
-    return sum_cells(partial_products(left, right))
+    return _sum_terms(partial_products(left, right), left, right)
 
 
 def multiply_chain(first: DataFrame, second: DataFrame, *more: DataFrame) -> DataFrame:
@@ -63,15 +73,16 @@ def masked_products(left: DataFrame, right: DataFrame, wanted: DataFrame) -> Dat
 
 def multiply_masked(left: DataFrame, right: DataFrame, wanted: DataFrame) -> DataFrame:
     """Only the ``wanted`` cells of a product; see :func:`masked_products`."""
-    return sum_cells(masked_products(left, right, wanted))
+    return _sum_terms(masked_products(left, right, wanted), left, right)
 
 
 def multiply_vector(cells: DataFrame, vector: DataFrame) -> DataFrame:
     """The product ``(i, v)`` of a matrix and a vector ``(i, x)`` of any length."""
     terms = lookup(cells, vector.selectExpr("i AS j", "x"), ["j"])
-    return sum_cells(terms.selectExpr("i", "v * x AS v"))
+    return _sum_terms(terms.selectExpr("i", "v * x AS v"), cells, vector.selectExpr("x AS v"))
 
 
 def gram(cells: DataFrame) -> DataFrame:
     """The dot products of all columns ``i <= j``. The mirrored half is dropped inside the join."""
-    return sum_cells(partial_products(transpose(cells), cells).where("i <= j"))
+    (span,) = TermSpan.of(cells)
+    return sum_exactly(partial_products(transpose(cells), cells).where("i <= j"), span.times(span))

@@ -44,7 +44,7 @@ def stored_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def net_cell_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the deltas add to each cell of ``a`` and ``b`` in all, where they do not cancel."""
     deltas = cells.delta_cells(read_table(spark, data_dir, "cell_deltas"), "a", "b")
-    return cells.sum_cells(deltas.drop("delta_id"))
+    return cells.sum_cells(snapshot(deltas.drop("delta_id")).rows)
 
 
 def file_operands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def cell_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_add(spark: SparkSession, data_dir: str) -> DataFrame:
     """``a + b``."""
-    return cells.sum_cells(_matrix(spark, data_dir, "a"), _matrix(spark, data_dir, "b"))
+    return cells.add_matrices(_matrix(spark, data_dir, "a"), _matrix(spark, data_dir, "b"))
 
 
 def sparse_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,14 +83,14 @@ def approx_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def masked_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """``a @ b`` only where ``a`` itself has cells, so that the result is never denser than ``a``."""
-    left = _matrix(spark, data_dir, "a")
-    return product.multiply_masked(left, _matrix(spark, data_dir, "b"), wanted=left)
+    left = _operand(spark, data_dir, "a")
+    return product.multiply_masked(left, _operand(spark, data_dir, "b"), wanted=left)
 
 
 def matrix_vector_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """``a @ vec``."""
     vector = cells.row_sums(_matrix(spark, data_dir, "vec"))
-    return product.multiply_vector(_matrix(spark, data_dir, "a"), vector)
+    return product.multiply_vector(_operand(spark, data_dir, "a"), vector)
 
 
 def matrix_chain_product(spark: SparkSession, data_dir: str) -> DataFrame:

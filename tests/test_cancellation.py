@@ -1,27 +1,157 @@
-"""Which sums of a product have to be worked out a second time."""
+"""Sums and products against ``math.fsum``: terms that cancel leave no cell, and every other sum has the same bits."""
 
+import itertools
+import math
+import random
+
+import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
+from tallywick.jobs.matrix_power import matrix_power
+from tallywick.jobs.stored_product import NAMED_CELL_SCHEMA, StoredProduct
 from tallywick.operators.matrix import cancellation
-from tallywick.operators.matrix.product import masked_products, partial_products
-from tests.helpers import rows_of
+from tallywick.operators.matrix.blocked import multiply_blocked
+from tallywick.operators.matrix.cells import add_matrices, sum_cells
+from tallywick.operators.matrix.exact_sums import TermSpan, sum_exactly
+from tallywick.operators.matrix.product import gram, multiply, multiply_chain, multiply_masked, multiply_vector
+from tests.helpers import cell_frame, frame, plan_of, rows_of
+
+TERMS = "i bigint, v double"
+AMOUNTS = [0.1, 0.2, -0.1, -0.2]
+
+
+def terms_of(spark, groups):
+    rows = [(i, v) for i, terms in enumerate(groups) for v in terms]
+    return frame(spark, TERMS, rows)
+
+
+def exact_sums(groups):
+    return [(i, math.fsum(terms)) for i, terms in enumerate(groups) if math.fsum(terms)]
+
+
+def exact_product(a, b):
+    return np.array([[math.fsum(row * column) for column in b.T] for row in a])
+
+
+def tenths(shape, seed):
+    """So few different values that many sums cancel, and plain addition misses some of those."""
+    return np.random.default_rng(seed).choice([0, 0, 0.1, -0.1, 0.2, -0.2, 1, -1], shape)
 
 
 @pytest.mark.parametrize(
-    ("terms", "expected", "is_redone"),
+    ("terms", "expected", "needs_digits"),
     [
         ([0.375, 1.25e7, -0.375, -1.25e7], [], False),
-        ([2.0**35, 2.0**-16, -(2.0**35)], [(0, 0, 2.0**-16)], False),
+        ([2.0**30, 2.0**-16, -(2.0**30)], [(0, 0, 2.0**-16)], False),
+        ([2.0**35, 2.0**-16, -(2.0**35)], [(0, 0, 2.0**-16)], True),
         ([2.0**60, 1.0, -(2.0**60)], [(0, 0, 1.0)], True),
         ([0.1, 0.2, -0.2, -0.1], [], True),
+        (AMOUNTS, [], True),
+        ([0.1, 0.2, 1e-30, -0.1, -0.2], [(0, 0, 1e-30)], True),
+        ([1e300, 5e-324, -1e300], [(0, 0, 5e-324)], True),
     ],
 )
-def test_only_sums_that_may_have_been_rounded_are_redone(spark, monkeypatch, terms, expected, is_redone):
+def test_only_products_that_may_round_are_summed_in_digits(spark, capsys, terms, expected, needs_digits):
+    product = multiply(cell_frame(spark, [terms]), cell_frame(spark, np.ones((len(terms), 1))))
+    assert ("digit" in plan_of(product, capsys)) == needs_digits
+    assert rows_of(product) == expected
+
+
+@pytest.mark.parametrize(("terms", "is_redone"), [([0.375, -0.375], False), ([0.1, 0.2], False), (AMOUNTS, True)])
+def test_only_tiled_sums_within_rounding_of_zero_are_redone(spark, monkeypatch, terms, is_redone):
     redone = []
-    monkeypatch.setattr(cancellation, "masked_products", lambda *args: redone.append(args) or masked_products(*args))
-    left = spark.createDataFrame([(0, k, term) for k, term in enumerate(terms)], "i bigint, j bigint, v double")
-    right = spark.range(len(terms)).selectExpr("id AS i", "0L AS j", "1D AS v")
-    partials = partial_products(left, right).withColumn("magnitude", F.abs("v"))
-    assert rows_of(cancellation.sum_carefully(partials, 1, left, right)) == expected
-    assert bool(redone) == is_redone
+    monkeypatch.setattr(cancellation, "multiply_masked", lambda *args: redone.append(args) or multiply_masked(*args))
+    product = multiply_blocked(cell_frame(spark, [terms]), cell_frame(spark, np.ones((len(terms), 1))))
+    assert rows_of(product.drop("j")) == exact_sums([terms]) and bool(redone) == is_redone
+
+
+def test_amounts_cancel_in_every_order(spark):
+    groups = [*itertools.permutations(AMOUNTS), *itertools.permutations([*AMOUNTS, 1e-30])]
+    assert rows_of(sum_cells(terms_of(spark, groups).coalesce(1))) == [(i, 1e-30) for i in range(24, 144)]
+
+
+@pytest.mark.parametrize("powers", [(-3, 3), (-90, 90), (-1074, -1000), (900, 1015), (-1000, 1000)], ids=str)
+def test_every_sum_is_rounded_once(spark, powers):
+    dice = random.Random(0)
+
+    def value(bits=53):
+        return math.ldexp(dice.choice([-1, 1]) * dice.getrandbits(bits), dice.randint(*powers) - bits)
+
+    def near_a_tie():
+        """A value, half of its last bit, and perhaps a little that breaks the tie."""
+        first = value()
+        half = dice.choice([-0.5, 0.5]) * math.ulp(first)
+        return [first, half, dice.choice([-1, 0, 1]) * half * 2.0 ** -dice.randint(1, 70)]
+
+    mixed = [[value(dice.choice([1, 53])) for _ in range(dice.randint(1, 9))] for _ in range(1_000)]
+    cancelled = [[*terms, *(-v for v in terms[dice.randint(0, 2) :])] for terms in mixed]
+    groups = [*mixed, *cancelled, *(near_a_tie() for _ in range(1_000)), [value()] * 5_000]
+    terms = terms_of(spark, groups).repartition(5)
+    assert rows_of(sum_cells(terms)) == rows_of(sum_exactly(terms)) == exact_sums(groups)
+
+
+def test_digits_narrow_for_a_trillion_terms_and_still_need_one_shuffle(spark, capsys):
+    groups = [AMOUNTS, [1e3, 0.1, 1e-3], [-0.7] * 9]
+    terms = terms_of(spark, groups)
+    (span,) = TermSpan.of(terms)
+    assert span == TermSpan(count=16, grain=-60, low=-10, high=10)
+    sums = sum_exactly(terms, TermSpan(10**12, span.grain, span.low, span.high))
+    plan = plan_of(sums, capsys)
+    assert plan.count("hashpartitioning") == 1 and "ObjectHashAggregate" not in plan and "partial_sum" in plan
+    assert rows_of(sums) == exact_sums(groups)
+
+
+def test_nulls_are_ignored_and_values_that_are_not_finite_spoil_only_their_own_sums(spark):
+    groups = [AMOUNTS, [None], [None, 0.3], [math.inf, 1], [1e308] * 2, [1e308, 1e308, -1e308], [math.inf, -math.inf]]
+    *finite_or_not, (last, undefined) = rows_of(sum_cells(terms_of(spark, groups)))
+    assert finite_or_not == [(2, 0.3), (3, math.inf), (4, math.inf), (5, 1e308)] and last == 6 and math.isnan(undefined)
+    assert rows_of(sum_cells(terms_of(spark, []))) == rows_of(sum_cells(terms_of(spark, [[0.0, None]]))) == []
+
+
+def test_terms_that_overflow_or_vanish(spark):
+    a, b = cell_frame(spark, [[1e200, 0], [0, 1e-200], [1, 1]]), cell_frame(spark, [[1e200], [1e-200]])
+    assert rows_of(multiply(a, b)) == rows_of(multiply_blocked(a, b)) == [(0, 0, math.inf), (2, 0, 1e200)]
+    assert rows_of(multiply(a.where("i = 1"), b.where("i = 1"))) == []
+
+
+def test_adding_two_matrices_needs_no_measuring(spark):
+    a, b = tenths((9, 9), 0), tenths((9, 9), 1)
+    left, right = cell_frame(spark, a), cell_frame(spark, b)
+    assert rows_of(add_matrices(left, right)) == rows_of(sum_cells(left, right)) == rows_of(cell_frame(spark, a + b))
+
+
+def test_every_kind_of_product_has_the_exact_cells(spark, tmp_path):
+    a, b = tenths((60, 8), 2), tenths((8, 60), 3)
+    left, right, product = cell_frame(spark, a), cell_frame(spark, b), exact_product(a, b)
+    in_order = np.cumsum(a[:, :, None] * b, axis=1)[:, -1]
+    assert ((in_order != 0) & (product == 0)).sum() == 7
+
+    def assert_cells(found, expected):
+        assert rows_of(found) == rows_of(cell_frame(spark, expected))
+
+    assert_cells(multiply(left, right), product)
+    assert rows_of(multiply_blocked(left, right, 16).drop("v")) == rows_of(cell_frame(spark, product).drop("v"))
+    assert_cells(gram(right), np.triu(exact_product(b.T, b)))
+    assert_cells(multiply_chain(left, right, left), exact_product(product, a))
+    assert_cells(multiply_masked(left, right, cell_frame(spark, np.tri(60))), np.tril(product))
+    vector = frame(spark, "i bigint, x double", enumerate([1.0] * 8))
+    assert rows_of(multiply_vector(left, vector)) == exact_sums(a)
+    square = tenths((12, 12), 4)
+    cube = exact_product(exact_product(square, square), square)
+    assert_cells(matrix_power(cell_frame(spark, square), 3, str(tmp_path)), cube)
+
+
+def test_a_salted_product_has_the_same_bits(spark, as_if_huge):
+    a, b = tenths((40, 6), 5), tenths((6, 40), 6)
+    found = multiply(cell_frame(spark, a).repartition(7), cell_frame(spark, b))
+    assert rows_of(found) == rows_of(cell_frame(spark, exact_product(a, b)))
+
+
+@pytest.mark.parametrize("batches", [[[0, 1, 2, 3]], [[0, 1], [2, 3]], [[3], [1, 2], [0]]], ids=len)
+def test_deltas_that_cancel_leave_no_trace_in_a_stored_product(spark, tmp_path, batches):
+    stored = StoredProduct(spark, str(tmp_path), "a", "b")
+    stored.initialize(frame(spark, NAMED_CELL_SCHEMA, [("a", 1, 0, 1e-30), ("a", 2, 0, 0.7), ("b", 0, 0, 1.0)]))
+    for number, batch in enumerate(batches):
+        rows = [(4 * i + place, "a", i, 0, AMOUNTS[place]) for place in batch for i in range(2)]
+        stored.refresh(str(number), frame(spark, "delta_id bigint, matrix string, i bigint, j bigint, dv double", rows))
+    assert rows_of(stored.read()) == [(1, 0, 1e-30), (2, 0, 0.7)]
