@@ -5,6 +5,7 @@ import uuid
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from tallywick.operators.joins import MAX_TASKS, fits_broadcast
 from tallywick.sources.scratch import Snapshot, snapshot
@@ -15,9 +16,11 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "labels": "doc_id bigint, quality int, toxic int",
     "embeddings": "vec_id bigint, embedding array<float>",
+    "pages": "page_id bigint, url string, html string",
 }
 
 _LOTS = 2**52
+_NESTED = ArrayType | MapType | StructType | VariantType
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,12 +41,15 @@ def in_fold(folds: int, fold: int) -> Column:
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", value: str = "text") -> DataFrame:
     """Drop rows without a ``key``, and of rows that share one keep that with the greatest ``value``.
 
-    The keys are looked at first, so the rows of a table without repeats are not shuffled.
+    Ties go to the greatest of each other column in turn, a nested one compared as text; null is least. The keys are
+    looked at first, so the rows of a table without repeats are not shuffled.
     """
     keyed = rows.where(F.col(key).isNotNull())
     if keyed.groupBy(key).count().where("count > 1").count() == 0:
         return keyed
-    place, order = spare_name(), Window.partitionBy(key).orderBy(F.desc(value))
+    columns = {field: F.col("`" + field.name.replace("`", "``") + "`") for field in keyed.schema}
+    others = [own.cast("string") if isinstance(field.dataType, _NESTED) else own for field, own in columns.items()]
+    place, order = spare_name(), Window.partitionBy(key).orderBy(*map(F.desc, [value, *others]))
     return keyed.withColumn(place, F.row_number().over(order)).where(F.col(place) == 1).drop(place)
 
 
@@ -57,10 +63,10 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text")))
 
 
-def join_by_id(docs: DataFrame, decisions: DataFrame | Snapshot, how: str) -> DataFrame:
-    """Join to a table with one row per ``doc_id``. It is measured, and if it is small the documents do not move."""
+def join_by_id(docs: DataFrame, decisions: DataFrame | Snapshot, how: str, key: str = "doc_id") -> DataFrame:
+    """Join to a table with one row per id. It is measured, and if it is small the documents do not move."""
     stored = decisions if isinstance(decisions, Snapshot) else snapshot(decisions)
-    return docs.join(stored.rows.hint("broadcast" if fits_broadcast(stored) else "merge"), "doc_id", how)
+    return docs.join(stored.rows.hint("broadcast" if fits_broadcast(stored) else "merge"), key, how)
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ document can still be fetched without touching its neighbours. A store is a fold
     The dictionary's SHA-256, the id type and the shards in order. It is written last and names only the files of
     task attempts that succeeded, so what a lost executor leaves behind is never read.
 
-Tasks open the files with ``pyarrow.fs``: the folder may be on a shared mount, HDFS, S3, GCS or Azure storage.
+Tasks open the files themselves: the folder may be on a shared mount, HDFS, S3, GCS or Azure storage; see
+``task_files``.
 """
 
 import hashlib
@@ -34,8 +35,9 @@ from pyspark.sql import functions as F
 
 from tallywick.llm.arrays import groups, offsets_of, pack, stretches, text_slices, unpack
 from tallywick.llm.corpus import in_groups, lot, texts_of
+from tallywick.llm.task_files import TaskFolder
 from tallywick.llm.tokens import Encoder, Vocabulary, worker_encoder
-from tallywick.sources.filesystem import Location, require_absent
+from tallywick.sources.filesystem import Location
 
 # ``offset`` and ``n_bytes`` locate the frame; ``start`` counts the ids before the document in its shard.
 INDEX_ENTRY = np.dtype(
@@ -85,15 +87,11 @@ def _compress(
         )
 
 
-def _write_shards(uri: str, digest: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_shards(folder: TaskFolder, digest: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each shard under a name that no other attempt uses, and report it."""
-    files, folder = FileSystem.from_uri(uri)
     for shard, parts in groups(batches, "shard"):
         name, n_documents, n_tokens = f"shard-{shard:06d}-{uuid.uuid4().hex}", 0, 0
-        with (
-            files.open_output_stream(f"{folder}/{name}.bin") as frames,
-            files.open_output_stream(f"{folder}/{name}.idx") as index,
-        ):
+        with folder.writer(f"{name}.bin") as frames, folder.writer(f"{name}.idx") as index:
             index.write(digest)
             for part in parts:
                 data, offsets = unpack(part["frame"])
@@ -114,16 +112,18 @@ def write_token_store(
     sample_documents: int = 2_000,
     dictionary_bytes: int = 64 * 2**10,
     level: int = 3,
+    filesystem: FileSystem | None = None,
 ) -> "TokenStore":
     """Tokenize ``docs`` (``doc_id, text``) into a new store. An empty or null text is stored as the end id alone.
 
     Documents are compressed where they are read, so only frames are shuffled. Shards are ranges of about
     ``shard_documents`` ids, found from the id column alone. The dictionary sees at most ``sample_documents``.
+    A path that tasks cannot reach, by themselves or through ``filesystem``, is refused before any text is read.
 
     Rows without an id are left out, a repeated id counts once, other columns are not read, and no rows give none.
     """
-    spark, texts = docs.sparkSession, texts_of(docs)
-    require_absent(spark, path)
+    spark, folder = docs.sparkSession, Location(docs.sparkSession, path)
+    shard_folder, texts = TaskFolder.create(folder, filesystem), texts_of(docs)
     n_documents = max(texts.count(), 1)
     n_shards = min(math.ceil(n_documents / shard_documents), MAX_SHARDS)
     shares = (np.arange(1, n_shards) / n_shards).tolist()
@@ -131,13 +131,13 @@ def write_token_store(
 
     share = 2 * sample_documents / n_documents
     dictionary = _train_dictionary(texts, vocabulary, share, sample_documents, dictionary_bytes)
-    folder, digest = Location(spark, path), hashlib.sha256(dictionary).digest()
+    digest = hashlib.sha256(dictionary).digest()
     (folder / "dictionary.zstd").write_bytes(dictionary)
 
     compress = partial(_compress, worker_encoder(spark, vocabulary), dictionary, level, borders)
     frames = texts.mapInArrow(compress, "shard int, doc_id bigint, n_tokens bigint, frame binary")
     ordered = in_groups(frames, n_shards, "shard", "doc_id")
-    write = partial(_write_shards, folder.uri(), digest)
+    write = partial(_write_shards, shard_folder, digest)
     shards = ordered.mapInArrow(write, "name string, last_id bigint, n_documents bigint, n_tokens bigint").toArrow()
     manifest = {
         "dictionary_sha256": digest.hex(),
@@ -146,23 +146,22 @@ def write_token_store(
         "shards": shards.sort_by("name").to_pylist(),
     }
     (folder / "manifest.json").write_atomically(json.dumps(manifest))
-    return TokenStore.open(spark, path)
+    return TokenStore.open(spark, path, filesystem)
 
 
 def _read_shards(
-    uri: str, dictionary: bytes, dtype: str, batches: Iterator[pa.RecordBatch]
+    folder: TaskFolder, dictionary: bytes, dtype: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Decode the ``wanted`` documents of each named shard, or all of them."""
-    files, folder = FileSystem.from_uri(uri)
     decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
     for shard in (row for batch in batches for row in batch.to_pylist()):
-        with files.open_input_file(f"{folder}/{shard['name']}.idx") as index:
+        with folder.reader(f"{shard['name']}.idx") as index:
             if index.read(_DIGEST_BYTES) != hashlib.sha256(dictionary).digest():
                 raise ValueError(f"{shard['name']} was compressed with another dictionary")
             entries = np.frombuffer(index.read(), INDEX_ENTRY)
         if "wanted" in shard:
             entries = entries[np.isin(entries["doc_id"], shard["wanted"])]
-        with files.open_input_file(f"{folder}/{shard['name']}.bin") as frames:
+        with folder.reader(f"{shard['name']}.bin") as frames:
             for rows in stretches(offsets_of(entries["n_tokens"]), _READ_TOKENS):
                 part = entries[rows]
                 ids = np.frombuffer(b"".join(map(decompressor.decompress, _frames_at(frames, part))), dtype)
@@ -193,19 +192,20 @@ class TokenStore:
     holds little-endian unsigned 32-bit integers, the last of which is the end id.
     """
 
-    folder: Location
+    spark: SparkSession
+    folder: TaskFolder
     dictionary: bytes
     manifest: dict
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "TokenStore":
+    def open(cls, spark: SparkSession, path: str, filesystem: FileSystem | None = None) -> "TokenStore":
         """Raises if the store is unfinished or its dictionary is not the one that it was written with."""
         folder = Location(spark, path)
         manifest = json.loads((folder / "manifest.json").read_text())
         dictionary = (folder / "dictionary.zstd").read_bytes()
         if hashlib.sha256(dictionary).hexdigest() != manifest["dictionary_sha256"]:
             raise ValueError(f"the dictionary of {path} does not have the recorded hash")
-        return cls(folder, dictionary, manifest)
+        return cls(spark, TaskFolder.at(folder.uri(), filesystem), dictionary, manifest)
 
     def read(self) -> DataFrame:
         """All documents, with one task for each shard."""
@@ -232,8 +232,8 @@ class TokenStore:
             "name": pa.array([shard["name"] for shard in shards], pa.string()),
             "start": offsets_of(np.array([shard["n_tokens"] for shard in shards], np.int64))[:-1],
         }
-        return self.folder.spark.createDataFrame(pa.table(table))
+        return self.spark.createDataFrame(pa.table(table))
 
     def _decoded(self, shards: DataFrame) -> DataFrame:
-        read = partial(_read_shards, self.folder.uri(), self.dictionary, self.manifest["dtype"])
+        read = partial(_read_shards, self.folder, self.dictionary, self.manifest["dtype"])
         return shards.mapInArrow(read, DOCUMENT_SCHEMA)

@@ -2,8 +2,12 @@
 
 import random
 import re
+from contextlib import contextmanager
+from unittest import mock
 
+from tallywick.sources import scratch
 from tests.helpers import frame
+from tests.test_lost_executors import lose_executor_data
 
 TEXTS = "doc_id bigint, text string"
 
@@ -67,3 +71,17 @@ def by_id(table):
     found = {row["doc_id"]: row for row in rows}
     assert len(found) == len(rows)
     return found
+
+
+@contextmanager
+def losing_executors(spark):
+    """Take away all shuffle output and cached data after each step that goes to scratch space."""
+    write = scratch.write_measured
+
+    def write_then_lose(*arguments, **measures):
+        measured = write(*arguments, **measures)
+        lose_executor_data(spark)
+        return measured
+
+    with mock.patch.object(scratch, "write_measured", write_then_lose):
+        yield
