@@ -12,12 +12,16 @@ from tallywick.llm.licenses import scan_licenses
 from tallywick.llm.line_dedup import dedup_lines
 from tallywick.llm.neighbours import ProjectionIndex
 from tallywick.llm.packing import pack_documents
+from tallywick.llm.sentence_pieces import PieceModel
+from tallywick.llm.token_alignment import align_tokenizers
 from tallywick.llm.token_store import write_token_store
 from tallywick.llm.tokens import Vocabulary
 from tallywick.llm.toxicity import fit_toxicity_model
+from tallywick.llm.web_archive import write_web_archive
 from tallywick.sources.scratch import scratch_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 TOXIC_FROM = 0.3
 
 
@@ -135,3 +139,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_toxicity_model(docs.where(~held_out), read_corpus_table(spark, data_dir, "labels").where(~held_out))
     scored = texts_of(docs).select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to a web archive and read it back: each one's size and digest, and the page that it revisits."""
+    archive = write_web_archive(read_corpus_table(spark, data_dir, "pages"), scratch_path(spark, "archive"))
+    digest = F.substring_index("payload_digest", ":", -1).alias("payload_digest")
+    return archive.read().select("page_id", "payload_bytes", digest, "record_type", "refers_to", "url")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the byte-level and the SentencePiece tokens of each document line up, and how usual its links are."""
+    sides = Vocabulary.load(TOKENIZER_FILE), PieceModel.load(PIECE_MODEL_FILE)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return align_tokenizers(_documents(spark, data_dir), *sides, keep=[digest]).documents()

@@ -3,8 +3,10 @@
 import itertools
 import json
 import os
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from operator import attrgetter
 from pathlib import Path
 
@@ -50,12 +52,22 @@ class Vocabulary:
     cuts_words: bool
 
     @classmethod
-    def load(cls, name: str, end_id: int, folder: str | None = None) -> "Vocabulary":
+    def load(cls, name: str, end_id: int = 0, folder: str | None = None) -> "Vocabulary":
         """Read a tokenizer file from a local folder, by default the one that ``TOKENIZER_DIR`` names."""
         definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
         greatest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
         return cls(definition, end_id, "<u2" if greatest_id < 2**16 else "<u4", _cuts_words(json.loads(definition)))
 
+    def token_bytes(self) -> pa.BinaryArray:
+        """The bytes that each id of a byte-level vocabulary stands for. A special token stands for its string."""
+        definition = json.loads(self.definition)
+        if (definition["pre_tokenizer"] or {}).get("type") != "ByteLevel":
+            raise ValueError("the vocabulary is not byte-level")
+        byte_of = {letter: byte for byte, letter in enumerate(_BYTE_LETTERS.tolist())}
+        spelled = {n: entry.translate(byte_of).encode("latin-1") for entry, n in definition["model"]["vocab"].items()}
+        spelled |= {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
+        return pa.array([spelled.get(n, b"") for n in range(max(spelled) + 1)], pa.binary())
+
 
 def _cuts_words(definition: dict) -> bool:
     """Whether a tokenizer does nothing to a text before it applies the byte-level word pattern."""
@@ -85,30 +97,23 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     return cuts
 
 
-class Encoder:
-    """Gives the ids that the tokenizer gives for each whole text, followed by the end id.
-
-    The strings of special tokens are ordinary text. Most of a corpus repeats few words, so texts are cut where no
-    token can span the cut, and the tokenizer sees each distinct piece once. Other kinds of tokenizer see whole texts.
-    """
+class RememberingEncoder(ABC):
+    """Encodes texts piece by piece, and tokenizes only the pieces that it does not remember."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+    def __init__(self, dtype: np.dtype | str):
+        self._dtype = dtype
         self._forget()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The flat ids of the texts, and their offsets."""
-        data, borders = unpack(texts)
-        is_cut = _safe_cuts(data) if self._vocabulary.cuts_words else np.zeros(len(data) + 1, bool)
+    @abstractmethod
+    def _tokenize(self, pieces: pa.StringArray) -> pa.BinaryArray:
+        """The packed ids of each piece."""
+
+    def _encode_cut(self, data: np.ndarray, borders: np.ndarray, is_cut: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The flat ids and offsets of the texts between ``borders``, which may be cut before the marked bytes."""
         is_cut[borders] = True
         cuts = np.flatnonzero(is_cut)
-        ids, piece_offsets = unpack(self._ids_between(data, cuts), self._vocabulary.dtype)
-        offsets = piece_offsets[np.searchsorted(cuts, borders)]
-        return np.insert(ids, offsets[1:], self._vocabulary.end_id), offsets + np.arange(len(offsets))
+        ids, piece_offsets = unpack(self._ids_between(data, cuts), self._dtype)
+        return ids, piece_offsets[np.searchsorted(cuts, borders)]
 
     def _forget(self) -> None:
         self._pieces, self._ids, self._entry_in_slot = pa.array([""]), pa.array([b""]), np.zeros(_SLOTS, np.int32)
@@ -128,6 +133,33 @@ class Encoder:
         self._ids = pa.concat_arrays([self._ids, *fresh_ids])
         return self._ids.take(entries)
 
+
+class Encoder(RememberingEncoder):
+    """Gives the ids that the tokenizer gives for each whole text, followed by the end id.
+
+    The strings of special tokens are ordinary text. Most of a corpus repeats few words, so texts are cut where no
+    token can span the cut, and the tokenizer sees each distinct piece once. Other kinds of tokenizer see whole texts.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__(vocabulary.dtype)
+        self._vocabulary = vocabulary
+        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
+        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The flat ids of the texts, and their offsets."""
+        ids, offsets = self.encode_open(texts)
+        return np.insert(ids, offsets[1:], self._vocabulary.end_id), offsets + np.arange(len(offsets))
+
+    def encode_open(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`encode`, without the end ids."""
+        data, borders = unpack(texts)
+        is_cut = _safe_cuts(data) if self._vocabulary.cuts_words else np.zeros(len(data) + 1, bool)
+        return self._encode_cut(data, borders, is_cut)
+
     def _tokenize(self, pieces: pa.StringArray) -> pa.BinaryArray:
         """Plain words go straight to the tokenizer's model, which takes a fraction of the time of its whole chain."""
         is_word = pc.and_(pc.match_substring_regex(pieces, _PLAIN_WORD), self._vocabulary.cuts_words)
@@ -143,14 +175,19 @@ class Encoder:
         return words_first.take(pc.sort_indices(pc.sort_indices(pc.invert(is_word))))
 
 
-def worker_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], Encoder]:
-    """A function that gives a task the encoder of its Python worker, with what it remembers from earlier tasks."""
+def once_per_worker[T](spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:
+    """A function that gives all tasks of a Python worker the same object, with what it remembers from earlier ones."""
     # A worker unpacks a broadcast value once, and drops it when it moves on to other work.
     held = spark.sparkContext.broadcast([])
 
-    def encoder() -> Encoder:
+    def shared():
         if not held.value:
-            held.value.append(Encoder(vocabulary))
+            held.value.append(make())
         return held.value[0]
 
-    return encoder
+    return shared
+
+
+def worker_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], Encoder]:
+    """A function that gives a task the encoder of its Python worker."""
+    return once_per_worker(spark, partial(Encoder, vocabulary))
