@@ -1,74 +1,120 @@
-"""Markov clustering (van Dongen, "Graph Clustering by Flow Simulation", 2000)."""
+"""Markov clustering (van Dongen, "Graph Clustering by Flow Simulation", 2000).
+
+Only whole flows are pruned, each by its own strength, so equal flows stay or go together and a row may be of any
+length. While all rows are short, a task finishes each by itself. A *long* row, such as that of a hub, is shared among
+tasks, and of the quadratically many faint paths through it only those are formed that can change the result.
+"""
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywick.operators.graph.edges import both_ways, name_groups
-from tallywick.operators.joins import balanced_join, lookup, task_count
+from tallywick.operators.joins import lookup, task_count
+from tallywick.operators.matrix.exact_sums import sum_plainly
+from tallywick.operators.matrix.product import masked_products, partial_products
 from tallywick.operators.matrix.solvers import NotConvergedError
-from tallywick.operators.ordering import top_per_group
 from tallywick.sources.scratch import Snapshot, snapshot
 
+# A flow with this share of its row's strongest is never pruned.
+PEAK_SHARE = 0.25
+# A flow that falls short of a threshold by no more than rounding can explain has reached it.
+MARGIN = 1 - 1e-9
 # A row has settled when its transitions are this close to being equally strong.
 _SETTLED = 1e-3
-# The links of a node are banded by strength, each band this many times weaker than the one before.
-_BAND_RATIO = 4
 
 
-def _transitions(flows: DataFrame, inflation: float, min_share: float) -> DataFrame:
-    """Sharpen, prune and normalize cells into one row ``(i, targets)`` per node, least target first.
+def _row_totals() -> dict[str, Column]:
+    return {"mass": F.sum("v"), "peak": F.max("v"), "degree": F.count("*")}
 
-    No more than ``1 / min_share`` flows can each have that share of a row, so only that many strongest are gathered.
-    Shares are taken of their mass, which leaves some flows even to a row that is spread evenly over more.
-    """
-    # Rounding lets equal flows tie whatever order they were summed in; the hash then favours no region.
-    order = [F.col("v").cast("float").desc(), F.xxhash64("j")]
-    strongest, row = top_per_group(flows, ["i"], order, math.floor(1 / min_share)), Window.partitionBy("i")
-    sharpened = strongest.withColumn("v", F.pow(F.col("v") / F.max("v").over(row), inflation))
-    kept = sharpened.withColumn("mass", F.sum("v").over(row)).where(f"v * (1 + 1e-6) >= {min_share}D * mass")
-    rows = kept.groupBy("i").agg(
-        F.expr("sort_array(collect_list(struct(j, v))) AS targets"),
-        F.sum("v").alias("total"),
-        F.expr("1 - min(v) AS unevenness"),
-    )
-    return rows.selectExpr("i", "transform(targets, t -> struct(t.j, t.v / total AS v)) AS targets", "unevenness")
 
+def _measure_short_rows(cells: DataFrame) -> DataFrame:
+    return cells.withColumns({name: total.over(Window.partitionBy("i")) for name, total in _row_totals().items()})
 
-def _first_flows(edges: DataFrame, faint: float) -> DataFrame:
-    """The flows after two steps along all links, with the paths through a hub shared among tasks.
 
-    A hub makes quadratically many paths, nearly all of them very weak. A path is not formed if it carries less than
-    ``faint`` times the flow that stays at its start twice.
-    """
-    both = both_ways(edges).groupBy("i", "j").agg(F.sum("v").alias("v"))
-    loops = both.groupBy("i").agg(F.max("v").alias("v")).selectExpr("i", "i AS j", "v")
-    weights = snapshot(both.where("i != j").union(loops)).rows
-    nodes = weights.groupBy("i").agg(F.sum("v").alias("total"), F.max("v").alias("loop"), F.count("*").alias("degree"))
-    shares = lookup(weights, nodes, ["i"], frequency="degree")
-    least_onward = f"{faint}D * (loop / total) * (loop / v) AS least_onward"
-    steps = snapshot(shares.selectExpr("i", "j", "v / total AS v", least_onward)).rows
+def _measure_any_rows(cells: DataFrame) -> DataFrame:
+    stored = snapshot(cells).rows
+    totals = stored.groupBy("i").agg(*(total.alias(name) for name, total in _row_totals().items()))
+    return lookup(stored, totals, ["i"], frequency="degree")
 
-    bands = f"explode(sequence(0, floor(-log({_BAND_RATIO}, least_onward)))) AS band"
-    first = steps.where("least_onward <= 1").selectExpr("i", "j AS k", "v AS share", "least_onward", bands)
-    second = steps.selectExpr("i AS k", f"floor(-log({_BAND_RATIO}, v)) AS band", "j", "v AS onward")
-    return _sum_flows(balanced_join(first, second, ["k", "band"]).where("onward >= least_onward"))
 
+def _least_flow(peak: Column, min_share: float) -> Column:
+    """The flows of a row add up to 1, so this needs no knowledge of the weak ones."""
+    return F.least(F.lit(min_share), PEAK_SHARE * peak) * MARGIN
 
-def _sum_flows(paths: DataFrame) -> DataFrame:
-    return paths.groupBy("i", "j").agg(F.expr("sum(share * onward) AS v"))
 
+def _is_long(min_share: float) -> Column:
+    return F.col("degree") > math.floor(1 / min_share)
 
-def _square(transitions: Snapshot) -> DataFrame:
-    """The flows after two steps of a pruned matrix, whose rows are short enough to be finished in one task each.
 
-    Each step is joined with the whole row of the node that it leads to, so single products are never shuffled.
-    """
+def _transitions(measured: DataFrame, min_share: float) -> Snapshot:
+    """Store cells as shares of their rows: ``(i, degree, targets)``, least target first. A long row takes several."""
+    part = F.pmod(F.xxhash64("j"), F.ceil(F.col("degree") / math.floor(1 / min_share))).alias("part")
+    rows = measured.groupBy("i", "degree", part).agg(
+        F.expr("sort_array(collect_list(struct(j, v / mass AS v))) AS targets"),
+        F.expr("1 - min(v / peak) AS unevenness"),
+    )
+    return snapshot(
+        rows.drop("part"),
+        n_paths=F.expr("nvl(sum(pow(size(targets), 2)), 0)"),
+        n_long=F.count_if(_is_long(min_share)),
+        n_unsettled=F.count_if(F.col("unevenness") > _SETTLED),
+        pattern=F.expr("bit_xor(xxhash64(i, targets.j))"),
+    )
+
+
+def _square_short_rows(transitions: Snapshot) -> DataFrame:
+    """The flows after two steps. A step is joined with the whole row that it leads to, so no path is shuffled."""
     steps = transitions.rows.selectExpr("i", "inline(targets) AS (k, share)")
     onward = lookup(steps, transitions.select(F.col("i").alias("k"), "targets"), ["k"])
     spread = onward.repartition(task_count(steps.sparkSession, transitions.measures["n_paths"]), "i")
-    return _sum_flows(spread.selectExpr("i", "share", "inline(targets) AS (j, onward)"))
+    paths = spread.selectExpr("i", "share", "inline(targets) AS (j, onward)")
+    return sum_plainly(paths.selectExpr("i", "j", "share * onward AS v"))
+
+
+def _square_any_rows(transitions: Snapshot, min_share: float) -> DataFrame:
+    """The flows after two steps. All that reach :func:`_least_flow` are whole; the others may be too small or absent.
+
+    The weak steps of long rows are *faint*. Without them, each flow of a row lacks at most that row's ``slack``, so
+    only flows within that of the threshold are completed. A row whose slack alone could reach it takes every path.
+    """
+    steps = transitions.rows.selectExpr("i", "degree", "inline(targets)")
+    is_faint = _is_long(min_share) & (F.col("v") < min_share)
+    cells, faint, clear = (own.drop("degree") for own in (steps, steps.where(is_faint), steps.where(~is_faint)))
+    begun = snapshot(sum_plainly(partial_products(cells, clear))).rows
+
+    ceilings = faint.groupBy(F.col("i").alias("j")).agg(F.max("v").alias("ceiling"))
+    into_long_rows = lookup(cells, ceilings, ["j"])
+    slacks = into_long_rows.groupBy("i").agg(F.expr("sum(v * ceiling) AS slack"))
+    floors = begun.groupBy("i").agg((_least_flow(F.max("v"), min_share) * MARGIN).alias("floor"))
+    bounds = snapshot(slacks.join(floors, "i", "left").selectExpr("i", "nvl(floor, 0) - slack AS needed"))
+
+    entering = snapshot(lookup(into_long_rows, bounds, ["i"]), n_open=F.expr("count_if(needed <= 0)"))
+    close = lookup(begun, bounds, ["i"]).where("needed > 0 AND v >= needed")
+    terms = begun.union(masked_products(entering.rows, faint, close))
+    if entering.measures["n_open"]:
+        terms = terms.union(partial_products(entering.rows.where("needed <= 0"), faint))
+    return sum_plainly(terms)
+
+
+def _advance(transitions: Snapshot, inflation: float, min_share: float) -> Snapshot:
+    """Square, prune, sharpen, and prune again."""
+    if transitions.measures["n_long"]:
+        flows, measure = _square_any_rows(transitions, min_share), _measure_any_rows
+    else:
+        flows, measure = _square_short_rows(transitions), _measure_short_rows
+    v, peak = F.col("v"), F.col("peak")
+    strong = measure(flows).where(v >= _least_flow(peak, min_share))
+    sharpened = measure(strong.select("i", "j", F.pow(v / peak, inflation).alias("v")))
+    kept = sharpened.where(v >= F.least(min_share * F.col("mass"), F.lit(PEAK_SHARE**inflation)) * MARGIN)
+    return _transitions(measure(kept.select("i", "j", "v")), min_share)
+
+
+def _first_transitions(edges: DataFrame, min_share: float) -> Snapshot:
+    both = sum_plainly(both_ways(edges.select("i", "j", "v")))
+    loops = both.groupBy("i").agg(F.max("v").alias("v")).selectExpr("i", "i AS j", "v")
+    return _transitions(_measure_any_rows(both.where("i != j").union(loops)), min_share)
 
 
 def markov_clusters(
@@ -77,21 +123,18 @@ def markov_clusters(
     """Group the nodes among which a random walk lingers: ``(node, cluster, cluster_size)``.
 
     The walk ignores direction and may stay put. Its transition matrix is squared and raised cell by cell to the power
-    ``inflation`` (more gives smaller clusters), and computed flows with less than ``min_share`` of their row's mass are
-    pruned. No link of the input is. This goes on until the flow of every node has drained into attractors, or else
-    raises ``NotConvergedError``. Nodes that share their least attractor form a cluster, named after its least node.
+    ``inflation`` (more gives smaller clusters). A flow below ``PEAK_SHARE`` of its row's strongest is pruned unless it
+    has ``min_share`` of the whole row, both before and after that. No link of the input is. This goes on until the flow
+    of every node has drained into attractors, or else raises ``NotConvergedError``. Nodes that share their least
+    attractor form a cluster, named after its least node.
     """
     if inflation <= 1 or not 0 < min_share < 1:
         raise ValueError("the inflation must be above 1, and the least share between 0 and 1")
-    measures = {
-        "n_paths": F.expr("nvl(sum(pow(size(targets), 2)), 0)"),
-        "n_unsettled": F.count_if(F.col("unevenness") > _SETTLED),
-        "pattern": F.expr("bit_xor(xxhash64(i, targets.j))"),
-    }
-    state = snapshot(_transitions(_first_flows(edges, min_share), inflation, min_share), **measures)
+    state = _first_transitions(edges, min_share)
     for _ in range(max_iterations):
-        pattern = state.measures["pattern"]
-        state = state.advance(_transitions(_square(state), inflation, min_share), **measures)
-        if state.measures["pattern"] == pattern and not state.measures["n_unsettled"]:
-            return name_groups(state.rows.selectExpr("i AS node", "targets[0].j AS label"), "cluster")
+        with state as before:
+            state = _advance(before, inflation, min_share)
+        if state.measures["pattern"] == before.measures["pattern"] and not state.measures["n_unsettled"]:
+            labels = state.rows.groupBy(F.col("i").alias("node")).agg(F.expr("min(targets[0].j) AS label"))
+            return name_groups(labels, "cluster")
     raise NotConvergedError(f"the flow has not settled after {max_iterations} iterations")

@@ -3,16 +3,17 @@
 import itertools
 import random
 
+import numpy as np
 import pytest
 
-from tallywick.operators.graph import components
+from tallywick.operators.graph import components, markov
 from tallywick.operators.graph.centrality import dominant_eigenvector, random_walk_rank
 from tallywick.operators.graph.markov import markov_clusters
 from tallywick.operators.graph.paths import most_linked_node, shortest_paths
 from tallywick.operators.graph.triangles import triangle_counts
 from tallywick.operators.matrix.solvers import NotConvergedError
 from tallywick.sources import scratch
-from tests.helpers import CELLS, frame, rows_of
+from tests.helpers import CELLS, cell_frame, frame, rows_of, to_dense
 
 
 def graph(spark, pairs):
@@ -73,6 +74,63 @@ def test_markov_clusters_recover_large_communities_that_share_a_hub(spark):
         markov_clusters(edges, max_iterations=1)
 
 
+def numpy_flows(links, min_share):
+    """The transition matrix after each round of Markov clustering, with every path formed."""
+
+    def shares(flows):
+        return flows / flows.sum(axis=1, keepdims=True)
+
+    weights = links + links.T
+    np.fill_diagonal(weights, weights.max(axis=1))
+    walk = shares(weights)
+    while True:
+        flows = walk @ walk
+        is_safe = flows >= markov.MARGIN * flows.max(axis=1, keepdims=True) / 4
+        sharpened = shares(np.where(is_safe | (flows >= markov.MARGIN * min_share), flows**2, 0))
+        walk = shares(np.where(is_safe | (sharpened >= markov.MARGIN * min_share), sharpened, 0))
+        yield walk
+
+
+def assert_flows_like_numpy(spark, monkeypatch, links, min_share):
+    """Compare every round and the clusters, and return the rounds."""
+    advance, expected, rounds = markov._advance, numpy_flows(links, min_share), []
+
+    def compared(*arguments):
+        state = advance(*arguments)
+        rounds.append(next(expected))
+        found = to_dense(state.rows.selectExpr("i", "inline(targets)"), links.shape)
+        np.testing.assert_allclose(found, rounds[-1], rtol=1e-7)
+        return state
+
+    monkeypatch.setattr(markov, "_advance", compared)
+    clusters = markov_clusters(cell_frame(spark, links), min_share=min_share)
+    labels = (next(expected) > 0).argmax(axis=1).tolist()
+    assert rows_of(clusters) == [(node, labels.index(label), labels.count(label)) for node, label in enumerate(labels)]
+    return rounds
+
+
+def test_six_hundred_equal_flows_all_stay(spark, monkeypatch):
+    """Node 0 reaches 600 leaves through 15 hubs, and the leaves cling to two anchors."""
+    links = np.zeros((618, 618))
+    links[0, 1:16], links[1:16, 18:], links[16, 18:300], links[17, 300:] = 1, 1, 1_000, 1_000
+    first = assert_flows_like_numpy(spark, monkeypatch, links, 0.002)[0]
+    assert first[0, 18] > 0 and first[0, 18:] == pytest.approx(first[0, 18])
+
+
+def test_faint_paths_count_wherever_their_sums_matter(spark, monkeypatch):
+    """Sparse links, a dense group whose rows stay long and flat, and three hubs of uneven weights."""
+    dice = np.random.default_rng(0)
+    links = dice.integers(1, 9, (90, 90)) * (dice.random((90, 90)) < 0.02) * 1.0
+    links[:30, :30], links[87:] = dice.integers(20, 30, (30, 30)), dice.pareto(1.5, (3, 90))
+    rounds = assert_flows_like_numpy(spark, monkeypatch, links, 0.05)
+    assert (rounds[0] > 0).sum(axis=1).max() > 20
+
+
+def test_the_paths_between_the_leaves_of_a_hub_are_not_formed(spark, rows_written):
+    clusters = markov_clusters(graph(spark, [(0, leaf) for leaf in range(1, 3_000)]))
+    assert rows_of(clusters) == [(node, 0, 3_000) for node in range(3_000)] and max(rows_written) < 4 * 3_000
+
+
 @pytest.fixture
 def rows_written(monkeypatch):
     """The size of every table that is written to scratch space."""
