@@ -24,6 +24,7 @@ _PARQUET_OPTIONS = {
     "parquet.page.size.row.check.min": 1,
     "parquet.page.size.row.check.max": 100,
 }
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[list[OwnedFolder]] = ContextVar("scratch_scope")
@@ -70,6 +71,20 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle output of each query as it ends, for a block whose steps all store their results.
+
+    Otherwise that output stays on the executors' disks until the JVM happens to collect its garbage.
+    """
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+
+
 def _scratch_folder(spark: SparkSession, label: str) -> OwnedFolder:
     folder = OwnedFolder(spark, f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}")
     _scope.get([]).append(folder)
