@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
+from tallywick.llm.bloom import may_hold
 from tallywick.operators.joins import MAX_TASKS, fits_broadcast
 from tallywick.sources.scratch import Snapshot, snapshot
 from tallywick.sources.tables import read_parquet
@@ -64,9 +65,16 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 
 def join_by_id(docs: DataFrame, decisions: DataFrame | Snapshot, how: str, key: str = "doc_id") -> DataFrame:
-    """Join to a table with one row per id. It is measured, and if it is small the documents do not move."""
+    """Join to a table with one row per id. It is measured, and if it is small the documents do not move.
+
+    Otherwise an inner or semi join moves hardly any but the documents that it keeps.
+    """
     stored = decisions if isinstance(decisions, Snapshot) else snapshot(decisions)
-    return docs.join(stored.rows.hint("broadcast" if fits_broadcast(stored) else "merge"), key, how)
+    if fits_broadcast(stored):
+        return docs.join(F.broadcast(stored.rows), key, how)
+    if how in ("inner", "semi") and docs.schema[key].dataType == stored.rows.schema[key].dataType:
+        docs = docs.where(may_hold(stored, key))
+    return docs.join(stored.rows.hint("merge"), key, how)
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -3,6 +3,9 @@
 Of every ``span`` consecutive words, only the k-gram with the least hash is kept as a fingerprint. Equal stretches
 of that length choose the same one, so joining fingerprints finds every one of them. Each hit is extended to the
 benchmark windows that chose its fingerprint, and those are compared word for word, which makes the result exact.
+
+The benchmark may be of any size. A Bloom filter drops nearly all fingerprints that miss it where they are made, the
+others are joined as bare numbers, and only the documents with a hit are split into words a second time.
 """
 
 import string
@@ -12,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.functions.columns import computed_once
-from tallywick.llm.corpus import one_row_per_id, texts_of, valid_text, without_documents
-from tallywick.operators.joins import fits_broadcast
-from tallywick.sources.scratch import Snapshot, snapshot
+from tallywick.llm.bloom import may_hold
+from tallywick.llm.corpus import join_by_id, one_row_per_id, texts_of, valid_text, without_documents
+from tallywick.operators.joins import lookup
+from tallywick.sources.scratch import snapshot
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
@@ -22,7 +26,6 @@ GRAM_WORDS = 5
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # A mark is a k-gram's hash above its position, so the least mark of a stretch is its leftmost least k-gram.
 _POSITION_BITS = 30
-_SALTS = 16
 
 
 def _words(text: Column | str) -> Column:
@@ -63,7 +66,18 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     sized = items.where(F.size("words") > 0).withColumn("length", F.least(F.size("words"), F.lit(window_words)))
     placed = sized.withColumn("start", F.explode(_starts(F.size("words"), F.col("length"))))
     window = F.array_join(F.slice("words", F.col("start") + 1, "length"), " ")
-    return placed.select("item_id", window.alias("window"), "length").distinct()
+    return placed.select("item_id", window.alias("window"), "length")
+
+
+def _grams(lengths: list[int], window_words: int, gram_words: int) -> dict[int, int]:
+    """The spans to winnow with, each with the words of its k-grams, for windows of these lengths.
+
+    Items shorter than a window share a second, denser winnowing. Each length below a k-gram is looked up as a whole,
+    so that a very short item does not weaken the fingerprints of the others.
+    """
+    densest = min((length for length in lengths if length >= gram_words), default=window_words)
+    spans = {window_words, densest, *(length for length in lengths if length < gram_words)}
+    return {span: min(span, gram_words) for span in sorted(spans)}
 
 
 def _benchmark_fingerprints(windows: DataFrame, grams: dict[int, int]) -> DataFrame:
@@ -84,7 +98,7 @@ def _benchmark_fingerprints(windows: DataFrame, grams: dict[int, int]) -> DataFr
 
 
 def _document_fingerprints(texts: DataFrame, grams: dict[int, int]) -> DataFrame:
-    """A row for each fingerprint, with the ``place`` of the first stretch that chooses it.
+    """``(doc_id, n_words, place, fingerprint, position)``, where ``place`` is the first stretch that chooses it.
 
     Place 0 has a row even without a fingerprint. Stretches are rows rather than elements of an array, because Spark
     compiles expressions on rows into one loop but interprets those on elements.
@@ -109,33 +123,18 @@ def _document_fingerprints(texts: DataFrame, grams: dict[int, int]) -> DataFrame
     choices = F.array(*(newly_chosen(span, k) for span, k in grams.items()))
     rows, mark = near.withColumns(marks).select(*kept, F.explode(choices).alias("mark")), F.col("mark")
     fingerprints = rows.where("mark IS NOT NULL OR place = 0")
-    return fingerprints.select(*kept, _fingerprint(mark), _position(mark).alias("position"))
-
+    n_words, position = F.size("words").alias("n_words"), _position(mark).alias("position")
+    return fingerprints.select("doc_id", n_words, "place", _fingerprint(mark), position)
 
-def _join_benchmark(rows: DataFrame, table: Snapshot, key: str, how: str) -> DataFrame:
-    """Broadcast a benchmark table that was measured to be small; else salt, as many documents may share a key."""
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table.rows), key, how)
-    salted = rows.withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(_SALTS)))
-    copies = table.rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies.hint("merge"), [key, "salt"], how).drop("salt")
 
-
-def _extended_hits(texts: DataFrame, fingerprints: Snapshot, grams: dict[int, int]) -> DataFrame:
-    """``(doc_id, n_words, start, length, window)`` for each stretch that may equal a benchmark window.
-
-    The first row of every document stays too, with a null window if it is no hit, so one scan tells all sizes.
-    """
-    reach = max(grams)
-    first = F.greatest(F.col("position") - reach, F.lit(0))
-    nearby = _document_fingerprints(texts, grams).withColumns(
-        {"n_words": F.size("words"), "first": first, "words": F.slice("words", first + 1, 2 * reach)}
-    )
-    hits = _join_benchmark(nearby, fingerprints, "fingerprint", "left").where("shapes IS NOT NULL OR place = 0")
-    shaped = hits.select("*", F.inline_outer("shapes")).withColumn("start", F.col("position") - F.col("lead"))
-    window = F.array_join(F.slice("words", F.col("start") - F.col("first") + 1, "length"), " ")
-    fits = F.col("start").between(0, F.col("n_words") - F.col("length"))
-    return shaped.select("doc_id", "n_words", "start", "length", F.when(fits, window).alias("window"))
+def _extended(hits: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(doc_id, start, length, window)`` for each stretch around a hit that may equal a benchmark window."""
+    shaped = hits.select("*", F.inline("shapes")).withColumn("start", F.col("position") - F.col("lead"))
+    inside = shaped.where("start BETWEEN 0 AND n_words - length")
+    wanted = inside.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("stretches"))
+    split = join_by_id(texts, wanted, "inner").select("doc_id", "stretches", computed_once(words=_words("text")))
+    window = F.array_join(F.slice("words", F.col("start") + 1, "length"), " ").alias("window")
+    return split.select("doc_id", "words", F.inline("stretches")).select("doc_id", "start", "length", window)
 
 
 def _spans(positions: Column) -> Column:
@@ -162,22 +161,26 @@ def find_contamination(
     """
     if min(window_words, gram_words) < 1:
         raise ValueError("windows and k-grams need at least one word")
-    windows = snapshot(_benchmark_windows(benchmark, window_words), shortest=F.min("length"))
-    # Items shorter than a window need a second, denser winnowing, whose span is that of the shortest.
-    grams = {span: min(span, gram_words) for span in (window_words, windows.measures["shortest"] or window_words)}
+    windows = snapshot(_benchmark_windows(benchmark, window_words), lengths=F.collect_set("length"))
+    texts, grams = texts_of(docs), _grams(windows.measures["lengths"], window_words, gram_words)
     fingerprints = snapshot(_benchmark_fingerprints(windows.rows, grams))
-    hits = snapshot(_extended_hits(texts_of(docs), fingerprints, grams)).rows
-
-    occurrences = _join_benchmark(hits.where("window IS NOT NULL"), windows.select("window"), "window", "semi")
+    # The first row of every document stays too, so this scan also tells all sizes.
+    is_kept = may_hold(fingerprints, "fingerprint") | (F.col("place") == 0)
+    marks = snapshot(_document_fingerprints(texts, grams).where(is_kept).drop("place")).rows
+    stretches = snapshot(_extended(lookup(marks, fingerprints, ["fingerprint"]), texts))
+
+    likely = windows.rows.where(may_hold(stretches, "window"))
+    holders = likely.groupBy("window").agg(F.collect_set("item_id").alias("item_ids"))
+    occurrences = lookup(stretches.rows, holders, ["window"])
     words = occurrences.select("doc_id", F.explode(F.expr("sequence(start, start + length - 1)")).alias("word"))
     positions = words.groupBy("doc_id").agg(F.collect_set("word").alias("words"))
     covered = positions.select("doc_id", computed_once(words=F.sort_array("words"))).select(
         "doc_id", F.size("words").alias("n_hit"), _spans(F.col("words")).alias("spans")
     )
-    named = _join_benchmark(occurrences.select("doc_id", "window").distinct(), windows, "window", "inner")
+    named = occurrences.select("doc_id", F.explode("item_ids").alias("item_id"))
     items = named.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
-    sizes = hits.groupBy("doc_id").agg(F.max("n_words").cast("bigint").alias("n_words"))
+    sizes = marks.groupBy("doc_id").agg(F.max("n_words").cast("bigint").alias("n_words"))
     return (
         sizes.join(covered, "doc_id", "left")
         .join(items, "doc_id", "left")

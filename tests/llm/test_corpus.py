@@ -2,9 +2,11 @@
 
 import pytest
 
-from tallywick.llm.corpus import join_by_id
+from tallywick.llm.bloom import may_hold
+from tallywick.llm.corpus import join_by_id, one_row_per_id
 from tallywick.operators import joins
-from tests.helpers import plan_of
+from tallywick.sources.scratch import snapshot
+from tests.helpers import frame, plan_of, rows_of
 
 
 @pytest.mark.parametrize(("memory_limit", "is_broadcast"), [(2**20, True), (2**10, False)])
@@ -14,3 +16,17 @@ def test_decisions_are_broadcast_only_if_they_fit_in_memory(spark, capsys, monke
     joined = join_by_id(spark.range(100).toDF("doc_id"), decisions, "left")
     assert ("BroadcastExchange" in plan_of(joined, capsys)) == is_broadcast
     assert (joined.count(), joined.where("lines IS NOT NULL").count()) == (100, 50)
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_rows_with_one_id_and_text_have_a_total_order(spark, step):
+    rows = [(1, "same", "aa", {1: 9}), (1, "same", "bb", {1: 1}), (1, "same", "bb", {1: 2}), (1, "same", None, None)]
+    docs = frame(spark, "doc_id bigint, text string, `a.b` string, tags map<int, int>", rows[::step])
+    assert rows_of(one_row_per_id(docs)) == [rows[2]]
+
+
+@pytest.mark.parametrize("n_keys", [0, 70_000])
+def test_a_bloom_filter_passes_all_its_keys_and_few_others(spark, n_keys):
+    passing = spark.range(200_000).where(may_hold(snapshot(spark.range(n_keys)), "id"))
+    n_present, n_absent = passing.selectExpr(f"count_if(id < {n_keys})", f"count_if(id >= {n_keys})").first()
+    assert n_present == n_keys and n_absent <= n_keys / 300

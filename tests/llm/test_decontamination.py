@@ -4,11 +4,12 @@ import random
 
 import pytest
 
-from tallywick.llm import decontamination
+from tallywick.llm import bloom, decontamination
 from tallywick.llm.decontamination import drop_contaminated, find_contamination
+from tallywick.operators.joins import lookup
 from tallywick.sources.scratch import snapshot
-from tests.helpers import frame, plan_of
-from tests.llm.samples import by_id, numbered, plain_words, prose, untidy
+from tests.helpers import frame, plan_of, rows_of
+from tests.llm.samples import TEXTS, by_id, numbered, plain_words, prose, untidy
 
 ITEMS = "item_id bigint, text string"
 DICE = random.Random(0)
@@ -59,9 +60,32 @@ def test_every_occurrence_is_found(spark, items):
 
 
 def test_a_benchmark_too_large_to_broadcast_gives_the_same(spark, as_if_huge):
+    assert_exact(spark, LONG_ITEMS + SHORT_ITEMS)
+
+
+def test_a_saturated_bloom_filter_gives_the_same(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "MAX_WORDS", 1)
     assert_exact(spark, LONG_ITEMS)
 
 
+def test_fingerprints_and_windows_that_miss_never_reach_a_join(spark, monkeypatch):
+    """Not even beside an item of one word, or one that begins with the commonest word of the corpus."""
+    joined = {}
+
+    def counting(rows, table, on):
+        joined[on[0]] = rows.dtypes, rows.count(), getattr(table, "rows", table).count()
+        return lookup(rows, table, on)
+
+    monkeypatch.setattr(decontamination, "lookup", counting)
+    items = [*((n, prose(n, 100, "bb")) for n in range(300)), (300, "unheard"), (301, "ka b c d e f g")]
+    docs = [*((n, prose(n, 500)) for n in range(200)), (200, f"{prose(0, 30)} {prose(7, 12, 'bb')}")]
+    found = find_contamination(frame(spark, TEXTS, docs), frame(spark, ITEMS, items))
+    assert rows_of(found.where("n_hit > 0").select("doc_id", "n_hit", "item_ids")) == [(200, 12, ["7"])]
+    columns, n_marks, n_fingerprints = joined["fingerprint"]
+    assert {kind for _, kind in columns} == {"int", "bigint"} and n_marks < 1_200 and n_fingerprints > 7_000
+    assert max(joined["window"][1:]) < 150
+
+
 def test_clean_rows_are_kept_as_they_are_and_no_step_runs_python(spark, monkeypatch, capsys):
     steps, docs = [], untidy(spark, CORPUS)
     monkeypatch.setattr(decontamination, "snapshot", lambda rows, **more: steps.append(rows) or snapshot(rows, **more))
