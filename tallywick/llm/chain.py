@@ -1,6 +1,7 @@
 """The forward-backward algorithm on many linear chains of any lengths, laid end to end."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -64,3 +65,29 @@ class Posterior:
         before, after = self.forward[later - 1], (self.potentials * self.backward)[later]
         totals = np.einsum("ta,ta->t", before @ self.transitions, after)
         return (before / totals[:, None]).T @ after * self.transitions
+
+
+def marginals_in_parts(
+    scores: np.ndarray, codes: np.ndarray, is_first: np.ndarray, transition_scores: np.ndarray, size: int
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """The exact marginals of chains whose position t has ``scores[codes[t]]``, for ``size`` positions at a time.
+
+    A first sweep from the end keeps only the message that each part sends to the one before it.
+    """
+
+    def posterior(start: int, entering: np.ndarray | int) -> Posterior:
+        own = scores.take(codes[start : start + size], axis=0)
+        own[0] += entering
+        own[-1] += returning.get(start + size, 0)
+        return Posterior.of(own, np.append(True, is_first[start + 1 : start + size]), transition_scores)
+
+    starts, returning, entering = range(0, len(codes), size), {}, 0
+    for start in reversed(starts):
+        if not is_first[start]:
+            part = posterior(start, 0)
+            returning[start] = np.log(part.transitions @ (part.potentials[0] * part.backward[0]))
+    for start in starts:
+        part = posterior(start, 0 if is_first[start] else entering)
+        # What the next part sent must not be sent back to it.
+        entering = np.log(part.forward[-1] / np.exp(returning.get(start + size, 0)) @ part.transitions)
+        yield slice(start, start + size), part.marginals()

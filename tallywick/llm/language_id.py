@@ -2,17 +2,22 @@
 
 A word is rated by its affixes, its byte n-grams and the lexicons that list it; learned transitions say how readily a
 text changes language. Documents have one label each, so the field is trained on stretches of them that are spliced
-into code-switched chains.
+into code-switched chains. Tasks train on their own shares of the stretches, and after each epoch their parameters are
+averaged by how much each task has seen of them (Agarwal et al., 2014).
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywick.functions.arrays import from_numpy_rows, to_numpy_rows
 from tallywick.llm.arrays import (
     LETTERS,
     SLICE_BYTES,
@@ -21,15 +26,18 @@ from tallywick.llm.arrays import (
     hash_spans,
     list_array,
     mix,
+    offsets_of,
     owners_of,
-    ranges,
     run_offsets,
     stretches,
     struct_array,
+    text_slices,
     unpack,
 )
-from tallywick.llm.chain import Posterior
-from tallywick.llm.corpus import lot, one_row_per_id, valid_text
+from tallywick.llm.chain import Posterior, marginals_in_parts
+from tallywick.llm.corpus import in_groups, join_by_id, lot, one_row_per_id, valid_text
+from tallywick.operators.ordering import top_per_group
+from tallywick.sources.scratch import snapshot
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -38,6 +46,7 @@ LABELLING_SCHEMA = (
     "spans: array<struct<lang: string, start: bigint, end: bigint, n_words: bigint>>>"
 )
 
+_PARAMETERS = "label bigint, values array<double>"
 _HASHED_FEATURES = 2**17
 _AFFIX_BYTES = (1, 2, 3, 4, 5)
 _GRAM_BYTES = (2, 3, 4)
@@ -45,6 +54,12 @@ _LEXICON_WORDS = 500
 # Training chains are spliced from stretches of this many words on average.
 _STRETCH_WORDS = 24
 _BATCH_WORDS = 8_192
+# A training task gets about this many words, until there are that many tasks.
+SHARD_WORDS = 200_000
+MAX_SHARDS = 64
+# However long a text is, its words are rated this many at a time, and no more probabilities than this are held.
+_RATED_WORDS = 2**16
+_HELD_PROBABILITIES = 2**21
 
 
 @dataclass(frozen=True)
@@ -114,10 +129,11 @@ class LanguageModel:
         chains = _Chains.of(texts if self.languages else pa.repeat("", len(texts)))
         words, names = chains.words, pa.array([*self.languages, UNDETERMINED])
         doc = owners_of(words.offsets)
-        marginals = self._marginals(chains, np.diff(doc, prepend=-1) > 0) if len(doc) else np.zeros((0, 1))
-        expected = np.column_stack([np.bincount(doc, own, len(texts)) for own in marginals.T])
+        expected, likeliest = np.zeros((len(texts), max(len(self.languages), 1))), np.zeros(len(doc), np.int32)
+        for part, marginals in self._marginals(chains, np.diff(doc, prepend=-1) > 0) if len(doc) else ():
+            expected += np.column_stack([np.bincount(doc[part], own, len(texts)) for own in marginals.T])
+            likeliest[part] = marginals.argmax(axis=1)
 
-        likeliest = marginals.argmax(axis=1)
         runs = run_offsets(doc, likeliest)
         origin = words.text_starts[doc[runs[:-1]]]
         spans = struct_array(
@@ -133,31 +149,42 @@ class LanguageModel:
             spans=list_array(spans, np.searchsorted(runs, words.offsets)),
         )
 
-    def _marginals(self, chains: _Chains, is_first: np.ndarray) -> np.ndarray:
-        scores = _word_scores(self.weights, *_features(chains.vocabulary, self.lexicons), len(chains.vocabulary))
-        return Posterior.of(scores.take(chains.codes, axis=0), is_first, self.transitions).marginals()
+    def _marginals(self, chains: _Chains, is_first: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        parts = (chains.vocabulary.slice(n, _RATED_WORDS) for n in range(0, len(chains.vocabulary), _RATED_WORDS))
+        scores = np.vstack([_word_scores(self.weights, *_features(own, self.lexicons), len(own)) for own in parts])
+        size = _HELD_PROBABILITIES // len(self.languages)
+        return marginals_in_parts(scores, chains.codes, is_first, self.transitions, size)
 
 
-def _sample_excerpts(docs: DataFrame, n_documents: int, n_characters: int) -> pa.Table:
-    """``(lang, text)``: a stretch from anywhere in each of at most ``n_documents``, an equal share per language."""
-    labelled = one_row_per_id(docs.select("doc_id", "lang", valid_text().alias("text")).where("lang IS NOT NULL"))
+def _sample_texts(docs: DataFrame, n_documents: int) -> DataFrame:
+    """``(doc_id, lang, text)`` for at most ``n_documents``, an equal share per language. They are drawn by id."""
+    named = docs.select(F.col("doc_id").cast("bigint"), F.col("lang").cast("string"), valid_text().alias("text"))
+    labelled = one_row_per_id(named.where("lang IS NOT NULL"))
     sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).toArrow()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} language labels")
     quota = max(n_documents // max(len(sizes), 1), 1)
     sized = labelled.join(F.broadcast(docs.sparkSession.createDataFrame(sizes)), "lang")
     drawn = sized.where(lot("doc_id") * F.col("count") < 1.1 * quota + 50)
-    first = 1 + F.floor(lot("doc_id", "lang") * F.greatest(F.length("text") - n_characters, F.lit(0)))
-    excerpts = drawn.withColumn("text", F.substring("text", first.cast("int"), n_characters))
-    placed = excerpts.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(lot("doc_id"))))
-    return placed.where(F.col("place") <= quota).toArrow().sort_by("doc_id").select(["lang", "text"])
+    chosen = top_per_group(drawn, ["lang"], [lot("doc_id"), "doc_id"], quota)
+    return join_by_id(labelled, chosen.select("doc_id"), "semi")
 
 
-def _spliced(doc: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """All positions, cut into short stretches within their documents, with the stretches in random order."""
-    borders = run_offsets(doc, np.cumsum(random.random(len(doc)) < 1 / _STRETCH_WORDS))
-    order = random.permutation(len(borders) - 1)
-    return ranges(borders[order], np.diff(borders)[order])
+def _cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All words of each text, in stretches whose borders and ``key`` look random but follow from id and position."""
+    for part in text_slices(batches):
+        chains = _Chains.of(part["text"])
+        doc, ids = owners_of(chains.words.offsets), mix(part["doc_id"].to_numpy().view(np.uint64) + 1)
+        keys = mix(ids[doc] + (np.arange(len(doc)) - chains.words.offsets[doc]).view(np.uint64))
+        borders = run_offsets(doc, np.cumsum(mix(keys) % _STRETCH_WORDS == 0))
+        words, firsts = list_array(chains.vocabulary.take(chains.codes), borders), borders[:-1]
+        yield pa.record_batch({"lang": part["lang"].take(doc[firsts]), "key": keys[firsts].view("i8"), "words": words})
+
+
+def _lexicons(sample: DataFrame, languages: list[str]) -> list[pa.StringArray]:
+    counts = sample.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").count()
+    commonest = top_per_group(counts, ["lang"], [F.desc("count"), "word"], _LEXICON_WORDS).toArrow()
+    return [commonest.filter(pc.field("lang") == lang)["word"].combine_chunks() for lang in languages]
 
 
 def _gradients(model: LanguageModel, words: pa.StringArray, labels: np.ndarray) -> list[np.ndarray]:
@@ -171,40 +198,59 @@ def _gradients(model: LanguageModel, words: pa.StringArray, labels: np.ndarray)
     return [by_weight, seen[:-1].T @ seen[1:] - posterior.transition_counts()]
 
 
-def fit_language_model(
-    docs: DataFrame, sample_documents: int = 3_000, excerpt_characters: int = 500, epochs: int = 2
-) -> LanguageModel:
-    """Train on the ``text`` and non-null ``lang`` of ``docs``, by AdaGrad on the conditional likelihood.
-
-    Training sees at most ``sample_documents`` excerpts of ``excerpt_characters``, however large the corpus is.
-    A language whose excerpts have no letter is not learned.
-
-    Rows without an id are left out, a repeated id counts once, and an empty table gives a model without languages.
-    """
-    sample = _sample_excerpts(docs, sample_documents, excerpt_characters)
-    chains = _Chains.of(sample["text"].combine_chunks())
-    doc = owners_of(chains.words.offsets)
-    word_languages = sample["lang"].take(doc)
-    languages = sorted(word_languages.unique().to_pylist())
-    labels = pc.index_in(word_languages, pa.array(languages, pa.string())).to_numpy()
-
-    n = len(languages)
-    counted = (np.unique(chains.codes[labels == label], return_counts=True) for label in range(n))
-    commonest = (codes[np.argsort(-counts, kind="stable")[:_LEXICON_WORDS]] for codes, counts in counted)
-    lexicons = [chains.vocabulary.take(codes) for codes in commonest]
-    model = LanguageModel(languages, lexicons, np.zeros((n, _HASHED_FEATURES + n)), np.zeros((n, n)))
-
-    parameters, rates, random = (model.weights, model.transitions), (0.1, 0.5), np.random.default_rng(0)
+def _train(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One pass of AdaGrad over spliced stretches. Gives each language's parameters and their squared gradients."""
+    model = replace(model, weights=model.weights.copy(), transitions=model.transitions.copy())
+    parameters, rates = (model.weights, model.transitions), (0.1, 0.5)
     squares = [np.full_like(values, 0.1) for values in parameters]
-    for _ in range(epochs):
-        order = _spliced(doc, random)
-        for first in range(0, len(order), _BATCH_WORDS):
-            batch = order[first : first + _BATCH_WORDS]
-            gradients = _gradients(model, chains.vocabulary.take(chains.codes[batch]), labels[batch])
+    for batch in batches:
+        labels = pc.index_in(batch["lang"], pa.array(model.languages)).to_numpy()
+        lengths = batch["words"].value_lengths().to_numpy()
+        for rows in stretches(offsets_of(lengths), _BATCH_WORDS):
+            gradients = _gradients(model, batch["words"][rows].flatten(), np.repeat(labels[rows], lengths[rows]))
             for values, rate, square, gradient in zip(parameters, rates, squares, gradients, strict=True):
                 square += gradient**2
                 values += rate * gradient / np.sqrt(square)
-    return model
+    rows = {"values": from_numpy_rows(np.hstack(parameters)), "squares": from_numpy_rows(np.hstack(squares))}
+    yield pa.record_batch({"label": np.arange(len(model.languages)), **rows})
+
+
+def _average(versions: pa.Table) -> pa.Table:
+    values, squares = (to_numpy_rows(versions[name].combine_chunks()) for name in ("values", "squares"))
+    mean = np.average(values, axis=0, weights=squares, keepdims=True)
+    return pa.table({"label": versions["label"][:1], "values": from_numpy_rows(mean)})
+
+
+def fit_language_model(docs: DataFrame, sample_documents: int = 3_000, epochs: int = 2) -> LanguageModel:
+    """Train on the ``text`` and non-null ``lang`` of ``docs``, by AdaGrad on the conditional likelihood.
+
+    Training sees at most ``sample_documents``, however large the corpus is, and every word of each. Long texts are
+    shared among the tasks. A language whose sampled texts have no letter is not learned.
+
+    Rows without an id are left out. Of labelled rows that share one, the greatest text counts, with the greatest of
+    its labels. An empty or unlabelled table gives a model without languages.
+    """
+    cut = _sample_texts(docs, sample_documents).mapInArrow(_cut_stretches, "lang string, key long, words array<string>")
+    with snapshot(cut, languages=F.collect_set("lang"), n_words=F.sum(F.size("words"))) as sample:
+        languages, n = sorted(sample.measures["languages"]), len(sample.measures["languages"])
+        lexicons = _lexicons(sample.rows, languages)
+        model = LanguageModel(languages, lexicons, np.zeros((n, _HASHED_FEATURES + n)), np.zeros((n, n)))
+        if not languages:
+            return model
+        n_shards = min(math.ceil(sample.measures["n_words"] / SHARD_WORDS), MAX_SHARDS)
+        dealt = sample.rows.withColumn("shard", F.pmod("key", F.lit(n_shards)).cast("int"))
+        shards = in_groups(dealt, n_shards, "shard", "key")
+        for _ in range(epochs):
+            trained = shards.mapInArrow(partial(_train, model), f"{_PARAMETERS}, squares array<double>")
+            averaged = trained.groupBy("label").applyInArrow(_average, _PARAMETERS).toArrow().sort_by("label")
+            weights, transitions = np.hsplit(to_numpy_rows(averaged["values"].combine_chunks()), [-n])
+            model = replace(model, weights=weights.copy(), transitions=transitions.copy())
+        return model
+
+
+def has_letter(text: Column | str = "text") -> Column:
+    """Whether a text has anything that a model could label."""
+    return valid_text(text).rlike(r"\p{L}")
 
 
 def keep_identified(
@@ -212,8 +258,11 @@ def keep_identified(
 ) -> DataFrame:
     """The rows of ``docs`` of which ``min_score`` or more is in one of ``languages``, by default any learned one.
 
-    Texts that are null or have no letter are rejected. Every row is judged by itself, and none is shuffled.
+    Texts that are null or have no letter are rejected. Every row is judged by itself, and none is shuffled. A model
+    without languages would reject everything, so it is refused if any text has a letter.
     """
+    if not model.languages and not docs.where(has_letter()).isEmpty():
+        raise ValueError("the model has learned no language: no text with a letter had a label")
     labelling = model.label()
     is_wanted = labelling["lang"].isin(model.languages if languages is None else languages)
     return docs.where(is_wanted & (labelling["n_words"] > 0) & (labelling["score"] >= min_score))

@@ -1,14 +1,17 @@
 """Forward-backward against a sum over all labellings, and the trained field on texts it has not seen."""
 
 import itertools
+import re
 
 import numpy as np
 import pytest
 
-from tallywick.llm.chain import Posterior
+from tallywick.llm import language_id
+from tallywick.llm.arrays import hash_spans, mix
+from tallywick.llm.chain import Posterior, marginals_in_parts
 from tallywick.llm.language_id import fit_language_model, keep_identified
 from tests.helpers import frame, plan_of
-from tests.llm.samples import SYLLABLES, TEXTS, prose
+from tests.llm.samples import ODD_TEXTS, SYLLABLES, TEXTS, prose
 
 LABELLED = f"{TEXTS}, lang string"
 
@@ -34,6 +37,15 @@ def test_evidence_travels_the_whole_length_of_a_sticky_chain():
     assert first[1] == pytest.approx(1 / (1 + np.exp(-3)))
 
 
+@pytest.mark.parametrize("size", [1, 7, 20, 100])
+def test_cutting_chains_into_parts_changes_no_marginal(size):
+    random = np.random.default_rng(1)
+    scores, transitions, codes = random.normal(size=(9, 3)), 3 * random.normal(size=(3, 3)), random.integers(9, size=60)
+    is_first = np.isin(np.arange(60), [0, 20, 21, 50])
+    parts = [marginals for _, marginals in marginals_in_parts(scores, codes, is_first, transitions, size)]
+    np.testing.assert_allclose(np.vstack(parts), Posterior.of(scores[codes], is_first, transitions).marginals())
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(seed, prose(seed, 120, lang), lang) for seed, lang in zip(range(600), itertools.cycle(SYLLABLES))]
@@ -68,6 +80,40 @@ def test_texts_without_letters_are_undetermined_and_so_is_all_without_training(s
     untrained = fit_language_model(frame(spark, LABELLED, [(1, "ka", None)]))
     found = labels(spark, model, [None, "", " 12, 3 ", "€ 😀 —"]) + labels(spark, untrained, ["ka to"])
     assert [tuple(row) for row in found] == [("und", 0.0, 0, [])] * 5
+    with pytest.raises(ValueError, match="no language"):
+        keep_identified(frame(spark, TEXTS, [(1, "ka")]), untrained)
+
+
+def plain_features(model, word):
+    data = word.encode()
+    pieces = [[data[:size]] * (len(data) >= size) for size in range(1, 6)]
+    pieces += [[data[-size:]] * (len(data) >= size) for size in range(1, 6)]
+    pieces += [[data[start : start + size] for start in range(len(data) - size + 1)] for size in (2, 3, 4)]
+    keys = [int.from_bytes(piece, "little") << 8 | kind for kind, own in enumerate(pieces) for piece in own]
+    whole = hash_spans(np.frombuffer(data, np.uint8), np.array([0]), np.array([len(data)]))
+    listed = [2**17 + number for number, lexicon in enumerate(model.lexicons) if word in lexicon.to_pylist()]
+    return (mix(np.append(whole, np.array(keys, np.uint64))) % 2**17).tolist() + listed
+
+
+def test_scores_equal_a_sum_over_all_labellings_of_the_words(spark, model):
+    texts = ["Kato, berung ДАНЕ ka 7 to-ra", "x", "qqq € zzz ka", ODD_TEXTS[7]]
+    for text, found in zip(texts, labels(spark, model, texts), strict=True):
+        runs = re.findall("[A-Za-z\x80-\U0010ffff]+", text)
+        own = [word.lower() for word in runs if any(map(str.isalpha, word))]
+        scores = np.array([model.weights[:, plain_features(model, word)].sum(axis=1) for word in own])
+        paths = np.array(list(itertools.product(range(3), repeat=len(own))))
+        merits = scores[np.arange(len(own)), paths].sum(axis=1) + model.transitions[paths[:, :-1], paths[:, 1:]].sum(1)
+        shares = [np.average((paths == label).mean(axis=1), weights=np.exp(merits)) for label in range(3)]
+        assert found[:3] == (model.languages[np.argmax(shares)], pytest.approx(max(shares)), len(own))
+
+
+def test_a_language_is_learned_from_the_ends_of_long_texts_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SHARD_WORDS", 20_000)
+    rows = [(seed, prose(seed, 200, lang), lang) for seed, lang in zip(range(300), itertools.cycle(["aa", "bb"]))]
+    rows += [(seed, "1234 " * 4_000 + prose(seed, 60, "cc"), "cc") for seed in range(300, 320)]
+    model = fit_language_model(frame(spark, LABELLED, [*rows, (*rows[0][:2], "a smaller label")]))
+    found = labels(spark, model, [prose(999, 30, lang) for lang in SYLLABLES])
+    assert model.languages == [row.lang for row in found] == list(SYLLABLES) and min(row.score for row in found) > 0.8
 
 
 def test_mixed_letterless_and_unwanted_texts_are_rejected_in_one_pass(spark, model, capsys):
