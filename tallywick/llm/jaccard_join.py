@@ -2,7 +2,8 @@
 
 Two sets that are similar enough share a token among the first few of each, under any order of the tokens. Candidates
 come from the prefixes under one order, rarest first, and must also share a prefix token under each further order
-(Rong et al., 2013) before their intersection is counted.
+(Rong et al., 2013) before their intersection is counted. Postings carry bit signatures of those further prefixes
+and of the set, so most pairs that fail are dropped inside the join, before they or their sets are shuffled.
 
 A group of near copies has quadratically many links, but a few of them connect it. So documents are first compared
 with one *pivot* of their prefix tokens, and afterwards only the candidates that are not yet connected are formed.
@@ -19,9 +20,10 @@ from pyspark.sql import functions as F
 from tallywick.functions.columns import computed_once
 from tallywick.llm.corpus import join_by_id, lot, one_row_per_id, texts_of, without_documents
 from tallywick.llm.shingles import ShingledCorpus
+from tallywick.llm.signatures import Signatures
 from tallywick.operators.graph.components import component_leaders
 from tallywick.operators.joins import balanced_join, fits_broadcast, lookup, sized_for
-from tallywick.sources.scratch import Snapshot, snapshot
+from tallywick.sources.scratch import Snapshot, releasing_shuffles, snapshot
 
 # Candidates are verified in tiles of about this many documents a side, so a set travels once for many pairs.
 TILE_SIDE = 32
@@ -42,7 +44,7 @@ class Similarity:
             raise ValueError(f"the percentage must be from 1 to 100 and the other settings positive: {self}")
 
     def is_reached(self, overlap: Column, size: Column, other_size: Column) -> Column:
-        return 100 * overlap.cast("bigint") >= self.percent * (size + other_size - overlap)
+        return (100 + self.percent) * overlap.cast("bigint") >= self.percent * (size + other_size)
 
 
 def _prefix(order: int, length: Column) -> Column:
@@ -102,7 +104,9 @@ def _open_postings(labelled: DataFrame, n_postings: int) -> Snapshot:
     divided = sized_for(tokens.where("holders > main.count"), n_postings)
     mixed = lookup(labelled, divided, ["token"], frequency="holders")
     marked = mixed.withColumn("stray", F.col("component") != F.col("main.component")).drop("main")
-    return snapshot(marked, pairs=F.expr("nvl(sum(if(stray, double(holders), 0)), 0)"))
+    pairs = "if(stray, double(holders), 0)"
+    usual_size = F.expr(f"nvl(try_divide(sum({pairs} * size), sum({pairs})), 0)")
+    return snapshot(marked, pairs=F.expr(f"nvl(sum({pairs}), 0)"), usual_size=usual_size)
 
 
 def _pivot_candidates(postings: DataFrame, n_postings: int, similarity: Similarity, attempt: int) -> DataFrame:
@@ -124,11 +128,15 @@ def _pivot_candidates(postings: DataFrame, n_postings: int, similarity: Similari
     return chosen.select(F.xxhash64("j", "holders", _tile_lane("i")).alias("tile"), "i", "j")
 
 
-def _remaining_candidates(postings: Snapshot, similarity: Similarity) -> DataFrame:
+def _remaining_candidates(postings: Snapshot, sets: Snapshot, similarity: Similarity) -> DataFrame:
     """Every candidate ``(tile, i, j)`` between different components. Pairs inside a main one are never formed."""
-    others = postings.rows.select("token", F.struct("doc_id", "size", "rest", "component", "stray").alias("other"))
-    met = balanced_join(postings.rows.where("stray"), others, ["token"])
-    once = met.where("NOT other.stray OR component < other.component").where(_may_link(similarity))
+    signatures = Signatures.for_sets_of(postings.measures["usual_size"], similarity.orders)
+    signed = join_by_id(postings.rows, signatures.of(sets.rows), "inner")
+    other = F.struct("doc_id", "size", "rest", "component", "stray", "signature").alias("other")
+    met = balanced_join(signed.where("stray"), signed.select("token", other), ["token"])
+    both, sizes = (F.col("signature"), F.col("other.signature")), (F.col("size"), F.col("other.size"))
+    is_alike = signatures.prefixes_may_meet(*both) & similarity.is_reached(signatures.most_overlap(*both), *sizes)
+    once = met.where("NOT other.stray OR component < other.component").where(_may_link(similarity) & is_alike)
     pairs = once.groupBy(F.least("doc_id", "other.doc_id").alias("i"), F.greatest("doc_id", "other.doc_id").alias("j"))
     homes = pairs.agg(F.max(F.struct("holders", "token")).alias("home"))
     placed = sized_for(homes, postings.measures["pairs"]).select("i", "j", "home.*")
@@ -185,7 +193,7 @@ def _components(sets: Snapshot, similarity: Similarity) -> Snapshot:
         if not FEW_PAIRS_PER_POSTING * n_postings < pairs <= pairs_before / 2:
             break
         pairs_before = pairs
-    last = _verify(_remaining_candidates(still_open, similarity), pairs, sets, similarity)
+    last = _verify(_remaining_candidates(still_open, sets, similarity), pairs, sets, similarity)
     return _connect([*links, last]) if last.n_rows else components
 
 
@@ -213,11 +221,19 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     corpus = ShingledCorpus.of(texts_of(docs), similarity.width, similarity.percent)
     sets = _linkable_sets(corpus.shared, similarity)
     postings = _open_postings(_unconnected(_postings(sets)), sets.measures["postings"])
-    links = _verify(_remaining_candidates(postings, similarity), postings.measures["pairs"], sets, similarity)
+    links = _verify(_remaining_candidates(postings, sets, similarity), postings.measures["pairs"], sets, similarity)
     return links.rows, corpus.members
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows of ``docs`` that have the least id of their component."""
-    later = near_duplicate_components(docs, similarity).where("doc_id != component_id")
-    return without_documents(one_row_per_id(docs), later)
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), originals: DataFrame | None = None
+) -> DataFrame:
+    """The rows of ``docs`` that have the least id of their component.
+
+    An edit can make near copies look different. If ``originals`` (``doc_id, text``) has the same documents as they
+    were before one, a document must have the least id of its component there too.
+    """
+    versions = [docs] if originals is None else [docs, originals]
+    with releasing_shuffles(docs.sparkSession):
+        later = [near_duplicate_components(own, similarity).where("doc_id != component_id") for own in versions]
+    return without_documents(one_row_per_id(docs), reduce(DataFrame.union, later))

@@ -7,10 +7,9 @@ import pytest
 
 from tallywick.llm import jaccard_join, shingles
 from tallywick.llm.jaccard_join import Similarity, near_duplicate_components, similar_pairs
-from tallywick.sources import scratch
+from tallywick.llm.signatures import Signatures
 from tests.helpers import frame, rows_of
-from tests.llm.samples import TEXTS, by_id, numbered, prose, spaced_words, untidy, words
-from tests.test_lost_executors import lose_executor_data
+from tests.llm.samples import TEXTS, by_id, losing_executors, numbered, prose, spaced_words, untidy, words
 
 
 def edited(dice, original, n_edits):
@@ -68,19 +67,12 @@ def assert_components(spark, texts):
 
 
 def test_components_are_those_of_all_links_with_hot_shingles_and_lost_executors(spark, monkeypatch):
-    write = scratch.write_measured
-
-    def write_then_lose(*arguments, **measures):
-        measured = write(*arguments, **measures)
-        lose_executor_data(spark)
-        return measured
-
-    monkeypatch.setattr(scratch, "write_measured", write_then_lose)
     monkeypatch.setattr(jaccard_join, "FEW_PAIRS_PER_POSTING", 0)
     monkeypatch.setattr(shingles, "BUCKET_SHINGLES", 20_000)
     monkeypatch.setattr(shingles, "MIN_PROBES", 1)
     monkeypatch.setattr(jaccard_join, "TILE_SIDE", 4)
-    assert_components(spark, CORPUS)
+    with losing_executors(spark):
+        assert_components(spark, CORPUS)
 
 
 def test_every_link_is_listed_when_nothing_can_be_broadcast(spark, as_if_huge):
@@ -105,6 +97,37 @@ def test_a_mass_of_near_copies_needs_no_more_comparisons_than_documents(spark, m
     assert rows_of(found.groupBy("component_id").count()) == [(0, 900)] and sum(compared) <= 601
 
 
+def test_templated_pages_are_told_apart_before_their_sets_move(spark, monkeypatch):
+    dice, verify, compared = random.Random(2), jaccard_join._verify, []
+    pages = [[f"a{slot} b{slot} c{slot} d{slot} v{slot}x{dice.randrange(3)}" for slot in range(40)] for _ in range(300)]
+    # Each of these differs from one page in its last four slots at most, and some pairs of them are just linked.
+    pages += [[*page[:36], *other[36:]] for page in pages[:20] for other in pages[20:23]]
+
+    def counting(candidates, *others):
+        compared.append(candidates.count())
+        return verify(candidates, *others)
+
+    monkeypatch.setattr(jaccard_join, "_verify", counting)
+    assert_components(spark, dict(enumerate(map(" ".join, pages))))
+    assert len(compared) > 1 and sum(compared) < 2 * len(pages)
+
+
+def test_signatures_bound_the_overlap_and_never_part_prefixes_that_meet(spark):
+    dice, signatures = random.Random(3), Signatures(parity_words=2, orders=3)
+    tokens = [dice.getrandbits(64) - 2**63 for _ in range(150)]
+    sets = [dice.sample(tokens, dice.randrange(9, 150)) for _ in range(40)]
+    rows = [(number, own, [own[:3], own[3:6], own[:9]]) for number, own in enumerate(sets)]
+    signed = signatures.of(frame(spark, "doc_id long, shingles array<long>, prefixes array<array<long>>", rows))
+    pairs = itertools.product(rows_of(signed), repeat=2)
+    table = frame(spark, "i long, a array<long>, j long, b array<long>", [ours + theirs for ours, theirs in pairs])
+    tests = signatures.most_overlap(table.a, table.b), signatures.prefixes_may_meet(table.a, table.b)
+    found = table.select("i", "j", *tests).collect()
+    for i, j, most, may_meet in found:
+        assert most >= len({*sets[i]} & {*sets[j]})
+        assert may_meet >= all({*rows[i][2][order]} & {*rows[j][2][order]} for order in (1, 2))
+    assert sum(row[3] for row in found) < 0.2 * len(found)
+
+
 def test_bad_settings_are_refused():
     with pytest.raises(ValueError):
         Similarity(percent=0)
