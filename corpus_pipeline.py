@@ -2,24 +2,37 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on all that
 the stage before it kept. All but the last return the columns that they were given. A row without a ``doc_id`` is
-dropped, of rows that share one the one with the greatest text stays, and an empty table stays empty.
+dropped. Of rows that share one, that with the greatest text stays, and in a tie that with the greatest other columns.
+Texts of any length are processed whole, and an empty table stays empty.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.llm.corpus import one_row_per_id, read_corpus_table
 from tallywick.llm.decontamination import drop_contaminated
 from tallywick.llm.jaccard_join import drop_near_duplicates
-from tallywick.llm.language_id import fit_language_model, keep_identified
-from tallywick.llm.line_dedup import drop_copied_lines
+from tallywick.llm.language_id import fit_language_model, has_letter, keep_identified
+from tallywick.llm.line_dedup import before_deletion, drop_copied_lines
 from tallywick.llm.reports import pack_for_training, pieces_of
+from tallywick.sources.filesystem import Location
 from tallywick.sources.scratch import snapshot
 
+logger = logging.getLogger(__name__)
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that are mostly in one of the languages that ``lang`` names. Texts without a letter go."""
-    return keep_identified(one_row_per_id(docs), fit_language_model(docs))
+    """Keep documents that are mostly in one of the languages that ``lang`` names. Texts without a letter go.
+
+    If no text with a letter has a label, there is nothing to judge by. Then all of them stay, with a warning.
+    """
+    unique, model = one_row_per_id(docs), fit_language_model(docs)
+    if model.languages:
+        return keep_identified(unique, model)
+    logger.warning("no language could be learned from the column lang, so every text with a letter is kept")
+    return unique.where(has_letter())
 
 
 def remove_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,8 +41,14 @@ def remove_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of exact and near copies. Texts without words are no copies."""
-    return drop_near_duplicates(docs)
+    """Keep the least id of each group of exact and near copies. Texts without words are no copies.
+
+    Deleting copied lines leaves of a near copy just what sets it apart. So the surviving documents are compared both
+    as they are and as they stand in the input table, if that is where they came from.
+    """
+    has_input = Location(spark, f"{sf_dir}/documents.parquet").exists()
+    originals = before_deletion(docs, read_corpus_table(spark, sf_dir, "documents")) if has_input else None
+    return drop_near_duplicates(docs, originals=originals)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,10 +71,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
+    """Apply all stages to ``documents``, and log how many rows each takes and gives.
+
+    Each result is written as Parquet to the shared folder and read again.
+    """
     docs, stored = read_corpus_table(spark, sf_dir, "documents"), None
-    for _, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
+    for name, stage in STAGES:
+        n_taken, result = stored.n_rows if stored else docs.count(), stage(spark, docs, sf_dir)
         stored = stored.advance(result) if stored else snapshot(result)
+        logger.info("%s took %d rows and gave %d", name, n_taken, stored.n_rows)
         docs = stored.rows
     return docs

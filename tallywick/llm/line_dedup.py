@@ -33,11 +33,11 @@ from tallywick.llm.arrays import (
     run_offsets,
     text_slices,
 )
-from tallywick.llm.corpus import join_by_id, one_row_per_id, spare_name, texts_of, valid_text
+from tallywick.llm.corpus import join_by_id, one_row_per_id, spare_name, texts_of, valid_text, without_documents
 from tallywick.operators.joins import lookup
 from tallywick.sources.scratch import snapshot
 
-# For each line that is not blank: its hash, its number in the text, its weight, and the passages that it begins and ends.
+# For each line that is not blank: its hash, its number in the text, its weight, and the passages it begins and ends.
 _OUTLINE = (
     "doc_id bigint, hashes array<bigint>, numbers array<int>, weights array<int>, "
     "passages array<bigint>, endings array<bigint>"
@@ -267,3 +267,16 @@ def drop_copied_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFr
     report = spare_name()
     rewritten = dedup_lines(docs, rules, report)
     return rewritten.where(F.col(report).isNull() | F.col("text").rlike(r"\S")).to(docs.schema)
+
+
+def before_deletion(docs: DataFrame, corpus: DataFrame) -> DataFrame | None:
+    """``(doc_id, text)`` for ``docs`` as they stand in ``corpus``, or None if none of them has lost a line since.
+
+    A row of ``corpus`` counts only if it has the id and every line of a document, so an unrelated table gives None.
+    """
+    earlier, lines = texts_of(corpus), F.transform(F.split("text", "\n"), lambda line: F.hash(line))
+    had, has = earlier.select("doc_id", lines.alias("had")), texts_of(docs).select("doc_id", lines.alias("has"))
+    differing = had.join(has.hint("merge"), "doc_id", "left").where("NOT has <=> had")
+    marked = differing.selectExpr("doc_id", "array_size(array_except(has, had)) <=> 0 AS is_shortened")
+    stored = snapshot(marked, n_shortened=F.count_if("is_shortened"))
+    return without_documents(earlier, stored.rows.where("NOT is_shortened")) if stored.measures["n_shortened"] else None
