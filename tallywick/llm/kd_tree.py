@@ -39,15 +39,6 @@ class KdTree:
             nodes = 2 * nodes + (points[np.arange(len(points)), self.axes[nodes]] >= self.cuts[nodes])
         return nodes - len(self.leaves)
 
-    def boxes(self, n_axes: int) -> tuple[np.ndarray, np.ndarray]:
-        """The lower and upper corner of each leaf's region, which may be infinite."""
-        n_leaves = len(self.leaves)
-        low, high = np.full((2 * n_leaves, n_axes), -np.inf), np.full((2 * n_leaves, n_axes), np.inf)
-        for node in range(1, n_leaves):
-            low[2 * node : 2 * node + 2], high[2 * node : 2 * node + 2] = low[node], high[node]
-            high[2 * node, self.axes[node]] = low[2 * node + 1, self.axes[node]] = self.cuts[node]
-        return low[n_leaves:], high[n_leaves:]
-
 
 def squared_gaps(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """The squared distance from each point to each box."""

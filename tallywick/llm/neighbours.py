@@ -1,14 +1,15 @@
 """Approximate nearest neighbours through a few stable projections (Sun et al., 2014).
 
 Vectors are projected on ``m`` Gaussian directions and indexed by a kd-tree there. A squared projected distance over
-the true one follows a chi-square law with ``m`` degrees of freedom. So a query takes the leaves in order of projected
-distance, verifies their points on the original vectors, and stops once the next leaf is so far that a point nearer
-than its k-th best would lie there only with a small, known probability.
+the true one follows a chi-square law, which is narrowed by making the directions orthogonal. So a query takes the
+leaves in order of projected distance, verifies their points on the original vectors, and stops once the next leaf is
+so far that a point nearer than its k-th best would lie there only with a small, known probability.
 
 The top of the tree splits the table into cells of bounded size, and each task builds the rest for its own cell.
 A query searches its home cell first. The distance that it reaches there decides which other cells it must visit.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ from tallywick.llm.kd_tree import KdTree, squared_gaps
 from tallywick.operators.ordering import top_per_group
 from tallywick.sources.scratch import snapshot
 
+logger = logging.getLogger(__name__)
+
 _LEAF_POINTS = 128
 # A leaf of the top of the tree is placed by at least this many sampled points.
 _SAMPLED_PER_REGION = 16
@@ -34,12 +37,27 @@ _SAMPLED_PER_REGION = 16
 _WORKING_NUMBERS = 2**21
 
 
-def chi_square_quantile(probability: float, degrees: int) -> float:
+def chi_square_quantile(probability: float, degrees: float) -> float:
     """By the cube-root approximation of Wilson and Hilferty."""
     variance = 2 / (9 * degrees)
     return degrees * (1 - variance + NormalDist().inv_cdf(probability) * math.sqrt(variance)) ** 3
 
 
+def random_directions(width: int, n_directions: int, seed: int) -> np.ndarray:
+    """At most ``width`` orthogonal directions as columns, scaled so that squared distances are kept on average."""
+    directions, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((width, n_directions)))
+    return directions * math.sqrt(width / directions.shape[1])
+
+
+def stretch_quantile(probability: float, width: int, n_directions: int) -> float:
+    """The factor that :func:`random_directions` stretch a squared distance by at most, with this probability.
+
+    The degrees of freedom are those that give the factor's true variance. A full set of directions only rotates.
+    """
+    degrees = n_directions * (width + 2) / max(width - n_directions, 1e-9)
+    return chi_square_quantile(probability, degrees) / degrees
+
+
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """``(vec_id, vector)`` in double precision, without vectors that are null, zero or not wholly finite."""
     vectors = rows.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>").alias("vector"))
@@ -47,6 +65,14 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     return one_row_per_id(usable, "vec_id", "vector")
 
 
+def _of_width(vectors: DataFrame, width: int, what: str) -> tuple[DataFrame, DataFrame]:
+    """Split stored vectors into those of one length and ``(vec_id, length)`` of the others, which are warned of."""
+    others = vectors.selectExpr("vec_id", "size(vector) AS length").where(F.col("length") != width)
+    if count := others.count():
+        logger.warning("%d %s set aside, as they do not have the index's %d components", count, what, width)
+    return vectors.where(F.size("vector") == width), others
+
+
 def _slices(batches: Iterator[pa.RecordBatch], numbers_per_row: int) -> Iterator[pa.RecordBatch]:
     size = max(_WORKING_NUMBERS // numbers_per_row, 1)
     return (batch.slice(first, size) for batch in batches for first in range(0, len(batch), size))
@@ -65,7 +91,8 @@ class _Layout:
         return int(self.offsets[-1])
 
     def project(self, batch: pa.RecordBatch) -> np.ndarray:
-        return to_numpy_rows(batch["vector"]) @ self.projection
+        """Unlike BLAS, this gives equal vectors equal bits wherever they stand in a batch."""
+        return np.einsum("pw,wm->pm", to_numpy_rows(batch["vector"]), self.projection)
 
     def with_cells(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,9 +104,31 @@ class _Layout:
         """Add each vector's home ``cell``."""
         return vectors.mapInArrow(self.with_cells, "vec_id bigint, vector array<double>, cell int")
 
-    def other_visits(self, reach: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def extents(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each leaf of the top and each axis, how many of a task's points it has and from where to where."""
+        shape = len(self.top.leaves), self.projection.shape[1]
+        counts, low, high = np.zeros(shape[0], np.int64), np.full(shape, np.inf), np.full(shape, -np.inf)
+        for projected in map(self.project, batches):
+            region = self.top.leaf_of(projected)
+            np.add.at(counts, region, 1)
+            np.minimum.at(low, region, projected)
+            np.maximum.at(high, region, projected)
+        columns = [np.arange(low.size), np.repeat(counts, shape[1]), low.ravel(), high.ravel()]
+        yield pa.record_batch(columns, ["entry", "count", "low", "high"])
+
+    def survey(self, vectors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """The number of points in each leaf of the top, and the corners of the least box around them."""
+        extents = vectors.mapInArrow(self.extents, "entry bigint, count bigint, low double, high double")
+        totals = extents.groupBy("entry").agg(F.sum("count"), F.min("low"), F.max("high")).toArrow()
+        found = np.zeros((3, len(self.top.leaves), self.projection.shape[1]))
+        found.reshape(3, -1)[:, totals["entry"].to_numpy()] = [column.to_numpy() for column in totals.columns[1:]]
+        return found[0, :, 0].astype(np.int64), found[1:]
+
+    def other_visits(
+        self, boxes: np.ndarray, reach: float, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         """A copy of each query for every cell but its home that the stopping test does not rule out."""
-        boxes, region_of = self.top.boxes(self.projection.shape[1]), owners_of(self.offsets)
+        region_of = owners_of(self.offsets)
         for batch in _slices(batches, self.n_cells * len(self.projection)):
             is_near = squared_gaps(self.project(batch), *boxes) <= reach * batch["bound"].to_numpy()[:, None]
             query, cell = np.nonzero(is_near[:, region_of])
@@ -97,6 +146,10 @@ class _Cell:
         self.leaves = KdTree.build(projected, ((len(points) - 1) // _LEAF_POINTS).bit_length()).leaves
         self.projected = projected[np.where(self.leaves < 0, self.leaves[:, :1], self.leaves)]
 
+    def verify(self, members: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The true squared distance from each of some points to its target."""
+        return np.square(self.vectors[members] - targets).sum(axis=1)
+
     def search(self, queries: pa.RecordBatch, k: int, reach: float) -> pa.RecordBatch:
         """Up to ``k`` neighbours within each query's ``bound``. All queries advance by one leaf at a time."""
         query_ids, targets = queries["vec_id"].to_numpy(), to_numpy_rows(queries["vector"])
@@ -112,7 +165,7 @@ class _Cell:
             is_near = np.einsum("qpm,qpm->qp", offsets, offsets) <= reach * bound[active, None]
             row, slot = np.nonzero(is_near & (members >= 0) & (self.ids[members] != query_ids[active, None]))
             squares = np.full(members.shape, np.inf)
-            squares[row, slot] = np.square(self.vectors[members[row, slot]] - targets[active[row]]).sum(axis=1)
+            squares[row, slot] = self.verify(members[row, slot], targets[active[row]])
 
             gains = squares.min(axis=1) <= bound[active]
             gaining = active[gains]
@@ -139,16 +192,22 @@ def _search_cells(layout: _Layout, k: int, reach: float, batches: Iterator[pa.Re
 
 @dataclass(frozen=True)
 class ProjectionIndex:
-    """Every usable vector of a table with its cell, in scratch space."""
+    """Every usable vector of a table with its cell, in scratch space.
+
+    Vectors of different lengths have no distance. ``left_out`` lists ``(vec_id, length)`` for those that do not have
+    the most common one.
+    """
 
     points: DataFrame
+    left_out: DataFrame
     layout: _Layout
+    boxes: np.ndarray
 
     @classmethod
     def build(
         cls,
         embeddings: DataFrame,
-        projections: int = 16,
+        projections: int = 24,
         cell_points: int = 8_192,
         sample_points: int = 16_384,
         seed: int = 0,
@@ -158,41 +217,42 @@ class ProjectionIndex:
         The top of the tree is fitted on at most ``sample_points``. Its leaves are then counted over all rows, and one
         with more than ``cell_points``, such as a mass of copies, is dealt out among several cells.
 
-        Rows without an id are left out, a repeated id counts once, and an empty index finds nothing.
+        Other lengths are set aside with a warning. Rows without an id are left out, a repeated id counts once, and an
+        empty index finds nothing.
         """
-        usable = usable_vectors(embeddings)
-        width = usable.select(F.mode(F.size("vector"), True)).first()[0] or 1
-        vectors = snapshot(usable.where(F.size("vector") == width))
-        projection = np.random.default_rng(seed).standard_normal((width, projections))
-        sample = bounded_sample(vectors.rows, "vec_id", sample_points).toArrow()["vector"].combine_chunks()
-        n_regions = min(math.ceil(vectors.n_rows / cell_points), len(sample) // _SAMPLED_PER_REGION)
+        usable = snapshot(usable_vectors(embeddings), width=F.mode(F.size("vector"), True))
+        width = usable.measures["width"] or 1
+        vectors, left_out = _of_width(usable.rows, width, "vectors")
+        projection = random_directions(width, projections, seed)
+        sample = bounded_sample(vectors, "vec_id", sample_points).toArrow()["vector"].combine_chunks()
+        n_regions = min(math.ceil(usable.n_rows / cell_points), len(sample) // _SAMPLED_PER_REGION)
         projected = sample.flatten().to_numpy().reshape(-1, width) @ projection
         top = KdTree.build(projected, max(n_regions - 1, 0).bit_length())
 
-        pieces = np.ones(len(top.leaves), np.int64)
-        sizes = _Layout(projection, top, offsets_of(pieces)).place(vectors.rows).groupBy("cell").count().toArrow()
-        pieces[sizes["cell"].to_numpy()] = -(-sizes["count"].to_numpy() // cell_points)
-        layout = _Layout(projection, top, offsets_of(pieces))
-        return cls(vectors.advance(layout.place(vectors.rows)).rows, layout)
+        sizes, boxes = _Layout(projection, top, np.arange(len(top.leaves) + 1)).survey(vectors)
+        layout = _Layout(projection, top, offsets_of(np.maximum(-(-sizes // cell_points), 1)))
+        return cls(snapshot(layout.place(vectors)).rows, left_out, layout, boxes)
 
-    def search(self, queries: DataFrame, k: int = 10, confidence: float = 0.98) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 10, confidence: float = 0.95) -> DataFrame:
         """``(query_id, rank, vec_id, distance)`` for the ``k`` nearest found of each of ``queries``.
 
-        Queries are ``(vec_id, embedding)``; an unusable one has no rows, and none finds its own id. Each true
-        neighbour is found with a probability of at least about ``confidence``. Distances are Euclidean, on the
-        original vectors; ties go to the smaller id. If there are no more than ``k`` candidates, all are returned.
+        Queries are ``(vec_id, embedding)``. An unusable one has no rows, one of another length is set aside with a
+        warning, and none finds its own id. Each true neighbour is found with a probability of at least about
+        ``confidence``. Distances are Euclidean, on the original vectors; ties go to the smaller id. If there are no
+        more than ``k`` candidates, all are returned.
         """
         if k < 1 or not 0.5 <= confidence < 1:
             raise ValueError("k must be positive, and the confidence from 0.5 to below 1")
         width, projections = self.layout.projection.shape
-        reach = chi_square_quantile(confidence, projections)
-        placed = snapshot(self.layout.place(usable_vectors(queries).where(F.size("vector") == width))).rows
+        reach = stretch_quantile(confidence, width, projections)
+        fitting, _ = _of_width(snapshot(usable_vectors(queries)).rows, width, "queries")
+        placed = snapshot(self.layout.place(fitting)).rows
         at_home = snapshot(self._visit(placed.withColumn("bound", F.lit(math.inf)), k, reach)).rows
 
         reached = at_home.groupBy(F.col("query_id").alias("vec_id"))
         bounds = reached.agg(F.when(F.count("*") == k, F.max("square")).alias("bound"))
         bounded = placed.join(bounds, "vec_id", "left").fillna(math.inf, "bound")
-        visits = bounded.mapInArrow(partial(self.layout.other_visits, reach), bounded.schema)
+        visits = bounded.mapInArrow(partial(self.layout.other_visits, self.boxes, reach), bounded.schema)
         found = at_home.union(self._visit(visits, k, reach)).withColumn("distance", F.sqrt("square"))
         nearest = top_per_group(found, ["query_id"], ["distance", "vec_id"], k)
         return nearest.select("query_id", F.col("place").alias("rank"), "vec_id", "distance")

@@ -4,10 +4,13 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tallywick.functions.arrays import from_numpy_rows
+from tallywick.llm import neighbours
 from tallywick.llm.kd_tree import KdTree, squared_gaps
-from tallywick.llm.neighbours import ProjectionIndex, chi_square_quantile
+from tallywick.llm.neighbours import ProjectionIndex, chi_square_quantile, random_directions, stretch_quantile
 from tests.helpers import frame, rows_of
 
 VECTORS = "vec_id bigint, embedding array<float>"
@@ -34,13 +37,36 @@ def test_the_chi_square_quantile_is_close_to_the_tabulated_one():
     assert chi_square_quantile(0.95, 16) == pytest.approx(26.296, rel=1e-3)
 
 
-def test_every_point_lies_in_one_leaf_and_in_its_box():
+@pytest.mark.parametrize(("width", "least_share"), [(512, 0.04), (64, 0.03), (30, 0)])
+def test_distances_are_stretched_beyond_the_quantile_no_more_often_than_promised(width, least_share):
+    """With nearly as many directions as components, the quantile errs on the safe side."""
+    vectors = np.random.default_rng(1).normal(size=(20_000, width))
+    stretches = np.square(vectors @ random_directions(width, 24, 0)).sum(1) / np.square(vectors).sum(1)
+    assert least_share < (stretches > stretch_quantile(0.95, width, 24)).mean() < 0.055
+
+
+def test_few_points_are_verified_even_without_any_structure(monkeypatch):
+    vectors, verify, verified = np.random.default_rng(2).normal(size=(8_192, 64)), neighbours._Cell.verify, []
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    points = pa.record_batch({"vec_id": np.arange(8_192), "vector": from_numpy_rows(vectors)})
+    cell = neighbours._Cell(neighbours._Layout(random_directions(64, 24, 0), None, None), points)
+    monkeypatch.setattr(neighbours._Cell, "verify", lambda *args: verified.append(len(args[1])) or verify(*args))
+    found = cell.search(points[:50].append_column("bound", pa.repeat(np.inf, 50)), 10, stretch_quantile(0.95, 64, 24))
+    true = np.argsort(-vectors[:50] @ vectors.T)[:, 1:11]
+    assert np.mean(list(map(np.isin, found["vec_id"].to_numpy().reshape(50, 10), true))) > 0.95
+    assert sum(verified) < 0.4 * 50 * 8_192
+
+
+def test_every_point_lies_in_one_leaf_and_in_its_box(spark):
     points = np.random.default_rng(0).normal(size=(101, 3))
     tree = KdTree.build(points, 3)
     leaf = tree.leaf_of(points)
     assert sorted(tree.leaves[tree.leaves >= 0]) == list(range(101))
     assert all(point in tree.leaves[leaf[point]] for point in range(101))
-    assert not squared_gaps(points, *tree.boxes(3))[np.arange(101), leaf].any()
+    table = frame(spark, "vector array<double>", zip(points.tolist())).repartition(3)
+    sizes, boxes = neighbours._Layout(np.eye(3), tree, np.arange(9)).survey(table)
+    assert not squared_gaps(points, *boxes)[np.arange(101), leaf].any() and list(sizes) == list(np.bincount(leaf))
+    assert boxes.tolist() == [[edge(points[leaf == n], axis=0).tolist() for n in range(8)] for edge in (np.min, np.max)]
 
 
 def test_recall_with_many_cells_and_a_third_of_the_rows_equal(spark):
@@ -68,9 +94,12 @@ def test_the_stopping_test_spares_far_cells(spark, monkeypatch):
     assert sum(visits) < 0.6 * 40 * index.layout.n_cells
 
 
-def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
+def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, caplog):
     usable = [(5, [1, 0]), (5, [1, 0]), (-2, [1, 3]), (9, [1, -3]), (7, [1, 0])]
     unusable = enumerate([None, [], [0, 0], [1, None], [1, math.nan], [1, -math.inf], [1, 2, 3]], 20)
     table = frame(spark, VECTORS, [*usable, *unusable, (None, [1, 1])]).selectExpr("*", "0 AS cell", "0 AS vector")
-    found = ProjectionIndex.build(table).search(table.where("vec_id = 5 OR vec_id >= 20"))
+    index = ProjectionIndex.build(table)
+    found = index.search(table.where("vec_id = 5 OR vec_id >= 20"))
+    assert rows_of(index.left_out) == [(26, 3)]
+    assert "1 vectors set aside" in caplog.text and "1 queries set aside" in caplog.text
     assert rows_of(found) == [(5, 1, 7, 0.0), (5, 2, -2, 3.0), (5, 3, 9, 3.0)]
