@@ -9,10 +9,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from tallywick.operators.matrix.solvers import NotConvergedError
+
 _PSEUDO_COUNT = 0.1
 _MIN_LINK_NATS = 1e-3
 _SETTLED = 1e-6
-_MAX_ROUNDS = 500
+# After this many rounds the forest stays as it is, since two equally good ones could take turns for ever.
+_FOREST_ROUNDS = 500
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -38,35 +41,39 @@ class LabelModel:
     likelihoods: np.ndarray
 
     @classmethod
-    def fit(cls, votes: np.ndarray, labelled: np.ndarray, unlabelled: np.ndarray) -> "LabelModel":
+    def fit(cls, votes: np.ndarray, labelled: np.ndarray, unlabelled: np.ndarray, rounds: int = 50_000) -> "LabelModel":
         """Fit to patterns of 0/1 ``votes`` that ``labelled[pattern, label]`` and ``unlabelled[pattern]`` rows show.
 
         Known labels tie the hidden one to its meaning, so the other rows together weigh no more than they do.
-        Without any, the fit starts from the guess that two votes make a positive.
+        Without any, the fit starts from the guess that two votes make a positive. If the probabilities have not settled
+        after ``rounds``, it raises ``NotConvergedError``.
         """
         if labelled.any():
             unlabelled = unlabelled * min(1, labelled.sum() / max(unlabelled.sum(), 1))
             positive = cls._from_counts(votes, labelled).posterior(votes)
         else:
             positive = np.minimum(votes.sum(axis=1) / 2, 1)
-        for _ in range(_MAX_ROUNDS):
-            model = cls._from_counts(votes, labelled + unlabelled[:, None] * np.column_stack([1 - positive, positive]))
+        model = None
+        for done in range(rounds):
+            counts = labelled + unlabelled[:, None] * np.column_stack([1 - positive, positive])
+            model = cls._from_counts(votes, counts, model.parents if done >= _FOREST_ROUNDS else None)
             before, positive = positive, model.posterior(votes)
             if np.allclose(positive, before, rtol=0, atol=_SETTLED):
-                break
-        return model
+                return model
+        raise NotConvergedError(f"the label model has not settled after {rounds} rounds")
 
     @classmethod
-    def _from_counts(cls, votes: np.ndarray, counts: np.ndarray) -> "LabelModel":
+    def _from_counts(cls, votes: np.ndarray, counts: np.ndarray, parents: np.ndarray | None = None) -> "LabelModel":
         n = votes.shape[1]
         states = np.stack([1 - votes, votes], axis=2).reshape(len(votes), 2 * n).astype(float)
         pairs = np.stack([states.T * own @ states for own in counts.T]).reshape(2, n, 2, n, 2) + _PSEUDO_COUNT
         joint = pairs / pairs.sum(axis=(2, 4), keepdims=True)
         own, other = joint.sum(axis=4, keepdims=True), joint.sum(axis=2, keepdims=True)
         totals = counts.sum(axis=0) + _PSEUDO_COUNT
-        # A link has to pass the Bayesian information criterion, and to matter.
-        gains = (pairs * np.log(joint / (own * other))).sum(axis=(0, 2, 4))
-        parents = _spanning_forest(gains - max(np.log1p(totals.sum()), _MIN_LINK_NATS * totals.sum()))
+        if parents is None:
+            # A link has to pass the Bayesian information criterion, and to matter.
+            gains = (pairs * np.log(joint / (own * other))).sum(axis=(0, 2, 4))
+            parents = _spanning_forest(gains - max(np.log1p(totals.sum()), _MIN_LINK_NATS * totals.sum()))
         given = np.where(np.eye(n, dtype=bool)[:, None, :, None], own, joint / other)
         likelihoods = given[:, np.arange(n), :, parents, :].swapaxes(0, 1)
         return cls(totals / totals.sum(), parents, likelihoods)

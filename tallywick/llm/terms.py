@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.llm.arrays import LETTERS, Words, owners_of, pack, run_offsets, text_slices, unpack
+from tallywick.llm.arrays import LETTERS, Words, list_array, owners_of, run_offsets, text_slices
 
 STEM_LENGTHS = range(4, 11)
 # The terms that are counted in one pass, and the fewest documents of the class that a term must be in.
@@ -83,16 +83,19 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count(terms: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches):
         bags = WordBags(part["text"])
-        narrowed = np.minimum(bags.counts(terms), 2**16 - 1).astype(np.uint16)
-        counts = pack(narrowed.ravel(), len(terms) * np.arange(len(part) + 1))
-        yield pa.record_batch({"key": part["key"], "target": part["target"], "n_words": bags.n_words, "counts": counts})
+        counts = bags.counts(terms)
+        doc, term = np.nonzero(counts)
+        offsets = np.searchsorted(doc, np.arange(len(part) + 1))
+        hits = {"terms": list_array(term.astype(np.int32), offsets), "hits": list_array(counts[doc, term], offsets)}
+        yield pa.record_batch({"key": part["key"], "target": part["target"], "n_words": bags.n_words, **hits})
 
 
 def term_table(sample: DataFrame, terms: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Collect the targets, numbers of words and term counts of a bounded ``sample`` of ``(key, text, target)``."""
-    schema = "key bigint, target double, n_words bigint, counts binary"
+    schema = "key bigint, target double, n_words bigint, terms array<int>, hits array<int>"
     table = sample.mapInArrow(partial(_count, terms), schema).toArrow().sort_by("key")
-    counts = unpack(table["counts"].combine_chunks(), np.uint16)[0].reshape(len(table), len(terms))
+    counts, doc = np.zeros((len(table), len(terms)), np.int32), pc.list_parent_indices(table["terms"].combine_chunks())
+    counts[doc.to_numpy(), pc.list_flatten(table["terms"]).to_numpy()] = pc.list_flatten(table["hits"]).to_numpy()
     return table["target"].to_numpy(), table["n_words"].to_numpy(), counts
 
 

@@ -149,11 +149,15 @@ class ToxicityModel:
 
 
 def _text_sample(texts: DataFrame, targets: DataFrame, size: int) -> DataFrame:
-    """``(key, text, target)``, stored, for at most ``size`` of ``targets``. Copies of a text count once."""
-    drawn = snapshot(bounded_sample(targets, "doc_id", size))
-    keyed = join_by_id(texts, drawn, "inner").withColumn("key", F.xxhash64("text"))
-    dealt = keyed.repartition(1 + drawn.n_rows // _SAMPLE_TASK_ROWS, "key").groupBy("key")
-    return snapshot(dealt.agg(F.first("text").alias("text"), F.avg("target").alias("target"))).rows
+    """``(key, text, target)``, stored, for at most ``size`` of ``targets``.
+
+    Copies of a text count once, with their mean target. They are found by hash, before any text is shuffled.
+    """
+    drawn = join_by_id(texts, bounded_sample(targets, "doc_id", size), "inner")
+    keyed = snapshot(drawn.withColumn("key", F.xxhash64("text")))
+    firsts = keyed.rows.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.avg("target").alias("target"))
+    distinct = join_by_id(keyed.rows.select("doc_id", "text"), firsts, "inner").select("key", "text", "target")
+    return keyed.advance(distinct.repartition(1 + keyed.n_rows // _SAMPLE_TASK_ROWS, "key")).rows
 
 
 def _posterior_labels(texts: DataFrame, known: DataFrame, voters: Voters) -> tuple[LabelModel, DataFrame]:

@@ -1,17 +1,20 @@
 """The label model on voters of known accuracy, and the classifier on texts it has not seen."""
 
 import itertools
+import math
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallywick.llm import terms
+from tallywick.llm import terms, toxicity
 from tallywick.llm.label_model import LabelModel
-from tallywick.llm.terms import WordBags, mine_terms
+from tallywick.llm.terms import WordBags, mine_terms, term_table
 from tallywick.llm.toxicity import fit_toxicity_model
-from tests.helpers import frame
+from tallywick.operators.matrix.solvers import NotConvergedError
+from tests.helpers import frame, rows_of
 from tests.llm.samples import ODD_TEXTS, TEXTS, untidy, words
 
 LABELS = "doc_id bigint, toxic int"
@@ -29,6 +32,8 @@ def test_the_label_model_finds_accuracies_and_a_copied_voter_without_labels():
     assert (model.priors[1], model.likelihoods[1, 0, 1, 0]) == pytest.approx((0.2, 0.8), abs=0.02)
     only_the_copies, two_others = model.posterior(np.array([[0, 0, 0, 0, 1, 1], [1, 1, 0, 0, 0, 0]]))
     assert only_the_copies < 0.1 and two_others > 0.9
+    with pytest.raises(NotConvergedError):
+        LabelModel.fit(patterns, np.zeros((len(patterns), 2)), counts, rounds=2)
 
 
 def test_terms_are_whole_words_or_stems():
@@ -41,6 +46,19 @@ def sample_of(spark, texts, targets):
     return frame(spark, "key bigint, text string, target double", rows)
 
 
+def test_training_counts_as_many_hits_as_scoring(spark):
+    _, n_words, counts = term_table(sample_of(spark, ["", "pig " * 70_000 + "pigment"], [0, 1]), ["x", "pig ", "pig"])
+    assert (n_words.tolist(), counts.tolist()) == ([0, 70_001], [[0, 0, 0], [0, 70_000, 70_001]])
+
+
+def test_copies_collapse_before_texts_are_shuffled(spark, monkeypatch):
+    texts, shuffled = spark.range(900).selectExpr("id AS doc_id", "if(id < 600, 'copy', string(id)) AS text"), []
+    deal = type(texts).repartition
+    monkeypatch.setattr(type(texts), "repartition", lambda *args: shuffled.append(args[0].count()) or deal(*args))
+    sample = toxicity._text_sample(texts, texts.selectExpr("doc_id", "double(doc_id % 2) AS target"), 1_000)
+    assert shuffled == [301] and rows_of(sample.where("text = 'copy'").drop("key")) == [("copy", 0.5)]
+
+
 @pytest.mark.parametrize("is_known", [False, True], ids=["new", "known"])
 def test_a_large_vocabulary_does_not_crowd_out_a_small_language(spark, is_known):
     # The words of abuse are made up for the test.
@@ -83,7 +101,52 @@ def test_a_few_labels_teach_an_unknown_language(spark):
     assert ((0 <= found) & (found <= 1)).all() and (found[300:] < 0.3).all()
 
 
-def test_the_built_in_voters_suffice_without_any_label(spark):
-    model = fit_toxicity_model(frame(spark, TEXTS, made_up_corpus(2, 400, ["aa"]).items()), frame(spark, LABELS, []))
+UNLABELLED = made_up_corpus(2, 400, ["aa"])
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    return fit_toxicity_model(frame(spark, TEXTS, UNLABELLED.items()), frame(spark, LABELS, []))
+
+
+def test_the_built_in_voters_suffice_without_any_label(spark, model):
     found = scores(spark, model, made_up_corpus(3, 200, ["aa"]).values())
     assert ((found >= 0.3) == (np.arange(200) % 5 == 0)).mean() >= 0.99
+
+
+def plain_hits(text, wanted):
+    """The number of words, and how many begin with each term."""
+    own = [f"{word.lower()} " for word in re.findall("[A-Za-z\x80-\U0010ffff]+", text)]
+    return len(own), [sum(word.startswith(term) for word in own) for term in wanted]
+
+
+def plain_votes(voters, text):
+    n_words, hits = plain_hits(text, voters.terms)
+    by_term = dict(zip(voters.terms, hits, strict=True))
+    fired = [sum(map(by_term.get, own.terms)) >= max(own.min_hits, own.min_share * n_words) for own in voters.lexicons]
+    return list(map(int, fired + [bool(re.search(pattern, text, re.ASCII)) for pattern in voters.patterns]))
+
+
+def plain_posterior(labels, votes):
+    factors = (labels.likelihoods[:, voter, vote, votes[labels.parents[voter]]] for voter, vote in enumerate(votes))
+    negative, positive = math.prod(factors, start=labels.priors)
+    return positive / (negative + positive)
+
+
+def plain_inputs(model, text):
+    n_words, each = plain_hits(text, model.terms)
+    hits = [sum(each), *each]
+    return [1, math.log1p(n_words / 100), *map(math.log1p, hits), *(n >= max(2, 0.005 * n_words) for n in hits)]
+
+
+def test_votes_posteriors_and_scores_equal_plain_python(spark, model):
+    # The abuse is made up for the test.
+    texts = [*UNLABELLED.values(), *ODD_TEXTS[1:], "Shut up, you are such a FOOL", "GET OUT NOW! sh*t Pigs pigment"]
+    votes = [plain_votes(model.voters, text) for text in texts]
+    assert model.voters.vote(pa.array(texts)).tolist() == [sum(bit << n for n, bit in enumerate(own)) for own in votes]
+    inputs = np.array([plain_inputs(model, text) for text in texts])
+    expected = 1 / (1 + np.exp(-inputs @ model.weights))
+    np.testing.assert_allclose(scores(spark, model, texts), expected, rtol=1e-9)
+    # The classifier is the optimum for the posterior labels of its training texts: no gradient is left.
+    errors = expected[:400] - [plain_posterior(model.label_model, own) for own in votes[:400]]
+    np.testing.assert_allclose(errors @ inputs[:400] + 0.1 * model.weights, 0, atol=1e-6)
