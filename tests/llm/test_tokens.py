@@ -121,6 +121,34 @@ def test_an_assignment_places_every_token_once(lengths, max_padding):
     assert 16 * len(sequences) <= max(sum(lengths) + 15, sum(lengths) * (1 + max_padding))
 
 
+def plain_assignment(packer, lengths):
+    """Look at every sequence for every item, longest first."""
+    sequences, waiting = [[] for _ in range(-(-sum(lengths) // packer.capacity))], dict(enumerate(lengths))
+
+    def room(pieces):
+        return packer.capacity - sum(size for _, _, size in pieces)
+
+    while waiting:
+        item = max(sorted(waiting), key=waiting.get)
+        if fitting := [pieces for pieces in sequences if room(pieces) >= waiting[item]]:
+            chosen = min(fitting, key=lambda pieces: sum(packer.cost(size) for _, _, size in pieces))
+        elif (len(sequences) + 1) * packer.capacity <= sum(lengths) * (1 + packer.max_padding):
+            sequences.append(chosen := [])
+        else:
+            chosen = max(sequences, key=room)
+        chosen.append((item, lengths[item] - waiting[item], min(waiting[item], room(chosen))))
+        if rest := waiting.pop(item) - chosen[-1][2]:
+            waiting[item] = rest
+    return sequences
+
+
+@settings(max_examples=300, deadline=None, derandomize=True)
+@given(st.lists(st.integers(1, 16), max_size=40), st.sampled_from([0, 0.125, 1]), st.sampled_from([0, 0.25, 4]))
+def test_an_assignment_is_that_of_a_plain_search(lengths, max_padding, quadratic):
+    packer = Packer(16, quadratic=quadratic, max_padding=max_padding)
+    assert packer.assign(lengths) == plain_assignment(packer, lengths)
+
+
 def test_packed_sequences_hold_every_document_with_little_padding(spark):
     sequences = pack_documents(untidy(spark, CORPUS), VOCABULARY, Packer(96, pad_id=9), pool_documents=120).cache()
     rebuilt, rows = defaultdict(dict), sequences.collect()
