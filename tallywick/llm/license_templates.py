@@ -1,5 +1,6 @@
 """The notices by which common licenses are applied to a work, as their publishers word them, and usual short forms."""
 
+import re
 from typing import NamedTuple
 
 
@@ -10,6 +11,11 @@ class Template(NamedTuple):
     family: str
     text: str
 
+    @property
+    def name(self) -> str:
+        """The label without the number that ends it, if any."""
+        return re.sub(r"-[\d.]+$", "", self.label)
+
 
 # Short phrases that name a license beyond doubt, with their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}

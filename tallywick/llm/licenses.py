@@ -24,6 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tallywick.functions.columns import computed_once
 from tallywick.llm.arrays import (
@@ -46,14 +47,30 @@ _SCANNED = (
     "doc_id bigint, n_words bigint, phrases array<struct<word: bigint, label: string>>, "
     "blocks array<struct<block: bigint, tokens: array<int>>>, places array<bigint>, sequence array<int>"
 )
-_MATCHES = "array<struct<first_word: bigint, label: string, containment: double, is_best: boolean>>"
-_MATCH = pa.struct({"first_word": pa.int64(), "label": pa.string(), "containment": pa.float64(), "is_best": pa.bool_()})
+_MATCHES = pa.list_(
+    pa.struct(
+        {
+            "first_word": pa.int64(),
+            "label": pa.string(),
+            "containment": pa.float64(),
+            "is_best": pa.bool_(),
+            "stated_label": pa.string(),
+        }
+    )
+)
 
 
 def _words_of(text: str) -> list[str]:
     return [word.decode() for word in re.findall(rb"[0-9a-z\x80-\xFF]+", text.encode().lower())]
 
 
+def _version_places(template: Template) -> range:
+    """Which tokens of a template end in a word of its version. None do if its label has no version that it spells."""
+    words, version = _words_of(template.text), _words_of(template.label.removeprefix(template.name))
+    starts = (start for start in range(1, len(words)) if words[start : start + len(version)] == version)
+    return next((range(start - 1, start - 1 + len(version)) for start in starts), range(0))
+
+
 @dataclass(frozen=True)
 class _Catalogue:
     """Templates and phrases in numbers. A word is its place in ``words``, and a token its place in ``pairs``."""
@@ -186,7 +203,8 @@ def _rate(templates: Sequence[Template], catalogue: _Catalogue, needed: list[int
     """The ``matches`` of one text. Sites take their words in order of merit, and those of equal merit share them.
 
     A site counts if it has enough tokens on words that its family has not taken yet. A match whose tokens are
-    scattered comes after all sites, and counts only if none of its words is taken.
+    scattered comes after all sites, and counts only if none of its words is taken. A match states its template's
+    version only if a site that counts has it.
     """
     claims = []
     for number, match in enumerate(text["found"]):
@@ -200,16 +218,20 @@ def _rate(templates: Sequence[Template], catalogue: _Catalogue, needed: list[int
             if (overlap := len(set(site.values()))) >= needed[own]:
                 claims.append(((overlap / len(wanted), overlap, containment), number, family, site, needed[own]))
 
-    taken, best = defaultdict(dict), set()
+    taken, counted = defaultdict(dict), defaultdict(set)
     for merit, number, family, site, enough in sorted(claims, key=lambda claim: claim[0], reverse=True):
         free = {place: token for place, token in site.items() if taken[family].get(place, merit) == merit}
         if free == site or (enough and len(set(free.values())) >= enough):
             taken[family].update(dict.fromkeys(free, merit))
-            best.add(number)
-    return sorted(
-        (match["block"] * catalogue.stride, templates[match["template"]].label, match["containment"], number in best)
-        for number, match in enumerate(text["found"])
-    )
+            counted[number].update(site.values() if enough else ())
+
+    def rated(number: int, match: dict) -> tuple:
+        template, wording = templates[match["template"]], catalogue.wordings[match["template"]]
+        version, is_best = {wording[place] for place in _version_places(template)}, number in counted
+        stated = (template.label if version <= counted[number] else template.name) if is_best else None
+        return match["block"] * catalogue.stride, template.label, match["containment"], is_best, stated
+
+    return sorted(itertools.starmap(rated, enumerate(text["found"])))
 
 
 def scan_licenses(
@@ -226,7 +248,8 @@ def scan_licenses(
     - ``phrases``: the ``word`` and ``label`` of every place at which a phrase stands word for word.
     - ``matches``: every block (by its ``first_word``) that has ``percent`` or more of a template's tokens, with the
       ``label``, that ``containment``, and whether it ``is_best`` of its family on the words where it stands.
-    - ``labels``: those of the phrases and the best matches, sorted.
+      A best match has a ``stated_label``, which lacks the version if the text has another or none.
+    - ``labels``: those of the phrases and the stated ones, sorted.
     - ``score``: 1 with a phrase, else the greatest containment of a match, else 0, as for a null or empty text.
 
     Rows without an id are left out, a repeated id counts once, other columns are not read, and no rows give none.
@@ -238,14 +261,14 @@ def scan_licenses(
     needed = [-(-percent * len(own) // 100) for own in catalogue.sets]
     contained = _contained(scanned.select("doc_id", F.inline("blocks")), catalogue, needed)
 
-    @F.arrow_udf(_MATCHES)
+    @F.arrow_udf(from_arrow_type(_MATCHES))
     def rate(texts: pa.Array) -> pa.Array:
         rated = [_rate(templates, catalogue, needed, text) if text else [] for text in texts.to_pylist()]
-        return pa.array(rated, pa.list_(_MATCH))
+        return pa.array(rated, _MATCHES)
 
     found = contained.groupBy("doc_id").agg(F.collect_list(F.struct("block", "template", "containment")).alias("found"))
     matches = rate(F.when(F.col("found").isNotNull(), F.struct("found", "places", "sequence")))
     filled = scanned.join(found, "doc_id", "left").select("doc_id", "n_words", "phrases", matches.alias("matches"))
-    labels = F.concat("phrases.label", F.filter("matches", lambda match: match["is_best"])["label"])
+    labels = F.concat("phrases.label", F.array_compact("matches.stated_label"))
     score = F.greatest(F.signum(F.size("phrases")), F.array_max("matches.containment"))
     return filled.withColumns({"labels": F.sort_array(F.array_distinct(labels)), "score": score})

@@ -88,6 +88,19 @@ def test_a_reworded_notice_counts_beside_an_exact_one_but_stray_words_do_not(spa
     assert [rows[doc_id]["labels"] for doc_id in texts] == [["gpl-3", "lgpl-2.1"], ["apache-2", "lgpl-2.1"]]
 
 
+def test_a_version_is_named_only_if_the_text_has_it(spark):
+    grant = next(template.text for template in TEMPLATES if template.label == "gpl-2" and "later" in template.text)
+    expected = {
+        "under the GNU General Public License, version 1": ["gpl"],
+        "under the GNU Lesser General Public License, version 2": ["lgpl"],
+        "under the GNU General Public License. This is the manual of version 3": ["gpl"],
+        grant.replace("version 2", "version 1"): ["gpl"],
+        grant: ["gpl-2"],
+    }
+    rows = by_id(scan_licenses(untidy(spark, dict(enumerate(expected)))))
+    assert [rows[doc_id]["labels"] for doc_id in range(len(expected))] == list(expected.values())
+
+
 def test_a_template_needs_two_words(spark):
     with pytest.raises(ValueError, match="two words"):
         scan_licenses(untidy(spark, {}), [Template("mit", "mit", "MIT")])
