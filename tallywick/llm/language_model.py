@@ -6,34 +6,32 @@ Both read a text as its words, which lie between ASCII white space and have A-Z
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywick.llm.arrays import NOT_SPACE, Words, eight_bytes_at, list_array, ranges, unpack
+from tallywick.llm.arrays import Words, eight_bytes_at, list_array, ranges, unpack
 from tallywick.llm.corpus import texts_of
-from tallywick.llm.tallies import count_keys, sum_weights
-from tallywick.sources.scratch import snapshot
+from tallywick.llm.tallies import KeyModel, sum_weights
+from tallywick.sources.scratch import Snapshot, snapshot
 
 # A context and its next byte are packed into one key, which leaves room for six bytes of context.
 MAX_ORDER = 6
 _ALPHABET = 256
+_BITS_PER_BYTE = "-score / log10(2) / n_bytes AS bits_per_byte"
 
 
-def _byte_grams(order: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _byte_grams(order: int, words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Each coded byte with the ``order`` before it, the oldest lowest. Line feeds stand for the start and the end."""
-    words = Words.split(pc.ascii_lower(texts), NOT_SPACE)
     spaced = pc.binary_join(list_array(words.strings(), words.offsets), " ")
     data, borders = unpack(pc.binary_join_element_wise("\n" * order, spaced, "\n", ""))
-    overhanging = ranges(borders[1:] - order, np.full(len(texts), order))
+    overhanging = ranges(borders[1:] - order, np.full(len(spaced), order))
     grams = np.delete(eight_bytes_at(data) & (_ALPHABET ** (order + 1) - 1), overhanging)
     return grams.view(np.int64), borders - order * np.arange(len(borders))
 
 
-def _word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _word_keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """A 62-bit hash of each word, and 0 for the end."""
-    words = Words.split(pc.ascii_lower(texts), NOT_SPACE)
     keys = np.insert((words.hashes() >> 2).view(np.int64), words.offsets[1:], 0)
     return keys, words.offsets + np.arange(len(words.offsets))
 
@@ -72,8 +70,34 @@ def _trie_level(grams: DataFrame, order: int) -> DataFrame:
     return level.select(*grams.columns, "total", "kinds", F.when(~is_seen, after_escape).alias("after_escape"))
 
 
-def _marked_texts(docs: DataFrame, is_training: Column) -> DataFrame:
-    return texts_of(docs).withColumn("is_counted", is_training.eqNullSafe(True))
+def _ppm(order: int) -> KeyModel:
+    if not 0 <= order <= MAX_ORDER:
+        raise ValueError(f"the order must be from 0 to {MAX_ORDER}, not {order}")
+
+    def weigh(counts: Snapshot) -> Snapshot:
+        log_probability = _log_coded(F.col("count"), F.col("total"), F.col("kinds"), F.col("after_escape"))
+        return snapshot(_trie_level(counts.rows, order).select("key", "uses", log_probability.alias("score")))
+
+    return KeyModel("n_bytes", partial(_byte_grams, order), weigh)
+
+
+class _Unigrams:
+    """Add-one word unigrams. The number of training tokens is known once the model has weighed its counts."""
+
+    def __init__(self) -> None:
+        self.model, self._n_tokens = KeyModel("n_tokens", _word_keys, self._weigh), 0
+
+    def _weigh(self, counts: Snapshot) -> Snapshot:
+        self._n_tokens, n_kinds = counts.rows.selectExpr("nvl(sum(count), 0)", "count_if(count > 0)").first()
+        score = F.log10((F.col("count") + 1) / (self._n_tokens + n_kinds + 1))
+        return counts.select("key", "uses", score.alias("base_score"), F.signum("count").alias("known"))
+
+    def sizes(self) -> list[str]:
+        return ["n_tokens", "bigint(known) AS n_known", f"bigint({self._n_tokens}) AS train_tokens"]
+
+
+def _scored(docs: DataFrame, is_training: Column, *models: KeyModel) -> DataFrame:
+    return sum_weights(texts_of(docs).withColumn("is_counted", is_training.eqNullSafe(True)), models)
 
 
 def ppm_scores(docs: DataFrame, is_training: Column, order: int = 5) -> DataFrame:
@@ -87,15 +111,7 @@ def ppm_scores(docs: DataFrame, is_training: Column, order: int = 5) -> DataFram
 
     Rows without an id are left out, a repeated id counts once, other columns are not read, and no rows give none.
     """
-    if not 0 <= order <= MAX_ORDER:
-        raise ValueError(f"the order must be from 0 to {MAX_ORDER}, not {order}")
-    texts, extract = _marked_texts(docs, is_training), partial(_byte_grams, order)
-    edges = _trie_level(snapshot(count_keys(texts, extract)).rows, order)
-    log_probability = _log_coded(F.col("count"), F.col("total"), F.col("kinds"), F.col("after_escape"))
-    model = snapshot(edges.select("key", "uses", log_probability.alias("score")))
-    return sum_weights(texts, extract, model, ["score"]).selectExpr(
-        "doc_id", "n_keys AS n_bytes", "score", "-score / log10(2) / n_keys AS bits_per_byte"
-    )
+    return _scored(docs, is_training, _ppm(order)).selectExpr("doc_id", "n_bytes", "score", _BITS_PER_BYTE)
 
 
 def unigram_scores(docs: DataFrame, is_training: Column) -> DataFrame:
@@ -104,11 +120,12 @@ def unigram_scores(docs: DataFrame, is_training: Column) -> DataFrame:
     The end is a token, so a null or empty text has one. ``score`` sums log10((c + 1) / (N + V + 1)), where training
     saw the token c times among N tokens of V kinds. A token is known if c > 0.
     """
-    texts = _marked_texts(docs, is_training)
-    counts = snapshot(count_keys(texts, _word_keys), tokens=F.sum("count"), kinds=F.count_if(F.col("count") > 0))
-    n_tokens, n_kinds = counts.measures["tokens"] or 0, counts.measures["kinds"]
-    score = F.log10((F.col("count") + 1) / (n_tokens + n_kinds + 1))
-    model = counts.select("key", "uses", score.alias("score"), F.signum("count").alias("known"))
-    return sum_weights(texts, _word_keys, model, ["score", "known"]).selectExpr(
-        "doc_id", "n_keys AS n_tokens", "bigint(known) AS n_known", f"bigint({n_tokens}) AS train_tokens", "score"
-    )
+    words = _Unigrams()
+    return _scored(docs, is_training, words.model).selectExpr("doc_id", *words.sizes(), "base_score AS score")
+
+
+def ppm_and_unigram_scores(docs: DataFrame, is_training: Column, order: int = 5) -> DataFrame:
+    """Both kinds of scores from the two passes that either needs. That of the unigrams is called ``base_score``."""
+    words = _Unigrams()
+    scored = _scored(docs, is_training, words.model, _ppm(order))
+    return scored.selectExpr("doc_id", *words.sizes(), "base_score", "score", "n_bytes", _BITS_PER_BYTE)

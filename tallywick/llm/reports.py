@@ -7,7 +7,7 @@ from tallywick.llm.corpus import in_fold, read_corpus_table, texts_of
 from tallywick.llm.decontamination import find_contamination
 from tallywick.llm.jaccard_join import near_duplicate_components
 from tallywick.llm.language_id import fit_language_model
-from tallywick.llm.language_model import ppm_scores, unigram_scores
+from tallywick.llm.language_model import ppm_and_unigram_scores
 from tallywick.llm.licenses import scan_licenses
 from tallywick.llm.line_dedup import dedup_lines
 from tallywick.llm.neighbours import ProjectionIndex
@@ -79,12 +79,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's log10 probability under PPM and under word unigrams, with a seventh held out of training."""
-    docs, held_out = _documents(spark, data_dir), in_fold(7, 2)
-    base = unigram_scores(docs, ~held_out).withColumnRenamed("score", "base_score")
-    both = base.join(ppm_scores(docs, ~held_out), "doc_id").withColumn("held_out", held_out)
-    return both.select(
-        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes", "bits_per_byte"
-    )
+    held_out = in_fold(7, 2)
+    scores = ppm_and_unigram_scores(_documents(spark, data_dir), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,21 +3,23 @@
 The table of keys grows with the corpus and stays distributed. Only its most used rows are copied to the tasks.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.llm.arrays import list_array, run_offsets, text_slices
+from tallywick.llm.arrays import NOT_SPACE, Words, list_array, run_offsets, text_slices
 from tallywick.llm.corpus import most_frequent
 from tallywick.sources.scratch import Snapshot, snapshot
 
 # Gives the keys of some texts, flat and with offsets. Keys are from 0 to below 2**62, and every text has some.
-Extractor = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+Extractor = Callable[[Words], tuple[np.ndarray, np.ndarray]]
 
 # A task merges its counts when it holds this many, and sends them on if over half of them remain.
 HELD_KEYS = 1_500_000
@@ -33,53 +35,88 @@ def _merged(tallies: list[np.ndarray]) -> np.ndarray:
     return np.vstack([rows[0, firsts], np.add.reduceat(rows[1:], firsts, axis=1)])
 
 
-def _tally(extract: Extractor, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def as_batches(rows: np.ndarray) -> list[pa.RecordBatch]:
-        return pa.table(list(rows), ["key", "count", "uses"]).to_batches(100_000)
-
-    held = []
-    for part in text_slices(batches):
-        keys, offsets = extract(part["text"])
-        is_counted = np.repeat(part["is_counted"].to_numpy(zero_copy_only=False), np.diff(offsets))
-        flagged, uses = np.unique(keys << 1 | is_counted, return_counts=True)
-        held.append(np.stack([flagged >> 1, uses * (flagged & 1), uses]))
-        if sum(tally.shape[1] for tally in held) > HELD_KEYS:
-            held = [_merged(held)]
-            if held[0].shape[1] > HELD_KEYS / 2:
-                yield from as_batches(held.pop())
-    if held:
-        yield from as_batches(_merged(held))
-
-
-def count_keys(texts: DataFrame, extract: Extractor) -> DataFrame:
-    """``(key, count, uses)`` from ``(text, is_counted)``: the occurrences in the counted texts, and in all."""
-    schema = "key bigint, count bigint, uses bigint"
-    tallies = texts.select("text", "is_counted").mapInArrow(partial(_tally, extract), schema)
-    # Tasks have merged their counts, so Spark need not try again before the shuffle.
-    return tallies.repartition("key").groupBy("key").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses"))
+@dataclass(frozen=True)
+class KeyModel:
+    """A model that scores a text by its keys. The number of those becomes the column named ``length``.
+
+    ``weigh`` turns the stored ``(key, count, uses)``, the occurrences in the counted texts and in all, into ``key``,
+    ``uses`` and one or more double weights.
+    """
+
+    length: str
+    extract: Extractor
+    weigh: Callable[[Snapshot], Snapshot]
 
 
-def _sum_copied(extract: Extractor, copied: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    index = pd.Index(copied["key"].to_numpy())
-    weights = {name: np.append(copied[name].to_numpy(), 0.0) for name in copied.column_names[1:]}
-    for part in text_slices(batches):
-        keys, offsets = extract(part["text"])
-        places = index.get_indexer(keys)
-        missing = np.flatnonzero(places < 0)
-        sums = {name: np.add.reduceat(values[places], offsets[:-1]) for name, values in weights.items()}
-        others = list_array(keys[missing], np.searchsorted(missing, offsets))
-        yield pa.record_batch({"doc_id": part["doc_id"], "n_keys": np.diff(offsets), "others": others, **sums})
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    return ((part, Words.split(pc.ascii_lower(part["text"]), NOT_SPACE)) for part in text_slices(batches))
 
 
-def sum_weights(texts: DataFrame, extract: Extractor, table: Snapshot, weights: list[str]) -> DataFrame:
-    """``(doc_id, n_keys, *weights)``: each weight summed over a text's keys.
+def _tally(extractors: list[Extractor], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def as_batches(model: int, rows: np.ndarray) -> list[pa.RecordBatch]:
+        columns = [np.full(rows.shape[1], model, np.int8), *rows]
+        return pa.table(columns, ["model", "key", "count", "uses"]).to_batches(100_000)
 
-    ``table`` has ``key``, ``uses`` and the double ``weights`` for every key of the texts. Keys that are
-    not among the ``COPIED_KEYS`` most used are joined, and for that very reason none of them is hot.
+    tallies = [[] for _ in extractors]
+    for part, words in _split(batches):
+        for model, held in enumerate(tallies):
+            keys, offsets = extractors[model](words)
+            is_counted = np.repeat(part["is_counted"].to_numpy(zero_copy_only=False), np.diff(offsets))
+            flagged, uses = np.unique(keys << 1 | is_counted, return_counts=True)
+            held.append(np.stack([flagged >> 1, uses * (flagged & 1), uses]))
+            if sum(tally.shape[1] for tally in held) > HELD_KEYS:
+                held.append(_merged(held))
+                if held[0].shape[1] > HELD_KEYS / 2:
+                    yield from as_batches(model, held.pop())
+    for model, held in enumerate(tallies):
+        if held:
+            yield from as_batches(model, _merged(held))
+
+
+def _count_keys(texts: DataFrame, extractors: list[Extractor]) -> list[Snapshot]:
+    """``(key, count, uses)`` for each extractor, from one pass."""
+    schema = "model tinyint, key bigint, count bigint, uses bigint"
+    tallies = texts.select("text", "is_counted").mapInArrow(partial(_tally, extractors), schema)
+    # Tasks have merged their counts, so Spark need not try again before the shuffle.
+    grouped = tallies.repartition("key").groupBy("model", "key")
+    counts = snapshot(grouped.agg(F.sum("count").alias("count"), F.sum("uses").alias("uses")))
+    return [replace(counts, rows=counts.rows.where(f"model = {n}").drop("model")) for n in range(len(extractors))]
+
+
+def _sum_copied(
+    models: list[tuple[str, Extractor, pa.Table]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    indexes = [pd.Index(copied["key"].to_numpy()) for _, _, copied in models]
+    weights = {name: np.append(own[name].to_numpy(), 0.0) for _, _, own in models for name in own.column_names[1:]}
+    for part, words in _split(batches):
+        columns = {"doc_id": part["doc_id"]}
+        for (length, extract, copied), index in zip(models, indexes, strict=True):
+            keys, offsets = extract(words)
+            places = index.get_indexer(keys)
+            missing = np.flatnonzero(places < 0)
+            columns[f"{length}_others"] = list_array(keys[missing], np.searchsorted(missing, offsets))
+            columns[length] = np.diff(offsets)
+            columns |= {name: np.add.reduceat(weights[name][places], offsets[:-1]) for name in copied.column_names[1:]}
+        yield pa.record_batch(columns)
+
+
+def sum_weights(texts: DataFrame, models: Sequence[KeyModel]) -> DataFrame:
+    """For each of ``(doc_id, text, is_counted)``, every model's number of keys and its weights summed over them.
+
+    The texts are read twice, however many models there are. Keys that are not among a model's ``COPIED_KEYS`` most used
+    are joined, and for that very reason none of them is hot.
     """
-    copied = most_frequent(table.select("key", "uses", *weights), "uses", COPIED_KEYS).drop_columns("uses")
-    schema = ", ".join(["doc_id bigint, n_keys bigint, others array<bigint>", *(f"{name} double" for name in weights)])
-    begun = snapshot(texts.select("doc_id", "text").mapInArrow(partial(_sum_copied, extract, copied), schema)).rows
-    others = begun.select("doc_id", F.explode("others").alias("key")).join(table.rows, "key")
-    parts = begun.drop("others").union(others.select("doc_id", F.lit(0), *weights))
-    return parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in ["n_keys", *weights]))
+    counts, tables, copies, fields = _count_keys(texts, [model.extract for model in models]), {}, [], ["doc_id bigint"]
+    for model, own in zip(models, counts, strict=True):
+        table = tables[f"{model.length}_others"] = model.weigh(own)
+        copied = most_frequent(table, "uses", COPIED_KEYS).drop_columns("uses")
+        copies.append((model.length, model.extract, copied))
+        fields += [f"{model.length}_others array<bigint>", f"{model.length} bigint"]
+        fields += [f"{name} double" for name in copied.column_names[1:]]
+    begun = snapshot(texts.select("doc_id", "text").mapInArrow(partial(_sum_copied, copies), ", ".join(fields))).rows
+
+    parts = begun.drop(*tables)
+    for others, table in tables.items():
+        joined = begun.select("doc_id", F.explode(others).alias("key")).join(table.rows, "key")
+        parts = parts.unionByName(joined.drop("key", "uses"), allowMissingColumns=True)
+    return parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
