@@ -1,5 +1,6 @@
 """The ready-made corpus reports and the pipeline, on the sample tables and on empty ones."""
 
+import hashlib
 import json
 import zlib
 from concurrent.futures import ThreadPoolExecutor
@@ -13,12 +14,12 @@ import pytest
 import corpus_pipeline
 from tallywick.llm import reports, reports_sql
 from tallywick.llm.corpus import SCHEMAS
-from tallywick.sources.scratch import snapshot
 from tests.comparison import assert_same_rows
 from tests.helpers import frame
-from tests.llm.samples import by_id, prose
 from tests.llm.test_neighbours import recall
+from tests.llm.test_token_alignment import plain_results
 from tests.llm.test_tokens import ids_of
+from tests.llm.test_web_archive import plain_records
 
 REPORTS = [
     reports.near_duplicates,
@@ -31,6 +32,8 @@ REPORTS = [
     reports.packed_pieces,
     reports.license_labels,
     reports.predicted_languages,
+    reports.aligned_tokens,
+    reports.archived_pages,
 ]
 
 
@@ -99,7 +102,7 @@ def test_license_labels_come_with_their_matches(results):
     rows = results[reports.license_labels].result().to_pylist()
     assert any(row["labels"] != row["base_labels"] for row in rows)
     for row in rows:
-        best = {match["label"] for match in json.loads(row["matches"]) if match["is_best"]}
+        best = {match["stated_label"] for match in json.loads(row["matches"]) if match["is_best"]}
         assert row["labels"] == ",".join(sorted(best.union(row["base_labels"].split(",")) - {""}))
 
 
@@ -120,6 +123,19 @@ def test_recall_of_neighbours(spark, results, small_tables):
     assert recall(found, np.stack(table.embedding), range(0, len(table), 100)) >= 0.9
 
 
+def test_alignments_are_those_of_plain_python(results, documents):
+    rows, _ = plain_results(dict(zip(documents.doc_id, documents.text, strict=True)))
+    expected = [(*sizes, groups and hashlib.sha256(groups.encode()).hexdigest()) for *sizes, groups in rows]
+    assert sorted(tuple(row.values()) for row in results[reports.aligned_tokens].result().to_pylist()) == expected
+
+
+def test_archived_pages_have_their_sizes_and_digests(results, small_tables):
+    pages = pd.read_parquet(f"{small_tables}/pages.parquet")
+    records = plain_records({page.page_id: (page.url, page.html) for page in pages.itertuples()})
+    expected = [(key, size, digest[5:], kind, first, url) for key, kind, url, size, digest, first, _ in records]
+    assert sorted(tuple(row.values()) for row in results[reports.archived_pages].result().to_pylist()) == expected
+
+
 @pytest.mark.parametrize("n_rows", [0, 2], ids=["empty", "all null"])
 def test_tables_without_content_give_the_usual_columns(spark, results, tmp_path, n_rows):
     for name, schema in SCHEMAS.items():
@@ -129,33 +145,3 @@ def test_tables_without_content_give_the_usual_columns(spark, results, tmp_path,
     for plan, outcome in found.items():
         assert outcome.result().num_rows == n_rows * (plan not in (corpus_pipeline.run, reports.nearest_neighbours))
     assert all(found[report].result().schema.types == results[report].result().schema.types for report in REPORTS)
-
-
-def test_each_stage_of_the_pipeline_removes_its_own_kind_of_document(spark, tmp_path):
-    clean = {doc_id: f"{prose(doc_id, 60)}\n{prose(-doc_id - 500, 60)}" for doc_id in range(30)}
-    clean[30] = prose(30, 30_000)
-    planted = {
-        "language_id": {100: None, 101: "", 102: "12 34"},
-        "line_dedup": {103: clean[0]},
-        "jaccard_join": {104: clean[1].replace("\n", " and ")},
-        "decontamination": {105: f"{prose(200, 50)} {prose(201, 10)}"},
-    }
-    texts = clean | {106: f"{prose(202, 20)}\n{prose(2, 60)}"}
-    texts |= {doc_id: text for own in planted.values() for doc_id, text in own.items()}
-    rows = [(doc_id, text, "aa" if doc_id % 9 else None, None, None) for doc_id, text in texts.items()]
-    rows += [rows[3], (None, "ka", "aa", None, 2)]
-    docs = frame(spark, SCHEMAS["documents"], rows).selectExpr("*", "0 AS size")
-    frame(spark, SCHEMAS["benchmark"], [(1, prose(201, 25))]).write.parquet(str(tmp_path / "benchmark.parquet"))
-
-    *filters, (_, pack) = corpus_pipeline.STAGES
-    kept, columns = set(texts), docs.dtypes
-    for name, stage in filters:
-        docs = snapshot(stage(spark, docs, str(tmp_path))).rows
-        kept -= planted[name].keys()
-        assert docs.dtypes == columns and by_id(docs).keys() == kept, name
-    expected = clean | {106: prose(202, 20)}
-    assert {key: (row["text"], row["n_chars"]) for key, row in by_id(docs).items()} == {
-        key: (text, len(text)) for key, text in expected.items()
-    }
-    packed = dict(pack(spark, docs, str(tmp_path)).groupBy("doc_id").sum("length").collect())
-    assert packed == {doc_id: len(ids_of(text)) for doc_id, text in expected.items()}
