@@ -6,6 +6,7 @@ tasks, and of the quadratically many faint paths through it only those are forme
 """
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tallywick.operators.joins import lookup, task_count
 from tallywick.operators.matrix.exact_sums import sum_plainly
 from tallywick.operators.matrix.product import masked_products, partial_products
 from tallywick.operators.matrix.solvers import NotConvergedError
-from tallywick.sources.scratch import Snapshot, snapshot
+from tallywick.sources.scratch import Snapshot, keep_only, snapshot
 
 # A flow with this share of its row's strongest is never pruned.
 PEAK_SHARE = 0.25
@@ -133,7 +134,7 @@ def markov_clusters(
     state = _first_transitions(edges, min_share)
     for _ in range(max_iterations):
         with state as before:
-            state = _advance(before, inflation, min_share)
+            state = keep_only(partial(_advance, before, inflation, min_share))
         if state.measures["pattern"] == before.measures["pattern"] and not state.measures["n_unsettled"]:
             labels = state.rows.groupBy(F.col("i").alias("node")).agg(F.expr("min(targets[0].j) AS label"))
             return name_groups(labels, "cluster")

@@ -101,23 +101,16 @@ def _copy_to_partners(tiles: Snapshot) -> tuple[DataFrame, int]:
     return lookup(sent, lots, [*layer, "lot"]).withColumn("partner", F.explode("partners")), tasks
 
 
-def multiply_blocked(
-    left: DataFrame, right: DataFrame, tile_side: int | None = None, spans: list[TermSpan] | None = None
-) -> DataFrame:
-    """The product of two matrices with dense regions. The tiling never changes which cells come out.
+def tile_side_for(n_cells: int) -> int:
+    """Tiles grow with the operands, as larger tiles are copied less often."""
+    return min(max(math.isqrt(n_cells) // 6, MIN_TILE_SIDE), MAX_TILE_SIDE)
 
-    A tile is sent only to the tiles of the other operand that exist, so empty regions cost nothing. By
-    default tiles grow with the operands, as larger tiles are copied less often. Both are read more than once.
-    ``spans`` are those of the two operands, for callers that have measured them.
-    """
-    if tile_side is not None and not 1 <= tile_side <= MAX_TILE_SIDE:
-        raise ValueError(f"a tile's side must be from 1 to {MAX_TILE_SIDE}, not {tile_side}")
+
+def _partial_sums(left: DataFrame, right: DataFrame, side: int, rounds: bool) -> DataFrame:
+    """The results of :func:`_sum_of_products` for all tiles that meet."""
     both = left.selectExpr("true AS is_left", "i AS edge", "j AS k", "v").union(
         right.selectExpr("false", "j", "i", "v")
     )
-    spans = spans or TermSpan.of(left, right)
-    n_cells, rounds = sum(span.count for span in spans), TermSpan.times(*spans).rounds
-    side = tile_side or min(max(math.isqrt(n_cells) // 6, MIN_TILE_SIDE), MAX_TILE_SIDE)
     tiles = snapshot(_pack_tiles(both, side), mean_cells=F.expr("nvl(avg(size(v)), 0)"))
     copies, tasks = _copy_to_partners(tiles)
     routed = copies.selectExpr(
@@ -132,8 +125,29 @@ def multiply_blocked(
     key = ["first_i", "first_j", "first_layer"]
     groups = routed.repartition(tasks, *key).groupBy(*key)
     schema = "i bigint, j bigint, v double" + (", magnitude double" if rounds else "")
-    sums = groups.applyInArrow(lambda group: _sum_of_products(group, side, rounds), schema)
-    return sum_carefully(sums, TILES_PER_SUM * side, left, right) if rounds else sum_plainly(sums)
+    return groups.applyInArrow(lambda group: _sum_of_products(group, side, rounds), schema)
+
+
+def multiply_rounded(left: DataFrame, right: DataFrame, tile_side: int) -> DataFrame:
+    """The tiled product as BLAS rounds it, for iterations to which a residue in place of a 0 does not matter."""
+    return sum_plainly(_partial_sums(left, right, tile_side, rounds=False))
+
+
+def multiply_blocked(
+    left: DataFrame, right: DataFrame, tile_side: int | None = None, spans: list[TermSpan] | None = None
+) -> DataFrame:
+    """The product of two matrices with dense regions. The tiling never changes which cells come out.
+
+    A tile is sent only to the tiles of the other operand that exist, so empty regions cost nothing. Both operands are
+    read more than once. ``spans`` are theirs, for callers that have measured them.
+    """
+    if tile_side is not None and not 1 <= tile_side <= MAX_TILE_SIDE:
+        raise ValueError(f"a tile's side must be from 1 to {MAX_TILE_SIDE}, not {tile_side}")
+    spans = spans or TermSpan.of(left, right)
+    side = tile_side or tile_side_for(sum(span.count for span in spans))
+    if not TermSpan.times(*spans).rounds:
+        return multiply_rounded(left, right, side)
+    return sum_carefully(_partial_sums(left, right, side, rounds=True), TILES_PER_SUM * side, left, right)
 
 
 def require_multipliable(left_shape: tuple[int, int], right_shape: tuple[int, int]) -> None:

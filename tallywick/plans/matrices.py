@@ -10,6 +10,7 @@ from tallywick.operators.joins import lookup
 from tallywick.operators.matrix import audit, cells, generate, product, regression, similarity, sketches, svd
 from tallywick.operators.matrix.blocked import multiply_blocked
 from tallywick.operators.matrix.factorization import LowRankModel
+from tallywick.operators.matrix.pseudoinverse import pseudoinverse
 from tallywick.operators.matrix.qr import qr_factors
 from tallywick.operators.matrix.sampled_product import approximate_product
 from tallywick.operators.matrix.solvers import solve_dominant
@@ -171,6 +172,11 @@ def tall_matrix_qr(spark: SparkSession, data_dir: str) -> DataFrame:
     return qr_factors(_matrix(spark, data_dir, "tall"))
 
 
+def matrix_pseudoinverse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pseudo-inverse of ``p``, which need be neither square nor of full rank."""
+    return pseudoinverse(_matrix(spark, data_dir, "p"))
+
+
 def least_squares_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model, with an intercept, that best predicts ``target`` from ``tall``."""
     labels = cells.row_sums(_matrix(spark, data_dir, "target"))

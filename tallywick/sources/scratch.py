@@ -6,7 +6,7 @@ application's tables lie in one new subfolder, which goes away when the applicat
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
@@ -141,3 +141,12 @@ def snapshot(rows: DataFrame, **measures: Column) -> Snapshot:
     measured = write_measured(rows, folder.path, "errorifexists", n_rows=F.count("*"), **measures)
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     return Snapshot(stored, measured["n_rows"], measured, folder)
+
+
+def keep_only(step: Callable[[], Snapshot]) -> Snapshot:
+    """Run a step that stores several tables, and free all but the new one that it returns."""
+    with scratch_scope():
+        result = step()
+        _scope.get().remove(result.folder)
+    _scope.get([]).append(result.folder)
+    return result
