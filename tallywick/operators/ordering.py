@@ -1,6 +1,6 @@
-"""Total order, row numbering and top-k without gathering rows in one task."""
+"""Total order, row numbering, running aggregates and top-k without gathering rows in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +43,24 @@ def with_position(rows: DataFrame, order: Keys, name: str, first: int = 0) -> Da
     return ranged.join(F.broadcast(offsets), "_range").select(*rows.columns, position.alias(name))
 
 
+def with_running(
+    rows: DataFrame, group: Sequence[str], order: Keys, aggregate: Callable[[str], Column], value: str, name: str
+) -> DataFrame:
+    """Add the sum, least or greatest ``value`` of a group's rows up to and including each, as column ``name``.
+
+    A group of any size is cut into ranges of its ``order``, which must be total. Each range is led by one extra row
+    that stands for all ranges before it. The rows are read twice.
+    """
+    ranged = snapshot(split_into_ranges(rows, [*group, *order]).withColumn("_range", F.spark_partition_id())).rows
+    totals = ranged.groupBy(*group, "_range").agg(aggregate(value).alias(name))
+    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    leads = totals.withColumns({name: aggregate(name).over(earlier), "_leads": F.lit(True)}).dropna(subset=name)
+    led = ranged.withColumn(name, F.col(value)).unionByName(leads, allowMissingColumns=True)
+    within = Window.partitionBy(*group, "_range").orderBy(F.desc("_leads"), *order)
+    running = led.withColumn(name, aggregate(name).over(within.rowsBetween(Window.unboundedPreceding, 0)))
+    return running.where("_leads IS NULL").select(*rows.columns, name)
+
+
 def top_per_group(rows: DataFrame, group: Keys, order: Keys, limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 as ``place``.
 

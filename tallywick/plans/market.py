@@ -7,8 +7,10 @@ from tallywick.jobs import candle_tables
 from tallywick.operators.market import audit, candles, forecasts, indicators, returns, saved_runs, trades
 from tallywick.operators.market import range_candles as by_range
 from tallywick.operators.market import volume_candles as by_volume
+from tallywick.operators.market import volume_profile as by_price
 from tallywick.operators.market.backtest import breakout_positions
 from tallywick.operators.market.correlation import return_correlations
+from tallywick.operators.market.futures import continuous_candles
 from tallywick.operators.market.gaps import gap_filled_candles
 from tallywick.operators.market.market_index import index_candles
 from tallywick.operators.market.shapes import cluster_shapes
@@ -222,6 +224,16 @@ def price_spike_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.price_spikes(_session(spark, data_dir), tolerance=0.05)
 
 
+def volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's daily volume by price, with the busiest price and the prices around it that hold 70%."""
+    return by_price.volume_profile(_session(spark, data_dir))
+
+
+def continuous_futures_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly candles that follow each future's most traded expiry, adjusted backwards at every roll."""
+    return continuous_candles(_session(spark, data_dir))
+
+
 def trade_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account of every row of the feed: repeated, unusable, outside the session, used or late."""
     return audit.audit_feed(_feed(spark, data_dir))

@@ -330,3 +330,44 @@ MARKET_INDEX_CANDLES = f"""
     )
     SELECT time_bucket(INTERVAL '1 minute', ts) AS start, {_PRICES}, count(*) AS n_trades, max(members) AS n_members
     FROM valued GROUP BY 1"""
+
+VOLUME_PROFILE = f"""
+    WITH RECURSIVE levels AS (
+        SELECT *, row_number() OVER (PARTITION BY symbol, trade_date ORDER BY price) AS n FROM (
+            SELECT symbol, ts::DATE AS trade_date, if(price = 0, 0, price) AS price, sum(volume)::BIGINT AS volume
+            FROM ({SESSION_DEALS} AND volume > 0) GROUP BY 1, 2, 3)
+    ), walk AS (
+        SELECT symbol, trade_date, list(volume ORDER BY n) AS volumes, sum(volume) AS total,
+            first(n ORDER BY volume DESC, n) AS peak, peak AS low, peak AS high, max(volume)::HUGEINT AS taken
+        FROM levels GROUP BY 1, 2
+        UNION ALL
+        SELECT symbol, trade_date, volumes, total, peak, if(rises, low, low - 1), if(rises, high + 1, high),
+            taken + volumes[if(rises, high + 1, low - 1)]
+        FROM (SELECT *, coalesce(volumes[high + 1], 0) >= coalesce(volumes[low - 1], 0) AS rises FROM walk)
+        WHERE 10 * taken < 7 * total
+    )
+    SELECT symbol, trade_date, price, volume, n = peak AS is_peak, n BETWEEN low AND high AS in_value_area
+    FROM levels JOIN (FROM walk WHERE 10 * taken >= 7 * total) USING (symbol, trade_date)"""
+
+CONTINUOUS_FUTURES_CANDLES = f"""
+    WITH deals AS (
+        SELECT *, symbol[:-3] AS root, ts::DATE AS day
+        FROM ({SESSION_DEALS} AND regexp_full_match(symbol, '[A-Za-z]+[FGHJKMNQUVXZ][0-9]'))
+    ), expiries AS (
+        SELECT root, day, symbol, sum(greatest(volume, 0)) AS volume, last(price ORDER BY ts, deal_id) AS close
+        FROM deals GROUP BY 1, 2, 3
+    ), schedule AS (
+        SELECT root, day, lag(leader) OVER days AS symbol, lag(leader, 2) OVER days AS former
+        FROM (SELECT root, day, first(symbol ORDER BY volume DESC, symbol) AS leader FROM expiries GROUP BY 1, 2)
+        WINDOW days AS (PARTITION BY root ORDER BY day)
+    ), gaps AS (
+        SELECT s.root, s.day, entered.close - quitted.close AS gap FROM schedule s
+        ASOF JOIN expiries entered ON entered.symbol = s.symbol AND s.day > entered.day
+        ASOF JOIN expiries quitted ON quitted.symbol = s.former AND s.day > quitted.day
+    ), adjusted AS (
+        SELECT *, (SELECT coalesce(sum(gap), 0) FROM gaps WHERE root = s.root AND day > s.day) AS adjustment
+        FROM schedule s
+    )
+    SELECT root, start, c.symbol, open + adjustment AS open, high + adjustment AS high, low + adjustment AS low,
+        close + adjustment AS close, adjustment
+    FROM ({candles_of('1 hour', deals='FROM deals')}) c JOIN adjusted a ON a.symbol = c.symbol AND day = start::DATE"""

@@ -18,6 +18,7 @@ STATEMENTS = {
 # The reports whose joins take another route once a table outgrows a broadcast or a key becomes hot.
 JOINING = [
     "candle_restatement",
+    "continuous_futures_candles",
     "dense_matrix_product",
     "file_keywords",
     "gram_matrix",
@@ -40,6 +41,7 @@ JOINING = [
     "trade_file_audit",
     "triangle_counts",
     "volume_candles",
+    "volume_profile",
     "word_count_merge",
 ]
 
