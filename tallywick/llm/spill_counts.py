@@ -206,6 +206,14 @@ def _dealt(runs: DataFrame, n_lots: int) -> DataFrame:
     return runs.select("*", _lot(n_lots, F.pmod(F.xxhash64("serial"), F.lit(n_lots)))).drop("serial")
 
 
+def _copied(merged: DataFrame, n_lots: int, n_partitions: int) -> DataFrame:
+    """A copy of each partition's run for each of its lots. The copying itself is shared among tasks."""
+    firsts = merged.withColumn("first", F.expr(f"explode(sequence(0, {n_lots - 1}, {FAN_IN}))"))
+    shared = firsts.repartition(n_partitions * math.ceil(n_lots / FAN_IN), "partition", "first")
+    numbered = shared.withColumn("number", F.expr(f"explode(sequence(first, least(first + {FAN_IN}, {n_lots}) - 1))"))
+    return numbered.select("partition", "blocks", _lot(n_lots, F.col("number")))
+
+
 @dataclass(frozen=True)
 class PairCounts:
     """The spilled runs of a corpus, and one merged run for each partition."""
@@ -237,9 +245,8 @@ class PairCounts:
     def by_document(self) -> DataFrame:
         """``(doc_id, n_best, count_sum)``: how many of its occurrences are of best pairs, and their summed counts."""
         n_lots = math.ceil(self.n_spills / RUNS_PER_TASK)
-        numbered = self.merged.withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(n_lots - 1))))
-        copies = numbered.select("partition", "blocks", _lot(n_lots, F.col("number")))
-        both = _dealt(self.runs, n_lots).withColumn("is_spilled", F.lit(True)).unionByName(copies, True)
+        spilled = _dealt(self.runs, n_lots).withColumn("is_spilled", F.lit(True))
+        both = spilled.unionByName(_copied(self.merged, n_lots, self.space.n_partitions), allowMissingColumns=True)
         lots = in_groups(both, self.space.n_partitions * n_lots, "lot", "is_spilled")
         shares = lots.mapInArrow(partial(_contribute, self.space), "doc_id bigint, n_best bigint, count_sum bigint")
         return shares.groupBy("doc_id").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
