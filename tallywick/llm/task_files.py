@@ -7,6 +7,7 @@ executors' environment and not in Spark's settings. Where that is not enough, pa
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -71,11 +72,12 @@ class TaskFolder:
 
     def reader(self, name: str) -> pa.NativeFile:
         """Open a file for reads at any offset."""
-        return self._files().open_input_file(f"{self.path}/{name}")
+        return self._files.open_input_file(f"{self.path}/{name}")
 
     def writer(self, name: str) -> pa.NativeFile:
         """Make a file that takes the bytes as they are, whatever its extension."""
-        return self._files().open_output_stream(f"{self.path}/{name}", compression=None)
+        return self._files.open_output_stream(f"{self.path}/{name}", compression=None)
 
+    @cached_property
     def _files(self) -> FileSystem:
         return self.filesystem or FileSystem.from_uri(self.uri)[0]

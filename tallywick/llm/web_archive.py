@@ -8,7 +8,7 @@ a seek table and a single frame. An archive is a folder of these:
 ``index``
     Parquet of ``INDEX``: for each record id its bundle, its frame, and its offset and length within that frame.
 ``manifest.json``
-    The capture's date and counts, written last.
+    The capture's date, frame size and counts, written last.
 
 Every task attempt writes bundles under names of its own, and only the index rows of the attempt that Spark commits
 name them. So what a lost executor leaves behind is never read.
@@ -156,7 +156,8 @@ def write_web_archive(
         n_revisits=F.count("refers_to"),
         record_bytes=F.expr("nvl(sum(length), 0)"),
     )
-    (location / "manifest.json").write_atomically(json.dumps({"date": capture.date, **counts}))
+    manifest = {"date": capture.date, "frame_bytes": bundling.frame_bytes, **counts}
+    (location / "manifest.json").write_atomically(json.dumps(manifest))
     return WebArchive.open(pages.sparkSession, path, filesystem)
 
 
@@ -205,9 +206,8 @@ class WebArchive:
     def fetch(self, wanted: DataFrame, key: str = "record_id") -> DataFrame:
         """The records whose ``record_id``, or ``page_id``, is in ``wanted``, each once. Only their frames are read."""
         places = join_by_id(self.index, wanted.select(key).distinct(), "semi", key)
-        requests = places.groupBy("bundle", "frame").agg(F.collect_list("offset").alias("offsets"), F.max("offset"))
-        frames = snapshot(requests.toDF("bundle", "frame", "offsets", "reach"), reach=F.expr("nvl(sum(reach), 0)"))
-        return self._decoded(frames.rows.drop("reach"), frames.measures["reach"])
+        frames = snapshot(places.groupBy("bundle", "frame").agg(F.collect_list("offset").alias("offsets")))
+        return self._decoded(frames.rows, frames.n_rows * self.manifest["frame_bytes"])
 
     def pages(self, wanted: DataFrame) -> DataFrame:
         """``(page_id, url, html)`` for the stored ones of ``wanted.page_id``, with revisits followed."""
