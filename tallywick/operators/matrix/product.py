@@ -47,7 +47,7 @@ def multiply(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def multiply_chain(first: DataFrame, second: DataFrame, *more: DataFrame) -> DataFrame:
-    """The product of several matrices, from left to right. Each intermediate product is computed once."""
+    """The product of several matrices, from left to right. Each intermediate product is rounded and stored."""
     product = multiply(first, second)
     for factor in more:
         product = multiply(snapshot(product).rows, factor)

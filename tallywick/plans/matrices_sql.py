@@ -14,14 +14,17 @@ def cells_of(name: str, cells: str = STORED_CELLS) -> str:
 
 
 def _sum(cells: str) -> str:
-    return f"SELECT * FROM (SELECT * EXCLUDE (v), sum(v) AS v FROM ({cells}) GROUP BY ALL) WHERE v != 0"
+    """Sums in whole numbers of any length, which are exact for terms from about 1e-100 to 1e180."""
+    exact = "sum((v * pow(2, 400))::BIGNUM)::VARCHAR::DOUBLE / pow(2, 400)"
+    return f"SELECT * FROM (SELECT * EXCLUDE (v), {exact} AS v FROM ({cells}) GROUP BY ALL) WHERE v != 0"
 
 
-def product_of(left: str, *others: str) -> str:
-    """The product of the matrices that the given statements select."""
+def product_of(*factors: str) -> str:
+    """The product, from left to right, of the matrices that the given statements select."""
+    *others, right = factors
     if not others:
-        return left
-    return _sum(f"SELECT x.i, y.j, x.v * y.v AS v FROM ({left}) x JOIN ({product_of(*others)}) y ON x.j = y.i")
+        return right
+    return _sum(f"SELECT x.i, y.j, x.v * y.v AS v FROM ({product_of(*others)}) x JOIN ({right}) y ON x.j = y.i")
 
 
 def _decimals(places: int) -> str:
@@ -50,7 +53,9 @@ MATRIX_CHAIN_PRODUCT = product_of(
 
 GRAM_MATRIX = product_of(f"SELECT j AS i, i AS j, v FROM ({cells_of('a')})", cells_of("a")) + " AND i <= j"
 
-MATRIX_POWER = product_of(*[cells_of("mesh")] * 5)
+_MESH_SQUARED = product_of(cells_of("mesh"), cells_of("mesh"))
+
+MATRIX_POWER = product_of(_MESH_SQUARED, _MESH_SQUARED, cells_of("mesh"))
 
 MATRIX_PRODUCT_REFRESH = product_of(cells_of("a", CHANGED_MATRICES), cells_of("b", CHANGED_MATRICES))
 

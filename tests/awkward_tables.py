@@ -182,6 +182,20 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     return _write(folder, tables)
 
 
+def write_cancelling_tables(folder: Path) -> str:
+    """Matrices and deltas of tenths, whose sums often cancel although plain addition leaves a residue."""
+    dice, tenths, sent_at = random.Random(2), [0.1, 0.2, -0.1, -0.2], datetime(2019, 11, 4)
+
+    def rows(name, values):
+        return [(name, i, (i + n) % 24, v) for i in range(24) for n, v in enumerate(dice.sample(values, len(values)))]
+
+    ones = [(name, i, j, 1.0) for name, j in [("vec", 0), ("b", 30), ("mesh", 30), ("a", 30)] for i in range(24)]
+    cells = [*rows("a", tenths), *rows("b", tenths), *rows("mesh", tenths), *ones, ("a", 0, 20, 1e-30)]
+    amounts = [(name, i, 0, dv) for name in "ab" for i in range(40) for dv in dice.sample(tenths, 3 + (i % 5 > 0))]
+    deltas = [(number, *amount, sent_at) for number, amount in enumerate(amounts)]
+    return _write(folder, {"matrix_cells": cells, "cell_deltas": deltas})
+
+
 def write_empty_tables(folder: Path) -> str:
     """Matrices are declared, but no other table has rows."""
     return _write(folder, {"matrix_shapes": _matrix_shapes()})

@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -14,6 +15,9 @@ from tallywick.operators.matrix.blocked import multiply_blocked
 from tallywick.operators.matrix.cells import add_matrices, sum_cells
 from tallywick.operators.matrix.exact_sums import TermSpan, sum_exactly
 from tallywick.operators.matrix.product import gram, multiply, multiply_chain, multiply_masked, multiply_vector
+from tallywick.plans import matrices, matrices_sql
+from tests.awkward_tables import write_cancelling_tables
+from tests.comparison import run_sql
 from tests.helpers import cell_frame, frame, plan_of, rows_of
 
 TERMS = "i bigint, v double"
@@ -155,3 +159,22 @@ def test_deltas_that_cancel_leave_no_trace_in_a_stored_product(spark, tmp_path,
         rows = [(4 * i + place, "a", i, 0, AMOUNTS[place]) for place in batch for i in range(2)]
         stored.refresh(str(number), frame(spark, "delta_id bigint, matrix string, i bigint, j bigint, dv double", rows))
     assert rows_of(stored.read()) == [(1, 0, 1e-30), (2, 0, 0.7)]
+
+
+def test_reports_on_tenths_equal_their_statements_bit_for_bit(spark, tmp_path):
+    folder = write_cancelling_tables(tmp_path)
+    reports = [
+        matrices.matrix_product_refresh,
+        matrices.masked_matrix_product,
+        matrices.matrix_power,
+        matrices.matrix_chain_product,
+        matrices.sparse_matrix_product,
+        matrices.matrix_vector_product,
+        matrices.gram_matrix,
+        matrices.net_cell_deltas,
+        matrices.matrix_add,
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        for report, found in zip(reports, pool.map(lambda report: rows_of(report(spark, folder)), reports)):
+            expected = run_sql(getattr(matrices_sql, report.__name__.upper()), folder)
+            assert found == sorted(tuple(row.values()) for row in expected.to_pylist()) != [], report.__name__
