@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywick.llm.corpus import one_row_per_id, read_corpus_table
+from tallywick.llm.corpus import one_row_per_id, read_corpus_table, use_small_batches
 from tallywick.llm.decontamination import drop_contaminated
 from tallywick.llm.jaccard_join import drop_near_duplicates
 from tallywick.llm.language_id import fit_language_model, has_letter, keep_identified
@@ -28,6 +28,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     If no text with a letter has a label, there is nothing to judge by. Then all of them stay, with a warning.
     """
+    use_small_batches(spark)
     unique, model = one_row_per_id(docs), fit_language_model(docs)
     if model.languages:
         return keep_identified(unique, model)
@@ -37,6 +38,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete blocks of lines that an earlier document has, drop what that empties, and recount ``n_chars``."""
+    use_small_batches(spark)
     return drop_copied_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
@@ -46,6 +48,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Deleting copied lines leaves of a near copy just what sets it apart. So the surviving documents are compared both
     as they are and as they stand in the input table, if that is where they came from.
     """
+    use_small_batches(spark)
     has_input = Location(spark, f"{sf_dir}/documents.parquet").exists()
     originals = before_deletion(docs, read_corpus_table(spark, sf_dir, "documents")) if has_input else None
     return drop_near_duplicates(docs, originals=originals)
@@ -58,6 +61,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row for each piece of the packed sequences, with its token ids. A null text is the end id alone."""
+    use_small_batches(spark)
     return pieces_of(pack_for_training(docs))
 
 

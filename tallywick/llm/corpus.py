@@ -20,6 +20,7 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LOTS = 2**52
 _NESTED = ArrayType | MapType | StructType | VariantType
 
@@ -29,6 +30,16 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return read_parquet(spark, SCHEMAS[name], f"{data_dir}/{name}.parquet")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, hand rows to Python 4 MB at a time, unless the session names a size of its own.
+
+    Operators work on less than that at once. A larger batch is only copied several times outside the heap, by the JVM
+    and by the worker, and that memory stays taken through all later steps.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def spare_name() -> str:
     """A name for a helper column that cannot clash with the caller's columns."""
     return f"_{uuid.uuid4().hex}"
