@@ -116,7 +116,7 @@ class _Layout:
         columns = [np.arange(low.size), np.repeat(counts, shape[1]), low.ravel(), high.ravel()]
         yield pa.record_batch(columns, ["entry", "count", "low", "high"])
 
-    def survey(self, vectors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    def measure_leaves(self, vectors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         """The number of points in each leaf of the top, and the corners of the least box around them."""
         extents = vectors.mapInArrow(self.extents, "entry bigint, count bigint, low double, high double")
         totals = extents.groupBy("entry").agg(F.sum("count"), F.min("low"), F.max("high")).toArrow()
@@ -229,7 +229,7 @@ class ProjectionIndex:
         projected = sample.flatten().to_numpy().reshape(-1, width) @ projection
         top = KdTree.build(projected, max(n_regions - 1, 0).bit_length())
 
-        sizes, boxes = _Layout(projection, top, np.arange(len(top.leaves) + 1)).survey(vectors)
+        sizes, boxes = _Layout(projection, top, np.arange(len(top.leaves) + 1)).measure_leaves(vectors)
         layout = _Layout(projection, top, offsets_of(np.maximum(-(-sizes // cell_points), 1)))
         return cls(snapshot(layout.place(vectors)).rows, left_out, layout, boxes)
 

@@ -64,7 +64,7 @@ def test_every_point_lies_in_one_leaf_and_in_its_box(spark):
     assert sorted(tree.leaves[tree.leaves >= 0]) == list(range(101))
     assert all(point in tree.leaves[leaf[point]] for point in range(101))
     table = frame(spark, "vector array<double>", zip(points.tolist())).repartition(3)
-    sizes, boxes = neighbours._Layout(np.eye(3), tree, np.arange(9)).survey(table)
+    sizes, boxes = neighbours._Layout(np.eye(3), tree, np.arange(9)).measure_leaves(table)
     assert not squared_gaps(points, *boxes)[np.arange(101), leaf].any() and list(sizes) == list(np.bincount(leaf))
     assert boxes.tolist() == [[edge(points[leaf == n], axis=0).tolist() for n in range(8)] for edge in (np.min, np.max)]
 
