@@ -18,6 +18,8 @@ from tallywick.sources.scratch import Snapshot, snapshot
 # A context and its next byte are packed into one key, which leaves room for six bytes of context.
 MAX_ORDER = 6
 _ALPHABET = 256
+_END_KEY = 0
+_TOKEN_COUNTS = ("n_tokens", "bigint(known) AS n_known", "bigint(trained) AS train_tokens")
 _BITS_PER_BYTE = "-score / log10(2) / n_bytes AS bits_per_byte"
 
 
@@ -31,8 +33,8 @@ def _byte_grams(order: int, words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _word_keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """A 62-bit hash of each word, and 0 for the end."""
-    keys = np.insert((words.hashes() >> 2).view(np.int64), words.offsets[1:], 0)
+    """A 62-bit hash of each word, and a key for the end."""
+    keys = np.insert((words.hashes() >> 2).view(np.int64), words.offsets[1:], _END_KEY)
     return keys, words.offsets + np.arange(len(words.offsets))
 
 
@@ -81,19 +83,15 @@ def _ppm(order: int) -> KeyModel:
     return KeyModel("n_bytes", partial(_byte_grams, order), weigh)
 
 
-class _Unigrams:
-    """Add-one word unigrams. The number of training tokens is known once the model has weighed its counts."""
+def _weigh_words(counts: Snapshot) -> Snapshot:
+    """Add-one unigrams. The end, which every text has once, carries the number of training tokens."""
+    n_tokens, n_kinds = counts.rows.selectExpr("nvl(sum(count), 0)", "count_if(count > 0)").first()
+    score = F.log10((F.col("count") + 1) / (n_tokens + n_kinds + 1)).alias("base_score")
+    trained = F.expr(f"if(key = {_END_KEY}, {n_tokens}D, 0D) AS trained")
+    return counts.select("key", "uses", score, F.signum("count").alias("known"), trained)
 
-    def __init__(self) -> None:
-        self.model, self._n_tokens = KeyModel("n_tokens", _word_keys, self._weigh), 0
 
-    def _weigh(self, counts: Snapshot) -> Snapshot:
-        self._n_tokens, n_kinds = counts.rows.selectExpr("nvl(sum(count), 0)", "count_if(count > 0)").first()
-        score = F.log10((F.col("count") + 1) / (self._n_tokens + n_kinds + 1))
-        return counts.select("key", "uses", score.alias("base_score"), F.signum("count").alias("known"))
-
-    def sizes(self) -> list[str]:
-        return ["n_tokens", "bigint(known) AS n_known", f"bigint({self._n_tokens}) AS train_tokens"]
+_UNIGRAMS = KeyModel("n_tokens", _word_keys, _weigh_words)
 
 
 def _scored(docs: DataFrame, is_training: Column, *models: KeyModel) -> DataFrame:
@@ -120,12 +118,10 @@ def unigram_scores(docs: DataFrame, is_training: Column) -> DataFrame:
     The end is a token, so a null or empty text has one. ``score`` sums log10((c + 1) / (N + V + 1)), where training
     saw the token c times among N tokens of V kinds. A token is known if c > 0.
     """
-    words = _Unigrams()
-    return _scored(docs, is_training, words.model).selectExpr("doc_id", *words.sizes(), "base_score AS score")
+    return _scored(docs, is_training, _UNIGRAMS).selectExpr("doc_id", *_TOKEN_COUNTS, "base_score AS score")
 
 
 def ppm_and_unigram_scores(docs: DataFrame, is_training: Column, order: int = 5) -> DataFrame:
     """Both kinds of scores from the two passes that either needs. That of the unigrams is called ``base_score``."""
-    words = _Unigrams()
-    scored = _scored(docs, is_training, words.model, _ppm(order))
-    return scored.selectExpr("doc_id", *words.sizes(), "base_score", "score", "n_bytes", _BITS_PER_BYTE)
+    scored = _scored(docs, is_training, _UNIGRAMS, _ppm(order))
+    return scored.selectExpr("doc_id", *_TOKEN_COUNTS, "base_score", "score", "n_bytes", _BITS_PER_BYTE)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywick.llm import tallies
-from tallywick.llm.language_model import ppm_scores, unigram_scores
+from tallywick.llm.language_model import ppm_and_unigram_scores, ppm_scores, unigram_scores
 from tests.helpers import frame
 from tests.llm.samples import TEXTS, by_id, numbered, prose, spaced_words, untidy
 
@@ -68,3 +68,14 @@ def test_unigrams_equal_plain_counting(spark, small_memory):
         seen = [counts[token] for token in [*spaced_words(CORPUS[doc_id]), None]]
         score = sum(math.log10((count + 1) / (counts.total() + len(counts) + 1)) for count in seen)
         assert tuple(row.values())[1:] == (len(seen), sum(map(bool, seen)), counts.total(), pytest.approx(score))
+
+
+def test_both_models_share_two_passes_and_give_their_own_scores(spark, monkeypatch):
+    docs, is_training, passes = frame(spark, TEXTS, CORPUS.items()), F.col("doc_id") % 3 != 0, []
+    words, grams = by_id(unigram_scores(docs, is_training)), by_id(ppm_scores(docs, is_training, order=1))
+    in_python = type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda *args: passes.append(args) or in_python(*args))
+    found = by_id(ppm_and_unigram_scores(docs, is_training, order=1))
+    assert len(passes) == 2 and found.keys() == CORPUS.keys()
+    for doc_id, row in found.items():
+        assert row == pytest.approx({**words[doc_id], "base_score": words[doc_id]["score"], **grams[doc_id]})
