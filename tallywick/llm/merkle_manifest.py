@@ -213,7 +213,7 @@ class Manifest:
         return differing.select("doc_id", _hex("digest").alias("leaf"), "n_recorded", "n_present")
 
     def verify(self, docs: DataFrame) -> DataFrame:
-        """Check ``docs`` against each recorded row: its :meth:`proofs`, ``present_leaf``, ``folded_root``, ``verified``.
+        """The :meth:`proofs` of all recorded rows, with ``present_leaf``, ``folded_root`` and ``verified``.
 
         The present leaf is that of the equal row of ``docs``, else the least of its unrecorded rows with the same id,
         else null. It is folded with the recorded siblings, and the row is verified if that gives the root. Rows that

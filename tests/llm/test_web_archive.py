@@ -98,7 +98,8 @@ def test_bundles_are_standard_files_and_the_index_points_into_their_frames(spark
                 header = BytesHeaderParser().parsebytes(head.removeprefix(b"WARC/1.1\r\n"))
                 length = len(head) + 4 + int(header["Content-Length"]) + 4
                 assert (header["WARC-Type"] == "warcinfo") == (number == 0)
-                assert content[: offset + length].endswith(b"\r\n\r\n") and header["WARC-Date"] == "2020-01-02T03:04:05Z"
+                assert content[: offset + length].endswith(b"\r\n\r\n")
+                assert header["WARC-Date"] == "2020-01-02T03:04:05Z"
                 if number:
                     headers[header["WARC-Record-ID"]] = header
                     places[header["WARC-Record-ID"]] = name, number, offset, length
