@@ -40,7 +40,7 @@ _PAIR_FIELDS = {"partition": pa.int32(), "blocks": pa.list_(pa.binary())}
 RUN = pa.struct({**_PAIR_FIELDS, "holders": pa.binary(), "doc_ids": pa.binary()})
 _MERGED = pa.schema({**_PAIR_FIELDS, "serial": pa.int32()})
 
-type Block = tuple[np.ndarray, np.ndarray]
+Block = tuple[np.ndarray, np.ndarray]
 
 
 def _compress(*columns: np.ndarray) -> bytes:

@@ -50,26 +50,6 @@ class TaskFolder:
         bucket = parts.netloc.partition("@")[0] if scheme in (*_BUCKET_SCHEMES, None) else ""
         return cls(parts._replace(scheme=scheme or parts.scheme).geturl(), bucket + unquote(parts.path), filesystem)
 
-    @classmethod
-    def create(cls, folder: Location, filesystem: FileSystem | None = None) -> "TaskFolder":
-        """Make a new folder and prove, before any real work, that a task sees what Spark put there."""
-        opened, token = cls.at(folder.uri(), filesystem), uuid.uuid4().hex.encode()
-        if folder.exists():
-            raise FileExistsError(f"the output {folder.path} exists already")
-        (folder / _MARKER).write_bytes(token)
-
-        def probe(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            try:
-                with opened.reader(_MARKER) as marker:
-                    problem = "" if marker.read() == token else "they see another folder"
-            except (OSError, pa.ArrowException) as error:
-                problem = str(error)
-            yield pa.record_batch({"problem": [problem]})
-
-        if problem := folder.spark.range(1, numPartitions=1).mapInArrow(probe, "problem string").first()[0]:
-            raise OSError(f"tasks cannot reach {folder.path}: {problem}")
-        return opened
-
     def reader(self, name: str) -> pa.NativeFile:
         """Open a file for reads at any offset."""
         return self._files.open_input_file(f"{self.path}/{name}")
@@ -81,3 +61,23 @@ class TaskFolder:
     @cached_property
     def _files(self) -> FileSystem:
         return self.filesystem or FileSystem.from_uri(self.uri)[0]
+
+
+def create_task_folder(folder: Location, filesystem: FileSystem | None = None) -> TaskFolder:
+    """Make a new folder and prove, before any real work, that a task sees what Spark put there."""
+    opened, token = TaskFolder.at(folder.uri(), filesystem), uuid.uuid4().hex.encode()
+    if folder.exists():
+        raise FileExistsError(f"the output {folder.path} exists already")
+    (folder / _MARKER).write_bytes(token)
+
+    def probe(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            with opened.reader(_MARKER) as marker:
+                problem = "" if marker.read() == token else "they see another folder"
+        except (OSError, pa.ArrowException) as error:
+            problem = str(error)
+        yield pa.record_batch({"problem": [problem]})
+
+    if problem := folder.spark.range(1, numPartitions=1).mapInArrow(probe, "problem string").first()[0]:
+        raise OSError(f"tasks cannot reach {folder.path}: {problem}")
+    return opened

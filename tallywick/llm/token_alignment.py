@@ -29,7 +29,7 @@ _ALIGNED = pa.schema({**dict.fromkeys(("doc_id", *_SIZES), pa.int64()), "groups"
 # What follows an id: another of its side and group, the B side of its group, the next group, or nothing.
 _SEPARATORS = (",", "|", ";", "")
 
-type Tokens = tuple[np.ndarray, np.ndarray]
+Tokens = tuple[np.ndarray, np.ndarray]
 
 
 def _spelled(table: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from tallywick.llm.arrays import groups, offsets_of, pack, stretches, text_slices, unpack
 from tallywick.llm.corpus import in_groups, lot, texts_of
-from tallywick.llm.task_files import TaskFolder
+from tallywick.llm.task_files import TaskFolder, create_task_folder
 from tallywick.llm.tokens import Encoder, Vocabulary, worker_encoder
 from tallywick.sources.filesystem import Location
 
@@ -123,7 +123,7 @@ def write_token_store(
     Rows without an id are left out, a repeated id counts once, other columns are not read, and no rows give none.
     """
     spark, folder = docs.sparkSession, Location(docs.sparkSession, path)
-    shard_folder, texts = TaskFolder.create(folder, filesystem), texts_of(docs)
+    shard_folder, texts = create_task_folder(folder, filesystem), texts_of(docs)
     n_documents = max(texts.count(), 1)
     n_shards = min(math.ceil(n_documents / shard_documents), MAX_SHARDS)
     shares = (np.arange(1, n_shards) / n_shards).tolist()

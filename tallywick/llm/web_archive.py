@@ -31,7 +31,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallywick.llm.corpus import join_by_id, one_row_per_id
 from tallywick.llm.seekable import SeekableReader, SeekableWriter
-from tallywick.llm.task_files import TaskFolder
+from tallywick.llm.task_files import TaskFolder, create_task_folder
 from tallywick.llm.warc_records import RECORD, Capture, read_page
 from tallywick.operators.joins import lookup, task_count
 from tallywick.sources.filesystem import Location
@@ -140,7 +140,7 @@ def write_web_archive(
     share one the greatest ``html``, then ``url``, counts. Other columns are not read. No rows give an empty archive.
     """
     location = Location(pages.sparkSession, path)
-    folder = TaskFolder.create(location, filesystem)
+    folder = create_task_folder(location, filesystem)
     capture = Capture(f"{(captured_at or datetime.now()).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}", uuid.uuid4())
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
     named = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("binary"), payload)
