@@ -2,10 +2,10 @@
 
 A term is the product of two cells, rounded to a double. The terms of a cell are summed exactly, so a product has the
 same bits under any partitioning, and a cell has no row if and only if its terms cancel. Operands are read more than
-once: to measure their values, to count their inner indexes, and to multiply them.
+once: first to measure their values and inner indexes, and then to multiply them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallywick.operators.joins import BROADCAST_ROWS, Salting, balanced_join, lookup
@@ -19,6 +19,16 @@ def measure_terms(left: DataFrame, right: DataFrame) -> Salting:
     return Salting.between(left.selectExpr("j AS k"), right.selectExpr("i AS k"), ["k"])
 
 
+def measure_product(left: DataFrame, right: DataFrame) -> tuple[Salting, list[TermSpan]]:
+    """The result of :func:`measure_terms` and the span of each operand, from a single pass over both."""
+    observations, span = (Observation(), Observation()), TermSpan.measure().alias("span")
+    terms = measure_terms(left.observe(observations[0], span), right.observe(observations[1], span))
+    if not terms.n_left or not terms.n_right:
+        # There is nothing to sum, and Spark may have pruned an empty operand along with its observation.
+        return terms, [TermSpan(count=0, grain=0, low=0, high=0)] * 2
+    return terms, [TermSpan.from_measure(observation.get["span"]) for observation in observations]
+
+
 def _sum_terms(terms: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     return sum_exactly(terms, TermSpan.times(*TermSpan.of(left, right)))
 
@@ -43,7 +53,8 @@ def partial_products(left: DataFrame, right: DataFrame, terms: Salting | None =
 
 def multiply(left: DataFrame, right: DataFrame) -> DataFrame:
     """The product of two sparse matrices. For dense ones, see ``blocked.multiply_blocked``."""
-    return _sum_terms(partial_products(left, right), left, right)
+    terms, spans = measure_product(left, right)
+    return sum_exactly(partial_products(left, right, terms), TermSpan.times(*spans))
 
 
 def multiply_chain(first: DataFrame, second: DataFrame, *more: DataFrame) -> DataFrame:
@@ -84,5 +95,6 @@ def multiply_vector(cells: DataFrame, vector: DataFrame) -> DataFrame:
 
 def gram(cells: DataFrame) -> DataFrame:
     """The dot products of all columns ``i <= j``. The mirrored half is dropped inside the join."""
-    (span,) = TermSpan.of(cells)
-    return sum_exactly(partial_products(transpose(cells), cells).where("i <= j"), span.times(span))
+    turned = transpose(cells)
+    terms, spans = measure_product(turned, cells)
+    return sum_exactly(partial_products(turned, cells, terms).where("i <= j"), TermSpan.times(*spans))

@@ -14,8 +14,16 @@ from tallywick.operators.matrix import cancellation
 from tallywick.operators.matrix.blocked import multiply_blocked
 from tallywick.operators.matrix.cells import add_matrices, sum_cells
 from tallywick.operators.matrix.exact_sums import TermSpan, sum_exactly
-from tallywick.operators.matrix.product import gram, multiply, multiply_chain, multiply_masked, multiply_vector
+from tallywick.operators.matrix.product import (
+    gram,
+    measure_product,
+    multiply,
+    multiply_chain,
+    multiply_masked,
+    multiply_vector,
+)
 from tallywick.plans import matrices, matrices_sql
+from tallywick.sources.scratch import snapshot
 from tests.awkward_tables import write_cancelling_tables
 from tests.comparison import run_sql
 from tests.helpers import cell_frame, frame, plan_of, rows_of
@@ -145,6 +153,26 @@ def test_every_kind_of_product_has_the_exact_cells(spark, tmp_path):
     assert_cells(matrix_power(cell_frame(spark, square), 3, str(tmp_path)), cube)
 
 
+def test_one_pass_measures_both_the_values_and_the_inner_indexes(spark):
+    a, b, n_read = tenths((20, 6), 7), 1e9 * tenths((6, 20), 8), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    left, right = cell_frame(spark, a), cell_frame(spark, b)
+    terms, spans = measure_product(*(cells.mapInArrow(counting, cells.schema) for cells in (left, right)))
+    assert n_read.value == terms.n_left + terms.n_right == np.count_nonzero(a) + np.count_nonzero(b)
+    assert spans == TermSpan.of(left, right)
+
+
+def test_a_product_with_an_empty_operand_has_no_cells(spark):
+    full = cell_frame(spark, tenths((4, 4), 9))
+    for empty in full.limit(0), snapshot(full.where("i < 0")).rows:
+        assert rows_of(multiply(empty, full)) == rows_of(multiply(full, empty)) == rows_of(gram(empty)) == []
+
+
 def test_a_salted_product_has_the_same_bits(spark, as_if_huge):
     a, b = tenths((40, 6), 5), tenths((6, 40), 6)
     found = multiply(cell_frame(spark, a).repartition(7), cell_frame(spark, b))
