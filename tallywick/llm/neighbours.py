@@ -7,6 +7,7 @@ so far that a point nearer than its k-th best would lie there only with a small,
 
 The top of the tree splits the table into cells of bounded size, and each task builds the rest for its own cell.
 A query searches its home cell first. The distance that it reaches there decides which other cells it must visit.
+Both visits are parts of one plan and read the same shuffle of the points.
 """
 
 import logging
@@ -23,8 +24,9 @@ from pyspark.sql import functions as F
 
 from tallywick.functions.arrays import to_numpy_rows
 from tallywick.llm.arrays import groups, mix, offsets_of, owners_of
-from tallywick.llm.corpus import bounded_sample, in_groups, one_row_per_id
+from tallywick.llm.corpus import bounded_sample, one_row_per_id
 from tallywick.llm.kd_tree import KdTree, squared_gaps
+from tallywick.operators.joins import MAX_TASKS
 from tallywick.operators.ordering import top_per_group
 from tallywick.sources.scratch import snapshot
 
@@ -247,11 +249,13 @@ class ProjectionIndex:
         reach = stretch_quantile(confidence, width, projections)
         fitting, _ = _of_width(snapshot(usable_vectors(queries)).rows, width, "queries")
         placed = snapshot(self.layout.place(fitting)).rows
-        at_home = snapshot(self._visit(placed.withColumn("bound", F.lit(math.inf)), k, reach)).rows
+        first_found = self._visit(placed.withColumn("bound", F.lit(math.inf)), k, reach)
+        # Both readers of this need all its rows and columns, so Spark runs the first visit once for the two.
+        at_home = first_found.where("query_id IS NOT NULL").repartition("query_id")
 
-        reached = at_home.groupBy(F.col("query_id").alias("vec_id"))
-        bounds = reached.agg(F.when(F.count("*") == k, F.max("square")).alias("bound"))
-        bounded = placed.join(bounds, "vec_id", "left").fillna(math.inf, "bound")
+        reached = at_home.groupBy("query_id")
+        bounds = reached.agg(F.when(F.count("vec_id") == k, F.max("square")).alias("bound"))
+        bounded = placed.join(bounds.withColumnRenamed("query_id", "vec_id"), "vec_id", "left").fillna(math.inf, "bound")
         visits = bounded.mapInArrow(partial(self.layout.other_visits, self.boxes, reach), bounded.schema)
         found = at_home.union(self._visit(visits, k, reach)).withColumn("distance", F.sqrt("square"))
         nearest = top_per_group(found, ["query_id"], ["distance", "vec_id"], k)
@@ -259,8 +263,12 @@ class ProjectionIndex:
 
     def _visit(self, visits: DataFrame, k: int, reach: float) -> DataFrame:
         """``(query_id, vec_id, square)``: what each query finds in each cell that it visits."""
-        points, queries = self.points.withColumn("is_query", F.lit(0)), visits.withColumn("is_query", F.lit(1))
-        rows = points.unionByName(queries, allowMissingColumns=True)
-        ordered = in_groups(rows, self.layout.n_cells, "cell", "is_query", "vec_id")
+        # Cells are hashed to tasks, and with twice as many tasks few of them share one.
+        tasks = min(2 * self.layout.n_cells, MAX_TASKS)
+        points = self.points.repartition(tasks, "cell").withColumn("is_query", F.lit(0))
+        queries = visits.repartition(tasks, "cell").withColumn("is_query", F.lit(1))
+        # A union of sides that are partitioned alike is so too, and Spark then skips the last shuffle.
+        rows = points.unionByName(queries, allowMissingColumns=True).repartition(tasks, "cell")
+        ordered = rows.sortWithinPartitions("cell", "is_query", "vec_id")
         search = partial(_search_cells, self.layout, k, reach)
         return ordered.mapInArrow(search, "query_id bigint, vec_id bigint, square double")

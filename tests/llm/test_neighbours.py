@@ -10,8 +10,13 @@ import pytest
 from tallywick.functions.arrays import from_numpy_rows
 from tallywick.llm import neighbours
 from tallywick.llm.kd_tree import KdTree, squared_gaps
-from tallywick.llm.neighbours import ProjectionIndex, chi_square_quantile, random_directions, stretch_quantile
-from tests.helpers import frame, rows_of
+from tallywick.llm.neighbours import (
+    ProjectionIndex,
+    chi_square_quantile,
+    random_directions,
+    stretch_quantile,
+)
+from tests.helpers import frame, plan_of, rows_of
 
 VECTORS = "vec_id bigint, embedding array<float>"
 
@@ -94,6 +99,21 @@ def test_the_stopping_test_spares_far_cells(spark, monkeypatch):
     assert sum(visits) < 0.6 * 40 * index.layout.n_cells
 
 
+def test_both_visits_share_one_shuffle_of_the_points_and_the_rows_do_not_depend_on_that(spark, capsys, set_conf):
+    vectors = np.random.default_rng(3).normal(size=(1_000, 32)).astype(np.float32)
+    table = frame(spark, VECTORS, enumerate(vectors.tolist()))
+    index, queries = ProjectionIndex.build(table, cell_points=300), table.where("vec_id % 50 = 0")
+    found = index.search(queries)
+    rows = sorted(map(tuple, found.collect()))
+    executed = plan_of(found, capsys).partition("Initial Plan")[0]
+    # The points are scanned once and the queries twice. Python searches twice and lists the visits in between.
+    assert executed.count("Scan parquet") == executed.count("MapInArrow") == 3
+    assert executed.count("ReusedExchange") == 2 and executed.count("- Exchange") == 5
+    set_conf("spark.sql.exchange.reuse", "false")
+    set_conf("spark.sql.unionOutputPartitioning", "false")
+    assert rows_of(index.search(queries)) == rows and len(rows) == 200
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, caplog):
     usable = [(5, [1, 0]), (5, [1, 0]), (-2, [1, 3]), (9, [1, -3]), (7, [1, 0])]
     unusable = enumerate([None, [], [0, 0], [1, None], [1, math.nan], [1, -math.inf], [1, 2, 3]], 20)
