@@ -37,6 +37,13 @@ _LEAF_POINTS = 128
 _SAMPLED_PER_REGION = 16
 # The most numbers that a task's arrays hold at a time.
 _WORKING_NUMBERS = 2**21
+# Unless the caller names a size, the vectors of a cell have at most about this many components in all.
+CELL_NUMBERS = 2**23
+
+
+def cell_points_for(n_points: int, width: int) -> int:
+    """Cells grow with the table as far as memory allows, since a query is copied to every cell that it visits."""
+    return min(max(32 * math.isqrt(n_points), 64 * _LEAF_POINTS), max(CELL_NUMBERS // width, 1))
 
 
 def chi_square_quantile(probability: float, degrees: float) -> float:
@@ -210,14 +217,15 @@ class ProjectionIndex:
         cls,
         embeddings: DataFrame,
         projections: int = 24,
-        cell_points: int = 8_192,
+        cell_points: int | None = None,
         sample_points: int = 16_384,
         seed: int = 0,
     ) -> "ProjectionIndex":
         """Index ``embeddings`` (``vec_id, embedding``): the :func:`usable_vectors` of the most common length.
 
         The top of the tree is fitted on at most ``sample_points``. Its leaves are then counted over all rows, and one
-        with more than ``cell_points``, such as a mass of copies, is dealt out among several cells.
+        with more than ``cell_points``, such as a mass of copies, is dealt out among several cells. That size comes from
+        :func:`cell_points_for` by default.
 
         Other lengths are set aside with a warning. Rows without an id are left out, a repeated id counts once, and an
         empty index finds nothing.
@@ -225,6 +233,7 @@ class ProjectionIndex:
         usable = snapshot(usable_vectors(embeddings), width=F.mode(F.size("vector"), True))
         width = usable.measures["width"] or 1
         vectors, left_out = _of_width(usable.rows, width, "vectors")
+        cell_points = cell_points or cell_points_for(usable.n_rows, width)
         projection = random_directions(width, projections, seed)
         sample = bounded_sample(vectors, "vec_id", sample_points).toArrow()["vector"].combine_chunks()
         n_regions = min(math.ceil(usable.n_rows / cell_points), len(sample) // _SAMPLED_PER_REGION)

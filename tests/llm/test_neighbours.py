@@ -11,7 +11,9 @@ from tallywick.functions.arrays import from_numpy_rows
 from tallywick.llm import neighbours
 from tallywick.llm.kd_tree import KdTree, squared_gaps
 from tallywick.llm.neighbours import (
+    CELL_NUMBERS,
     ProjectionIndex,
+    cell_points_for,
     chi_square_quantile,
     random_directions,
     stretch_quantile,
@@ -114,6 +116,11 @@ def test_both_visits_share_one_shuffle_of_the_points_and_the_rows_do_not_depend_
     assert rows_of(index.search(queries)) == rows and len(rows) == 200
 
 
+def test_cells_grow_with_the_table_but_stay_within_memory():
+    assert [cell_points_for(n, 64) for n in (0, 50_000, 10**6, 10**12)] == [8_192, 8_192, 32_000, 131_072]
+    assert all(0 < cell_points_for(10**12, width) * width <= CELL_NUMBERS for width in (1, 768, 4_096, 10**6))
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, caplog):
     usable = [(5, [1, 0]), (5, [1, 0]), (-2, [1, 3]), (9, [1, -3]), (7, [1, 0])]
     unusable = enumerate([None, [], [0, 0], [1, None], [1, math.nan], [1, -math.inf], [1, 2, 3]], 20)
