@@ -61,14 +61,14 @@ def transpose(cells: DataFrame) -> DataFrame:
     return cells.withColumns({"i": F.col("j"), "j": F.col("i")})
 
 
-def sum_cells(*tables: DataFrame) -> DataFrame:
-    """Add up any number of values that agree in all other columns. The tables are read twice.
+def sum_cells(*tables: DataFrame, span: TermSpan | None = None) -> DataFrame:
+    """Add up any number of values that agree in all other columns.
 
     Each sum is rounded once, so the order of the rows never matters. Values that cancel leave no row, and any
-    other sum does, however small.
+    other sum does, however small. The tables are read twice, unless the caller has the ``span`` of all their values.
     """
     cells = functools.reduce(DataFrame.unionByName, tables)
-    return sum_exactly(cells, *TermSpan.of(cells))
+    return sum_exactly(cells, span or TermSpan.of(cells)[0])
 
 
 def add_matrices(left: DataFrame, right: DataFrame) -> DataFrame:

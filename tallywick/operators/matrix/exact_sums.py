@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tallywick.functions.columns import as_column, computed_once
 from tallywick.functions.numbers import is_finite
+from tallywick.sources.scratch import Snapshot, snapshot
 
 DIGIT_FIELDS = "place int, digit bigint"
 MAX_DIGIT_COLUMNS = 8
@@ -73,6 +74,12 @@ class TermSpan:
         return self.grain < _LOWEST or self.high + self.count.bit_length() > min(self.grain + _PRECISION, _HIGHEST)
 
 
+def snapshot_with_span(rows: DataFrame, value: str = "v") -> tuple[Snapshot, TermSpan]:
+    """Store a table, and measure the span of one of its columns in the same pass."""
+    stored = snapshot(rows, span=TermSpan.measure(value))
+    return stored, TermSpan.from_measure(stored.measures["span"])
+
+
 def _absorb(total: Column, error: Column, rest: Column, part: Column) -> dict[str, Column]:
     """Add the next lower of some parts whose bits do not overlap. After the first rounding they only gather."""
     is_exact, grown = error == 0, total + part

@@ -10,8 +10,13 @@ from pyspark.sql import functions as F
 
 from tallywick.operators.joins import BROADCAST_ROWS, Salting, balanced_join, lookup
 from tallywick.operators.matrix.cells import transpose
-from tallywick.operators.matrix.exact_sums import TermSpan, sum_exactly
-from tallywick.sources.scratch import snapshot
+from tallywick.operators.matrix.exact_sums import TermSpan, snapshot_with_span, sum_exactly
+from tallywick.sources.scratch import Snapshot, snapshot
+
+
+def _as_factors(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The operands as ``(i, k, x)`` and ``(k, j, y)``."""
+    return left.selectExpr("i", "j AS k", "v AS x"), right.selectExpr("i AS k", "j", "v AS y")
 
 
 def measure_terms(left: DataFrame, right: DataFrame) -> Salting:
@@ -29,10 +34,6 @@ def measure_product(left: DataFrame, right: DataFrame) -> tuple[Salting, list[Te
     return terms, [TermSpan.from_measure(observation.get["span"]) for observation in observations]
 
 
-def _sum_terms(terms: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-    return sum_exactly(terms, TermSpan.times(*TermSpan.of(left, right)))
-
-
 def partial_products(left: DataFrame, right: DataFrame, terms: Salting | None = None) -> DataFrame:
     """One row ``(i, j, v)`` for each term ``left[i, k] * right[k, j]``.
 
@@ -40,7 +41,7 @@ def partial_products(left: DataFrame, right: DataFrame, terms: Salting | None =
     ``terms`` is the result of :func:`measure_terms`, for callers that already have it.
     """
     terms = terms or measure_terms(left, right)
-    xs, ys = left.selectExpr("i", "j AS k", "v AS x"), right.selectExpr("i AS k", "j", "v AS y")
+    xs, ys = _as_factors(left, right)
     n_small, n_large = sorted([terms.n_left, terms.n_right])
     if n_small <= BROADCAST_ROWS and terms.work <= 2 * n_large and terms.hot is None:
         # A few cells, such as a batch of changes, do not call for shuffling the matrix that they meet.
@@ -65,13 +66,7 @@ def multiply_chain(first: DataFrame, second: DataFrame, *more: DataFrame) -> Dat
     return product
 
 
-def masked_products(left: DataFrame, right: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The terms of those cells of a product whose coordinates ``(i, j)`` are in ``wanted``, which holds each once.
-
-    A cell is the dot product of a row and a column. The shorter of the two is walked and looked up in the
-    other, so a wanted cell costs little even in a very long column, and the rest of the product costs nothing.
-    """
-    xs, ys = snapshot(left.selectExpr("i", "j AS k", "v AS x")), snapshot(right.selectExpr("i AS k", "j", "v AS y"))
+def _walk_shorter_sides(xs: Snapshot, ys: Snapshot, wanted: DataFrame) -> DataFrame:
     row_lengths = xs.rows.groupBy("i").agg(F.count("*").alias("row_length"))
     column_lengths = ys.rows.groupBy("j").agg(F.count("*").alias("column_length"))
     measured = lookup(lookup(wanted.select("i", "j"), row_lengths, ["i"]), column_lengths, ["j"])
@@ -82,15 +77,26 @@ def masked_products(left: DataFrame, right: DataFrame, wanted: DataFrame) -> Dat
     return along_rows.unionByName(along_columns).selectExpr("i", "j", "x * y AS v")
 
 
+def masked_products(left: DataFrame, right: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The terms of those cells of a product whose coordinates ``(i, j)`` are in ``wanted``, which holds each once.
+
+    A cell is the dot product of a row and a column. The shorter of the two is walked and looked up in the
+    other, so a wanted cell costs little even in a very long column, and the rest of the product costs nothing.
+    """
+    return _walk_shorter_sides(*map(snapshot, _as_factors(left, right)), wanted)
+
+
 def multiply_masked(left: DataFrame, right: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Only the ``wanted`` cells of a product; see :func:`masked_products`."""
-    return _sum_terms(masked_products(left, right, wanted), left, right)
+    """Only the ``wanted`` cells of a product; see :func:`masked_products`. Each operand is read once."""
+    (xs, left_span), (ys, right_span) = map(snapshot_with_span, _as_factors(left, right), ("x", "y"))
+    return sum_exactly(_walk_shorter_sides(xs, ys, wanted), left_span.times(right_span))
 
 
 def multiply_vector(cells: DataFrame, vector: DataFrame) -> DataFrame:
     """The product ``(i, v)`` of a matrix and a vector ``(i, x)`` of any length."""
-    terms = lookup(cells, vector.selectExpr("i AS j", "x"), ["j"])
-    return _sum_terms(terms.selectExpr("i", "v * x AS v"), cells, vector.selectExpr("x AS v"))
+    entries, vector_span = snapshot_with_span(vector.selectExpr("i AS j", "x"), "x")
+    terms = lookup(cells, entries, ["j"]).selectExpr("i", "v * x AS v")
+    return sum_exactly(terms, vector_span.times(*TermSpan.of(cells)))
 
 
 def gram(cells: DataFrame) -> DataFrame:

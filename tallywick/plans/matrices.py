@@ -9,6 +9,7 @@ from tallywick.jobs.stored_product import StoredProduct
 from tallywick.operators.joins import lookup
 from tallywick.operators.matrix import audit, cells, generate, product, regression, similarity, sketches, svd
 from tallywick.operators.matrix.blocked import multiply_blocked
+from tallywick.operators.matrix.exact_sums import snapshot_with_span
 from tallywick.operators.matrix.factorization import LowRankModel
 from tallywick.operators.matrix.pseudoinverse import pseudoinverse
 from tallywick.operators.matrix.qr import qr_factors
@@ -45,7 +46,8 @@ def stored_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def net_cell_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the deltas add to each cell of ``a`` and ``b`` in all, where they do not cancel."""
     deltas = cells.delta_cells(read_table(spark, data_dir, "cell_deltas"), "a", "b")
-    return cells.sum_cells(snapshot(deltas.drop("delta_id")).rows)
+    amounts, span = snapshot_with_span(deltas.drop("delta_id"))
+    return cells.sum_cells(amounts.rows, span=span)
 
 
 def file_operands(spark: SparkSession, data_dir: str) -> DataFrame:
