@@ -266,7 +266,8 @@ class ProjectionIndex:
         bounds = reached.agg(F.when(F.count("vec_id") == k, F.max("square")).alias("bound"))
         bounded = placed.join(bounds.withColumnRenamed("query_id", "vec_id"), "vec_id", "left").fillna(math.inf, "bound")
         visits = bounded.mapInArrow(partial(self.layout.other_visits, self.boxes, reach), bounded.schema)
-        found = at_home.union(self._visit(visits, k, reach)).withColumn("distance", F.sqrt("square"))
+        elsewhere = self._visit(visits, k, reach).repartition("query_id")
+        found = at_home.union(elsewhere).withColumn("distance", F.sqrt("square"))
         nearest = top_per_group(found, ["query_id"], ["distance", "vec_id"], k)
         return nearest.select("query_id", F.col("place").alias("rank"), "vec_id", "distance")
 
