@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.operators.matrix.product import multiply
+from tallywick.operators.matrix.product import multiply, multiply_exactly
 from tallywick.sources.filesystem import Location
 from tallywick.sources.scratch import snapshot
 
@@ -15,21 +15,27 @@ def _exponents_up_to(exponent: int) -> list[int]:
     return [*_exponents_up_to(exponent - 1 if exponent % 2 else exponent // 2), exponent]
 
 
-def matrix_power(cells: DataFrame, exponent: int, path: str) -> DataFrame:
+def matrix_power(cells: DataFrame, exponent: int, path: str, exact: bool = False) -> DataFrame:
     """Raise a matrix to a positive power, storing every power on the way under ``path``.
 
     A later run on the same matrix goes on from what is stored. Folders are named after a digest of the
     matrix, so the powers of another one are never mistaken for its own.
+
+    If ``exact``, only the last power is rounded, so a cell is missing exactly if it is 0. The others are stored in
+    parts, whose number grows with the exponent: this suits small exponents, or values of few bits.
     """
     if exponent < 1:
         raise ValueError(f"the exponent must be positive, not {exponent}")
     spark = cells.sparkSession
     base = snapshot(cells.select("i", "j", "v"), digest=F.expr("hex(nvl(bit_xor(xxhash64(i, j, v)), 0))"))
-    power = base.rows
+    power, kind = base.rows, "exact-power" if exact else "power"
     for reached in _exponents_up_to(exponent):
-        folder = Location(spark, f"{path}/{base.measures['digest']}/power-{reached}")
+        in_parts = exact and reached < exponent
+        folder = Location(spark, f"{path}/{base.measures['digest']}/{'parts' if in_parts else kind}-{reached}")
         if not (folder / "_FINISHED").exists():
-            multiply(power, base.rows if reached % 2 else power).write.parquet(folder.path, mode="overwrite")
+            factor = base.rows if reached % 2 else power
+            step = multiply_exactly(power, factor, in_parts) if exact else multiply(power, factor)
+            step.write.parquet(folder.path, mode="overwrite")
             (folder / "_FINISHED").write_text("")
         power = spark.read.schema(base.rows.schema).parquet(folder.path)
     return power

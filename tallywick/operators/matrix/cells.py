@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.functions.numbers import is_finite
-from tallywick.operators.matrix.exact_sums import TermSpan, sum_exactly, sum_plainly
+from tallywick.operators.matrix.exact_sums import TermSpan, snapshot_with_span, sum_exactly, sum_plainly
 
 # The tags that matrix files use for the two operands of a product and for its result.
 LEFT_TAG = "A"
@@ -81,6 +81,12 @@ def row_sums(cells: DataFrame) -> DataFrame:
     return cells.groupBy("i").agg(F.sum("v").alias("x"))
 
 
+def net_row_sums(cells: DataFrame) -> DataFrame:
+    """As :func:`row_sums`, but each is rounded once, and a row whose cells cancel has no entry."""
+    stored, span = snapshot_with_span(cells.select("i", "v"))
+    return sum_exactly(stored.rows, span).withColumnRenamed("v", "x")
+
+
 def is_left_operand() -> Column:
     """Whether a cell's ``tag`` puts it in the left operand. Any other tag, or none, means the right."""
     return F.col("tag").eqNullSafe(LEFT_TAG)

@@ -8,6 +8,8 @@ A measured :class:`TermSpan` tells how few digits will do. All three ways give t
 - Usual measurements need a few digits. Each is a column of one ordinary aggregation.
 - Terms of wildly different sizes, and totals that grow from batch to batch, get a row for each of their at most three
   digits in base 2**32, numbered by ``place``. Such a sum can take 2**31 terms.
+
+A sum that feeds further arithmetic can also stay unrounded, as *parts*: a few rows whose doubles add up to it exactly.
 """
 
 import itertools
@@ -24,6 +26,8 @@ from tallywick.sources.scratch import Snapshot, snapshot
 
 DIGIT_FIELDS = "place int, digit bigint"
 MAX_DIGIT_COLUMNS = 8
+# An unrounded sum has at most two parts for each of the 66 places that doubles span in base 2**32.
+MAX_PARTS = 132
 
 # A double has 53 bits, is a multiple of 2**-1074 and is less than 2**1024.
 _PRECISION, _LOWEST, _HIGHEST = 53, -1074, 1024
@@ -68,6 +72,15 @@ class TermSpan:
         grain = max(self.grain + other.grain, low - _PRECISION + 1)
         return TermSpan(min(self.count, other.count), grain, low, self.high + other.high)
 
+    def times_unrounded(self, other: "TermSpan", n_pairs: float) -> "TermSpan":
+        """As :meth:`times` for operands in parts, of which ``n_pairs`` meet and give a term and its error each."""
+        count, grain = min(MAX_PARTS * min(self.count, other.count), math.ceil(n_pairs)), self.grain + other.grain
+        return TermSpan(2 * count, grain, grain, self.high + other.high)
+
+    def rounds_times(self, other: "TermSpan") -> bool:
+        """Whether the product of a value of each span may have more bits than a double."""
+        return self.high - self.grain + other.high - other.grain > _PRECISION
+
     @property
     def rounds(self) -> bool:
         """Whether plain arithmetic may lose a bit, in some order of the terms."""
@@ -80,6 +93,18 @@ def snapshot_with_span(rows: DataFrame, value: str = "v") -> tuple[Snapshot, Ter
     return stored, TermSpan.from_measure(stored.measures["span"])
 
 
+def product_error(x: Column, y: Column) -> Column:
+    """What ``x * y`` loses by rounding, from the products of their halves (Dekker, 1971). Null if a step overflows."""
+
+    def halves(value: Column) -> tuple[Column, Column]:
+        scaled = value * (2.0**27 + 1)
+        upper = scaled - (scaled - value)
+        return upper, value - upper
+
+    error = sum((a * b for a, b in itertools.product(halves(x), halves(y))), -(x * y))
+    return F.when(is_finite(error), error)
+
+
 def _absorb(total: Column, error: Column, rest: Column, part: Column) -> dict[str, Column]:
     """Add the next lower of some parts whose bits do not overlap. After the first rounding they only gather."""
     is_exact, grown = error == 0, total + part
@@ -158,7 +183,15 @@ def sum_plainly(terms: DataFrame) -> DataFrame:
     return terms.groupBy(*terms.drop("v").columns).agg(F.sum("v").alias("v")).where("v != 0")
 
 
-def _sum_in_columns(terms: DataFrame, grain: int, bits: int, n_digits: int) -> DataFrame:
+def _digit_columns(span: TermSpan) -> tuple[int, int, int] | None:
+    """The grain, the bits and the number of the digits that a span needs, or None if they are too many for columns."""
+    # A digit must fit into a double, and the sum of all of them with its carry into a 64-bit integer.
+    grain, bits = max(span.grain, _LOWEST), min(_PRECISION - 1, 62 - span.count.bit_length())
+    n_digits = max(math.ceil((span.high - grain) / bits), 1)
+    return (grain, bits, n_digits) if n_digits <= MAX_DIGIT_COLUMNS else None
+
+
+def _sum_in_columns(terms: DataFrame, grain: int, bits: int, n_digits: int, in_parts: bool = False) -> DataFrame:
     """Sum multiples of 2**grain as ``n_digits`` columns of ``bits`` each, in compiled code and with one shuffle."""
     keys, names = terms.drop("v").columns, [f"_digit{place}" for place in range(n_digits + 1)]
     leading = [*(F.rint(F.col("v") / 2.0 ** (grain + bits * place)) for place in range(n_digits)), F.lit(0.0)]
@@ -169,8 +202,12 @@ def _sum_in_columns(terms: DataFrame, grain: int, bits: int, n_digits: int) -> D
         digit, carried = _carried(F.col(own), bits)
         sums = sums.withColumns({own: digit, above: F.col(above) + carried})
     sums, state = sums.withColumns(dict.fromkeys(_ROUNDING_STATE, F.lit(0.0))), list(map(F.col, _ROUNDING_STATE))
-    for place in reversed(range(len(names))):
-        sums = sums.withColumns(_absorb(*state, F.col(names[place]) * 2.0 ** (bits * place)))
+    parts = [F.col(name) * 2.0 ** (bits * place) for place, name in enumerate(names)]
+    for part in reversed(parts):
+        sums = sums.withColumns(_absorb(*state, part))
+    if in_parts:
+        fewest = F.when(F.col("_error") == 0, F.array("_total")).otherwise(F.array(*parts))
+        return sums.select(*keys, F.explode(fewest).alias("v")).where("v != 0").withColumn("v", F.col("v") * 2.0**grain)
     return sums.select(*keys, computed_once(v=_rounded(*state) * 2.0**grain)).where("v != 0")
 
 
@@ -186,7 +223,18 @@ def sum_exactly(terms: DataFrame, span: TermSpan | None = None) -> DataFrame:
     if span.high >= _HIGHEST:
         finite = is_finite("v")
         return sum_plainly(sum_exactly(terms.where(finite)).unionByName(terms.where(~finite)))
-    # A digit must fit into a double, and the sum of all of them with its carry into a 64-bit integer.
-    grain, bits = max(span.grain, _LOWEST), min(_PRECISION - 1, 62 - span.count.bit_length())
-    n_digits = max(math.ceil((span.high - grain) / bits), 1)
-    return _sum_in_columns(terms, grain, bits, n_digits) if n_digits <= MAX_DIGIT_COLUMNS else sum_exactly(terms)
+    columns = _digit_columns(span)
+    return _sum_in_columns(terms, *columns) if columns else sum_exactly(terms)
+
+
+def sum_in_parts(terms: DataFrame, span: TermSpan) -> DataFrame:
+    """As :func:`sum_exactly` without the rounding: a sum that no double can hold takes up to ``MAX_PARTS`` rows."""
+    if not span.rounds:
+        return sum_plainly(terms)
+    if span.high < _HIGHEST and (columns := _digit_columns(span)):
+        return _sum_in_columns(terms, *columns, in_parts=True)
+    finite, place, (digit, carried) = is_finite("v"), F.col("place"), _carried(F.col("digit"), 32)
+    both = F.array(digit * _unit(place), carried * _unit(place) * 2.0**32)
+    sums = add_digits(to_digits(terms.where(finite)))
+    parts = sums.withColumn("v", F.explode(both)).drop("place", "digit").where("v != 0")
+    return parts if span.high < _HIGHEST else parts.unionByName(sum_plainly(terms.where(~finite)))

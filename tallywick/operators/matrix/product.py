@@ -3,6 +3,9 @@
 A term is the product of two cells, rounded to a double. The terms of a cell are summed exactly, so a product has the
 same bits under any partitioning, and a cell has no row if and only if its terms cancel. Operands are read more than
 once: first to measure their values and inner indexes, and then to multiply them.
+
+That is not enough for a product of products: once 0.1 + 0.2 has been rounded, -0.1 and -0.2 no longer cancel it. So an
+*exact* chain keeps every bit of its terms and intermediate cells, and rounds only its result.
 """
 
 from pyspark.sql import DataFrame, Observation
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallywick.operators.joins import BROADCAST_ROWS, Salting, balanced_join, lookup
 from tallywick.operators.matrix.cells import transpose
-from tallywick.operators.matrix.exact_sums import TermSpan, snapshot_with_span, sum_exactly
+from tallywick.operators.matrix.exact_sums import TermSpan, product_error, snapshot_with_span, sum_exactly, sum_in_parts
 from tallywick.sources.scratch import Snapshot, snapshot
 
 
@@ -34,22 +37,23 @@ def measure_product(left: DataFrame, right: DataFrame) -> tuple[Salting, list[Te
     return terms, [TermSpan.from_measure(observation.get["span"]) for observation in observations]
 
 
+def _pair_factors(left: DataFrame, right: DataFrame, terms: Salting) -> DataFrame:
+    xs, ys = _as_factors(left, right)
+    n_small, n_large = sorted([terms.n_left, terms.n_right])
+    if n_small <= BROADCAST_ROWS and terms.work <= 2 * n_large and terms.hot is None:
+        # A few cells, such as a batch of changes, do not call for shuffling the matrix that they meet.
+        small, large = (xs, ys) if terms.n_left == n_small else (ys, xs)
+        return large.join(F.broadcast(small), "k")
+    return terms.shuffle_join(xs, ys)
+
+
 def partial_products(left: DataFrame, right: DataFrame, terms: Salting | None = None) -> DataFrame:
     """One row ``(i, j, v)`` for each term ``left[i, k] * right[k, j]``.
 
     A long column of ``left`` or row of ``right`` is shared among as many tasks as its terms call for.
     ``terms`` is the result of :func:`measure_terms`, for callers that already have it.
     """
-    terms = terms or measure_terms(left, right)
-    xs, ys = _as_factors(left, right)
-    n_small, n_large = sorted([terms.n_left, terms.n_right])
-    if n_small <= BROADCAST_ROWS and terms.work <= 2 * n_large and terms.hot is None:
-        # A few cells, such as a batch of changes, do not call for shuffling the matrix that they meet.
-        small, large = (xs, ys) if terms.n_left == n_small else (ys, xs)
-        pairs = large.join(F.broadcast(small), "k")
-    else:
-        pairs = terms.shuffle_join(xs, ys)
-    return pairs.selectExpr("i", "j", "x * y AS v")
+    return _pair_factors(left, right, terms or measure_terms(left, right)).selectExpr("i", "j", "x * y AS v")
 
 
 def multiply(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -58,12 +62,31 @@ def multiply(left: DataFrame, right: DataFrame) -> DataFrame:
     return sum_exactly(partial_products(left, right, terms), TermSpan.times(*spans))
 
 
-def multiply_chain(first: DataFrame, second: DataFrame, *more: DataFrame) -> DataFrame:
-    """The product of several matrices, from left to right. Each intermediate product is rounded and stored."""
-    product = multiply(first, second)
-    for factor in more:
-        product = multiply(snapshot(product).rows, factor)
-    return product
+def multiply_exactly(left: DataFrame, right: DataFrame, in_parts: bool = False) -> DataFrame:
+    """The product without any rounding of terms. Its cells are rounded once, or else left ``in_parts``.
+
+    Either operand may be in parts itself. Values of few bits, such as counts, take one row for each cell and term.
+    Bits are lost only below 2**-1074, and by factors or terms above 2**996.
+    """
+    terms, (left_span, right_span) = measure_product(left, right)
+    x, y = F.col("x"), F.col("y")
+    term = F.explode(F.array(x * y, product_error(x, y))) if left_span.rounds_times(right_span) else x * y
+    exact_terms = _pair_factors(left, right, terms).select("i", "j", term.alias("v"))
+    return (sum_in_parts if in_parts else sum_exactly)(exact_terms, left_span.times_unrounded(right_span, terms.work))
+
+
+def multiply_chain(first: DataFrame, second: DataFrame, *more: DataFrame, exact: bool = False) -> DataFrame:
+    """The product of several matrices, from left to right. Each intermediate product is stored.
+
+    Those are rounded, unless the chain is ``exact``. Then every cell is the double nearest to its true value, so it
+    does not depend on how the factors are grouped, and ``b.T @ m @ b`` is symmetric to the bit if ``m`` is. With values
+    that use all their bits, each factor adds one or two parts to every intermediate cell.
+    """
+    product, (*inner, last) = first, (second, *more)
+    for factor in inner:
+        step = multiply_exactly(product, factor, in_parts=True) if exact else multiply(product, factor)
+        product = snapshot(step).rows
+    return multiply_exactly(product, last) if exact else multiply(product, last)
 
 
 def _walk_shorter_sides(xs: Snapshot, ys: Snapshot, wanted: DataFrame) -> DataFrame:

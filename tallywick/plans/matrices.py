@@ -92,14 +92,14 @@ def masked_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_vector_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """``a @ vec``."""
-    vector = cells.row_sums(_matrix(spark, data_dir, "vec"))
+    vector = cells.net_row_sums(_matrix(spark, data_dir, "vec"))
     return product.multiply_vector(_operand(spark, data_dir, "a"), vector)
 
 
 def matrix_chain_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``mesh`` in the basis ``b``: ``b.T @ mesh @ b``."""
+    """``mesh`` in the basis ``b``: ``b.T @ mesh @ b``, rounded only at the end."""
     basis = _operand(spark, data_dir, "b")
-    return product.multiply_chain(cells.transpose(basis), _operand(spark, data_dir, "mesh"), basis)
+    return product.multiply_chain(cells.transpose(basis), _operand(spark, data_dir, "mesh"), basis, exact=True)
 
 
 def gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +108,8 @@ def gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matrix_power(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fifth power of ``mesh``."""
-    return powers.matrix_power(_matrix(spark, data_dir, "mesh"), 5, scratch_path(spark, "powers"))
+    """The fifth power of ``mesh``, rounded only at the end."""
+    return powers.matrix_power(_matrix(spark, data_dir, "mesh"), 5, scratch_path(spark, "powers"), exact=True)
 
 
 def matrix_product_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

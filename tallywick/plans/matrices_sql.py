@@ -1,5 +1,7 @@
 """What the matrix reports compute, stated in DuckDB SQL over the same tables."""
 
+from functools import reduce
+
 STORED_CELLS = "SELECT DISTINCT * FROM matrix_cells WHERE isfinite(v) AND v != 0"
 
 _DELTAS = """
@@ -27,6 +29,26 @@ def product_of(*factors: str) -> str:
     return _sum(f"SELECT x.i, y.j, x.v * y.v AS v FROM ({product_of(*others)}) x JOIN ({right}) y ON x.j = y.i")
 
 
+def _limbs(cells: str) -> str:
+    """Each value as whole numbers of 16 bits: a ``limb`` stands for itself times 65536 to the power of its ``place``."""
+    placed = f"SELECT *, floor(log2(abs(v)) / 16)::INT + unnest(range(-5, 2)) AS place FROM ({cells})"
+    limb = "trunc(v / pow(65536, place)) - 65536 * trunc(v / pow(65536, place + 1))"
+    return f"SELECT i, j, place, ({limb})::HUGEINT AS limb FROM ({placed}) WHERE limb != 0"
+
+
+def _long_product(left: str, right: str) -> str:
+    return f"""
+        SELECT x.i, y.j, x.place + y.place AS place, sum(x.limb * y.limb) AS limb
+        FROM ({left}) x JOIN ({right}) y ON x.j = y.i GROUP BY 1, 2, 3"""
+
+
+def exact_product_of(*factors: str) -> str:
+    """The product of up to five matrices, rounded only at the end: long multiplication in 128 bits, without carries."""
+    low, lower_two = f"limb % {2**48}", f"limb % {2**96}"
+    thirds = f"unnest([{low}, {lower_two} - {low}, limb - {lower_two}])::VARCHAR::DOUBLE"
+    return _sum(f"SELECT i, j, {thirds} * pow(65536, place) AS v FROM ({reduce(_long_product, map(_limbs, factors))})")
+
+
 def _decimals(places: int) -> str:
     return f"if(v < 0, '-', '') || round(abs(v)::VARCHAR::DECIMAL(38, 18), {places})"
 
@@ -45,17 +67,17 @@ DENSE_MATRIX_PRODUCT = product_of(cells_of("p"), cells_of("q"))
 
 MASKED_MATRIX_PRODUCT = f"SELECT * FROM ({SPARSE_MATRIX_PRODUCT}) SEMI JOIN ({cells_of('a')}) USING (i, j)"
 
-MATRIX_VECTOR_PRODUCT = _sum(f"SELECT i, v FROM ({product_of(cells_of('a'), cells_of('vec'))})")
+_VECTOR = _sum(f"SELECT i, 0 AS j, v FROM ({cells_of('vec')})")
 
-MATRIX_CHAIN_PRODUCT = product_of(
+MATRIX_VECTOR_PRODUCT = f"SELECT i, v FROM ({product_of(cells_of('a'), _VECTOR)})"
+
+MATRIX_CHAIN_PRODUCT = exact_product_of(
     f"SELECT j AS i, i AS j, v FROM ({cells_of('b')})", cells_of("mesh"), cells_of("b")
 )
 
 GRAM_MATRIX = product_of(f"SELECT j AS i, i AS j, v FROM ({cells_of('a')})", cells_of("a")) + " AND i <= j"
 
-_MESH_SQUARED = product_of(cells_of("mesh"), cells_of("mesh"))
-
-MATRIX_POWER = product_of(_MESH_SQUARED, _MESH_SQUARED, cells_of("mesh"))
+MATRIX_POWER = exact_product_of(*[cells_of("mesh")] * 5)
 
 MATRIX_PRODUCT_REFRESH = product_of(cells_of("a", CHANGED_MATRICES), cells_of("b", CHANGED_MATRICES))
 
