@@ -1,9 +1,15 @@
-"""A balanced kd-tree in arrays."""
+"""A balanced kd-tree in arrays, and the steps by which many queries search its leaves together."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
+# Each wave of a search takes a query this many times as far through its leaves as the one before.
+_WAVE_GROWTH = 4
+# More than a distance from dot products can lose by rounding, as a share of the squared lengths.
+_ROUNDING = 1e-12
+
 
 @dataclass(frozen=True)
 class KdTree:
@@ -46,3 +52,28 @@ def squared_gaps(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.nd
     for along, lower, upper in zip(points.T[:, :, None], low.T, high.T, strict=True):
         total += np.square(along - np.clip(along, lower, upper))
     return total
+
+
+def nearest_first(gaps: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Leaves, each with the queries whose turn it is there, from the ``gaps`` between all queries and all leaves.
+
+    Every query comes to every leaf once: to its nearest, and then to the others in waves of growing size and distance.
+    A leaf is opened once a wave, for all its queries together.
+    """
+    ranks = np.argsort(np.argsort(gaps, axis=1, kind="stable"), axis=1).T
+    first, end = 0, 1
+    while first < len(ranks):
+        is_due = (first <= ranks) & (ranks < end)
+        yield from ((leaf, np.flatnonzero(is_due[leaf])) for leaf in np.flatnonzero(is_due.any(axis=1)))
+        first, end = end, _WAVE_GROWTH * end
+
+
+def pairs_within(queries: np.ndarray, limits: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The query and the point of each pair whose squared distance is within that query's limit, by a matrix product.
+
+    Rounding may let in a pair that lies just outside, but keeps none out.
+    """
+    queries, points = queries - points[0], points - points[0]
+    query_squares, point_squares = ((1 - _ROUNDING) * np.einsum("pm,pm->p", own, own) for own in (queries, points))
+    is_within = point_squares - queries @ (2 * points.T) <= (limits - query_squares)[:, None]
+    return np.divmod(np.flatnonzero(is_within), len(points))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tallywick.functions.arrays import to_numpy_rows
 from tallywick.llm.arrays import groups, mix, offsets_of, owners_of
 from tallywick.llm.corpus import bounded_sample, one_row_per_id
-from tallywick.llm.kd_tree import KdTree, squared_gaps
+from tallywick.llm.kd_tree import KdTree, nearest_first, pairs_within, squared_gaps
 from tallywick.operators.joins import MAX_TASKS
 from tallywick.operators.ordering import top_per_group
 from tallywick.sources.scratch import snapshot
@@ -35,8 +35,9 @@ logger = logging.getLogger(__name__)
 _LEAF_POINTS = 128
 # A leaf of the top of the tree is placed by at least this many sampled points.
 _SAMPLED_PER_REGION = 16
-# The most numbers that a task's arrays hold at a time.
+# The most numbers that a task's arrays hold at a time, and how many stay in a processor's cache.
 _WORKING_NUMBERS = 2**21
+_CACHED_NUMBERS = 2**14
 # Unless the caller names a size, the vectors of a cell have at most about this many components in all.
 CELL_NUMBERS = 2**23
 
@@ -146,45 +147,66 @@ class _Layout:
             yield batch.take(query[is_new]).set_column(place, "cell", pa.array(cell[is_new], pa.int32()))
 
 
+class _Nearest:
+    """The ``k`` best points so far of each query, and the ``bound`` on the squared distance of a better one."""
+
+    def __init__(self, bound: np.ndarray, k: int):
+        self.bound, self.squares = bound.copy(), np.full((len(bound), k), np.inf)
+        self.ids = np.full((len(bound), k), np.iinfo(np.int64).max)
+
+    def is_open(self, queries: np.ndarray, least_id: int) -> np.ndarray:
+        """Whether points with ids from ``least_id`` could still get in. None beats a copy with a smaller id."""
+        return (self.squares[queries, -1] > 0) | (self.ids[queries, -1] > least_id)
+
+    def offer(self, queries: np.ndarray, ids: np.ndarray, squares: np.ndarray) -> None:
+        """Merge in verified points, each for one of the queries."""
+        is_close, k = squares <= self.bound[queries], self.ids.shape[1]
+        gaining = np.unique(queries[is_close])
+        owners = np.append(np.repeat(gaining, k), queries[is_close])
+        pool = np.append(self.squares[gaining], squares[is_close])
+        pool_ids = np.append(self.ids[gaining], ids[is_close])
+        order = np.lexsort((pool_ids, pool, owners))
+        kept = order[np.searchsorted(owners[order], gaining)[:, None] + np.arange(k)]
+        self.squares[gaining], self.ids[gaining] = pool[kept], pool_ids[kept]
+        self.bound[gaining] = np.minimum(self.bound[gaining], self.squares[gaining, -1])
+
+
 class _Cell:
     """The points of one cell under their own kd-tree."""
 
     def __init__(self, layout: _Layout, points: pa.RecordBatch):
         self.layout, self.ids, self.vectors = layout, points["vec_id"].to_numpy(), to_numpy_rows(points["vector"])
-        projected = layout.project(points)
-        self.leaves = KdTree.build(projected, ((len(points) - 1) // _LEAF_POINTS).bit_length()).leaves
-        self.projected = projected[np.where(self.leaves < 0, self.leaves[:, :1], self.leaves)]
-
-    def verify(self, members: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The true squared distance from each of some points to its target."""
-        return np.square(self.vectors[members] - targets).sum(axis=1)
+        self.projected = layout.project(points)
+        tree = KdTree.build(self.projected, ((len(points) - 1) // _LEAF_POINTS).bit_length())
+        self.leaves = [members[members >= 0] for members in tree.leaves]
+        self.boxes = np.array([[edge(self.projected[own], axis=0) for own in self.leaves] for edge in (np.min, np.max)])
+
+    def verify(self, members: np.ndarray, targets: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """The true squared distance from each of some points to the target of its query."""
+        squares, step = np.empty(len(members)), max(_CACHED_NUMBERS // targets.shape[1], 1)
+        for first in range(0, len(members), step):
+            part = slice(first, first + step)
+            offsets = self.vectors.take(members[part], axis=0)
+            offsets -= targets.take(queries[part], axis=0)
+            squares[part] = np.einsum("pw,pw->p", offsets, offsets)
+        return squares
 
     def search(self, queries: pa.RecordBatch, k: int, reach: float) -> pa.RecordBatch:
-        """Up to ``k`` neighbours within each query's ``bound``. All queries advance by one leaf at a time."""
+        """Up to ``k`` neighbours within each query's ``bound``."""
         query_ids, targets = queries["vec_id"].to_numpy(), to_numpy_rows(queries["vector"])
-        projected, bound = self.layout.project(queries), queries["bound"].to_numpy().copy()
-        gaps = squared_gaps(projected, self.projected.min(axis=1), self.projected.max(axis=1))
-        best, best_ids = np.full((len(queries), k), np.inf), np.zeros((len(queries), k), np.int64)
-        for next_leaf in np.argsort(gaps, axis=1, kind="stable").T:
-            active = np.flatnonzero(gaps[np.arange(len(queries)), next_leaf] <= reach * bound)
-            if not len(active):
-                break
-            leaf = next_leaf[active]
-            members, offsets = self.leaves[leaf], self.projected[leaf] - projected[active, None]
-            is_near = np.einsum("qpm,qpm->qp", offsets, offsets) <= reach * bound[active, None]
-            row, slot = np.nonzero(is_near & (members >= 0) & (self.ids[members] != query_ids[active, None]))
-            squares = np.full(members.shape, np.inf)
-            squares[row, slot] = self.verify(members[row, slot], targets[active[row]])
-
-            gains = squares.min(axis=1) <= bound[active]
-            gaining = active[gains]
-            pool = np.hstack([best[gaining], squares[gains]])
-            pool_ids = np.hstack([best_ids[gaining], self.ids[members[gains]]])
-            kept = np.arange(len(gaining))[:, None], np.lexsort((pool_ids, pool))[:, :k]
-            best[gaining], best_ids[gaining] = pool[kept], pool_ids[kept]
-            np.minimum(bound, best[:, -1], out=bound)
-        found = np.nonzero(np.isfinite(best) & (best <= bound[:, None]))
-        return pa.record_batch({"query_id": query_ids[found[0]], "vec_id": best_ids[found], "square": best[found]})
+        projected, best = self.layout.project(queries), _Nearest(queries["bound"].to_numpy(), k)
+        gaps = squared_gaps(projected, *self.boxes)
+        for leaf, due in nearest_first(gaps):
+            members = self.leaves[leaf]
+            active = due[(gaps[due, leaf] <= reach * best.bound[due]) & best.is_open(due, self.ids[members].min())]
+            if len(active):
+                row, slot = pairs_within(projected[active], reach * best.bound[active], self.projected[members])
+                is_other = self.ids[members][slot] != query_ids[active][row]
+                asking, near = active[row[is_other]], members[slot[is_other]]
+                best.offer(asking, self.ids[near], self.verify(near, targets, asking))
+        found = np.nonzero(np.isfinite(best.squares))
+        columns = [query_ids[found[0]], best.ids[found], best.squares[found]]
+        return pa.record_batch(columns, ["query_id", "vec_id", "square"])
 
 
 def _search_cells(layout: _Layout, k: int, reach: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +217,7 @@ def _search_cells(layout: _Layout, k: int, reach: float, batches: Iterator[pa.Re
             if not is_query:
                 cell = _Cell(layout, pa.concat_batches(list(parts)))
             elif cell:
-                blocks = _slices(parts, (_LEAF_POINTS + k) * sum(layout.projection.shape))
+                blocks = _slices(parts, len(cell.leaves) + _LEAF_POINTS + k + sum(layout.projection.shape))
                 yield from (cell.search(queries, k, reach) for queries in blocks)
 
 

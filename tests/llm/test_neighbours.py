@@ -9,7 +9,7 @@ import pytest
 
 from tallywick.functions.arrays import from_numpy_rows
 from tallywick.llm import neighbours
-from tallywick.llm.kd_tree import KdTree, squared_gaps
+from tallywick.llm.kd_tree import KdTree, nearest_first, pairs_within, squared_gaps
 from tallywick.llm.neighbours import (
     CELL_NUMBERS,
     ProjectionIndex,
@@ -64,6 +64,52 @@ def test_few_points_are_verified_even_without_any_structure(monkeypatch):
     assert sum(verified) < 0.4 * 50 * 8_192
 
 
+def search_one_cell(vectors, n_queries, n_directions, bound=np.inf):
+    """The ids that each of the first vectors finds, without Spark."""
+    width = vectors.shape[1]
+    points = pa.record_batch({"vec_id": np.arange(len(vectors)), "vector": from_numpy_rows(vectors)})
+    cell = neighbours._Cell(neighbours._Layout(random_directions(width, n_directions, 0), None, None), points)
+    queries = points[:n_queries].append_column("bound", pa.repeat(bound, n_queries))
+    found = cell.search(queries, 10, stretch_quantile(0.95, width, n_directions))
+    return [found["vec_id"].to_numpy()[found["query_id"].to_numpy() == query].tolist() for query in range(n_queries)]
+
+
+@pytest.mark.parametrize(("origin", "bound"), [(0, np.inf), (1e6, np.inf), (0, 1.0), (0, 0.0)])
+def test_a_full_set_of_directions_finds_the_exact_neighbours_among_many_ties(origin, bound):
+    vectors = origin + np.random.default_rng(4).integers(0, 4, (3_000, 6)).astype(float)
+    expected = []
+    for query in range(200):
+        squares = np.square(vectors - vectors[query]).sum(axis=1)
+        nearest = np.argsort(squares, kind="stable")[:11]
+        expected.append([point for point in nearest if point != query and squares[point] <= bound][:10])
+    assert search_one_cell(vectors, 200, 6, bound) == expected
+
+
+def test_a_mass_of_copies_costs_each_query_one_leaf(monkeypatch):
+    verify, verified = neighbours._Cell.verify, []
+    monkeypatch.setattr(neighbours._Cell, "verify", lambda *args: verified.append(len(args[1])) or verify(*args))
+    found = search_one_cell(np.tile(np.random.default_rng(5).normal(size=32), (8_192, 1)), 20, 24)
+    assert found == [[point for point in range(11) if point != query][:10] for query in range(20)]
+    assert sum(verified) <= 20 * neighbours._LEAF_POINTS
+
+
+def test_every_query_comes_to_every_leaf_once_and_to_the_near_ones_first():
+    gaps, turns = np.random.default_rng(6).random((30, 50)), defaultdict(list)
+    for leaf, due in nearest_first(gaps):
+        for query in due:
+            turns[query].append(leaf)
+    for query, order in enumerate(np.argsort(gaps)):
+        assert len(turns[query]) == 50 and all(set(turns[query][:n]) == set(order[:n]) for n in (1, 4, 16, 50))
+
+
+@pytest.mark.parametrize(("origin", "spread"), [(0, 1), (1e9, 1), (0, 1e-30), (0, 1e30)])
+def test_rounding_loses_no_pair_that_lies_on_its_limit(origin, spread):
+    points = origin + spread * np.random.default_rng(7).normal(size=(128, 24))
+    squares = np.square(points[:40, None] - points).sum(axis=2)
+    limits = np.sort(squares)[np.arange(40), np.arange(40) // 2]
+    np.testing.assert_array_equal(pairs_within(points[:40], limits, points), np.nonzero(squares <= limits[:, None]))
+
+
 def test_every_point_lies_in_one_leaf_and_in_its_box(spark):
     points = np.random.default_rng(0).normal(size=(101, 3))
     tree = KdTree.build(points, 3)
