@@ -194,3 +194,22 @@ def lookup(
     # The counts miss the keys that only the other side has, so they may not make the join narrower than usual.
     salting = Salting.for_counts(counts, on, frequency or "count", _shuffle_partitions(rows.sparkSession))
     return salting.shuffle_join(rows, stored.rows, how)
+
+
+def lookup_by_frequency(rows: DataFrame, table: DataFrame, on: list[str], frequency: str) -> DataFrame:
+    """An inner :func:`lookup` for stored ``rows`` of which most have one of few keys, as with the words of a text.
+
+    If the table is too large for a broadcast, its commonest keys still get one, and only the other rows are shuffled.
+    """
+    levels = [2**power for power in range(1, 40)]
+    reaching = ", ".join(f"count_if({frequency} >= {level})" for level in levels)
+    stored = snapshot(table, n_reaching=F.expr(f"array({reaching})"))
+    fitting = [level for level, n in zip(levels, stored.measures["n_reaching"], strict=True) if 0 < n <= BROADCAST_ROWS]
+    if stored.n_rows > BROADCAST_ROWS and fitting:
+        is_common = F.col(frequency) >= fitting[0]
+        common, rare = snapshot(stored.rows.where(is_common)), stored.rows.where(~is_common)
+        if fits_broadcast(common):
+            salting = Salting.for_counts(rare, on, frequency, _shuffle_partitions(rows.sparkSession))
+            others = rows.join(F.broadcast(common.rows), on, "anti")
+            return rows.join(F.broadcast(common.rows), on).unionByName(salting.shuffle_join(others, rare))
+    return lookup(rows, stored, on, frequency=frequency)

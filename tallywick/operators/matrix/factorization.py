@@ -8,6 +8,7 @@ changed it by no more than a ``tolerance``; if ``max_sweeps`` come first, ``NotC
 """
 
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,11 +19,14 @@ from tallywick.functions.arrays import dot
 from tallywick.operators.joins import lookup
 from tallywick.operators.matrix.cells import transpose
 from tallywick.operators.matrix.linear_map import LinearMap
+from tallywick.operators.matrix.row_bands import RowBands
 from tallywick.operators.matrix.solvers import NotConvergedError
 from tallywick.operators.matrix.tall import map_rows, random_block
 from tallywick.sources.scratch import Snapshot, snapshot
 
 _DESCENT_SWEEPS = 20
+# So many rows descend together that they stay in the processor's cache.
+_DESCENT_ROWS = 4096
 
 
 def _has_settled(losses: list[float], tolerance: float, max_sweeps: int) -> bool:
@@ -106,18 +110,16 @@ def _store_with_gram(block: DataFrame, rank: int) -> tuple[Snapshot, np.ndarray]
     return stored, gram
 
 
-def _non_negative_fit(matrix: LinearMap, other: DataFrame, gram: np.ndarray) -> tuple[Snapshot, np.ndarray]:
-    """Each row's best non-negative factors, given those of the columns and their Gram matrix, by coordinate descent."""
-
-    def solve(moments: np.ndarray) -> np.ndarray:
-        factors = np.maximum(moments @ np.linalg.pinv(gram, rcond=1e-10), 0)
+def _non_negative_fit(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
+    """Each row's best non-negative factors, given the Gram matrix of the other side's, by coordinate descent."""
+    fitted = np.maximum(moments @ np.linalg.pinv(gram, rcond=1e-10), 0)
+    for start in range(0, len(fitted), _DESCENT_ROWS):
+        factors, wanted = fitted[start : start + _DESCENT_ROWS], moments[start : start + _DESCENT_ROWS]
         for _ in range(_DESCENT_SWEEPS):
             for place in np.flatnonzero(gram.diagonal()):
-                step = (moments[:, place] - factors @ gram[place]) / gram[place, place]
+                step = (wanted[:, place] - factors @ gram[place]) / gram[place, place]
                 factors[:, place] = np.maximum(factors[:, place] + step, 0)
-        return factors
-
-    return _store_with_gram(map_rows(matrix.times_block(other, len(gram)), solve), len(gram))
+    return fitted
 
 
 class NonNegativeFactors(NamedTuple):
@@ -129,21 +131,20 @@ class NonNegativeFactors(NamedTuple):
 
 
 def factor_non_negative(
-    cells: DataFrame, rank: int, tolerance: float = 0.001, max_sweeps: int = 200, seed: int = 0
+    cells: DataFrame, rank: int, tolerance: float = 0.001, max_sweeps: int = 200, seed: int = 0, unit_rows: bool = False
 ) -> NonNegativeFactors:
-    """Non-negative factors whose dot products come close to the cells."""
-    with (
-        snapshot(cells, squares=F.expr("sum(v * v)")) as stored,
-        LinearMap(stored.rows) as by_row,
-        LinearMap(transpose(stored.rows)) as by_column,
-    ):
-        (rows, row_gram), losses = _store_with_gram(random_block(stored.rows, rank, seed, low=0.0), rank), []
+    """Non-negative factors whose dot products come close to the cells. ``unit_rows`` first scales rows to length 1."""
+    with RowBands(cells, unit_rows) as matrix:
+        (rows, row_gram), losses = _store_with_gram(random_block(matrix.indexes, rank, seed, low=0.0), rank), []
         while True:
-            with rows:
-                columns, column_gram = _non_negative_fit(by_column, rows.rows, row_gram)
-            rows, row_gram = _non_negative_fit(by_row, columns.rows, column_gram)
-            # The best fit is at right angles to its error, so the error is what the fit lacks of the cells' squares.
-            losses.append(1 - np.vdot(row_gram, column_gram) / (stored.measures["squares"] or 1.0))
-            if _has_settled(losses, tolerance, max_sweeps):
-                return NonNegativeFactors(rows.rows, columns.rows, losses)
-            columns.discard()
+            with rows as before:
+                fit_columns = partial(_non_negative_fit, row_gram)
+                moments, column_gram = matrix.there_and_back(before.rows, rank, fit_columns)
+                with moments:
+                    fitted = map_rows(moments.rows, partial(_non_negative_fit, column_gram))
+                    rows, row_gram = _store_with_gram(fitted, rank)
+                # The best fit is at right angles to its error, so the error is what it lacks of the cells' squares.
+                losses.append(1 - np.vdot(row_gram, column_gram) / (matrix.squares or 1.0))
+                if _has_settled(losses, tolerance, max_sweeps):
+                    columns = snapshot(matrix.to_columns(before.rows, rank, fit_columns))
+                    return NonNegativeFactors(rows.rows, columns.rows, losses)

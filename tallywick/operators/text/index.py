@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.functions.numbers import int_div
-from tallywick.operators.joins import lookup
+from tallywick.operators.joins import lookup, lookup_by_frequency
 from tallywick.operators.matrix.cells import Matrix
 from tallywick.operators.ordering import top_per_group, with_position
 from tallywick.operators.text.counts import tokenize, word_count
@@ -36,7 +36,7 @@ def with_rarity(counts: DataFrame) -> DataFrame:
     """Add ``rarity`` to file-word counts: the logarithm of all files over the files that hold the word."""
     n_files = counts.select("file_id").distinct().count()
     spread = counts.groupBy("word").agg(F.count("*").alias("n_holding"))
-    joined = lookup(counts, spread, ["word"], frequency="n_holding")
+    joined = lookup_by_frequency(counts, spread, ["word"], "n_holding")
     return joined.withColumn("rarity", F.log(n_files / F.col("n_holding"))).drop("n_holding")
 
 

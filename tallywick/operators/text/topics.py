@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.functions.arrays import array_sum
-from tallywick.operators.joins import lookup
 from tallywick.operators.matrix.factorization import factor_non_negative
 from tallywick.operators.ordering import top_per_group
 from tallywick.operators.text.index import file_word_counts, with_rarity
@@ -14,12 +13,9 @@ _LEAST_RARITY = 0.01
 
 
 def _weighted_cells(lines: DataFrame) -> DataFrame:
-    """Tf-idf cells with ``file_id`` as i and ``word`` as j. Rows have length 1, so no long file dominates."""
-    weighted = with_rarity(file_word_counts(lines)).selectExpr(
-        "file_id AS i", "word AS j", f"(1 + ln(n)) * (rarity + {_LEAST_RARITY}) AS v"
-    )
-    lengths = weighted.groupBy("i").agg(F.expr("sqrt(sum(v * v)) AS length"), F.count("*").alias("n_words"))
-    return lookup(weighted, lengths, ["i"], frequency="n_words").selectExpr("i", "j", "v / length AS v")
+    """Tf-idf cells with ``file_id`` as i and ``word`` as j."""
+    counts = with_rarity(file_word_counts(lines)).where("file_id IS NOT NULL")
+    return counts.selectExpr("file_id AS i", "word AS j", f"(1 + ln(n)) * (rarity + {_LEAST_RARITY}) AS v")
 
 
 def topics(lines: DataFrame, n_topics: int = 12, n_words: int = 15, seed: int = 0) -> DataFrame:
@@ -29,7 +25,8 @@ def topics(lines: DataFrame, n_topics: int = 12, n_words: int = 15, seed: int =
     Rows of kind ``file`` give the mix of topics in each file that has tokens; a file's weights sum to 1.
     A file that no topic explains is spread evenly.
     """
-    files, words, _ = factor_non_negative(_weighted_cells(lines), n_topics, seed=seed)
+    # With rows of length 1, no long file dominates.
+    files, words, _ = factor_non_negative(_weighted_cells(lines), n_topics, seed=seed, unit_rows=True)
     masses = words.select(*(F.expr(f"nvl(sum(x[{topic}]), 0)") for topic in range(n_topics))).first()
     mass = F.lit(list(masses))
 

@@ -1,12 +1,15 @@
 """Shared fixtures. TEST_DATA_DIR must name the folder that holds sf0.001, sf0.01 and sf0.1."""
 
 import os
+from contextlib import suppress
+from pathlib import Path
 
 import pytest
 
 from tallywick.operators import joins
 from tallywick.operators.market import market_index
 from tallywick.session import build_session
+from tallywick.sources import scratch
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
 
@@ -82,3 +85,24 @@ def as_if_huge(set_conf, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
     monkeypatch.setattr(joins, "MIN_TASK_ROWS", 2)
     monkeypatch.setattr(market_index, "BLOCK_DEALS", 7)
+
+
+@pytest.fixture
+def shuffle_bytes(spark, monkeypatch):
+    """The size of every shuffle file that is made on the way to a table in scratch space."""
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    write, earlier, sizes = scratch.write_measured, shuffle_files(), {}
+
+    def measuring(*arguments, **measures):
+        measured = write(*arguments, **measures)
+        for file in shuffle_files() - earlier - sizes.keys():
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+        return measured
+
+    monkeypatch.setattr(scratch, "write_measured", measuring)
+    return sizes.values()
