@@ -1,18 +1,20 @@
 """Markov clustering (van Dongen, "Graph Clustering by Flow Simulation", 2000).
 
 Only whole flows are pruned, each by its own strength, so equal flows stay or go together and a row may be of any
-length. While all rows are short, a task finishes each by itself. A *long* row, such as that of a hub, is shared among
-tasks, and of the quadratically many faint paths through it only those are formed that can change the result.
+length. A task finishes each short row by itself, unless it leads into a *long* one, such as that of a hub. That is
+shared among tasks, and of the quadratically many faint paths through it only those are formed that can change the
+result.
 """
 
 import math
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywick.operators.graph.edges import both_ways, name_groups
-from tallywick.operators.joins import lookup, task_count
+from tallywick.operators.joins import BROADCAST_ROWS, MIN_TASK_ROWS, lookup, task_count
 from tallywick.operators.matrix.exact_sums import sum_plainly
 from tallywick.operators.matrix.product import masked_products, partial_products
 from tallywick.operators.matrix.solvers import NotConvergedError
@@ -24,6 +26,10 @@ PEAK_SHARE = 0.25
 MARGIN = 1 - 1e-9
 # A row has settled when its transitions are this close to being equally strong.
 _SETTLED = 1e-3
+# A path counts as this many rows of work, so that the sums of a task's paths fit into its memory.
+_PATH_COST = 4
+# Rows are dealt out in this many lots to a task, which evens out the lots' sizes.
+_LOTS_PER_TASK = 16
 
 
 def _row_totals() -> dict[str, Column]:
@@ -31,7 +37,9 @@ def _row_totals() -> dict[str, Column]:
 
 
 def _measure_short_rows(cells: DataFrame) -> DataFrame:
-    return cells.withColumns({name: total.over(Window.partitionBy("i")) for name, total in _row_totals().items()})
+    """All columns but ``j, v`` belong to the row, so cells that are partitioned by one of them stay in place."""
+    row = Window.partitionBy(*cells.drop("j", "v").columns)
+    return cells.withColumns({name: total.over(row) for name, total in _row_totals().items()})
 
 
 def _measure_any_rows(cells: DataFrame) -> DataFrame:
@@ -49,15 +57,19 @@ def _is_long(min_share: float) -> Column:
     return F.col("degree") > math.floor(1 / min_share)
 
 
-def _transitions(measured: DataFrame, min_share: float) -> Snapshot:
-    """Store cells as shares of their rows: ``(i, degree, targets)``, least target first. A long row takes several."""
+def _as_shares(measured: DataFrame, min_share: float) -> DataFrame:
+    """Cells as shares of their rows: ``(i, degree, targets)``, least target first. A long row takes several."""
     part = F.pmod(F.xxhash64("j"), F.ceil(F.col("degree") / math.floor(1 / min_share))).alias("part")
-    rows = measured.groupBy("i", "degree", part).agg(
+    rows = measured.groupBy(*measured.drop("j", "v", "mass", "peak").columns, part).agg(
         F.expr("sort_array(collect_list(struct(j, v / mass AS v))) AS targets"),
         F.expr("1 - min(v / peak) AS unevenness"),
     )
+    return rows.select("i", "degree", "targets", "unevenness")
+
+
+def _transitions(rows: DataFrame, min_share: float) -> Snapshot:
     return snapshot(
-        rows.drop("part"),
+        rows,
         n_paths=F.expr("nvl(sum(pow(size(targets), 2)), 0)"),
         n_long=F.count_if(_is_long(min_share)),
         n_unsettled=F.count_if(F.col("unevenness") > _SETTLED),
@@ -65,57 +77,106 @@ def _transitions(measured: DataFrame, min_share: float) -> Snapshot:
     )
 
 
-def _square_short_rows(transitions: Snapshot) -> DataFrame:
-    """The flows after two steps. A step is joined with the whole row that it leads to, so no path is shuffled."""
-    steps = transitions.rows.selectExpr("i", "inline(targets) AS (k, share)")
-    onward = lookup(steps, transitions.select(F.col("i").alias("k"), "targets"), ["k"])
-    spread = onward.repartition(task_count(steps.sparkSession, transitions.measures["n_paths"]), "i")
-    paths = spread.selectExpr("i", "share", "inline(targets) AS (j, onward)")
-    return sum_plainly(paths.selectExpr("i", "j", "share * onward AS v"))
+def _deal_alike_together(rows: DataFrame, n_paths: float, tasks: int) -> DataFrame:
+    """Add a ``task`` to each row by the least hash among its targets, which rows with many in common tend to share.
+
+    A lot with over a quarter of a task's paths is split, so there are at most four such lots to a task.
+    """
+    least_hash = F.expr("array_min(transform(targets.j, j -> xxhash64(j)))")
+    lots = rows.withColumn("lot", F.pmod(least_hash, F.lit(_LOTS_PER_TASK * tasks)))
+    pieces = F.ceil(F.expr("sum(bigint(size(targets)) * size(targets))") / max(n_paths / tasks / 4, 1))
+    heavy = lots.groupBy("lot").agg(pieces.alias("pieces")).where("pieces > 1")
+    task = F.expr(f"int(pmod(lot + pmod(hash(i), nvl(pieces, 1)), {tasks})) AS task")
+    return lots.join(F.broadcast(heavy), "lot", "left").select(task, *rows.columns)
+
+
+def _square_short_rows(rows: DataFrame, onward: DataFrame, n_paths: float) -> DataFrame:
+    """The flows after a step along ``rows`` and one along ``onward``. All those of a row are in one partition.
+
+    A task gets each onward row once, however many of its rows lead there, and no path is shuffled.
+    """
+    tasks, arrays = task_count(rows.sparkSession, _PATH_COST * n_paths), ["targets.j AS ends", "targets.v AS shares"]
+    onward = onward.selectExpr("i AS k", *arrays)
+    # There are no more cells than paths.
+    if n_paths <= BROADCAST_ROWS:
+        dealt = rows.withColumn("task", F.pmod(F.hash("i"), F.lit(tasks)))
+        copies, on = F.broadcast(onward), ["k"]
+    else:
+        dealt = _deal_alike_together(rows, n_paths, tasks)
+        wanted = dealt.selectExpr("task", "explode(targets.j) AS k").distinct().join(onward.hint("merge"), "k")
+        copies, on = wanted.repartitionById(tasks, "task").hint("merge"), ["k", "task"]
+    keys = dealt.drop("targets").columns
+    own = dealt.selectExpr(*keys, *arrays).repartitionById(tasks, "task")
+    met = own.selectExpr(*keys, "inline(arrays_zip(ends, shares)) AS (k, share)").join(copies, on)
+    paths = met.selectExpr(*keys, "share", "shares", "posexplode(ends) AS (place, j)")
+    return sum_plainly(paths.selectExpr(*keys, "j", "share * shares[place] AS v"))
+
 
+def _square_any_rows(transitions: Snapshot, min_share: float) -> Iterator[tuple[DataFrame, Callable]]:
+    """The flows after two steps, in sets of whole rows, each with the way to measure them.
 
-def _square_any_rows(transitions: Snapshot, min_share: float) -> DataFrame:
-    """The flows after two steps. All that reach :func:`_least_flow` are whole; the others may be too small or absent.
+    All flows that reach :func:`_least_flow` are whole; the others may be too small or absent.
 
     The weak steps of long rows are *faint*. Without them, each flow of a row lacks at most that row's ``slack``, so
     only flows within that of the threshold are completed. A row whose slack alone could reach it takes every path.
     """
-    steps = transitions.rows.selectExpr("i", "degree", "inline(targets)")
-    is_faint = _is_long(min_share) & (F.col("v") < min_share)
+    steps, is_long = transitions.rows.selectExpr("i", "degree", "inline(targets)"), _is_long(min_share)
+    is_faint = is_long & (F.col("v") < min_share)
     cells, faint, clear = (own.drop("degree") for own in (steps, steps.where(is_faint), steps.where(~is_faint)))
-    begun = snapshot(sum_plainly(partial_products(cells, clear))).rows
-
     ceilings = faint.groupBy(F.col("i").alias("j")).agg(F.max("v").alias("ceiling"))
     into_long_rows = lookup(cells, ceilings, ["j"])
-    slacks = into_long_rows.groupBy("i").agg(F.expr("sum(v * ceiling) AS slack"))
-    floors = begun.groupBy("i").agg((_least_flow(F.max("v"), min_share) * MARGIN).alias("floor"))
-    bounds = snapshot(slacks.join(floors, "i", "left").selectExpr("i", "nvl(floor, 0) - slack AS needed"))
+    slacks = snapshot(into_long_rows.groupBy("i").agg(F.expr("sum(v * ceiling) AS slack"))).rows
+
+    short_rows = transitions.rows.where(~is_long).select("i", "targets")
+    shortened = steps.where(is_long & ~is_faint).groupBy("i").agg(F.expr("collect_list(struct(j, v)) AS targets"))
+    square = partial(_square_short_rows, onward=short_rows.union(shortened), n_paths=transitions.measures["n_paths"])
+    with_slack = snapshot(short_rows.join(slacks, "i", "left")).rows
+    yield square(with_slack.where("slack IS NULL").drop("slack")), _measure_short_rows
+
+    needed = _least_flow(F.expr("nvl(peak, 0)"), min_share) * MARGIN - F.expr("nvl(slack, 0)")
+    from_short = _measure_short_rows(square(with_slack.where("slack IS NOT NULL"))).where(F.col("v") >= needed)
+    from_long = sum_plainly(partial_products(steps.where(is_long), clear))
+    begun = snapshot(from_short.select("i", "j", "v").union(from_long)).rows
+    peaks = begun.groupBy("i").agg(F.max("v").alias("peak"))
+    # The flows of a row add up to 1, so only a row that needs next to nothing can have too many for one task.
+    is_wide = F.col("needed") < 1 / MIN_TASK_ROWS
+    bounds = snapshot(slacks.join(peaks, "i", "full").select("i", needed.alias("needed")), n_wide=F.count_if(is_wide))
 
     entering = snapshot(lookup(into_long_rows, bounds, ["i"]), n_open=F.expr("count_if(needed <= 0)"))
-    close = lookup(begun, bounds, ["i"]).where("needed > 0 AND v >= needed")
-    terms = begun.union(masked_products(entering.rows, faint, close))
+    close = snapshot(lookup(begun, bounds, ["i"]).where("v >= needed")).rows
+    terms = close.select("i", "j", "v").union(masked_products(entering.rows, faint, close.where("needed > 0")))
     if entering.measures["n_open"]:
         terms = terms.union(partial_products(entering.rows.where("needed <= 0"), faint))
-    return sum_plainly(terms)
+    if bounds.measures["n_wide"]:
+        flows, wide = snapshot(sum_plainly(terms)).rows, snapshot(bounds.rows.where(is_wide).select("i"))
+        yield lookup(flows, wide, ["i"], "semi"), _measure_any_rows
+        terms = lookup(flows, wide, ["i"], "anti")
+    yield sum_plainly(terms), _measure_short_rows
+
+
+def _sharpen(flows: DataFrame, measure: Callable, inflation: float, min_share: float) -> DataFrame:
+    v, peak = F.col("v"), F.col("peak")
+    strong = measure(flows).where(v >= _least_flow(peak, min_share))
+    sharpened = measure(strong.withColumn("v", F.pow(v / peak, inflation)).select(*flows.columns))
+    kept = sharpened.where(v >= F.least(min_share * F.col("mass"), F.lit(PEAK_SHARE**inflation)) * MARGIN)
+    return _as_shares(measure(kept.select(*flows.columns)), min_share)
 
 
 def _advance(transitions: Snapshot, inflation: float, min_share: float) -> Snapshot:
     """Square, prune, sharpen, and prune again."""
     if transitions.measures["n_long"]:
-        flows, measure = _square_any_rows(transitions, min_share), _measure_any_rows
+        squared = _square_any_rows(transitions, min_share)
     else:
-        flows, measure = _square_short_rows(transitions), _measure_short_rows
-    v, peak = F.col("v"), F.col("peak")
-    strong = measure(flows).where(v >= _least_flow(peak, min_share))
-    sharpened = measure(strong.select("i", "j", F.pow(v / peak, inflation).alias("v")))
-    kept = sharpened.where(v >= F.least(min_share * F.col("mass"), F.lit(PEAK_SHARE**inflation)) * MARGIN)
-    return _transitions(measure(kept.select("i", "j", "v")), min_share)
+        rows = transitions.rows.select("i", "targets")
+        squared = [(_square_short_rows(rows, rows, transitions.measures["n_paths"]), _measure_short_rows)]
+    sharpened = (_sharpen(flows, measure, inflation, min_share) for flows, measure in squared)
+    return _transitions(reduce(DataFrame.union, sharpened), min_share)
 
 
 def _first_transitions(edges: DataFrame, min_share: float) -> Snapshot:
     both = sum_plainly(both_ways(edges.select("i", "j", "v")))
     loops = both.groupBy("i").agg(F.max("v").alias("v")).selectExpr("i", "i AS j", "v")
-    return _transitions(_measure_any_rows(both.where("i != j").union(loops)), min_share)
+    return _transitions(_as_shares(_measure_any_rows(both.where("i != j").union(loops)), min_share), min_share)
 
 
 def markov_clusters(

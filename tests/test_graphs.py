@@ -126,6 +126,34 @@ def test_faint_paths_count_wherever_their_sums_matter(spark, monkeypatch):
     assert (rounds[0] > 0).sum(axis=1).max() > 20
 
 
+def test_flows_are_the_same_when_onward_rows_are_sent_to_the_tasks(spark, monkeypatch):
+    """Overlapping groups, half of which are tied to a hub."""
+    monkeypatch.setattr(markov, "BROADCAST_ROWS", -1)
+    dice, links = np.random.default_rng(0), np.zeros((62, 62))
+    for start in range(0, 60, 6):
+        links[start : start + 7, start : start + 7] = dice.pareto(1.5, (7, 7))
+    links[61, :30] = dice.pareto(1.5, 30)
+    assert_flows_like_numpy(spark, monkeypatch, links, 0.05)
+
+
+def test_a_row_is_not_shuffled_for_every_step_that_leads_to_it(spark, shuffle_bytes):
+    n_cliques, size = 8, 50
+    links = np.kron(np.eye(n_cliques), np.ones((size, size)))
+    with pytest.raises(NotConvergedError):
+        markov_clusters(cell_frame(spark, links * np.random.default_rng(0).random(links.shape)), max_iterations=1)
+    n_paths = n_cliques * size**3
+    assert 0 < sum(shuffle_bytes) < 5 * n_paths
+
+
+def test_flows_that_pass_no_hub_are_not_stored_one_by_one(spark, rows_written):
+    dice, n_nodes = random.Random(0), 1_000
+    pairs = {(node, dice.randrange(n_nodes)) for node in range(n_nodes) for _ in range(4)}
+    pairs |= {(-1, leaf) for leaf in range(n_nodes, n_nodes + 600)}
+    with pytest.raises(NotConvergedError):
+        markov_clusters(graph(spark, pairs), max_iterations=1)
+    assert max(rows_written) < 3 * len(pairs)
+
+
 def test_the_paths_between_the_leaves_of_a_hub_are_not_formed(spark, rows_written):
     clusters = markov_clusters(graph(spark, [(0, leaf) for leaf in range(1, 3_000)]))
     assert rows_of(clusters) == [(node, 0, 3_000) for node in range(3_000)] and max(rows_written) < 4 * 3_000
