stream_candles_with_cutoff: read a stored batch in bulk only once

Symptom: Every stored batch was read whole three times: for its candles, for its late deals and for the deals that the next batch takes over.
Evidence: 3,647,520 trades caused 21,927,763 rows read. Late and open deals lay scattered over all Parquet pages, and the filter for open ones could not be pushed down.
Fix: Drop copies with a sort in place of the hash aggregate, so each file ends with its open and late deals, and store the cutoff as a number by which Parquet can skip pages. An existing state still resumes.
Effect: at 1 GB of input CPU 767 -> 779 s, shuffle 2.89 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 2.36 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 3007 -> 3148 s, shuffle 16.78 -> 16.52 GB, spill 0.00 -> 0.00 GB, read 23.96 -> 14.01 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 805 -> 638 MB; with hot keys, at 1 GB of input CPU 780 -> 714 s, shuffle 2.89 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 2.37 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -3,7 +3,7 @@
 import json
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +17,8 @@ from tallywick.sources.tables import read_parquet
 from tallywick.streaming.runner import start
 
 _LATE_SCHEMA = "deal_id bigint, symbol string, ts timestamp_ntz, price double, reported_at timestamp_ntz"
-_STATE_SCHEMA = f"{_LATE_SCHEMA}, start timestamp_ntz, is_late boolean, is_new boolean"
+_STATE_SCHEMA = f"{_LATE_SCHEMA}, start timestamp_ntz, is_late boolean, is_new boolean, cutoff bigint"
+_STATE_ORDER = ["is_late", "start"]
 _DEAL_COLUMNS = ["deal_id", "symbol", "ts", "price", "reported_at"]
 
 
@@ -28,6 +29,14 @@ class _Progress(NamedTuple):
     clock: int = 0
 
 
+def _each_once_in_order(deals: DataFrame) -> DataFrame:
+    """Drop copies, with the same sort that puts the deals in order. A deal is new only if all its copies are."""
+    copies = Window.partitionBy(*_STATE_ORDER, *_DEAL_COLUMNS).orderBy("is_new")
+    # Adding zero turns a price of -0 into 0.
+    numbered = deals.withColumn("price", F.col("price") + 0.0).withColumn("copy", F.row_number().over(copies))
+    return numbered.where("copy = 1").drop("copy").sortWithinPartitions(*_STATE_ORDER)
+
+
 class CutoffPublisher:
     """Appends candles to ``<path>/candles`` and the deals that came too late for them to ``<path>/late``.
 
@@ -37,6 +46,7 @@ class CutoffPublisher:
     A watermark would drop late deals unseen, depend on where batches are cut and never release the last
     candles. So each batch stores the deals it worked on, and the next takes over those that are unsettled.
     The state is thus about one batch, in two folders used in turn, and a replayed batch finds its input intact.
+    Each of its files ends with the open and the late deals, so only publishing has to read the bulk of it.
     """
 
     def __init__(
@@ -80,7 +90,7 @@ class CutoffPublisher:
         is_late = F.greatest(to_millis("reported_at"), F.lit(before.clock)) >= self._cutoff
         arrived = batch.withColumns({"is_late": is_late, "is_new": F.lit(True)})
         both = self._unsettled(before).withColumn("is_new", F.lit(False)).unionByName(arrived)
-        deals = both.groupBy(*_DEAL_COLUMNS, "start", "is_late").agg(F.bool_and("is_new").alias("is_new"))
+        deals = _each_once_in_order(both).withColumn("cutoff", F.coalesce(self._cutoff, F.lit(0)))
 
         state = self._state(number)
         latest = write_measured(deals, state.path, "overwrite", latest=to_millis(F.max("reported_at")))["latest"]
@@ -98,7 +108,9 @@ class CutoffPublisher:
     def _unsettled(self, progress: _Progress) -> DataFrame:
         """The deals of open candles, and those of the last instant, whose copies may be in the next batch."""
         may_repeat = to_millis("reported_at") == progress.clock
-        return self._deals(progress).where((self._cutoff > progress.clock) | may_repeat)
+        # Parquet skips pages by a stored number, but not by a zone-free time. A state without cutoffs is read whole.
+        tail = self._deals(progress).where(f"is_late OR cutoff > {progress.clock} OR cutoff IS NULL").drop("cutoff")
+        return tail.where((self._cutoff > progress.clock) | may_repeat)
 
     def _deals(self, progress: _Progress) -> DataFrame:
         folders = [self._state(progress.number).path] if progress.number >= 0 else []

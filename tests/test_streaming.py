@@ -9,10 +9,10 @@ from tallywick.cli import main
 from tallywick.jobs.stored_product import NAMED_CELL_SCHEMA
 from tallywick.session import STATE_STORE
 from tallywick.sources.tables import SCHEMAS
-from tallywick.streaming import market, matrices, text
+from tallywick.streaming import cutoff, market, matrices, text
 from tallywick.streaming.cutoff import CutoffPublisher
 from tallywick.streaming.runner import read_feed
-from tests.helpers import at, cell_frame, frame, rows_of, trade, write_file
+from tests.helpers import at, cell_frame, frame, plan_of, rows_of, trade, write_file
 
 
 @pytest.fixture
@@ -87,6 +87,61 @@ def test_trades_outside_the_session_move_the_clock(spark, deliver, output):
     assert rows_of(publisher.candles()) == [("AAA", at("17:55"), 5.0, 5.0, 5.0, 5.0, 1)]
 
 
+def rows_scanned(table):
+    """How many rows a filter of stored files took from them when it was collected."""
+    return table._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def test_open_and_late_deals_are_found_without_reading_the_settled_ones(spark, deliver, output, set_conf):
+    set_conf("parquet.page.row.count.limit", "100")
+    publisher = CutoffPublisher(spark, output)
+    settled = [trade(deal_id, at("10:00" if deal_id % 4 else "09:00"), 5.0) for deal_id in range(2, 4_000)]
+    late, still_open = trade(0, at("10:01"), 9.0, reported_at=at("10:30")), trade(1, at("11:00"), 6.0)
+    deliver("trades", publisher.start, [late, still_open, *settled])
+    unsettled = publisher._unsettled(publisher._progress(0))
+    missed = spark.read.parquet(f"{output}/state/0").where("is_late")
+    for deals, deal_id in (unsettled, 1), (missed, 0):
+        assert [row.deal_id for row in deals.collect()] == [deal_id]
+        assert rows_scanned(deals) <= 400
+
+
+def test_copies_of_a_deal_are_dropped_before_the_publisher_shuffles(spark, deliver, output, monkeypatch, capsys):
+    write, plans = cutoff.write_measured, []
+
+    def explaining(rows, *arguments, **measures):
+        plans.append(plan_of(rows, capsys).split("\n\n")[0])
+        return write(rows, *arguments, **measures)
+
+    monkeypatch.setattr(cutoff, "write_measured", explaining)
+    deliver("trades", CutoffPublisher(spark, output).start, [trade(1, at("10:00"), 5.0)] * 3)
+    after_the_shuffle, before_the_shuffle = plans[0].split("Exchange")
+    assert "WindowGroupLimit" in before_the_shuffle
+    assert after_the_shuffle.count("Sort") == 1 and "HashAggregate" not in after_the_shuffle
+
+
+def test_empty_batches_unusable_rows_and_copies_add_nothing_to_a_candle(spark, deliver, output):
+    publisher = CutoffPublisher(spark, output)
+    first, second = trade(1, at("10:00"), -0.0), trade(2, at("10:03"), 6.0)
+    for rows in [], [first, first, second], [], [first]:
+        deliver("trades", publisher.start, rows)
+    assert rows_of(publisher.candles()) == []
+    no_time = trade(5, None, 7.0, reported_at=at("10:15"))
+    deliver("trades", publisher.start, [trade(3, at("10:04"), None), trade(4, at("10:04"), 7.0, symbol=None), no_time])
+    assert repr(rows_of(publisher.candles())) == repr([("AAA", at("10:00"), 0.0, 6.0, 0.0, 6.0, 2)])
+    publisher.finish()
+    assert publisher.candles().count() == 1 and rows_of(publisher.late_deals()) == []
+
+
+def test_a_publisher_resumes_from_a_state_without_cutoffs(spark, deliver, output, monkeypatch):
+    publisher, write, first = CutoffPublisher(spark, output), cutoff.write_measured, trade(1, at("10:00"), 5.0)
+    with monkeypatch.context() as patch:
+        patch.setattr(cutoff, "write_measured", lambda rows, *rest, **named: write(rows.drop("cutoff"), *rest, **named))
+        deliver("trades", publisher.start, [first])
+    deliver("trades", publisher.start, [trade(2, at("10:01"), 6.0)])
+    publisher.finish()
+    assert rows_of(publisher.candles()) == [("AAA", at("10:00"), 5.0, 6.0, 5.0, 6.0, 2)]
+
+
 def test_watched_trade_files_are_taken_once(spark, tmp_path, output):
     # The deals and the broken line are made up for the test.
     write_file(tmp_path / "in" / "1.csv", "header", "AAA,F,20191021101000000,2,5", "broken")
