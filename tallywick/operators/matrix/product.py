@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallywick.operators.joins import BROADCAST_ROWS, Salting, balanced_join, lookup
 from tallywick.operators.matrix.cells import transpose
+from tallywick.operators.matrix.column_bands import ColumnBands
 from tallywick.operators.matrix.exact_sums import TermSpan, product_error, snapshot_with_span, sum_exactly, sum_in_parts
 from tallywick.sources.scratch import Snapshot, snapshot
 
@@ -67,12 +68,25 @@ def multiply_exactly(left: DataFrame, right: DataFrame, in_parts: bool = False)
 
     Either operand may be in parts itself. Values of few bits, such as counts, take one row for each cell and term.
     Bits are lost only below 2**-1074, and by factors or terms above 2**996.
+
+    The terms of a large, sparse result are formed where they are summed; see :class:`ColumnBands`. Columns that would
+    overload a task there take the join on the inner index, whose tasks add up what they can before the shuffle.
     """
     terms, (left_span, right_span) = measure_product(left, right)
     x, y = F.col("x"), F.col("y")
     term = F.explode(F.array(x * y, product_error(x, y))) if left_span.rounds_times(right_span) else x * y
-    exact_terms = _pair_factors(left, right, terms).select("i", "j", term.alias("v"))
-    return (sum_in_parts if in_parts else sum_exactly)(exact_terms, left_span.times_unrounded(right_span, terms.work))
+    span = left_span.times_unrounded(right_span, terms.work)
+
+    def add_up(pairs: DataFrame, *within: str) -> DataFrame:
+        exact_terms = pairs.select(*within, "i", "j", term.alias("v"))
+        return (sum_in_parts if in_parts else sum_exactly)(exact_terms, span).drop(*within)
+
+    xs, ys = _as_factors(left, right)
+    bands = ColumnBands.measure(xs, ys, terms)
+    if bands is None:
+        return add_up(_pair_factors(left, right, terms))
+    heavy = _pair_factors(left, right.where(bands.is_overloaded()), bands.terms)
+    return add_up(bands.pair(xs, ys), "task").unionByName(add_up(heavy))
 
 
 def multiply_chain(first: DataFrame, second: DataFrame, *more: DataFrame, exact: bool = False) -> DataFrame:
