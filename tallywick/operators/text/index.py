@@ -1,24 +1,23 @@
 """Which words stand in which files. Lines have ``file_id, line_no, line``."""
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.functions.numbers import int_div
-from tallywick.operators.joins import lookup, lookup_by_frequency
+from tallywick.operators.joins import MIN_TASK_ROWS, lookup, lookup_by_frequency, task_count
 from tallywick.operators.matrix.cells import Matrix
 from tallywick.operators.ordering import top_per_group, with_position
 from tallywick.operators.text.counts import tokenize, word_count
 from tallywick.sources.scratch import snapshot
 
+# About how many bytes of text make a token. This only sizes tasks.
+_TOKEN_BYTES = 6
 
-def word_index(lines: DataFrame, page_lines: int | None = None) -> DataFrame:
-    """An inverted index ``(word, file_id, n, line_nos)``, with the line numbers ascending and distinct.
 
-    Tasks build their parts of each list before the shuffle, but a list is one value and ends up in one row.
-    For files too long for that, ``page_lines`` gives one row per ``page`` of that many lines instead.
-    """
+def _index_entries(lines: DataFrame, page_lines: int | None) -> DataFrame:
     page = [] if page_lines is None else [int_div("line_no", page_lines).alias("page")]
     words = tokenize(lines, keep=["file_id", "line_no"])
     entries = words.groupBy("file_id", "word", *page).agg(
@@ -27,6 +26,32 @@ def word_index(lines: DataFrame, page_lines: int | None = None) -> DataFrame:
     return entries.select("word", *entries.drop("word").columns)
 
 
+def _measure_files(lines: DataFrame) -> tuple[int, list[int]]:
+    """How many tasks should index whole files, and the ids of the few files that exceed a task's share."""
+    spark, n_bytes = lines.sparkSession, F.expr("sum(1 + nvl(octet_length(line), 0)) AS n_bytes")
+    with snapshot(lines.groupBy("file_id").agg(n_bytes), total=F.sum("n_bytes")) as sizes:
+        total = sizes.measures["total"] or 1
+        # A task holds its tokens and its entries at once, so it gets at most a third of what a shuffle partition would.
+        shares = max(task_count(spark, total / _TOKEN_BYTES), 3 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+        large = sizes.rows.where(F.col("n_bytes") > total / shares).dropna().collect()
+    return min(shares, math.ceil(total / _TOKEN_BYTES / MIN_TASK_ROWS)), [row.file_id for row in large]
+
+
+def word_index(lines: DataFrame, page_lines: int | None = None) -> DataFrame:
+    """An inverted index ``(word, file_id, n, line_nos)``, with the line numbers ascending and distinct.
+
+    Entries take several times the bytes of their text, so a file's lines are brought together and indexed in place.
+    Files are measured first. The few that are too large for that are indexed in parts, which a shuffle then merges.
+
+    A list is one value and ends up in one row. For files too long for that, ``page_lines`` gives one row per ``page``
+    of that many lines instead.
+    """
+    tasks, large = _measure_files(lines)
+    in_parts = F.col("file_id").isin(large) | F.isnull("file_id")
+    whole_files = lines.where(~in_parts).repartition(tasks, "file_id")
+    return _index_entries(whole_files, page_lines).union(_index_entries(lines.where(in_parts), page_lines))
+
+
 def file_word_counts(lines: DataFrame) -> DataFrame:
     """``(file_id, word, n)``, stored so that the text is tokenized once however often this is read."""
     return snapshot(word_count(lines, by=["file_id"])).rows

@@ -1,7 +1,11 @@
 """Text operators on hand-worked lines."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from tallywick.operators.text.counts import cooccurrences, extract_words, tokenize
 from tallywick.operators.text.index import word_index
+from tallywick.sources.scratch import snapshot
 from tallywick.sources.tables import SCHEMAS
 from tests.helpers import frame, rows_of
 
@@ -29,3 +33,34 @@ def test_index_entries_can_be_split_into_pages(spark):
     text = lines(spark, "a a", "a", "b", "a")
     assert rows_of(word_index(text)) == [("a", 7, 4, [1, 2, 4]), ("b", 7, 1, [3])]
     assert rows_of(word_index(text, page_lines=3)) == [("a", 7, 0, 3, [1, 2]), ("a", 7, 1, 1, [4]), ("b", 7, 1, 1, [3])]
+
+
+def numbered_words(spark, file_id):
+    """4,000 lines of ten words each. The words are made up for the test."""
+    line = "array_join(transform(sequence(1, 10), place -> hex(pmod(hash(id, place), 1000000))), ' ')"
+    return spark.range(4_000).selectExpr(f"{file_id} AS file_id", "id AS line_no", f"{line} AS line")
+
+
+def test_an_index_shuffles_little_more_than_its_text(spark, shuffle_bytes):
+    text = numbered_words(spark, "id % 200")
+    assert snapshot(word_index(text), n=F.sum("n")).measures["n"] == 40_000
+    assert 0 < sum(shuffle_bytes) < 2 * text.select(F.sum(F.octet_length("line"))).first()[0]
+
+
+@pytest.mark.parametrize("large_id", ["-1", "NULL"])
+def test_a_large_file_is_indexed_by_many_tasks(spark, set_conf, large_id):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    index = word_index(numbered_words(spark, f"if(id % 2 = 0, {large_id}, id % 200)"))
+    entries = index.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in entries if row.file_id in (-1, None)}) == 8
+    assert sum(row.n for row in entries) == 40_000 and len({row[:2] for row in entries}) == len(entries)
+
+
+@pytest.mark.parametrize("n_blanks", [0, 10_000], ids=["large-files", "small-files"])
+def test_an_index_takes_nulls_repeated_lines_and_empty_text(spark, n_blanks):
+    rows = [(1, 2, "a b a"), (1, 2, "a b a"), (1, -1, "a"), (1, None, "c a"), (2, 1, "a"), (3, 1, None), (3, 2, "")]
+    rows += [(None, 5, "a, a, a, a"), (None, 4, "a"), (4, 1, " " * n_blanks)]
+    text = frame(spark, SCHEMAS["text_lines"], rows).repartition(3)
+    of_a = [("a", 1, 6, [-1, 2]), ("a", 2, 1, [1]), ("a", None, 5, [4, 5])]
+    assert rows_of(word_index(text)) == [*of_a, ("b", 1, 2, [2]), ("c", 1, 1, [])]
+    assert rows_of(word_index(text.where("file_id = 3"))) == rows_of(word_index(text.limit(0))) == []
